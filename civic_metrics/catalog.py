@@ -1,0 +1,26 @@
+"""The ready-made queries by name."""
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from civic_metrics import plans, streaming
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of every `queries` module. Each takes a session and a folder of raw tables."""
+    subjects = [subject.name for subject in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+    modules = [import_module(f"{package}.queries") for package in (*subjects, streaming.__name__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -119,11 +119,16 @@ def falls_on(timestamp: ColumnOrName, day: date) -> Column:
     return falls_between(timestamp, day, day + timedelta(days=1))
 
 
+def epoch_micros(timestamp: ColumnOrName) -> Column:
+    """The microseconds from 1970 to a TIMESTAMP_NTZ. A cast or timestampdiff would apply the session's zone."""
+    return F.call_function("div", as_column(timestamp) - wall_clock(EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def to_instant(timestamp: ColumnOrName) -> Column:
     """Read a TIMESTAMP_NTZ as UTC and give the instant, which is the type that watermarks need."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(EPOCH), timestamp))
+    return F.timestamp_micros(epoch_micros(timestamp))
 
 
 def to_wall_clock(instant: ColumnOrName) -> Column:
     """The inverse of `to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(EPOCH))
+    return wall_clock(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

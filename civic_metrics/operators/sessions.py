@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civic_metrics.functions.dates import to_instant
+from civic_metrics.functions.dates import epoch_micros
 
 
 def activity_bursts(hits: DataFrame, user: str, time: str, gap: timedelta, **measures: Column) -> DataFrame:
@@ -18,7 +18,7 @@ def activity_bursts(hits: DataFrame, user: str, time: str, gap: timedelta, **mea
     order: a crawler with a third of all hits is no more work here than a visitor who never sleeps.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    micros = F.unix_micros(to_instant(time))
+    micros = epoch_micros(time)
     slot = (micros - F.pmod(micros, F.lit(gap_micros))).alias("_slot")
     bursts = hits.groupBy(user, F.col(time).cast("date").alias("day"), slot).agg(
         F.min(micros).alias("_first"),

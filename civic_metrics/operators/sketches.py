@@ -60,16 +60,15 @@ def frequent_items(rows: DataFrame, min_share: float, tolerance: float) -> DataF
     # No more values than this can reach the share; one more place is kept for null.
     places = F.lit(math.ceil(1 / (min_share - tolerance)) + 1)
 
-    def sketch(step: str, column: str, size: Column) -> Column:
-        return F.call_function(f"approx_top_k_{step}", F.col(column), size).alias(column)
-
-    grouped = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
-    merged = grouped.agg(
-        F.count("*").alias("row_count"), *[sketch("accumulate", name, tracked) for name in rows.columns]
-    ).agg(F.sum("row_count").alias("row_count"), *[sketch("combine", name, tracked) for name in rows.columns])
+    sketches = [F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in rows.columns]
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
     return (
-        merged.select("row_count", *[sketch("estimate", name, places) for name in rows.columns])
-        .unpivot("row_count", rows.columns, "dimension", "items")
+        rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", rows.columns, "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(F.sum("rows").alias("row_count"), F.call_function("approx_top_k_estimate", merged, places).alias("items"))
         .select("dimension", F.inline("items").alias("item", "estimate"), "row_count")
         .where(F.col("item").isNotNull() & (F.col("estimate") >= F.col("row_count") * min_share))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.defaults import RUN_DAY
@@ -29,9 +31,9 @@ def card_coverage_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     return coverage.coverage_rollup(read_table(spark, input_dir, "card_rollout"))
 
 
-def card_installation_delays(spark: SparkSession, input_dir: str) -> DataFrame:
+def card_installation_delays(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Planned against actual installation per region, and the wait until the first card."""
-    return rollout.installation_delays(read_table(spark, input_dir, "card_rollout"), RUN_DAY)
+    return rollout.installation_delays(read_table(spark, input_dir, "card_rollout"), run_day)
 
 
 def municipality_adoption_segments(spark: SparkSession, input_dir: str) -> DataFrame:

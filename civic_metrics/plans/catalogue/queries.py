@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.defaults import RUN_DAY, new_output_dir
@@ -59,9 +61,9 @@ def catalogue_category_audience_matrix(spark: SparkSession, input_dir: str) -> D
     return software.category_audience_matrix(read_table(spark, input_dir, "software_catalogue"))
 
 
-def software_reuse_model(spark: SparkSession, input_dir: str) -> DataFrame:
+def software_reuse_model(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Each software's learned probability of being reused."""
-    return reuse_model.score_reuse(read_table(spark, input_dir, "software_catalogue"), RUN_DAY)
+    return reuse_model.score_reuse(read_table(spark, input_dir, "software_catalogue"), run_day)
 
 
 def onboarding_funnel_by_region(spark: SparkSession, input_dir: str) -> DataFrame:

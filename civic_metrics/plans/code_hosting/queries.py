@@ -65,20 +65,20 @@ def snapshot_publish_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_all(readings)
 
 
-def repository_leaderboard(spark: SparkSession, input_dir: str) -> DataFrame:
+def repository_leaderboard(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The ten repositories with the most commits in each finished month."""
-    return activity.leaderboard(read_table(spark, input_dir, "code_activity"), RUN_DAY)
+    return activity.leaderboard(read_table(spark, input_dir, "code_activity"), run_day)
 
 
-def contributor_first_last_seen(spark: SparkSession, input_dir: str) -> DataFrame:
+def contributor_first_last_seen(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Per day, contributors seen for the first and for the last time, and the community's size so far."""
-    commits = contributors.authored_commits(read_table(spark, input_dir, "code_activity"), RUN_DAY)
+    commits = contributors.authored_commits(read_table(spark, input_dir, "code_activity"), run_day)
     return contributors.arrivals_and_departures(commits)
 
 
-def contributor_retention_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
+def contributor_retention_cohorts(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """How many of each month's new contributors commit again in later months."""
-    commits = contributors.authored_commits(read_table(spark, input_dir, "code_activity"), RUN_DAY)
+    commits = contributors.authored_commits(read_table(spark, input_dir, "code_activity"), run_day)
     return retention_cohorts(commits, "author_name")
 
 
@@ -87,9 +87,9 @@ def contributor_alias_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return contributors.alias_groups(read_table(spark, input_dir, "code_activity"))
 
 
-def approx_contributors_by_period(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_contributors_by_period(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Distinct contributors per day, month, year and overall, estimated from stored daily sketches."""
-    sketches = jobs.publish_contributor_sketches(spark, input_dir, new_output_dir(spark), RUN_DAY)
+    sketches = jobs.publish_contributor_sketches(spark, input_dir, new_output_dir(spark), run_day)
     return contributors.contributors_by_period(sketches)
 
 

@@ -45,7 +45,7 @@ def community_refresh_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return refresh.refresh_community(spark, input_dir, new_output_dir(spark), RUN_DAY)
 
 
-def community_monthly_overview(spark: SparkSession, input_dir: str) -> DataFrame:
+def community_monthly_overview(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Code, forum, chat, onboarding and catalogue activity by month, with running totals and yearly change."""
 
     def table(name: str) -> DataFrame:
@@ -57,10 +57,10 @@ def community_monthly_overview(spark: SparkSession, input_dir: str) -> DataFrame
     chat_pages = parse_pages(table("api_pages"), CHAT_CHANNELS, CHAT_MESSAGES)
     registrations = onboarding.registrations(onboarding.parse_files(table("onboarding_files")))
     daily_tables = [
-        chosen(daily_counts(table("code_activity"), RUN_DAY), commits="num_commits", pull_requests="num_pr"),
+        chosen(daily_counts(table("code_activity"), run_day), commits="num_commits", pull_requests="num_pr"),
         chosen(forum.post_metrics(parse_pages(table("api_pages"), FORUM_POSTS)).by("day"), posts="num_posts"),
         chosen(chat.message_metrics(chat_pages).by("day"), messages="num_messages"),
         chosen(registrations.dropna(subset="day").groupBy("day").count(), registrations="count"),
         chosen(software.release_metrics(table("software_catalogue")).by("day"), releases="num_softwares"),
     ]
-    return overview.monthly_overview(daily_tables, RUN_DAY)
+    return overview.monthly_overview(daily_tables, run_day)

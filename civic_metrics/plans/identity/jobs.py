@@ -10,38 +10,30 @@ from pyspark.sql import functions as F
 from civic_metrics.execution import cached
 from civic_metrics.operators.joins import union_all
 from civic_metrics.plans.identity.sample import CODE_LISTS, breakdowns, decoded_details
-from civic_metrics.plans.identity.weekly import PROVIDERS, SERIES, by_provider, growth
+from civic_metrics.plans.identity.weekly import PROVIDERS, SERIES, UNLISTED_PROVIDERS, by_provider, growth
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.delimited import read_delimited
 from civic_metrics.sources.tables import SCHEMAS
 
-WEEKLY_FILE_SCHEMA = ", ".join(
-    ["seq BIGINT", "year INT", "week INT", *[f"{name} BIGINT" for name in PROVIDERS], "total BIGINT"]
+WEEKLY_FILE_SCHEMA = "seq BIGINT, year INT, week INT, total BIGINT, " + ", ".join(
+    f"{name} BIGINT" for name in (*PROVIDERS, *UNLISTED_PROVIDERS)
 )
 
 
-def delivery_path(input_dir: str, delivery: str) -> str:
-    """Where the overall, eighteen or details delivery lies."""
-    return f"{input_dir}/issuance_{delivery}.tsv"
+def delivery_file(delivery: str) -> str:
+    """The file or folder name of the overall, eighteen or details delivery."""
+    return f"issuance_{delivery}.tsv"
 
 
-def read_weekly_deliveries(
-    spark: SparkSession, input_dir: str, headers: Mapping[str, str] | None = None
-) -> DataFrame:
+def read_weekly_deliveries(spark: SparkSession, input_dir: str, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Both weekly deliveries, told apart by `series`."""
-    return union_all(
-        read_delimited(spark, delivery_path(input_dir, series), WEEKLY_FILE_SCHEMA, "\t", headers).withColumn(
-            "series", F.lit(series)
-        )
-        for series in SERIES
-    )
 
+    def read(series: str) -> DataFrame:
+        path = f"{input_dir}/{delivery_file(series)}"
+        lines = read_delimited(spark, path, WEEKLY_FILE_SCHEMA, "\t", headers, optional=UNLISTED_PROVIDERS)
+        return lines.withColumn("series", F.lit(series))
 
-def read_details_delivery(
-    spark: SparkSession, input_dir: str, headers: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The delivery of detailed records."""
-    return read_delimited(spark, delivery_path(input_dir, "details"), SCHEMAS["issuance_details"], "\t", headers)
+    return union_all(map(read, SERIES))
 
 
 def publish_identity_issuance(
@@ -52,7 +44,8 @@ def publish_identity_issuance(
     `headers` names the columns that the files head differently. Returns the three breakdowns together.
     """
     weekly = read_weekly_deliveries(spark, input_dir, headers)
-    details = read_details_delivery(spark, input_dir, headers)
+    details_path = f"{input_dir}/{delivery_file('details')}"
+    details = read_delimited(spark, details_path, SCHEMAS["issuance_details"], "\t", headers)
     tables = {f"identity_weekly_{name}": by_provider(weekly.where(F.col("series") == name)) for name in SERIES}
     tables |= {"identity_growth": growth(weekly), "identity_details": decoded_details(details)}
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.defaults import RUN_DAY
@@ -28,9 +30,9 @@ def identity_provider_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     return weekly.provider_trend(read_table(spark, input_dir, "issuance_weekly"))
 
 
-def identity_issuance_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+def identity_issuance_forecast(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The current year's weeks as forecast from earlier years, beside what happened."""
-    return forecast.forecast_issuance(read_table(spark, input_dir, "issuance_weekly"), RUN_DAY.year)
+    return forecast.forecast_issuance(read_table(spark, input_dir, "issuance_weekly"), run_day.year)
 
 
 def identity_details_decoded(spark: SparkSession, input_dir: str) -> DataFrame:

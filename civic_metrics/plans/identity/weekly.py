@@ -15,8 +15,9 @@ from civic_metrics.operators.timeline import running_totals
 OVERALL = "overall"
 SERIES = (OVERALL, "eighteen")
 
-# The providers that the dashboards list; provider n is the nth. Further columns are ignored.
+# The providers that the dashboards list; provider n is the nth. An unlisted one counts only toward the total.
 PROVIDERS = tuple(f"idp_{number}" for number in range(1, 10))
+UNLISTED_PROVIDERS = ("idp_10",)
 
 BASE_YEAR = 2016
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions import ColumnOrName
 from civic_metrics.functions.geo import distance_km, is_usable_point
+from civic_metrics.functions.numbers import clamp
 from civic_metrics.functions.text import plain_words
 from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.fuzzy import one_edit_pairs
@@ -20,8 +21,10 @@ from civic_metrics.storage import materialize
 # How a place can be found, from the most to the least certain.
 METHODS = ("same_name", "other_name", "one_edit", "main_word", "province_centre")
 
-# A match that rests on the name alone is taken for a namesake if it lies farther than this from the province.
-MAX_KM_FROM_PROVINCE = 100.0
+# An address without a province is taken for a namesake elsewhere if it lies outside the province's reach:
+# this multiple of the distance at which its places typically lie from its centre, within bounds in kilometres.
+REACH_FACTOR = 2.5
+MIN_REACH_KM, MAX_REACH_KM = 40.0, 150.0
 
 # Shorter names and words are too easily confused to be matched loosely.
 MIN_LOOSE_LENGTH = 6
@@ -49,20 +52,10 @@ def geocode(mentions: DataFrame, geo_lookup: DataFrame) -> DataFrame:
     gets the centre of its province. `method` tells which applied, and is 'not_found' if none did.
     """
     entries = materialize(_gazetteer_entries(geo_lookup), "gazetteer")
-    centres = (
-        entries.where(F.col("province") != "")
-        .groupBy("province")
-        .agg(F.avg("lat").alias("centre_lat"), F.avg("lon").alias("centre_lon"))
-    )
     spellings = mentions.withColumns({"name": _comparable("nome"), "province": plain_words("provincia")})
-    spellings = lookup(keep_first(spellings, ["codice_istat", "name", "province"], "order"), centres, ["province"])
-    spellings = materialize(_with_same_name(spellings, entries), "spellings")
-
-    unmatched = spellings.where(F.col("hit").isNull() & (F.length("name") >= MIN_LOOSE_LENGTH))
-    loose = _loose_matches(unmatched.select("name", "province").distinct(), entries)
-    centre = _hit("province_centre", F.lit(None).cast("string"), "centre_lat", "centre_lon")
-    hit = F.coalesce("hit", "loose_hit", F.when(F.col("centre_lat").isNotNull(), centre))
-    candidates = lookup(spellings, loose, ["name", "province"]).withColumn("hit", hit)
+    spellings = materialize(keep_first(spellings, ["codice_istat", "name", "province"], "order"), "spellings")
+    names = lookup(spellings.select("name", "province").distinct(), _provinces(entries), ["province"])
+    candidates = lookup(spellings, _best_hits(materialize(names, "place-names"), entries), ["name", "province"])
 
     best = candidates.groupBy("codice_istat").agg(
         F.min(F.struct("order", "nome", "provincia")).alias("main"),
@@ -92,51 +85,61 @@ def _main_word(name: str) -> Column:
     return F.array_max(F.transform(words, lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
 
 
-def _hit(method: str, address: Column, lat: str = "lat", lon: str = "lon") -> Column:
-    rank = F.lit(METHODS.index(method))
-    return F.struct(rank.alias("rank"), address.alias("address"), F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-
-
 def _gazetteer_entries(geo_lookup: DataFrame) -> DataFrame:
-    """The best usable entry per `name` and `province`, which is '' for an address that gives none."""
+    """The best usable entry per `known_name` and `scope`: the address's province, or '' if it gives none."""
     regions = F.array_join(F.array(*[plain_words(F.lit(name)) for name in (*REGIONS, COUNTRY)]), "|")
     # A region counts as one only after a province code, since names such as "Vittorio Veneto" end in one too.
     ending = F.concat(F.lit(f" {COUNTRY.lower()}$|(?<= [a-z]{{2}}) ("), regions, F.lit(")$"))
     usable = geo_lookup.where((F.col("origin") == GAZETTEER) & is_usable_point())
     addresses = compute_once(usable, local=F.regexp_replace(plain_words("lookup_key"), ending, F.lit("")))
     entries = addresses.select(
-        _comparable(F.regexp_replace("local", " [a-z]{2}$", "")).alias("name"),
-        F.regexp_extract("local", " ([a-z]{2})$", 1).alias("province"),
-        "lookup_key",
+        _comparable(F.regexp_replace("local", " [a-z]{2}$", "")).alias("known_name"),
+        F.regexp_extract("local", " ([a-z]{2})$", 1).alias("scope"),
+        F.col("lookup_key").alias("address"),
         "lat",
         "lon",
         "seq",
     )
-    return keep_first(entries, ["name", "province"], "seq").where(F.col("name") != "")
+    return keep_first(entries, ["known_name", "scope"], "seq").where(F.col("known_name") != "")
 
 
-def _with_same_name(spellings: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the `hit` with the same name: in the same province, or else without one but near it."""
-    found = entries.select("name", "province", _hit("same_name", F.col("lookup_key")).alias("hit"))
-    anywhere = found.where(F.col("province") == "").select("name", F.col("hit").alias("namesake"))
-    joined = lookup(lookup(spellings, found, ["name", "province"]), anywhere, ["name"])
-    distance = distance_km("namesake.lat", "namesake.lon", "centre_lat", "centre_lon")
-    plausible = F.when(F.coalesce(distance, F.lit(0.0)) <= MAX_KM_FROM_PROVINCE, F.col("namesake"))
-    return joined.withColumn("hit", F.coalesce("hit", plausible)).drop("namesake")
+def _provinces(entries: DataFrame) -> DataFrame:
+    """The centre and the `reach` of every province that the gazetteer names."""
+    lat, lon = F.avg("lat"), F.avg("lon")
+    typical = distance_km(lat, lon, lat + F.stddev_pop("lat"), lon + F.stddev_pop("lon"))
+    reach = clamp(REACH_FACTOR * typical, MIN_REACH_KM, MAX_REACH_KM)
+    placed = entries.where(F.col("scope") != "").groupBy(F.col("scope").alias("province"))
+    return placed.agg(lat.alias("centre_lat"), lon.alias("centre_lon"), reach.alias("reach"))
 
 
-def _loose_matches(names: DataFrame, entries: DataFrame) -> DataFrame:
-    """The best `loose_hit` per name and province: one edit away, or the only place there with its main word."""
-    known = entries.withColumnRenamed("name", "known_name")
-    pairs = one_edit_pairs(names, known, "name", "known_name", within=["province"])
-    misspelt = lookup(pairs, known, ["known_name", "province"], "inner")
+def _best_hits(names: DataFrame, entries: DataFrame) -> DataFrame:
+    """The most certain `hit` per name and province. Only names without an equal one are matched loosely."""
+    searches = names.withColumn("scope", F.explode(F.array_distinct(F.array("province", F.lit("")))))
+    equal = searches.join(entries.withColumnRenamed("known_name", "name"), ["name", "scope"])
+    same = _hits("same_name", equal)
 
-    worded = known.withColumn("word", _main_word("known_name")).dropna(subset="word")
-    unambiguous = keep_first(worded, ["word", "province"], "seq", places=F.count("*")).where(F.col("places") == 1)
-    renamed = lookup(names.withColumn("word", _main_word("name")), unambiguous, ["word", "province"], "inner")
+    unmatched = searches.where(F.length("name") >= MIN_LOOSE_LENGTH).join(same, ["name", "province"], "left_anti")
+    unmatched = materialize(unmatched, "unmatched-places")
+    pairs = one_edit_pairs(unmatched.select("name", "scope").distinct(), entries, "name", "known_name", ["scope"])
+    misspelt = lookup(unmatched, lookup(pairs, entries, ["known_name", "scope"]), ["name", "scope"], "inner")
 
-    hits = union_all(
-        rows.select("name", "province", "seq", _hit(method, F.col("lookup_key")).alias("loose_hit"))
-        for method, rows in (("one_edit", misspelt), ("main_word", renamed))
-    )
-    return keep_first(hits, ["name", "province"], F.struct("loose_hit.rank", "seq")).drop("seq")
+    worded = entries.withColumn("word", _main_word("known_name")).dropna(subset="word")
+    unambiguous = keep_first(worded, ["word", "scope"], "seq", places=F.count("*")).where(F.col("places") == 1)
+    renamed = lookup(unmatched.withColumn("word", _main_word("name")), unambiguous, ["word", "scope"], "inner")
+
+    centre = {"lat": F.col("centre_lat"), "lon": F.col("centre_lon"), "address": F.lit(None), "seq": F.lit(0)}
+    centres = names.dropna(subset="reach").withColumns({**centre, "scope": F.col("province")})
+
+    hits = [same, _hits("one_edit", misspelt), _hits("main_word", renamed), _hits("province_centre", centres)]
+    return union_all(hits).groupBy("name", "province").agg(F.min("hit").alias("hit"))
+
+
+def _hits(method: str, matches: DataFrame) -> DataFrame:
+    """The plausible `matches`, each as a `hit` that sorts before the less certain ones."""
+    elsewhere = F.col("scope") != F.col("province")
+    within_reach = distance_km("lat", "lon", "centre_lat", "centre_lon") <= F.col("reach")
+    # Where the province is unknown, only the very same name is evidence enough.
+    plausible = ~elsewhere | F.coalesce(within_reach, F.lit(method == "same_name"))
+    rank = F.lit(METHODS.index(method)).alias("rank")
+    hit = F.struct(rank, elsewhere.alias("elsewhere"), "seq", "address", "lat", "lon")
+    return matches.where(plausible).select("name", "province", hit.alias("hit"))

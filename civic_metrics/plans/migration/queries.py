@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.defaults import RUN_TIME, new_output_dir
+from civic_metrics.defaults import RUN_DAY, RUN_TIME, new_output_dir
 from civic_metrics.plans.migration import anomalies, delays, geocoding, jobs, locations, state, vendors
 from civic_metrics.plans.migration.records import MIGRATED, stage_records
 from civic_metrics.sources.tables import read_table
 
-# The delay model learns from moves before this day and is scored on the year after it.
-DELAY_TRAINING_END = date(2021, 7, 1)
+# The latest moves are held out of the delay model's training, to measure it on.
+DELAY_TEST_SPAN = timedelta(days=365)
 
 # The fields of an exported document that are shown beside its text.
 DOCUMENT_SUMMARY = """
@@ -47,14 +47,14 @@ def migration_progress_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     return state.progress_curve(jobs.read_state(spark, input_dir))
 
 
-def migration_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def migration_audit(spark: SparkSession, input_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Municipalities that have no vendor or have missed a planned date."""
-    return state.audit(jobs.read_state(spark, input_dir), RUN_TIME)
+    return state.audit(jobs.read_state(spark, input_dir), run_time)
 
 
-def migration_delay_model(spark: SparkSession, input_dir: str) -> DataFrame:
+def migration_delay_model(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The predicted slip from the preferred date, for completed and waiting municipalities."""
-    return delays.predict_delays(jobs.read_state(spark, input_dir, (MIGRATED,)), DELAY_TRAINING_END)
+    return delays.predict_delays(jobs.read_state(spark, input_dir, (MIGRATED,)), run_day - DELAY_TEST_SPAN)
 
 
 def migration_geolocation(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,10 +15,7 @@ from civic_metrics.functions.text import ends_in_uuid, is_blank
 from civic_metrics.plans.cards.rollout import DATE_COLUMNS
 from civic_metrics.plans.catalogue.software import release_day
 from civic_metrics.plans.identity.sample import CODE_LISTS
-from civic_metrics.plans.identity.weekly import PROVIDERS
-
-# A weekly line's stated total also covers the provider that the dashboards do not list.
-REPORTING_PROVIDERS = (*PROVIDERS, "idp_10")
+from civic_metrics.plans.identity.weekly import PROVIDERS, UNLISTED_PROVIDERS
 
 
 def _all(conditions: Iterable[Column]) -> Column:
@@ -29,7 +26,7 @@ def expectations() -> dict[str, dict[str, Column]]:
     """Per table, each rule's name and the condition that a sound row meets. Null does not meet it."""
     _, week = year_and_week("num_settimana")
     return {
-        "issuance_weekly": {"total_mismatch": or_zero("total") == sum(map(or_zero, REPORTING_PROVIDERS))},
+        "issuance_weekly": {"total_mismatch": or_zero("total") == sum(map(or_zero, PROVIDERS + UNLISTED_PROVIDERS))},
         "issuance_details": {
             "bad_week": week <= LAST_WEEK,
             "unknown_code": _all(F.col(name).isin(*codes) for name, codes in CODE_LISTS.items()),

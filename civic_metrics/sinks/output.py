@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from civic_metrics.execution import run_together
 from civic_metrics.sinks.files import write_metrics_csv
-from civic_metrics.sinks.tables import KeyedTable, StoredTable, Version
+from civic_metrics.sinks.tables import KeyedTable, StoredTable, Version, open_table
+from civic_metrics.storage import list_names
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,24 @@ class OutputFolder:
 
     def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         """The table `name`, which is kept current by key."""
-        return KeyedTable(self.spark, f"{self.root}/keyed_tables/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
+
+    def published_tables(self) -> dict[str, StoredTable]:
+        """Every table that has been published here, by name."""
+        folder = f"{self.root}/tables"
+        tables = {name: open_table(self.spark, f"{folder}/{name}") for name in list_names(self.spark, folder)}
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def register_views(self) -> None:
+        """Let SQL in this session, such as a dashboard's, read the published tables by name."""
+        for name, table in self.published_tables().items():
+            table.read().createOrReplaceTempView(f"`{name}`")
+
+    def unused_folders(self) -> list[str]:
+        """The replaced versions and stopped writes of all tables here, for a retention policy to remove."""
+        areas = (f"{self.root}/tables", f"{self.root}/quarantine")
+        tables = [StoredTable(self.spark, f"{area}/{name}") for area in areas for name in list_names(self.spark, area)]
+        return [folder for table in tables for folder in table.unused_folders()]
 
     def quarantine(self, name: str, schema: StructType | str | None = None) -> StoredTable:
         """The table of rejected input called `name`."""

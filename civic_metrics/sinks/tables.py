@@ -20,9 +20,9 @@ from civic_metrics.operators.ordering import keep_last
 from civic_metrics.storage import create_marker, list_names
 
 WHOLE, PARTIAL = "whole", "partial"
-MARKERS = "_committed"
+MARKERS, KEYS = "_committed", "_keys"
 
-# A table spread over this many folders is rewritten as one by its next change, to keep reads cheap.
+# A keyed table spread over this many folders is rewritten as one by its next change, to keep reads cheap.
 MAX_LIVE_VERSIONS = 20
 
 
@@ -97,7 +97,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Replaced versions and stopped writes, for a retention policy to remove when no job is running."""
-        used = {MARKERS, *map(str, self._live())}
+        used = {MARKERS, KEYS, *map(str, self._live())}
         return [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name not in used]
 
     def _committed(self) -> list[Version]:
@@ -127,12 +127,14 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A stored table with one row per non-null key. A change writes only its own rows; the newest counts."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None, keys: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace `rows`, which hold each key once, and keep all others."""
+        if not _stored_keys(self.spark, self.path):
+            create_marker(self.spark, f"{self.path}/{KEYS}/{'+'.join(self.keys)}")
         live = self._live()
         if len(live) < MAX_LIVE_VERSIONS:
             self.append(rows, batch_id)
@@ -162,3 +164,13 @@ class KeyedTable(StoredTable):
         if wanted is not None:
             rows = rows.join(wanted, self.keys, "left_semi")
         return (keep_last(rows, self.keys, "_version") if versions[1:] else rows).drop("_version")
+
+
+def open_table(spark: SparkSession, path: str) -> StoredTable:
+    """The table stored at `path`, for a reader who knows neither its schema nor whether it is keyed."""
+    keys = _stored_keys(spark, path)
+    return KeyedTable(spark, path, None, keys) if keys else StoredTable(spark, path)
+
+
+def _stored_keys(spark: SparkSession, path: str) -> list[str]:
+    return [key for marker in list_names(spark, f"{path}/{KEYS}") for key in marker.split("+")]

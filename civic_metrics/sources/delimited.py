@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from civic_metrics.functions import exact_column
 from civic_metrics.sources.file_order import with_file_order
@@ -37,26 +37,29 @@ def read_delimited(
     schema: StructType | str,
     separator: str = ",",
     headers: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read the columns of `schema` by header name, in any case and order; other columns are ignored.
 
-    `headers` gives the delivered name of columns that are headed differently. A missing column fails the
-    read, except `seq`, which then follows the order of the lines. A cell that does not fit its type is null.
+    `headers` gives the delivered name of columns that may be headed differently. A missing column fails the
+    read, unless it is `optional` or is `seq`, which then follows the order of the lines. A cell that does not
+    fit its type is null.
     """
     fields = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    wanted = {name: (headers or {}).get(name, name).lower() for name in fields.names}
     cells = read_text_cells(spark, path, separator)
-    if wanted.get("seq") == "seq" and "seq" not in map(str.lower, cells.columns):
+    if "seq" in fields.names and "seq" not in map(str.lower, cells.columns):
         cells = with_file_order(cells)
-    delivered = {header.lower(): header for header in cells.columns}
-    if missing := [header for header in wanted.values() if header not in delivered]:
-        raise ValueError(f"{path} lacks the columns {missing}.")
-    return cells.select(*[_typed(delivered[wanted[f.name]], f.dataType).alias(f.name) for f in fields])
+    delivered = {header.lower(): exact_column(header) for header in cells.columns}
 
+    def column(name: str) -> Column:
+        for header in ((headers or {}).get(name, name).lower(), name.lower()):
+            if header in delivered:
+                return delivered[header]
+        if name in optional:
+            return F.lit(None)
+        raise ValueError(f"{path} has no column {name!r} among its headers {cells.columns}.")
 
-def _typed(header: str, data_type: DataType) -> Column:
-    cell = exact_column(header)
-    return cell if isinstance(data_type, StringType) else cell.try_cast(data_type)
+    return cells.select(*[column(field.name).try_cast(field.dataType).alias(field.name) for field in fields])
 
 
 def _splits_at_lines(spark: SparkSession, path: str) -> bool:

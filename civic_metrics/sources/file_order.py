@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,11 @@ POSITIONS_PER_FILE = 2**41
 ROWS_READ_MASK = 2**33 - 1
 
 
-def with_file_order(scan: DataFrame, name: str = "seq") -> DataFrame:
-    """Number the rows of a file scan by file name, then by place in the file. The numbers have gaps.
+def with_file_order(scan: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Add `seq`, which numbers the rows of a file scan by file name, then by place in the file, with gaps.
 
-    Needs no shuffle: a split has fewer rows than bytes, so counting on from its byte offset never
-    reaches the next split.
+    `expand` first turns the scanned rows into the records to number, keeping all columns. No shuffle is
+    needed: a split has fewer records than bytes, so counting on from its offset never reaches the next split.
     """
     files = sorted(scan.inputFiles())
     starts = pa.table(
@@ -26,8 +28,9 @@ def with_file_order(scan: DataFrame, name: str = "seq") -> DataFrame:
             "_start": pa.array([rank * POSITIONS_PER_FILE for rank in range(len(files))], pa.int64()),
         }
     )
-    offset = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(ROWS_READ_MASK)
-    placed = scan.withColumns({"_file": F.input_file_name(), "_offset": offset})
-    position = F.coalesce("_start", F.raise_error(F.concat(F.lit("Unlisted file "), "_file"))) + F.col("_offset")
+    rows = scan.withColumns({"_file": F.input_file_name(), "_offset": F.col("_metadata.file_block_start")})
+    counter = F.monotonically_increasing_id().bitwiseAND(ROWS_READ_MASK)
+    placed = (expand(rows) if expand else rows).withColumn("_offset", F.col("_offset") + counter)
+    start = F.coalesce("_start", F.raise_error(F.concat(F.lit("Unlisted file "), "_file")))
     joined = placed.join(scan.sparkSession.createDataFrame(starts), "_file", "left")
-    return joined.withColumn(name, position + 1).drop("_file", "_start", "_offset")
+    return joined.withColumn("seq", start + F.col("_offset") + 1).drop("_file", "_start", "_offset")

@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import re
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from civic_metrics.functions.text import or_empty
 from civic_metrics.operators.columns import compute_once
+from civic_metrics.sources.text_files import read_text_pieces
+
+
+def read_xml_rows(spark: SparkSession, folder: str, row_tag: str = "ROW") -> DataFrame:
+    """Split XML documents into their rows: `read_text_pieces` with each row's text as `row_xml`.
+
+    Documents are cut before every opening tag, so a large one is read by many tasks, and a damaged row
+    spoils no other. No cell's tag may begin with the row's tag.
+    """
+    opening, closing = f"<{row_tag}", f"</{row_tag}>"
+    pieces = read_text_pieces(spark, folder, separator=opening).where(F.col("text").rlike(r"^[\s/>]"))
+    # What follows a row, such as the end of the document, is left out. A cut-off row stays cut off.
+    whole_row = F.regexp_extract("text", rf"(?s)^([^<>]*/>|.*{re.escape(closing)})", 1)
+    row_xml = F.concat(F.lit(opening), F.coalesce(F.nullif(whole_row, F.lit("")), "text"))
+    return pieces.withColumn("row_xml", row_xml).drop("text")
 
 
 def with_cells(rows: DataFrame, xml: str = "row_xml") -> DataFrame:
