@@ -95,6 +95,11 @@ def midnight_text(day: ColumnOrName, zone: str = "Z") -> Column:
     return F.concat(as_column(day).cast("string"), F.lit(f"T00:00:00{zone}"))
 
 
+def interval_text(span: timedelta) -> str:
+    """A duration as Spark's time windows take it."""
+    return f"{span // timedelta(microseconds=1)} microseconds"
+
+
 def as_utc(moment: date | datetime) -> datetime:
     """`moment` as a UTC time without a zone. A day means its midnight; a time without a zone is UTC."""
     if not isinstance(moment, datetime):

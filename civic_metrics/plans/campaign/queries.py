@@ -34,6 +34,11 @@ def web_traffic_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return jobs.publish_web_traffic(spark, input_dir, new_output_dir(spark), RUN_DAY)
 
 
+def web_traffic_report_gaps(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """The spans of days whose traffic reports never landed and must be fetched again."""
+    return traffic.report_gaps(parse_pages(read_table(spark, input_dir, "api_pages"), *TRAFFIC), run_day)
+
+
 def web_traffic_from_hits(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily visitors, new visitors, sessions and page views, from raw hits."""
     return traffic.traffic_from_hits(read_table(spark, input_dir, "events"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.arrays import array_total
@@ -21,7 +21,7 @@ from civic_metrics.operators.sessions import activity_bursts
 from civic_metrics.operators.sketches import daily_sketches, rolling_distinct
 from civic_metrics.operators.timeline import running_totals
 from civic_metrics.plans.campaign.newsletter import LAUNCH_DAY
-from civic_metrics.sources.endpoints import TRAFFIC_COUNTRIES, TRAFFIC_TOTALS
+from civic_metrics.sources.endpoints import TRAFFIC, TRAFFIC_COUNTRIES, TRAFFIC_TOTALS
 
 CAMPAIGN_SITES = "campaign"
 
@@ -38,19 +38,24 @@ SESSION_GAP = timedelta(minutes=30)
 ROLLING_SPANS = {"visitors_1d": 1, "visitors_7d": 7, "visitors_28d": 28}
 
 
+def _site_start(site_starts: Mapping[str, date]) -> Column:
+    beginnings = sorted(site_starts, key=len, reverse=True)
+    return F.coalesce(*[F.when(F.col("site").startswith(text), F.lit(site_starts[text])) for text in beginnings])
+
+
+def _with_site_and_day(pages: DataFrame, run_day: date, site_starts: Mapping[str, date]) -> DataFrame:
+    """Add the `site` and the `day` reported on, which is null unless it is finished and from the site's start on."""
+    written = F.coalesce(TRAFFIC_TOTALS.body["day"], TRAFFIC_COUNTRIES.body["day"])
+    day = F.when(F.length(written) == 10, iso_day(written))
+    is_due = (day >= _site_start(site_starts)) & (day < run_day)
+    return pages.withColumnRenamed("parent", "site").withColumn("day", F.when(is_due, day))
+
+
 def reported_traffic(pages: DataFrame, run_day: date, site_starts: Mapping[str, date] = SITE_STARTS) -> DataFrame:
     """Per site and finished day: visits, sessions, page views and the shares of foreign and home visitors.
 
     Of a report that was fetched again, the latest page counts. A missing report gives zeros.
     """
-    written = F.coalesce(TRAFFIC_TOTALS.body["day"], TRAFFIC_COUNTRIES.body["day"])
-    starts = [
-        F.when(F.col("site").startswith(beginning), F.lit(site_starts[beginning]))
-        for beginning in sorted(site_starts, key=len, reverse=True)
-    ]
-    reports = pages.withColumns({"site": F.col("parent"), "day": F.when(F.length(written) == 10, iso_day(written))})
-    reports = reports.where((F.col("day") >= F.coalesce(*starts)) & (F.col("day") < run_day))
-
     last_row = F.try_element_at(TRAFFIC_TOTALS.records, F.lit(-1))
     figures = {
         TRAFFIC_TOTALS: {name: whole_number_or_zero(F.get(last_row, n)) for n, name in enumerate(TOTALS_CELLS)},
@@ -63,7 +68,9 @@ def reported_traffic(pages: DataFrame, run_day: date, site_starts: Mapping[str,
     ]
     home, everyone = F.col("home_users"), F.col("all_users")
     return (
-        reports.groupBy("site", "day")
+        _with_site_and_day(pages, run_day, site_starts)
+        .dropna(subset="day")
+        .groupBy("site", "day")
         .agg(*latest)
         .select(
             "site",
@@ -85,6 +92,24 @@ def _country_users(country: str | None = None) -> Column:
     return array_total(F.transform(TRAFFIC_COUNTRIES.records, users))
 
 
+def report_gaps(pages: DataFrame, run_day: date, site_starts: Mapping[str, date] = SITE_STARTS) -> DataFrame:
+    """The spans of finished days for which a site lacks a readable report, per `endpoint`: what to fetch again."""
+    series = ["site", "endpoint"]
+    # The run day closes both series of a site, so that days missing at the end, or all days, show as a gap too.
+    ends = [F.struct(F.lit(report.name).alias("endpoint"), F.lit(run_day).alias("day")) for report in TRAFFIC]
+    marks = F.inline(F.array(F.struct("endpoint", "day"), *ends))
+    days = _with_site_and_day(pages, run_day, site_starts).select("site", marks).dropna().distinct()
+
+    after_previous = F.date_add(F.lag("day").over(Window.partitionBy(*series).orderBy("day")), 1)
+    first_missing = F.coalesce(after_previous, _site_start(site_starts))
+    return days.select(
+        *series,
+        first_missing.alias("first_missing"),
+        F.date_sub("day", 1).alias("last_missing"),
+        F.datediff("day", first_missing).alias("days"),
+    ).where(F.col("days") > 0)
+
+
 def signup_conversion(daily_signups: DataFrame, traffic: DataFrame) -> DataFrame:
     """Daily sign-ups beside the visitors of all campaign sites, which are null on a day without a report."""
     campaign = traffic.where(F.col("site").startswith(CAMPAIGN_SITES))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.dates import as_utc, falls_on, iso_day, wall_clock
+from civic_metrics.functions.numbers import median_of_counts
 from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.ordering import top_per_group
 from civic_metrics.operators.timeline import stamp_latest_day
@@ -15,6 +16,9 @@ from civic_metrics.operators.timeline import stamp_latest_day
 # Each count and the kind of record behind it. Of the issues, only pull requests are counted.
 COUNTED_KINDS = {"num_repos": "repo", "num_forks": "fork", "num_commits": "commit", "num_pr": "issue"}
 
+# A day takes records from its start until the nightly fetch ends, at 03:30 on the next day.
+DAY_STAYS_OPEN = timedelta(days=1, hours=3, minutes=30)
+
 DAILY_METRICS = ("num_members", "num_repos", "num_forks", "num_contribs", "num_commits", "num_pr")
 DAILY_SCHEMA = ", ".join(["day DATE", *[f"{name} BIGINT" for name in DAILY_METRICS]])
 COMMIT_HISTORY_SCHEMA = "day DATE, num_commits BIGINT, num_contribs BIGINT"
@@ -110,12 +114,43 @@ def leaderboard(activity: DataFrame, run_day: date, size: int = 10) -> DataFrame
         # With FILTER, counts of one column share a single copy of the rows in the shuffle.
         return F.expr(f"count(DISTINCT {column}) FILTER (WHERE kind = '{kind}')")
 
-    records = on_finished_days(counted_records(activity).where(F.col("repo").isNotNull()), run_day.replace(day=1))
-    months = records.groupBy(F.trunc("day", "month").alias("month"), "repo").agg(
-        distinct("record_id", "commit").alias("commits"),
-        distinct("author_name", "commit").alias("contributors"),
-        distinct("record_id", "fork").alias("forks"),
-        distinct("record_id", "issue").alias("pull_requests"),
+    dated = on_finished_days(counted_records(activity).where(F.col("repo").isNotNull()), run_day.replace(day=1))
+    records = dated.withColumn("month", F.trunc("day", "month"))
+    commits = records.where(is_commit()).groupBy("month", "repo").agg(F.count_distinct("record_id").alias("commits"))
+    leaders = top_per_group(commits, ["month"], [F.desc("commits"), F.asc("repo")], size)
+    # The other counts are needed for the leaders only. At `size` rows a month, the calendar bounds the broadcast.
+    return (
+        records.join(F.broadcast(leaders), ["month", "repo"])
+        .groupBy("month", "place", "repo", "commits")
+        .agg(
+            distinct("author_name", "commit").alias("contributors"),
+            distinct("record_id", "fork").alias("forks"),
+            distinct("record_id", "issue").alias("pull_requests"),
+        )
+    )
+
+
+def arrival_lateness(activity: DataFrame, run_day: date) -> DataFrame:
+    """Per month and kind: the records that first arrived before their day began, in time, or after it closed.
+
+    The late ones are those that a resumed history and the daily stream never count, and the days by which
+    they are late tell how far back a correction has to reach.
+    """
+    arrivals = on_finished_days(counted_records(activity), run_day).groupBy("kind", "record_id", "day")
+    arrived, opens = F.col("arrived"), F.col("day").cast("timestamp_ntz")
+    is_late = arrived >= opens + F.lit(DAY_STAYS_OPEN)
+    days_late = F.when(is_late, F.datediff(arrived.cast("date"), "day")).alias("days_late")
+    by_delay = (
+        arrivals.agg(F.min("fetched_at").alias("arrived"))
+        .groupBy(F.trunc("day", "month").alias("month"), "kind", days_late)
+        .agg(
+            F.count_if(arrived < opens).alias("postdated"),
+            F.count_if((arrived >= opens) & ~is_late).alias("on_time"),
+            F.count_if(is_late).alias("late"),
+        )
+    )
+    return by_delay.groupBy("month", "kind").agg(
+        *[F.sum(name).alias(name) for name in ("postdated", "on_time", "late")],
+        median_of_counts("days_late", "late").alias("median_days_late"),
+        F.max("days_late").alias("max_days_late"),
     )
-    ranked = top_per_group(months.where(F.col("commits") > 0), ["month"], [F.desc("commits"), F.asc("repo")], size)
-    return ranked.select("month", "place", "repo", "commits", "contributors", "forks", "pull_requests")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civic_metrics.functions.numbers import total
 from civic_metrics.operators.graphs import connected_components
 from civic_metrics.operators.joins import lookup
 from civic_metrics.operators.sketches import distinct_estimate, frequent_items
@@ -62,3 +63,39 @@ def alias_groups(activity: DataFrame) -> DataFrame:
     names = names.withColumn("person", F.coalesce("root", "author_name"))
     people = names.groupBy("person").agg(F.count("*").alias("aliases"), F.sum("commits").alias("person_commits"))
     return lookup(names, people, ["person"]).select("author_name", "person", "aliases", "commits", "person_commits")
+
+
+def people_by_month(commits: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per month, the author names beside the people behind them according to `alias_groups`, and the newcomers."""
+    active = commits.select(F.trunc("day", "month").alias("month"), "author_name").distinct()
+    people = active.join(aliases, "author_name").groupBy("person", "month").agg(F.count("*").alias("names"))
+    is_new = F.col("month") == F.min("month").over(Window.partitionBy("person"))
+    return (
+        people.withColumn("is_new", is_new)
+        .groupBy("month")
+        .agg(F.sum("names").alias("names"), F.count("*").alias("people"), F.count_if("is_new").alias("new_people"))
+    )
+
+
+def bus_factors(activity: DataFrame) -> DataFrame:
+    """Per repository, `bus_factor`: the fewest contributors who together made more than half of its commits."""
+    commits = activity.where(is_commit()).dropna(subset=["repo", "author_name"])
+    by_author = commits.groupBy("repo", "author_name").agg(F.count_distinct("record_id").alias("each"))
+    # Contributors with equally many commits form a tier. n commits make fewer than sqrt(2n) tiers, so even
+    # the largest repository brings few rows to the window.
+    tiers = by_author.groupBy("repo", "each").agg(F.count("*").alias("authors"), F.sum("each").alias("commits"))
+
+    repository = Window.partitionBy("repo")
+    from_the_top = F.sum("commits").over(repository.orderBy(F.desc("each"))) - F.col("commits")
+    lacking = F.floor(F.sum("commits").over(repository) / 2) + 1 - from_the_top
+    needed = F.least(F.ceil(lacking / F.col("each")), "authors")
+    return (
+        tiers.withColumn("needed", needed)
+        .groupBy("repo")
+        .agg(
+            F.sum("commits").alias("commits"),
+            F.sum("authors").alias("contributors"),
+            (F.max("each") / F.sum("commits")).alias("top_share"),
+            total("needed", where=F.col("needed") > 0).alias("bus_factor"),
+        )
+    )

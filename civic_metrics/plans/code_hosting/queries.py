@@ -96,3 +96,20 @@ def approx_contributors_by_period(spark: SparkSession, input_dir: str, run_day:
 def approx_dominant_committers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The authors and repositories that dominate the commit counts, found in bounded memory."""
     return contributors.dominant_committers(read_table(spark, input_dir, "code_activity"))
+
+
+def contributor_people_by_month(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Monthly contributors counted by name and, with aliases merged, by person."""
+    records = read_table(spark, input_dir, "code_activity")
+    commits = contributors.authored_commits(records, run_day)
+    return contributors.people_by_month(commits, contributors.alias_groups(records))
+
+
+def repository_bus_factor(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How few contributors each repository depends on."""
+    return contributors.bus_factors(read_table(spark, input_dir, "code_activity"))
+
+
+def code_hosting_arrival_lateness(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """How many records miss the nightly close of their day, and by how long."""
+    return activity.arrival_lateness(read_table(spark, input_dir, "code_activity"), run_day)

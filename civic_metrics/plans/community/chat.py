@@ -14,6 +14,9 @@ from civic_metrics.operators.metrics import MetricSource, align_metrics
 from civic_metrics.sources.endpoints import CHAT_CHANNELS, CHAT_MEMBERS, CHAT_MESSAGES
 from civic_metrics.sources.json_pages import page_records
 
+# A channel without a message for this many days is worth archiving.
+DORMANT_AFTER_DAYS = 90
+
 
 def _open_channels(pages: DataFrame) -> DataFrame:
     channels = page_records(pages, CHAT_CHANNELS).select("record.*")
@@ -38,3 +41,26 @@ def daily_metrics(pages: DataFrame, run_day: date) -> DataFrame:
     members = listing.agg(F.lit(run_day).alias("day"), total("records").alias("num_registered_users"))
     channels = MetricSource(_open_channels(pages), epoch_day("created"), {"num_channels": F.count("*")})
     return align_metrics("day", [members, channels.by("day"), message_metrics(pages).by("day")])
+
+
+def channel_activity(pages: DataFrame, run_day: date) -> DataFrame:
+    """Per open channel: its messages, writers and replies, its last message's day and whether it is `dormant`.
+
+    A channel identifies a message by its time, so one that was fetched again counts once here.
+    """
+    records = page_records(pages, CHAT_MESSAGES).select(F.col("parent").alias("channel"), "record.*")
+    messages = (
+        records.withColumn("day", epoch_text_day("ts"))
+        .dropna(subset="day")
+        .groupBy("channel", "user", "day", "ts")
+        .agg(F.max(element_count("replies")).alias("replies"))
+    )
+    usage = messages.groupBy("channel").agg(
+        F.count("*").alias("messages"),
+        F.count_distinct("user").alias("writers"),
+        F.sum("replies").alias("replies"),
+        F.max("day").alias("last_message"),
+    )
+    channels = _open_channels(pages).select(F.col("id").alias("channel")).dropna().distinct()
+    dormant = F.coalesce(F.datediff(F.lit(run_day), "last_message") > DORMANT_AFTER_DAYS, F.lit(True))
+    return channels.join(usage, "channel", "left").fillna(0).withColumn("dormant", dormant)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.defaults import RUN_DAY, new_output_dir
+from civic_metrics.operators.timeline import retention_cohorts
 from civic_metrics.plans.catalogue import onboarding, software
 from civic_metrics.plans.code_hosting.activity import daily_counts
 from civic_metrics.plans.community import chat, forum, jobs, overview, refresh
@@ -35,6 +36,18 @@ def forum_posts_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     return jobs.merge_forum_posts(spark, input_dir, output_dir, fetched_from=NEW_YEAR)
 
 
+def forum_author_cohorts(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """How many of each month's first-time forum authors post again in later months."""
+    posts = forum.posts(parse_pages(read_table(spark, input_dir, "api_pages"), FORUM_POSTS))
+    return retention_cohorts(posts.where(F.col("user_id").isNotNull() & (F.col("day") < run_day)), "user_id")
+
+
+def chat_channel_activity(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """How much each open chat channel is used, and which have gone quiet."""
+    pages = parse_pages(read_table(spark, input_dir, "api_pages"), CHAT_CHANNELS, CHAT_MESSAGES)
+    return chat.channel_activity(pages, run_day)
+
+
 def membership_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store and return the community's size per listing, with arrivals and departures."""
     return jobs.record_membership(spark, input_dir, new_output_dir(spark))

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions import ColumnOrName
 from civic_metrics.functions.geo import distance_km, is_usable_point
-from civic_metrics.functions.numbers import clamp
 from civic_metrics.functions.text import plain_words
 from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.fuzzy import one_edit_pairs
 from civic_metrics.operators.joins import lookup, union_all
 from civic_metrics.operators.ordering import keep_first
 from civic_metrics.plans.migration.locations import COUNTRY, GAZETTEER
-from civic_metrics.plans.migration.records import plan_records
+from civic_metrics.plans.migration.records import PLAN
 from civic_metrics.plans.territory import REGIONS
 from civic_metrics.storage import materialize
 
@@ -22,9 +21,11 @@ from civic_metrics.storage import materialize
 METHODS = ("same_name", "other_name", "one_edit", "main_word", "province_centre")
 
 # An address without a province is taken for a namesake elsewhere if it lies outside the province's reach:
-# this multiple of the distance at which its places typically lie from its centre, within bounds in kilometres.
+# this multiple of the distance at which the province's places typically lie from its centre.
 REACH_FACTOR = 2.5
-MIN_REACH_KM, MAX_REACH_KM = 40.0, 150.0
+
+# That distance in an average province. It counts as this many places, so it decides where few are known.
+USUAL_KM_FROM_CENTRE, USUAL_WEIGHT = 40.0, 10
 
 # Shorter names and words are too easily confused to be matched loosely.
 MIN_LOOSE_LENGTH = 6
@@ -34,14 +35,10 @@ GENERIC_WORDS = "comune|citta|borgo|castel|castello|frazione|inferiore|superiore
 SAINT_WORDS = "san|sant|santa|santo|santi|ss"
 
 
-def place_mentions(records: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every way in which `stage_records` and the raw plan name each municipality, the plan's latest first."""
-    columns = ["codice_istat", "nome", "provincia"]
-    sources = [plan_records(plan), records.where(F.col("problem").isNull())]
-    return union_all(
-        rows.select(*columns, F.struct(F.lit(rank).alias("source"), (-F.col("seq")).alias("age")).alias("order"))
-        for rank, rows in enumerate(sources)
-    )
+def place_mentions(reports: DataFrame) -> DataFrame:
+    """Every way in which `all_reports` name each municipality, in an `order` that puts the plan's latest first."""
+    order = F.struct((F.col("feed") != PLAN).alias("from_feed"), (-F.col("seq")).alias("age"))
+    return reports.select("codice_istat", "nome", "provincia", order.alias("order"))
 
 
 def geocode(mentions: DataFrame, geo_lookup: DataFrame) -> DataFrame:
@@ -106,8 +103,8 @@ def _gazetteer_entries(geo_lookup: DataFrame) -> DataFrame:
 def _provinces(entries: DataFrame) -> DataFrame:
     """The centre and the `reach` of every province that the gazetteer names."""
     lat, lon = F.avg("lat"), F.avg("lon")
-    typical = distance_km(lat, lon, lat + F.stddev_pop("lat"), lon + F.stddev_pop("lon"))
-    reach = clamp(REACH_FACTOR * typical, MIN_REACH_KM, MAX_REACH_KM)
+    seen, places = distance_km(lat, lon, lat + F.stddev_pop("lat"), lon + F.stddev_pop("lon")), F.count("*")
+    reach = REACH_FACTOR * (seen * places + USUAL_KM_FROM_CENTRE * USUAL_WEIGHT) / (places + USUAL_WEIGHT)
     placed = entries.where(F.col("scope") != "").groupBy(F.col("scope").alias("province"))
     return placed.agg(lat.alias("centre_lat"), lon.alias("centre_lon"), reach.alias("reach"))
 

@@ -13,6 +13,7 @@ from civic_metrics.plans.migration import locations
 from civic_metrics.plans.migration.records import (
     MIGRATED,
     TRIAL,
+    all_reports,
     rejected_plan_rows,
     rejected_stage_records,
     stage_records,
@@ -29,10 +30,15 @@ log = logging.getLogger(__name__)
 CACHE_TABLE = "coordinate_cache"
 
 
-def read_state(spark: SparkSession, input_dir: str, stages: tuple[str, ...] = (MIGRATED, TRIAL)) -> DataFrame:
-    """The merged state of every municipality, from the plan and the feeds of the given stages."""
+def read_reports(spark: SparkSession, input_dir: str, stages: tuple[str, ...] = (MIGRATED, TRIAL)) -> DataFrame:
+    """What the plan and the feeds of the given stages report about municipalities."""
     records = stage_records(read_table(spark, input_dir, "migration_feeds"), stages)
-    return municipality_state(records, read_table(spark, input_dir, "migration_plan"))
+    return all_reports(records, read_table(spark, input_dir, "migration_plan"))
+
+
+def read_state(spark: SparkSession, input_dir: str, stages: tuple[str, ...] = (MIGRATED, TRIAL)) -> DataFrame:
+    """The merged state of every municipality. A caller that needs one stage only saves parsing the other."""
+    return municipality_state(read_reports(spark, input_dir, stages))
 
 
 def publish_migration_status(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> DataFrame:
@@ -44,7 +50,7 @@ def publish_migration_status(spark: SparkSession, input_dir: str, output_dir: st
     output = OutputFolder(spark, output_dir)
     feeds, plan = read_table(spark, input_dir, "migration_feeds"), read_table(spark, input_dir, "migration_plan")
     with cached(stage_records(feeds)) as records, output.release() as release:
-        state = release.add("migration_state", municipality_state(records, plan))
+        state = release.add("migration_state", municipality_state(all_reports(records, plan)))
         rejects = rejected_stage_records(records).unionByName(rejected_plan_rows(plan))
         steps = {
             "maps": lambda: _add_maps(release, state, read_table(spark, input_dir, "geo_lookup")),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.defaults import RUN_DAY, RUN_TIME, new_output_dir
-from civic_metrics.plans.migration import anomalies, delays, geocoding, jobs, locations, state, vendors
-from civic_metrics.plans.migration.records import MIGRATED, stage_records
+from civic_metrics.plans.migration import anomalies, conflicts, delays, geocoding, jobs, locations, state, vendors
+from civic_metrics.plans.migration.records import MIGRATED, plan_records
 from civic_metrics.sources.tables import read_table
 
 # The latest moves are held out of the delay model's training, to measure it on.
@@ -37,6 +37,16 @@ def migration_vendor_punctuality(spark: SparkSession, input_dir: str) -> DataFra
     return vendors.vendor_punctuality(jobs.read_state(spark, input_dir, (MIGRATED,)))
 
 
+def migration_plan_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often and how far each vendor's municipalities had their planned date moved."""
+    return vendors.plan_revisions(plan_records(read_table(spark, input_dir, "migration_plan")))
+
+
+def migration_source_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Municipalities whose name, province or region differs between records."""
+    return conflicts.place_conflicts(jobs.read_reports(spark, input_dir))
+
+
 def migration_forecast_points(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each municipality's actual or planned migration date and population."""
     return state.forecast_points(jobs.read_state(spark, input_dir))
@@ -71,8 +81,7 @@ def coordinate_cache_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def geocode_free_text_places(spark: SparkSession, input_dir: str) -> DataFrame:
     """Coordinates for every municipality by its name, however that is written."""
-    records = stage_records(read_table(spark, input_dir, "migration_feeds"))
-    mentions = geocoding.place_mentions(records, read_table(spark, input_dir, "migration_plan"))
+    mentions = geocoding.place_mentions(jobs.read_reports(spark, input_dir))
     return geocoding.geocode(mentions, read_table(spark, input_dir, "geo_lookup"))
 
 

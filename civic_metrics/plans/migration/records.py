@@ -9,9 +9,10 @@ from civic_metrics.functions.dates import day_first_date, italian_date
 from civic_metrics.functions.numbers import decimal_number, whole_number_or_zero
 from civic_metrics.functions.text import is_blank, or_empty
 from civic_metrics.operators.columns import convert_columns
+from civic_metrics.operators.joins import union_all
 from civic_metrics.sources.xml_rows import cell, with_cells
 
-MIGRATED, TRIAL = "migrated", "trial"
+MIGRATED, TRIAL, PLAN = "migrated", "trial", "plan"
 MALFORMED, NO_CODE = "malformed", "no_code"
 
 
@@ -58,6 +59,11 @@ def plan_records(plan: DataFrame) -> DataFrame:
     )
 
 
+def all_reports(records: DataFrame, plan: DataFrame) -> DataFrame:
+    """The usable `stage_records` and the raw plan's rows together, the latter as the feed 'plan'."""
+    return union_all([records.where(F.col("problem").isNull()), plan_records(plan).withColumn("feed", F.lit(PLAN))])
+
+
 def rejected_stage_records(records: DataFrame) -> DataFrame:
     """The unusable ones among `stage_records`, as they arrived."""
     return records.where(F.col("problem").isNotNull()).select("feed", "seq", "problem", "record")
@@ -66,5 +72,5 @@ def rejected_stage_records(records: DataFrame) -> DataFrame:
 def rejected_plan_rows(plan: DataFrame) -> DataFrame:
     """The plan's rows without a code, in the shape of `rejected_stage_records`."""
     return plan.where(is_blank("codice_istat")).select(
-        F.lit("plan").alias("feed"), "seq", F.lit(NO_CODE).alias("problem"), F.to_json(F.struct("*")).alias("record")
+        F.lit(PLAN).alias("feed"), "seq", F.lit(NO_CODE).alias("problem"), F.to_json(F.struct("*")).alias("record")
     )

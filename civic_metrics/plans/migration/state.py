@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions.dates import is_overdue
 from civic_metrics.functions.numbers import or_zero, total
-from civic_metrics.operators.joins import merge_entity_sources, union_all
+from civic_metrics.operators.joins import merge_entity_sources
 from civic_metrics.operators.timeline import running_totals
-from civic_metrics.plans.migration.records import MIGRATED, TRIAL, plan_records
+from civic_metrics.plans.migration.records import MIGRATED, PLAN, TRIAL
 
 PLACE = ("nome", "provincia", "regione")
 
@@ -23,23 +23,22 @@ LAST_DATE_MESSAGE = "Superata ultima data stimata per subentro (%s): %s"
 PREFERRED_DATE_MESSAGE = "Superata data preferita stimata per subentro (%s): %s"
 
 
-def municipality_state(records: DataFrame, plan: DataFrame) -> DataFrame:
-    """One row per municipality, from `stage_records` and the raw plan.
+def municipality_state(reports: DataFrame) -> DataFrame:
+    """One row per municipality of `all_reports`.
 
     Its name and place are those of its first record, with the feeds trusted before the plan. Everything
     else follows the latest record of the source that reports it, so corrections take effect.
     """
-    planned = plan_records(plan)
-    plan_fields = [name for name in planned.columns if name not in ("seq", "codice_istat", *PLACE)]
+    plan_fields = ["lat", "lon", "fornitore", *[name for name in reports.columns if name.startswith("stima_")]]
     merged = merge_entity_sources(
-        union_all([records.where(F.col("problem").isNull()), planned.withColumn("feed", F.lit("plan"))]),
+        reports,
         key="codice_istat",
         source="feed",
         shared=PLACE,
         fields={
             MIGRATED: {"data_subentro": "stage_date", "residents": "abitanti", "abroad": "abitanti_aire"},
             TRIAL: {"data_presubentro": "stage_date", "trial_residents": "abitanti"},
-            "plan": {name: name for name in plan_fields},
+            PLAN: {name: name for name in plan_fields},
         },
     )
     return merged.select(

@@ -61,3 +61,23 @@ def vendor_punctuality(state: DataFrame) -> DataFrame:
         F.max("delay").alias("max_delay_days"),
         F.sum("abitanti_late").alias("abitanti_late"),
     )
+
+
+def plan_revisions(planned: DataFrame) -> DataFrame:
+    """Per current vendor, how later `plan_records` moved the last planned date from the one first promised.
+
+    A vendor who keeps postponing looks punctual against the latest plan; this shows it.
+    """
+    deadline = F.col("stima_ultima_data_subentro")
+    dated_order = F.when(deadline.isNotNull(), F.col("seq"))
+    municipalities = planned.groupBy("codice_istat").agg(
+        F.max_by("fornitore", "seq").alias("fornitore"),
+        F.datediff(F.max_by(deadline, dated_order), F.min_by(deadline, dated_order)).alias("shift"),
+    )
+    shift = F.col("shift")
+    return municipalities.groupBy("fornitore").agg(
+        F.count(shift).alias("comuni_planned"),
+        F.count_if(shift > 0).alias("postponed"),
+        F.count_if(shift < 0).alias("brought_forward"),
+        F.avg(F.when(shift > 0, shift)).alias("mean_days_postponed"),
+    )

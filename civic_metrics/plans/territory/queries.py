@@ -24,3 +24,9 @@ def regional_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     software = by_region(table("software_catalogue"), table("admin_registry"))
     state = read_state(spark, input_dir)
     return scorecards.region_scorecard(table("card_rollout"), table("issuance_details"), state, software)
+
+
+def province_digital_uptake(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Digital identities and identity cards per 100 residents of each province."""
+    table = partial(read_table, spark, input_dir)
+    return scorecards.uptake_by_province(table("card_rollout"), table("issuance_details"), table("issuance_weekly"))

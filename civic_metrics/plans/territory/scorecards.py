@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_metrics.functions.numbers import percentage
+from civic_metrics.functions.numbers import percentage, total
 from civic_metrics.functions.text import decode
 from civic_metrics.operators.metrics import MetricSource, metric_table
+from civic_metrics.operators.ordering import keep_last
+from civic_metrics.operators.scaling import scale
+from civic_metrics.plans.identity.sample import control_total
 from civic_metrics.plans.territory import REGIONS
 
+PROVINCE_FIGURES = ("carte_emesse", "popolazione", "provincia")
+
 
 def municipality_metrics(details: DataFrame, rollout: DataFrame, plan: DataFrame) -> DataFrame:
     """Identities, cards and planning per municipality code that any of the three sources knows."""
@@ -45,3 +50,27 @@ def region_scorecard(rollout: DataFrame, details: DataFrame, state: DataFrame, s
     return metric_table("regione", sources).withColumns(
         {"pct_carte": percentage("carte", "popolazione"), "pct_subentrati": percentage("comuni_subentrati", "comuni")}
     )
+
+
+def uptake_by_province(rollout: DataFrame, details: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Estimated digital identities and issued cards per 100 residents of each province.
+
+    The identity sample is scaled to the official total. A municipality that the rollout lists more than once
+    counts once, by its row with the most cards.
+    """
+    listed = rollout.dropna(subset=["codice_istat", "provincia"]).select("codice_istat", *PROVINCE_FIGURES)
+    municipalities = keep_last(listed, ["codice_istat"], F.struct(*PROVINCE_FIGURES))
+    sampled = details.groupBy(F.col("comune").alias("codice_istat")).agg(total("id_rilasciate").alias("sampled"))
+    provinces = (
+        municipalities.join(sampled, "codice_istat", "left")
+        .groupBy("provincia")
+        .agg(*[total(name).alias(name) for name in ("popolazione", "carte_emesse", "sampled")])
+    )
+    identities = scale(F.col("sampled"), details.agg(total("id_rilasciate")).scalar(), control_total(weekly))
+    return provinces.select(
+        "provincia",
+        "popolazione",
+        identities.alias("identities"),
+        percentage(identities, "popolazione").alias("identities_per_100"),
+        percentage("carte_emesse", "popolazione").alias("cards_per_100"),
+    )

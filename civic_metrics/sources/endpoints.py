@@ -10,7 +10,7 @@ _POST = """STRUCT<
 >"""
 _DAILY_REPORT = "STRUCT<report: STRUCT<data: ARRAY<STRUCT<x: STRING, y: BIGINT>>>>"
 _CHANNEL = "STRUCT<id: STRING, created: BIGINT, is_archived: BOOLEAN>"
-_MESSAGE = "STRUCT<ts: STRING, replies: ARRAY<STRING>>"
+_MESSAGE = "STRUCT<ts: STRING, user: STRING, replies: ARRAY<STRING>>"
 _TRAFFIC_REPORT = "STRUCT<day: STRING, rows: ARRAY<ARRAY<STRING>>>"
 
 FORUM_USERS = Endpoint("forum_users", "ARRAY<STRUCT<created_at: STRING, last_seen_at: STRING>>")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,42 +47,43 @@ def parse_pages(pages: DataFrame, *endpoints: Endpoint, keep_undeclared: bool =
     the body is exactly one JSON value, then no_list, empty or ok. The raw `body` is kept only where there
     is no list, for the retry. With `keep_undeclared`, the pages of other endpoints are validated too.
     """
-    names = [endpoint.name for endpoint in endpoints]
-    declared = F.col("endpoint").isin(names)
-    slots = {endpoint.name: endpoint.body_type for endpoint in endpoints} | {"_undeclared": "STRING"}
-    parsed = _parse_envelopes(
-        pages if keep_undeclared else pages.where(declared),
-        F.when(declared, F.col("endpoint")).otherwise("_undeclared"),
-        slots,
+    slots = {endpoint.name: endpoint.body_type for endpoint in endpoints}
+    chosen = pages if keep_undeclared else pages.where(F.col("endpoint").isin(*slots))
+    text, schema = _envelope(F.col("endpoint"), slots)
+
+    # One element of the wrong type makes from_json give up its whole list. The few such pages take a slower
+    # way: a variant, which nulls that element alone, and a check of the syntax that ignores types.
+    first_try = compute_once(chosen, _typed=F.from_json(text, schema, _STRICT_JSON))
+    fits = _holds_one_value(F.col("_typed"), slots)
+    second_try = compute_once(
+        first_try,
+        _bodies=F.when(fits, F.col("_typed")).otherwise(F.try_variant_get(F.try_parse_json(text), "$", schema)),
+        _untyped=F.when(~fits, F.from_json(*_envelope(F.lit("any"), {"any": "STRING"}), _STRICT_JSON)),
     )
-
-    envelope = F.col("_envelope")
-    values = F.coalesce(*[F.array_size(envelope[slot]) for slot in slots])
-    valid = F.coalesce(envelope["_complete"] & (values == 1), F.lit(False))
-    typed = parsed.withColumns({name: F.when(valid, F.get(envelope[name], 0)) for name in names})
+    valid = fits | _holds_one_value(F.col("_untyped"), ["any"])
+    typed = second_try.withColumns({name: F.when(valid, F.get(F.col("_bodies")[name], 0)) for name in slots})
 
     size = F.coalesce(*[F.array_size(endpoint.records) for endpoint in endpoints])
     status = F.when(~valid, MALFORMED).when(size.isNull(), NO_LIST).when(size == 0, EMPTY).otherwise(OK)
     return typed.withColumns(
         {"status": status, "records": or_zero(size).cast("long"), "body": F.when(size.isNull(), F.col("body"))}
-    ).drop("_envelope")
+    ).drop("_typed", "_bodies", "_untyped")
 
 
-def _parse_envelopes(pages: DataFrame, slot: Column, slots: dict[str, str]) -> DataFrame:
-    """Parse each body inside `{"<slot>": [<body>], "_complete": true}`, as the column `_envelope`.
+def _envelope(slot: Column, slots: Mapping[str, str]) -> tuple[Column, str]:
+    """The text `{"<slot>": [<body>], "_complete": true}` and its schema, given the type of each slot's body.
 
     Spark's parsers accept text after a value and the beginning of a cut-off one. In the envelope, the
-    closing flag is reached only after a whole body, and the slot selects the endpoint's schema.
+    closing flag is reached only after a whole body, and the slot selects the schema.
     """
-    fields = [f"{name}: ARRAY<{body_type}>" for name, body_type in slots.items()]
-    schema = f"STRUCT<{', '.join(fields)}, _complete: BOOLEAN, _misfit: STRING>"
+    fields = ", ".join(f"`{name}`: ARRAY<{body_type}>" for name, body_type in slots.items())
     text = F.concat(F.lit('{"'), slot, F.lit('":['), "body", F.lit('],"_complete":true}'))
-    # One element of the wrong type makes from_json give up its whole list. The few such pages take the
-    # slower way through a variant, which nulls that element alone.
-    strict, tolerant = F.col("_strict"), F.try_variant_get(F.try_parse_json(text), "$", schema)
-    first_pass = compute_once(pages, _strict=F.from_json(text, schema, _STRICT_JSON))
-    envelope = F.when(strict["_misfit"].isNull(), strict).otherwise(tolerant)
-    return compute_once(first_pass, _envelope=envelope).drop("_strict")
+    return text, f"STRUCT<{fields}, _complete: BOOLEAN, _misfit: STRING>"
+
+
+def _holds_one_value(envelope: Column, slots: Iterable[str]) -> Column:
+    values = F.coalesce(*[F.array_size(envelope[slot]) for slot in slots])
+    return envelope["_misfit"].isNull() & envelope["_complete"].isNotNull() & values.eqNullSafe(1)
 
 
 def page_records(parsed: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civic_metrics.storage import total_bytes
+
 SCHEMAS = {
     "admin_registry": "seq BIGINT, raw_line STRING",
     "api_pages": "page_id BIGINT, endpoint STRING, parent STRING, fetched_at TIMESTAMP_NTZ, body STRING",
@@ -55,6 +57,14 @@ SCHEMAS = {
     """,
 }
 
+# Tables of unparsed documents, by their unique column. They pack a lot of parsing into few bytes.
+DOCUMENT_IDS = {"api_pages": "page_id", "migration_feeds": "seq", "onboarding_files": "file_id"}
+
+# Below this size, one task parses a table faster than it could be spread. Above the other, per core, a file
+# has enough row groups for Spark to split it.
+SPREAD_MIN_BYTES = 2**19
+SPREAD_MAX_BYTES_PER_CORE = 2**27
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table `name` lies in `folder`."""
@@ -62,8 +72,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All rows of a raw table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """All rows of a raw table. Documents that lie in too few files to keep every core busy are spread first."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if name not in DOCUMENT_IDS:
+        return rows
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if len(files) < cores and SPREAD_MIN_BYTES < total_bytes(spark, files) < cores * SPREAD_MAX_BYTES_PER_CORE:
+        return rows.repartition(cores, DOCUMENT_IDS[name])
+    return rows
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

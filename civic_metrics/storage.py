@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, file_uris: Iterable[str]) -> int:
+    """The combined size of some files, named as `DataFrame.inputFiles` names them."""
+    files = (_locate(spark, unquote(uri)) for uri in file_uris)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in files)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all, also on object stores."""
     file_system, location = _locate(spark, path)

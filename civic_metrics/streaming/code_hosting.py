@@ -7,16 +7,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.functions.dates import epoch_day, iso_day, to_instant
+from civic_metrics.functions.dates import epoch_day, interval_text, iso_day, to_instant
 from civic_metrics.operators.columns import compute_once
-from civic_metrics.plans.code_hosting.activity import COUNTED_KINDS, counted_records, is_commit, kind_counts
+from civic_metrics.plans.code_hosting.activity import (
+    COUNTED_KINDS,
+    DAY_STAYS_OPEN,
+    counted_records,
+    is_commit,
+    kind_counts,
+)
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import stream_table
 from civic_metrics.streaming.runs import append_closed_windows
 
-# A day takes records from its start until the nightly fetch ends, at 03:30 on the next day.
-DAY_STAYS_OPEN = "27 hours 30 minutes"
-
 
 def stream_activity_counts(
     spark: SparkSession,
@@ -69,7 +72,7 @@ def _on_time(arrivals: DataFrame) -> DataFrame:
     one commit dated in the future would otherwise close every day.
     """
     watermarked = arrivals.withWatermark("event_time", "0 seconds")
-    windowed = watermarked.withColumn("window", F.window("event_time", DAY_STAYS_OPEN, "1 day"))
+    windowed = watermarked.withColumn("window", F.window("event_time", interval_text(DAY_STAYS_OPEN), "1 day"))
     return windowed.where(F.col("created_on").isNull() | (F.col("created_on") == _window_day()))
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civic_metrics.execution import cached
 from civic_metrics.functions.dates import to_instant, wall_clock
+from civic_metrics.session import temporary_settings
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sinks.tables import KeyedTable, StoredTable
 
@@ -41,7 +42,7 @@ def append_closed_windows(
         ticks = spark.readStream.schema("event_time TIMESTAMP").parquet(f"{clock}/*")
         ticks = ticks.withColumn("event_time", F.col("event_time") if heed_clock else F.timestamp_seconds(F.lit(0)))
         windows = aggregate(events.unionByName(ticks, allowMissingColumns=True))
-        with _settings(spark, WINDOW_SETTINGS):
+        with temporary_settings(spark, WINDOW_SETTINGS):
             _run_to_end(windows.writeStream.format("parquet").option("path", output.stream_path(name)), output, name)
         return spark.read.schema(windows.schema).parquet(output.stream_path(name))
 
@@ -90,15 +91,3 @@ def _run_to_end(writer: DataStreamWriter, output: OutputFolder, name: str) -> No
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

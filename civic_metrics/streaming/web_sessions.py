@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.functions.dates import to_instant
+from civic_metrics.functions.dates import interval_text, to_instant
 from civic_metrics.plans.campaign.traffic import SESSION_GAP, hits, page_view_count
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import stream_table
@@ -35,7 +35,7 @@ def stream_sessions(
 
 
 def _sessions(events: DataFrame) -> DataFrame:
-    session = F.session_window("event_time", f"{SESSION_GAP.total_seconds():.0f} seconds")
+    session = F.session_window("event_time", interval_text(SESSION_GAP))
     return (
         events.withWatermark("event_time", ALLOWED_LATENESS)
         .groupBy("user_id", session)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -29,6 +29,14 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files, given by relative path, and return their folder."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def raw_rows(folder: str, name: str) -> list[dict]:
     """The rows of a raw table, read without Spark."""
     return pq.read_table(table_path(folder, name)).to_pylist()

@@ -12,7 +12,7 @@ import pytest
 from civic_metrics.operators import graphs
 from civic_metrics.operators.fuzzy import one_edit_pairs
 from civic_metrics.plans.catalogue.queries import reuse_influence_rank, reuser_name_matching
-from civic_metrics.plans.code_hosting.queries import contributor_alias_groups
+from civic_metrics.plans.code_hosting.queries import contributor_alias_groups, contributor_people_by_month
 from civic_metrics.statements import load_statement
 from tests.support import by_hand
 from tests.support.tables import assert_same_rows, raw_rows, run_sql
@@ -52,19 +52,34 @@ def test_influence_rank(spark, any_dir):
     assert_same_rows(reuse_influence_rank(spark, any_dir), by_hand.pagerank(links), tolerance=1e-6)
 
 
-def test_alias_groups(spark, any_dir):
-    rows = raw_rows(any_dir, "code_activity")
+def _alias_groups(folder: str) -> list[tuple]:
+    rows = raw_rows(folder, "code_activity")
     commits = [row for row in rows if row["kind"] == "commit" and (row["author_name"] or "").strip(" ")]
     counts = Counter(row["author_name"] for row in commits)
     sharing = by_hand.grouped(commits, lambda row: (row["author_email"] or "").lower())
     names = [{row["author_name"] for row in same} for address, same in sharing.items() if address]
     roots = by_hand.component_roots(pair for group in names for pair in product(group, repeat=2))
-    expected = [
+    return [
         (name, person, len(aliases), counts[name], sum(counts[alias] for alias in aliases))
         for person, aliases in by_hand.grouped(counts, lambda name: roots.get(name, name)).items()
         for name in aliases
     ]
-    assert_same_rows(contributor_alias_groups(spark, any_dir), expected)
+
+
+def test_alias_groups(spark, any_dir):
+    assert_same_rows(contributor_alias_groups(spark, any_dir), _alias_groups(any_dir))
+
+
+def test_people_by_month(spark, any_dir):
+    person = dict(row[:2] for row in _alias_groups(any_dir))
+    commits = [row for row in run_sql(any_dir, load_statement("contributor_days")) if row["author_name"] in person]
+    seen, expected = set(), []
+    for month, rows in sorted(by_hand.grouped(commits, lambda row: row["day"].replace(day=1)).items()):
+        names = {row["author_name"] for row in rows}
+        people = {person[name] for name in names}
+        expected.append((month, len(names), len(people), len(people - seen)))
+        seen |= people
+    assert_same_rows(contributor_people_by_month(spark, any_dir), expected)
 
 
 def test_one_edit_pairs_misses_nothing(spark):

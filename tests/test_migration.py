@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+import unicodedata
 from collections import defaultdict
 from datetime import date, datetime, time, timedelta
 from statistics import median
@@ -82,6 +84,20 @@ def test_vendor_punctuality(spark, any_dir):
     assert_same_rows(queries.migration_vendor_punctuality(spark, any_dir), expected)
 
 
+def test_source_conflicts(spark, any_dir):
+    def plain(text: str) -> str:
+        letters = "".join(c for c in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(c))
+        return " ".join(re.findall(r"[^\W_]+", letters))
+
+    expected = []
+    for code, sources in by_hand.stage_reports(any_dir).items():
+        for field, cell in {"nome": "DENOMINAZIONE", "provincia": "PROVINCIA", "regione": "REGIONE"}.items():
+            values = {plain(record[cell]) for records in sources.values() for record in records} - {""}
+            if len(values) > 1:
+                expected.append((code, field, len(values), min(values), max(values)))
+    assert_same_rows(queries.migration_source_conflicts(spark, any_dir), expected)
+
+
 def test_forecast_points(spark, any_dir):
     expected = [(*_identity(place), day, residents) for place, day, residents in _forecast(any_dir)]
     assert_same_rows(queries.migration_forecast_points(spark, any_dir), expected)
