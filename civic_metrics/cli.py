@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, and three to look at results."""
+"""The command line: one subcommand per job, and a few to work with the results."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civic_metrics.catalog import all_queries
 from civic_metrics.functions.dates import as_utc
 from civic_metrics.ingest.jobs import ingest_landed_files
 from civic_metrics.plans.campaign import jobs as campaign
@@ -24,6 +24,7 @@ from civic_metrics.plans.identity import jobs as identity
 from civic_metrics.plans.migration import jobs as migration
 from civic_metrics.plans.quality import jobs as quality
 from civic_metrics.plans.skills import jobs as skills
+from civic_metrics.query_index import all_queries
 from civic_metrics.session import get_session
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.streaming.code_hosting import stream_activity_counts, stream_contributor_counts
@@ -122,47 +123,65 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, job in JOBS.items():
         subparser = command(name, inspect.getdoc(job).splitlines()[0])
+        subparser.set_defaults(run=partial(_call, job))
         subparser.add_argument("input_dir")
         subparser.add_argument("output_dir")
         add_options(subparser, list(inspect.signature(job).parameters)[3:])
 
     query = command("query", "Run a ready-made query and, given an output folder, publish it under its name.")
+    query.set_defaults(run=_run_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("input_dir")
     query.add_argument("output_dir", nargs="?", default=None)
     add_options(query, ["run_day", "run_time"])
 
     sql = command("sql", "Run Spark SQL over the tables published in an output folder.")
+    sql.set_defaults(run=_run_sql)
     sql.add_argument("output_dir")
     sql.add_argument("statement")
 
-    command("unused", "List the table versions that no reader needs any more.").add_argument("output_dir")
+    copy = command("copy", "Copy a published table to any Spark data source, such as a dashboard's database.")
+    copy.set_defaults(run=_copy_table)
+    for argument in ("output_dir", "table", "format"):
+        copy.add_argument(argument)
+    copy.add_argument("--mode", default="errorifexists", help="Spark's save mode (default: %(default)s)")
+    copy.add_argument("--options", action=_Pairs, const=str, default={}, metavar="KEY=VALUE", help="a source's option")
+
+    unused = command("unused", "List the old table versions that no reader needs any more.")
+    unused.set_defaults(run=_list_unused)
+    unused.add_argument("output_dir")
     return parser
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Carry out a parsed command and return its result."""
+def _call(function: Callable[..., DataFrame], spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    accepted = inspect.signature(function).parameters
+    return function(spark, **{name: value for name, value in vars(arguments).items() if name in accepted})
+
+
+def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    result = _call(all_queries()[arguments.name], spark, arguments)
+    return OutputFolder(spark, arguments.output_dir).publish(arguments.name, result) if arguments.output_dir else result
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    OutputFolder(spark, arguments.output_dir).register_views()
+    return spark.sql(arguments.statement)
+
+
+def _copy_table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    table = OutputFolder(spark, arguments.output_dir).read(arguments.table)
+    table.write.format(arguments.format).options(**arguments.options).mode(arguments.mode).save()
+    return table
 
-    def call(function: Callable[..., DataFrame]) -> DataFrame:
-        accepted = inspect.signature(function).parameters
-        return function(spark, **{name: value for name, value in vars(arguments).items() if name in accepted})
 
-    if arguments.command in JOBS:
-        return call(JOBS[arguments.command])
-    if arguments.command == "query":
-        result = call(all_queries()[arguments.name])
-        return OutputFolder(spark, arguments.output_dir).publish(arguments.name, result) if arguments.output_dir else result
-    output = OutputFolder(spark, arguments.output_dir)
-    if arguments.command == "sql":
-        output.register_views()
-        return spark.sql(arguments.statement)
-    return spark.createDataFrame([(folder,) for folder in output.unused_folders()], "folder STRING")
+def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return spark.createDataFrame(OutputFolder(spark, arguments.output_dir).unused_paths(), "STRING").toDF("path")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the command and print the beginning of its result."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = run(get_session(arguments.master), arguments)
+    result = arguments.run(get_session(arguments.master), arguments)
     if arguments.show:
         result.show(arguments.show, truncate=False)

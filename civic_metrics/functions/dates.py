@@ -20,7 +20,7 @@ LAST_WEEK = 53
 def iso_day(text: ColumnOrName) -> Column:
     """The `yyyy-MM-dd` date that `text` begins with. A time and an offset after it do not shift the day."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(r"^(?!0000)\d{4}-\d\d-\d\d"), head.try_cast("date"))
+    return F.when(head.rlike(r"^\d{4}-\d\d-\d\d") & ~head.startswith("0000"), head.try_cast("date"))
 
 
 def iso_day_or(text: ColumnOrName, default: date) -> Column:
@@ -45,7 +45,7 @@ def italian_date(text: ColumnOrName) -> Column:
 def _date_from_parts(text: Column, separator: str, century: str = "", month: Column | None = None) -> Column:
     """Cast day-first text by way of ISO order, which no parser policy or zone of the session affects."""
     if month is None:
-        month = F.split_part(text, F.lit(separator), F.lit(2))
+        month = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
     year = F.concat(F.lit(century), F.substring_index(text, separator, -1))
     return F.concat_ws("-", year, month, F.substring_index(text, separator, 1)).try_cast("date")
 

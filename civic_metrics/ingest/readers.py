@@ -36,7 +36,7 @@ SUBSCRIBER_PAGE = Endpoint(
     ("items",),
 )
 
-# An entry of the catalogue's YAML list, with the keys of the publiccode.yml standard.
+# An entry of the catalogue's YAML list, with its keys as delivered.
 CATALOGUE_ENTRY = """
     slug STRING, vitalityDataChart ARRAY<DOUBLE>,
     publiccode STRUCT<
@@ -99,7 +99,7 @@ def software_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON objects from key to `[lat, lon]` below `cache/`, and CSV files with the best result first below `gazetteer/`."""
+    """JSON objects from key to `[lat, lon]` below `cache/`, and CSV files, best result first, below `gazetteer/`."""
 
     def cached_points(files: DataFrame) -> DataFrame:
         saved = F.from_json("text", "MAP<STRING, ARRAY<DOUBLE>>")

@@ -122,8 +122,8 @@ def _initial_scores(nodes: DataFrame, settled_links: DataFrame, damping: float)
 def _pagerank_step(links: DataFrame, scores: DataFrame, written: DataFrame, has_hub: bool) -> DataFrame:
     """Pass `scores` along the links once. Constant columns come from the `written` scores, to keep plans flat."""
     sent = scores.selectExpr("node AS source", "score")
-    # The plain join reuses the partitioning of the previous step, but would give a hub's links to one task.
-    flows = lookup(links, sent, ["source"], "inner") if has_hub else links.join(sent, "source")
+    # The plain join reuses the previous step's partitioning and sorts nothing, but gives a hub's links to one task.
+    flows = lookup(links, sent, ["source"], "inner") if has_hub else links.join(sent.hint("shuffle_hash"), "source")
     received = flows.selectExpr("target AS node", "share * score AS score")
     own = written.selectExpr("node", "base AS score", "base", "leak", "score AS previous")
     sums = [F.sum(name).alias(name) for name in ("score", "base", "leak", "previous")]

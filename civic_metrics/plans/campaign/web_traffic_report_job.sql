@@ -10,7 +10,8 @@ WITH reports AS (
     QUALIFY page_id = max(page_id) OVER (PARTITION BY endpoint, site, day)
 ), totals AS (
     SELECT site, day,
-           [TRY_CAST(regexp_extract(cell, '^\d{1,18}$') AS BIGINT) FOR cell IN json_extract_string(lines[-1], '$[*]')] AS cells
+           json_extract_string(lines[-1], '$[*]') AS texts,
+           [TRY_CAST(regexp_extract(cell, '^\d{1,18}$') AS BIGINT) FOR cell IN texts] AS cells
     FROM latest
     WHERE endpoint = 'traffic_totals'
 ), countries AS (

@@ -22,7 +22,8 @@ def publish_card_coverage(
 
     `headers` names the columns that the file heads differently. Returns the regional table.
     """
-    rollout = read_delimited(spark, f"{input_dir}/{ROLLOUT_FILE}", SCHEMAS["card_rollout"], "\t", headers)
+    path = f"{input_dir}/{ROLLOUT_FILE}"
+    rollout = read_delimited(spark, path, SCHEMAS["card_rollout"], "\t", headers, keep_others=True)
     with OutputFolder(spark, output_dir).release() as release:
         municipalities = release.add("card_municipalities", clean_municipalities(rollout))
         regions = release.add("card_regions", regional_coverage(municipalities))

@@ -3,7 +3,10 @@ WITH dated AS (
 ), publishers AS (
     SELECT arg_min(day, seq) AS day FROM dated WHERE publisher IS NOT NULL GROUP BY publisher
 ), reusers AS (
-    SELECT arg_min(day, seq) AS day FROM dated, unnest(used_by) AS users (name) WHERE name IS NOT NULL GROUP BY lower(name)
+    SELECT arg_min(day, seq) AS day
+    FROM dated, unnest(used_by) AS users (name)
+    WHERE name IS NOT NULL
+    GROUP BY lower(name)
 )
 SELECT day,
        (SELECT count(*) FROM publishers WHERE publishers.day = dated.day) AS num_pas,

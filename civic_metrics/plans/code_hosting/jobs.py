@@ -45,7 +45,8 @@ def publish_code_hosting_daily(
         append_finished_days(records, history, run_day)
         daily = history.read()
     elif since:
-        daily = output.publish(f"{DAILY}_since", activity.daily_metrics(records, run_day, activity.created_since(since)))
+        bounded = activity.daily_metrics(records, run_day, activity.created_since(since))
+        daily = output.publish(f"{DAILY}_since", bounded)
     else:
         daily = output.publish(DAILY, activity.daily_metrics(records, run_day))
     write_metrics_csv(daily, output.csv_path(DAILY), ["day"])

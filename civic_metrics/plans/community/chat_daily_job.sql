@@ -1,6 +1,7 @@
 WITH channels AS (
-    FROM (SELECT unnest(json_extract(body, '$.channels[*]')) AS entry FROM {{valid_pages}} WHERE endpoint = 'chat_channels')
-    WHERE (entry ->> 'is_archived') IS DISTINCT FROM 'true'
+    SELECT entry
+    FROM {{valid_pages}}, unnest(json_extract(body, '$.channels[*]')) AS listed (entry)
+    WHERE endpoint = 'chat_channels' AND (entry ->> 'is_archived') IS DISTINCT FROM 'true'
 ), messages AS (
     SELECT unnest(json_extract(body, '$.messages[*]')) AS entry
     FROM {{valid_pages}}
@@ -12,7 +13,7 @@ WITH channels AS (
     UNION ALL
     SELECT make_timestamp((entry ->> 'created')::BIGINT * 1000000)::DATE, 0, 1, 0, 0 FROM channels
     UNION ALL
-    SELECT make_timestamp(TRY_CAST(regexp_extract(entry ->> 'ts', '^(\d{1,10})(\.\d+)?$', 1) AS BIGINT) * 1000000)::DATE,
+    SELECT epoch_ms(TRY_CAST(regexp_extract(entry ->> 'ts', '^(\d{1,10})(\.\d+)?$', 1) AS BIGINT) * 1000)::DATE,
            0, 0, 1, coalesce(json_array_length(entry, '$.replies'), 0)
     FROM messages
 )

@@ -8,7 +8,8 @@ WITH users AS (
     SELECT entry ->> 'created_at', 'registered', 1 FROM users
     UNION ALL SELECT entry ->> 'last_seen_at', 'active', 1 FROM users
     UNION ALL SELECT entry ->> 'x', endpoint, (entry ->> 'y')::BIGINT FROM points
-    UNION ALL SELECT day::VARCHAR, unnest(['posts', 'likes', 'reads']), unnest([1, likes, reads]) FROM {{forum_post_records}}
+    UNION ALL SELECT day::VARCHAR, unnest(['posts', 'likes', 'reads']), unnest([1, likes, reads])
+              FROM {{forum_post_records}}
 )
 SELECT TRY_CAST(regexp_extract(written, '^\d{4}-\d\d-\d\d') AS DATE) AS day,
        coalesce(sum(amount) FILTER (metric = 'registered'), 0)::BIGINT AS num_registered_users,

@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT page_id, unnest(posts) AS post, generate_subscripts(posts, 1) AS position
-    FROM (SELECT page_id, json_extract(body, '$.latest_posts[*]') AS posts FROM {{valid_pages}} WHERE endpoint = 'forum_posts')
+    FROM (SELECT *, json_extract(body, '$.latest_posts[*]') AS posts FROM {{valid_pages}})
+    WHERE endpoint = 'forum_posts'
 )
 SELECT (post ->> 'id')::BIGINT AS post_id, page_id, position,
        (post ->> 'user_id')::BIGINT AS user_id,

@@ -45,7 +45,7 @@ def publish_identity_issuance(
     """
     weekly = read_weekly_deliveries(spark, input_dir, headers)
     details_path = f"{input_dir}/{delivery_file('details')}"
-    details = read_delimited(spark, details_path, SCHEMAS["issuance_details"], "\t", headers)
+    details = read_delimited(spark, details_path, SCHEMAS["issuance_details"], "\t", headers, keep_others=True)
     tables = {f"identity_weekly_{name}": by_provider(weekly.where(F.col("series") == name)) for name in SERIES}
     tables |= {"identity_growth": growth(weekly), "identity_details": decoded_details(details)}
 

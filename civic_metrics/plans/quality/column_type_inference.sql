@@ -3,7 +3,8 @@ WITH cells AS (
     FROM migration_plan UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE seq)))
     UNION ALL
     SELECT 'code_activity', column_name, cell
-    FROM code_activity UNPIVOT INCLUDE NULLS (cell FOR column_name IN (kind, repo, created_at, author_name, author_email))
+    FROM code_activity
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (kind, repo, created_at, author_name, author_email))
 ), classes AS (
     SELECT *,
            CASE WHEN coalesce(cell, '') = '' THEN NULL

@@ -23,7 +23,8 @@ WITH verdicts (rule, broken) AS (
 )
 SELECT rules.rule, count(verdicts.rule) AS checked, count(*) FILTER (broken) AS failed
 FROM unnest([
-    'total_mismatch', 'bad_week', 'unknown_code', 'no_region', 'bad_date', 'no_uuid', 'bad_release_date', 'empty_vitality'
+    'total_mismatch', 'bad_week', 'unknown_code', 'no_region',
+    'bad_date', 'no_uuid', 'bad_release_date', 'empty_vitality'
 ]) AS rules (rule)
 LEFT JOIN verdicts ON verdicts.rule = rules.rule
 GROUP BY ALL

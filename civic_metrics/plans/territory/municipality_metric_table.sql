@@ -4,7 +4,9 @@ WITH identities AS (
     FROM issuance_details
     GROUP BY ALL
 ), cards AS (
-    SELECT codice_istat, sum(popolazione) AS popolazione, sum(carte_emesse) AS carte_emesse FROM card_rollout GROUP BY ALL
+    SELECT codice_istat, sum(popolazione) AS popolazione, sum(carte_emesse) AS carte_emesse
+    FROM card_rollout
+    GROUP BY ALL
 ), plans AS (
     SELECT codice_istat, count(*) AS plan_rows FROM migration_plan GROUP BY ALL
 )

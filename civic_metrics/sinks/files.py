@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.functions.dates import midnight_text
+from civic_metrics.storage import list_names
 
 # The dashboards' CSV format heads the day `timestamp` and writes it as its first instant.
 DAY_HEADER = "timestamp"
@@ -16,7 +18,7 @@ def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write UTF-8 text with a header and RFC 4180 quoting, in place of the last delivery. No value changes."""
     rows.write.csv(
         path,
-        mode="overwrite",
+        mode=_save_mode(rows.sparkSession, path, "csv"),
         sep=separator,
         header=True,
         escape='"',
@@ -36,4 +38,13 @@ def write_metrics_csv(metrics: DataFrame, path: str, keys: Sequence[str]) -> Non
 def write_json_documents(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, with every key present and dates as ISO 8601 midnights."""
     dates = {name: midnight_text(name, zone="") for name, data_type in rows.dtypes if data_type == "date"}
-    rows.withColumns(dates).write.json(path, mode="overwrite", ignoreNullFields=False)
+    rows.withColumns(dates).write.json(path, mode=_save_mode(rows.sparkSession, path, "json"), ignoreNullFields=False)
+
+
+def _save_mode(spark: SparkSession, path: str, extension: str) -> str:
+    """A dataset takes the place of its own earlier delivery and of nothing else, whatever path it is given."""
+    present = list_names(spark, path)
+    own = rf"part-\d+-[0-9a-f-]{{36}}[.-]c\d+\.{extension}|_SUCCESS|_temporary|\..*\.crc"
+    if foreign := [name for name in present if not re.fullmatch(own, name)]:
+        raise FileExistsError(f"{path} holds files that are not an earlier delivery, such as {foreign[0]}.")
+    return "overwrite" if present else "append"

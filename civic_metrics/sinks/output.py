@@ -38,6 +38,10 @@ class OutputFolder:
         """The table `name`, which is kept current by key."""
         return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of the published table `name`, plain or keyed."""
+        return open_table(self.spark, self.table(name).path).read()
+
     def published_tables(self) -> dict[str, StoredTable]:
         """Every table that has been published here, by name."""
         folder = f"{self.root}/tables"
@@ -49,11 +53,11 @@ class OutputFolder:
         for name, table in self.published_tables().items():
             table.read().createOrReplaceTempView(f"`{name}`")
 
-    def unused_folders(self) -> list[str]:
-        """The replaced versions and stopped writes of all tables here, for a retention policy to remove."""
+    def unused_paths(self) -> list[str]:
+        """The old versions and stopped writes of all tables here, for a retention policy to remove."""
         areas = (f"{self.root}/tables", f"{self.root}/quarantine")
         tables = [StoredTable(self.spark, f"{area}/{name}") for area in areas for name in list_names(self.spark, area)]
-        return [folder for table in tables for folder in table.unused_folders()]
+        return [path for table in tables for path in table.unused_paths()]
 
     def quarantine(self, name: str, schema: StructType | str | None = None) -> StoredTable:
         """The table of rejected input called `name`."""

@@ -95,10 +95,14 @@ class StoredTable:
             raise RuntimeError(f"{self.path} is ahead of its stream, whose saved progress must have been lost.")
         return batch_id == latest
 
-    def unused_folders(self) -> list[str]:
-        """Replaced versions and stopped writes, for a retention policy to remove when no job is running."""
-        used = {MARKERS, KEYS, *map(str, self._live())}
-        return [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name not in used]
+    def unused_paths(self) -> list[str]:
+        """Old versions, their markers and stopped writes, for a retention policy to remove between runs.
+
+        The table as it was before its last write is still in use, by slow readers and by a repeated micro-batch.
+        """
+        used = {MARKERS, KEYS, *map(str, self._live() + self._live(self._next_number() - 1))}
+        folders = (f"{self.path}/{MARKERS}", self.path)
+        return [f"{folder}/{name}" for folder in folders for name in list_names(self.spark, folder) if name not in used]
 
     def _committed(self) -> list[Version]:
         return [Version.parse(name) for name in list_names(self.spark, f"{self.path}/{MARKERS}")]

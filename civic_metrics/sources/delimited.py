@@ -38,28 +38,30 @@ def read_delimited(
     separator: str = ",",
     headers: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
+    keep_others: bool = False,
 ) -> DataFrame:
-    """Read the columns of `schema` by header name, in any case and order; other columns are ignored.
+    """Read the columns of `schema` by header name, in any case and order. A cell that does not fit is null.
 
     `headers` gives the delivered name of columns that may be headed differently. A missing column fails the
-    read, unless it is `optional` or is `seq`, which then follows the order of the lines. A cell that does not
-    fit its type is null.
+    read, unless it is `optional` or is `seq`, which then follows the order of the lines. Undeclared columns
+    are left out or, with `keep_others`, follow as text.
     """
     fields = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     cells = read_text_cells(spark, path, separator)
     if "seq" in fields.names and "seq" not in map(str.lower, cells.columns):
         cells = with_file_order(cells)
-    delivered = {header.lower(): exact_column(header) for header in cells.columns}
+    unclaimed = {header.lower(): exact_column(header) for header in cells.columns}
 
-    def column(name: str) -> Column:
+    def claim(name: str) -> Column:
         for header in ((headers or {}).get(name, name).lower(), name.lower()):
-            if header in delivered:
-                return delivered[header]
+            if header in unclaimed:
+                return unclaimed.pop(header)
         if name in optional:
             return F.lit(None)
         raise ValueError(f"{path} has no column {name!r} among its headers {cells.columns}.")
 
-    return cells.select(*[column(field.name).try_cast(field.dataType).alias(field.name) for field in fields])
+    declared = [claim(field.name).try_cast(field.dataType).alias(field.name) for field in fields]
+    return cells.select(*declared, *(unclaimed.values() if keep_others else ()))
 
 
 def _splits_at_lines(spark: SparkSession, path: str) -> bool:

@@ -49,7 +49,7 @@ def with_cells(rows: DataFrame, xml: str = "row_xml") -> DataFrame:
     def parse_xml_cells(texts: pa.Array) -> pa.Array:
         return pa.array([cells_of(text) for text in texts.to_pylist()], pa.map_(pa.string(), pa.string()))
 
-    return compute_once(rows, cells=parse_xml_cells(xml))
+    return compute_once(rows, cells=parse_xml_cells(F.try_validate_utf8(xml)))
 
 
 def cell(name: str) -> Column:

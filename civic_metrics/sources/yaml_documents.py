@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from typing import Any
 
@@ -40,9 +41,14 @@ def with_records(documents: DataFrame, schema: str, root: str | None = None, tex
 
     @F.arrow_udf(raw_type)
     def parse_yaml_records(texts: pa.Array) -> pa.Array:
-        return pa.array([read_list(document) for document in texts.to_pylist()], arrow_type)
+        # Collections that a document's many short-lived nodes set off would double the time, and free nothing.
+        gc.disable()
+        try:
+            return pa.array([read_list(document) for document in texts.to_pylist()], arrow_type)
+        finally:
+            gc.enable()
 
-    return compute_once(documents, records=parse_yaml_records(text).try_cast(list_type))
+    return compute_once(documents, records=parse_yaml_records(F.try_validate_utf8(text)).try_cast(list_type))
 
 
 def read_yaml_records(spark: SparkSession, path: str, schema: str, root: str | None = None) -> DataFrame:

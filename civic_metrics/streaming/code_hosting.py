@@ -35,7 +35,9 @@ def stream_activity_counts(
     """
     records = counted_records(stream_table(spark, input_dir, "code_activity", files_per_batch))
     output, arrivals = OutputFolder(spark, output_dir), _arrivals(records, "kind")
-    return append_closed_windows(output, "daily_activity", arrivals, _count_kinds, complete_until, bool(files_per_batch))
+    return append_closed_windows(
+        output, "daily_activity", arrivals, _count_kinds, complete_until, bool(files_per_batch)
+    )
 
 
 def stream_contributor_counts(

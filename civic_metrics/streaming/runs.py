@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from civic_metrics.session import temporary_settings
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sinks.tables import KeyedTable, StoredTable
 
+log = logging.getLogger(__name__)
+
 # Merges a visitor's hits within each task, so that a crawler does not send all of its hits to one.
 WINDOW_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -39,8 +42,7 @@ def append_closed_windows(
     spark, clock = output.spark, f"{output.progress_path(name)}-clock"
 
     def run(heed_clock: bool) -> DataFrame:
-        ticks = spark.readStream.schema("event_time TIMESTAMP").parquet(f"{clock}/*")
-        ticks = ticks.withColumn("event_time", F.col("event_time") if heed_clock else F.timestamp_seconds(F.lit(0)))
+        ticks = spark.readStream.schema("event_time TIMESTAMP").parquet(f"{clock}/*").where(F.lit(heed_clock))
         windows = aggregate(events.unionByName(ticks, allowMissingColumns=True))
         with temporary_settings(spark, WINDOW_SETTINGS):
             _run_to_end(windows.writeStream.format("parquet").option("path", output.stream_path(name)), output, name)
@@ -91,3 +93,5 @@ def _run_to_end(writer: DataStreamWriter, output: OutputFolder, name: str) -> No
         query.awaitTermination()
     finally:
         query.stop()
+    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+        log.warning("The stream %s dropped records that landed after their window had closed", name)

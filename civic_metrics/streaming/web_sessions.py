@@ -26,8 +26,8 @@ def stream_sessions(
 ) -> DataFrame:
     """Group arriving hits into sessions, and write each once its visitor has been away for 30 minutes.
 
-    Files must land in order of time. Open sessions are kept for the next run, unless `complete_until` shows
-    that they have ended. Returns all finished sessions.
+    Files must land in order of time, from 1970 on. Open sessions are kept for the next run, unless
+    `complete_until` shows that they have ended. Returns all finished sessions.
     """
     events = hits(stream_table(spark, input_dir, "events", files_per_batch)).withColumn("event_time", to_instant("ts"))
     output = OutputFolder(spark, output_dir)

@@ -43,6 +43,9 @@ NAMES = [
     *["Città di Ròsa", "CITTÀ DI RÒSA", "Citta\N{COMBINING GRAVE ACCENT} di Ròsa", 'Istituto "Aa"', "x", "xy", " ", ""],
 ]
 LABELS = ["tax", "Tax", "health", 'a, "b"', "two\nlines", "007", "no", "2020-01-01", "null", "\x85", "", None]
+MEMBERS = ["U1", "u1", "U2", "U3", "U4", "", None]
+CHANNELS = ["C1", "C2", "C3", "C9", None]
+SITES = ["portal", "campaign-1", "campaign-2", None]
 BROKEN_PAGES = [None, "", "<html>busy</html>", '{"errors":["slow down"]}', "null", "5", "[]", "{}", "{'a':1}"]
 
 
@@ -126,7 +129,7 @@ def _page(random: Random, position: int) -> dict:
         "forum_posts": {"latest_posts": records(post)},
         "forum_pageviews": report,
         "forum_topics": report,
-        "chat_members": {"members": records(lambda: _sparse(random, id=pick(["U1", "u1", "U2", "U3", "U4", "", None])))},
+        "chat_members": {"members": records(lambda: _sparse(random, id=pick(MEMBERS)))},
         "chat_channels": {"channels": [*(records(channel) or []), {"id": "C3", "is_archived": True}]},
         "chat_messages": {"messages": records(message)},
         "traffic_totals": _sparse(random, day=pick(days), rows=records(lambda: _some(random, COUNTS, 5))),
@@ -137,7 +140,7 @@ def _page(random: Random, position: int) -> dict:
     endpoint = pick(list(bodies))
     text = json.dumps(bodies[endpoint], indent=pick([None, 1]))
     broken = pick([*BROKEN_PAGES, text[:-1], text[: len(text) // 2], text + text, text + "]", text + " x"])
-    parents = ["C1", "C2", "C3", "C9", None] if endpoint == "chat_messages" else ["portal", "campaign-1", "campaign-2", None]
+    parents = CHANNELS if endpoint == "chat_messages" else SITES
     return {
         "page_id": position,
         "endpoint": endpoint,
@@ -149,7 +152,8 @@ def _page(random: Random, position: int) -> dict:
 
 def _subscriber(random: Random, position: int) -> dict:
     pick, signup = random.choice, str(uuid.UUID(int=random.getrandbits(128)))
-    mailbox = pick([f"p{random.randint(0, 90)}@mail.example"] * 4 + ["test@form.example"] * 2 + [" Test@form.example", ""])
+    person = f"p{random.randint(0, 90)}@mail.example"
+    mailbox = pick([person] * 4 + ["test@form.example"] * 2 + [" Test@form.example", ""])
     answers = {
         "timestamp": pick(TIMES),
         "ente_select": pick(["dipendente-administration", "dirigente-it-administration", "other", "Other", None]),
@@ -247,7 +251,8 @@ def _feed_record(random: Random, position: int) -> dict:
     counts = ["NUMERO_ABITANTI", "NUMEROABITANTI", "NUMERO_SOGGETTI_AIRE", "NUMEROANOMALIE", "NUMEROABITANTIISTAT"]
     cells = [
         *[("CODICEISTAT", MUNICIPALITIES), ("DENOMINAZIONE", PLACES), ("PROVINCIA", PROVINCES)],
-        *[("REGIONE", REGIONS), ("REGIONE", ["Lazio", None]), ("DATA_SUBENTRO", FEED_DATES), ("DATASUBENTRO", FEED_DATES)],
+        *[("REGIONE", REGIONS), ("REGIONE", ["Lazio", None])],
+        *[("DATA_SUBENTRO", FEED_DATES), ("DATASUBENTRO", FEED_DATES)],
         *[(name, COUNTS) for name in (*counts, "NUMEROSCHEDESOGGETTOINVIATE")],
     ]
     xml = "<ROW>" + "".join(cell(name, pick(values)) for name, values in cells) + "</ROW>"

@@ -11,7 +11,8 @@ from tests.support.tables import as_tuples
 
 
 def run(spark, *words: str):
-    return cli.run(spark, cli.build_parser().parse_args(words))
+    arguments = cli.build_parser().parse_args(words)
+    return arguments.run(spark, arguments)
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -23,7 +24,8 @@ def test_every_job_explains_itself(job, capsys):
 
 def test_options_are_typed():
     parse = cli.build_parser().parse_args
-    assert parse(["community", "in", "out", "--since", "2021-01-12T00:30:00+01:00"]).since == datetime(2021, 1, 11, 23, 30)
+    bounded = parse(["community", "in", "out", "--since", "2021-01-12T00:30:00+01:00"])
+    assert bounded.since == datetime(2021, 1, 11, 23, 30)
     starts = parse(["web-traffic", "in", "out", "--site-starts", "a=2020-01-01", "--site-starts", "=2019-01-01"])
     assert starts.site_starts == {"a": date(2020, 1, 1), "": date(2019, 1, 1)}
     with pytest.raises(SystemExit, match="2"):
@@ -31,9 +33,15 @@ def test_options_are_typed():
 
 
 def test_a_job_and_a_query_publish_tables_that_sql_can_read(spark, sample_dir, output_dir):
-    for _ in range(2):
+    for _ in range(3):
         run(spark, "community", sample_dir, output_dir, "--only", "code_hosting_daily", "--run-day", "2020-01-01")
     run(spark, "query", "repository_leaderboard", sample_dir, output_dir, "--run-day", "2020-01-15")
     latest = "SELECT (SELECT year(max(day)) FROM code_hosting_daily), max(month) FROM repository_leaderboard"
     assert as_tuples(run(spark, "sql", output_dir, latest)) == [(2019, date(2019, 12, 1))]
-    assert run(spark, "unused", output_dir).count() == 1
+    assert run(spark, "unused", output_dir).count() == 2
+
+
+def test_a_published_table_is_copied_to_another_data_source(spark, sample_dir, output_dir, tmp_path):
+    published = run(spark, "skills", sample_dir, output_dir)
+    run(spark, "copy", output_dir, "digital_skills", "orc", "--options", f"path={tmp_path}/copy")
+    assert as_tuples(spark.read.orc(f"{tmp_path}/copy")) == as_tuples(published)

@@ -44,7 +44,8 @@ def test_a_sketch_stays_small_and_accurate_on_many_entities(spark):
 
 
 def test_rolling_visitors(spark, any_dir):
-    hits = [(row["ts"].date(), row["user_id"]) for row in raw_rows(any_dir, "events") if None not in (row["ts"], row["user_id"])]
+    events = raw_rows(any_dir, "events")
+    hits = [(row["ts"].date(), row["user_id"]) for row in events if None not in (row["ts"], row["user_id"])]
 
     def visitors(day: date, span: int) -> int:
         return len({user for seen, user in hits if 0 <= (day - seen).days < span})

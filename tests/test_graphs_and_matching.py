@@ -85,7 +85,8 @@ def test_people_by_month(spark, any_dir):
 def test_one_edit_pairs_misses_nothing(spark):
     short = ["".join(letters) for size in range(5) for letters in product("aè\N{GRINNING FACE}", repeat=size)]
     base = "".join(Random(2).choices("abc", k=300))
-    long = {base[:cut] + middle + base[cut + skip :] for cut in (0, 4, 5, 150, 299, 300) for middle in ("", "x") for skip in (0, 1)}
+    edits = product((0, 4, 5, 150, 299, 300), ("", "x"), (0, 1))
+    long = {base[:cut] + middle + base[cut + skip :] for cut, middle, skip in edits}
     texts = [*short, *long]
     typed = spark.createDataFrame([(value,) for value in texts], "typed STRING")
     found = one_edit_pairs(typed, typed.toDF("known"), "typed", "known")

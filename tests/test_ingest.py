@@ -14,9 +14,10 @@ from civic_metrics.sources.tables import read_table
 from tests.support.tables import assert_same_rows, write_files
 
 FETCHED = datetime(2022, 7, 1, 3, 0)
-COMMIT = {"sha": "ab12", "commit": {"author": {"name": "Èva", "email": "eva@mail.example", "date": "2022-06-30T10:00:00Z"}}}
+AUTHOR = {"name": "Èva", "email": "eva@mail.example", "date": "2022-06-30T10:00:00Z"}
+COMMIT = {"sha": "ab12", "commit": {"author": AUTHOR}}
 ISSUES = [{"id": 3, "created_at": "2022-06-29T10:00:00Z", "pull_request": {"url": "u"}}, {"id": 4}]
-MEMBERS = [{"address": name, "subscribed": True, "vars": {"enteSelect": "other"}} for name in ("b@x.example", "a@x.example")]
+MEMBERS = [{"address": f"{name}@x.example", "subscribed": True, "vars": {"enteSelect": "other"}} for name in "ba"]
 WEEKLY = "\t".join(["year", "week", *[f"idp_{n}" for n in range(1, 10)], "total"]) + "\n2019" + "\t1" * 10 + "\t9\n"
 LANDED = {
     "admin_registry/2021.txt": "\N{BYTE ORDER MARK}cod_amm\tdes_amm\nc_1\tOld\n",

@@ -72,7 +72,9 @@ def test_card_job_publishes_three_tables_or_none(spark, awkward_dir, sample_dir,
 def test_identity_job_publishes_seven_tables(spark, tmp_path, output):
     def weekly(*lines: tuple) -> str:
         header = ["total", "week", "year", "First Provider", *[f"idp_{number}" for number in range(2, 10)]]
-        return "\n".join("\t".join(map(str, line)) for line in [header, *[(*line, line[0], *[0] * 8) for line in lines]])
+        # The first provider issued all of each total.
+        rows = [(total, week, year, total, *[0] * 8) for total, week, year in lines]
+        return "\n".join("\t".join(map(str, row)) for row in [header, *rows])
 
     details = "UID NUM_SETTIMANA FASCIA_ETA SESSO MODALITA_RILASCIO ID_RILASCIATE COMUNE ID_RICHIESTE ID_LAVORAZIONE "
     details += "RICHIESTE_CANCELLATE ID_CANCELLATE TEMPI_MEDI NOTE\n1 2019_01 1 1 3 1 007\n1 2019_01 9  3 3 007\n"
@@ -116,7 +118,8 @@ def test_migration_job_publishes_what_the_queries_give_and_reruns_alike(spark, a
     assert f"{len(tables['migration_audit'])} findings" in caplog.text
 
     cells = {seq: cells for seq, _, cells in by_hand.feed_records(awkward_dir)}
-    rejects = [("plan", row["seq"], "no_code") for row in raw_rows(awkward_dir, "migration_plan") if not row["codice_istat"]]
+    plan = raw_rows(awkward_dir, "migration_plan")
+    rejects = [("plan", row["seq"], "no_code") for row in plan if not row["codice_istat"]]
     rejects += [
         (row["feed"], row["seq"], "no_code" if row["seq"] in cells else "malformed")
         for row in raw_rows(awkward_dir, "migration_feeds")
@@ -258,7 +261,8 @@ def test_flat_catalogue_takes_a_delimiter(spark, tmp_path, output):
 def test_traffic_job_takes_its_span_from_parameters(spark, sample_dir, output):
     start, end = date(2020, 1, 1), date(2020, 7, 1)
     traffic = publish_web_traffic(spark, sample_dir, output.root, end, {"portal": start})
-    assert_same_rows(traffic, [row for row in stated(sample_dir, "web_traffic_report_job") if start <= row["day"] < end])
+    all_days = stated(sample_dir, "web_traffic_report_job")
+    assert_same_rows(traffic, [row for row in all_days if start <= row["day"] < end])
 
 
 def test_quality_jobs_quarantine_what_they_count(spark, awkward_dir, output):
@@ -267,6 +271,7 @@ def test_quality_jobs_quarantine_what_they_count(spark, awkward_dir, output):
     assert Counter(row.rule for row in rejects) == {row.rule: row.failed for row in report}
     assert all(json.loads(row.record)["vitality_data_chart"] == [] for row in rejects if row.rule == "empty_vitality")
 
-    malformed = {row.page_id for row in audit_api_pages(spark, awkward_dir, output.root).collect() if row.status == "malformed"}
-    expected = [(page["page_id"], page["body"]) for page in raw_rows(awkward_dir, "api_pages") if page["page_id"] in malformed]
+    status = dict(audit_api_pages(spark, awkward_dir, output.root).select("page_id", "status").collect())
+    pages = raw_rows(awkward_dir, "api_pages")
+    expected = [(page["page_id"], page["body"]) for page in pages if status[page["page_id"]] == "malformed"]
     assert_same_rows(output.quarantine("api_pages").read().select("page_id", "body"), expected)

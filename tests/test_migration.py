@@ -41,7 +41,7 @@ def _anomalies(folder: str) -> list[tuple]:
     texts = ("CODICEISTAT", "DENOMINAZIONE", "REGIONE")
     numbers = ("NUMEROANOMALIE", "NUMEROABITANTIISTAT", "NUMEROSCHEDESOGGETTOINVIATE")
     return [
-        (seq, feed, *[cells.get(name, "") for name in texts], *[by_hand.count(cells.get(n) or "0", None) for n in numbers])
+        (seq, feed, *[cells.get(n, "") for n in texts], *[by_hand.count(cells.get(n) or "0", None) for n in numbers])
         for seq, feed, cells in by_hand.feed_records(folder)
         if feed.endswith("anomalies")
     ]
@@ -64,7 +64,8 @@ def test_vendor_progress(spark, any_dir):
         idle = [p["stima_abitanti"] for p in places if not p["in_presubentro"] and not p["in_subentro"]]
         everyone = moved + trying + idle
         amounts = [measure(part) for measure in (len, sum) for part in (everyone, moved, trying)]
-        shares = [_percent(measure(part), measure(everyone)) for measure in (len, sum) for part in (idle, trying, moved)]
+        stages = (idle, trying, moved)
+        shares = [_percent(measure(part), measure(everyone)) for measure in (len, sum) for part in stages]
         expected.append((vendor, *amounts, *shares))
     assert_same_rows(queries.migration_vendor_progress(spark, any_dir), expected)
 
@@ -75,7 +76,8 @@ def test_vendor_punctuality(spark, any_dir):
         moved, first, last = (place[f"{kind}data_subentro"] for kind in ("", "stima_prima_", "stima_ultima_"))
         if moved and first and last:
             verdict = "late" if moved > last else "early" if moved < first else "in_window"
-            moves[place["fornitore"]].append((verdict, (moved - last).days, place["abitanti_subentro"] * (moved > last)))
+            residents = place["abitanti_subentro"] if verdict == "late" else 0
+            moves[place["fornitore"]].append((verdict, (moved - last).days, residents))
     expected = []
     for vendor, rows in moves.items():
         verdicts, delays, late_residents = zip(*rows, strict=True)
@@ -172,7 +174,7 @@ def test_anomaly_ranking(spark, any_dir):
 
 def test_json_export_holds_every_field(spark, any_dir):
     expected = {
-        place["codice_istat"]: {key: f"{value}T00:00:00" if isinstance(value, date) else value for key, value in place.items()}
+        place["codice_istat"]: place | {key: f"{day}T00:00:00" for key, day in place.items() if isinstance(day, date)}
         for place in by_hand.municipalities(any_dir)
     }
     exported = [row.asDict() for row in queries.migration_json_export(spark, any_dir).collect()]
@@ -213,7 +215,8 @@ def test_regional_scorecard(spark, any_dir):
         card_rows, places = rollout[region["regione"].lower()], state[region["regione"].lower()]
         codes = {row["codice_istat"] for row in card_rows} - {None}
         sampled = total([row for row in details if row["comune"] in codes], "id_rilasciate")
-        residents, cards, moved = total(card_rows, "popolazione"), total(card_rows, "carte_emesse"), total(places, "in_subentro")
+        residents, cards = total(card_rows, "popolazione"), total(card_rows, "carte_emesse")
+        moved = total(places, "in_subentro")
         counts = (residents, cards, sampled, len(places), moved, region["num_softwares"])
         expected.append((region["regione"], *counts, _percent(cards, residents), _percent(moved, len(places))))
     assert_same_rows(regional_scorecard(spark, any_dir), expected)

@@ -152,7 +152,8 @@ def test_all_segments_are_used_when_one_point_dominates(spark):
 
 def _geocode(spark, mentions: list[tuple], geo_lookup) -> dict[str, tuple]:
     rows = spark.createDataFrame(mentions, "codice_istat STRING, nome STRING, provincia STRING, order INT")
-    return {row.codice_istat: (row.method, row.matched_address) for row in geocoding.geocode(rows, geo_lookup).collect()}
+    found = geocoding.geocode(rows, geo_lookup).collect()
+    return {row.codice_istat: (row.method, row.matched_address) for row in found}
 
 
 def test_geocoding_methods(spark):
@@ -166,7 +167,8 @@ def test_geocoding_methods(spark):
         ("NULLANO AA", 0.0, 12.0),
         ("MONTE VENETO", 42.0, 12.4),
     ]
-    geo_lookup = spark.createDataFrame([(n, "gazetteer", *entry) for n, entry in enumerate(gazetteer)], SCHEMAS["geo_lookup"])
+    entries = [(seq, "gazetteer", *entry) for seq, entry in enumerate(gazetteer)]
+    geo_lookup = spark.createDataFrame(entries, SCHEMAS["geo_lookup"])
     cases = {
         ("Citta' Velasco\n(ex frazione)", "AA"): ("same_name", "CITTÀ VELASCO AA LAZIO"),
         ("S. Mirella", "aa"): ("same_name", "SANTA MIRELLA AA"),
@@ -210,7 +212,8 @@ def test_geocoding_finds_misspelt_places_near_their_true_position(spark, sample_
 
     matched, right = matched_and_right(geocoding.geocode(mentions, read_table(spark, sample_dir, "geo_lookup")))
     matched_as_written, right_as_written = matched_and_right(geocode_free_text_places(spark, sample_dir))
-    addresses = [key.upper() + " " for key, point in by_hand.known_points(sample_dir, "gazetteer").items() if all(point)]
+    gazetteer = by_hand.known_points(sample_dir, "gazetteer")
+    addresses = [key.upper() + " " for key, point in gazetteer.items() if all(point)]
     names = [place["nome"].upper() + " " for place in places if place["lat"] and place["lon"]]
     in_gazetteer = sum(any(address.startswith(name) for address in addresses) for name in names)
     assert right_as_written >= 0.99 * max(matched_as_written, in_gazetteer)

@@ -64,5 +64,6 @@ def test_monthly_overview(spark, any_dir):
         for month in (date(2017 + index // 12, index % 12 + 1, 1) for index in range(66)):
             before = months[month.replace(year=month.year - 1)] if month.year > 2017 else 0
             running = sum(amount for other, amount in months.items() if other <= month)
-            expected.append((metric, month, months[month], running, (months[month] - before) / before if before else None))
+            change = (months[month] - before) / before if before else None
+            expected.append((metric, month, months[month], running, change))
     assert_same_rows(community_monthly_overview(spark, any_dir), expected)

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_metrics.catalog import all_queries
 from civic_metrics.defaults import RUN_DAY
 from civic_metrics.operators.joins import lookup
 from civic_metrics.operators.ordering import keep_last
 from civic_metrics.plans.code_hosting import activity
+from civic_metrics.query_index import all_queries
 from civic_metrics.session import temporary_settings
 from civic_metrics.sources.tables import read_table
 

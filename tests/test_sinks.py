@@ -17,7 +17,7 @@ from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.metric_datasets import describe_dataset, read_metrics_csv
 from civic_metrics.storage import intermediate_tables, scratch_folder, shared_folder
 from tests.support.crashes import crash_at
-from tests.support.tables import as_tuples
+from tests.support.tables import as_tuples, write_files
 
 SCHEMA = "key STRING, value INT"
 
@@ -69,13 +69,14 @@ def test_a_release_shows_no_table_until_all_are_written(output, rows):
     assert {name: as_tuples(table.read()) for name, table in output.published_tables().items()} == {"first": [("a", 1)]}
 
 
-def test_unused_folders_are_those_that_no_reader_needs(output, rows):
+def test_unused_paths_spare_the_current_and_the_previous_table(output, rows):
     table = output.table("t")
-    replaced = Path(table.replace(rows(a=1)).inputFiles()[0]).parent.name
+    oldest = Path(table.replace(rows(a=1)).inputFiles()[0]).parent.name
     abandoned = str(table.stage(rows(a=2)))
     table.replace(rows(a=3))
+    assert [Path(path).name for path in output.unused_paths()] == [abandoned]
     table.append(rows(b=4))
-    assert {Path(folder).name for folder in output.unused_folders()} == {replaced, abandoned}
+    assert [Path(path).name for path in output.unused_paths()] == [oldest, oldest, abandoned]
     assert as_tuples(table.read()) == [("a", 3), ("b", 4)]
 
 
@@ -127,6 +128,14 @@ def test_days_are_written_as_timestamps_and_read_back_as_days(spark, tmp_path):
     assert as_tuples(read_metrics_csv(spark, str(tmp_path / "m"), daily.schema)) == as_tuples(daily)
 
 
+@pytest.mark.parametrize("target", ["", "/notes.csv"], ids=["folder", "file"])
+def test_a_dataset_never_replaces_someone_elses_files(rows, tmp_path, target):
+    folder = write_files(tmp_path, {"notes.csv": "keep me"})
+    with pytest.raises(FileExistsError):
+        write_metrics_csv(rows(a=1), folder + target, ["key"])
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
+
+
 def test_scratch_space_lies_in_the_configured_folder_and_is_required_on_a_cluster(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

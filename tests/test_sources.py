@@ -24,6 +24,8 @@ def test_delimited_columns_bind_by_header(spark, tmp_path):
     path = write_files(tmp_path, {"a.tsv": text})
     read = read_delimited(spark, path, "code STRING, cards LONG, spare INT", "\t", {"cards": "Cards Issued"}, ["spare"])
     assert_same_rows(read, [("007", 12, None), ("NA", None, None), ("", None, None), (None, None, None)])
+    with_others = read_delimited(spark, path, "code STRING", "\t", keep_others=True)
+    assert with_others.columns == ["code", "Extra", "Cards Issued"]
     with pytest.raises(ValueError, match="no column 'cards'"):
         read_delimited(spark, path, "code STRING, cards LONG", "\t")
 
@@ -50,7 +52,8 @@ def test_positions_follow_file_names_and_lines_across_splits(spark, tmp_path):
     with temporary_settings(spark, SMALL_SPLITS):
         rows = sorted(read_text_pieces(spark, path).select("seq", "text", "file").collect())
     assert len({row.seq for row in rows}) == len(rows)
-    assert [(row.file, int(row.text)) for row in rows] == [(name, n) for name, numbers in lines.items() for n in numbers]
+    expected = [(name, number) for name, numbers in lines.items() for number in numbers]
+    assert [(row.file, int(row.text)) for row in rows] == expected
 
 
 def test_documents_in_one_file_are_spread_over_all_cores(spark, sample_dir, monkeypatch):
@@ -68,7 +71,10 @@ def _pages(spark, endpoint, bodies):
 
 def test_a_body_must_be_exactly_one_json_value(spark):
     verdicts = {
-        "malformed": [None, "", " ", "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "{}]", "[{},]", "[NaN]", "[{'a':1}]", '["\n"]'],
+        "malformed": [
+            *[None, "", " ", "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "{}]"],
+            *["[{},]", "[NaN]", "[{'a':1}]", '["\n"]'],
+        ],
         "no_list": ["null", "7", '"[]"', '{"errors":[1]}', '{"a":1,"a":2}'],
         "empty": ["[]", " [ ]\n"],
         "ok": ["[{}]", "[null]", "[1]", '[{"id":1,"id":2}]'],
@@ -81,7 +87,8 @@ def test_a_body_must_be_exactly_one_json_value(spark):
 def test_one_record_of_the_wrong_type_does_not_cost_its_page(spark):
     body = '{"latest_posts":[{"id":1,"reads":"lots"},"oops",{"id":2,"reads":5,"actions_summary":{}}]}'
     records = page_records(_pages(spark, FORUM_POSTS, [body]), FORUM_POSTS)
-    assert as_tuples(records.select("position", "record.id", "record.reads")) == [(0, 1, None), (1, None, None), (2, 2, 5)]
+    expected = [(0, 1, None), (1, None, None), (2, 2, 5)]
+    assert as_tuples(records.select("position", "record.id", "record.reads")) == expected
 
 
 def test_xml_documents_are_cut_into_rows_and_damage_stays_local(spark, tmp_path):

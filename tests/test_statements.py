@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from civic_metrics.catalog import all_queries
+from civic_metrics.query_index import all_queries
 from civic_metrics.statements import LIBRARY, load_statement
 from tests.support.tables import assert_same_rows, run_sql
 

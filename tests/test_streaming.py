@@ -14,7 +14,13 @@ import pytest
 
 from civic_metrics.defaults import RUN_DAY, RUN_TIME
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.streaming import code_hosting, forum, migration, newsletter, onboarding, queries, web_sessions
+from civic_metrics.streaming import queries
+from civic_metrics.streaming.code_hosting import stream_activity_counts, stream_contributor_counts
+from civic_metrics.streaming.forum import stream_engagement
+from civic_metrics.streaming.migration import stream_stages
+from civic_metrics.streaming.newsletter import stream_signups
+from civic_metrics.streaming.onboarding import stream_registrations
+from civic_metrics.streaming.web_sessions import stream_sessions
 from tests.support import by_hand
 from tests.support.crashes import crash_at
 from tests.support.tables import arrow_table, as_tuples, assert_same_rows, raw_rows, write_tables
@@ -43,13 +49,15 @@ def forget_last_commit(output_dir: str) -> None:
 @pytest.mark.parametrize(
     ("job", "at_once", "table", "order", "end"),
     [
-        (code_hosting.stream_activity_counts, queries.stream_daily_activity, "code_activity", "fetched_at", RUN_TIME),
-        (code_hosting.stream_contributor_counts, queries.stream_daily_contributors, "code_activity", "fetched_at", RUN_TIME),
-        (web_sessions.stream_sessions, queries.stream_web_sessions, "events", "ts", queries.END_OF_STREAM),
+        (stream_activity_counts, queries.stream_daily_activity, "code_activity", "fetched_at", RUN_TIME),
+        (stream_contributor_counts, queries.stream_daily_contributors, "code_activity", "fetched_at", RUN_TIME),
+        (stream_sessions, queries.stream_web_sessions, "events", "ts", queries.END_OF_STREAM),
     ],
     ids=["activity", "contributors", "sessions"],
 )
-def test_windows_are_written_once_across_restarts(spark, sample_dir, tmp_path, output_dir, job, at_once, table, order, end):
+def test_windows_are_written_once_across_restarts(
+    spark, sample_dir, tmp_path, output_dir, job, at_once, table, order, end
+):
     first, second, *rest = quarters(sorted(raw_rows(sample_dir, table), key=lambda row: row[order]))
     run, expected = partial(job, spark, str(tmp_path), output_dir), as_tuples(at_once(spark, sample_dir))
     for rows in (first, second):
@@ -67,7 +75,7 @@ def test_a_day_closes_at_half_past_three_and_ignores_untimely_records(spark, tmp
     def commit(created: str, fetched: datetime) -> dict:
         return {"kind": "commit", "created_at": created, "fetched_at": fetched}
 
-    run = partial(code_hosting.stream_activity_counts, spark, str(tmp_path), output_dir)
+    run = partial(stream_activity_counts, spark, str(tmp_path), output_dir)
     last_moment, yesterday = RUN_TIME - timedelta(seconds=1), (date(2022, 6, 30), 0, 0, 2, 0)
     land(tmp_path, "code_activity", [commit("2022-06-30", last_moment), commit("2031-01-01", last_moment)])
     assert as_tuples(run(complete_until=last_moment)) == []
@@ -77,9 +85,19 @@ def test_a_day_closes_at_half_past_three_and_ignores_untimely_records(spark, tmp
     assert as_tuples(run(complete_until=RUN_TIME + timedelta(days=9))) == [yesterday, (RUN_DAY, 0, 0, 2, 0)]
 
 
+def test_a_file_that_lands_out_of_order_is_reported_and_rewrites_nothing(spark, tmp_path, output_dir, caplog):
+    fork = {"kind": "fork", "created_at": "2022-06-01", "fetched_at": datetime(2022, 6, 1, 12)}
+    for _ in range(2):
+        assert "dropped records" not in caplog.text
+        land(tmp_path, "code_activity", [fork])
+        closed = stream_activity_counts(spark, str(tmp_path), output_dir, RUN_TIME)
+        assert as_tuples(closed) == [(date(2022, 6, 1), 0, 1, 0, 0)]
+    assert "dropped records" in caplog.text
+
+
 def test_a_hit_exactly_one_gap_later_continues_a_session_of_an_earlier_run(spark, tmp_path, output_dir):
     start, later = datetime(2024, 1, 1, 23, 45), datetime(2024, 1, 2, 0, 15)
-    run = partial(web_sessions.stream_sessions, spark, str(tmp_path), output_dir)
+    run = partial(stream_sessions, spark, str(tmp_path), output_dir)
     land(tmp_path, "events", [{"user_id": 1, "ts": start, "event_type": "view"}, {"user_id": 2, "ts": later}])
     assert as_tuples(run()) == []
     land(tmp_path, "events", [{"user_id": 1, "ts": later}])
@@ -89,14 +107,16 @@ def test_a_hit_exactly_one_gap_later_continues_a_session_of_an_earlier_run(spark
 @pytest.mark.parametrize(
     ("job", "at_once", "table", "result"),
     [
-        (newsletter.stream_signups, queries.stream_newsletter_signups, "subscribers", "live_signups"),
-        (forum.stream_engagement, queries.stream_forum_engagement, "api_pages", "live_engagement"),
-        (migration.stream_stages, queries.stream_migration_status, "migration_feeds", "live_stages"),
-        (onboarding.stream_registrations, queries.stream_onboarding_by_region, "onboarding_files", "live_registrations"),
+        (stream_signups, queries.stream_newsletter_signups, "subscribers", "live_signups"),
+        (stream_engagement, queries.stream_forum_engagement, "api_pages", "live_engagement"),
+        (stream_stages, queries.stream_migration_status, "migration_feeds", "live_stages"),
+        (stream_registrations, queries.stream_onboarding_by_region, "onboarding_files", "live_registrations"),
     ],
     ids=["newsletter", "forum", "migration", "onboarding"],
 )
-def test_revised_tables_survive_any_order_and_crashes(spark, awkward_dir, tmp_path, output_dir, job, at_once, table, result):
+def test_revised_tables_survive_any_order_and_crashes(
+    spark, awkward_dir, tmp_path, output_dir, job, at_once, table, result
+):
     rows = raw_rows(awkward_dir, table)
     first, second, *rest = quarters(Random(4).sample(rows, len(rows)))
     input_dir = write_tables(tmp_path, admin_registry=raw_rows(awkward_dir, "admin_registry"))
@@ -107,7 +127,7 @@ def test_revised_tables_survive_any_order_and_crashes(spark, awkward_dir, tmp_pa
     land(tmp_path, table, second)
     with crash_at("commit", result):
         run()
-    assert as_tuples(OutputFolder(spark, output_dir).published_tables()[result].read()) == before
+    assert as_tuples(OutputFolder(spark, output_dir).read(result)) == before
     with crash_at("commit", result, after=True):
         run()
     for part in rest:
@@ -119,7 +139,7 @@ def test_the_migration_stream_sets_each_unusable_record_aside_once(spark, awkwar
     rows = raw_rows(awkward_dir, "migration_feeds")
     for part in quarters(rows):
         land(tmp_path, "migration_feeds", part)
-    run = partial(migration.stream_stages, spark, str(tmp_path), output_dir, files_per_batch=2)
+    run = partial(stream_stages, spark, str(tmp_path), output_dir, files_per_batch=2)
     with crash_at("commit", "live_stages"):
         run()
     run()
