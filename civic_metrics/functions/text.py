@@ -51,6 +51,7 @@ def tidy_name(text: ColumnOrName) -> Column:
 
 def plain_words(text: ColumnOrName) -> Column:
     """The words of `text` in lower case, without accents or punctuation, joined by single spaces."""
-    unaccented = F.translate(F.lower(text), ACCENTED_LETTERS, UNACCENTED_LETTERS)
-    unmarked = F.regexp_replace(unaccented, r"\p{M}", "")
-    return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " "))
+    lower = F.lower(text)
+    unaccented = F.regexp_replace(F.translate(lower, ACCENTED_LETTERS, UNACCENTED_LETTERS), r"\p{M}", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.trim(F.regexp_replace(F.when(is_ascii, lower).otherwise(unaccented), r"[^\p{L}\p{N}]+", " "))

@@ -13,29 +13,46 @@ MAX_GAPS = 64
 
 
 def one_edit_pairs(
-    typed: DataFrame, known: DataFrame, typed_text: str, known_text: str, within: Sequence[str] = ()
+    typed: DataFrame,
+    known: DataFrame,
+    typed_text: str,
+    known_text: str,
+    within: Sequence[str] = (),
+    swaps: bool = False,
 ) -> DataFrame:
     """Every pair of a typed and a known text that one insertion, deletion or replacement makes equal.
 
+    With `swaps`, exchanging two neighbouring characters counts as one edit too. Pass each text once; the
+    result has the `within` columns and the two texts.
+
     Two such texts agree on everything before and after the edit. Each text is therefore keyed once per
     position by what surrounds that position, and only texts with a common key, and equal `within` columns,
     meet. A beginning that many names share, such as "comune di", brings no pairs together.
-    Pass each text once; the result has the `within` columns and the two texts.
     """
     typed_length = F.length(typed_text)
     nearby_lengths = F.explode(F.sequence(F.greatest(typed_length - 1, F.lit(0)), typed_length + 1))
-    probes = _gap_keys(typed, typed_text, nearby_lengths, within)
-    entries = _gap_keys(known, known_text, F.length(known_text), within)
-    pairs = probes.join(entries, ["_key", *within]).where(F.levenshtein(typed_text, known_text, 1) == 1)
-    return pairs.drop("_key").distinct()
+    probes = _gap_keys(typed, typed_text, nearby_lengths, within, overlap=int(swaps))
+    entries = _gap_keys(known, known_text, F.length(known_text), within, overlap=int(swaps))
+    is_match = F.levenshtein(typed_text, known_text, 1) == 1
+    if swaps:
+        is_match |= _differ_by_a_swap(F.col(typed_text), F.col(known_text))
+    return probes.join(entries, ["_key", *within]).where(is_match).drop("_key").distinct()
+
+
+def _differ_by_a_swap(left: Column, right: Column) -> Column:
+    def differs(place: Column) -> Column:
+        return F.substring(left, place, 1) != F.substring(right, place, 1)
+
+    first = F.get(F.filter(F.sequence(F.lit(1), F.length(left)), differs), 0)
+    return F.overlay(left, F.reverse(F.substring(left, first, 2)), first) == right
 
 
-def _gap_keys(rows: DataFrame, text: str, known_length: Column, within: Sequence[str]) -> DataFrame:
+def _gap_keys(rows: DataFrame, text: str, known_length: Column, within: Sequence[str], overlap: int) -> DataFrame:
     """Key `text` by its head and tail around each gap of a known text of `known_length` characters."""
     length, gap = F.col("_length").cast("long"), F.col("_gap")
     gaps = F.greatest(F.least(length, F.lit(MAX_GAPS)), F.lit(1))
     head = F.left(text, F.floor(gap * length / gaps).cast("int"))
-    tail = F.right(text, (length - F.floor((gap + 1) * length / gaps)).cast("int"))
+    tail = F.right(text, (length - F.floor((gap + 1) * length / gaps) - overlap).cast("int"))
     return (
         rows.withColumn("_length", known_length)
         .withColumn("_gap", F.explode(F.sequence(F.lit(0), gaps - 1)))

@@ -55,10 +55,10 @@ def merge_entity_sources(
     entity's first record by priority and `order`. `in_<source>` tells whether a source knows the entity.
     """
     priority = F.array_position(F.lit(list(fields)), F.col(source))
-    aggregates = [F.min_by(name, F.struct(priority, order)).alias(name) for name in shared]
+    aggregates = [F.min_by(name, "_precedence").alias(name) for name in shared]
     for origin, columns in fields.items():
         is_own = F.col(source) == origin
         own_order = F.when(is_own, F.col(order))
         aggregates += [F.max_by(column, own_order).alias(name) for name, column in columns.items()]
         aggregates.append(F.bool_or(is_own).alias(f"in_{origin}"))
-    return records.groupBy(key).agg(*aggregates)
+    return records.withColumn("_precedence", F.struct(priority, order)).groupBy(key).agg(*aggregates)

@@ -26,15 +26,20 @@ def rescale_to_total(sample: DataFrame, dimensions: Sequence[str], weight: str,
         cells.unpivot("sampled", list(dimensions), "dimension", "code")
         .groupBy("dimension", "code")
         .agg(total("sampled").alias("sampled"))
-        .withColumn("control", control)
     )
-    breakdown = Window.partitionBy("dimension")
-    coded = by_code.withColumn(
-        "scaled", scale(F.col("sampled"), F.sum("sampled").over(breakdown), F.col("control"))
-    ).where(F.col("code").isNotNull())
-    shortfall = F.greatest(F.col("control") - F.sum("scaled").over(breakdown), F.lit(0.0))
-    top_up = F.when(F.col("code") == F.max("code").over(breakdown), shortfall).otherwise(0.0)
-    return coded.select("dimension", "code", "sampled", (F.col("scaled") + top_up).alias("scaled"))
+    summaries = by_code.groupBy("dimension").agg(
+        total("sampled").alias("sample_total"),
+        total("sampled", where=F.col("code").isNull()).alias("uncoded"),
+        F.max("code").alias("highest"),
+    )
+    own, uncoded = (scale(F.col(name), F.col("sample_total"), F.col("control")) for name in ("sampled", "uncoded"))
+    top_up = F.when(F.col("code") == F.col("highest"), F.greatest(uncoded, F.lit(0.0))).otherwise(0.0)
+    # The broadcast has one row per dimension.
+    return (
+        by_code.join(F.broadcast(summaries.withColumn("control", control)), "dimension")
+        .where(F.col("code").isNotNull())
+        .select("dimension", "code", "sampled", (own + top_up).alias("scaled"))
+    )
 
 
 def rake(cells: DataFrame, value: str, margins: Mapping[str, Sequence[str]], passes: int) -> DataFrame:

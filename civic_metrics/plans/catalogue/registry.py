@@ -19,7 +19,8 @@ def administrations(lines: DataFrame) -> DataFrame:
     Quotes are ordinary characters, so the lines are split rather than read as CSV. A field that a short line
     lacks is null, and earlier lines never fill it in.
     """
-    unmarked = F.ltrim("raw_line", F.lit(BYTE_ORDER_MARK))
+    line = F.col("raw_line")
+    unmarked = F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
     split = compute_once(lines, fields=F.split(unmarked, "\t"))
     coded = split.withColumn("cod_amm", F.lower(F.get("fields", 0))).where(~F.col("cod_amm").isin("", "cod_amm"))
     # One aggregate per field lets Catalyst drop those that a caller does not use before the shuffle.

@@ -47,6 +47,11 @@ def control_total(weekly: DataFrame) -> Column:
     return overall_lines(weekly).agg(total("total")).scalar()
 
 
+def sample_total(details: DataFrame) -> Column:
+    """The number of identities in the sample, as a scalar subquery."""
+    return details.agg(total("id_rilasciate")).scalar()
+
+
 def breakdowns(details: DataFrame, weekly: DataFrame) -> DataFrame:
     """Identities by age band, sex and channel, each scaled to the official total."""
     scaled = rescale_to_total(details, list(CODE_LISTS), "id_rilasciate", control_total(weekly))
@@ -65,19 +70,15 @@ def breakdown_cube(details: DataFrame, weekly: DataFrame) -> DataFrame:
     filters = ["uid", *CODE_LISTS]
     # Only the finest cells are copied into the sixteen groupings, not the records.
     cells = details.groupBy(*filters).agg(total("id_rilasciate").alias("issued"))
-    cube = cells.cube(*filters).agg(
-        total("issued").alias("sample_issued"),
-        F.grouping_id().alias("subset"),
-        *[F.grouping(name).alias(f"any_{name}") for name in filters],
-    )
+    unset = [F.grouping(name).alias(f"any_{name}") for name in filters]
+    cube = cells.cube(*filters).agg(total("issued").alias("sample_issued"), *unset)
     settings = [
         F.when(F.col(f"any_{name}") == 1, "all")
         .otherwise(F.coalesce(F.col(name).cast("string"), F.lit("missing")))
         .alias(name)
         for name in filters
     ]
-    sample_total = F.sum("sample_issued").over(Window.partitionBy("subset"))
-    scaled = scale(F.col("sample_issued"), sample_total, control_total(weekly))
+    scaled = scale(F.col("sample_issued"), sample_total(details), control_total(weekly))
     return cube.select(*settings, "sample_issued", scaled.alias("totale"))
 
 

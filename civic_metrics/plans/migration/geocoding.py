@@ -18,7 +18,7 @@ from civic_metrics.plans.territory import REGIONS
 from civic_metrics.storage import materialize
 
 # How a place can be found, from the most to the least certain.
-METHODS = ("same_name", "other_name", "one_edit", "main_word", "province_centre")
+METHODS = ("same_name", "other_name", "typing_error", "main_word", "province_centre")
 
 # An address without a province is taken for a namesake elsewhere if it lies outside the province's reach:
 # this multiple of the distance at which the province's places typically lie from its centre.
@@ -117,7 +117,8 @@ def _best_hits(names: DataFrame, entries: DataFrame) -> DataFrame:
 
     unmatched = searches.where(F.length("name") >= MIN_LOOSE_LENGTH).join(same, ["name", "province"], "left_anti")
     unmatched = materialize(unmatched, "unmatched-places")
-    pairs = one_edit_pairs(unmatched.select("name", "scope").distinct(), entries, "name", "known_name", ["scope"])
+    typed = unmatched.select("name", "scope").distinct()
+    pairs = one_edit_pairs(typed, entries, "name", "known_name", within=["scope"], swaps=True)
     misspelt = lookup(unmatched, lookup(pairs, entries, ["known_name", "scope"]), ["name", "scope"], "inner")
 
     worded = entries.withColumn("word", _main_word("known_name")).dropna(subset="word")
@@ -127,7 +128,7 @@ def _best_hits(names: DataFrame, entries: DataFrame) -> DataFrame:
     centre = {"lat": F.col("centre_lat"), "lon": F.col("centre_lon"), "address": F.lit(None), "seq": F.lit(0)}
     centres = names.dropna(subset="reach").withColumns({**centre, "scope": F.col("province")})
 
-    hits = [same, _hits("one_edit", misspelt), _hits("main_word", renamed), _hits("province_centre", centres)]
+    hits = [same, _hits("typing_error", misspelt), _hits("main_word", renamed), _hits("province_centre", centres)]
     return union_all(hits).groupBy("name", "province").agg(F.min("hit").alias("hit"))
 
 

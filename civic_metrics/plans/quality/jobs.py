@@ -20,7 +20,7 @@ def report_input_quality(spark: SparkSession, input_dir: str, output_dir: str) -
     output = OutputFolder(spark, output_dir)
     checks = [(name, read_table(spark, input_dir, name), rules) for name, rules in expectations().items()]
     failures = union_all(failing_rows(rows, rules).withColumn("table", F.lit(name)) for name, rows, rules in checks)
-    failed = output.set_aside("input_rows", failures).groupBy("rule").agg(F.count("*").alias("failed"))
+    failed = output.set_aside("input_rows", failures).read().groupBy("rule").agg(F.count("*").alias("failed"))
     checked = union_all(rows_checked(rows, rules) for _, rows, rules in checks)
     return output.publish("input_quality", align_metrics("rule", [checked, failed]))
 

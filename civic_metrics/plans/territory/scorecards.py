@@ -10,7 +10,7 @@ from civic_metrics.functions.text import decode
 from civic_metrics.operators.metrics import MetricSource, metric_table
 from civic_metrics.operators.ordering import keep_last
 from civic_metrics.operators.scaling import scale
-from civic_metrics.plans.identity.sample import control_total
+from civic_metrics.plans.identity.sample import control_total, sample_total
 from civic_metrics.plans.territory import REGIONS
 
 PROVINCE_FIGURES = ("carte_emesse", "popolazione", "provincia")
@@ -66,7 +66,7 @@ def uptake_by_province(rollout: DataFrame, details: DataFrame, weekly: DataFrame
         .groupBy("provincia")
         .agg(*[total(name).alias(name) for name in ("popolazione", "carte_emesse", "sampled")])
     )
-    identities = scale(F.col("sampled"), details.agg(total("id_rilasciate")).scalar(), control_total(weekly))
+    identities = scale(F.col("sampled"), sample_total(details), control_total(weekly))
     return provinces.select(
         "provincia",
         "popolazione",

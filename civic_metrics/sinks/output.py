@@ -97,8 +97,8 @@ class OutputFolder:
         write_metrics_csv(published, self.csv_path(name), keys)
         return published
 
-    def set_aside(self, name: str, rejects: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Store and report input that a job could not use, and return all that is stored under `name`.
+    def set_aside(self, name: str, rejects: DataFrame, batch_id: int | None = None) -> StoredTable:
+        """Store and report input that a job could not use, and return the table that holds it.
 
         A run replaces the rejects of the run before it; a micro-batch adds to those of earlier batches.
         """
@@ -108,7 +108,7 @@ class OutputFolder:
             write(rejects.observe(seen, F.count(F.lit(1)).alias("rows")), batch_id)
             if seen.get["rows"]:
                 log.warning("Set %d unusable input rows aside in %s", seen.get["rows"], table.path)
-        return table.read()
+        return table
 
 
 @dataclass

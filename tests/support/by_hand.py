@@ -184,3 +184,7 @@ def is_one_edit(left: str, right: str) -> bool:
     if len(short) == len(long):
         return sum(a != b for a, b in zip(short, long, strict=True)) == 1
     return len(long) == len(short) + 1 and any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
+
+
+def swapped(text: str) -> set[str]:
+    return {text[:cut] + text[cut + 1] + text[cut] + text[cut + 2 :] for cut in range(len(text) - 1)} - {text}

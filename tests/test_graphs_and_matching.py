@@ -82,15 +82,19 @@ def test_people_by_month(spark, any_dir):
     assert_same_rows(contributor_people_by_month(spark, any_dir), expected)
 
 
-def test_one_edit_pairs_misses_nothing(spark):
+@pytest.mark.parametrize("swaps", [False, True])
+def test_one_edit_pairs_misses_nothing(spark, swaps):
     short = ["".join(letters) for size in range(5) for letters in product("aè\N{GRINNING FACE}", repeat=size)]
     base = "".join(Random(2).choices("abc", k=300))
     edits = product((0, 4, 5, 150, 299, 300), ("", "x"), (0, 1))
     long = {base[:cut] + middle + base[cut + skip :] for cut, middle, skip in edits}
-    texts = [*short, *long]
+    texts = [*short, *long | set(sorted(by_hand.swapped(base))[::20])]
     typed = spark.createDataFrame([(value,) for value in texts], "typed STRING")
-    found = one_edit_pairs(typed, typed.toDF("known"), "typed", "known")
-    assert_same_rows(found, [pair for pair in product(texts, repeat=2) if by_hand.is_one_edit(*pair)])
+    found = one_edit_pairs(typed, typed.toDF("known"), "typed", "known", swaps=swaps)
+    expected = {pair for pair in product(texts, repeat=2) if by_hand.is_one_edit(*pair)}
+    if swaps:
+        expected |= {(text, other) for text in texts for other in by_hand.swapped(text).intersection(texts)}
+    assert_same_rows(found, expected)
 
 
 def test_reuser_name_matching(spark, any_dir):

@@ -174,7 +174,8 @@ def test_geocoding_methods(spark):
         ("S. Mirella", "aa"): ("same_name", "SANTA MIRELLA AA"),
         ("Pradello", "AA"): ("same_name", "PRADELLO Italy"),
         ("Monte Veneto", "AA"): ("same_name", "MONTE VENETO"),
-        ("Città Velazco", "AA"): ("one_edit", "CITTÀ VELASCO AA LAZIO"),
+        ("Città Velazco", "AA"): ("typing_error", "CITTÀ VELASCO AA LAZIO"),
+        ("Pardello", "AA"): ("typing_error", "PRADELLO Italy"),
         ("Torvano al Mare", "AA"): ("main_word", "BORGO TORVANO AA"),
         ("Lontano", "AA"): ("province_centre", None),
         ("Nullano", "AA"): ("province_centre", None),
