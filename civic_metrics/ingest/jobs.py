@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from civic_metrics.execution import cached, run_together
+from civic_metrics.execution import run_together
 from civic_metrics.ingest import readers
 from civic_metrics.operators.joins import union_all
+from civic_metrics.operators.rejects import REJECTED
 from civic_metrics.plans.cards.jobs import ROLLOUT_FILE
 from civic_metrics.plans.identity.jobs import delivery_file, read_weekly_deliveries
 from civic_metrics.plans.identity.weekly import OVERALL
@@ -29,6 +30,14 @@ LANDED_NAMES = {
     "migration_plan": "migration_plan.csv",
 }
 
+# Nearly every job filters on these columns, and then skips the other partitions' files altogether.
+PARTITION_COLUMNS = {
+    "api_pages": "endpoint",
+    "code_activity": "kind",
+    "geo_lookup": "origin",
+    "migration_feeds": "feed",
+}
+
 FOLDER_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "admin_registry": readers.registry_lines,
     "api_pages": readers.api_pages,
@@ -75,11 +84,13 @@ def _read_landed(spark: SparkSession, input_dir: str, name: str, headers: Mappin
 
 
 def _write_table(output: OutputFolder, name: str, rows: DataFrame) -> None:
+    def write(table: DataFrame) -> None:
+        table.write.parquet(table_path(output.root, name), partitionBy=PARTITION_COLUMNS.get(name))
+
     # The cast also renames nested fields from the upstream spelling to the table's.
     columns = [F.col(field.name).cast(field.dataType) for field in DataType.fromDDL(SCHEMAS[name])]
-    if "unreadable" not in rows.columns:
-        rows.select(*columns).write.parquet(table_path(output.root, name))
-        return
-    with cached(rows.select(*columns, "unreadable")) as parsed:
-        output.set_aside(f"landed_{name}", parsed.where(F.col("unreadable").isNotNull()).select("unreadable.*"))
-        parsed.where(F.col("unreadable").isNull()).drop("unreadable").write.parquet(table_path(output.root, name))
+    if REJECTED in rows.columns:
+        with output.sifting(f"landed_{name}", rows.select(*columns, REJECTED)) as usable:
+            write(usable)
+    else:
+        write(rows.select(*columns))

@@ -1,6 +1,6 @@
 """One reader per folder of landed files, in which later files must sort after earlier ones.
 
-A reader that unpacks lists gives one extra row per document without one, with that document in `unreadable`.
+A reader that unpacks lists gives one `rejected` row per document without one.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.operators.joins import union_all
+from civic_metrics.operators.rejects import REJECTED, explode_or_reject
 from civic_metrics.plans.migration.locations import CACHE, CACHE_SCHEMA, GAZETTEER
 from civic_metrics.sources.delimited import read_delimited
 from civic_metrics.sources.json_pages import Endpoint, parse_pages
@@ -79,13 +80,13 @@ def code_activity(spark: SparkSession, folder: str) -> DataFrame:
         author["email"].alias("author_email"),
         "record.pull_request",
         "fetched_at",
-        "unreadable",
+        REJECTED,
     )
 
 
 def subscribers(spark: SparkSession, folder: str) -> DataFrame:
     """The members in the mailing list's responses."""
-    return _json_records(spark, folder, SUBSCRIBER_PAGE).select("seq", "record.*", "unreadable")
+    return _json_records(spark, folder, SUBSCRIBER_PAGE).select("seq", "record.*", REJECTED)
 
 
 def software_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +95,7 @@ def software_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     def entries(files: DataFrame) -> DataFrame:
         return _unpack(with_records(files, CATALOGUE_ENTRY, text="text"), F.col("records"), "text")
 
-    listed = read_documents(spark, folder, entries).select("seq", "record.*", "unreadable")
+    listed = read_documents(spark, folder, entries).select("seq", "record.*", REJECTED)
     return listed.withColumnRenamed("vitalityDataChart", "vitality_data_chart")
 
 
@@ -125,6 +126,4 @@ def _json_records(spark: SparkSession, folder: str, endpoint: Endpoint) -> DataF
 
 
 def _unpack(documents: DataFrame, records: Column, text: str) -> DataFrame:
-    marked = documents.withColumn("unreadable", F.when(records.isNull(), F.struct("file", F.col(text).alias("body"))))
-    exploded = marked.select("*", F.posexplode_outer(records).alias("position", "record"))
-    return exploded.where(F.col("position").isNotNull() | F.col("unreadable").isNotNull())
+    return explode_or_reject(documents, records, F.struct("file", F.col(text).alias("body")))

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from civic_metrics.plans.campaign import newsletter, traffic
 from civic_metrics.sinks.files import write_metrics_csv
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.sources.endpoints import TRAFFIC
-from civic_metrics.sources.json_pages import parse_pages
 from civic_metrics.sources.metric_datasets import read_metrics_csv
 from civic_metrics.sources.tables import read_table
 
@@ -38,6 +36,6 @@ def publish_web_traffic(
 
     `site_starts` sets the first reported day of the sites whose name begins with a given text.
     """
-    pages = parse_pages(read_table(spark, input_dir, "api_pages"), *TRAFFIC)
+    pages = read_table(spark, input_dir, "api_pages")
     daily = traffic.reported_traffic(pages, run_day, {**traffic.SITE_STARTS, **(site_starts or {})})
     return OutputFolder(spark, output_dir).publish_metrics("web_traffic", daily, ["site", "day"])

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from civic_metrics.defaults import RUN_DAY, new_output_dir
 from civic_metrics.plans.campaign import jobs, newsletter, traffic
-from civic_metrics.sources.endpoints import TRAFFIC
-from civic_metrics.sources.json_pages import parse_pages
 from civic_metrics.sources.tables import read_table
 
 
@@ -26,7 +24,7 @@ def newsletter_traffic_conversion(spark: SparkSession, input_dir: str) -> DataFr
     """The campaign's daily sign-ups in relation to the visitors of its sites."""
     pages = read_table(spark, input_dir, "api_pages").where(F.col("parent").startswith(traffic.CAMPAIGN_SITES))
     signups = newsletter.daily_signups(read_table(spark, input_dir, "subscribers"))
-    return traffic.signup_conversion(signups, traffic.reported_traffic(parse_pages(pages, *TRAFFIC), RUN_DAY))
+    return traffic.signup_conversion(signups, traffic.reported_traffic(pages, RUN_DAY))
 
 
 def web_traffic_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -36,7 +34,7 @@ def web_traffic_report_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def web_traffic_report_gaps(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The spans of days whose traffic reports never landed and must be fetched again."""
-    return traffic.report_gaps(parse_pages(read_table(spark, input_dir, "api_pages"), *TRAFFIC), run_day)
+    return traffic.report_gaps(read_table(spark, input_dir, "api_pages"), run_day)
 
 
 def web_traffic_from_hits(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from civic_metrics.operators.sketches import daily_sketches, rolling_distinct
 from civic_metrics.operators.timeline import running_totals
 from civic_metrics.plans.campaign.newsletter import LAUNCH_DAY
 from civic_metrics.sources.endpoints import TRAFFIC, TRAFFIC_COUNTRIES, TRAFFIC_TOTALS
+from civic_metrics.sources.json_pages import parse_pages
 
 CAMPAIGN_SITES = "campaign"
 
@@ -43,12 +44,12 @@ def _site_start(site_starts: Mapping[str, date]) -> Column:
     return F.coalesce(*[F.when(F.col("site").startswith(text), F.lit(site_starts[text])) for text in beginnings])
 
 
-def _with_site_and_day(pages: DataFrame, run_day: date, site_starts: Mapping[str, date]) -> DataFrame:
-    """Add the `site` and the `day` reported on, which is null unless it is finished and from the site's start on."""
+def _reports(pages: DataFrame, run_day: date, site_starts: Mapping[str, date]) -> DataFrame:
+    """The parsed reports with their `site` and `day`, which is null unless finished and from the site's start on."""
     written = F.coalesce(TRAFFIC_TOTALS.body["day"], TRAFFIC_COUNTRIES.body["day"])
     day = F.when(F.length(written) == 10, iso_day(written))
     is_due = (day >= _site_start(site_starts)) & (day < run_day)
-    return pages.withColumnRenamed("parent", "site").withColumn("day", F.when(is_due, day))
+    return parse_pages(pages, *TRAFFIC).withColumnRenamed("parent", "site").withColumn("day", F.when(is_due, day))
 
 
 def reported_traffic(pages: DataFrame, run_day: date, site_starts: Mapping[str, date] = SITE_STARTS) -> DataFrame:
@@ -68,7 +69,7 @@ def reported_traffic(pages: DataFrame, run_day: date, site_starts: Mapping[str,
     ]
     home, everyone = F.col("home_users"), F.col("all_users")
     return (
-        _with_site_and_day(pages, run_day, site_starts)
+        _reports(pages, run_day, site_starts)
         .dropna(subset="day")
         .groupBy("site", "day")
         .agg(*latest)
@@ -98,7 +99,7 @@ def report_gaps(pages: DataFrame, run_day: date, site_starts: Mapping[str, date]
     # The run day closes both series of a site, so that days missing at the end, or all days, show as a gap too.
     ends = [F.struct(F.lit(report.name).alias("endpoint"), F.lit(run_day).alias("day")) for report in TRAFFIC]
     marks = F.inline(F.array(F.struct("endpoint", "day"), *ends))
-    days = _with_site_and_day(pages, run_day, site_starts).select("site", marks).dropna().distinct()
+    days = _reports(pages, run_day, site_starts).select("site", marks).dropna().distinct()
 
     after_previous = F.date_add(F.lag("day").over(Window.partitionBy(*series).orderBy("day")), 1)
     first_missing = F.coalesce(after_previous, _site_start(site_starts))

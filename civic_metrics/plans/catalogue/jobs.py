@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civic_metrics.execution import cached
 from civic_metrics.operators.columns import flatten_struct
 from civic_metrics.plans.catalogue import onboarding, software
 from civic_metrics.plans.catalogue.registry import administrations
@@ -53,7 +52,6 @@ def publish_administrations(spark: SparkSession, input_dir: str, output_dir: str
 def publish_onboarding_daily(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish daily registrations and how many of them own software. Unreadable files are set aside."""
     output, catalogue = OutputFolder(spark, output_dir), read_table(spark, input_dir, "software_catalogue")
-    with cached(onboarding.parse_files(read_table(spark, input_dir, "onboarding_files"))) as parsed:
-        output.set_aside("onboarding_files", onboarding.unreadable_files(parsed))
-        daily = onboarding.daily_registrations(onboarding.registrations(parsed), catalogue)
-        return output.publish_metrics("onboarding_daily", daily)
+    entries = onboarding.registrations(read_table(spark, input_dir, "onboarding_files"))
+    with output.sifting("onboarding_files", onboarding.tallies(entries)) as counts:
+        return output.publish_metrics("onboarding_daily", onboarding.daily_registrations(counts, catalogue))

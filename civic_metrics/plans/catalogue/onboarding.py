@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civic_metrics.functions.dates import iso_day_or
 from civic_metrics.functions.numbers import total
 from civic_metrics.operators.joins import flag_has_match, lookup
+from civic_metrics.operators.rejects import REJECTED, explode_or_reject
 from civic_metrics.plans.catalogue.registry import regions_by_code
 from civic_metrics.plans.catalogue.software import by_publisher
 from civic_metrics.sources.yaml_documents import with_records
@@ -21,40 +22,34 @@ LAUNCH_DAY = date(2019, 5, 1)
 REGISTRATION_SCHEMA = "ipa STRING, timestamp STRING"
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Add each file's `records`. Only the files that have no readable list keep their `body`."""
-    parsed = with_records(files, REGISTRATION_SCHEMA, root=LIST_KEY)
-    return parsed.withColumn("body", F.when(F.col("records").isNull(), F.col("body")))
-
-
-def unreadable_files(parsed: DataFrame) -> DataFrame:
-    """The files that are empty, malformed or lack the list."""
-    return parsed.where(F.col("records").isNull()).select("file_id", "body")
+def registrations(files: DataFrame) -> DataFrame:
+    """One row per entry, with its lower-cased `cod_amm` and its `day`, which is null if unreadable.
 
-
-def registrations(parsed: DataFrame) -> DataFrame:
-    """One row per entry, with its lower-cased `cod_amm` and its `day`, which is null if unreadable."""
-    return parsed.select(F.inline("records")).select(
-        F.lower("ipa").alias("cod_amm"), iso_day_or("timestamp", LAUNCH_DAY).alias("day")
+    A file that is empty, malformed or lacks the list gives one `rejected` row.
+    """
+    parsed = with_records(files, REGISTRATION_SCHEMA, root=LIST_KEY)
+    return explode_or_reject(parsed, F.col("records"), F.struct("file_id", "body")).select(
+        F.lower("record.ipa").alias("cod_amm"), iso_day_or("record.timestamp", LAUNCH_DAY).alias("day"), REJECTED
     )
 
 
-def _by_day_and_code(entries: DataFrame) -> DataFrame:
-    return entries.dropna(subset="day").groupBy("day", "cod_amm").agg(F.count("*").alias("registrations"))
+def tallies(entries: DataFrame) -> DataFrame:
+    """`registrations` counted per day and code, beside the `rejected` files."""
+    return entries.groupBy("day", "cod_amm", REJECTED).agg(F.count("*").alias("registrations"))
 
 
-def daily_registrations(entries: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Registrations per day, and how many of them are by administrations with catalogued software."""
-    flagged = flag_has_match(_by_day_and_code(entries), by_publisher(catalogue), ["cod_amm"], "publishes")
+def daily_registrations(counts: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """From `tallies`: registrations per day, and how many are by administrations with catalogued software."""
+    flagged = flag_has_match(counts.dropna(subset="day"), by_publisher(catalogue), ["cod_amm"], "publishes")
     return flagged.groupBy("day").agg(
         total("registrations").alias("num_pas"),
         total("registrations", where=F.col("publishes")).alias("num_pas_with_softwares"),
     )
 
 
-def registrations_by_region(entries: DataFrame, regions: DataFrame) -> DataFrame:
-    """Registrations per day and region, given `regions_by_code`. An unknown code has the region ''."""
-    placed = lookup(_by_day_and_code(entries), regions, ["cod_amm"]).fillna({"regione": ""})
+def registrations_by_region(counts: DataFrame, regions: DataFrame) -> DataFrame:
+    """From `tallies` and `regions_by_code`: registrations per day and region, which is '' for an unknown code."""
+    placed = lookup(counts.dropna(subset="day"), regions, ["cod_amm"]).fillna({"regione": ""})
     return placed.groupBy("day", "regione").agg(total("registrations").alias("registrations"))
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.defaults import RUN_DAY, new_output_dir
+from civic_metrics.operators.rejects import accepted
 from civic_metrics.plans.catalogue import jobs, onboarding, reuse, reuse_model, software
 from civic_metrics.sources.tables import read_table
 
@@ -69,8 +70,8 @@ def software_reuse_model(spark: SparkSession, input_dir: str, run_day: date = RU
 def onboarding_funnel_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each region's administrations from being listed to having their software reused."""
     catalogue, registry = _catalogue_and_registry(spark, input_dir)
-    parsed = onboarding.parse_files(read_table(spark, input_dir, "onboarding_files"))
-    return onboarding.funnel_by_region(registry, onboarding.registrations(parsed), catalogue)
+    entries = accepted(onboarding.registrations(read_table(spark, input_dir, "onboarding_files")))
+    return onboarding.funnel_by_region(registry, entries, catalogue)
 
 
 def reuse_flows_between_regions(spark: SparkSession, input_dir: str) -> DataFrame:

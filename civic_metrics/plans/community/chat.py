@@ -1,46 +1,68 @@
-"""Chat members, channels and messages, from parsed response pages."""
+"""Chat members, channels and messages, from landed response pages."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.arrays import element_count
 from civic_metrics.functions.dates import epoch_day, epoch_text_day, falls_on
 from civic_metrics.functions.numbers import total
-from civic_metrics.operators.metrics import MetricSource, align_metrics
-from civic_metrics.sources.endpoints import CHAT_CHANNELS, CHAT_MEMBERS, CHAT_MESSAGES
-from civic_metrics.sources.json_pages import page_records
+from civic_metrics.operators.joins import union_all
+from civic_metrics.operators.rejects import REJECTED
+from civic_metrics.sources.endpoints import CHAT, CHAT_CHANNELS, CHAT_MEMBERS, CHAT_MESSAGES
+from civic_metrics.sources.json_pages import all_records, page_records
 
 # A channel without a message for this many days is worth archiving.
 DORMANT_AFTER_DAYS = 90
 
 
-def _open_channels(pages: DataFrame) -> DataFrame:
-    channels = page_records(pages, CHAT_CHANNELS).select("record.*")
-    return channels.where(~F.col("is_archived").eqNullSafe(True))
+def _is_open(channel: Column) -> Column:
+    return channel.isNotNull() & ~channel["is_archived"].eqNullSafe(True)
 
 
-def message_metrics(pages: DataFrame) -> MetricSource:
-    """Messages in open channels, and their replies, credited to the day of the message."""
-    # Counted per channel and day first, so that the busiest channel brings few rows to the join.
-    by_channel = (
-        page_records(pages, CHAT_MESSAGES)
-        .groupBy(F.col("parent").alias("id"), epoch_text_day("record.ts").alias("day"))
-        .agg(F.count("*").alias("messages"), F.sum(element_count("record.replies")).alias("replies"))
+def channel_tallies(pages: DataFrame, run_day: date) -> DataFrame:
+    """Counts of records per channel and day, beside the `rejected` pages. Of members, only the run day's are read."""
+    is_listing = F.col("endpoint") == CHAT_MEMBERS.name
+    channel, message = F.col(CHAT_CHANNELS.name), F.col(CHAT_MESSAGES.name)
+    channel_id = F.when(message.isNotNull(), F.col("parent")).otherwise(channel["id"])
+    day = F.coalesce(F.when(is_listing, run_day), epoch_day(channel["created"]), epoch_text_day(message["ts"]))
+    return (
+        all_records(pages.where(~is_listing | falls_on("fetched_at", run_day)), *CHAT)
+        .groupBy(channel_id.alias("channel"), day.alias("day"), REJECTED)
+        .agg(
+            F.count_if(is_listing & (F.col("records") > 0)).alias("members"),
+            F.count_if(_is_open(channel)).alias("openings"),
+            F.count(message).alias("messages"),
+            F.sum(element_count(message["replies"])).alias("replies"),
+        )
     )
-    in_open_channels = by_channel.join(_open_channels(pages).select("id").distinct(), "id")
-    return MetricSource(in_open_channels, "day", {"num_messages": F.sum("messages"), "num_replies": F.sum("replies")})
 
 
-def daily_metrics(pages: DataFrame, run_day: date) -> DataFrame:
-    """New channels, messages and replies per day, and on the run day the members listed that day."""
-    listing = pages.where((F.col("endpoint") == CHAT_MEMBERS.name) & falls_on("fetched_at", run_day))
-    members = listing.agg(F.lit(run_day).alias("day"), total("records").alias("num_registered_users"))
-    channels = MetricSource(_open_channels(pages), epoch_day("created"), {"num_channels": F.count("*")})
-    return align_metrics("day", [members, channels.by("day"), message_metrics(pages).by("day")])
+def daily_metrics(tallies: DataFrame, run_day: date) -> DataFrame:
+    """New channels, and messages and replies in open ones, per day; the run day always shows, with the members.
+
+    Replies are credited to the day of their message.
+    """
+    is_open = F.col("channel").isNotNull() & (F.sum("openings").over(Window.partitionBy("channel")) > 0)
+    counted = (
+        tallies.withColumn("is_open", is_open)
+        .where(F.col("is_open") & (F.col("messages") > 0) | (F.col("openings") > 0) | (F.col("members") > 0))
+        .dropna(subset="day")
+    )
+    today = tallies.sparkSession.range(1, numPartitions=1).select(F.lit(run_day).alias("day"))
+    return (
+        union_all([counted, today])
+        .groupBy("day")
+        .agg(
+            total("members").alias("num_registered_users"),
+            total("openings").alias("num_channels"),
+            total("messages", where=F.col("is_open")).alias("num_messages"),
+            total("replies", where=F.col("is_open")).alias("num_replies"),
+        )
+    )
 
 
 def channel_activity(pages: DataFrame, run_day: date) -> DataFrame:
@@ -61,6 +83,7 @@ def channel_activity(pages: DataFrame, run_day: date) -> DataFrame:
         F.sum("replies").alias("replies"),
         F.max("day").alias("last_message"),
     )
-    channels = _open_channels(pages).select(F.col("id").alias("channel")).dropna().distinct()
+    listed = page_records(pages, CHAT_CHANNELS).where(_is_open(F.col("record")))
+    channels = listed.select(F.col("record.id").alias("channel")).dropna().distinct()
     dormant = F.coalesce(F.datediff(F.lit(run_day), "last_message") > DORMANT_AFTER_DAYS, F.lit(True))
     return channels.join(usage, "channel", "left").fillna(0).withColumn("dormant", dormant)

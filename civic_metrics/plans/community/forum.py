@@ -1,4 +1,4 @@
-"""Forum users, reports and posts, from parsed response pages."""
+"""Forum users, reports and posts, from landed response pages."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.dates import iso_day
-from civic_metrics.functions.numbers import or_zero
-from civic_metrics.operators.metrics import MetricSource, metric_table
+from civic_metrics.functions.numbers import or_zero, total
 from civic_metrics.operators.ordering import keep_last
-from civic_metrics.sources.endpoints import FORUM_PAGEVIEWS, FORUM_POSTS, FORUM_TOPICS, FORUM_USERS
-from civic_metrics.sources.json_pages import page_records
+from civic_metrics.operators.rejects import REJECTED
+from civic_metrics.sources.endpoints import FORUM, FORUM_POSTS
+from civic_metrics.sources.json_pages import all_records, page_records
 
 # The forum's number for the "like" action.
 LIKE_ACTION = 2
@@ -18,8 +18,8 @@ LIKE_ACTION = 2
 POSTS_SCHEMA = "post_id BIGINT, page_id BIGINT, user_id BIGINT, day DATE, reads BIGINT, likes BIGINT"
 
 
-def _likes(actions: str) -> Column:
-    """The likes among a post's actions. The forum leaves the count out when it is one."""
+def _likes(actions: Column) -> Column:
+    """The likes among a post's actions. An entry without a count is one like."""
 
     def add(so_far: Column, action: Column) -> Column:
         return so_far + F.when(action["id"] == LIKE_ACTION, F.coalesce(action["count"], F.lit(1))).otherwise(0)
@@ -36,7 +36,7 @@ def posts(pages: DataFrame) -> DataFrame:
         "record.user_id",
         iso_day("record.created_at").alias("day"),
         or_zero("record.reads").alias("reads"),
-        _likes("record.actions_summary").alias("likes"),
+        _likes(F.col("record.actions_summary")).alias("likes"),
     )
 
 
@@ -51,23 +51,30 @@ def is_newer_version() -> Column:
     return F.col("page_id") > F.col("stored.page_id")
 
 
-def post_metrics(pages: DataFrame) -> MetricSource:
-    """Post records with their likes and reads, all credited to the day of posting."""
-    metrics = {"num_posts": F.count("*"), "num_likes": F.sum("likes"), "num_reads": F.sum("reads")}
-    return MetricSource(posts(pages), "day", metrics)
+def daily_tallies(pages: DataFrame) -> DataFrame:
+    """Users, page views, topics, posts, likes and reads per day, beside the `rejected` pages.
 
-
-def daily_metrics(pages: DataFrame) -> DataFrame:
-    """Users, page views, topics, posts, likes and reads per day.
-
-    `num_active_users` counts each user on the day they were last seen; it is not daily active users.
+    Likes and reads are credited to the day of the post. `num_active_users` counts each user on the day they
+    were last seen; it is not daily active users.
     """
-    users, report_day = page_records(pages, FORUM_USERS), iso_day("record.x")
-    sources = [
-        MetricSource(users, iso_day("record.created_at"), {"num_registered_users": F.count("*")}),
-        MetricSource(users, iso_day("record.last_seen_at"), {"num_active_users": F.count("*")}),
-        MetricSource(page_records(pages, FORUM_PAGEVIEWS), report_day, {"num_pageviews": F.sum("record.y")}),
-        MetricSource(page_records(pages, FORUM_TOPICS), report_day, {"num_topics": F.sum("record.y")}),
-        post_metrics(pages),
-    ]
-    return metric_table("day", sources)
+    user, post, views, topics = (F.col(endpoint.name) for endpoint in FORUM)
+    own_time = F.coalesce(user["created_at"], post["created_at"], views["x"], topics["x"])
+    times = F.posexplode(F.array(own_time, user["last_seen_at"])).alias("place", "time")
+    is_last_visit = F.col("place") == 1
+    metrics = {
+        "num_registered_users": F.count_if(user.isNotNull() & ~is_last_visit),
+        "num_active_users": F.count_if(is_last_visit),
+        "num_pageviews": total(views["y"]),
+        "num_topics": total(topics["y"]),
+        "num_posts": F.count(post),
+        "num_likes": total("likes"),
+        "num_reads": total(post["reads"]),
+    }
+    return (
+        all_records(pages, *FORUM)
+        .withColumn("likes", _likes(post["actions_summary"]))
+        .select("*", times)
+        .groupBy(iso_day("time").alias("day"), REJECTED)
+        .agg(*[metric.alias(name) for name, metric in metrics.items()])
+        .dropna(how="all", subset=["day", REJECTED])
+    )

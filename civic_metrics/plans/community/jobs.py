@@ -8,29 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.execution import cached
-from civic_metrics.functions.dates import falls_between, falls_on
+from civic_metrics.functions.dates import falls_between
 from civic_metrics.plans.community import chat, forum, overview
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.sources.endpoints import CHAT, CHAT_MEMBERS, FORUM, FORUM_POSTS
-from civic_metrics.sources.json_pages import failed_pages, parse_pages
 from civic_metrics.sources.tables import read_table
 
 
 def publish_forum_daily(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the forum's daily users, page views, topics, posts, likes and reads. Failed pages are set aside."""
     output = OutputFolder(spark, output_dir)
-    with cached(parse_pages(read_table(spark, input_dir, "api_pages"), *FORUM)) as pages:
-        output.set_aside("forum_pages", failed_pages(pages))
-        return output.publish_metrics("forum_daily", forum.daily_metrics(pages))
+    with output.sifting("forum_pages", forum.daily_tallies(read_table(spark, input_dir, "api_pages"))) as daily:
+        return output.publish_metrics("forum_daily", daily)
 
 
 def publish_chat_daily(spark: SparkSession, input_dir: str, output_dir: str, run_day: date) -> DataFrame:
     """Publish the chat's members and its daily channels, messages and replies. Failed pages are set aside."""
     output = OutputFolder(spark, output_dir)
-    is_old_listing = (F.col("endpoint") == CHAT_MEMBERS.name) & ~falls_on("fetched_at", run_day)
-    with cached(parse_pages(read_table(spark, input_dir, "api_pages").where(~is_old_listing), *CHAT)) as pages:
-        output.set_aside("chat_pages", failed_pages(pages))
-        return output.publish_metrics("chat_daily", chat.daily_metrics(pages, run_day))
+    pages = read_table(spark, input_dir, "api_pages")
+    with output.sifting("chat_pages", chat.channel_tallies(pages, run_day)) as tallies:
+        return output.publish_metrics("chat_daily", chat.daily_metrics(tallies, run_day))
 
 
 def merge_forum_posts(
@@ -46,7 +42,7 @@ def merge_forum_posts(
     """
     table = OutputFolder(spark, output_dir).keyed_table("forum_posts", forum.POSTS_SCHEMA, ["post_id"])
     pages = read_table(spark, input_dir, "api_pages").where(falls_between("fetched_at", fetched_from, fetched_before))
-    with cached(forum.latest_versions(forum.posts(parse_pages(pages, FORUM_POSTS)))) as arrived:
+    with cached(forum.latest_versions(forum.posts(pages))) as arrived:
         table.upsert(table.changes(arrived, forum.is_newer_version()).drop("stored"))
     return table.read()
 
@@ -61,8 +57,8 @@ def record_membership(
     """
     output, recent = OutputFolder(spark, output_dir), falls_between("fetched_at", fetched_from, None)
     history = output.keyed_table("membership_history", overview.MEMBERSHIP_SCHEMA, ["platform", "day"])
-    chat_pages = parse_pages(read_table(spark, input_dir, "api_pages").where(recent), CHAT_MEMBERS)
-    listings = overview.membership_changes(read_table(spark, input_dir, "code_activity").where(recent), chat_pages)
+    activity, pages = (read_table(spark, input_dir, name).where(recent) for name in ("code_activity", "api_pages"))
+    listings = overview.membership_changes(activity, pages)
 
     # The oldest listing read has nothing to be compared with, so it keeps the changes recorded for it.
     recorded = history.read().select(*history.keys, F.struct("joined", "departed").alias("recorded"))

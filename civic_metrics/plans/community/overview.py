@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions.numbers import total
 from civic_metrics.operators.joins import union_all
+from civic_metrics.operators.rejects import accepted
 from civic_metrics.operators.timeline import listing_changes, running_totals
+from civic_metrics.plans.catalogue import onboarding, software
+from civic_metrics.plans.code_hosting.activity import daily_counts
+from civic_metrics.plans.community import chat, forum
 from civic_metrics.sources.endpoints import CHAT_MEMBERS
 from civic_metrics.sources.json_pages import page_records
 
@@ -19,18 +23,36 @@ FIRST_MONTH = date(2017, 1, 1)
 MEMBERSHIP_SCHEMA = "platform STRING, day DATE, listed BIGINT, members BIGINT, joined BIGINT, departed BIGINT"
 
 
-def membership_changes(activity: DataFrame, chat_pages: DataFrame) -> DataFrame:
+def membership_changes(activity: DataFrame, pages: DataFrame) -> DataFrame:
     """Per platform and listing day: the community's size, and who came and went since the listing before."""
     day = F.col("fetched_at").cast("date").alias("day")
     code = activity.where(F.col("kind") == "member").select(
         F.lit("code").alias("platform"), day, F.col("record_id").cast("string").alias("member")
     )
-    chat = page_records(chat_pages, CHAT_MEMBERS).select(
+    chat = page_records(pages, CHAT_MEMBERS).select(
         F.lit("chat").alias("platform"), day, F.col("record.id").alias("member")
     )
     return listing_changes(code.unionByName(chat), "platform", "member")
 
 
+def daily_activity(
+    activity: DataFrame, pages: DataFrame, onboarding_files: DataFrame, catalogue: DataFrame, run_day: date
+) -> list[DataFrame]:
+    """The headline count of each platform by day, as its daily job defines it."""
+
+    def chosen(daily: DataFrame, **metrics: str) -> DataFrame:
+        return daily.dropna(subset="day").select("day", *[F.col(old).alias(new) for new, old in metrics.items()])
+
+    chat_days = chat.daily_metrics(accepted(chat.channel_tallies(pages, run_day)), run_day)
+    return [
+        chosen(daily_counts(activity, run_day), commits="num_commits", pull_requests="num_pr"),
+        chosen(forum.posts(pages).groupBy("day").count(), posts="count"),
+        chosen(chat_days, messages="num_messages"),
+        chosen(accepted(onboarding.registrations(onboarding_files)).groupBy("day").count(), registrations="count"),
+        chosen(software.release_metrics(catalogue).by("day"), releases="num_softwares"),
+    ]
+
+
 def monthly_overview(daily_tables: Sequence[DataFrame], run_day: date, first_month: date = FIRST_MONTH) -> DataFrame:
     """Every metric of some daily tables on one gap-free calendar of finished months.
 

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics.defaults import RUN_DAY, new_output_dir
 from civic_metrics.operators.timeline import retention_cohorts
-from civic_metrics.plans.catalogue import onboarding, software
-from civic_metrics.plans.code_hosting.activity import daily_counts
 from civic_metrics.plans.community import chat, forum, jobs, overview, refresh
-from civic_metrics.sources.endpoints import CHAT_CHANNELS, CHAT_MESSAGES, FORUM_POSTS
-from civic_metrics.sources.json_pages import parse_pages
 from civic_metrics.sources.tables import read_table
 
 NEW_YEAR = date(RUN_DAY.year, 1, 1)
@@ -38,14 +34,13 @@ def forum_posts_merge(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def forum_author_cohorts(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """How many of each month's first-time forum authors post again in later months."""
-    posts = forum.posts(parse_pages(read_table(spark, input_dir, "api_pages"), FORUM_POSTS))
+    posts = forum.posts(read_table(spark, input_dir, "api_pages"))
     return retention_cohorts(posts.where(F.col("user_id").isNotNull() & (F.col("day") < run_day)), "user_id")
 
 
 def chat_channel_activity(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """How much each open chat channel is used, and which have gone quiet."""
-    pages = parse_pages(read_table(spark, input_dir, "api_pages"), CHAT_CHANNELS, CHAT_MESSAGES)
-    return chat.channel_activity(pages, run_day)
+    return chat.channel_activity(read_table(spark, input_dir, "api_pages"), run_day)
 
 
 def membership_history(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -60,20 +55,6 @@ def community_refresh_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def community_monthly_overview(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Code, forum, chat, onboarding and catalogue activity by month, with running totals and yearly change."""
-
-    def table(name: str) -> DataFrame:
-        return read_table(spark, input_dir, name)
-
-    def chosen(daily: DataFrame, **metrics: str) -> DataFrame:
-        return daily.select("day", *[F.col(column).alias(name) for name, column in metrics.items()])
-
-    chat_pages = parse_pages(table("api_pages"), CHAT_CHANNELS, CHAT_MESSAGES)
-    registrations = onboarding.registrations(onboarding.parse_files(table("onboarding_files")))
-    daily_tables = [
-        chosen(daily_counts(table("code_activity"), run_day), commits="num_commits", pull_requests="num_pr"),
-        chosen(forum.post_metrics(parse_pages(table("api_pages"), FORUM_POSTS)).by("day"), posts="num_posts"),
-        chosen(chat.message_metrics(chat_pages).by("day"), messages="num_messages"),
-        chosen(registrations.dropna(subset="day").groupBy("day").count(), registrations="count"),
-        chosen(software.release_metrics(table("software_catalogue")).by("day"), releases="num_softwares"),
-    ]
+    names = ("code_activity", "api_pages", "onboarding_files", "software_catalogue")
+    daily_tables = overview.daily_activity(*[read_table(spark, input_dir, name) for name in names], run_day)
     return overview.monthly_overview(daily_tables, run_day)

@@ -50,7 +50,8 @@ def publish_identity_issuance(
     tables |= {"identity_growth": growth(weekly), "identity_details": decoded_details(details)}
 
     with OutputFolder(spark, output_dir).release() as release:
-        stored_details = release.add_all(tables)["identity_details"]
-        with cached(breakdowns(stored_details, weekly)) as scaled:
+        stored = release.add_all(tables)
+        official_total = stored["identity_growth"].select("total_issued").scalar()
+        with cached(breakdowns(stored["identity_details"], official_total)) as scaled:
             parts = {f"identity_by_{name}": scaled.where(F.col("dimension") == name) for name in CODE_LISTS}
             return union_all(release.add_all(parts).values())

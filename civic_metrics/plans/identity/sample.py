@@ -52,9 +52,9 @@ def sample_total(details: DataFrame) -> Column:
     return details.agg(total("id_rilasciate")).scalar()
 
 
-def breakdowns(details: DataFrame, weekly: DataFrame) -> DataFrame:
+def breakdowns(details: DataFrame, official_total: Column) -> DataFrame:
     """Identities by age band, sex and channel, each scaled to the official total."""
-    scaled = rescale_to_total(details, list(CODE_LISTS), "id_rilasciate", control_total(weekly))
+    scaled = rescale_to_total(details, list(CODE_LISTS), "id_rilasciate", official_total)
     labels = [F.when(F.col("dimension") == name, decode("code", codes)) for name, codes in CODE_LISTS.items()]
     return scaled.select(
         "dimension",

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics.execution import cached, run_together
 from civic_metrics.plans.migration import locations
-from civic_metrics.plans.migration.records import (
-    MIGRATED,
-    TRIAL,
-    all_reports,
-    rejected_plan_rows,
-    rejected_stage_records,
-    stage_records,
-)
+from civic_metrics.plans.migration.records import MIGRATED, TRIAL, all_rejects, all_reports, stage_records
 from civic_metrics.plans.migration.state import audit, forecast_points, municipality_state
 from civic_metrics.plans.migration.vendors import vendor_progress
 from civic_metrics.sinks.files import write_delimited, write_json_documents
@@ -51,13 +44,12 @@ def publish_migration_status(spark: SparkSession, input_dir: str, output_dir: st
     feeds, plan = read_table(spark, input_dir, "migration_feeds"), read_table(spark, input_dir, "migration_plan")
     with cached(stage_records(feeds)) as records, output.release() as release:
         state = release.add("migration_state", municipality_state(all_reports(records, plan)))
-        rejects = rejected_stage_records(records).unionByName(rejected_plan_rows(plan))
         steps = {
             "maps": lambda: _add_maps(release, state, read_table(spark, input_dir, "geo_lookup")),
             "vendors": lambda: release.add("migration_vendors", vendor_progress(state)),
             "forecast": lambda: release.add("migration_forecast", forecast_points(state)),
             "audit": lambda: _add_audit(release, state, run_time),
-            "rejects": lambda: output.set_aside("migration_records", rejects),
+            "rejects": lambda: output.set_aside("migration_records", all_rejects(records, plan)),
         }
         run_together(spark, steps)
     return state

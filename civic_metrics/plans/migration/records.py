@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.dates import day_first_date, italian_date
@@ -10,6 +10,7 @@ from civic_metrics.functions.numbers import decimal_number, whole_number_or_zero
 from civic_metrics.functions.text import is_blank, or_empty
 from civic_metrics.operators.columns import convert_columns
 from civic_metrics.operators.joins import union_all
+from civic_metrics.operators.rejects import REJECTED, accepted, rejects
 from civic_metrics.sources.xml_rows import cell, with_cells
 
 MIGRATED, TRIAL, PLAN = "migrated", "trial", "plan"
@@ -19,7 +20,7 @@ MALFORMED, NO_CODE = "malformed", "no_code"
 def stage_records(feeds: DataFrame, stages: tuple[str, ...] = (MIGRATED, TRIAL)) -> DataFrame:
     """The records of the given feeds in one shape, although each feed names its cells differently.
 
-    An unusable record has an empty code and says why in `problem`; only those keep their raw `record`.
+    Malformed and codeless records are `rejected`.
     """
     is_migrated = F.col("feed") == MIGRATED
     problem = F.when(F.col("cells").isNull(), MALFORMED).when(cell("CODICEISTAT") == "", NO_CODE)
@@ -33,8 +34,7 @@ def stage_records(feeds: DataFrame, stages: tuple[str, ...] = (MIGRATED, TRIAL))
         F.when(is_migrated, cell("DATA_SUBENTRO")).otherwise(cell("DATASUBENTRO")).alias("stage_date"),
         F.when(is_migrated, cell("NUMERO_ABITANTI")).otherwise(cell("NUMEROABITANTI")).alias("abitanti"),
         cell("NUMERO_SOGGETTI_AIRE").alias("abitanti_aire"),
-        problem.alias("problem"),
-        F.when(problem.isNotNull(), F.col("row_xml")).alias("record"),
+        F.when(problem.isNotNull(), _reject(F.col("feed"), problem, F.col("row_xml"))).alias(REJECTED),
     )
     return convert_columns(
         texts, {"stage_date": italian_date, "abitanti": whole_number_or_zero, "abitanti_aire": whole_number_or_zero}
@@ -61,16 +61,14 @@ def plan_records(plan: DataFrame) -> DataFrame:
 
 def all_reports(records: DataFrame, plan: DataFrame) -> DataFrame:
     """The usable `stage_records` and the raw plan's rows together, the latter as the feed 'plan'."""
-    return union_all([records.where(F.col("problem").isNull()), plan_records(plan).withColumn("feed", F.lit(PLAN))])
+    return union_all([accepted(records), plan_records(plan).withColumn("feed", F.lit(PLAN))])
 
 
-def rejected_stage_records(records: DataFrame) -> DataFrame:
-    """The unusable ones among `stage_records`, as they arrived."""
-    return records.where(F.col("problem").isNotNull()).select("feed", "seq", "problem", "record")
+def all_rejects(records: DataFrame, plan: DataFrame) -> DataFrame:
+    """What `all_reports` leaves out, as it arrived, with its `problem`."""
+    codeless = _reject(F.lit(PLAN), F.lit(NO_CODE), F.to_json(F.struct(*plan.columns))).alias(REJECTED)
+    return rejects(records).unionByName(rejects(plan.where(is_blank("codice_istat")).select(codeless)))
 
 
-def rejected_plan_rows(plan: DataFrame) -> DataFrame:
-    """The plan's rows without a code, in the shape of `rejected_stage_records`."""
-    return plan.where(is_blank("codice_istat")).select(
-        F.lit(PLAN).alias("feed"), "seq", F.lit(NO_CODE).alias("problem"), F.to_json(F.struct("*")).alias("record")
-    )
+def _reject(feed: Column, problem: Column, record: Column) -> Column:
+    return F.struct(feed.alias("feed"), "seq", problem.alias("problem"), record.alias("record"))

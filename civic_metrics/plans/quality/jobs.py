@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from civic_metrics.execution import cached
 from civic_metrics.operators.joins import union_all
 from civic_metrics.operators.metrics import align_metrics
+from civic_metrics.operators.rejects import REJECTED, rejects
 from civic_metrics.plans.quality.rules import expectations, failing_rows, rows_checked
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.endpoints import ALL_ENDPOINTS
-from civic_metrics.sources.json_pages import MALFORMED, failed_pages, parse_pages
+from civic_metrics.sources.json_pages import MALFORMED, page_if, parse_pages
 from civic_metrics.sources.tables import read_table
 
 
@@ -29,6 +30,7 @@ def audit_api_pages(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     """Publish the status and record count of every landed page, and set malformed ones aside for a retry."""
     output = OutputFolder(spark, output_dir)
     parsed = parse_pages(read_table(spark, input_dir, "api_pages"), *ALL_ENDPOINTS, keep_undeclared=True)
-    with cached(parsed.drop(*[endpoint.name for endpoint in ALL_ENDPOINTS])) as pages:
-        output.set_aside("api_pages", failed_pages(pages, (MALFORMED,)))
-        return output.publish("api_page_audit", pages.select("page_id", "endpoint", "status", "records"))
+    verdicts = parsed.select("page_id", "endpoint", "status", "records", page_if(MALFORMED).alias(REJECTED))
+    with cached(verdicts):
+        output.set_aside("api_pages", rejects(verdicts))
+        return output.publish("api_page_audit", verdicts.drop(REJECTED))

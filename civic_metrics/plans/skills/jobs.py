@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.plans.skills.sheet import quantities
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.sources.endpoints import SKILLS_SHEET
-from civic_metrics.sources.json_pages import parse_pages
 from civic_metrics.sources.tables import read_table
 
 
 def publish_skills_sheet(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the rows of the digital-skills spreadsheet that hold a quantity."""
-    pages = parse_pages(read_table(spark, input_dir, "api_pages"), SKILLS_SHEET)
+    pages = read_table(spark, input_dir, "api_pages")
     return OutputFolder(spark, output_dir).publish("digital_skills", quantities(pages))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civic_metrics.execution import run_together
+from civic_metrics.execution import cached, run_together
+from civic_metrics.operators.rejects import accepted, rejects
 from civic_metrics.sinks.files import write_metrics_csv
 from civic_metrics.sinks.tables import KeyedTable, StoredTable, Version, open_table
 from civic_metrics.storage import list_names
@@ -97,19 +98,26 @@ class OutputFolder:
         write_metrics_csv(published, self.csv_path(name), keys)
         return published
 
-    def set_aside(self, name: str, rejects: DataFrame, batch_id: int | None = None) -> StoredTable:
+    def set_aside(self, name: str, unusable: DataFrame, batch_id: int | None = None) -> StoredTable:
         """Store and report input that a job could not use, and return the table that holds it.
 
         A run replaces the rejects of the run before it; a micro-batch adds to those of earlier batches.
         """
-        table, seen = self.quarantine(name, rejects.schema), Observation()
+        table, seen = self.quarantine(name, unusable.schema), Observation()
         if not table.has_batch(batch_id):
             write = table.replace if batch_id is None else table.append
-            write(rejects.observe(seen, F.count(F.lit(1)).alias("rows")), batch_id)
+            write(unusable.observe(seen, F.count(F.lit(1)).alias("rows")), batch_id)
             if seen.get["rows"]:
                 log.warning("Set %d unusable input rows aside in %s", seen.get["rows"], table.path)
         return table
 
+    @contextmanager
+    def sifting(self, name: str, rows: DataFrame, batch_id: int | None = None) -> Iterator[DataFrame]:
+        """Compute `rows` once, set the rejected ones aside under `name` and yield the others."""
+        with cached(rows):
+            self.set_aside(name, rejects(rows), batch_id)
+            yield accepted(rows)
+
 
 @dataclass
 class Release:

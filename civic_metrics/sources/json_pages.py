@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions.numbers import or_zero
 from civic_metrics.operators.columns import compute_once
+from civic_metrics.operators.rejects import REJECTED
 
 OK, EMPTY, NO_LIST, MALFORMED = "ok", "empty", "no_list", "malformed"
 
@@ -86,14 +87,26 @@ def _holds_one_value(envelope: Column, slots: Iterable[str]) -> Column:
     return envelope["_misfit"].isNull() & envelope["_complete"].isNotNull() & values.eqNullSafe(1)
 
 
-def page_records(parsed: DataFrame, endpoint: Endpoint) -> DataFrame:
+def page_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per `record` of an endpoint, with its page and its `position` there, from 0."""
-    return parsed.where(F.col("endpoint") == endpoint.name).select(
+    return parse_pages(pages, endpoint).select(
         "page_id", "parent", "fetched_at", F.posexplode(endpoint.records).alias("position", "record")
     )
 
 
-def failed_pages(parsed: DataFrame, statuses: tuple[str, ...] = (MALFORMED, NO_LIST)) -> DataFrame:
-    """The pages to fetch again, with what came instead of a list."""
-    failed = parsed.where(F.col("status").isin(*statuses))
-    return failed.select("page_id", "endpoint", "parent", "fetched_at", "status", "body")
+def all_records(pages: DataFrame, *endpoints: Endpoint) -> DataFrame:
+    """One row per record of several endpoints, in one pass: the record is in the column named for its endpoint.
+
+    A page without records keeps one row, which is `rejected` if the page is malformed or has no list.
+    """
+    lists = {endpoint.name: endpoint.records for endpoint in endpoints}
+    rows = parse_pages(pages, *endpoints).withColumns({**lists, REJECTED: page_if(MALFORMED, NO_LIST)})
+    for name in lists:
+        rows = rows.withColumn(name, F.explode_outer(name))
+    return rows
+
+
+def page_if(*statuses: str) -> Column:
+    """What a retry needs to know of a parsed page that has one of `statuses`; null for other pages."""
+    page = F.struct("page_id", "endpoint", "parent", "fetched_at", "status", "body")
+    return F.when(F.col("status").isin(*statuses), page)

@@ -1,4 +1,4 @@
-"""The raw input tables: `<name>.parquet`, a file or a folder of files, side by side in one folder.
+"""The raw input tables: `<name>.parquet`, a file or a possibly partitioned folder, side by side in one folder.
 
 Timestamps carry no zone and mean UTC. `seq` is a record's unique position in its delivery.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civic_metrics.storage import total_bytes
+from civic_metrics.storage import is_folder, total_bytes
 
 SCHEMAS = {
     "admin_registry": "seq BIGINT, raw_line STRING",
@@ -87,5 +87,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream wants a folder or a pattern. The braces make a pattern, which also fits a single file.
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    path = table_path(folder, name)
+    # A stream cannot be given a single file, but braces make a pattern that fits just that file.
+    return reader.parquet(path if is_folder(spark, path) else table_path(folder, "{" + name + "}"))

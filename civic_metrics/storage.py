@@ -27,6 +27,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path`, which must exist, is a folder and not a file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def total_bytes(spark: SparkSession, file_uris: Iterable[str]) -> int:
     """The combined size of some files, named as `DataFrame.inputFiles` names them."""
     files = (_locate(spark, unquote(uri)) for uri in file_uris)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from civic_metrics.plans.community import forum
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.sources.endpoints import FORUM_POSTS
-from civic_metrics.sources.json_pages import parse_pages
 from civic_metrics.sources.tables import stream_table
 from civic_metrics.streaming.runs import add_to_totals, for_each_batch, revising
 
@@ -37,6 +35,6 @@ def stream_engagement(
             )
             add_to_totals(totals, changes, ["day"], batch_id)
 
-    pages = parse_pages(stream_table(spark, input_dir, "api_pages", files_per_batch), FORUM_POSTS)
+    pages = stream_table(spark, input_dir, "api_pages", files_per_batch)
     for_each_batch(output, "live_engagement", forum.posts(pages), apply)
     return totals.read()

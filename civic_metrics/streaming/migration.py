@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.execution import cached
 from civic_metrics.operators.ordering import keep_last
-from civic_metrics.plans.migration.records import MIGRATED, rejected_stage_records, stage_records
+from civic_metrics.plans.migration.records import MIGRATED, stage_records
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import stream_table
 from civic_metrics.streaming.runs import for_each_batch
@@ -28,9 +27,8 @@ def stream_stages(
     stages = output.keyed_table("live_stages", STAGES_SCHEMA, ["codice_istat"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            output.set_aside("live_stage_records", rejected_stage_records(batch), batch_id)
-            arrived = batch.where(F.col("problem").isNull()).select(
+        with output.sifting("live_stage_records", batch, batch_id) as usable:
+            arrived = usable.select(
                 "codice_istat",
                 F.col("feed").alias("stage"),
                 "stage_date",

@@ -19,7 +19,7 @@ def stream_registrations(
 ) -> DataFrame:
     """Count registrations per day and region as files land, and return the counts.
 
-    Codes are looked up in the registry as it stands when the run starts. Malformed files are passed over.
+    Codes are looked up in the registry as it stands when the run starts. Unreadable files are set aside.
     """
     output = OutputFolder(spark, output_dir)
     totals = output.table("live_registrations", TOTALS_SCHEMA)
@@ -28,7 +28,8 @@ def stream_registrations(
     with cached(regions_by_code(read_table(spark, input_dir, "admin_registry"))) as regions:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            add_to_totals(totals, onboarding.registrations_by_region(batch, regions), ["day", "regione"], batch_id)
+            with output.sifting("live_onboarding_files", onboarding.tallies(batch), batch_id) as counts:
+                add_to_totals(totals, onboarding.registrations_by_region(counts, regions), ["day", "regione"], batch_id)
 
-        for_each_batch(output, "live_registrations", onboarding.registrations(onboarding.parse_files(files)), apply)
+        for_each_batch(output, "live_registrations", onboarding.registrations(files), apply)
     return totals.read()

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import os
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 
 from civic_metrics.ingest.jobs import ingest_landed_files
+from civic_metrics.plans.code_hosting.queries import code_hosting_daily_job
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import read_table
+from civic_metrics.streaming.queries import stream_daily_activity
 from tests.support.tables import assert_same_rows, write_files
 
 FETCHED = datetime(2022, 7, 1, 3, 0)
@@ -101,6 +103,12 @@ def test_paths_and_fields_become_columns(spark, raw_dir, table, columns, expecte
     assert_same_rows(read_table(spark, raw_dir, table).selectExpr(*columns), expected)
 
 
+def test_jobs_and_streams_read_the_partitioned_tables(spark, raw_dir):
+    daily = [(date(2020, 1, 1), 0, 1, 0, 0, 0, 0), (date(2022, 6, 29), 0, 0, 0, 0, 0, 1)]
+    assert_same_rows(code_hosting_daily_job(spark, raw_dir), [*daily, (date(2022, 6, 30), 1, 0, 0, 1, 1, 0)])
+    assert_same_rows(stream_daily_activity(spark, raw_dir), [(date(2022, 6, 30), 0, 0, 1, 0)])
+
+
 def test_a_page_without_a_list_is_set_aside(spark, raw_dir):
     rejects = OutputFolder(spark, raw_dir).quarantine("landed_code_activity").read()
     assert_same_rows(rejects, [("commit/kit/3.json", '{"message":"rate limit"}')])

@@ -66,7 +66,7 @@ def test_documents_in_one_file_are_spread_over_all_cores(spark, sample_dir, monk
 
 def _pages(spark, endpoint, bodies):
     rows = [(number, endpoint.name, None, None, body) for number, body in enumerate(bodies)]
-    return parse_pages(spark.createDataFrame(rows, tables.SCHEMAS["api_pages"]), endpoint)
+    return spark.createDataFrame(rows, tables.SCHEMAS["api_pages"])
 
 
 def test_a_body_must_be_exactly_one_json_value(spark):
@@ -80,7 +80,8 @@ def test_a_body_must_be_exactly_one_json_value(spark):
         "ok": ["[{}]", "[null]", "[1]", '[{"id":1,"id":2}]'],
     }
     expected = [(body, status) for status, bodies in verdicts.items() for body in bodies]
-    parsed = _pages(spark, FORUM_USERS, [body for body, _ in expected]).orderBy("page_id").collect()
+    pages = _pages(spark, FORUM_USERS, [body for body, _ in expected])
+    parsed = parse_pages(pages, FORUM_USERS).orderBy("page_id").collect()
     assert [(body, row.status) for (body, _), row in zip(expected, parsed, strict=True)] == expected
 
 
