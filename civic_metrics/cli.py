@@ -47,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "coordinate-cache": migration.refresh_coordinate_cache,
     "community": refresh_community,
     "load-datasets": load_metric_folder,
+    "adopt-history": code_hosting.adopt_csv_history,
     "commit-history": code_hosting.merge_commit_history,
     "contributor-sketches": code_hosting.publish_contributor_sketches,
     "forum-posts": community.merge_forum_posts,

@@ -14,7 +14,7 @@ from civic_metrics.operators.metrics import MetricSource, first_seen, metric_tab
 from civic_metrics.operators.ordering import keep_last
 from civic_metrics.operators.timeline import running_totals
 from civic_metrics.plans.catalogue.registry import regions_by_code
-from civic_metrics.plans.territory import REGIONS
+from civic_metrics.plans.territory.regions import REGIONS
 
 USED_BY = "publiccode.used_by"
 LABEL_LISTS = {"categories": "publiccode.categories", "audiences": "publiccode.intended_audience.scope"}

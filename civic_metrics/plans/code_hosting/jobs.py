@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.dates import falls_between
+from civic_metrics.operators.ordering import keep_first
 from civic_metrics.operators.sketches import daily_sketches
 from civic_metrics.plans.code_hosting import activity
 from civic_metrics.plans.code_hosting.contributors import authored_commits
 from civic_metrics.sinks.files import write_metrics_csv
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sinks.tables import StoredTable
+from civic_metrics.sources.metric_datasets import read_metrics_csv
 from civic_metrics.sources.tables import read_table
 
 DAILY = "code_hosting_daily"
@@ -65,6 +67,18 @@ def append_finished_days(records: DataFrame, history: StoredTable, run_day: date
     history.append(activity.daily_metrics(known, run_day, activity.created_after_day(last_day) if last_day else None))
 
 
+def adopt_csv_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Take over a daily code-hosting history that exists only as CSV, so that runs can resume from it.
+
+    Of a day that was appended twice, the first line counts.
+    """
+    history = OutputFolder(spark, output_dir).table(DAILY)
+    if history.exists():
+        raise FileExistsError(f"There already is a history at {history.path}.")
+    lines = read_metrics_csv(spark, input_dir, f"{activity.DAILY_SCHEMA}, seq BIGINT")
+    return history.replace(keep_first(lines.dropna(subset="day"), ["day"], "seq").drop("seq"))
+
+
 def merge_commit_history(
     spark: SparkSession,
     input_dir: str,

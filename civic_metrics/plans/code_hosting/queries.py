@@ -31,7 +31,10 @@ def code_hosting_since_job(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def code_hosting_incremental_job(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The history that monthly runs build, each resuming where the one before it ended."""
+    """The history that monthly runs build, each resuming where the one before it ended.
+
+    The folder is new, so an empty history here only means that no day has been written yet.
+    """
     history = OutputFolder(spark, new_output_dir(spark)).table(jobs.DAILY, activity.DAILY_SCHEMA)
     records = read_table(spark, input_dir, "code_activity")
     for run_day in MONTHLY_RUN_DAYS:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from civic_metrics.functions.numbers import or_zero
+from civic_metrics.functions.numbers import or_zero, total
 from civic_metrics.operators.joins import lookup
+from civic_metrics.plans.migration.state import known_population, planned_date
+from civic_metrics.plans.territory.regions import listed_region
 from civic_metrics.storage import materialize
 
 # A ridge penalty that keeps the slope near 0 until populations of quite different sizes have been seen.
 SLOPE_PENALTY = 10.0
 
+MILESTONES = {"half_by": 0.5, "nine_tenths_by": 0.9, "complete_by": 1.0}
+
 
 def predict_delays(state: DataFrame, train_before: date) -> DataFrame:
     """`predicted_delay` for every municipality with a preferred date, learned from moves before a day.
@@ -45,6 +49,38 @@ def predict_delays(state: DataFrame, train_before: date) -> DataFrame:
     )
 
 
+def completion_outlook(state: DataFrame, delays: DataFrame, run_day: date) -> DataFrame:
+    """Per region, the days by which half, nine tenths and all of its population will have moved.
+
+    A waiting municipality is expected on its planned date plus its predicted delay, and not before `run_day`.
+    A day is null if too many residents live in `unplanned` municipalities for that share ever to be reached.
+    """
+    moved, residents = F.col("in_subentro"), F.col("residents")
+    planned = F.date_add(planned_date(), F.round(or_zero("predicted_delay")).cast("int"))
+    expected = F.when(moved, F.coalesce("data_subentro", F.lit(run_day))).when(
+        planned.isNotNull(), F.greatest(planned, F.lit(run_day))
+    )
+    days = (
+        state.join(delays, "codice_istat", "left")
+        .groupBy(listed_region("regione").alias("regione"), expected.alias("day"))
+        .agg(total(known_population()).alias("residents"), total(known_population(), where=moved).alias("moved"))
+        .dropna(subset="regione")
+    )
+    region = Window.partitionBy("regione")
+    share = F.try_divide(F.sum(residents).over(region.orderBy(F.asc_nulls_last("day"))), F.sum(residents).over(region))
+    milestones = [F.min(F.when(F.col("share") >= goal, F.col("day"))).alias(name) for name, goal in MILESTONES.items()]
+    return (
+        days.withColumn("share", share)
+        .groupBy("regione")
+        .agg(
+            total(residents).alias("abitanti"),
+            total("moved").alias("migrated"),
+            total(residents, where=F.col("day").isNull()).alias("unplanned"),
+            *milestones,
+        )
+    )
+
+
 def _vendor_moments(moves: DataFrame) -> DataFrame:
     """Per vendor, the means and the sums of squares and products about them."""
     return moves.groupBy("fornitore").agg(

@@ -14,7 +14,7 @@ from civic_metrics.operators.joins import lookup, union_all
 from civic_metrics.operators.ordering import keep_first
 from civic_metrics.plans.migration.locations import COUNTRY, GAZETTEER
 from civic_metrics.plans.migration.records import PLAN
-from civic_metrics.plans.territory import REGIONS
+from civic_metrics.plans.territory.regions import REGIONS
 from civic_metrics.storage import materialize
 
 # How a place can be found, from the most to the least certain.

@@ -11,6 +11,7 @@ from civic_metrics.defaults import RUN_DAY, RUN_TIME, new_output_dir
 from civic_metrics.plans.migration import anomalies, conflicts, delays, geocoding, jobs, locations, state, vendors
 from civic_metrics.plans.migration.records import MIGRATED, plan_records
 from civic_metrics.sources.tables import read_table
+from civic_metrics.storage import materialize
 
 # The latest moves are held out of the delay model's training, to measure it on.
 DELAY_TEST_SPAN = timedelta(days=365)
@@ -67,6 +68,12 @@ def migration_delay_model(spark: SparkSession, input_dir: str, run_day: date = R
     return delays.predict_delays(jobs.read_state(spark, input_dir, (MIGRATED,)), run_day - DELAY_TEST_SPAN)
 
 
+def migration_completion_outlook(spark: SparkSession, input_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """When each region will have moved half, nine tenths and all of its population, allowing for learned delays."""
+    merged = materialize(jobs.read_state(spark, input_dir), "migration-state")
+    return delays.completion_outlook(merged, delays.predict_delays(merged, run_day), run_day)
+
+
 def migration_geolocation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The points of both maps, with where each came from."""
     geo_lookup = read_table(spark, input_dir, "geo_lookup")

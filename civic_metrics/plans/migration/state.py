@@ -61,35 +61,41 @@ def municipality_state(reports: DataFrame) -> DataFrame:
     )
 
 
-def forecast_points(state: DataFrame) -> DataFrame:
-    """The actual or else the planned date and population. Without a last planned date there is no point."""
-    return _points_with_stage(state).drop("in_subentro")
+def planned_date() -> Column:
+    """The date on which a municipality means to move: the preferred one, or else the last possible."""
+    return F.coalesce("stima_data_subentro_preferita", "stima_ultima_data_subentro")
 
 
-def _points_with_stage(state: DataFrame) -> DataFrame:
-    migrated = F.col("in_subentro")
-    planned_date = F.coalesce("stima_data_subentro_preferita", "stima_ultima_data_subentro")
-    population = (
-        F.when(migrated, F.col("abitanti_subentro"))
+def known_population() -> Column:
+    """A municipality's population as counted at its move, or else in its trial, or else as estimated."""
+    return (
+        F.when(F.col("in_subentro"), F.col("abitanti_subentro"))
         .when(F.col("abitanti_presubentro") > 0, F.col("abitanti_presubentro"))
         .otherwise(F.col("stima_abitanti"))
     )
-    return state.where(migrated | F.col("stima_ultima_data_subentro").isNotNull()).select(
-        "codice_istat",
-        *PLACE,
-        F.when(migrated, F.col("data_subentro")).otherwise(planned_date).alias("data_subentro"),
-        population.alias("abitanti_subentro"),
-        "in_subentro",
+
+
+def _dated(state: DataFrame) -> DataFrame:
+    """Add the actual or else the planned `day`. A waiting municipality without a last planned date is left out."""
+    migrated = F.col("in_subentro")
+    day = F.when(migrated, F.col("data_subentro")).otherwise(planned_date())
+    return state.where(migrated | F.col("stima_ultima_data_subentro").isNotNull()).withColumn("day", day)
+
+
+def forecast_points(state: DataFrame) -> DataFrame:
+    """The points of the rollout projection: each municipality's actual or planned date and its population."""
+    return _dated(state).select(
+        "codice_istat", *PLACE, F.col("day").alias("data_subentro"), known_population().alias("abitanti_subentro")
     )
 
 
 def progress_curve(state: DataFrame) -> DataFrame:
     """The national curve: municipalities and population moved or planned per day, with running totals."""
-    points = _points_with_stage(state).withColumnRenamed("data_subentro", "day").dropna(subset="day")
+    points = _dated(state).dropna(subset="day")
     daily = points.groupBy("day").agg(
         F.count_if("in_subentro").alias("comuni_migrated"),
         F.count_if(~F.col("in_subentro")).alias("comuni_planned"),
-        total("abitanti_subentro").alias("abitanti"),
+        total(known_population()).alias("abitanti"),
         F.count("*").alias("comuni"),
     )
     curve = running_totals(daily, "day", {"cumulative_comuni": "comuni", "cumulative_abitanti": "abitanti"})

@@ -1,25 +1 @@
 """All services side by side, by region and by municipality."""
-
-# The twenty regions of Italy, as the registry of administrations writes them.
-REGIONS = (
-    "Abruzzo",
-    "Basilicata",
-    "Calabria",
-    "Campania",
-    "Emilia-Romagna",
-    "Friuli-Venezia Giulia",
-    "Lazio",
-    "Liguria",
-    "Lombardia",
-    "Marche",
-    "Molise",
-    "Piemonte",
-    "Puglia",
-    "Sardegna",
-    "Sicilia",
-    "Toscana",
-    "Trentino-Alto Adige/Südtirol",
-    "Umbria",
-    "Valle d'Aosta/Vallée d'Aoste",
-    "Veneto",
-)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.numbers import percentage, total
-from civic_metrics.functions.text import decode
 from civic_metrics.operators.metrics import MetricSource, metric_table
 from civic_metrics.operators.ordering import keep_last
 from civic_metrics.operators.scaling import scale
 from civic_metrics.plans.identity.sample import control_total, sample_total
-from civic_metrics.plans.territory import REGIONS
+from civic_metrics.plans.territory.regions import listed_region
 
 PROVINCE_FIGURES = ("carte_emesse", "popolazione", "provincia")
 
@@ -38,7 +37,7 @@ def region_scorecard(rollout: DataFrame, details: DataFrame, state: DataFrame, s
     The sources write regions in different case, and the identity sample names none: its municipalities are
     placed by the card rollout.
     """
-    region = decode(F.lower("regione"), {name.lower(): name for name in REGIONS})
+    region = listed_region("regione")
     places = rollout.select(F.col("codice_istat").alias("comune"), region.alias("regione")).distinct()
     identities = details.groupBy("comune").agg(F.sum("id_rilasciate").alias("issued")).join(places, "comune")
     sources = [

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -105,7 +105,8 @@ class StoredTable:
         return [f"{folder}/{name}" for folder in folders for name in list_names(self.spark, folder) if name not in used]
 
     def _committed(self) -> list[Version]:
-        return [Version.parse(name) for name in list_names(self.spark, f"{self.path}/{MARKERS}")]
+        names = list_names(self.spark, f"{self.path}/{MARKERS}")
+        return [Version.parse(name) for name in names if not name.startswith(".")]
 
     def _next_number(self) -> int:
         return max((version.number + 1 for version in self._committed()), default=0)

@@ -17,6 +17,7 @@ from civic_metrics.functions.dates import to_instant, wall_clock
 from civic_metrics.session import temporary_settings
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sinks.tables import KeyedTable, StoredTable
+from civic_metrics.storage import list_names
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,12 @@ def append_closed_windows(
 
 
 def for_each_batch(output: OutputFolder, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-    """Pass every new micro-batch and its number to `apply`. After a crash, the last one is passed again."""
+    """Pass every new micro-batch and its number to `apply`, which revises the table `name`.
+
+    After a crash, the last batch is passed again.
+    """
+    if output.table(name).exists() and not list_names(output.spark, output.progress_path(name)):
+        raise RuntimeError(f"The table {name} exists but its stream's progress is lost; rebuild it in a new folder.")
     _run_to_end(rows.writeStream.foreachBatch(apply), output, name)
 
 

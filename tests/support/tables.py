@@ -22,10 +22,12 @@ def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
-    """Write raw tables as single files and return their folder."""
-    folder.mkdir(parents=True, exist_ok=True)
+    """Write raw tables, each in three files so that partial results have to be merged, and return their folder."""
     for name, rows in tables.items():
-        pq.write_table(arrow_table(name, rows), table_path(str(folder), name))
+        target = Path(table_path(str(folder), name))
+        target.mkdir(parents=True)
+        for part in range(3):
+            pq.write_table(arrow_table(name, rows[part::3]), target / f"{part}.parquet")
     return str(folder)
 
 
@@ -46,7 +48,7 @@ def run_sql(folder: str, statement: str) -> list[dict]:
     """The rows that DuckDB gives for a statement over the raw tables in `folder`."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(path)).create_view(path.stem)
+            database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(statement)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 

@@ -174,6 +174,18 @@ def test_resumed_runs_survive_crashes_and_repeats_without_rewriting(spark, sampl
     assert len(csv_records(output.csv_path(code_hosting.DAILY))) == len(expected)
 
 
+def test_runs_resume_from_an_adopted_csv_history(spark, sample_dir, tmp_path, output):
+    header = "timestamp,num_members,num_repos,num_forks,num_contribs,num_commits,num_pr\n"
+    files = {"old.csv": header + "2022-06-28T00:00:00Z,9,1,2,3,4,5\n2022-06-28T00:00:00Z,0,1,2,0,0,5\n"}
+    adopt = partial(code_hosting.adopt_csv_history, spark, write_files(tmp_path / "in", files), output.root)
+    adopt()
+    resumed = code_hosting.publish_code_hosting_daily(spark, sample_dir, output.root, RUN_DAY, resume=True)
+    later = [day for day in stated(sample_dir, "code_hosting_daily_job") if day["day"] > date(2022, 6, 28)]
+    assert_same_rows(resumed, [(date(2022, 6, 28), 9, 1, 2, 3, 4, 5), *later])
+    with pytest.raises(FileExistsError):
+        adopt()
+
+
 def test_backfill_writes_only_changed_days_and_can_be_repeated(spark, sample_dir, output):
     merge = partial(code_hosting.merge_commit_history, spark, sample_dir, output.root)
     with pytest.raises(ValueError, match="no history"):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
+from itertools import accumulate
 from random import Random
 from statistics import fmean
 
@@ -11,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civic_metrics.defaults import RUN_DAY
 from civic_metrics.functions.geo import distance_km, is_usable_point
 from civic_metrics.operators.clustering import kmeans_segments
 from civic_metrics.plans.cards.queries import municipality_adoption_segments
@@ -21,7 +24,12 @@ from civic_metrics.plans.identity.queries import identity_issuance_forecast
 from civic_metrics.plans.migration import geocoding
 from civic_metrics.plans.migration.delays import predict_delays
 from civic_metrics.plans.migration.jobs import read_state
-from civic_metrics.plans.migration.queries import geocode_free_text_places, migration_delay_model
+from civic_metrics.plans.migration.queries import (
+    geocode_free_text_places,
+    migration_completion_outlook,
+    migration_delay_model,
+)
+from civic_metrics.plans.territory.regions import REGIONS
 from civic_metrics.sources.tables import SCHEMAS, read_table
 from civic_metrics.statements import load_statement
 from tests.support import by_hand
@@ -85,6 +93,29 @@ def test_delay_model_learns_from_earlier_moves_only(spark, sample_dir):
     assert {row.predicted_delay for row in predict_delays(state, date(1990, 1, 1)).collect()} == {0.0}
 
 
+def test_completion_outlook(spark, any_dir):
+    predictions = predict_delays(read_state(spark, any_dir), RUN_DAY).collect()
+    slip = {row.codice_istat: timedelta(days=round(row.predicted_delay)) for row in predictions}
+    regions, moves = {name.lower(): name for name in REGIONS}, defaultdict(list)
+    for place in (place for place in by_hand.municipalities(any_dir) if place["regione"].lower() in regions):
+        planned = place["stima_data_subentro_preferita"] or place["stima_ultima_data_subentro"]
+        if place["in_subentro"]:
+            day, residents = place["data_subentro"] or RUN_DAY, place["abitanti_subentro"]
+        else:
+            day = planned and max(RUN_DAY, planned + slip.get(place["codice_istat"], timedelta()))
+            residents = place["abitanti_presubentro"] or place["stima_abitanti"]
+        moves[regions[place["regione"].lower()]].append((day, residents, place["in_subentro"]))
+
+    expected = []
+    for region, rows in moves.items():
+        everyone, dated = sum(row[1] for row in rows), sorted(row for row in rows if row[0])
+        curve = list(zip((row[0] for row in dated), accumulate(row[1] for row in dated), strict=True))
+        days = [next((day for day, n in curve if everyone and n / everyone >= goal), None) for goal in (0.5, 0.9, 1)]
+        migrated, unplanned = sum(row[1] for row in rows if row[2]), sum(row[1] for row in rows if not row[0])
+        expected.append((region, everyone, migrated, unplanned, *days))
+    assert_same_rows(migration_completion_outlook(spark, any_dir), expected)
+
+
 def _latest_software(folder: str) -> dict[str, dict]:
     return {row["slug"]: row for row in run_sql(folder, load_statement("catalogue_entries")) if row["is_latest"]}
 
@@ -111,7 +142,7 @@ def test_reuse_model_does_not_look_at_held_out_outcomes(spark, sample_dir):
     catalogue, entry = read_table(spark, sample_dir, "software_catalogue"), F.col("publiccode")
     users = F.when(F.col("seq") % 5 != 0, entry["used_by"])
     altered = catalogue.withColumn("publiccode", entry.withField("used_by", users))
-    scores = [score_reuse(rows, date(2022, 7, 1)).drop("reused") for rows in (catalogue, altered)]
+    scores = [score_reuse(rows, RUN_DAY).drop("reused") for rows in (catalogue, altered)]
     assert_same_rows(*scores, tolerance=1e-6)
 
 

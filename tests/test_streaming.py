@@ -135,6 +135,12 @@ def test_revised_tables_survive_any_order_and_crashes(
     assert_same_rows(run(), at_once(spark, awkward_dir))
 
 
+def test_a_stream_that_has_lost_its_progress_does_not_count_again(spark, awkward_dir, output_dir):
+    OutputFolder(spark, output_dir).publish("live_signups", queries.stream_newsletter_signups(spark, awkward_dir))
+    with pytest.raises(RuntimeError, match="progress is lost"):
+        stream_signups(spark, awkward_dir, output_dir)
+
+
 def test_the_migration_stream_sets_each_unusable_record_aside_once(spark, awkward_dir, tmp_path, output_dir):
     rows = raw_rows(awkward_dir, "migration_feeds")
     for part in quarters(rows):
