@@ -5,7 +5,10 @@ Each step is written to the shared folder, so plans stay short and a lost execut
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.numbers import or_zero
@@ -73,29 +76,20 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     if not 0 <= damping < 1 or tolerance < MIN_TOLERANCE:
         raise ValueError(f"The damping must be from 0 to below 1, and the tolerance at least {MIN_TOLERANCE}.")
     with intermediate_tables(links.sparkSession, "pagerank") as save:
-        links, degrees = save(links.select("source", "target")), Observation()
-        nodes = save(_degrees(links).observe(degrees, or_zero(F.max("outgoing")).alias("widest")))
+        links = save(links.select("source", "target"))
+        nodes = save(_degrees(links))
         senders = nodes.where(F.col("outgoing") > 0).select(
             F.col("node").alias("source"),
             (damping / F.col("outgoing")).alias("share"),
             (F.col("incoming") == 0).alias("settled"),
         )
         shares = lookup(links, senders, ["source"], "inner")
-        relaying = save(shares.where(~F.col("settled")).drop("settled"))
-        scores = save(_initial_scores(nodes, shares.where("settled"), damping))
-        has_hub = degrees.get["widest"] > HUB_LINKS
-
-        while True:
-            following, progress = scores, Observation()
-            for _ in range(STEPS_PER_WRITE):
-                following = _pagerank_step(relaying, following, scores, has_hub)
-            change = or_zero(F.max(F.abs(F.col("score") / F.col("previous") - 1)))
-            balance = F.try_divide(F.sum("base"), F.sum(F.col("leak") * F.col("score")))
-            scores = save(following.observe(progress, change.alias("change"), balance.alias("balance")))
-            if progress.get["change"] <= tolerance:
-                break
-            # In the solution as much leaks out as is put in. Enforcing that saves about half the steps.
-            scores = scores.withColumn("score", F.col("score") * progress.get["balance"])
+        step = partial(
+            _pagerank_step,
+            links=save(shares.where(~F.col("settled")).drop("settled")),
+            has_hub=not nodes.where(F.col("outgoing") > HUB_LINKS).isEmpty(),
+        )
+        scores = _settle(save(_initial_scores(nodes, shares.where("settled"), damping)), step, save, tolerance)
 
         scored = nodes.join(scores.select("node", "score"), "node", "left").fillna({"score": 1.0})
         rank = F.col("score") / scored.agg(F.sum("score")).scalar()
@@ -119,7 +113,24 @@ def _initial_scores(nodes: DataFrame, settled_links: DataFrame, damping: float)
     return targets.select("node", base.alias("base"), leak.alias("leak"), base.alias("score"))
 
 
-def _pagerank_step(links: DataFrame, scores: DataFrame, written: DataFrame, has_hub: bool) -> DataFrame:
+def _settle(scores: DataFrame, step: Callable, save: Callable, tolerance: float) -> DataFrame:
+    """Repeat `step`, several times per write, until the scores stand still."""
+    while True:
+        following = scores
+        for _ in range(STEPS_PER_WRITE):
+            following = step(following, written=scores)
+        scores = save(following)
+        change, balance = scores.agg(
+            or_zero(F.max(F.abs(F.col("score") / F.col("previous") - 1))),
+            F.try_divide(F.sum("base"), F.sum(F.col("leak") * F.col("score"))),
+        ).first()
+        if change <= tolerance:
+            return scores
+        # In the solution as much leaks out as is put in. Enforcing that saves about half the steps.
+        scores = scores.withColumn("score", F.col("score") * balance)
+
+
+def _pagerank_step(scores: DataFrame, written: DataFrame, links: DataFrame, has_hub: bool) -> DataFrame:
     """Pass `scores` along the links once. Constant columns come from the `written` scores, to keep plans flat."""
     sent = scores.selectExpr("node AS source", "score")
     # The plain join reuses the previous step's partitioning and sorts nothing, but gives a hub's links to one task.

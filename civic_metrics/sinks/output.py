@@ -8,14 +8,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from civic_metrics.execution import cached, run_together
 from civic_metrics.operators.rejects import accepted, rejects
 from civic_metrics.sinks.files import write_metrics_csv
-from civic_metrics.sinks.tables import KeyedTable, StoredTable, Version, open_table
+from civic_metrics.sinks.tables import PARTIAL, WHOLE, KeyedTable, StoredTable, Version, open_table
 from civic_metrics.storage import list_names
 
 log = logging.getLogger(__name__)
@@ -103,12 +102,12 @@ class OutputFolder:
 
         A run replaces the rejects of the run before it; a micro-batch adds to those of earlier batches.
         """
-        table, seen = self.quarantine(name, unusable.schema), Observation()
+        table = self.quarantine(name, unusable.schema)
         if not table.has_batch(batch_id):
-            write = table.replace if batch_id is None else table.append
-            write(unusable.observe(seen, F.count(F.lit(1)).alias("rows")), batch_id)
-            if seen.get["rows"]:
-                log.warning("Set %d unusable input rows aside in %s", seen.get["rows"], table.path)
+            version = table.stage(unusable, WHOLE if batch_id is None else PARTIAL, batch_id)
+            table.commit(version)
+            if count := table.read_version(version).count():
+                log.warning("Set %d unusable input rows aside in %s", count, table.path)
         return table
 
     @contextmanager
