@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions import exact_column
 from civic_metrics.functions.dates import iso_day
+from civic_metrics.functions.numbers import total
 from civic_metrics.functions.text import is_blank
+from civic_metrics.operators.joins import listed_values, union_all
 
 CELL_CLASSES = ("blank", "boolean", "integer", "double", "timestamp", "text")
 
@@ -20,14 +22,15 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 def _cell_class(cell: Column) -> Column:
     """The position in `CELL_CLASSES` of the first class that fits the whole cell."""
     position = CELL_CLASSES.index
+    is_timestamp = cell.rlike(TIMESTAMP_PATTERN) & iso_day(cell).isNotNull()
     return (
         F.when(is_blank(cell), position("blank"))
         .when(cell.isin("True", "False"), position("boolean"))
-        # Signs, points and digits all sort before a colon, so most words need no pattern at all.
+        # Patterns are slow, so each is tried only where a cheap test allows it: signs and digits sort before ':'.
         .when(cell >= ":", position("text"))
+        .when(cell.endswith("Z"), F.when(is_timestamp, position("timestamp")).otherwise(position("text")))
         .when(cell.rlike(INTEGER_PATTERN), position("integer"))
         .when(cell.rlike(DOUBLE_PATTERN), position("double"))
-        .when(cell.rlike(TIMESTAMP_PATTERN) & iso_day(cell).isNotNull(), position("timestamp"))
         .otherwise(position("text"))
     )
 
@@ -53,20 +56,12 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     names = [name for name, data_type in rows.dtypes if data_type == "string"]
     if not names:
         raise ValueError("The table has no text column.")
-    cells = rows.select(F.posexplode(F.array(*map(exact_column, names))).alias("position", "cell"))
-    votes = cells.groupBy("position", _cell_class(F.col("cell")).alias("class")).count()
-    # An empty table still has its columns.
-    ballots = rows.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("position"))
-    counts = [
-        F.sum(F.when(F.col("class") == number, F.col("count")).otherwise(0)).alias(f"{name}_cells")
-        for number, name in enumerate(CELL_CLASSES)
-    ]
-    return (
-        votes.unionByName(ballots, allowMissingColumns=True)
-        .groupBy(F.lit(names)[F.col("position")].alias("column_name"))
-        .agg(*counts)
-        .withColumn("inferred_type", _inferred_type())
-    )
+    cells = rows.unpivot([], list(map(exact_column, names)), "column_name", "cell")
+    votes = cells.groupBy("column_name", _cell_class(F.col("cell")).alias("class")).count()
+    counts = [total("count", where=F.col("class") == n).alias(f"{name}_cells") for n, name in enumerate(CELL_CLASSES)]
+    # An empty table has no votes, but still has its columns.
+    every_column = union_all([votes, listed_values(rows.sparkSession, "column_name", names)])
+    return every_column.groupBy("column_name").agg(*counts).withColumn("inferred_type", _inferred_type())
 
 
 def infer_column_types(rows: DataFrame) -> DataFrame:

@@ -5,10 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def listed_values(spark: SparkSession, name: str, values: Sequence | Column) -> DataFrame:
+    """A short list, or a constant array, as the column `name`: the keys that a result must show even without data."""
+    array = values if isinstance(values, Column) else F.lit(list(values))
+    return spark.range(1, numPartitions=1).select(F.explode(array).alias(name))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The bag union of `frames` by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -34,7 +40,7 @@ def flag_has_match(rows: DataFrame, others: DataFrame, on: Sequence[str], name:
 
 def zero_fill_dimension(metrics: DataFrame, key: str, members: Sequence[str]) -> DataFrame:
     """One row per listed member from a table with one row per `key`; members without one get zeros."""
-    dimension = metrics.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(members))).alias(key))
+    dimension = listed_values(metrics.sparkSession, key, members)
     listed = metrics.where(F.col(key).isin(*members))
     # At most one row per member is left, so the broadcast is bounded by the list.
     return dimension.join(F.broadcast(listed), key, "left").fillna(0)

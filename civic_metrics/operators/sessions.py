@@ -18,9 +18,9 @@ def activity_bursts(hits: DataFrame, user: str, time: str, gap: timedelta, **mea
     order: a crawler with a third of all hits is no more work here than a visitor who never sleeps.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    micros = epoch_micros(time)
+    timed, micros = hits.withColumn("_micros", epoch_micros(time)), F.col("_micros")
     slot = (micros - F.pmod(micros, F.lit(gap_micros))).alias("_slot")
-    bursts = hits.groupBy(user, F.col(time).cast("date").alias("day"), slot).agg(
+    bursts = timed.groupBy(user, F.col(time).cast("date").alias("day"), slot).agg(
         F.min(micros).alias("_first"),
         F.max(micros).alias("_last"),
         *[measure.alias(name) for name, measure in measures.items()],

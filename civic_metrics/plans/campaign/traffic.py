@@ -17,6 +17,7 @@ from civic_metrics.functions.numbers import (
     total,
     whole_number_or_zero,
 )
+from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.sessions import activity_bursts
 from civic_metrics.operators.sketches import daily_sketches, rolling_distinct
 from civic_metrics.operators.timeline import running_totals
@@ -47,9 +48,10 @@ def _site_start(site_starts: Mapping[str, date]) -> Column:
 def _reports(pages: DataFrame, run_day: date, site_starts: Mapping[str, date]) -> DataFrame:
     """The parsed reports with their `site` and `day`, which is null unless finished and from the site's start on."""
     written = F.coalesce(TRAFFIC_TOTALS.body["day"], TRAFFIC_COUNTRIES.body["day"])
-    day = F.when(F.length(written) == 10, iso_day(written))
-    is_due = (day >= _site_start(site_starts)) & (day < run_day)
-    return parse_pages(pages, *TRAFFIC).withColumnRenamed("parent", "site").withColumn("day", F.when(is_due, day))
+    parsed = parse_pages(pages, *TRAFFIC).withColumnRenamed("parent", "site")
+    dated = compute_once(parsed, day=F.when(F.length(written) == 10, iso_day(written)))
+    day = F.col("day")
+    return dated.withColumn("day", F.when((day >= _site_start(site_starts)) & (day < run_day), day))
 
 
 def reported_traffic(pages: DataFrame, run_day: date, site_starts: Mapping[str, date] = SITE_STARTS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civic_metrics.functions.arrays import element_count
 from civic_metrics.functions.dates import epoch_day, epoch_text_day, falls_on
 from civic_metrics.functions.numbers import total
-from civic_metrics.operators.joins import union_all
+from civic_metrics.operators.joins import listed_values, union_all
 from civic_metrics.operators.rejects import REJECTED
 from civic_metrics.sources.endpoints import CHAT, CHAT_CHANNELS, CHAT_MEMBERS, CHAT_MESSAGES
 from civic_metrics.sources.json_pages import all_records, page_records
@@ -52,9 +52,8 @@ def daily_metrics(tallies: DataFrame, run_day: date) -> DataFrame:
         .where(F.col("is_open") & (F.col("messages") > 0) | (F.col("openings") > 0) | (F.col("members") > 0))
         .dropna(subset="day")
     )
-    today = tallies.sparkSession.range(1, numPartitions=1).select(F.lit(run_day).alias("day"))
     return (
-        union_all([counted, today])
+        union_all([counted, listed_values(tallies.sparkSession, "day", [run_day])])
         .groupBy("day")
         .agg(
             total("members").alias("num_registered_users"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.numbers import total
-from civic_metrics.operators.joins import union_all
+from civic_metrics.operators.joins import listed_values, union_all
 from civic_metrics.operators.rejects import accepted
 from civic_metrics.operators.timeline import listing_changes, running_totals
 from civic_metrics.plans.catalogue import onboarding, software
@@ -63,7 +63,7 @@ def monthly_overview(daily_tables: Sequence[DataFrame], run_day: date, first_mon
     # All earlier days share one opening month, which carries them into the running total and is then dropped.
     opening = F.add_months(first, -1)
     months = F.sequence(opening, F.greatest(last, opening), F.expr("INTERVAL 1 MONTH"))
-    calendar = daily_tables[0].sparkSession.range(1, numPartitions=1).select(F.explode(months).alias("day"))
+    calendar = listed_values(daily_tables[0].sparkSession, "day", months)
 
     days = union_all([*daily_tables, calendar])
     metrics = [name for name in days.columns if name != "day"]
