@@ -39,7 +39,9 @@ QUANTILE_ACCURACY = 2000
 
 def decoded_details(details: DataFrame) -> DataFrame:
     """Every record with its week's Monday and the labels of its codes."""
-    return decode_codes(details.withColumn("week_start", week_start(*year_and_week("num_settimana"))), CODE_LISTS)
+    year, week = year_and_week("num_settimana")
+    dated = details.withColumns({"_year": year, "_week": week}).withColumn("week_start", week_start("_year", "_week"))
+    return decode_codes(dated.drop("_year", "_week"), CODE_LISTS)
 
 
 def control_total(weekly: DataFrame) -> Column:

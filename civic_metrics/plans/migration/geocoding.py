@@ -18,7 +18,7 @@ from civic_metrics.plans.territory.regions import REGIONS
 from civic_metrics.storage import materialize
 
 # How a place can be found, from the most to the least certain.
-METHODS = ("same_name", "other_name", "typing_error", "main_word", "province_centre")
+METHODS = ("same_name", "typing_error", "main_word", "province_centre")
 
 # An address without a province is taken for a namesake elsewhere if it lies outside the province's reach:
 # this multiple of the distance at which the province's places typically lie from its centre.
@@ -46,10 +46,13 @@ def geocode(mentions: DataFrame, geo_lookup: DataFrame) -> DataFrame:
 
     Names are compared without case, accents, punctuation or remarks in brackets. Failing that, a name of the
     same province may differ by one typing error or share only its main word. A place that is still unknown
-    gets the centre of its province. `method` tells which applied, and is 'not_found' if none did.
+    gets the centre of its province. `method` tells which applied: one of `METHODS`, 'other_name' if the same
+    name was found for a later mention only, such as a former name, or 'not_found'.
     """
     entries = materialize(_gazetteer_entries(geo_lookup), "gazetteer")
-    spellings = mentions.withColumns({"name": _comparable("nome"), "province": plain_words("provincia")})
+    spellings = _with_words(mentions, "nome").select(
+        *mentions.columns, _unify_saints("words").alias("name"), plain_words("provincia").alias("province")
+    )
     spellings = materialize(keep_first(spellings, ["codice_istat", "name", "province"], "order"), "spellings")
     names = lookup(spellings.select("name", "province").distinct(), _provinces(entries), ["province"])
     candidates = lookup(spellings, _best_hits(materialize(names, "place-names"), entries), ["name", "province"])
@@ -71,13 +74,18 @@ def geocode(mentions: DataFrame, geo_lookup: DataFrame) -> DataFrame:
     )
 
 
-def _comparable(text: ColumnOrName) -> Column:
-    words = plain_words(F.regexp_replace(text, r"\([^()]*\)", " "))
+def _with_words(rows: DataFrame, text: str) -> DataFrame:
+    """Add the plain `words` of `text`, leaving out remarks in brackets."""
+    without_remarks = rows.withColumn("words", F.regexp_replace(text, r"\([^()]*\)", " "))
+    return without_remarks.withColumn("words", plain_words("words"))
+
+
+def _unify_saints(words: ColumnOrName) -> Column:
     return F.regexp_replace(words, rf"\b({SAINT_WORDS})\b", "s")
 
 
 def _main_word(name: str) -> Column:
-    """The longest distinctive word of a comparable name."""
+    """The longest distinctive word of a name in plain words."""
     words = F.regexp_extract_all(name, F.lit(rf"\b(?!(?:{GENERIC_WORDS})\b)(\S{{{MIN_LOOSE_LENGTH},}})"))
     return F.array_max(F.transform(words, lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
 
@@ -88,16 +96,16 @@ def _gazetteer_entries(geo_lookup: DataFrame) -> DataFrame:
     # A region counts as one only after a province code, since names such as "Vittorio Veneto" end in one too.
     ending = F.concat(F.lit(f" {COUNTRY.lower()}$|(?<= [a-z]{{2}}) ("), regions, F.lit(")$"))
     usable = geo_lookup.where((F.col("origin") == GAZETTEER) & is_usable_point())
-    addresses = compute_once(usable, local=F.regexp_replace(plain_words("lookup_key"), ending, F.lit("")))
-    entries = addresses.select(
-        _comparable(F.regexp_replace("local", " [a-z]{2}$", "")).alias("known_name"),
+    addresses = compute_once(_with_words(usable, "lookup_key"), local=F.regexp_replace("words", ending, F.lit("")))
+    entries = addresses.where(F.col("local") != "").select(
+        _unify_saints(F.regexp_replace("local", " [a-z]{2}$", "")).alias("known_name"),
         F.regexp_extract("local", " ([a-z]{2})$", 1).alias("scope"),
         F.col("lookup_key").alias("address"),
         "lat",
         "lon",
         "seq",
     )
-    return keep_first(entries, ["known_name", "scope"], "seq").where(F.col("known_name") != "")
+    return keep_first(entries, ["known_name", "scope"], "seq")
 
 
 def _provinces(entries: DataFrame) -> DataFrame:

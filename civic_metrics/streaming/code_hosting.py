@@ -35,9 +35,7 @@ def stream_activity_counts(
     """
     records = counted_records(stream_table(spark, input_dir, "code_activity", files_per_batch))
     output, arrivals = OutputFolder(spark, output_dir), _arrivals(records, "kind")
-    return append_closed_windows(
-        output, "daily_activity", arrivals, _count_kinds, complete_until, bool(files_per_batch)
-    )
+    return append_closed_windows(output, "daily_activity", arrivals, _count_kinds, complete_until, files_per_batch)
 
 
 def stream_contributor_counts(
@@ -54,7 +52,7 @@ def stream_contributor_counts(
     commits = stream_table(spark, input_dir, "code_activity", files_per_batch).where(is_commit())
     output, arrivals = OutputFolder(spark, output_dir), _arrivals(commits, "author_name", "repo")
     return append_closed_windows(
-        output, "daily_contributors", arrivals, _count_distinct_names, complete_until, bool(files_per_batch)
+        output, "daily_contributors", arrivals, _count_distinct_names, complete_until, files_per_batch
     )
 
 

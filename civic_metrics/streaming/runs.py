@@ -31,14 +31,14 @@ def append_closed_windows(
     events: DataFrame,
     aggregate: Callable[[DataFrame], DataFrame],
     complete_until: datetime | None,
-    several_batches: bool,
+    files_per_batch: int | None,
 ) -> DataFrame:
     """Append each window of a stream to the output exactly once, when it closes; return all written so far.
 
     `aggregate` watermarks `events` on their `event_time` and groups them. A watermark only moves with the
     data, so the newest windows would wait for the next record. `complete_until` states that everything up
     to that time has landed, and enters the stream as a tick: a row that is null but for its time, and that
-    `aggregate` must not count.
+    `aggregate` must not count. `files_per_batch` is the limit with which `events` is read.
     """
     spark, clock = output.spark, f"{output.progress_path(name)}-clock"
 
@@ -51,7 +51,7 @@ def append_closed_windows(
 
     if complete_until is None:
         return run(heed_clock=False)
-    if several_batches:
+    if files_per_batch:
         # The tick would overtake the records of later batches and make them late.
         run(heed_clock=False)
     tick = spark.range(1, numPartitions=1).select(to_instant(wall_clock(complete_until)).alias("event_time"))

@@ -31,7 +31,7 @@ def stream_sessions(
     """
     events = hits(stream_table(spark, input_dir, "events", files_per_batch)).withColumn("event_time", to_instant("ts"))
     output = OutputFolder(spark, output_dir)
-    return append_closed_windows(output, "web_sessions", events, _sessions, complete_until, bool(files_per_batch))
+    return append_closed_windows(output, "web_sessions", events, _sessions, complete_until, files_per_batch)
 
 
 def _sessions(events: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from civic_metrics import cli
+from civic_metrics.query_index import all_queries
 from tests.support.tables import as_tuples
 
 
@@ -45,3 +47,10 @@ def test_a_published_table_is_copied_to_another_data_source(spark, sample_dir, o
     published = run(spark, "skills", sample_dir, output_dir)
     run(spark, "copy", output_dir, "digital_skills", "orc", "--options", f"path={tmp_path}/copy")
     assert as_tuples(spark.read.orc(f"{tmp_path}/copy")) == as_tuples(published)
+
+
+def test_the_documentation_names_every_job_and_query():
+    root = Path(__file__).parents[1]
+    readme, queries = ((root / name).read_text(encoding="utf-8") for name in ("README.md", "docs/queries.md"))
+    assert [job for job in cli.JOBS if f"`{job}`" not in readme] == []
+    assert [query for query in all_queries() if f"`{query}`" not in queries] == []

@@ -197,12 +197,14 @@ def test_geocoding_methods(spark):
         ("LONTANO", 46.0, 8.0),
         ("NULLANO AA", 0.0, 12.0),
         ("MONTE VENETO", 42.0, 12.4),
+        ("SS. NOMI (centro) SS", 40.7, 8.5),
     ]
     entries = [(seq, "gazetteer", *entry) for seq, entry in enumerate(gazetteer)]
     geo_lookup = spark.createDataFrame(entries, SCHEMAS["geo_lookup"])
     cases = {
         ("Citta' Velasco\n(ex frazione)", "AA"): ("same_name", "CITTÀ VELASCO AA LAZIO"),
         ("S. Mirella", "aa"): ("same_name", "SANTA MIRELLA AA"),
+        ("Santi Nomi", "SS"): ("same_name", "SS. NOMI (centro) SS"),
         ("Pradello", "AA"): ("same_name", "PRADELLO Italy"),
         ("Monte Veneto", "AA"): ("same_name", "MONTE VENETO"),
         ("Città Velazco", "AA"): ("typing_error", "CITTÀ VELASCO AA LAZIO"),
