@@ -90,6 +90,7 @@ def _options() -> dict[str, dict[str, Any]]:
         "run_time": {**instant, "default": now, "help": "the time to audit against (default: now)"},
         "since": {**instant, "help": "count code-hosting records from this ISO 8601 time on"},
         "resume": {"action": "store_true", "help": "add only newly finished days to the code-hosting history"},
+        "delivery": {"metavar": "NAME", "help": "a new name for each set of landed files, such as its day"},
         "only": {"metavar": "NAME", "help": "handle only this dataset or table"},
         "last_run_day": {**day, "help": "the run day of the previous run; recounts only what has changed since"},
         "fetched_from": {**day, "help": "read only what was fetched on or after this day"},

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -18,7 +19,7 @@ from civic_metrics.plans.identity.jobs import delivery_file, read_weekly_deliver
 from civic_metrics.plans.identity.weekly import OVERALL
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.delimited import read_delimited
-from civic_metrics.sources.tables import SCHEMAS, read_table, table_path
+from civic_metrics.sources.tables import DELIVERY, SCHEMAS, read_table, table_path
 from civic_metrics.storage import list_names
 
 # Where a table's files land, if not in a folder with the table's own name.
@@ -38,6 +39,8 @@ PARTITION_COLUMNS = {
     "migration_feeds": "feed",
 }
 
+POSITION_COLUMNS = ("seq", "page_id", "file_id")
+
 FOLDER_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "admin_registry": readers.registry_lines,
     "api_pages": readers.api_pages,
@@ -54,21 +57,28 @@ def ingest_landed_files(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
+    delivery: str = "first",
     only: str | None = None,
     headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Convert whatever files have landed in a folder into the raw Parquet tables that the jobs read.
+    """Add whatever files have landed in a folder to the raw Parquet tables that the jobs read.
 
-    A table that exists already is an error, so give each delivery its own output folder. Documents without
-    a readable list are set aside. Returns the number of rows of each table written.
+    The files form one `delivery`, whose records count as later than all before it. A table that has this
+    delivery already is passed over, so a rerun adds nothing twice. Documents without a readable list are set
+    aside. Returns the number of rows that each of the tables now has.
     """
+    if not re.fullmatch(r"[\w.-]+", delivery):
+        raise ValueError(f"A delivery's name may hold letters, digits, dots and dashes only: {delivery!r}")
     present = list_names(spark, input_dir)
     tables = [name for name in SCHEMAS if LANDED_NAMES.get(name, name) in present and only in (None, name)]
     if not tables:
         raise FileNotFoundError(f"No files for {only or 'any raw table'} have landed in {input_dir}.")
 
     def convert(name: str) -> DataFrame:
-        _write_table(OutputFolder(spark, output_dir), name, _read_landed(spark, input_dir, name, headers))
+        target = f"{table_path(output_dir, name)}/{DELIVERY}={delivery}"
+        if "_SUCCESS" not in list_names(spark, target):
+            rows = _after_earlier_deliveries(_read_landed(spark, input_dir, name, headers), output_dir, name)
+            _write_delivery(OutputFolder(spark, output_dir), name, rows, target)
         return read_table(spark, output_dir, name).agg(F.lit(name).alias("table"), F.count("*").alias("rows"))
 
     return union_all(run_together(spark, {name: partial(convert, name) for name in tables}).values())
@@ -83,9 +93,18 @@ def _read_landed(spark: SparkSession, input_dir: str, name: str, headers: Mappin
     return read_delimited(spark, f"{input_dir}/{LANDED_NAMES[name]}", SCHEMAS[name], separator, headers)
 
 
-def _write_table(output: OutputFolder, name: str, rows: DataFrame) -> None:
+def _after_earlier_deliveries(rows: DataFrame, raw_dir: str, name: str) -> DataFrame:
+    """Shift the positions of `rows`, if their table has any, beyond those that it holds already."""
+    spark, position = rows.sparkSession, DataType.fromDDL(SCHEMAS[name]).names[0]
+    if position not in POSITION_COLUMNS or not list_names(spark, table_path(raw_dir, name)):
+        return rows
+    highest = read_table(spark, raw_dir, name).agg(F.max(position)).first()[0]
+    return rows.withColumn(position, F.col(position) + (highest or 0))
+
+
+def _write_delivery(output: OutputFolder, name: str, rows: DataFrame, target: str) -> None:
     def write(table: DataFrame) -> None:
-        table.write.parquet(table_path(output.root, name), partitionBy=PARTITION_COLUMNS.get(name))
+        table.write.parquet(target, partitionBy=PARTITION_COLUMNS.get(name))
 
     # The cast also renames nested fields from the upstream spelling to the table's.
     columns = [F.col(field.name).cast(field.dataType) for field in DataType.fromDDL(SCHEMAS[name])]

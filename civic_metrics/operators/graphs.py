@@ -1,6 +1,6 @@
 """Graph algorithms as iterated joins.
 
-Each step is written to the shared folder, so plans stay short and a lost executor costs one step at most.
+Progress is written to the shared folder as it is made, so plans stay short and a lost executor costs little.
 """
 
 from __future__ import annotations

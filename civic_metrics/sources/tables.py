@@ -57,6 +57,9 @@ SCHEMAS = {
     """,
 }
 
+# A table may keep each delivery in a partition of this name, which is not one of its columns.
+DELIVERY = "delivery"
+
 # Tables of unparsed documents, by their unique column. They pack a lot of parsing into few bytes.
 DOCUMENT_IDS = {"api_pages": "page_id", "migration_feeds": "seq", "onboarding_files": "file_id"}
 
@@ -73,7 +76,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of a raw table. Documents that lie in too few files to keep every core busy are spread first."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)).drop(DELIVERY)
     if name not in DOCUMENT_IDS:
         return rows
     cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
@@ -89,4 +92,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(folder, name)
     # A stream cannot be given a single file, but braces make a pattern that fits just that file.
-    return reader.parquet(path if is_folder(spark, path) else table_path(folder, "{" + name + "}"))
+    return reader.parquet(path if is_folder(spark, path) else table_path(folder, "{" + name + "}")).drop(DELIVERY)

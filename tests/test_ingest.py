@@ -12,6 +12,7 @@ from civic_metrics.ingest.jobs import ingest_landed_files
 from civic_metrics.plans.code_hosting.queries import code_hosting_daily_job
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import read_table
+from civic_metrics.streaming.migration import stream_stages
 from civic_metrics.streaming.queries import stream_daily_activity
 from tests.support.tables import assert_same_rows, write_files
 
@@ -114,8 +115,18 @@ def test_a_page_without_a_list_is_set_aside(spark, raw_dir):
     assert_same_rows(rejects, [("commit/kit/3.json", '{"message":"rate limit"}')])
 
 
-def test_existing_tables_and_missing_files_are_refused(spark, landed_dir, raw_dir):
-    with pytest.raises(Exception, match="already exists"):
-        ingest_landed_files(spark, landed_dir, raw_dir, only="admin_registry")
+def test_a_folder_without_the_table_is_refused(spark, landed_dir, raw_dir):
     with pytest.raises(FileNotFoundError):
         ingest_landed_files(spark, landed_dir, raw_dir, only="card_rollout")
+
+
+def test_later_deliveries_correct_earlier_ones_and_reach_a_stream_once(spark, tmp_path, output_dir):
+    def ingest_and_stream(day: str, *populations: int) -> list:
+        cells = (f"<CODICEISTAT>001</CODICEISTAT><NUMEROABITANTI>{count}</NUMEROABITANTI>" for count in populations)
+        files = {"migration_feeds/trial/feed.xml": "".join(f"<ROW>{row}</ROW>" for row in cells)}
+        ingest_landed_files(spark, write_files(tmp_path / day, files), f"{tmp_path}/raw", delivery=day)
+        return stream_stages(spark, f"{tmp_path}/raw", output_dir).select("abitanti", "records").collect()
+
+    assert ingest_and_stream("2022-06-30", 10, 20, 30) == [(30, 3)]
+    assert ingest_and_stream("2022-07-01", 5) == [(5, 4)]
+    assert ingest_and_stream("2022-07-01", 5) == [(5, 4)]
