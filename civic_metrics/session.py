@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     # Joins on uneven keys count on adaptive execution to split their oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Without this, a small cached aggregate keeps every shuffle partition and is published as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # No result depends on the session's zone; UTC only keeps logs in step with the data.
     "spark.sql.session.timeZone": "UTC",
     # Open days and sessions are kept on the executors' disks, so their number is not limited by the heap.

@@ -26,6 +26,8 @@ def read_text_cells(spark: SparkSession, path: str, separator: str = ",") -> Dat
         header=True,
         enforceSchema=False,
         escape='"',
+        # Left unset, this is NUL, which would then vanish from quoted cells.
+        charToEscapeQuoteEscaping='"',
         nullValue=_NO_NULL_MARKER,
         multiLine=not _splits_at_lines(spark, path),
     )
