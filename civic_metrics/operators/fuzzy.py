@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civic_metrics.operators.columns import compute_once
+from civic_metrics.operators.joins import lookup
+
 # Texts up to this length get one gap per character. Longer ones get wider gaps, which keeps the work
 # linear in their length and still finds every match.
-MAX_GAPS = 64
+MAX_GAPS = 256
 
 
 def one_edit_pairs(
@@ -22,8 +25,8 @@ def one_edit_pairs(
 ) -> DataFrame:
     """Every pair of a typed and a known text that one insertion, deletion or replacement makes equal.
 
-    With `swaps`, exchanging two neighbouring characters counts as one edit too. Pass each text once; the
-    result has the `within` columns and the two texts.
+    With `swaps`, exchanging two neighbouring characters counts as one edit too. The result has the columns of
+    both tables, which may share only those in `within`. Texts should not repeat much.
 
     Two such texts agree on everything before and after the edit. Each text is therefore keyed once per
     position by what surrounds that position, and only texts with a common key, and equal `within` columns,
@@ -33,18 +36,30 @@ def one_edit_pairs(
     nearby_lengths = F.explode(F.sequence(F.greatest(typed_length - 1, F.lit(0)), typed_length + 1))
     probes = _gap_keys(typed, typed_text, nearby_lengths, within, overlap=int(swaps))
     entries = _gap_keys(known, known_text, F.length(known_text), within, overlap=int(swaps))
-    is_match = F.levenshtein(typed_text, known_text, 1) == 1
-    if swaps:
-        is_match |= _differ_by_a_swap(F.col(typed_text), F.col(known_text))
-    return probes.join(entries, ["_key", *within]).where(is_match).drop("_key").distinct()
+    # Each text has many keys, so only its hash travels with them, and the rows are fetched for the few that meet.
+    candidates = probes.join(entries, ["_key", *within]).drop("_key").distinct()
+    for rows, text in ((typed, typed_text), (known, known_text)):
+        identified = rows.withColumn(f"_{text}", F.xxhash64(text))
+        candidates = lookup(candidates, identified, [f"_{text}", *within], "inner").drop(f"_{text}")
+    checked = compute_once(candidates, _place=_first_difference(typed_text, known_text))
+    return checked.where(_is_one_edit(typed_text, known_text, F.col("_place"), swaps)).drop("_place")
+
+
+def _first_difference(left: str, right: str) -> Column:
+    """The first position, from 1, at which two texts differ; null if they are equal."""
+    agrees = F.zip_with(F.split(left, ""), F.split(right, ""), lambda one, other: one.eqNullSafe(other))
+    return F.nullif(F.array_position(agrees, False), F.lit(0)).cast("int")
+
 
+def _is_one_edit(left: str, right: str, place: Column, swaps: bool) -> Column:
+    """Whether one edit at `place` makes the texts equal. Spark's levenshtein is quadratic even with a threshold."""
 
-def _differ_by_a_swap(left: Column, right: Column) -> Column:
-    def differs(place: Column) -> Column:
-        return F.substring(left, place, 1) != F.substring(right, place, 1)
+    def rest(text: str, skipped: int) -> Column:
+        return F.substr(text, place + skipped)
 
-    first = F.get(F.filter(F.sequence(F.lit(1), F.length(left)), differs), 0)
-    return F.overlay(left, F.reverse(F.substring(left, first, 2)), first) == right
+    edited = (rest(left, 1) == rest(right, 1)) | (rest(left, 0) == rest(right, 1)) | (rest(left, 1) == rest(right, 0))
+    swapped = F.concat(F.reverse(F.substring(left, place, 2)), rest(left, 2)) == rest(right, 0)
+    return edited | swapped if swaps else edited
 
 
 def _gap_keys(rows: DataFrame, text: str, known_length: Column, within: Sequence[str], overlap: int) -> DataFrame:
@@ -54,7 +69,8 @@ def _gap_keys(rows: DataFrame, text: str, known_length: Column, within: Sequence
     head = F.left(text, F.floor(gap * length / gaps).cast("int"))
     tail = F.right(text, (length - F.floor((gap + 1) * length / gaps) - overlap).cast("int"))
     return (
-        rows.withColumn("_length", known_length)
+        rows.withColumn(f"_{text}", F.xxhash64(text))
+        .withColumn("_length", known_length)
         .withColumn("_gap", F.explode(F.sequence(F.lit(0), gaps - 1)))
-        .select(F.xxhash64(length, gap, head, tail).alias("_key"), *within, text)
+        .select(F.xxhash64(length, gap, head, tail).alias("_key"), *within, f"_{text}")
     )

@@ -70,9 +70,8 @@ def match_reuser_names(catalogue: DataFrame, registry: DataFrame) -> DataFrame:
 
     exact = looked_up.where(F.col("cod_amm").isNotNull()).withColumn("edits", F.lit(0))
     unmatched = looked_up.where(F.col("cod_amm").isNull()).select("name", "mentions")
-    pairs = one_edit_pairs(unmatched, known, "name", "known_name")
     nearest = (
-        lookup(pairs, known, ["known_name"], "inner")
+        one_edit_pairs(unmatched, known, "name", "known_name")
         .groupBy("name")
         .agg(F.min("cod_amm").alias("cod_amm"), F.sum("candidates").alias("candidates"), F.lit(1).alias("edits"))
     )

@@ -125,9 +125,7 @@ def _best_hits(names: DataFrame, entries: DataFrame) -> DataFrame:
 
     unmatched = searches.where(F.length("name") >= MIN_LOOSE_LENGTH).join(same, ["name", "province"], "left_anti")
     unmatched = materialize(unmatched, "unmatched-places")
-    typed = unmatched.select("name", "scope").distinct()
-    pairs = one_edit_pairs(typed, entries, "name", "known_name", within=["scope"], swaps=True)
-    misspelt = lookup(unmatched, lookup(pairs, entries, ["known_name", "scope"]), ["name", "scope"], "inner")
+    misspelt = one_edit_pairs(unmatched, entries, "name", "known_name", within=["scope"], swaps=True)
 
     worded = entries.withColumn("word", _main_word("known_name")).dropna(subset="word")
     unambiguous = keep_first(worded, ["word", "scope"], "seq", places=F.count("*")).where(F.col("places") == 1)

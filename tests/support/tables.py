@@ -46,7 +46,8 @@ def raw_rows(folder: str, name: str) -> list[dict]:
 
 def run_sql(folder: str, statement: str) -> list[dict]:
     """The rows that DuckDB gives for a statement over the raw tables in `folder`."""
-    with duckdb.connect() as database:
+    # A statement that outgrows its memory should fail, not spill into the working directory.
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
         for path in Path(folder).glob("*.parquet"):
             database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(statement)

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from civic_metrics.operators import graphs
+from civic_metrics.operators import fuzzy, graphs
 from civic_metrics.operators.fuzzy import one_edit_pairs
 from civic_metrics.plans.catalogue.queries import reuse_influence_rank, reuser_name_matching
 from civic_metrics.plans.code_hosting.queries import contributor_alias_groups, contributor_people_by_month
@@ -83,7 +83,8 @@ def test_people_by_month(spark, any_dir):
 
 
 @pytest.mark.parametrize("swaps", [False, True])
-def test_one_edit_pairs_misses_nothing(spark, swaps):
+def test_one_edit_pairs_misses_nothing(spark, monkeypatch, swaps):
+    monkeypatch.setattr(fuzzy, "MAX_GAPS", 64)
     short = ["".join(letters) for size in range(5) for letters in product("aè\N{GRINNING FACE}", repeat=size)]
     base = "".join(Random(2).choices("abc", k=300))
     edits = product((0, 4, 5, 150, 299, 300), ("", "x"), (0, 1))
@@ -97,6 +98,13 @@ def test_one_edit_pairs_misses_nothing(spark, swaps):
     assert_same_rows(found, expected)
 
 
+def test_one_edit_pairs_reads_very_long_texts_to_their_end(spark):
+    stem = "".join(Random(2).choices("abè", k=200_000))
+    typed = spark.createDataFrame([stem + "yx", stem + "xyz", stem + "zz"], "STRING").toDF("typed")
+    found = one_edit_pairs(typed, spark.createDataFrame([stem + "xy"], "STRING"), "typed", "value", swaps=True)
+    assert {row.typed.removeprefix(stem) for row in found.collect()} == {"yx", "xyz"}
+
+
 def test_reuser_name_matching(spark, any_dir):
     def tidy(name: str | None) -> str:
         return re.sub(" +", " ", (name or "").lower()).strip(" ")
