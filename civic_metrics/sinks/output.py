@@ -49,9 +49,11 @@ class OutputFolder:
         return {name: table for name, table in tables.items() if table.exists()}
 
     def register_views(self) -> None:
-        """Let SQL in this session, such as a dashboard's, read the published tables by name."""
+        """Let SQL in this session, such as a dashboard's, read the tables and the streams' results by name."""
         for name, table in self.published_tables().items():
             table.read().createOrReplaceTempView(f"`{name}`")
+        for name in list_names(self.spark, f"{self.root}/streams"):
+            self.spark.read.parquet(self.stream_path(name)).createOrReplaceTempView(f"`{name}`")
 
     def unused_paths(self) -> list[str]:
         """The old versions and stopped writes of all tables here, for a retention policy to remove."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions.dates import to_wall_clock
 from civic_metrics.sources.file_order import with_file_order
+from civic_metrics.storage import uri_path
 
 Expand = Callable[[DataFrame], DataFrame]
 
@@ -29,7 +30,8 @@ def read_text_pieces(
     `expand` turns pieces into records before they are numbered.
     """
     scan = spark.read.text(folder, wholetext=whole_files, lineSep=separator, recursiveFileLookup=True)
-    below_folder = F.substring_index("_metadata.file_path", f"/{folder.rstrip('/').rsplit('/', 1)[-1]}/", -1)
+    uri, root = F.col("_metadata.file_path"), f"{uri_path(spark, folder)}/"
+    below_folder = F.substr(uri, F.instr(uri, root) + len(root))
     # Spark gives paths as URIs, in which a plus sign stands for itself.
     file = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
     described = {

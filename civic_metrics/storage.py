@@ -35,6 +35,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """`path`, absolute and escaped, as it follows the scheme and host in Spark's file metadata."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
 def total_bytes(spark: SparkSession, file_uris: Iterable[str]) -> int:
     """The combined size of some files, named as `DataFrame.inputFiles` names them."""
     files = (_locate(spark, unquote(uri)) for uri in file_uris)

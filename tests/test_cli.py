@@ -43,6 +43,11 @@ def test_a_job_and_a_query_publish_tables_that_sql_can_read(spark, sample_dir, o
     assert run(spark, "unused", output_dir).count() == 2
 
 
+def test_sql_reads_what_a_stream_has_written(spark, any_dir, output_dir):
+    closed = run(spark, "stream-activity", any_dir, output_dir, "--complete-until", "2022-07-01T03:30:00Z")
+    assert as_tuples(run(spark, "sql", output_dir, "SELECT * FROM daily_activity")) == as_tuples(closed)
+
+
 def test_a_published_table_is_copied_to_another_data_source(spark, sample_dir, output_dir, tmp_path):
     published = run(spark, "skills", sample_dir, output_dir)
     run(spark, "copy", output_dir, "digital_skills", "orc", "--options", f"path={tmp_path}/copy")

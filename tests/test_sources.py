@@ -47,8 +47,9 @@ def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkey
 
 
 def test_positions_follow_file_names_and_lines_across_splits(spark, tmp_path):
-    lines = {"a b+c/1.txt": range(3), "a b+c/2.txt": range(3, 2000), "z/è.txt": range(2000, 2100)}
-    path = write_files(tmp_path, {name: "".join(f"{n}\n" for n in numbers) for name, numbers in lines.items()})
+    lines = {"a b+c/1.txt": range(3), "a b+c/2.txt": range(3, 2000), "z è/1.txt": range(2000, 2100)}
+    files = {name: "".join(f"{number}\n" for number in numbers) for name, numbers in lines.items()}
+    path = write_files(tmp_path / "z è", files)
     with temporary_settings(spark, SMALL_SPLITS):
         rows = sorted(read_text_pieces(spark, path).select("seq", "text", "file").collect())
     assert len({row.seq for row in rows}) == len(rows)
