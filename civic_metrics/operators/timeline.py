@@ -32,7 +32,7 @@ def stamp_latest_day(daily: DataFrame, name: str, snapshot: Column) -> DataFrame
 
 
 def first_and_last_seen(events: DataFrame, entity: str) -> DataFrame:
-    """Per `day` with an event: how many entities are `first_seen` and how many `last_seen` on it."""
+    """Per `day` with an event: how many entities, which must not be null, are `first_seen` and `last_seen` on it."""
     # One scan gives both each entity's span and the list of days, which must appear even with zeros.
     spans = (
         events.select(entity, "day", F.col("day").alias("_seen"))

@@ -143,6 +143,13 @@ def test_scratch_space_lies_in_the_configured_folder_and_is_required_on_a_cluste
         shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(local) == shared_folder(local) == chosen[1]
+
+
 def test_intermediate_tables_last_until_their_block_ends(spark, rows):
     shared = Path(shared_folder(spark))
     with intermediate_tables(spark, "short-lived") as save:
