@@ -11,7 +11,7 @@ from civic_metrics.functions.dates import LAST_WEEK
 from civic_metrics.functions.numbers import clamp, or_zero
 from civic_metrics.plans.identity.weekly import official_counts
 
-YEAR_WEEKS = 52
+YEAR_WEEKS, QUARTER_WEEKS = 52, 13
 
 # The seasonal wave is read from this many of the latest weeks.
 SEASON_WEEKS = 3 * YEAR_WEEKS
@@ -44,37 +44,65 @@ def _phase() -> Column:
 
 
 def _fit(history: DataFrame) -> DataFrame:
-    """One row of parameters per provider. Growth compares whole years, so the season cannot distort it."""
-
-    def year_mean(name: str, years_back: int) -> Column:
-        return F.avg(F.when(F.floor((F.col("age") - 1) / YEAR_WEEKS) == years_back, F.col(name)))
+    """One row of parameters per provider.
 
+    A week's `swing` is how far it lies from the mean of the year around it. Their wave gives the season, and
+    their median the `typical` week, which a few very busy ones put below the mean.
+    """
     surrounding = Window.partitionBy("provider").orderBy("age").rowsBetween(-YEAR_WEEKS // 2, YEAR_WEEKS // 2)
     is_centred = F.count("*").over(surrounding) > YEAR_WEEKS
     swing = F.when(is_centred, F.try_divide("issued", F.avg("issued").over(surrounding)) - 1)
     recent = history.withColumn("swing", swing).where(F.col("age") <= SEASON_WEEKS)
-    growth = F.try_divide(
-        year_mean("issued", 0) - year_mean("issued", 1), year_mean("time", 0) - year_mean("time", 1)
-    )
+
+    cosine, sine = (2 * F.avg(F.col("swing") * wave(_phase())) for wave in (F.cos, F.sin))
+    season_weight = _beyond_chance(cosine**2 + sine**2, 4 * F.var_samp("swing") / F.nullif(F.count("swing"), F.lit(0)))
     return recent.groupBy("provider").agg(
-        year_mean("issued", 0).alias("level"),
-        year_mean("time", 0).alias("level_time"),
-        or_zero(growth).alias("growth"),
-        or_zero(2 * F.avg(F.col("swing") * F.cos(_phase()))).alias("cosine"),
-        or_zero(2 * F.avg(F.col("swing") * F.sin(_phase()))).alias("sine"),
+        F.avg(_latest("issued", YEAR_WEEKS)).alias("level"),
+        F.avg(_latest("time", YEAR_WEEKS)).alias("level_time"),
+        or_zero(_yearly_growth()).alias("growth"),
+        or_zero(F.median("swing")).alias("typical"),
+        or_zero(season_weight * cosine).alias("cosine"),
+        or_zero(season_weight * sine).alias("sine"),
     )
 
 
+def _latest(name: str, weeks: int, years_back: int = 0) -> Column:
+    """The column in the latest weeks, or in the same weeks some years earlier; null in all others."""
+    return F.when((F.col("age") - years_back * YEAR_WEEKS).between(1, weeks), F.col(name))
+
+
+def _yearly_growth() -> Column:
+    """Aggregate: the last year's gain on the year before, as far as it lasted into the latest quarter.
+
+    Comparing equal weeks keeps the season out, and a one-off step, such as a new law, is not carried forward.
+    """
+    whole_year, quarter = (
+        F.avg(_latest("issued", weeks)) - F.avg(_latest("issued", weeks, years_back=1))
+        for weeks in (YEAR_WEEKS, QUARTER_WEEKS)
+    )
+    variance = sum(F.var_samp(_latest("issued", YEAR_WEEKS, years_back)) for years_back in (0, 1)) / YEAR_WEEKS
+    return whole_year * clamp(F.try_divide(quarter, whole_year), 0.0, 1.0) * _beyond_chance(whole_year**2, variance)
+
+
+def _beyond_chance(squared_estimate: Column, variance: Column) -> Column:
+    """A weight that is 0 for an estimate that noise alone could give, and nears 1 for a clear one."""
+    return clamp(1 - 2 * F.try_divide(variance, squared_estimate), 0.0, 1.0)
+
+
 def _departure() -> Column:
-    """How far growth and season move a week away from the level."""
+    """How far the model moves a week away from the level."""
     trend = F.col("level") + F.col("growth") * (F.col("time") - F.col("level_time"))
-    season = 1 + F.col("cosine") * F.cos(_phase()) + F.col("sine") * F.sin(_phase())
-    return trend * season - F.col("level")
+    season = F.col("cosine") * F.cos(_phase()) + F.col("sine") * F.sin(_phase())
+    return trend * (1 + F.col("typical") + season) - F.col("level")
 
 
 def _backtested_trust(history: DataFrame) -> DataFrame:
-    """Per provider, the share of the model's departure, from 0 to 1, that best fitted the latest weeks."""
+    """Per provider, the share of the model's departure that best fitted the latest weeks, less its standard error."""
     earlier = history.withColumn("age", F.col("age") - BACKTEST_WEEKS).where(F.col("age") > 0)
     latest = history.where(F.col("age") <= BACKTEST_WEEKS).join(_fit(earlier), "provider")
-    fit = F.try_divide(F.sum(_departure() * (F.col("issued") - F.col("level"))), F.sum(_departure() ** 2))
-    return latest.groupBy("provider").agg(clamp(fit, 0.0, 1.0).alias("trust"))
+    modelled, observed = F.col("modelled"), F.col("issued") - F.col("level")
+    size = F.sum(modelled**2)
+    share = F.try_divide(F.sum(modelled * observed), size)
+    error = F.try_divide(F.stddev_pop(observed - modelled), F.sqrt(size))
+    by_provider = latest.withColumn("modelled", _departure()).groupBy("provider")
+    return by_provider.agg(clamp(share - error, 0.0, 1.0).alias("trust"))

@@ -56,6 +56,16 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, sample_dir):
     assert sum(abs(r.predicted - r.actual) for r in rows) < sum(abs(level[r.provider] - r.actual) for r in rows)
 
 
+def test_forecast_carries_steady_growth_forward_but_not_a_single_step(spark):
+    weeks = [(year, week, year + week / 54) for year in range(2017, 2023) for week in range(54)]
+    lines = [
+        {"series": "overall", "year": year, "week": week, "idp_1": seq * 10, "idp_2": 200 if time > 2020.7 else 100}
+        for seq, (year, week, time) in enumerate(weeks)
+    ]
+    rows = forecast_issuance(spark.createDataFrame(lines, SCHEMAS["issuance_weekly"]), 2022).collect()
+    assert [row.predicted for row in rows] == pytest.approx([row.actual for row in rows], rel=0.03)
+
+
 def test_forecast_does_not_look_at_the_weeks_it_predicts(spark, sample_dir):
     weekly = read_table(spark, sample_dir, "issuance_weekly")
     altered = weekly.withColumn("idp_1", F.when(F.col("year") >= 2022, 0).otherwise(F.col("idp_1")))
