@@ -26,7 +26,7 @@ def one_edit_pairs(
     """Every pair of a typed and a known text that one insertion, deletion or replacement makes equal.
 
     With `swaps`, exchanging two neighbouring characters counts as one edit too. The result has the columns of
-    both tables, which may share only those in `within`. Texts should not repeat much.
+    both tables, which may share only those in `within`. A typed text may repeat; a known one should not.
 
     Two such texts agree on everything before and after the edit. Each text is therefore keyed once per
     position by what surrounds that position, and only texts with a common key, and equal `within` columns,
@@ -34,8 +34,8 @@ def one_edit_pairs(
     """
     typed_length = F.length(typed_text)
     nearby_lengths = F.explode(F.sequence(F.greatest(typed_length - 1, F.lit(0)), typed_length + 1))
-    probes = _gap_keys(typed, typed_text, nearby_lengths, within, overlap=int(swaps))
-    entries = _gap_keys(known, known_text, F.length(known_text), within, overlap=int(swaps))
+    probes = _gap_keys(typed.select(typed_text, *within).distinct(), typed_text, nearby_lengths, within, int(swaps))
+    entries = _gap_keys(known, known_text, F.length(known_text), within, int(swaps))
     # Each text has many keys, so only its hash travels with them, and the rows are fetched for the few that meet.
     candidates = probes.join(entries, ["_key", *within]).drop("_key").distinct()
     for rows, text in ((typed, typed_text), (known, known_text)):

@@ -50,28 +50,35 @@ def geocode(mentions: DataFrame, geo_lookup: DataFrame) -> DataFrame:
     name was found for a later mention only, such as a former name, or 'not_found'.
     """
     entries = materialize(_gazetteer_entries(geo_lookup), "gazetteer")
-    spellings = _with_words(mentions, "nome").select(
-        *mentions.columns, _unify_saints("words").alias("name"), plain_words("provincia").alias("province")
-    )
-    spellings = materialize(keep_first(spellings, ["codice_istat", "name", "province"], "order"), "spellings")
-    names = lookup(spellings.select("name", "province").distinct(), _provinces(entries), ["province"])
-    candidates = lookup(spellings, _best_hits(materialize(names, "place-names"), entries), ["name", "province"])
-
-    best = candidates.groupBy("codice_istat").agg(
-        F.min(F.struct("order", "nome", "provincia")).alias("main"),
-        F.min(F.when(F.col("hit").isNotNull(), F.struct("hit.rank", "order", "hit"))).alias("best"),
-    )
-    under_other_name = (F.col("best.rank") == 0) & (F.col("best.order") != F.col("main.order"))
-    method = F.when(under_other_name, "other_name").otherwise(F.get(F.lit(list(METHODS)), "best.rank"))
+    spellings = materialize(lookup(_spellings(mentions), _provinces(entries), ["province"]), "spellings")
+    searches = spellings.withColumn("scope", F.explode(F.array_distinct(F.array("province", F.lit("")))))
+
+    equal = lookup(searches, entries.withColumnRenamed("known_name", "name"), ["name", "scope"], "inner")
+    same = materialize(_hits("same_name", equal), "same-names")
+    unmatched = searches.where(F.length("name") >= MIN_LOOSE_LENGTH).join(same, "codice_istat", "left_anti")
+    hits = [same, *_loose_hits(materialize(unmatched, "unmatched-places"), entries), _centre_hits(spellings)]
+
+    names = spellings.select("codice_istat", F.struct("order", "nome", "provincia").alias("main"))
+    best = union_all([names, *hits]).groupBy("codice_istat").agg(F.min("main").alias("main"), F.min("hit").alias("hit"))
+    under_other_name = (F.col("hit.rank") == 0) & (F.col("hit.order") != F.col("main.order"))
+    method = F.when(under_other_name, "other_name").otherwise(F.get(F.lit(list(METHODS)), "hit.rank"))
     return best.select(
         "codice_istat",
         "main.nome",
         "main.provincia",
         F.coalesce(method, F.lit("not_found")).alias("method"),
-        F.col("best.hit.address").alias("matched_address"),
-        "best.hit.lat",
-        "best.hit.lon",
+        F.col("hit.address").alias("matched_address"),
+        "hit.lat",
+        "hit.lon",
+    )
+
+
+def _spellings(mentions: DataFrame) -> DataFrame:
+    """Each municipality's first mention per comparable `name` and `province`."""
+    comparable = _with_words(mentions, "nome").select(
+        *mentions.columns, _unify_saints("words").alias("name"), plain_words("provincia").alias("province")
     )
+    return keep_first(comparable, ["codice_istat", "name", "province"], "order")
 
 
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
@@ -117,25 +124,19 @@ def _provinces(entries: DataFrame) -> DataFrame:
     return placed.agg(lat.alias("centre_lat"), lon.alias("centre_lon"), reach.alias("reach"))
 
 
-def _best_hits(names: DataFrame, entries: DataFrame) -> DataFrame:
-    """The most certain `hit` per name and province. Only names without an equal one are matched loosely."""
-    searches = names.withColumn("scope", F.explode(F.array_distinct(F.array("province", F.lit("")))))
-    equal = searches.join(entries.withColumnRenamed("known_name", "name"), ["name", "scope"])
-    same = _hits("same_name", equal)
-
-    unmatched = searches.where(F.length("name") >= MIN_LOOSE_LENGTH).join(same, ["name", "province"], "left_anti")
-    unmatched = materialize(unmatched, "unmatched-places")
-    misspelt = one_edit_pairs(unmatched, entries, "name", "known_name", within=["scope"], swaps=True)
-
-    worded = entries.withColumn("word", _main_word("known_name")).dropna(subset="word")
+def _loose_hits(searches: DataFrame, entries: DataFrame) -> list[DataFrame]:
+    """Entries one typing error away, and those that alone in their scope have the same main word."""
+    misspelt = one_edit_pairs(searches, entries, "name", "known_name", within=["scope"], swaps=True)
+    worded = compute_once(entries, word=_main_word("known_name")).dropna(subset="word")
     unambiguous = keep_first(worded, ["word", "scope"], "seq", places=F.count("*")).where(F.col("places") == 1)
-    renamed = lookup(unmatched.withColumn("word", _main_word("name")), unambiguous, ["word", "scope"], "inner")
+    renamed = lookup(compute_once(searches, word=_main_word("name")), unambiguous, ["word", "scope"], "inner")
+    return [_hits("typing_error", misspelt), _hits("main_word", renamed)]
 
-    centre = {"lat": F.col("centre_lat"), "lon": F.col("centre_lon"), "address": F.lit(None), "seq": F.lit(0)}
-    centres = names.dropna(subset="reach").withColumns({**centre, "scope": F.col("province")})
 
-    hits = [same, _hits("typing_error", misspelt), _hits("main_word", renamed), _hits("province_centre", centres)]
-    return union_all(hits).groupBy("name", "province").agg(F.min("hit").alias("hit"))
+def _centre_hits(spellings: DataFrame) -> DataFrame:
+    centre = {"lat": F.col("centre_lat"), "lon": F.col("centre_lon"), "scope": F.col("province")}
+    no_entry = {"address": F.lit(None).cast("string"), "seq": F.lit(None).cast("long")}
+    return _hits("province_centre", spellings.dropna(subset="reach").withColumns(centre | no_entry))
 
 
 def _hits(method: str, matches: DataFrame) -> DataFrame:
@@ -145,5 +146,5 @@ def _hits(method: str, matches: DataFrame) -> DataFrame:
     # Where the province is unknown, only the very same name is evidence enough.
     plausible = ~elsewhere | F.coalesce(within_reach, F.lit(method == "same_name"))
     rank = F.lit(METHODS.index(method)).alias("rank")
-    hit = F.struct(rank, elsewhere.alias("elsewhere"), "seq", "address", "lat", "lon")
-    return matches.where(plausible).select("name", "province", hit.alias("hit"))
+    hit = F.struct(rank, "order", elsewhere.alias("elsewhere"), "seq", "address", "lat", "lon")
+    return matches.where(plausible).select("codice_istat", hit.alias("hit"))
