@@ -38,6 +38,10 @@ class OutputFolder:
         """The table `name`, which is kept current by key."""
         return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
 
+    def state_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
+        """What a stream must remember, such as mail addresses, kept apart from the tables that dashboards read."""
+        return KeyedTable(self.spark, f"{self.root}/state/{name}", schema, keys)
+
     def read(self, name: str) -> DataFrame:
         """The current rows of the published table `name`, plain or keyed."""
         return open_table(self.spark, self.table(name).path).read()
@@ -57,7 +61,7 @@ class OutputFolder:
 
     def unused_paths(self) -> list[str]:
         """The old versions and stopped writes of all tables here, for a retention policy to remove."""
-        areas = (f"{self.root}/tables", f"{self.root}/quarantine")
+        areas = [f"{self.root}/{area}" for area in ("tables", "state", "quarantine")]
         tables = [StoredTable(self.spark, f"{area}/{name}") for area in areas for name in list_names(self.spark, area)]
         return [path for table in tables for path in table.unused_paths()]
 

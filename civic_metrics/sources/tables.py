@@ -5,9 +5,11 @@ Timestamps carry no zone and mean UTC. `seq` is a record's unique position in it
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
-from civic_metrics.storage import is_folder, total_bytes
+from civic_metrics.storage import file_sizes, is_folder
 
 SCHEMAS = {
     "admin_registry": "seq BIGINT, raw_line STRING",
@@ -75,21 +77,26 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All rows of a raw table. Documents that lie in too few files to keep every core busy are spread first."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)).drop(DELIVERY)
-    if name not in DOCUMENT_IDS:
-        return rows
-    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if len(files) < cores and SPREAD_MIN_BYTES < total_bytes(spark, files) < cores * SPREAD_MAX_BYTES_PER_CORE:
-        return rows.repartition(cores, DOCUMENT_IDS[name])
-    return rows
+    """All rows of a raw table."""
+    path = table_path(folder, name)
+    return _spread(spark.read.schema(SCHEMAS[name]).parquet(path).drop(DELIVERY), name, path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a raw table as a stream, oldest first, optionally a few per micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader, path = spark.readStream.schema(SCHEMAS[name]), table_path(folder, name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(folder, name)
     # A stream cannot be given a single file, but braces make a pattern that fits just that file.
-    return reader.parquet(path if is_folder(spark, path) else table_path(folder, "{" + name + "}")).drop(DELIVERY)
+    rows = reader.parquet(path if is_folder(spark, path) else table_path(folder, "{" + name + "}"))
+    return _spread(rows.drop(DELIVERY), name, path)
+
+
+def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """Shuffle documents that lie in too few files to keep every core parsing. A large table is left as it is."""
+    if name not in DOCUMENT_IDS:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(file_sizes(rows.sparkSession, path), cores))
+    is_packed = len(sizes) < cores and SPREAD_MIN_BYTES < sum(sizes) < cores * SPREAD_MAX_BYTES_PER_CORE
+    return rows.repartition(cores, DOCUMENT_IDS[name]) if is_packed else rows

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +40,12 @@ def uri_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getRawPath()
 
 
-def total_bytes(spark: SparkSession, file_uris: Iterable[str]) -> int:
-    """The combined size of some files, named as `DataFrame.inputFiles` names them."""
-    files = (_locate(spark, unquote(uri)) for uri in file_uris)
-    return sum(file_system.getFileStatus(location).getLen() for file_system, location in files)
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The sizes in bytes of the files at or below `path`. They are listed only as far as they are asked for."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        yield files.next().getLen()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

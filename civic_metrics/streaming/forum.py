@@ -21,7 +21,7 @@ def stream_engagement(
     Pages may arrive in any order, and malformed ones are passed over. Returns the daily totals.
     """
     output = OutputFolder(spark, output_dir)
-    posts = output.keyed_table("live_posts", forum.POSTS_SCHEMA, ["post_id"])
+    posts = output.state_table("seen_posts", forum.POSTS_SCHEMA, ["post_id"])
     totals = output.table("live_engagement", TOTALS_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -23,7 +23,7 @@ def stream_signups(
     The addresses seen are kept in a stored table and not in the stream's state, since none ever expires.
     """
     output = OutputFolder(spark, output_dir)
-    addresses = output.keyed_table("live_addresses", ADDRESSES_SCHEMA, ["address"])
+    addresses = output.state_table("seen_addresses", ADDRESSES_SCHEMA, ["address"])
     totals = output.table("live_signups", TOTALS_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
