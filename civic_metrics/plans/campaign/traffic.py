@@ -89,8 +89,8 @@ def _country_users(country: str | None = None) -> Column:
     """The users that a country report gives for one country or for all. A row must have exactly two cells."""
 
     def users(row: Column) -> Column:
-        counts = F.array_size(row) == 2
-        return F.when(counts & (F.get(row, 0) == country) if country else counts, whole_number_or_zero(F.get(row, 1)))
+        is_wanted = F.get(row, 0) == country if country else F.lit(True)
+        return F.when((F.array_size(row) == 2) & is_wanted, whole_number_or_zero(F.get(row, 1)))
 
     return array_total(F.transform(TRAFFIC_COUNTRIES.records, users))
 
