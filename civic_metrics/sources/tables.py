@@ -79,7 +79,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of a raw table."""
     path = table_path(folder, name)
-    return _spread(spark.read.schema(SCHEMAS[name]).parquet(path).drop(DELIVERY), name, path)
+    return _spread_documents(spark.read.schema(SCHEMAS[name]).parquet(path).drop(DELIVERY), name, path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -89,14 +89,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream cannot be given a single file, but braces make a pattern that fits just that file.
     rows = reader.parquet(path if is_folder(spark, path) else table_path(folder, "{" + name + "}"))
-    return _spread(rows.drop(DELIVERY), name, path)
+    return _spread_documents(rows.drop(DELIVERY), name, path)
 
 
-def _spread(rows: DataFrame, name: str, path: str) -> DataFrame:
+def _spread_documents(rows: DataFrame, name: str, path: str) -> DataFrame:
+    return spread(rows, path, DOCUMENT_IDS[name]) if name in DOCUMENT_IDS else rows
+
+
+def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Shuffle documents that lie in too few files to keep every core parsing. A large table is left as it is."""
-    if name not in DOCUMENT_IDS:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = list(islice(file_sizes(rows.sparkSession, path), cores))
     is_packed = len(sizes) < cores and SPREAD_MIN_BYTES < sum(sizes) < cores * SPREAD_MAX_BYTES_PER_CORE
-    return rows.repartition(cores, DOCUMENT_IDS[name]) if is_packed else rows
+    return rows.repartition(cores, key) if is_packed else rows

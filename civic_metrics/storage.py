@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "CIVIC_METRICS_LOCAL_SCRATCH"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -55,15 +56,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a session on one machine may go without naming one."""
+    """The session's checkpoint folder, or else its warehouse, which all executors reach as well.
+
+    Only for a session that runs in a single process may the environment name another folder in place of the warehouse.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="civic-metrics-"))
-    return context.getCheckpointDir()
+    local = os.environ.get(LOCAL_FOLDER_VARIABLE) if context.master.partition("[")[0] == "local" else None
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or local
+    return (folder or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
