@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.functions.dates import midnight_text
-from civic_metrics.storage import list_names
+from civic_metrics.storage import list_names, rename
 
 # The dashboards' CSV format heads the day `timestamp` and writes it as its first instant.
 DAY_HEADER = "timestamp"
 
+# Beside the datasets, this folder keeps their earlier deliveries and any that were not finished.
+OTHER_DELIVERIES = "_versions"
+
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write UTF-8 text with a header and RFC 4180 quoting, in place of the last delivery. No value changes."""
-    rows.write.csv(
-        path,
-        mode=_save_mode(rows.sparkSession, path, "csv"),
-        sep=separator,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    with _delivering(rows.sparkSession, path, "csv") as staged:
+        rows.write.csv(staged, sep=separator, header=True, escape='"', **untrimmed)
 
 
 def write_metrics_csv(metrics: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -38,13 +38,23 @@ def write_metrics_csv(metrics: DataFrame, path: str, keys: Sequence[str]) -> Non
 def write_json_documents(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, with every key present and dates as ISO 8601 midnights."""
     dates = {name: midnight_text(name, zone="") for name, data_type in rows.dtypes if data_type == "date"}
-    rows.withColumns(dates).write.json(path, mode=_save_mode(rows.sparkSession, path, "json"), ignoreNullFields=False)
+    with _delivering(rows.sparkSession, path, "json") as staged:
+        rows.withColumns(dates).write.json(staged, ignoreNullFields=False)
+
 
+@contextmanager
+def _delivering(spark: SparkSession, path: str, extension: str) -> Iterator[str]:
+    """Yield a new folder that changes places with `path` once it is written, so a failed write changes nothing.
 
-def _save_mode(spark: SparkSession, path: str, extension: str) -> str:
-    """A dataset takes the place of its own earlier delivery and of nothing else, whatever path it is given."""
+    A dataset takes the place of its own earlier delivery, which is kept, and of nothing else.
+    """
     present = list_names(spark, path)
-    own = rf"part-\d+-[0-9a-f-]{{36}}[.-]c\d+\.{extension}|_SUCCESS|_temporary|\..*\.crc"
+    own = rf"part-\d+-[0-9a-f-]{{36}}[.-]c\d+\.{extension}|_SUCCESS|\..*\.crc"
     if foreign := [name for name in present if not re.fullmatch(own, name)]:
         raise FileExistsError(f"{path} holds files that are not an earlier delivery, such as {foreign[0]}.")
-    return "overwrite" if present else "append"
+    parent, name = posixpath.split(path.rstrip("/"))
+    staged, earlier = (posixpath.join(parent, OTHER_DELIVERIES, f"{name}-{uuid.uuid4().hex}") for _ in range(2))
+    yield staged
+    if name in list_names(spark, parent or "."):
+        rename(spark, path, earlier)
+    rename(spark, staged, path)

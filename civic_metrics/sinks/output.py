@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from civic_metrics.execution import cached, run_together
 from civic_metrics.operators.rejects import accepted, rejects
-from civic_metrics.sinks.files import write_metrics_csv
+from civic_metrics.sinks.files import OTHER_DELIVERIES, write_metrics_csv
 from civic_metrics.sinks.tables import PARTIAL, WHOLE, KeyedTable, StoredTable, Version, open_table
 from civic_metrics.storage import list_names
 
@@ -60,10 +60,12 @@ class OutputFolder:
             self.spark.read.parquet(self.stream_path(name)).createOrReplaceTempView(f"`{name}`")
 
     def unused_paths(self) -> list[str]:
-        """The old versions and stopped writes of all tables here, for a retention policy to remove."""
+        """The old versions and stopped writes of all tables and datasets here, for a retention policy to remove."""
         areas = [f"{self.root}/{area}" for area in ("tables", "state", "quarantine")]
-        tables = [StoredTable(self.spark, f"{area}/{name}") for area in areas for name in list_names(self.spark, area)]
-        return [path for table in tables for path in table.unused_paths()]
+        tables = [open_table(self.spark, f"{area}/{name}") for area in areas for name in list_names(self.spark, area)]
+        folders = [f"{self.root}/{area}/{OTHER_DELIVERIES}" for area in ("csv", "exports")]
+        deliveries = [f"{folder}/{name}" for folder in folders for name in list_names(self.spark, folder)]
+        return [path for table in tables for path in table.unused_paths()] + deliveries
 
     def quarantine(self, name: str, schema: StructType | str | None = None) -> StoredTable:
         """The table of rejected input called `name`."""

@@ -8,6 +8,7 @@ renamed or deleted, which suits object stores and lets long reads finish. A tabl
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,28 +16,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civic_metrics.operators.joins import union_all
 from civic_metrics.operators.ordering import keep_last
 from civic_metrics.storage import create_marker, list_names
 
 WHOLE, PARTIAL = "whole", "partial"
-MARKERS, KEYS = "_committed", "_keys"
+MARKERS, KEYS, COLUMNS = "_committed", "_keys", "columns"
+CHANGES, MERGED, PART = "changes", "merged", "key_part"
 
-# A keyed table spread over this many folders is rewritten as one by its next change, to keep reads cheap.
+# A part of a keyed table that is spread over this many folders is rewritten as one by its next change.
 MAX_LIVE_VERSIONS = 20
 
+# The sets of parts that a write changes and rewrites must fit, as bit masks, into the name of its marker.
+MAX_PARTS = 256
+
 
 class Version(NamedTuple):
-    """One write: the whole table, or rows to add to the versions before it."""
+    """One write: the whole table, or rows to add to the versions before it.
+
+    For a keyed table, the bit masks tell which parts it `changed`, and which of those it also `rewrote`.
+    """
 
     number: int
     extent: str
     attempt: str
+    changed: int = 0
+    rewrote: int = 0
 
     @classmethod
-    def parse(cls, name: str) -> Version:
-        number, extent, attempt = name.split("-")
-        return cls(int(number), extent, attempt)
+    def parse(cls, marker: str) -> Version:
+        number, extent, attempt, *masks = marker.split("-")
+        return cls(int(number), extent, attempt, *(int(mask, 16) for mask in masks))
+
+    @property
+    def marker(self) -> str:
+        return f"{self}-{self.changed:x}-{self.rewrote:x}" if self.changed else str(self)
 
     def __str__(self) -> str:
         return f"{self.number:010d}-{self.extent}-{self.attempt}"
@@ -58,7 +71,7 @@ class StoredTable:
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The table as it is now. The result stays the same when the table changes later."""
-        return self._resolve(self._live(batch_id))
+        return self._scan(self._live(batch_id))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make `rows` the whole table, even if there are none, and return it as stored."""
@@ -74,9 +87,7 @@ class StoredTable:
     def stage(self, rows: DataFrame, extent: str = WHOLE, batch_id: int | None = None) -> Version:
         """Write `rows` where no reader looks yet."""
         number = self._next_number() if batch_id is None else batch_id
-        version = Version(number, extent, uuid.uuid4().hex)
-        rows.write.parquet(f"{self.path}/{version}")
-        return version
+        return self._write(rows, Version(number, extent, uuid.uuid4().hex))
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of one write, committed or not."""
@@ -84,7 +95,7 @@ class StoredTable:
 
     def commit(self, version: Version) -> None:
         """Show a staged version to readers."""
-        create_marker(self.spark, f"{self.path}/{MARKERS}/{version}")
+        create_marker(self.spark, f"{self.path}/{MARKERS}/{version.marker}")
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this micro-batch was stored before, by a run that stopped just afterwards."""
@@ -100,7 +111,8 @@ class StoredTable:
 
         The table as it was before its last write is still in use, by slow readers and by a repeated micro-batch.
         """
-        used = {MARKERS, KEYS, *map(str, self._live() + self._live(self._next_number() - 1))}
+        versions = self._live() + self._live(self._next_number() - 1)
+        used = {MARKERS, KEYS, *map(str, versions), *(version.marker for version in versions)}
         folders = (f"{self.path}/{MARKERS}", self.path)
         return [f"{folder}/{name}" for folder in folders for name in list_names(self.spark, folder) if name not in used]
 
@@ -116,66 +128,119 @@ class StoredTable:
         start = max((place for place, version in enumerate(versions) if version.extent == WHOLE), default=0)
         return versions[start:]
 
+    def _write(self, rows: DataFrame, version: Version) -> Version:
+        rows.write.parquet(f"{self.path}/{version}")
+        return version
+
     def _scan(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
+        return self._scan_folders([str(version) for version in versions], schema)
+
+    def _scan_folders(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
-        if versions:
+        if folders:
             reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(*[f"{self.path}/{version}" for version in versions])
+            return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
         if schema:
             return self.spark.createDataFrame([], schema).limit(0)
         raise FileNotFoundError(f"No table has been published at {self.path}.")
 
-    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan(versions)
-
 
 class KeyedTable(StoredTable):
-    """A stored table with one row per non-null key. A change writes only its own rows; the newest counts."""
+    """A stored table with one row per non-null key. A change writes only its own rows; the newest counts.
+
+    Rows lie in parts by the hash of their key. A look-up reads, and a change compacts, only the parts that its keys
+    fall into. Like a stream's state, the table keeps as many parts as there were shuffle partitions at its first write.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        layout = _stored_layout(spark, path)
+        self.parts = layout.parts if layout else min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_PARTS)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace `rows`, which hold each key once, and keep all others."""
-        if not _stored_keys(self.spark, self.path):
-            create_marker(self.spark, f"{self.path}/{KEYS}/{'+'.join(self.keys)}")
-        live = self._live()
-        if len(live) < MAX_LIVE_VERSIONS:
-            self.append(rows, batch_id)
-        else:
-            self.replace(self._overlay(self._resolve(live), rows), batch_id)
+        self.append(rows, batch_id)
 
     def rows_for(self, wanted: DataFrame, batch_id: int | None = None) -> DataFrame:
         """The stored rows whose key occurs in `wanted`. Only those are compared across versions."""
-        return self._newest(self._live(batch_id), wanted.select(*self.keys))
+        folders = self._folders_by_part(self._live(batch_id))
+        touched = [row[0] for row in wanted.select(self._part()).distinct().collect()] if folders else []
+        return self._newest([folder for part in touched for folder in folders[part]], wanted.select(*self.keys))
 
     def changes(self, candidates: DataFrame, supersedes: Column, batch_id: int | None = None) -> DataFrame:
         """The candidates that are new or that meet `supersedes`, each with the row it displaces as `stored`."""
         stored = self.rows_for(candidates, batch_id).select(*self.keys, F.struct("*").alias("stored"))
         return candidates.join(stored, self.keys, "left").where(F.col("stored").isNull() | supersedes)
 
-    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
-        base = self._scan(versions[:1])
-        return self._overlay(base, self._newest(versions[1:])) if versions[1:] else base
+    def _part(self) -> Column:
+        # Not the hash by which Spark shuffles, which would leave each part to a few tasks.
+        return F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in self.keys]), F.lit(self.parts))
+
+    def _write(self, rows: DataFrame, version: Version) -> Version:
+        def write_parts(table: DataFrame, kind: str) -> list[int]:
+            folder = f"{self.path}/{version}/{kind}"
+            table.withColumn(PART, self._part()).hint("rebalance", PART).write.parquet(folder, partitionBy=PART)
+            return [int(name.partition("=")[2]) for name in list_names(self.spark, folder) if "=" in name]
+
+        if not _stored_layout(self.spark, self.path):
+            self._scan_folders([]).write.parquet(f"{self.path}/{KEYS}/{COLUMNS}", mode="append")
+            create_marker(self.spark, f"{self.path}/{KEYS}/{'+'.join([*self.keys, str(self.parts)])}")
+        changed = write_parts(rows, CHANGES)
+        version = version._replace(changed=sum(1 << part for part in changed))
+        folders = self._folders_by_part([*self._live(), version] if version.extent == PARTIAL else [version])
+        crowded = [folder for part in changed for folder in folders[part] if len(folders[part]) > MAX_LIVE_VERSIONS]
+        if crowded:
+            version = version._replace(rewrote=sum(1 << part for part in write_parts(self._newest(crowded), MERGED)))
+        return version
+
+    def _folders_by_part(self, versions: Sequence[Version]) -> dict[int, list[str]]:
+        """The folders that make up each part, oldest first."""
+        folders = defaultdict(list)
+        for version in versions:
+            for part in range(self.parts):
+                if version.rewrote >> part & 1:
+                    folders[part] = [f"{version}/{MERGED}/{PART}={part}"]
+                elif version.changed >> part & 1:
+                    folders[part].append(f"{version}/{CHANGES}/{PART}={part}")
+        return folders
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def _live(self, batch_id: int | None = None) -> list[Version]:
+        versions = super()._live(batch_id)
+        needed = {folder.partition("/")[0] for part in self._folders_by_part(versions).values() for folder in part}
+        return [version for version in versions if str(version) in needed or version is versions[-1]]
+
+    def _scan(self, versions: Sequence[Version], schema: StructType | None = None) -> DataFrame:
+        parts = self._folders_by_part(versions).values()
+        base, later = self._scan_folders([part[0] for part in parts]), [each for part in parts for each in part[1:]]
+        if not later:
+            return base
+        changes = self._newest(later)
         return base.join(changes, self.keys, "left_anti").select(*base.columns).unionByName(changes)
 
-    def _newest(self, versions: Sequence[Version], wanted: DataFrame | None = None) -> DataFrame:
-        if not versions:
-            return self._scan([])
-        rows = union_all(self._scan([each]).withColumn("_version", F.lit(each.number)) for each in versions)
+    def _newest(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._scan_folders(folders)
+        if not folders:
+            return rows
+        # The path of a file ends in its version, its kind, its part and its name.
+        rows = rows.withColumn("_version", F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "-", 1))
         if wanted is not None:
             rows = rows.join(wanted, self.keys, "left_semi")
-        return (keep_last(rows, self.keys, "_version") if versions[1:] else rows).drop("_version")
+        return keep_last(rows, self.keys, "_version").drop("_version")
+
+
+class _Layout(NamedTuple):
+    keys: list[str]
+    parts: int
 
 
 def open_table(spark: SparkSession, path: str) -> StoredTable:
     """The table stored at `path`, for a reader who knows neither its schema nor whether it is keyed."""
-    keys = _stored_keys(spark, path)
-    return KeyedTable(spark, path, None, keys) if keys else StoredTable(spark, path)
+    if layout := _stored_layout(spark, path):
+        return KeyedTable(spark, path, spark.read.parquet(f"{path}/{KEYS}/{COLUMNS}").schema, layout.keys)
+    return StoredTable(spark, path)
 
 
-def _stored_keys(spark: SparkSession, path: str) -> list[str]:
-    return [key for marker in list_names(spark, f"{path}/{KEYS}") for key in marker.split("+")]
+def _stored_layout(spark: SparkSession, path: str) -> _Layout | None:
+    markers = [name.split("+") for name in list_names(spark, f"{path}/{KEYS}") if "+" in name]
+    return _Layout(markers[0][:-1], int(markers[0][-1])) if markers else None

@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Sorted names of the files and folders that a glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path`, which must exist, is a folder and not a file."""
     file_system, location = _locate(spark, path)
@@ -55,6 +61,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not yet taken. On a file system with real folders, that is one step."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or else its warehouse, which all executors reach as well.
 

@@ -31,11 +31,11 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def write_files(folder: Path, files: Mapping[str, str]) -> str:
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     """Write text files, given by relative path, and return their folder."""
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
+        (folder / name).write_bytes(text.encode() if isinstance(text, str) else text)
     return str(folder)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from civic_metrics.session import temporary_settings
 from civic_metrics.sinks import tables
-from civic_metrics.sinks.files import write_metrics_csv
+from civic_metrics.sinks.files import write_delimited, write_metrics_csv
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.metric_datasets import describe_dataset, read_metrics_csv
-from civic_metrics.storage import intermediate_tables, scratch_folder, shared_folder
+from civic_metrics.storage import LOCAL_FOLDER_VARIABLE, intermediate_tables, scratch_folder, shared_folder
 from tests.support.crashes import crash_at
 from tests.support.tables import as_tuples, write_files
 
@@ -88,7 +89,25 @@ def test_upserts_keep_the_newest_row_per_key_also_across_rewrites(output, rows,
         table.upsert(rows(**change))
         expected |= change
         assert as_tuples(table.read()) == sorted(expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    folders = {Path(file).parent for file in table.read().inputFiles()}
+    assert max(Counter(folder.name for folder in folders).values()) <= 3
+
+
+def test_a_one_key_change_reads_and_rewrites_only_its_own_part(output, rows, monkeypatch):
+    def parts(files) -> set[str]:
+        return {Path(file).parent.name for file in files}
+
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 1)
+    table, everything = output.keyed_table("t", SCHEMA, ["key"]), {f"key{number}": number for number in range(200)}
+    table.upsert(rows(**everything))
+    before = set(table.read().inputFiles())
+    found = table.rows_for(rows(key7=0))
+    assert as_tuples(found) == [("key7", 7)]
+    table.upsert(rows(key7=0))
+    assert len(parts(before)) == 8 and len(parts(found.inputFiles())) == 1
+    assert parts(before ^ set(table.read().inputFiles())) == parts(found.inputFiles())
+    assert as_tuples(output.read("t")) == sorted((everything | {"key7": 0}).items())
+    assert output.unused_paths() == []
 
 
 def test_a_repeated_micro_batch_is_skipped_and_lost_progress_is_refused(output, rows):
@@ -136,18 +155,25 @@ def test_a_dataset_never_replaces_someone_elses_files(rows, tmp_path, target):
     assert (tmp_path / "notes.csv").read_text() == "keep me"
 
 
-def test_scratch_space_lies_in_the_configured_folder_and_is_required_on_a_cluster(spark):
+def test_a_failed_csv_write_leaves_the_last_delivery_readable(spark, output, rows):
+    write_delimited(rows(a=1), output.csv_path("m"))
+    with pytest.raises(Exception, match="simulated crash"):
+        failing = rows(b=2).withColumn("value", F.raise_error("simulated crash").cast("int"))
+        write_delimited(failing, output.csv_path("m"))
+    assert as_tuples(read_metrics_csv(spark, output.csv_path("m"), SCHEMA)) == [("a", 1)]
+    assert len(output.unused_paths()) == 1
+
+
+@pytest.mark.parametrize(
+    ("master", "expected"),
+    [("yarn", "hdfs:/warehouse"), ("local-cluster[2,1,1024]", "hdfs:/warehouse"), ("local[2]", "/scratch")],
+)
+def test_scratch_space_is_local_only_if_the_session_is_and_the_caller_says_so(spark, monkeypatch, master, expected):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/scratch")
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
-
-
-def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
-    chosen = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    local = SimpleNamespace(conf={}, sparkContext=context)
-    assert shared_folder(local) == shared_folder(local) == chosen[1]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    unset = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/warehouse"}, sparkContext=context)
+    assert shared_folder(unset) == expected
 
 
 def test_intermediate_tables_last_until_their_block_ends(spark, rows):
