@@ -1,36 +1,60 @@
-"""Comma- and tab-separated deliveries with a header line."""
+"""Comma- and tab-separated deliveries with a header line.
+
+Files of any size are read line by line, in as many tasks as they have splits. A quote opens a cell only at the cell's
+start, is doubled inside such a cell, and is an ordinary character elsewhere. Lines that a quoted cell spans are joined
+again afterwards, so the rows never depend on where a file was split.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from civic_metrics.functions import exact_column
-from civic_metrics.sources.file_order import with_file_order
+from civic_metrics.operators.columns import compute_once
+from civic_metrics.operators.joins import lookup
+from civic_metrics.sources.text_files import read_text_pieces
+from civic_metrics.storage import materialize
 
-# A file larger than this is worth reading in several tasks.
-LARGE_FILE_BYTES = 64 * 2**20
+# The headers of a delivery are gathered on one machine. More kinds than this are taken for files without headers.
+MAX_HEADERS = 1000
 
-# By default Spark reads a quoted empty cell as null too. Naming a non-character instead keeps it ''.
-_NO_NULL_MARKER = chr(0xFFFF)
+# Lines whose quotes one task follows.
+BLOCK_LINES = 2**16
 
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
-def read_text_cells(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """Read UTF-8 files with RFC 4180 quoting, every column as text. All files must have the same header."""
-    return spark.read.csv(
-        path,
-        sep=separator,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        # Left unset, this is NUL, which would then vanish from quoted cells.
-        charToEscapeQuoteEscaping='"',
-        nullValue=_NO_NULL_MARKER,
-        multiLine=not _splits_at_lines(spark, path),
-    )
+
+@dataclass(frozen=True)
+class _Delivery:
+    """`rows` have `seq`, `cells` and `layout`, the place of their file's header among `headers`."""
+
+    rows: DataFrame
+    headers: list[list[str]]
+
+    @property
+    def names(self) -> list[str]:
+        """Every header name once, whatever its case, in order of appearance."""
+        return list({name.lower(): name for header in self.headers for name in header}.values())
+
+    def places(self, *names: str) -> list[int]:
+        """Where each header has the first of `names` that it has at all; -1 if it has none."""
+        lowered = [[name.lower() for name in header] for header in self.headers]
+        return [next((own.index(name.lower()) for name in names if name.lower() in own), -1) for own in lowered]
+
+    def cell(self, *names: str) -> Column:
+        return F.get("cells", F.get(F.lit(self.places(*names)).cast("array<int>"), "layout"))
+
+
+def read_text_cells(spark: SparkSession, path: str, separator: str = ",", order: str | None = None) -> DataFrame:
+    """Every column of UTF-8 files as text, and after them, if `order` names it, each row's position."""
+    delivery = _read_delivery(spark, path, separator, quoted=True)
+    position = [F.col("seq").alias(order)] if order else []
+    return delivery.rows.select(*[delivery.cell(name).alias(name) for name in delivery.names], *position)
 
 
 def read_delimited(
@@ -41,35 +65,131 @@ def read_delimited(
     headers: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
     keep_others: bool = False,
+    quoted: bool = True,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Read the columns of `schema` by header name, in any case and order. A cell that does not fit is null.
+    """Read the columns of `schema` by each file's own header, in any case and order. A cell that does not fit is null.
 
     `headers` gives the delivered name of columns that may be headed differently. A missing column fails the
     read, unless it is `optional` or is `seq`, which then follows the order of the lines. Undeclared columns
-    are left out or, with `keep_others`, follow as text.
+    are left out or, with `keep_others`, follow as text. An empty cell is null unless it is quoted, and an empty
+    line is no row. If the files are not `quoted`, quotes are ordinary characters.
     """
     fields = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    cells = read_text_cells(spark, path, separator)
-    if "seq" in fields.names and "seq" not in map(str.lower, cells.columns):
-        cells = with_file_order(cells)
-    unclaimed = {header.lower(): exact_column(header) for header in cells.columns}
-
-    def claim(name: str) -> Column:
-        for header in ((headers or {}).get(name, name).lower(), name.lower()):
-            if header in unclaimed:
-                return unclaimed.pop(header)
-        if name in optional:
-            return F.lit(None)
-        raise ValueError(f"{path} has no column {name!r} among its headers {cells.columns}.")
-
-    declared = [claim(field.name).try_cast(field.dataType).alias(field.name) for field in fields]
-    return cells.select(*declared, *(unclaimed.values() if keep_others else ()))
-
-
-def _splits_at_lines(spark: SparkSession, path: str) -> bool:
-    """Whether files should be split among tasks: one is large, and no quoted cell holds a line break."""
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).count() == 0
+    delivery = _read_delivery(spark, path, separator, quoted, only)
+    spellings = {name: ((headers or {}).get(name, name), name) for name in fields.names}
+
+    def bind(name: str) -> Column:
+        places = delivery.places(*spellings[name])
+        if name == "seq" and set(places) == {-1}:
+            return F.col("seq")
+        if -1 in places and name not in optional:
+            raise ValueError(f"{path} has no column {name!r} among its headers {delivery.headers[places.index(-1)]}.")
+        return delivery.cell(*spellings[name])
+
+    declared = [bind(field.name).try_cast(field.dataType).alias(field.name) for field in fields]
+    claimed = {spelling.lower() for pair in spellings.values() for spelling in pair}
+    others = [delivery.cell(name).alias(name) for name in delivery.names if keep_others and name.lower() not in claimed]
+    return delivery.rows.select(*declared, *others)
+
+
+def _read_delivery(
+    spark: SparkSession, path: str, separator: str, quoted: bool, only: DataFrame | None = None
+) -> _Delivery:
+    def find_headers(records: DataFrame, is_unfinished: Column) -> list:
+        """The distinct headers, and a null one if any record is unfinished."""
+        found = records.where((F.col("place") == 1) | is_unfinished).select(F.when(~is_unfinished, text).alias("text"))
+        return found.distinct().select("text", cells).take(MAX_HEADERS + 1)
+
+    text, cells = F.col("text"), _cells(separator, quoted)
+    records = read_text_pieces(spark, path, "\n", only=only).select("uri", "seq", "place", "places", "text")
+    found = find_headers(records, _ends_in_quotes(text, separator) & F.lit(quoted))
+    if any(header.text is None for header in found):
+        records = _join_quoted_lines(records, separator)
+        found = find_headers(records, F.lit(False))
+    if len(found) > MAX_HEADERS or (not found and only is None):
+        raise ValueError(f"The files at {path} must start with a header line.")
+
+    found.sort()
+    rows = records.where((F.col("place") > 1) & ~text.isin("", "\r")).withColumn("layout", F.lit(0))
+    if len(found) > 1:
+        layout = (F.array_position(F.lit([header.text for header in found]), text) - 1).cast("int").alias("layout")
+        rows = lookup(rows.drop("layout"), records.where(F.col("place") == 1).select("uri", layout), ["uri"])
+    headers = [[name or f"_c{place}" for place, name in enumerate(names)] for _, names in found]
+    return _Delivery(compute_once(rows, cells=cells), headers)
+
+
+def _cells(separator: str, quoted: bool) -> Column:
+    """The cells of the record in `text`."""
+    text, mark = F.col("text"), re.escape(separator)
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    has_quotes = text.contains('"') & F.lit(quoted)
+    cell = F.lit(f'((?:"{_QUOTED_TEXT}")?+[^{mark}]*+){mark}')
+    written = F.when(has_quotes, F.regexp_extract_all(F.concat(record, F.lit(separator)), cell))
+
+    def value(raw: Column) -> Column:
+        inside, after = (F.regexp_extract(raw, f'(?s)^"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(raw.startswith('"') & F.lit(quoted), unquoted).when(raw != "", raw)
+
+    return F.transform(written.otherwise(F.split(record, mark)), value)
+
+
+def _ends_in_quotes(line: Column, separator: str) -> Column:
+    """Whether a line that starts a record ends inside a quoted cell."""
+    mark = re.escape(separator)
+    whole_cells = f'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{mark}]*+{mark})*+'
+    return line.contains('"') & line.rlike(rf'^{whole_cells}"{_QUOTED_TEXT}\z')
+
+
+def _compose(steps: DataFrame, window: Window) -> DataFrame:
+    """Turn `if_closed` and `if_open`, whether a step ends inside quotes after such a start, into those of all so far.
+
+    A step keeps the state, flips it or sets it. The state is thus the last one set, flipped as often as since then.
+    """
+    closed, opened = F.col("if_closed"), F.col("if_open")
+    counted = steps.withColumn("flipped", F.count_if(closed & ~opened).over(window) % 2 == 1)
+    last_set = F.last(F.when(closed == opened, closed != F.col("flipped")), ignorenulls=True).over(window)
+    starts = {"if_closed": F.lit(False), "if_open": F.lit(True)}
+    ends = {name: F.coalesce(last_set, start) != F.col("flipped") for name, start in starts.items()}
+    return counted.withColumns(ends)
+
+
+def _join_quoted_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """Join the lines of each record. Blocks of lines are followed from both possible states, and then chained."""
+    text, is_first = F.col("text"), F.col("place") == 1
+    steps = lines.withColumns(
+        {
+            "block": F.floor(F.col("seq") / BLOCK_LINES),
+            "if_closed": _ends_in_quotes(text, separator),
+            "if_open": _ends_in_quotes(F.when(is_first, text).otherwise(F.concat(F.lit('"'), text)), separator),
+        }
+    )
+    in_block, across_blocks = Window.partitionBy("block").orderBy("seq"), Window.orderBy("block")
+    followed = _compose(steps, in_block)
+    states = ("if_closed", "if_open")
+    blocks = followed.groupBy("block").agg(
+        *[F.max_by(state, "seq").alias(state) for state in states],
+        *[F.max(F.when(~F.col(state), F.col("seq"))).alias(f"last_end_{state}") for state in states],
+    )
+    starts_open = F.lag("if_closed", 1, False).over(across_blocks)
+    chained = _compose(blocks, across_blocks).withColumn("starts_open", starts_open)
+
+    def actual(name: str) -> Column:
+        return F.when(F.col("starts_open"), F.col(f"{name}if_open")).otherwise(F.col(f"{name}if_closed"))
+
+    def latest_before(value: Column, window: Window) -> Column:
+        return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    last_end = latest_before(actual("last_end_"), across_blocks)
+    entries = chained.select("block", "starts_open", last_end.alias("last_end"))
+    unclosed = F.raise_error(F.concat("uri", F.lit(" ends inside a quoted cell.")))
+    end = F.when(~actual(""), F.col("seq")).when(F.col("place") == F.col("places"), unclosed)
+    # A record is known by the line that ends the one before it.
+    ended = followed.join(entries, "block").withColumn("end", end)
+    known = ended.withColumn("record", F.coalesce(latest_before(F.col("end"), in_block), "last_end"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("seq", "text")))["text"], "\n")
+    records = known.groupBy("uri", "record").agg(
+        F.max("end").alias("seq"), F.min("place").alias("place"), joined.alias("text")
+    )
+    return materialize(records.drop("record"), "delimited-records")

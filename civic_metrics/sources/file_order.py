@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Each file gets this many positions: enough for 2 TiB in each of four million files.
-POSITIONS_PER_FILE = 2**41
+from civic_metrics.storage import materialize
 
-# The low bits of monotonically_increasing_id count the rows that a task has read.
-ROWS_READ_MASK = 2**33 - 1
 
+def with_file_order(rows: DataFrame, file: str = "file", split: str = "split") -> DataFrame:
+    """Number `rows`, which one task has read in order from each `split` of a `file`, by file name and then by place.
 
-def with_file_order(scan: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Add `seq`, which numbers the rows of a file scan by file name, then by place in the file, with gaps.
-
-    `expand` first turns the scanned rows into the records to number, keeping all columns. No shuffle is
-    needed: a split has fewer records than bytes, so counting on from its offset never reaches the next split.
+    Replaces `split` by `seq`, which counts through all files from 1, `place`, which does so within the file, and
+    `places`, the file's number of rows. The rows are stored once, so that their numbers never change, and are not
+    sorted: only the count of each split passes through the running total.
     """
-    files = sorted(scan.inputFiles())
-    starts = pa.table(
-        {
-            "_file": pa.array(files, pa.string()),
-            "_start": pa.array([rank * POSITIONS_PER_FILE for rank in range(len(files))], pa.int64()),
-        }
+    stored = materialize(rows.withColumn("_read", F.monotonically_increasing_id()), "landed-records")
+    splits = stored.groupBy(file, split).agg(F.min("_read").alias("_first"), F.count("*").alias("rows"))
+
+    def shift(window: Window) -> Column:
+        return F.sum("rows").over(window) - F.col("rows") - F.col("_first") + 1
+
+    in_file = Window.partitionBy(file)
+    shifts = splits.select(
+        file,
+        split,
+        shift(Window.orderBy(file, split)).alias("seq"),
+        shift(in_file.orderBy(split)).alias("place"),
+        F.sum("rows").over(in_file).alias("places"),
     )
-    rows = scan.withColumns({"_file": F.input_file_name(), "_offset": F.col("_metadata.file_block_start")})
-    counter = F.monotonically_increasing_id().bitwiseAND(ROWS_READ_MASK)
-    placed = (expand(rows) if expand else rows).withColumn("_offset", F.col("_offset") + counter)
-    start = F.coalesce("_start", F.raise_error(F.concat(F.lit("Unlisted file "), "_file")))
-    joined = placed.join(scan.sparkSession.createDataFrame(starts), "_file", "left")
-    return joined.withColumn("seq", start + F.col("_offset") + 1).drop("_file", "_start", "_offset")
+    numbered = stored.join(materialize(shifts, "landed-splits"), [file, split])
+    return numbered.withColumns({name: F.col(name) + F.col("_read") for name in ("seq", "place")}).drop("_read", split)
+
+
+def explode_in_order(parts: DataFrame, records: str, order: Sequence[str]) -> DataFrame:
+    """One row per `record` in the lists of stored `parts`, which `order` tells apart, with `seq` counting from 1."""
+    sizes = parts.select(*order, F.array_size(records).alias("size"))
+    before = sizes.select(*order, (F.sum("size").over(Window.orderBy(*order)) - F.col("size")).alias("_before"))
+    exploded = parts.join(before, list(order)).select("*", F.posexplode(records).alias("_position", "record"))
+    return exploded.withColumn("seq", F.col("_before") + F.col("_position") + 1).drop("_before", "_position")

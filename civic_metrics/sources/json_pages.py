@@ -54,7 +54,7 @@ def parse_pages(pages: DataFrame, *endpoints: Endpoint, keep_undeclared: bool =
 
     # One element of the wrong type makes from_json give up its whole list. The few such pages take a slower
     # way: a variant, which nulls that element alone, and a check of the syntax that ignores types.
-    first_try = compute_once(chosen, _typed=F.from_json(text, schema, _STRICT_JSON))
+    first_try = compute_once(chosen, _typed=F.from_json(text, schema, _STRICT_JSON), _keys=F.json_object_keys(text))
     fits = _holds_one_value(F.col("_typed"), slots)
     second_try = compute_once(
         first_try,
@@ -68,23 +68,26 @@ def parse_pages(pages: DataFrame, *endpoints: Endpoint, keep_undeclared: bool =
     status = F.when(~valid, MALFORMED).when(size.isNull(), NO_LIST).when(size == 0, EMPTY).otherwise(OK)
     return typed.withColumns(
         {"status": status, "records": or_zero(size).cast("long"), "body": F.when(size.isNull(), F.col("body"))}
-    ).drop("_typed", "_bodies", "_untyped")
+    ).drop("_typed", "_keys", "_bodies", "_untyped")
 
 
 def _envelope(slot: Column, slots: Mapping[str, str]) -> tuple[Column, str]:
-    """The text `{"<slot>": [<body>], "_complete": true}` and its schema, given the type of each slot's body.
+    """The text `{"<slot>": [<body>], "_complete": <hash>}` and its schema, given the type of each slot's body.
 
     Spark's parsers accept text after a value and the beginning of a cut-off one. In the envelope, the
-    closing flag is reached only after a whole body, and the slot selects the schema.
+    closing hash is reached only after a whole body, and the slot selects the schema. A body cannot hold its
+    own hash, so one that closes the envelope itself has to open another key, which shows.
     """
     fields = ", ".join(f"`{name}`: ARRAY<{body_type}>" for name, body_type in slots.items())
-    text = F.concat(F.lit('{"'), slot, F.lit('":['), "body", F.lit('],"_complete":true}'))
-    return text, f"STRUCT<{fields}, _complete: BOOLEAN, _misfit: STRING>"
+    seal = F.xxhash64("body").cast("string")
+    text = F.concat(F.lit('{"'), slot, F.lit('":['), "body", F.lit('],"_complete":'), seal, F.lit("}"))
+    return text, f"STRUCT<{fields}, _complete: BIGINT, _misfit: STRING>"
 
 
 def _holds_one_value(envelope: Column, slots: Iterable[str]) -> Column:
     values = F.coalesce(*[F.array_size(envelope[slot]) for slot in slots])
-    return envelope["_misfit"].isNull() & envelope["_complete"].isNotNull() & values.eqNullSafe(1)
+    is_sealed = envelope["_complete"].eqNullSafe(F.xxhash64("body")) & F.array_size("_keys").eqNullSafe(2)
+    return envelope["_misfit"].isNull() & is_sealed & values.eqNullSafe(1)
 
 
 def page_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:

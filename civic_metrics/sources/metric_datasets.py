@@ -30,11 +30,11 @@ def read_metrics_csv(spark: SparkSession, path: str, schema: StructType | str) -
 
 def describe_dataset(spark: SparkSession, path: str) -> DataFrame:
     """One row on a dataset as a reader finds it: `header`, `data_rows`, `first_key` and `last_key`."""
-    cells = read_text_cells(spark, path)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return cells.select(exact_column(cells.columns[0]).alias("key"), place.alias("place")).agg(
-        F.lit(",".join(cells.columns)).alias("header"),
+    cells = read_text_cells(spark, path, order="_position")
+    key, names = exact_column(cells.columns[0]), cells.columns[:-1]
+    return cells.agg(
+        F.lit(",".join(names)).alias("header"),
         F.count("*").alias("data_rows"),
-        F.min_by("key", "place").alias("first_key"),
-        F.max_by("key", "place").alias("last_key"),
+        F.min_by(key, "_position").alias("first_key"),
+        F.max_by(key, "_position").alias("last_key"),
     )

@@ -9,7 +9,7 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civic_metrics.storage import file_sizes, is_folder
+from civic_metrics.storage import file_sizes, is_folder, matching_names
 
 SCHEMAS = {
     "admin_registry": "seq BIGINT, raw_line STRING",
@@ -62,6 +62,9 @@ SCHEMAS = {
 # A table may keep each delivery in a partition of this name, which is not one of its columns.
 DELIVERY = "delivery"
 
+# A delivery whose name ends so holds the whole table, and supersedes those whose names sort before it.
+WHOLE_SUFFIX = "-whole"
+
 # Tables of unparsed documents, by their unique column. They pack a lot of parsing into few bytes.
 DOCUMENT_IDS = {"api_pages": "page_id", "migration_feeds": "seq", "onboarding_files": "file_id"}
 
@@ -79,7 +82,15 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of a raw table."""
     path = table_path(folder, name)
-    return _spread_documents(spark.read.schema(SCHEMAS[name]).parquet(path).drop(DELIVERY), name, path)
+    return _spread_documents(read_deliveries(spark, path, SCHEMAS[name]), name, path)
+
+
+def read_deliveries(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the table at `path`, without those of superseded deliveries."""
+    rows, whole = spark.read.schema(schema).parquet(path), matching_names(spark, f"{path}/{DELIVERY}=*{WHOLE_SUFFIX}")
+    if whole and DELIVERY in rows.columns:
+        rows = rows.where(rows[DELIVERY] >= whole[-1].partition("=")[2])
+    return rows.drop(DELIVERY)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Folders of landed text files, with what their paths and times say about each."""
+"""Folders of landed text files, with what their paths and times say about each.
+
+Every reader can be limited to `only` some rows of `list_files`.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +22,34 @@ Expand = Callable[[DataFrame], DataFrame]
 
 BUNDLE_SUFFIX = ".jsonl"
 
+# About how much of a document is parsed at once.
+BLOCK_BYTES = 2**20
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """`uri`, `size` and `modified`, in microseconds, of the non-empty files at or below `paths`. None is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS uri", "length AS size", "unix_micros(modificationTime) AS modified")
+
+
+def scan_text(
+    spark: SparkSession,
+    path: str | list[str],
+    separator: str | None = None,
+    whole_files: bool = False,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """The lines, the pieces between `separator`s or the whole of files as `text`, with `uri`, `modified` and `split`.
+
+    Files older than all of `only` are not opened, but some others may be read.
+    """
+    scan = spark.read.text(path, wholetext=whole_files, lineSep=separator, recursiveFileLookup=True)
+    modified = F.col("_metadata.file_modification_time")
+    if only is not None:
+        scan = scan.where(modified >= F.timestamp_micros(F.lit(only.agg(F.min("modified")).first()[0]).cast("long")))
+    place = [F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_block_start").alias("split")]
+    return scan.select(*place, F.unix_micros(modified).alias("modified"), F.col("value").alias("text"))
+
 
 def read_text_pieces(
     spark: SparkSession,
@@ -23,34 +57,58 @@ def read_text_pieces(
     separator: str | None = None,
     whole_files: bool = False,
     expand: Expand | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The lines, the pieces between `separator`s or the whole of every file below `folder`, as `text`.
+    """The `text` of `scan_text`, numbered by `with_file_order`.
 
-    Each comes with its `file`, the `subfolders` that lead there, the file's time as `fetched_at`, and `seq`.
-    `expand` turns pieces into records before they are numbered.
+    Each piece comes with its `uri`, its `file` below `folder`, the `subfolders` that lead there, and the file's time as
+    `fetched_at`. `expand` turns pieces into records before they are numbered, keeping their order and those columns.
     """
-    scan = spark.read.text(folder, wholetext=whole_files, lineSep=separator, recursiveFileLookup=True)
-    uri, root = F.col("_metadata.file_path"), f"{uri_path(spark, folder)}/"
-    below_folder = F.substr(uri, F.instr(uri, root) + len(root))
+    root = f"{uri_path(spark, folder)}/"
+    below_folder = F.substr("uri", F.instr("uri", root) + len(root))
     # Spark gives paths as URIs, in which a plus sign stands for itself.
     file = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
     described = {
         "file": file,
         "subfolders": F.regexp_extract_all(file, F.lit(rf"([^/]++)(?<!{re.escape(BUNDLE_SUFFIX)})/")),
-        "fetched_at": to_wall_clock("_metadata.file_modification_time"),
+        "fetched_at": to_wall_clock(F.timestamp_micros("modified")),
     }
+    pieces = scan_text(spark, folder, separator, whole_files, only)
+    numbered = with_file_order(expand(pieces) if expand else pieces, "uri")
+    wanted = numbered if only is None else numbered.join(only, "uri", "left_semi")
+    return wanted.withColumns(described).drop("modified")
 
-    def records(pieces: DataFrame) -> DataFrame:
-        pieces = pieces.withColumns(described).withColumnRenamed("value", "text")
-        return expand(pieces) if expand else pieces
-
-    return with_file_order(scan, records)
 
-
-def read_documents(spark: SparkSession, folder: str, expand: Expand | None = None) -> DataFrame:
+def read_documents(
+    spark: SparkSession, folder: str, expand: Expand | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """`read_text_pieces` with one document per file or, in a `.jsonl` file or folder, one per line."""
-    files = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    bundled = {BUNDLE_SUFFIX in "/".join(path.split("/")[-2:]) for path in files}
-    if len(bundled) > 1:
+    is_bundle = F.substring_index("uri", "/", -2).contains(BUNDLE_SUFFIX)
+    kinds = [row[0] for row in list_files(spark, folder).select(is_bundle).distinct().collect()]
+    if len(kinds) > 1:
         raise ValueError(f"{folder} mixes {BUNDLE_SUFFIX} bundles with single documents.")
-    return read_text_pieces(spark, folder, whole_files=not any(bundled), expand=expand)
+    return read_text_pieces(spark, folder, whole_files=not any(kinds), expand=expand, only=only)
+
+
+def read_blocks(spark: SparkSession, folder: str, separator: str, only: DataFrame | None = None) -> DataFrame:
+    """`read_text_pieces` with binary blocks of up to about `BLOCK_BYTES` as `data`, cut only before a `separator`."""
+    size = BLOCK_BYTES
+
+    # Nested functions travel to the executors by value, so those need no copy of this package.
+    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = batch["data"]
+            windows = np.cumsum(pc.binary_length(data).to_numpy(), dtype=np.int64) // size
+            keys = np.stack([batch["uri"].dictionary_encode().indices, batch["split"], windows])
+            starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+            blocks = pa.ListArray.from_arrays(pa.array([*starts, len(batch)], pa.int32()), data)
+            joined = pc.binary_join(blocks, pa.scalar(separator.encode(), data.type))
+            yield batch.drop_columns("data").take(starts).append_column("data", joined)
+
+    def as_blocks(pieces: DataFrame) -> DataFrame:
+        raw = pieces.withColumn("data", F.col("text").cast("binary")).drop("text")
+        return raw.mapInArrow(join_pieces, raw.schema)
+
+    blocks = read_text_pieces(spark, folder, separator, expand=as_blocks, only=only)
+    restored = F.concat(F.when(F.col("place") > 1, F.lit(separator.encode())).otherwise(F.lit(b"")), "data")
+    return blocks.withColumn("data", restored)

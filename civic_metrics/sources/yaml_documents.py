@@ -13,6 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from civic_metrics.operators.columns import compute_once
+from civic_metrics.operators.joins import union_all
+from civic_metrics.operators.rejects import REJECTED
+from civic_metrics.sources.file_order import explode_in_order
+from civic_metrics.sources.text_files import read_blocks
+from civic_metrics.storage import materialize
 
 try:
     import yaml
@@ -51,11 +56,35 @@ def with_records(documents: DataFrame, schema: str, root: str | None = None, tex
     return compute_once(documents, records=parse_yaml_records(F.try_validate_utf8(text)).try_cast(list_type))
 
 
-def read_yaml_records(spark: SparkSession, path: str, schema: str, root: str | None = None) -> DataFrame:
-    """One row per record of the YAML files at `path`. A file without a readable list fails the read."""
-    files = with_records(spark.read.text(path, wholetext=True).select("*", "_metadata"), schema, root, "value")
-    complaint = F.concat(F.lit("No readable list of records in "), "_metadata.file_path")
-    return files.select(F.inline(F.coalesce("records", F.raise_error(complaint))))
+def read_yaml_lists(spark: SparkSession, folder: str, schema: str, only: DataFrame | None = None) -> DataFrame:
+    """Each `record` of the YAML lists below `folder`, with a `seq` that follows file names and list order.
+
+    A file without a readable list gives one `rejected` row and nothing else. Files are cut before their top-level
+    items, so a long block-style list is parsed by many tasks. If a block does not stand on its own, say for an alias
+    of an anchor in another, its file is parsed again as a whole.
+    """
+    blocks = read_blocks(spark, folder, "\n- ", only).withColumn("text", F.col("data").cast("string"))
+    # The line break before a cut ends the last value of the block before it.
+    ended = F.when(F.col("place") < F.col("places"), F.concat("text", F.lit("\n"))).otherwise(F.col("text"))
+    parsed = with_records(blocks.select("file", "place", "places", ended.alias("body")), schema).drop("body")
+    parsed = materialize(parsed, "yaml-blocks")
+
+    doubtful = parsed.where(F.col("records").isNull() & (F.col("places") > 1)).select("file")
+    if not doubtful.isEmpty():
+        whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("body")
+        files = blocks.join(doubtful, "file", "left_semi").groupBy("file").agg(F.min("place").alias("place"), whole)
+        again = with_records(files, schema).drop("body")
+        parsed = materialize(union_all([parsed.join(doubtful, "file", "left_anti"), again]), "yaml-blocks")
+
+    unreadable = parsed.where(F.col("records").isNull()).select(F.struct("file").alias(REJECTED))
+    return union_all([explode_in_order(parsed, "records", ["file", "place"]).select("seq", "record"), unreadable])
+
+
+def read_yaml_records(spark: SparkSession, path: str, schema: str, order: str | None = None) -> DataFrame:
+    """The records of `read_yaml_lists`, after their position if `order` names it. An unreadable file fails the read."""
+    complaint = F.raise_error(F.concat(F.lit(f"No readable list of records in {path}: "), F.col(REJECTED)["file"]))
+    checked = read_yaml_lists(spark, path, schema).where(F.when(F.col(REJECTED).isNull(), True).otherwise(complaint))
+    return checked.select(*([F.col("seq").alias(order)] if order else []), "record.*")
 
 
 def _with_text_leaves(data_type: DataType) -> DataType:
@@ -69,33 +98,53 @@ def _with_text_leaves(data_type: DataType) -> DataType:
 def _list_reader(list_type: ArrayType, root: str | None) -> Callable[[str | None], list | None]:
     """A function from a document to its records. It is nested so that it travels to executors by value."""
 
-    def entries(node: yaml.Node) -> dict[str, yaml.Node]:
-        if not isinstance(node, yaml.MappingNode):
-            return {}
-        found = {key.value: value for key, value in node.value if isinstance(key, yaml.ScalarNode)}
-        if (merged := found.pop("<<", None)) is not None:
-            for defaults in merged.value if isinstance(merged, yaml.SequenceNode) else [merged]:
-                found = entries(defaults) | found
+    def mapping(items: list) -> dict:
+        found = {key: value for key, value in zip(items[::2], items[1::2]) if isinstance(key, str)}
+        merged = found.pop("<<", [])
+        for defaults in merged if isinstance(merged, list) else [merged]:
+            found = defaults | found if isinstance(defaults, dict) else found
         return found
 
-    def read(node: yaml.Node | None, data_type: DataType) -> Any:
+    def load(document: str) -> Any:
+        """The one document's value, built with a stack of its own: the library's composer overflows the real one."""
+        anchors, open_nodes, items = {}, [], []
+        for event in yaml.parse(document, getattr(yaml, "CBaseLoader", yaml.BaseLoader)):
+            if isinstance(event, yaml.ScalarEvent):
+                anchor, value = event.anchor, event.value if event.style or event.value not in NULL_SCALARS else None
+            elif isinstance(event, yaml.CollectionStartEvent):
+                open_nodes.append((event.anchor, items))
+                anchors[event.anchor], items = None, []
+                continue
+            elif isinstance(event, yaml.CollectionEndEvent):
+                value = mapping(items) if isinstance(event, yaml.MappingEndEvent) else items
+                anchor, items = open_nodes.pop()
+            elif isinstance(event, yaml.AliasEvent):
+                if event.anchor not in anchors:
+                    return None
+                anchor, value = None, anchors[event.anchor]
+            else:
+                continue
+            anchors[anchor] = value
+            items.append(value)
+        return items[0] if len(items) == 1 else None
+
+    def read(value: Any, data_type: DataType) -> Any:
         if isinstance(data_type, StructType):
-            found = entries(node)
-            return {f.name: read(found.get(f.name), f.dataType) for f in data_type.fields} if found else None
+            is_filled = value and isinstance(value, dict)
+            return {f.name: read(value.get(f.name), f.dataType) for f in data_type.fields} if is_filled else None
         if isinstance(data_type, ArrayType):
-            is_list = isinstance(node, yaml.SequenceNode)
-            return [read(item, data_type.elementType) for item in node.value] if is_list else None
-        if not isinstance(node, yaml.ScalarNode) or (not node.style and node.value in NULL_SCALARS):
+            return [read(item, data_type.elementType) for item in value] if isinstance(value, list) else None
+        if not isinstance(value, str):
             return None
-        if isinstance(data_type, StringType):
-            return node.value
-        return SPECIAL_DOUBLES.get(node.value.lower(), node.value)
+        return value if isinstance(data_type, StringType) else SPECIAL_DOUBLES.get(value.lower(), value)
 
     def read_list(document: str | None) -> list | None:
         try:
-            top = yaml.compose(document or "", getattr(yaml, "CBaseLoader", yaml.BaseLoader))
-            return read(entries(top).get(root) if root else top, list_type)
-        except (yaml.YAMLError, RecursionError):
+            top = load(document or "")
+        except yaml.YAMLError:
             return None
+        if root:
+            top = top.get(root) if isinstance(top, dict) else None
+        return read(top, list_type)
 
     return read_list

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import re
 from datetime import date
@@ -16,7 +18,7 @@ from civic_metrics.sources.endpoints import FORUM_POSTS
 from civic_metrics.sources.json_pages import parse_pages
 from civic_metrics.sources.tables import SCHEMAS
 from tests.support import by_hand
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, write_files
 
 
 def damaged(originals: list[str], alphabet: str, count: int = 5000) -> list[str]:
@@ -66,11 +68,20 @@ def test_json_pages(spark):
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])
-@pytest.mark.parametrize("line_breaks", ["\r\n", ""], ids=["read whole", "read in splits"])
+@pytest.mark.parametrize("line_breaks", ["\r\n", ""], ids=["with line breaks", "without"])
 def test_delimited_round_trip(spark, tmp_path, monkeypatch, separator, line_breaks):
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1)
+    monkeypatch.setattr(delimited, "BLOCK_LINES", 3)
     cells = [None, *damaged(["", "a", '"a"'], line_breaks + "\",\t\\ #'\0è\N{BYTE ORDER MARK}\N{LINE SEPARATOR}")]
     rows = [(cell, number, cells[-number]) for number, cell in enumerate(cells)]
     table = spark.createDataFrame(rows, "first STRING, number INT, last STRING")
     write_delimited(table, f"{tmp_path}/cells", separator)
     assert_same_rows(delimited.read_delimited(spark, f"{tmp_path}/cells", table.schema, separator), rows)
+
+
+def test_stray_quotes_are_read_as_python_reads_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "BLOCK_LINES", 3)
+    body = "".join(Random(5).choices('"",,a\n\n', k=20_000)) + '\nend"\n'
+    expected = [tuple([*cells, "", ""][:3]) for cells in csv.reader(io.StringIO(body)) if cells]
+    path = write_files(tmp_path, {"a.csv": f"a,b,c\n{body}"})
+    rows = delimited.read_delimited(spark, path, "seq LONG, a STRING, b STRING, c STRING").fillna("")
+    assert [row[1:] for row in sorted(rows.collect())] == expected

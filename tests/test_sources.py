@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+from xml.etree import ElementTree
 
 import pytest
+import yaml
 
+from civic_metrics.operators.rejects import accepted, rejects
 from civic_metrics.session import temporary_settings
-from civic_metrics.sources import delimited, tables
+from civic_metrics.sources import delimited, tables, text_files
 from civic_metrics.sources.delimited import read_delimited
 from civic_metrics.sources.endpoints import FORUM_POSTS, FORUM_USERS
 from civic_metrics.sources.json_pages import page_records, parse_pages
 from civic_metrics.sources.text_files import read_text_pieces
+from civic_metrics.sources.xml_markup import cut_points, scan_block
 from civic_metrics.sources.xml_rows import read_xml_rows, with_cells
-from civic_metrics.sources.yaml_documents import read_yaml_records, with_records
+from civic_metrics.sources.yaml_documents import read_yaml_lists, read_yaml_records, with_records
 from tests.support.tables import as_tuples, assert_same_rows, write_files
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
@@ -30,20 +34,33 @@ def test_delimited_columns_bind_by_header(spark, tmp_path):
         read_delimited(spark, path, "code STRING, cards LONG", "\t")
 
 
-def test_files_of_one_delivery_must_agree_on_the_header(spark, tmp_path):
-    path = write_files(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n2,1\n"})
-    with pytest.raises(Exception, match="header does not conform"):
-        read_delimited(spark, path, "a INT, b INT").collect()
+def test_each_file_of_a_delivery_binds_by_its_own_header(spark, tmp_path):
+    path = write_files(tmp_path, {"1.csv": "a,b\n1,2\n", "2.csv": "B,c,a\n4,5,3\n"})
+    assert as_tuples(read_delimited(spark, path, "a INT, b INT", keep_others=True)) == [(1, 2, None), (3, 4, "5")]
+    with pytest.raises(ValueError, match="no column 'c'"):
+        read_delimited(spark, path, "c INT")
 
 
-@pytest.mark.parametrize(("note", "splits"), [("plain", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkeypatch, note, splits):
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
-    path = write_files(tmp_path, {"a.csv": "n,note\n" + "".join(f'{number},"{note}"\n' for number in range(500))})
-    with temporary_settings(spark, SMALL_SPLITS):
-        assert (read_delimited(spark, path, "n INT").rdd.getNumPartitions() > 1) == splits
-        numbered = read_delimited(spark, path, "seq LONG, n INT, note STRING").collect()
-    assert [row[1:] for row in sorted(numbered)] == [(number, note) for number in range(500)]
+@pytest.mark.parametrize("settings", [{}, SMALL_SPLITS], ids=["whole", "split"])
+def test_blank_rows_stray_quotes_and_line_breaks_do_not_depend_on_splits(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(delimited, "BLOCK_LINES", 7)
+    records = {
+        "\t\t": (None, None, None),
+        '5" disk\t"two\nlines"\t3" more': ('5" disk', "two\nlines", '3" more'),
+        "a\tb\tc": ("a", "b", "c"),
+        '"' + '\r\n""\t' * 20 + '"\t\uffff\t"x"y': ('\r\n"\t' * 20, "\uffff", "xy"),
+    }
+    path = write_files(tmp_path, {"a.tsv": "a\tb\tc\n" + "".join(f"{record}\r\n\n" for record in records) * 100})
+    with temporary_settings(spark, settings):
+        assert (text_files.scan_text(spark, path).rdd.getNumPartitions() > 1) == bool(settings)
+        numbered = read_delimited(spark, path, "seq LONG, a STRING, b STRING, c STRING", "\t").collect()
+    assert [row[1:] for row in sorted(numbered)] == list(records.values()) * 100
+
+
+def test_a_file_that_ends_inside_quotes_fails_by_name(spark, tmp_path):
+    path = write_files(tmp_path, {"cut.csv": 'a\n"one\ntwo\n', "whole.csv": 'a\n"three"\n'})
+    with pytest.raises(Exception, match="cut.csv ends inside a quoted cell"):
+        read_delimited(spark, path, "a STRING").collect()
 
 
 def test_positions_follow_file_names_and_lines_across_splits(spark, tmp_path):
@@ -52,7 +69,7 @@ def test_positions_follow_file_names_and_lines_across_splits(spark, tmp_path):
     path = write_files(tmp_path / "z è", files)
     with temporary_settings(spark, SMALL_SPLITS):
         rows = sorted(read_text_pieces(spark, path).select("seq", "text", "file").collect())
-    assert len({row.seq for row in rows}) == len(rows)
+    assert [row.seq for row in rows] == list(range(1, 2101))
     expected = [(name, number) for name, numbers in lines.items() for number in numbers]
     assert [(row.file, int(row.text)) for row in rows] == expected
 
@@ -75,6 +92,7 @@ def test_a_body_must_be_exactly_one_json_value(spark):
         "malformed": [
             *[None, "", " ", "[{}", "[{}]]", "[{}] x", "[{}],[{}]", "{}]"],
             *["[{},]", "[NaN]", "[{'a':1}]", '["\n"]'],
+            *['[{}]],"x":[1', '[{}]],"_complete":true}', '[{}]],"forum_users":[[{}]'],
         ],
         "no_list": ["null", "7", '"[]"', '{"errors":[1]}', '{"a":1,"a":2}'],
         "empty": ["[]", " [ ]\n"],
@@ -93,15 +111,36 @@ def test_one_record_of_the_wrong_type_does_not_cost_its_page(spark):
     assert as_tuples(records.select("position", "record.id", "record.reads")) == expected
 
 
-def test_xml_documents_are_cut_into_rows_and_damage_stays_local(spark, tmp_path):
-    rows = "".join(f'<ROW num="{n}"><A>{n}</A></ROW>\n' for n in range(100))
-    files = {
-        "1.xml": f'<?xml version="1.0"?>\n<ROWSET>\n{rows}<ROW><A>broken</B></ROW><ROW/></ROWSET>',
-        "2.xml": "<ROWSET><ROW><C NAME='A'>last</C></ROW><ROW><A>cut off</A>",
+@pytest.mark.parametrize("block_bytes", [1, 200, 2**20])
+def test_xml_documents_give_what_a_whole_parse_gives_however_they_are_cut(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", block_bytes)
+    rows = "".join(
+        f"""<RIGA n='{n}>'><ROWNUM>{n}</ROWNUM><C NAME="x/>">FORLÌ&#13;&#8364;</C><RIGA><RIGA/></RIGA>
+        <B><![CDATA[</RIGA><RIGA> <!-- ]]></B></RIGA><!-- <RIGA><A>hidden</A></RIGA> <![CDATA[ --><?pi <RIGA/> ?><E/>"""
+        for n in range(30)
+    )
+    declared = '<?xml version="1.0" encoding="{}"?>\n<!-- <A> --><SET a="1">' + rows + "</SET>\n<!-- end -->"
+    good = {f"{name}.xml": declared.format(name).encode(name) for name in ("ISO-8859-1", "UTF-16", "UTF-8")}
+    good |= {
+        "entity.xml": b'<!DOCTYPE S [<!ENTITY e "<A>1</A>">]><S xmlns:n="u">' + b"<n:R>&e;</n:R>" * 30 + b"</S>",
+        "none.xml": b"\xef\xbb\xbf<S/>",
     }
-    with temporary_settings(spark, SMALL_SPLITS):
-        parsed = with_cells(read_xml_rows(spark, write_files(tmp_path, files))).orderBy("seq").collect()
-    assert [row.cells for row in parsed] == [*[{"A": str(n)} for n in range(100)], None, {}, {"A": "last"}, None]
+    bad = {"crossed.xml": f"<S>{rows}<R></B>{rows}</S>", "cut.xml": f"<S>{rows}", "two.xml": f"<S>{rows}</S><S/>"}
+    with temporary_settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = read_xml_rows(spark, write_files(tmp_path, good | bad))
+    expected = [
+        (name, row.tag, {cell.get("NAME") or cell.tag: (cell.text or "").strip() for cell in row})
+        for name, document in sorted(good.items())
+        for row in ElementTree.fromstring(document)
+    ]
+    parsed = with_cells(accepted(found)).orderBy("seq").select("seq", "file", "row_tag", "cells").collect()
+    assert parsed == [(seq, *row) for seq, row in enumerate(expected, start=1)]
+    assert sorted(row.file for row in rejects(found).collect()) == sorted(bad)
+
+
+def test_a_long_xml_document_is_cut_between_its_rows():
+    blocks = [b"<?xml version='1.0'?><S><R/><R>", b"<A>1</A><!--", b"<R></R>--></R><R>", b"<A/>", b"</R></S>"]
+    assert cut_points([scan_block(block, state) for state in range(4)] for block in blocks) == [24, None, 14, None, 4]
 
 
 def test_xml_cannot_pull_in_local_files(spark, tmp_path):
@@ -122,6 +161,29 @@ def test_yaml_scalars_stay_as_written_and_anchors_resolve(spark):
     assert parsed.first().records == [("007", flags, 1000.0), ("0x1F", flags, -math.inf), (None, None, None), None]
 
 
+def test_deeply_nested_yaml_is_unreadable_or_read_but_never_fatal(spark):
+    bodies = [("registrati: " + "[" * 60_000,), ("registrati: [{ipa: a, deep: " + "[" * 20_000 + "]" * 20_000 + "}]",)]
+    parsed = with_records(spark.createDataFrame(bodies, ["body"]), "ipa STRING", "registrati")
+    assert [row.records for row in parsed.collect()] == [None, [("a",)]]
+
+
+def test_long_yaml_lists_are_parsed_in_blocks_with_the_result_of_a_whole_parse(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", 1)
+    items = "".join(f"- code: |+\n    {number}\n\n" for number in range(100))
+    files = {
+        "1.yml": f"{items}- code: |\n    end",
+        "2.yml": f"---\n- &first {{code: again}}\n{items}- *first\n",
+        "3.yml": '- code: "one\n- code: two"\n',
+        "4.yml": f"{items}- {{code: [\n",
+    }
+    with temporary_settings(spark, SMALL_SPLITS):
+        assert text_files.read_blocks(spark, write_files(tmp_path, files), "\n- ").count() > 300
+    found = read_yaml_lists(spark, str(tmp_path), "code STRING")
+    expected = [entry["code"] for name in list(files)[:3] for entry in yaml.safe_load(files[name])]
+    assert sorted(accepted(found).select("seq", "record.code").collect()) == list(enumerate(expected, start=1))
+    assert rejects(found).collect() == [("4.yml",)]
+
+
 def test_an_unreadable_yaml_file_fails_the_folder_by_name(spark, tmp_path):
     path = write_files(tmp_path, {"good.yml": "- code: a\n", "bad.yml": "- {code: 'b\n"})
     with pytest.raises(Exception, match="No readable list of records in .*bad.yml"):
