@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.functions.dates import as_utc
-from civic_metrics.ingest.jobs import ingest_landed_files
+from civic_metrics.ingest.jobs import ingest_landed_files, load_landed_pages, load_xml_documents
 from civic_metrics.plans.campaign import jobs as campaign
 from civic_metrics.plans.cards import jobs as cards
 from civic_metrics.plans.catalogue import jobs as catalogue
@@ -37,9 +37,12 @@ from civic_metrics.streaming.web_sessions import stream_sessions
 # Every job takes a session, an input and an output folder. Its further parameters become options.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ingest": ingest_landed_files,
+    "load-pages": load_landed_pages,
+    "load-xml": load_xml_documents,
     "input-quality": quality.report_input_quality,
     "page-audit": quality.audit_api_pages,
     "identity": identity.publish_identity_issuance,
+    "identity-weekly": identity.publish_weekly_issuance,
     "cards": cards.publish_card_coverage,
     "migration": migration.publish_migration_status,
     "migration-export": migration.export_migration_state,
@@ -53,6 +56,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "forum-posts": community.merge_forum_posts,
     "membership": community.record_membership,
     "registry": catalogue.publish_administrations,
+    "registry-history": catalogue.publish_administration_history,
+    "catalogue": catalogue.publish_catalogue_delivery,
     "flat-catalogue": catalogue.publish_flat_catalogue,
     "newsletter": campaign.publish_newsletter_daily,
     "web-traffic": campaign.publish_web_traffic,
@@ -90,7 +95,11 @@ def _options() -> dict[str, dict[str, Any]]:
         "run_time": {**instant, "default": now, "help": "the time to audit against (default: now)"},
         "since": {**instant, "help": "count code-hosting records from this ISO 8601 time on"},
         "resume": {"action": "store_true", "help": "add only newly finished days to the code-hosting history"},
-        "delivery": {"metavar": "NAME", "help": "a new name for each set of landed files, such as its day"},
+        "replace": {"action": "store_true", "help": "make the tables hold only what the landing folder holds now"},
+        "load_run": {"type": int, "required": True, "metavar": "N", "help": "the number that marks this run's pages"},
+        "dry_run": {"action": "store_true", "help": "export the tables as JSON, without look-ups or publishing"},
+        "providers": {"nargs": "+", "metavar": "HEADER", "help": "the columns of the listed identity providers"},
+        "registry_dir": {"required": True, "metavar": "FOLDER", "help": "the folder of raw tables with the registry"},
         "only": {"metavar": "NAME", "help": "handle only this dataset or table"},
         "last_run_day": {**day, "help": "the run day of the previous run; recounts only what has changed since"},
         "fetched_from": {**day, "help": "read only what was fetched on or after this day"},
@@ -184,6 +193,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the command and print the beginning of its result."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = arguments.run(get_session(arguments.master), arguments)
     if arguments.show:
         result.show(arguments.show, truncate=False)

@@ -1,8 +1,8 @@
-"""The job that converts landed files to raw tables."""
+"""The jobs that convert landed files to raw tables."""
 
 from __future__ import annotations
 
-import re
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -12,25 +12,33 @@ from pyspark.sql.types import DataType
 
 from civic_metrics.execution import run_together
 from civic_metrics.ingest import readers
-from civic_metrics.operators.joins import union_all
-from civic_metrics.operators.rejects import REJECTED
+from civic_metrics.ingest.deliveries import RawTable
+from civic_metrics.operators.joins import lookup, union_all
+from civic_metrics.operators.rejects import REJECTED, accepted, rejects
 from civic_metrics.plans.cards.jobs import ROLLOUT_FILE
 from civic_metrics.plans.identity.jobs import delivery_file, read_weekly_deliveries
-from civic_metrics.plans.identity.weekly import OVERALL
+from civic_metrics.plans.identity.weekly import SERIES
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.delimited import read_delimited
-from civic_metrics.sources.tables import DELIVERY, SCHEMAS, read_table, table_path
+from civic_metrics.sources.tables import SCHEMAS, read_deliveries, table_path
+from civic_metrics.sources.text_files import scan_text
+from civic_metrics.sources.xml_rows import with_cells
 from civic_metrics.storage import list_names
 
+log = logging.getLogger(__name__)
+
 # Where a table's files land, if not in a folder with the table's own name.
 LANDED_NAMES = {
-    "card_rollout": ROLLOUT_FILE,
-    "events": "events.csv",
-    "issuance_details": delivery_file("details"),
-    "issuance_weekly": delivery_file(OVERALL),
-    "migration_plan": "migration_plan.csv",
+    "card_rollout": [ROLLOUT_FILE],
+    "events": ["events.csv"],
+    "issuance_details": [delivery_file("details")],
+    "issuance_weekly": [delivery_file(series) for series in SERIES],
+    "migration_plan": ["migration_plan.csv"],
 }
 
+# These sources send everything each time, and their jobs would count a record again, so a delivery replaces the last.
+SNAPSHOTS = ("card_rollout", "issuance_details", "issuance_weekly", "software_catalogue")
+
 # Nearly every job filters on these columns, and then skips the other partitions' files altogether.
 PARTITION_COLUMNS = {
     "api_pages": "endpoint",
@@ -41,7 +49,7 @@ PARTITION_COLUMNS = {
 
 POSITION_COLUMNS = ("seq", "page_id", "file_id")
 
-FOLDER_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+FOLDER_READERS: dict[str, Callable[[SparkSession, str, DataFrame], DataFrame]] = {
     "admin_registry": readers.registry_lines,
     "api_pages": readers.api_pages,
     "code_activity": readers.code_activity,
@@ -57,59 +65,100 @@ def ingest_landed_files(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
-    delivery: str = "first",
     only: str | None = None,
     headers: Mapping[str, str] | None = None,
+    replace: bool = False,
 ) -> DataFrame:
-    """Add whatever files have landed in a folder to the raw Parquet tables that the jobs read.
+    """Add the files that have newly landed in a folder to the raw Parquet tables that the jobs read.
 
-    The files form one `delivery`, whose records count as later than all before it. A table that has this
-    delivery already is passed over, so a rerun adds nothing twice. Documents without a readable list are set
-    aside. Returns the number of rows that each of the tables now has.
+    Every file is taken once, and its records count as later than all before them. The tables in `SNAPSHOTS`, and with
+    `replace` all tables, instead become exactly what the folder holds now. Unreadable documents are set aside, but
+    stop a replacement, which would lose their records. Returns the number of rows that each of the tables now has.
     """
-    if not re.fullmatch(r"[\w.-]+", delivery):
-        raise ValueError(f"A delivery's name may hold letters, digits, dots and dashes only: {delivery!r}")
     present = list_names(spark, input_dir)
-    tables = [name for name in SCHEMAS if LANDED_NAMES.get(name, name) in present and only in (None, name)]
+    tables = [name for name in SCHEMAS if LANDED_NAMES.get(name, [name])[0] in present and only in (None, name)]
     if not tables:
         raise FileNotFoundError(f"No files for {only or 'any raw table'} have landed in {input_dir}.")
 
     def convert(name: str) -> DataFrame:
-        target = f"{table_path(output_dir, name)}/{DELIVERY}={delivery}"
-        if "_SUCCESS" not in list_names(spark, target):
-            rows = _after_earlier_deliveries(_read_landed(spark, input_dir, name, headers), output_dir, name)
-            _write_delivery(OutputFolder(spark, output_dir), name, rows, target)
-        return read_table(spark, output_dir, name).agg(F.lit(name).alias("table"), F.count("*").alias("rows"))
+        table = RawTable(spark, table_path(output_dir, name), PARTITION_COLUMNS.get(name))
+        whole, landed = replace or name in SNAPSHOTS, [f"{input_dir}/{each}" for each in LANDED_NAMES.get(name, [name])]
+        if (files := table.files_to_take(landed, whole)) is not None:
+            rows = _read_landed(spark, input_dir, name, headers, files)
+            staged = table.stage(_as_raw(rows if whole else _after_earlier_deliveries(rows, table, name), name), files)
+            if REJECTED in rows.columns:
+                _report(rejects(rows), OutputFolder(spark, output_dir), name, is_fatal=whole)
+            table.commit(staged, whole)
+        stored = read_deliveries(spark, table.path, SCHEMAS[name]) if table.exists() else spark.range(0)
+        return stored.agg(F.lit(name).alias("table"), F.count("*").alias("rows"))
 
     return union_all(run_together(spark, {name: partial(convert, name) for name in tables}).values())
 
 
-def _read_landed(spark: SparkSession, input_dir: str, name: str, headers: Mapping[str, str] | None) -> DataFrame:
+def load_landed_pages(spark: SparkSession, input_dir: str, output_dir: str, load_run: int) -> DataFrame:
+    """Add the response pages in the files that have newly landed in a growing folder to the raw table `api_pages`.
+
+    Each line of a file is a JSON object with the table's columns; any other line stops the run. Every file is taken
+    once, also after a stopped or repeated run, and its pages are marked with `load_run`. Returns the whole table.
+    """
+    name = "api_pages"
+    table = RawTable(spark, table_path(output_dir, name), PARTITION_COLUMNS[name])
+    schema = f"{SCHEMAS[name]}, load_run INT"
+    if (files := table.files_to_take([input_dir])) is not None:
+        lines = scan_text(spark, input_dir, only=files).where(F.col("text") != "").join(files, "uri", "left_semi")
+        pages = lines.select(F.inline(F.array(F.from_json("text", SCHEMAS[name], {"mode": "FAILFAST"}))))
+        table.commit(table.stage(pages.withColumn("load_run", F.lit(load_run)), files))
+    stored = read_deliveries(spark, table.path, schema) if table.exists() else spark.createDataFrame([], schema)
+    return stored.select(DataType.fromDDL(schema).names)
+
+
+def load_xml_documents(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Publish the rows of the XML documents below `<feed>/`, whatever their row tags and encodings, as `xml_rows`.
+
+    A row has its `feed`, its `row_no` there in order of file names and documents, its `row_tag` and all its `cells`.
+    Documents that are not well-formed are set aside.
+    """
+    output, found = OutputFolder(spark, output_dir), readers.migration_feeds(spark, input_dir)
+    output.set_aside("xml_documents", rejects(found))
+    rows = accepted(found).fillna({"feed": ""})
+    # The files of a feed sort together, so its rows are numbered without a gap.
+    numbered = lookup(rows, rows.groupBy("feed").agg(F.min("seq").alias("first")), ["feed"])
+    row_no = (F.col("seq") - F.col("first") + 1).alias("row_no")
+    return output.publish("xml_rows", with_cells(numbered).select("feed", row_no, "row_tag", "cells"))
+
+
+def _read_landed(
+    spark: SparkSession, input_dir: str, name: str, headers: Mapping[str, str] | None, files: DataFrame
+) -> DataFrame:
     if name in FOLDER_READERS:
-        return FOLDER_READERS[name](spark, f"{input_dir}/{name}")
+        return FOLDER_READERS[name](spark, f"{input_dir}/{name}", files)
     if name == "issuance_weekly":
         return read_weekly_deliveries(spark, input_dir, headers)
-    separator = "\t" if LANDED_NAMES[name].endswith(".tsv") else ","
-    return read_delimited(spark, f"{input_dir}/{LANDED_NAMES[name]}", SCHEMAS[name], separator, headers)
+    path = f"{input_dir}/{LANDED_NAMES[name][0]}"
+    return read_delimited(spark, path, SCHEMAS[name], "\t" if path.endswith(".tsv") else ",", headers, only=files)
 
 
-def _after_earlier_deliveries(rows: DataFrame, raw_dir: str, name: str) -> DataFrame:
+def _after_earlier_deliveries(rows: DataFrame, table: RawTable, name: str) -> DataFrame:
     """Shift the positions of `rows`, if their table has any, beyond those that it holds already."""
-    spark, position = rows.sparkSession, DataType.fromDDL(SCHEMAS[name]).names[0]
-    if position not in POSITION_COLUMNS or not list_names(spark, table_path(raw_dir, name)):
+    position = DataType.fromDDL(SCHEMAS[name]).names[0]
+    if position not in POSITION_COLUMNS or not table.exists():
         return rows
-    highest = read_table(spark, raw_dir, name).agg(F.max(position)).first()[0]
+    highest = read_deliveries(table.spark, table.path, SCHEMAS[name]).agg(F.max(position)).first()[0]
     return rows.withColumn(position, F.col(position) + (highest or 0))
 
 
-def _write_delivery(output: OutputFolder, name: str, rows: DataFrame, target: str) -> None:
-    def write(table: DataFrame) -> None:
-        table.write.parquet(target, partitionBy=PARTITION_COLUMNS.get(name))
+def _as_raw(rows: DataFrame, name: str) -> DataFrame:
+    """The usable `rows` with their table's columns. The cast also renames nested fields from the upstream spelling."""
+    usable = accepted(rows) if REJECTED in rows.columns else rows
+    return usable.select(*[F.col(field.name).cast(field.dataType) for field in DataType.fromDDL(SCHEMAS[name])])
+
 
-    # The cast also renames nested fields from the upstream spelling to the table's.
-    columns = [F.col(field.name).cast(field.dataType) for field in DataType.fromDDL(SCHEMAS[name])]
-    if REJECTED in rows.columns:
-        with output.sifting(f"landed_{name}", rows.select(*columns, REJECTED)) as usable:
-            write(usable)
-    else:
-        write(rows.select(*columns))
+def _report(unreadable: DataFrame, output: OutputFolder, name: str, is_fatal: bool) -> None:
+    """Add `unreadable` documents to those of earlier deliveries, whose files are not read again."""
+    if unreadable.isEmpty():
+        return
+    quarantine = output.quarantine(f"landed_{name}")
+    quarantine.append(unreadable)
+    if is_fatal:
+        raise ValueError(f"The table {name} was not replaced, since files are unreadable; see {quarantine.path}.")
+    log.warning("Set unreadable documents aside in %s", quarantine.path)

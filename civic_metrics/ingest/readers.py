@@ -1,6 +1,6 @@
 """One reader per folder of landed files, in which later files must sort after earlier ones.
 
-A reader that unpacks lists gives one `rejected` row per document without one.
+A reader that unpacks documents gives one `rejected` row for each that it cannot read. `only` limits it to some files.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from civic_metrics.operators.joins import union_all
 from civic_metrics.operators.rejects import REJECTED, explode_or_reject
+from civic_metrics.plans.catalogue.registry import read_registry_files
+from civic_metrics.plans.catalogue.software import DELIVERED_ENTRY
 from civic_metrics.plans.migration.locations import CACHE, CACHE_SCHEMA, GAZETTEER
 from civic_metrics.sources.delimited import read_delimited
 from civic_metrics.sources.json_pages import Endpoint, parse_pages
-from civic_metrics.sources.text_files import read_documents, read_text_pieces
+from civic_metrics.sources.text_files import read_documents
 from civic_metrics.sources.xml_rows import read_xml_rows
-from civic_metrics.sources.yaml_documents import with_records
+from civic_metrics.sources.yaml_documents import read_yaml_lists
 from civic_metrics.storage import list_names
 
 # A page of records from the code host's REST API. Commits have a hash where the other kinds have an id.
@@ -37,41 +39,33 @@ SUBSCRIBER_PAGE = Endpoint(
     ("items",),
 )
 
-# An entry of the catalogue's YAML list, with its keys as delivered.
-CATALOGUE_ENTRY = """
-    slug STRING, vitalityDataChart ARRAY<DOUBLE>,
-    publiccode STRUCT<
-        releaseDate: STRING, usedBy: ARRAY<STRING>, categories: ARRAY<STRING>,
-        intendedAudience: STRUCT<scope: ARRAY<STRING>>, it: STRUCT<riuso: STRUCT<codiceIPA: STRING>>
-    >
-"""
-
 
-def registry_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of tab-separated registry files."""
-    return read_text_pieces(spark, folder).withColumnRenamed("text", "raw_line")
+def registry_lines(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """The entries of tab-separated registry files, whatever their columns, as lines with the raw table's fields."""
+    entries = read_registry_files(spark, folder, only)
+    return entries.select("seq", F.concat_ws("\t", *entries.columns[1:]).alias("raw_line"))
 
 
-def onboarding_files(spark: SparkSession, folder: str) -> DataFrame:
+def onboarding_files(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """YAML files of registrations, whole."""
-    return read_documents(spark, folder).withColumnsRenamed({"seq": "file_id", "text": "body"})
+    return read_documents(spark, folder, only=only).withColumnsRenamed({"seq": "file_id", "text": "body"})
 
 
-def api_pages(spark: SparkSession, folder: str) -> DataFrame:
+def api_pages(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """Responses below `<endpoint>/` or `<endpoint>/<parent>/`, as they came."""
-    pages = read_documents(spark, folder).withColumnsRenamed({"seq": "page_id", "text": "body"})
+    pages = read_documents(spark, folder, only=only).withColumnsRenamed({"seq": "page_id", "text": "body"})
     return pages.withColumns({"endpoint": F.get("subfolders", 0), "parent": F.get("subfolders", 1)})
 
 
-def migration_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def migration_feeds(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The rows of XML documents below `<feed>/`."""
-    return read_xml_rows(spark, folder).withColumn("feed", F.get("subfolders", 0))
+    return read_xml_rows(spark, folder, only).withColumn("feed", F.get("subfolders", 0))
 
 
-def code_activity(spark: SparkSession, folder: str) -> DataFrame:
+def code_activity(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The records of the code host's responses below `<kind>/` or `<kind>/<repository>/`."""
     kind, record, author = F.get("subfolders", 0), F.col("record"), F.col("record.commit.author")
-    return _json_records(spark, folder, CODE_PAGE).select(
+    return _json_records(spark, folder, CODE_PAGE, only).select(
         F.coalesce(record["id"], F.xxhash64(record["sha"])).alias("record_id"),
         kind.alias("kind"),
         F.when(kind == "repo", record["name"]).otherwise(F.get("subfolders", 1)).alias("repo"),
@@ -84,32 +78,28 @@ def code_activity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def subscribers(spark: SparkSession, folder: str) -> DataFrame:
+def subscribers(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The members in the mailing list's responses."""
-    return _json_records(spark, folder, SUBSCRIBER_PAGE).select("seq", "record.*", REJECTED)
+    return _json_records(spark, folder, SUBSCRIBER_PAGE, only).select("seq", "record.*", REJECTED)
 
 
-def software_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+def software_catalogue(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """The entries of the catalogue's YAML lists."""
-
-    def entries(files: DataFrame) -> DataFrame:
-        return _unpack(with_records(files, CATALOGUE_ENTRY, text="text"), F.col("records"), "text")
-
-    listed = read_documents(spark, folder, entries).select("seq", "record.*", REJECTED)
+    listed = read_yaml_lists(spark, folder, DELIVERED_ENTRY, only).select("seq", "record.*", REJECTED)
     return listed.withColumnRenamed("vitalityDataChart", "vitality_data_chart")
 
 
-def geo_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def geo_lookup(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """JSON objects from key to `[lat, lon]` below `cache/`, and CSV files, best result first, below `gazetteer/`."""
 
     def cached_points(files: DataFrame) -> DataFrame:
         saved = F.from_json("text", "MAP<STRING, ARRAY<DOUBLE>>")
         points = files.select("*", F.explode(saved).alias("lookup_key", "point"))
-        return points.withColumns({"lat": F.get("point", 0), "lon": F.get("point", 1)})
+        return points.withColumns({"lat": F.get("point", 0), "lon": F.get("point", 1)}).drop("text")
 
     read = {
-        CACHE: lambda path: read_documents(spark, path, cached_points),
-        GAZETTEER: lambda path: read_delimited(spark, path, f"seq BIGINT, {CACHE_SCHEMA}"),
+        CACHE: lambda path: read_documents(spark, path, cached_points, only),
+        GAZETTEER: lambda path: read_delimited(spark, path, f"seq BIGINT, {CACHE_SCHEMA}", only=only),
     }
     origins = [origin for origin in list_names(spark, folder) if origin in read]
     if not origins:
@@ -117,13 +107,11 @@ def geo_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(read[origin](f"{folder}/{origin}").withColumn("origin", F.lit(origin)) for origin in origins)
 
 
-def _json_records(spark: SparkSession, folder: str, endpoint: Endpoint) -> DataFrame:
+def _json_records(spark: SparkSession, folder: str, endpoint: Endpoint, only: DataFrame | None) -> DataFrame:
     def records(documents: DataFrame) -> DataFrame:
         pages = documents.withColumnRenamed("text", "body").withColumn("endpoint", F.lit(endpoint.name))
-        return _unpack(parse_pages(pages, endpoint), endpoint.records, "body")
-
-    return read_documents(spark, folder, records)
-
+        unpacked = explode_or_reject(parse_pages(pages, endpoint), endpoint.records, F.struct("body"))
+        return unpacked.select(*documents.drop("text").columns, "record", REJECTED)
 
-def _unpack(documents: DataFrame, records: Column, text: str) -> DataFrame:
-    return explode_or_reject(documents, records, F.struct("file", F.col(text).alias("body")))
+    named = F.when(F.col(REJECTED).isNotNull(), F.struct("file", F.col(REJECTED)["body"].alias("body")))
+    return read_documents(spark, folder, records, only).withColumn(REJECTED, named)

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_metrics.functions import ColumnOrName
+from civic_metrics.storage import materialize
+
+# A key's rows are compared with each other in spans of this many positions.
+SPAN_POSITIONS = 2**20
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, **aggregates: Column) -> DataFrame:
@@ -39,3 +43,39 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= size)
+
+
+def value_history(rows: DataFrame, keys: Sequence[str], values: Sequence[str], position: str) -> DataFrame:
+    """One row per run of equal `values` of a key, in order of the unique whole number `position`.
+
+    A run has its `version`, from 1, `from_<position>`, and `to_<position>`, where the next starts; null for the last.
+    Runs are found within spans of positions and then stitched together, so the rows of a hot key never meet.
+    """
+    value, start, end = F.col("_value"), f"from_{position}", f"to_{position}"
+    spans = [*keys, "_span"]
+    within, across = Window.partitionBy(*spans).orderBy(start), Window.partitionBy(*keys).orderBy("_span")
+    span = F.floor(F.col(position) / SPAN_POSITIONS)
+    placed = rows.select(*keys, span.alias("_span"), F.struct(*values).alias("_value"), F.col(position).alias(start))
+    opening = placed.withColumn("_opens", ~value.eqNullSafe(F.lag(value).over(within))).where("_opens").drop("_opens")
+    numbered = opening.withColumns({"_run": F.row_number().over(within), end: F.lead(start).over(within)})
+    runs = materialize(numbered, "runs")
+
+    summaries = runs.groupBy(*spans).agg(
+        F.min_by(F.struct(value, start, end), start).alias("first"),
+        F.max_by(value, start).alias("last"),
+        F.count("*").alias("runs"),
+    )
+    # A span's first run is no version of its own if it continues the last run of the span before.
+    continues = F.col("first._value").eqNullSafe(F.lag("last").over(across))
+    linked = summaries.withColumn("_continued", continues.cast("int"))
+    first_start = F.when(F.col("_continued") == 0, F.col("first")[start]).otherwise(F.col("first")[end])
+    later = Window.partitionBy(*keys).orderBy(F.desc("_span")).rowsBetween(Window.unboundedPreceding, -1)
+    stitches = linked.select(
+        *spans,
+        "_continued",
+        (F.sum(F.col("runs") - F.col("_continued")).over(across) - F.col("runs")).alias("_shift"),
+        F.min(first_start).over(later).alias("_next"),
+    )
+    versions = runs.join(stitches, spans).where(F.col("_run") > F.col("_continued"))
+    number = (F.col("_run") + F.col("_shift")).cast("int")
+    return versions.select(*keys, number.alias("version"), "_value.*", start, F.coalesce(end, "_next").alias(end))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from civic_metrics.operators.columns import flatten_struct
 from civic_metrics.plans.catalogue import onboarding, software
-from civic_metrics.plans.catalogue.registry import administrations
+from civic_metrics.plans.catalogue.registry import administration_history, administrations, read_registry_files
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import SCHEMAS, read_table
 from civic_metrics.sources.yaml_documents import read_yaml_records
@@ -37,6 +39,25 @@ def publish_catalogue_audiences(spark: SparkSession, input_dir: str, output_dir:
     return OutputFolder(spark, output_dir).publish_metrics("catalogue_audiences", labels, ["slug"])
 
 
+def publish_catalogue_delivery(spark: SparkSession, input_dir: str, output_dir: str, registry_dir: str) -> DataFrame:
+    """Replace the stored catalogue by a whole delivery of YAML lists, and publish its four tables anew.
+
+    `registry_dir` holds the raw registry. Withdrawn entries vanish and nothing counts twice. An unreadable file stops
+    the run, which then changes nothing. Returns the daily table.
+    """
+    delivered = read_yaml_records(spark, input_dir, software.DELIVERED_ENTRY, order="seq")
+    # The cast renames the fields from the upstream spelling to the table's.
+    entries = delivered.select(F.struct("*").cast(DataType.fromDDL(SCHEMAS["software_catalogue"])).alias("entry"))
+    with OutputFolder(spark, output_dir).release() as release:
+        catalogue = release.add("software_catalogue", entries.select("entry.*"))
+        tables = {
+            "catalogue_daily": software.daily_metrics(catalogue),
+            "catalogue_regions": software.by_region(catalogue, read_table(spark, registry_dir, "admin_registry")),
+            **{f"catalogue_{labels}": software.numbered_labels(catalogue, labels) for labels in software.LABEL_LISTS},
+        }
+        return release.add_all(tables)["catalogue_daily"]
+
+
 def publish_flat_catalogue(spark: SparkSession, input_dir: str, output_dir: str, delimiter: str = "_") -> DataFrame:
     """Publish a folder of YAML lists, shaped like the catalogue table, with one column per nested field."""
     entries = read_yaml_records(spark, input_dir, SCHEMAS["software_catalogue"])
@@ -49,6 +70,12 @@ def publish_administrations(spark: SparkSession, input_dir: str, output_dir: str
     return OutputFolder(spark, output_dir).publish("administrations", registry)
 
 
+def publish_administration_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Publish each administration's history of names, seats and types from a folder of registry files."""
+    history = administration_history(read_registry_files(spark, input_dir))
+    return OutputFolder(spark, output_dir).publish("administration_history", history)
+
+
 def publish_onboarding_daily(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish daily registrations and how many of them own software. Unreadable files are set aside."""
     output, catalogue = OutputFolder(spark, output_dir), read_table(spark, input_dir, "software_catalogue")

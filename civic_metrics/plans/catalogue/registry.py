@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.operators.columns import compute_once
+from civic_metrics.operators.ordering import value_history
+from civic_metrics.sources.delimited import read_delimited
 
 # The tab-separated fields of a registry line, after the code.
 FIELDS = ("des_amm", "comune", "provincia", "regione", "tipologia")
@@ -13,6 +15,22 @@ FIELDS = ("des_amm", "comune", "provincia", "regione", "tipologia")
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def read_registry_files(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """`seq`, `cod_amm` and the `FIELDS` of tab-separated files, bound by each file's own header.
+
+    Quotes are ordinary characters, nothing is trimmed, and a field that a line lacks is ''. Other columns are ignored,
+    and a file that lacks one of these, apart from `seq`, fails the read.
+    """
+    schema = ", ".join(["seq BIGINT", *[f"{name} STRING" for name in ("cod_amm", *FIELDS)]])
+    return read_delimited(spark, folder, schema, "\t", quoted=False, only=only).fillna("")
+
+
+def administration_history(entries: DataFrame) -> DataFrame:
+    """Per lower-cased code of `read_registry_files`, each `version` of its fields, valid `from_seq` until `to_seq`."""
+    coded = entries.withColumn("cod_amm", F.lower("cod_amm")).where(~F.col("cod_amm").isin("", "cod_amm"))
+    return value_history(coded, ["cod_amm"], FIELDS, "seq")
+
+
 def administrations(lines: DataFrame) -> DataFrame:
     """One row per lower-cased code, `cod_amm`, from the latest of its raw lines.
 

@@ -15,10 +15,20 @@ from civic_metrics.operators.ordering import keep_last
 from civic_metrics.operators.timeline import running_totals
 from civic_metrics.plans.catalogue.registry import regions_by_code
 from civic_metrics.plans.territory.regions import REGIONS
+from civic_metrics.storage import materialize
 
 USED_BY = "publiccode.used_by"
 LABEL_LISTS = {"categories": "publiccode.categories", "audiences": "publiccode.intended_audience.scope"}
 
+# An entry of the catalogue's YAML list, with its keys as delivered.
+DELIVERED_ENTRY = """
+    slug STRING, vitalityDataChart ARRAY<DOUBLE>,
+    publiccode STRUCT<
+        releaseDate: STRING, usedBy: ARRAY<STRING>, categories: ARRAY<STRING>,
+        intendedAudience: STRUCT<scope: ARRAY<STRING>>, it: STRUCT<riuso: STRUCT<codiceIPA: STRING>>
+    >
+"""
+
 
 def publisher_code() -> Column:
     """The lower-cased registry code of the administration that released the entry for reuse, if one did."""
@@ -92,7 +102,7 @@ def reuse_shares(daily: DataFrame) -> DataFrame:
 def adoption_curve(catalogue: DataFrame) -> DataFrame:
     """New and accumulated software, publishers and reusers per release day, in true date order."""
     latest = latest_entries(catalogue, day=release_day(), publisher=publisher_code(), used_by=F.col(USED_BY))
-    dated = latest.dropna(subset="day")
+    dated = materialize(latest.dropna(subset="day"), "latest-software")
     sources = [
         MetricSource(dated, "day", {"new_softwares": F.count("*")}),
         first_seen(dated, "publisher", order="day", name="new_publishers"),

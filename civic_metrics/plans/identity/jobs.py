@@ -1,23 +1,30 @@
-"""The digital-identity job."""
+"""The digital-identity jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from civic_metrics.execution import cached
+from civic_metrics.execution import cached, run_together
 from civic_metrics.operators.joins import union_all
 from civic_metrics.plans.identity.sample import CODE_LISTS, breakdowns, decoded_details
-from civic_metrics.plans.identity.weekly import PROVIDERS, SERIES, UNLISTED_PROVIDERS, by_provider, growth
+from civic_metrics.plans.identity.weekly import (
+    PROVIDERS,
+    SERIES,
+    UNLISTED_PROVIDERS,
+    by_provider,
+    growth,
+    yearly_shares,
+)
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.delimited import read_delimited
 from civic_metrics.sources.tables import SCHEMAS
 
-WEEKLY_FILE_SCHEMA = "seq BIGINT, year INT, week INT, total BIGINT, " + ", ".join(
-    f"{name} BIGINT" for name in (*PROVIDERS, *UNLISTED_PROVIDERS)
-)
+WEEKLY_KEYS = "seq BIGINT, year INT, week INT"
 
 
 def delivery_file(delivery: str) -> str:
@@ -25,28 +32,55 @@ def delivery_file(delivery: str) -> str:
     return f"issuance_{delivery}.tsv"
 
 
-def read_weekly_deliveries(spark: SparkSession, input_dir: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """Both weekly deliveries, told apart by `series`."""
+def read_weekly_deliveries(
+    spark: SparkSession,
+    input_dir: str,
+    headers: Mapping[str, str] | None = None,
+    providers: Sequence[str] = PROVIDERS,
+) -> DataFrame:
+    """Both weekly deliveries, told apart by `series`, with a column for each of the listed `providers`."""
+    unlisted = [name for name in UNLISTED_PROVIDERS if name not in providers]
+    counts = [StructField(name, LongType()) for name in ("total", *providers, *unlisted)]
+    schema = StructType([*DataType.fromDDL(WEEKLY_KEYS), *counts])
 
     def read(series: str) -> DataFrame:
-        path = f"{input_dir}/{delivery_file(series)}"
-        lines = read_delimited(spark, path, WEEKLY_FILE_SCHEMA, "\t", headers, optional=UNLISTED_PROVIDERS)
+        lines = read_delimited(spark, f"{input_dir}/{delivery_file(series)}", schema, "\t", headers, optional=unlisted)
         return lines.withColumn("series", F.lit(series))
 
-    return union_all(map(read, SERIES))
+    return union_all(run_together(spark, {series: partial(read, series) for series in SERIES}).values())
+
+
+def publish_weekly_issuance(
+    spark: SparkSession, input_dir: str, output_dir: str, providers: Sequence[str] = PROVIDERS
+) -> DataFrame:
+    """Publish the two weekly deliveries alone, one dated row per line and provider, named as its column is headed.
+
+    Returns each provider's yearly total and share.
+    """
+    weekly = read_weekly_deliveries(spark, input_dir, providers=providers)
+    dated = by_provider(weekly, providers).drop("seq")
+    tables = {f"provider_weeks_{series}": dated.where(F.col("series") == series) for series in SERIES}
+    with OutputFolder(spark, output_dir).release() as release:
+        return yearly_shares(union_all(release.add_all(tables).values()))
 
 
 def publish_identity_issuance(
-    spark: SparkSession, input_dir: str, output_dir: str, headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    headers: Mapping[str, str] | None = None,
+    providers: Sequence[str] = PROVIDERS,
 ) -> DataFrame:
     """Publish the seven identity tables from the three tab-separated deliveries.
 
-    `headers` names the columns that the files head differently. Returns the three breakdowns together.
+    `providers` are the headers of the providers' columns, which become their names, and `headers` names other
+    columns that the files head differently. Returns the three breakdowns together.
     """
-    weekly = read_weekly_deliveries(spark, input_dir, headers)
+    weekly = read_weekly_deliveries(spark, input_dir, headers, providers)
     details_path = f"{input_dir}/{delivery_file('details')}"
     details = read_delimited(spark, details_path, SCHEMAS["issuance_details"], "\t", headers, keep_others=True)
-    tables = {f"identity_weekly_{name}": by_provider(weekly.where(F.col("series") == name)) for name in SERIES}
+    dated = by_provider(weekly, providers)
+    tables = {f"identity_weekly_{series}": dated.where(F.col("series") == series) for series in SERIES}
     tables |= {"identity_growth": growth(weekly), "identity_details": decoded_details(details)}
 
     with OutputFolder(spark, output_dir).release() as release:

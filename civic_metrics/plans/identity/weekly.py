@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civic_metrics.functions import exact_column
 from civic_metrics.functions.dates import LAST_WEEK, week_start
 from civic_metrics.functions.numbers import growth_percent, total
 from civic_metrics.operators.timeline import running_totals
@@ -27,13 +28,21 @@ def overall_lines(weekly: DataFrame) -> DataFrame:
     return weekly.where(F.col("series") == OVERALL)
 
 
-def by_provider(weekly: DataFrame) -> DataFrame:
+def by_provider(weekly: DataFrame, providers: Sequence[str] = PROVIDERS) -> DataFrame:
     """One dated row per line and provider. Nothing is merged or dropped, so every sum is preserved."""
     dated = weekly.withColumn("week_start", week_start("year", "week"))
-    long = dated.unpivot(["seq", "series", "year", "week", "week_start"], list(PROVIDERS), "provider", "issued")
+    counts = [exact_column(name) for name in providers]
+    long = dated.unpivot(["seq", "series", "year", "week", "week_start"], counts, "provider", "issued")
     return long.select("seq", "series", "provider", "year", "week", "issued", "week_start")
 
 
+def yearly_shares(dated: DataFrame) -> DataFrame:
+    """From `by_provider`: each provider's `lines`, identities `issued` and `share` of those of its series and year."""
+    years = dated.dropna(subset="year").groupBy("series", "year", "provider")
+    sums = years.agg(F.count("*").alias("lines"), total("issued").alias("issued"))
+    return sums.withColumn("share", F.try_divide("issued", F.sum("issued").over(Window.partitionBy("series", "year"))))
+
+
 def growth(weekly: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """One row: all identities issued, those of the base year, and `crescita`, the growth in whole percent."""
     sums = overall_lines(weekly).agg(

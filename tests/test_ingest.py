@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 from datetime import date, datetime, timezone
+from unittest import mock
 
 import pytest
 
-from civic_metrics.ingest.jobs import ingest_landed_files
+from civic_metrics.ingest.deliveries import RawTable
+from civic_metrics.ingest.jobs import ingest_landed_files, load_landed_pages, load_xml_documents
 from civic_metrics.plans.code_hosting.queries import code_hosting_daily_job
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import read_table
@@ -23,8 +25,8 @@ ISSUES = [{"id": 3, "created_at": "2022-06-29T10:00:00Z", "pull_request": {"url"
 MEMBERS = [{"address": f"{name}@x.example", "subscribed": True, "vars": {"enteSelect": "other"}} for name in "ba"]
 WEEKLY = "\t".join(["year", "week", *[f"idp_{n}" for n in range(1, 10)], "total"]) + "\n2019" + "\t1" * 10 + "\t9\n"
 LANDED = {
-    "admin_registry/2021.txt": "\N{BYTE ORDER MARK}cod_amm\tdes_amm\nc_1\tOld\n",
-    "admin_registry/2022.txt": 'c_1\t"New\n',
+    "admin_registry/2021.txt": "\N{BYTE ORDER MARK}cod_amm\tdes_amm\tComune\tProvincia\tRegione\ttipologia\nc_1\tOld\n",
+    "admin_registry/2022.txt": 'nome\tRegione\tdes_amm\tcod_amm\tComune\tProvincia\ttipologia\nAda\tLazio\t"New\tc_1',
     "api_pages/forum_users/1.json": "[\n]",
     "api_pages/chat_messages/C 1/1.json": "<html>",
     "code_activity/repo/1.json": json.dumps([{"id": 1, "name": "kit", "created_at": "2020-01-01T00:00:00Z"}]),
@@ -65,7 +67,7 @@ def raw_dir(spark, landed_dir, tmp_path_factory):
 @pytest.mark.parametrize(
     ("table", "columns", "expected"),
     [
-        ("admin_registry", ["raw_line"], [("cod_amm\tdes_amm",), ("c_1\tOld",), ('c_1\t"New',)]),
+        ("admin_registry", ["raw_line"], [("c_1\tOld\t\t\t\t",), ('c_1\t"New\t\t\tLazio\t',)]),
         ("software_catalogue", ["slug", "publiccode.it.riuso.codice_ipa"], [("b", "C_1"), ("a", None)]),
         ("subscribers", ["address", "vars.ente_select"], [(f"{name}@x.example", "other") for name in "bab"]),
         ("migration_feeds", ["feed", "row_xml"], [("trial", "<ROW><A>1</A></ROW>")]),
@@ -123,10 +125,75 @@ def test_a_folder_without_the_table_is_refused(spark, landed_dir, raw_dir):
 def test_later_deliveries_correct_earlier_ones_and_reach_a_stream_once(spark, tmp_path, output_dir):
     def ingest_and_stream(day: str, *populations: int) -> list:
         cells = (f"<CODICEISTAT>001</CODICEISTAT><NUMEROABITANTI>{count}</NUMEROABITANTI>" for count in populations)
-        files = {"migration_feeds/trial/feed.xml": "".join(f"<ROW>{row}</ROW>" for row in cells)}
-        ingest_landed_files(spark, write_files(tmp_path / day, files), f"{tmp_path}/raw", delivery=day)
+        files = {"migration_feeds/trial/feed.xml": "<SET>%s</SET>" % "".join(f"<ROW>{row}</ROW>" for row in cells)}
+        ingest_landed_files(spark, write_files(tmp_path / day, files), f"{tmp_path}/raw")
         return stream_stages(spark, f"{tmp_path}/raw", output_dir).select("abitanti", "records").collect()
 
     assert ingest_and_stream("2022-06-30", 10, 20, 30) == [(30, 3)]
     assert ingest_and_stream("2022-07-01", 5) == [(5, 4)]
     assert ingest_and_stream("2022-07-01", 5) == [(5, 4)]
+
+
+def stopped_before_commit():
+    return mock.patch.object(RawTable, "commit", side_effect=RuntimeError("simulated crash"))
+
+
+def test_every_file_of_a_growing_folder_is_taken_once_also_after_a_crash(spark, tmp_path, output_dir):
+    def land_and_ingest(**bodies: str) -> list[str]:
+        landed = write_files(tmp_path / "landed", {f"onboarding_files/{name}": body for name, body in bodies.items()})
+        for name in bodies:
+            os.utime(f"{landed}/onboarding_files/{name}", (next(falling_times),) * 2)
+        ingest_landed_files(spark, landed, output_dir)
+        return stored()
+
+    def stored() -> list[str]:
+        return [row.body for row in sorted(read_table(spark, output_dir, "onboarding_files").collect())]
+
+    falling_times = iter(range(10**9, 0, -1000))
+    assert land_and_ingest(m="first") == ["first"]
+    with stopped_before_commit(), pytest.raises(RuntimeError, match="simulated crash"):
+        land_and_ingest(a="second")
+    assert stored() == ["first"]
+    assert land_and_ingest() == land_and_ingest(m="first") == ["first", "second"]
+    assert land_and_ingest(m="third", z="first") == ["first", "second", "third", "first"]
+
+
+def test_a_catalogue_replaces_the_last_unless_it_is_unreadable(spark, tmp_path, output_dir):
+    def deliver(night: str, **files: str) -> None:
+        write_files(tmp_path / night / "software_catalogue", files)
+        ingest_landed_files(spark, f"{tmp_path}/{night}", output_dir)
+
+    def slugs() -> str:
+        return "".join(row.slug for row in read_table(spark, output_dir, "software_catalogue").orderBy("seq").collect())
+
+    deliver("monday", one="- slug: a\n- slug: b\n")
+    deliver("monday", two="- slug: c\n")
+    assert slugs() == "abc"
+    deliver("tuesday", one="- slug: b\n")
+    deliver("tuesday")
+    with pytest.raises(ValueError, match="was not replaced"):
+        deliver("wednesday", one="<html>")
+    assert slugs() == "b"
+
+
+def test_landed_pages_keep_their_values_and_the_run_that_took_them(spark, tmp_path, output_dir):
+    def load(run: int, **bodies) -> list:
+        shared = {"endpoint": "e", "fetched_at": str(FETCHED)}
+        pages = [{"page_id": ord(letter), "body": body, **shared} for letter, body in bodies.items()]
+        landed = write_files(tmp_path / "landed", {f"{9 - run}": "\n".join(map(json.dumps, pages))})
+        return sorted(load_landed_pages(spark, landed, output_dir, run).collect())
+
+    assert load(1) == []
+    first = [(97, "e", None, FETCHED, None, 2), (98, "e", None, FETCHED, "", 2)]
+    assert load(2, a=None, b="") == first
+    with stopped_before_commit(), pytest.raises(RuntimeError, match="simulated crash"):
+        load(3, c="[\n")
+    assert load(3, c="[\n") == load(4) == [*first, (99, "e", None, FETCHED, "[\n", 3)]
+
+
+def test_xml_rows_are_numbered_per_feed_and_broken_documents_reported(spark, tmp_path, output_dir):
+    files = {"a/1.xml": "<S><R><X>1</X></R></S>", "a/2.xml": "<S><R>", "a/3.xml": "<T><Q/></T>", "b/1": "<S><R/></S>"}
+    rows = load_xml_documents(spark, write_files(tmp_path / "landed", files), output_dir)
+    assert_same_rows(rows, [("a", 1, "R", {"X": "1"}), ("a", 2, "Q", {}), ("b", 1, "R", {})])
+    reported = OutputFolder(spark, output_dir).quarantine("xml_documents").read()
+    assert_same_rows(reported, [("a/2.xml", "no element found")])

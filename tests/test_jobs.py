@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from civic_metrics.defaults import RUN_DAY, RUN_TIME
 from civic_metrics.plans.campaign.jobs import publish_web_traffic
 from civic_metrics.plans.cards.jobs import publish_card_coverage
-from civic_metrics.plans.catalogue.jobs import publish_flat_catalogue
+from civic_metrics.plans.catalogue.jobs import (
+    publish_administration_history,
+    publish_catalogue_delivery,
+    publish_flat_catalogue,
+)
 from civic_metrics.plans.code_hosting import jobs as code_hosting
 from civic_metrics.plans.community import jobs as community
 from civic_metrics.plans.community.refresh import load_metric_folder, refresh_community
-from civic_metrics.plans.identity.jobs import publish_identity_issuance
+from civic_metrics.plans.identity.jobs import publish_identity_issuance, publish_weekly_issuance
 from civic_metrics.plans.migration import jobs as migration
 from civic_metrics.plans.migration import queries as migration_queries
 from civic_metrics.plans.quality.jobs import audit_api_pages, report_input_quality
@@ -135,11 +139,13 @@ def test_a_saved_cache_spares_every_look_up(spark, awkward_dir, output):
     second = migration.refresh_coordinate_cache(spark, awkward_dir, output.root)
     assert first.where(F.col("outcome") == "inserted").count() > 0
     assert_same_rows(second, first.withColumn("outcome", F.lit("kept")))
+    assert output.read(migration.CACHE_TABLE).columns == ["lookup_key", "lat", "lon"]
 
 
 def test_exports_leave_one_copy_and_publish_nothing(spark, awkward_dir, output):
     for _ in range(2):
         migration.deliver_migration_plan(spark, awkward_dir, output.root)
+        migration.publish_migration_status(spark, awkward_dir, output.root, RUN_TIME, dry_run=True)
         documents = migration.export_migration_state(spark, awkward_dir, output.root)
     plan = [[str(value or "") for value in row.values()] for row in raw_rows(awkward_dir, "migration_plan")]
     assert_same_rows(csv_records(output.export_path("migration_plan.csv")), plan)
@@ -287,3 +293,48 @@ def test_quality_jobs_quarantine_what_they_count(spark, awkward_dir, output):
     pages = raw_rows(awkward_dir, "api_pages")
     expected = [(page["page_id"], page["body"]) for page in pages if status[page["page_id"]] == "malformed"]
     assert_same_rows(output.quarantine("api_pages").read().select("page_id", "body"), expected)
+
+
+def test_providers_keep_the_names_that_head_their_columns(spark, tmp_path, output):
+    files = {
+        "issuance_overall.tsv": "year\tweek\tFirst S.p.A.\tSecond\tOther\ttotal\n2019\t1\t3\t1\t9\t13\n2019\t60\t3\n",
+        "issuance_eighteen.tsv": "total\tSecond\tFirst S.p.A.\tweek\tyear\n0\t-2\t2\t1\t2020\n5\t5\t0\t1\t\n",
+    }
+    shares = publish_weekly_issuance(spark, write_files(tmp_path, files), output.root, ["First S.p.A.", "Second"])
+    assert as_tuples(shares) == [
+        ("eighteen", 2020, "First S.p.A.", 1, 2, None),
+        ("eighteen", 2020, "Second", 1, -2, None),
+        ("overall", 2019, "First S.p.A.", 2, 6, 6 / 7),
+        ("overall", 2019, "Second", 2, 1, 1 / 7),
+    ]
+    assert published(output)["provider_weeks_overall"][0] == ("overall", "First S.p.A.", 2019, 1, 3, date(2019, 1, 7))
+
+
+def test_registry_history_reads_any_layout_and_refuses_a_missing_column(spark, tmp_path, output):
+    files = {
+        "1.txt": 'cod_amm\tdes_amm\tComune\tProvincia\tRegione\ttipologia\nC_1\t"Old\nc_1\t"Old\n\tNameless\n',
+        "2.txt": 'tipologia\tRegione\tProvincia\tComune\tdes_amm\tcod_amm\n\tLazio\t\t\tNew \tc_1\n\t\t\t\t"Old\tc_1\n',
+    }
+    assert as_tuples(publish_administration_history(spark, write_files(tmp_path / "in", files), output.root)) == [
+        ("c_1", 1, '"Old', "", "", "", "", 2, 6),
+        ("c_1", 2, "New ", "", "", "Lazio", "", 6, 7),
+        ("c_1", 3, '"Old', "", "", "", "", 7, None),
+    ]
+    with pytest.raises(ValueError, match="no column 'des_amm'"):
+        publish_administration_history(spark, write_files(tmp_path / "in", {"3.txt": "cod_amm\n"}), output.root)
+
+
+def test_a_catalogue_delivery_replaces_the_last_whole_or_not_at_all(spark, tmp_path, empty_dir, output):
+    def deliver(*slugs: str) -> None:
+        details = "publiccode: {releaseDate: 2022-01-01, categories: [x]}"
+        text = "".join(f"- slug: {slug}\n  {details}\n" for slug in slugs)
+        publish_catalogue_delivery(spark, write_files(tmp_path / "in", {"all.yml": text}), output.root, empty_dir)
+
+    deliver("withdrawn", "kept")
+    before = published(output)
+    with pytest.raises(Exception, match="No readable list"):
+        deliver("[")
+    assert published(output) == before and len(before) == 5
+    deliver("kept")
+    assert as_tuples(output.read("catalogue_categories")) == [("kept_1", "x")]
+    assert as_tuples(output.read("catalogue_daily").select("day", "num_softwares")) == [(NEW_YEAR, 1)]
