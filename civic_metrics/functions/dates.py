@@ -129,11 +129,6 @@ def epoch_micros(timestamp: ColumnOrName) -> Column:
     return F.call_function("div", as_column(timestamp) - wall_clock(EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
 
 
-def to_instant(timestamp: ColumnOrName) -> Column:
-    """Read a TIMESTAMP_NTZ as UTC and give the instant, which is the type that watermarks need."""
-    return F.timestamp_micros(epoch_micros(timestamp))
-
-
 def to_wall_clock(instant: ColumnOrName) -> Column:
-    """The inverse of `to_instant`."""
+    """An instant as a TIMESTAMP_NTZ in UTC."""
     return wall_clock(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

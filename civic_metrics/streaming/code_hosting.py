@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.functions.dates import epoch_day, interval_text, iso_day, to_instant
+from civic_metrics.functions.dates import interval_text, iso_day
 from civic_metrics.operators.columns import compute_once
 from civic_metrics.plans.code_hosting.activity import (
     COUNTED_KINDS,
@@ -17,8 +17,9 @@ from civic_metrics.plans.code_hosting.activity import (
     kind_counts,
 )
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.sources.tables import stream_table
-from civic_metrics.streaming.runs import append_closed_windows
+from civic_metrics.streaming.runs import EVENT_TIME_LEAD, WindowedStream, append_closed_windows
+
+DAY_SECONDS = 24 * 60 * 60
 
 
 def stream_activity_counts(
@@ -30,12 +31,11 @@ def stream_activity_counts(
 ) -> DataFrame:
     """Count arriving repositories, forks, commits and pull requests, and write each day when it closes.
 
-    Files must land in order of fetching. A day closes when a later record arrives or `complete_until`
-    passes it. Returns all closed days.
+    The files of one run may lie in any order. At its end, a day closes if a later record has arrived or
+    `complete_until` passes it. Returns all closed days.
     """
-    records = counted_records(stream_table(spark, input_dir, "code_activity", files_per_batch))
-    output, arrivals = OutputFolder(spark, output_dir), _arrivals(records, "kind")
-    return append_closed_windows(output, "daily_activity", arrivals, _count_kinds, complete_until, files_per_batch)
+    stream = WindowedStream("daily_activity", "code_activity", "fetched_at", _dated_records, _count_kinds)
+    return append_closed_windows(stream, input_dir, OutputFolder(spark, output_dir), complete_until, files_per_batch)
 
 
 def stream_contributor_counts(
@@ -49,20 +49,25 @@ def stream_contributor_counts(
 
     Days close as in `stream_activity_counts`. Returns all closed days.
     """
-    commits = stream_table(spark, input_dir, "code_activity", files_per_batch).where(is_commit())
-    output, arrivals = OutputFolder(spark, output_dir), _arrivals(commits, "author_name", "repo")
-    return append_closed_windows(
-        output, "daily_contributors", arrivals, _count_distinct_names, complete_until, files_per_batch
-    )
+    stream = WindowedStream("daily_contributors", "code_activity", "fetched_at", _dated_commits, _count_distinct_names)
+    return append_closed_windows(stream, input_dir, OutputFolder(spark, output_dir), complete_until, files_per_batch)
 
 
-def _arrivals(records: DataFrame, *columns: str) -> DataFrame:
+def _dated(records: DataFrame, *columns: str) -> DataFrame:
     dated = compute_once(records, created_on=iso_day("created_at")).dropna(subset="created_on")
-    return dated.select(to_instant("fetched_at").alias("event_time"), "created_on", *columns)
+    return dated.select("fetched_at", "created_on", *columns)
+
+
+def _dated_records(activity: DataFrame) -> DataFrame:
+    return _dated(counted_records(activity), "kind")
+
+
+def _dated_commits(activity: DataFrame) -> DataFrame:
+    return _dated(activity.where(is_commit()), "author_name", "repo")
 
 
 def _window_day() -> Column:
-    return epoch_day(F.unix_seconds("window.start"))
+    return F.date_from_unix_date((F.unix_seconds("window.start") / DAY_SECONDS).cast("int") - EVENT_TIME_LEAD.days)
 
 
 def _on_time(arrivals: DataFrame) -> DataFrame:
@@ -71,8 +76,7 @@ def _on_time(arrivals: DataFrame) -> DataFrame:
     The watermark follows the time of arrival, which the fetcher sets, and not the time a record claims:
     one commit dated in the future would otherwise close every day.
     """
-    watermarked = arrivals.withWatermark("event_time", "0 seconds")
-    windowed = watermarked.withColumn("window", F.window("event_time", interval_text(DAY_STAYS_OPEN), "1 day"))
+    windowed = arrivals.withColumn("window", F.window("event_time", interval_text(DAY_STAYS_OPEN), "1 day"))
     return windowed.where(F.col("created_on").isNull() | (F.col("created_on") == _window_day()))
 
 

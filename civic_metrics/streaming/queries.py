@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.defaults import RUN_DAY, RUN_TIME, new_output_dir
 from civic_metrics.streaming import code_hosting, forum, migration, newsletter, onboarding, web_sessions
-
-# Declaring a stream complete up to this time closes everything that is still open.
-END_OF_STREAM = datetime(9999, 12, 31)
+from civic_metrics.streaming.runs import END_OF_STREAM
 
 
 def stream_daily_activity(spark: SparkSession, input_dir: str) -> DataFrame:

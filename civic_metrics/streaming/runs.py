@@ -6,17 +6,20 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from civic_metrics.execution import cached
-from civic_metrics.functions.dates import to_instant, wall_clock
+from civic_metrics.functions.dates import epoch_micros, interval_text, wall_clock
+from civic_metrics.operators.joins import listed_values, union_all
 from civic_metrics.session import temporary_settings
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sinks.tables import KeyedTable, StoredTable
+from civic_metrics.sources.tables import read_table, stream_table
 from civic_metrics.storage import list_names
 
 log = logging.getLogger(__name__)
@@ -24,39 +27,78 @@ log = logging.getLogger(__name__)
 # Merges a visitor's hits within each task, so that a crawler does not send all of its hits to one.
 WINDOW_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# Spark's first watermark lies in 1970, and it drops what is older. Event time therefore runs this far ahead.
+EVENT_TIME_LEAD = timedelta(days=30_000_000)
+
+# A delay that keeps the watermark where it is, whatever arrives.
+HELD_BACK = 3 * EVENT_TIME_LEAD
+
+# Declaring a stream complete up to this time states that nothing more will come, and closes every window.
+END_OF_STREAM = datetime.max
+
+
+@dataclass(frozen=True)
+class WindowedStream:
+    """Figures called `name` over windows of the raw `table`'s column `time`.
+
+    `select` picks the rows and columns that count. `aggregate` groups them by their watermarked `event_time`, and must
+    not count ticks: rows that are null but for that time. A window closes `lateness` after its end.
+    """
+
+    name: str
+    table: str
+    time: str
+    select: Callable[[DataFrame], DataFrame]
+    aggregate: Callable[[DataFrame], DataFrame]
+    lateness: timedelta = timedelta()
+
 
 def append_closed_windows(
+    stream: WindowedStream,
+    input_dir: str,
     output: OutputFolder,
-    name: str,
-    events: DataFrame,
-    aggregate: Callable[[DataFrame], DataFrame],
     complete_until: datetime | None,
     files_per_batch: int | None,
 ) -> DataFrame:
     """Append each window of a stream to the output exactly once, when it closes; return all written so far.
 
-    `aggregate` watermarks `events` on their `event_time` and groups them. A watermark only moves with the
-    data, so the newest windows would wait for the next record. `complete_until` states that everything up
-    to that time has landed, and enters the stream as a tick: a row that is null but for its time, and that
-    `aggregate` must not count. `files_per_batch` is the limit with which `events` is read.
+    No window closes before all landed files are read, so neither their order nor `files_per_batch` matters. A watermark
+    only moves with the data, so the newest windows would wait for the next record. `complete_until` states that
+    everything up to that time has landed, and enters the stream as a tick.
     """
-    spark, clock = output.spark, f"{output.progress_path(name)}-clock"
+    spark, clock, target = output.spark, f"{output.progress_path(stream.name)}-clock", output.stream_path(stream.name)
+
+    def events(rows: DataFrame) -> DataFrame:
+        return stream.select(rows).withColumn("event_time", _event_time(F.col(stream.time)))
 
-    def run(heed_clock: bool) -> DataFrame:
-        ticks = spark.readStream.schema("event_time TIMESTAMP").parquet(f"{clock}/*").where(F.lit(heed_clock))
-        windows = aggregate(events.unionByName(ticks, allowMissingColumns=True))
+    def run(batch_files: int | None, delay: timedelta) -> DataFrame:
+        ticks = spark.readStream.schema("micros BIGINT").parquet(f"{clock}/*")
+        ticks = ticks.select(F.timestamp_micros("micros").alias("event_time"))
+        arrived = union_all([events(stream_table(spark, input_dir, stream.table, batch_files)), ticks])
+        windows = stream.aggregate(arrived.withWatermark("event_time", interval_text(delay)))
         with temporary_settings(spark, WINDOW_SETTINGS):
-            _run_to_end(windows.writeStream.format("parquet").option("path", output.stream_path(name)), output, name)
-        return spark.read.schema(windows.schema).parquet(output.stream_path(name))
+            _run_to_end(windows.writeStream.format("parquet").option("path", target), output, stream.name)
+        return spark.read.schema(windows.schema).parquet(target)
 
-    if complete_until is None:
-        return run(heed_clock=False)
+    times = []
+    if complete_until:
+        beyond = EVENT_TIME_LEAD if complete_until == END_OF_STREAM else timedelta()
+        times.append(F.unix_micros(_event_time(wall_clock(complete_until))) + beyond // timedelta.resolution)
     if files_per_batch:
-        # The tick would overtake the records of later batches and make them late.
-        run(heed_clock=False)
-    tick = spark.range(1, numPartitions=1).select(to_instant(wall_clock(complete_until)).alias("event_time"))
-    tick.write.parquet(f"{clock}/{uuid.uuid4().hex}")
-    return run(heed_clock=True)
+        # The backlog is read under a held watermark; a tick then takes it where a single batch would have.
+        landed = events(read_table(spark, input_dir, stream.table))
+        times.append(F.lit(landed.agg(F.max(F.unix_micros("event_time"))).first()[0]).cast("long"))
+        run(files_per_batch, HELD_BACK)
+    if times:
+        listed_values(spark, "micros", F.array_compact(F.array(*times))).write.parquet(f"{clock}/{uuid.uuid4().hex}")
+    return run(None, stream.lateness)
+
+
+def _event_time(time: Column) -> Column:
+    """The instant that stands for a TIMESTAMP_NTZ in the stream. A time 80,000 years off fails rather than vanishes."""
+    micros, lead = epoch_micros(time), EVENT_TIME_LEAD // timedelta.resolution
+    unreal = F.raise_error(F.concat(F.lit("Not a time that a stream can hold: "), time.cast("string")))
+    return F.timestamp_micros(F.when(F.abs(micros) >= lead, unreal).otherwise(micros + lead))
 
 
 def for_each_batch(output: OutputFolder, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.functions.dates import interval_text, to_instant
+from civic_metrics.functions.dates import interval_text
 from civic_metrics.plans.campaign.traffic import SESSION_GAP, hits, page_view_count
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.sources.tables import stream_table
-from civic_metrics.streaming.runs import append_closed_windows
+from civic_metrics.streaming.runs import WindowedStream, append_closed_windows
 
 # Any delay above 0 keeps a session open for a hit that comes exactly one gap later, in the next batch.
-ALLOWED_LATENESS = "1 minute"
+ALLOWED_LATENESS = timedelta(minutes=1)
 
 
 def stream_sessions(
@@ -26,19 +25,17 @@ def stream_sessions(
 ) -> DataFrame:
     """Group arriving hits into sessions, and write each once its visitor has been away for 30 minutes.
 
-    Files must land in order of time, from 1970 on. Open sessions are kept for the next run, unless
+    The files of one run may lie in any order. Open sessions are kept for the next run, unless
     `complete_until` shows that they have ended. Returns all finished sessions.
     """
-    events = hits(stream_table(spark, input_dir, "events", files_per_batch)).withColumn("event_time", to_instant("ts"))
-    output = OutputFolder(spark, output_dir)
-    return append_closed_windows(output, "web_sessions", events, _sessions, complete_until, files_per_batch)
+    stream = WindowedStream("web_sessions", "events", "ts", hits, _sessions, ALLOWED_LATENESS)
+    return append_closed_windows(stream, input_dir, OutputFolder(spark, output_dir), complete_until, files_per_batch)
 
 
 def _sessions(events: DataFrame) -> DataFrame:
     session = F.session_window("event_time", interval_text(SESSION_GAP))
     return (
-        events.withWatermark("event_time", ALLOWED_LATENESS)
-        .groupBy("user_id", session)
+        events.groupBy("user_id", session)
         .agg(
             F.min("ts").alias("started_at"),
             F.max("ts").alias("ended_at"),

@@ -13,7 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from civic_metrics.defaults import RUN_DAY, RUN_TIME
+from civic_metrics.ingest.deliveries import RawTable
+from civic_metrics.ingest.jobs import PARTITION_COLUMNS
 from civic_metrics.sinks.output import OutputFolder
+from civic_metrics.sources.tables import read_table, table_path
+from civic_metrics.sources.text_files import list_files
 from civic_metrics.streaming import queries
 from civic_metrics.streaming.code_hosting import stream_activity_counts, stream_contributor_counts
 from civic_metrics.streaming.forum import stream_engagement
@@ -71,6 +75,35 @@ def test_windows_are_written_once_across_restarts(
     assert as_tuples(run(complete_until=end)) == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (stream_activity_counts, "code_activity"),
+        (stream_contributor_counts, "code_activity"),
+        (stream_sessions, "events"),
+    ],
+    ids=["activity", "contributors", "sessions"],
+)
+def test_unsorted_files_give_the_same_windows_in_batches_of_any_size(spark, sample_dir, tmp_path, caplog, job, table):
+    rows, landed = read_table(spark, sample_dir, table), list_files(spark, table_path(sample_dir, table))
+    raw = RawTable(spark, table_path(str(tmp_path), table), PARTITION_COLUMNS.get(table))
+    rows = rows.where("kind IN ('commit', 'fork')") if "kind" in rows.columns else rows
+    for share in rows.randomSplit([1.0, 1.0], 1):
+        raw.commit(raw.stage(share, landed))
+    run = partial(job, spark, str(tmp_path))
+    at_once, *batched = [as_tuples(run(f"{tmp_path}/{size}", files_per_batch=size)) for size in (None, 1, 2)]
+    assert at_once and batched == [at_once, at_once]
+    assert "dropped records" not in caplog.text
+
+
+def test_hits_of_any_year_get_their_session(spark, tmp_path):
+    times = [datetime(1, 1, 1), datetime(1969, 12, 31, 23), datetime(2024, 1, 1), datetime.max]
+    folder = write_tables(tmp_path, events=[{"user_id": 1, "ts": ts} for ts in times])
+    assert sorted(queries.stream_web_sessions(spark, folder).selectExpr("string(started_at)").collect()) == [
+        (str(ts),) for ts in times
+    ]
+
+
 def test_a_day_closes_at_half_past_three_and_ignores_untimely_records(spark, tmp_path, output_dir):
     def commit(created: str, fetched: datetime) -> dict:
         return {"kind": "commit", "created_at": created, "fetched_at": fetched}
