@@ -11,8 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civic_metrics.execution import cached
 from civic_metrics.functions.numbers import or_zero
 from civic_metrics.operators.joins import lookup, union_all
+from civic_metrics.session import temporary_settings
 from civic_metrics.storage import intermediate_tables, materialize
 
 # PageRank steps planned as one query between two writes.
@@ -21,8 +23,22 @@ STEPS_PER_WRITE = 6
 # Below this, the noise of adding doubles in varying order could keep PageRank from ever settling.
 MIN_TOLERANCE = 1e-12
 
-# A node with more outgoing links than this has them spread over several tasks.
-HUB_LINKS = 1_000_000
+# The outgoing links of every node are dealt into lanes of about this many, and the lanes into slots.
+LANE_LINKS = 2**16
+SLOTS_PER_PARTITION = 32
+
+# Lets tables that are partitioned by slot be joined and grouped by slot and node as they lie. Adaptive execution
+# would submit and re-plan every step on its own, and has nothing to mend here.
+PAGERANK_SETTINGS = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+# The links that one task follows in each step.
+PARTITION_LINKS = 2**21
+
+_PLACE = ["slot", "node", "lane"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,8 +85,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     """PageRank over distinct `source` to `target` links: `node`, `incoming`, `outgoing` and `rank`.
 
     A node without outgoing links shares its rank among all nodes. That only rescales the solution of
-    `score = 1 + damping * received`, which is solved instead and normalised at the end. In that form a node
-    without incoming links scores 1 from the start, so it and its links stay out of the iteration.
+    `score = 1 + damping * received`, which is solved instead and normalised at the end. In that form, only nodes
+    with both incoming and outgoing links need iterating; one last pass gives the others.
     It ends when no score has moved by more than the relative `tolerance` between two writes.
     """
     if not 0 <= damping < 1 or tolerance < MIN_TOLERANCE:
@@ -81,17 +97,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
         senders = nodes.where(F.col("outgoing") > 0).select(
             F.col("node").alias("source"),
             (damping / F.col("outgoing")).alias("share"),
-            (F.col("incoming") == 0).alias("settled"),
+            F.when(F.col("incoming") > 0, F.ceil(F.col("outgoing") / LANE_LINKS)).alias("lanes"),
         )
-        shares = lookup(links, senders, ["source"], "inner")
-        step = partial(
-            _pagerank_step,
-            links=save(shares.where(~F.col("settled")).drop("settled")),
-            has_hub=not nodes.where(F.col("outgoing") > HUB_LINKS).isEmpty(),
-        )
-        scores = _settle(save(_initial_scores(nodes, shares.where("settled"), damping)), step, save, tolerance)
+        receivers = senders.select(F.col("source").alias("target"), F.col("lanes").alias("target_lanes"))
+        shares = save(lookup(lookup(links, senders, ["source"], "inner"), receivers, ["target"]))
 
-        scored = nodes.join(scores.select("node", "score"), "node", "left").fillna({"score": 1.0})
+        sent = lookup(shares, _inner_scores(shares, save, tolerance), ["source"]).fillna({"score": 1.0})
+        received = sent.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * score) AS score"))
+        scored = save(nodes.join(received, "node", "left").withColumn("score", 1 + or_zero("score")))
         rank = F.col("score") / scored.agg(F.sum("score")).scalar()
         return materialize(scored.select("node", "incoming", "outgoing", rank.alias("rank")), "pagerank")
 
@@ -104,23 +117,45 @@ def _degrees(links: DataFrame) -> DataFrame:
     )
 
 
-def _initial_scores(nodes: DataFrame, settled_links: DataFrame, damping: float) -> DataFrame:
-    """Per node with incoming links: the fixed `base` of its score, and the share of it that `leak`s away."""
-    fixed = settled_links.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("fixed"))
-    base = 1.0 + or_zero("fixed")
-    leak = F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)
-    targets = nodes.where(F.col("incoming") > 0).join(fixed, "node", "left")
-    return targets.select("node", base.alias("base"), leak.alias("leak"), base.alias("score"))
+def _inner_scores(shares: DataFrame, save: Callable, tolerance: float) -> DataFrame:
+    """The settled `score` of each `source` that has `lanes`, which are those with links in both directions.
+
+    The links between them are partitioned once, by the slot of their lane. A node's score is kept in each of its
+    lanes' slots, so a hub's links are followed by many tasks and a step needs one shuffle, of sums.
+    """
+    inward = shares.dropna(subset="target_lanes")
+    inner = inward.dropna(subset="lanes")
+    partitions = inner.count() // PARTITION_LINKS + 1
+    slot = f"pmod(xxhash64(node, lane), {partitions * SLOTS_PER_PARTITION}) AS slot"
+
+    def by_slot(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", slot).repartition(partitions, "slot")
+
+    # `base` is the fixed part of a score, and `leak` the share of it that does not return to these nodes.
+    received = inward.selectExpr("target AS node", "target_lanes AS lanes", "if(lanes IS NULL, share, 0) AS base")
+    totals = union_all([received, inner.selectExpr("source AS node", "lanes", "share")]).groupBy("node", "lanes")
+    totals = totals.agg((1 + F.sum("base")).alias("base"), (1 - or_zero(F.sum("share"))).alias("leak"))
+    scores = save(_in_lanes(totals).withColumn("score", F.col("base")))
+
+    lane = "pmod(xxhash64(target), lanes) AS lane"
+    lanes = inner.selectExpr("source AS node", lane, "target", "target_lanes", "share")
+    with (
+        temporary_settings(shares.sparkSession, PAGERANK_SETTINGS),
+        cached(by_slot(lanes).sortWithinPartitions(*_PLACE)) as placed,
+    ):
+        settled = _settle(scores, partial(_pagerank_steps, links=placed, by_slot=by_slot), save, tolerance)
+    return settled.where("lane = 0").selectExpr("node AS source", "score")
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
 
 
-def _settle(scores: DataFrame, step: Callable, save: Callable, tolerance: float) -> DataFrame:
-    """Repeat `step`, several times per write, until the scores stand still."""
+def _settle(scores: DataFrame, steps: Callable, save: Callable, tolerance: float) -> DataFrame:
+    """Repeat `steps`, writing their result each time, until the scores stand still."""
     while True:
-        following = scores
-        for _ in range(STEPS_PER_WRITE):
-            following = step(following, written=scores)
-        scores = save(following)
-        change, balance = scores.agg(
+        scores = save(steps(scores))
+        change, balance = scores.where("lane = 0").agg(
             or_zero(F.max(F.abs(F.col("score") / F.col("previous") - 1))),
             F.try_divide(F.sum("base"), F.sum(F.col("leak") * F.col("score"))),
         ).first()
@@ -130,12 +165,15 @@ def _settle(scores: DataFrame, step: Callable, save: Callable, tolerance: float)
         scores = scores.withColumn("score", F.col("score") * balance)
 
 
-def _pagerank_step(scores: DataFrame, written: DataFrame, links: DataFrame, has_hub: bool) -> DataFrame:
-    """Pass `scores` along the links once. Constant columns come from the `written` scores, to keep plans flat."""
-    sent = scores.selectExpr("node AS source", "score")
-    # The plain join reuses the previous step's partitioning and sorts nothing, but gives a hub's links to one task.
-    flows = lookup(links, sent, ["source"], "inner") if has_hub else links.join(sent.hint("shuffle_hash"), "source")
-    received = flows.selectExpr("target AS node", "share * score AS score")
-    own = written.selectExpr("node", "base AS score", "base", "leak", "score AS previous")
+def _pagerank_steps(written: DataFrame, links: DataFrame, by_slot: Callable) -> DataFrame:
+    """Pass the `written` scores along the links several times. Constant columns come from them, to keep plans flat."""
+    own = written.selectExpr("node", "lane", "base AS score", "base", "leak", "score AS previous")
     sums = [F.sum(name).alias(name) for name in ("score", "base", "leak", "previous")]
-    return union_all([own, received]).groupBy("node").agg(*sums)
+    scores = by_slot(written.select("node", "lane", "score"))
+    for _ in range(STEPS_PER_WRITE):
+        # Summing within each slot first leaves a popular target one row per slot, however many links it has.
+        arriving = links.join(scores, _PLACE).groupBy("slot", "target", "target_lanes")
+        flows = arriving.agg(F.expr("sum(share * score) AS score"))
+        received = _in_lanes(flows.selectExpr("target AS node", "target_lanes AS lanes", "score"))
+        scores = by_slot(union_all([own, received])).groupBy(*_PLACE).agg(*sums)
+    return scores

@@ -41,8 +41,9 @@ def test_pagerank_solves_the_linear_system(spark, links):
 
 
 def test_pagerank_is_the_same_when_a_hub_is_spread(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "HUB_LINKS", 3)
-    links = {(0, leaf) for leaf in range(1, 9)} | {(1, 0), (2, 1)}
+    monkeypatch.setattr(graphs, "LANE_LINKS", 3)
+    monkeypatch.setattr(graphs, "PARTITION_LINKS", 5)
+    links = {(0, leaf) for leaf in range(1, 9)} | {(1, 0), (2, 1), (3, 0), (4, 0), (5, 6), (9, 0)}
     ranks = graphs.pagerank(spark.createDataFrame(links, "source LONG, target LONG"))
     assert_same_rows(ranks, by_hand.pagerank(links), tolerance=1e-6)
 
