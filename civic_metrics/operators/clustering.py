@@ -13,14 +13,17 @@ from civic_metrics.storage import materialize
 
 # K-means stops once no centre moves farther than this many standard deviations.
 TOLERANCE = 1e-3
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 1000
 
-# A cluster can lose all its points along the way; the fit is then repeated from the next seed.
-SEEDS = (1, 2, 3, 4, 5)
+# A fit that does not settle, or in which a cluster loses all its points, is repeated from the next seed.
+SEEDS = range(1, 21)
 
 
 def kmeans_segments(rows: DataFrame, features: Sequence[str], segments: int) -> DataFrame:
-    """Add `segment`, a k-means grouping on the standardised `features`, numbered from 0 by the first feature."""
+    """Add `segment`, a k-means grouping on the standardised `features`, numbered from 0 by the first feature.
+
+    The grouping has settled and uses every segment, as far as there are distinct points; otherwise this fails.
+    """
     rows = materialize(rows, "segments")
     coordinates = _standardised(rows, features)
     if not coordinates:
@@ -29,8 +32,12 @@ def kmeans_segments(rows: DataFrame, features: Sequence[str], segments: int) ->
     points = rows.select(array_to_vector(F.array(*coordinates)).alias("features"))
     for seed in SEEDS:
         model = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        is_complete = used == segments or used == points.distinct().limit(segments).count()
+        if is_complete and model.summary.numIter < MAX_ITERATIONS:
             break
+    else:
+        raise RuntimeError(f"K-means found no settled grouping into {segments} segments from {len(SEEDS)} starts.")
 
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(*[_squared_distance(coordinates, centre) for centre in centres])

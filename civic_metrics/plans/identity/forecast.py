@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.dates import LAST_WEEK
-from civic_metrics.functions.numbers import clamp, or_zero
+from civic_metrics.functions.numbers import clamp, median_of_counts, or_zero
 from civic_metrics.plans.identity.weekly import official_counts
 
 YEAR_WEEKS, QUARTER_WEEKS = 52, 13
 
-# The seasonal wave is read from this many of the latest weeks.
-SEASON_WEEKS = 3 * YEAR_WEEKS
+# Every training week shapes the seasonal wave, with a weight that halves over this many weeks of age.
+HALF_LIFE_WEEKS = YEAR_WEEKS
+
+# The weight of the latest week. Weights are whole numbers, so that they can count towards a median, and at least 1.
+FULL_WEIGHT = 1000
 
 # The latest training weeks, on which the model must prove itself against the plain level.
 BACKTEST_WEEKS = 26
@@ -52,15 +55,21 @@ def _fit(history: DataFrame) -> DataFrame:
     surrounding = Window.partitionBy("provider").orderBy("age").rowsBetween(-YEAR_WEEKS // 2, YEAR_WEEKS // 2)
     is_centred = F.count("*").over(surrounding) > YEAR_WEEKS
     swing = F.when(is_centred, F.try_divide("issued", F.avg("issued").over(surrounding)) - 1)
-    recent = history.withColumn("swing", swing).where(F.col("age") <= SEASON_WEEKS)
+    by_age = F.ceil(FULL_WEIGHT * F.pow(0.5, F.col("age") / HALF_LIFE_WEEKS))
+    weighted = history.withColumn("swing", swing).withColumn("weight", F.when(F.col("swing").isNotNull(), by_age))
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value) / F.sum("weight")
 
-    cosine, sine = (2 * F.avg(F.col("swing") * wave(_phase())) for wave in (F.cos, F.sin))
-    season_weight = _beyond_chance(cosine**2 + sine**2, 4 * F.var_samp("swing") / F.nullif(F.count("swing"), F.lit(0)))
-    return recent.groupBy("provider").agg(
+    cosine, sine = (2 * mean(F.col("swing") * wave(_phase())) for wave in (F.cos, F.sin))
+    effective_weeks = F.sum("weight") / mean(F.col("weight"))
+    variance = mean(F.col("swing") ** 2) - mean(F.col("swing")) ** 2
+    season_weight = _beyond_chance(cosine**2 + sine**2, 4 * variance / effective_weeks)
+    return weighted.groupBy("provider").agg(
         F.avg(_latest("issued", YEAR_WEEKS)).alias("level"),
         F.avg(_latest("time", YEAR_WEEKS)).alias("level_time"),
         or_zero(_yearly_growth()).alias("growth"),
-        or_zero(F.median("swing")).alias("typical"),
+        or_zero(median_of_counts("swing", "weight")).alias("typical"),
         or_zero(season_weight * cosine).alias("cosine"),
         or_zero(season_weight * sine).alias("sine"),
     )

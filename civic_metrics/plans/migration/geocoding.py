@@ -15,7 +15,7 @@ from civic_metrics.operators.ordering import keep_first
 from civic_metrics.plans.migration.locations import COUNTRY, GAZETTEER
 from civic_metrics.plans.migration.records import PLAN
 from civic_metrics.plans.territory.regions import REGIONS
-from civic_metrics.storage import materialize
+from civic_metrics.storage import intermediate_tables, materialize
 
 # How a place can be found, from the most to the least certain.
 METHODS = ("same_name", "typing_error", "main_word", "province_centre")
@@ -27,8 +27,8 @@ REACH_FACTOR = 2.5
 # That distance in an average province. It counts as this many places, so it decides where few are known.
 USUAL_KM_FROM_CENTRE, USUAL_WEIGHT = 40.0, 10
 
-# Shorter names and words are too easily confused to be matched loosely.
-MIN_LOOSE_LENGTH = 6
+# A shorter name is easily confused, so it matches loosely only if its province has just one candidate.
+DISTINCTIVE_LENGTH = 6
 
 # Words that many place names share, and the forms of "saint", which is often abbreviated.
 GENERIC_WORDS = "comune|citta|borgo|castel|castello|frazione|inferiore|superiore|marittima|marittimo"
@@ -49,15 +49,19 @@ def geocode(mentions: DataFrame, geo_lookup: DataFrame) -> DataFrame:
     gets the centre of its province. `method` tells which applied: one of `METHODS`, 'other_name' if the same
     name was found for a later mention only, such as a former name, or 'not_found'.
     """
-    entries = materialize(_gazetteer_entries(geo_lookup), "gazetteer")
-    spellings = materialize(lookup(_spellings(mentions), _provinces(entries), ["province"]), "spellings")
-    searches = spellings.withColumn("scope", F.explode(F.array_distinct(F.array("province", F.lit("")))))
+    with intermediate_tables(mentions.sparkSession, "geocoding") as save:
+        entries = save(_gazetteer_entries(geo_lookup))
+        spellings = save(lookup(_spellings(mentions), _provinces(entries), ["province"]))
+        searches = spellings.withColumn("scope", F.explode(F.array_distinct(F.array("province", F.lit("")))))
 
-    equal = lookup(searches, entries.withColumnRenamed("known_name", "name"), ["name", "scope"], "inner")
-    same = materialize(_hits("same_name", equal), "same-names")
-    unmatched = searches.where(F.length("name") >= MIN_LOOSE_LENGTH).join(same, "codice_istat", "left_anti")
-    hits = [same, *_loose_hits(materialize(unmatched, "unmatched-places"), entries), _centre_hits(spellings)]
+        equal = lookup(searches, entries.withColumnRenamed("known_name", "name"), ["name", "scope"], "inner")
+        same = save(_hits("same_name", equal))
+        unmatched = save(searches.where(F.col("name") != "").join(same, "codice_istat", "left_anti"))
+        hits = [same, *_loose_hits(unmatched, entries), _centre_hits(spellings)]
+        return materialize(_best_hits(spellings, hits), "geocoded-places")
 
+
+def _best_hits(spellings: DataFrame, hits: list[DataFrame]) -> DataFrame:
     names = spellings.select("codice_istat", F.struct("order", "nome", "provincia").alias("main"))
     best = union_all([names, *hits]).groupBy("codice_istat").agg(F.min("main").alias("main"), F.min("hit").alias("hit"))
     under_other_name = (F.col("hit.rank") == 0) & (F.col("hit.order") != F.col("main.order"))
@@ -93,7 +97,7 @@ def _unify_saints(words: ColumnOrName) -> Column:
 
 def _main_word(name: str) -> Column:
     """The longest distinctive word of a name in plain words."""
-    words = F.regexp_extract_all(name, F.lit(rf"\b(?!(?:{GENERIC_WORDS})\b)(\S{{{MIN_LOOSE_LENGTH},}})"))
+    words = F.regexp_extract_all(name, F.lit(rf"\b(?!(?:{GENERIC_WORDS})\b)(\S+)"))
     return F.array_max(F.transform(words, lambda word: F.struct(F.length(word), word.alias("word"))))["word"]
 
 
@@ -130,7 +134,11 @@ def _loose_hits(searches: DataFrame, entries: DataFrame) -> list[DataFrame]:
     worded = compute_once(entries, word=_main_word("known_name")).dropna(subset="word")
     unambiguous = keep_first(worded, ["word", "scope"], "seq", places=F.count("*")).where(F.col("places") == 1)
     renamed = lookup(compute_once(searches, word=_main_word("name")), unambiguous, ["word", "scope"], "inner")
-    return [_hits("typing_error", misspelt), _hits("main_word", renamed)]
+    candidates = _hits("typing_error", misspelt, "name", "province", "known_name")
+    rivals = F.count_distinct("known_name")
+    per_spelling = keep_first(candidates, ["codice_istat", "name", "province"], "hit", rivals=rivals)
+    is_clear = (F.length("name") >= DISTINCTIVE_LENGTH) | (F.col("rivals") == 1)
+    return [per_spelling.where(is_clear).select("codice_istat", "hit"), _hits("main_word", renamed)]
 
 
 def _centre_hits(spellings: DataFrame) -> DataFrame:
@@ -139,7 +147,7 @@ def _centre_hits(spellings: DataFrame) -> DataFrame:
     return _hits("province_centre", spellings.dropna(subset="reach").withColumns(centre | no_entry))
 
 
-def _hits(method: str, matches: DataFrame) -> DataFrame:
+def _hits(method: str, matches: DataFrame, *kept: str) -> DataFrame:
     """The plausible `matches`, each as a `hit` that sorts before the less certain ones."""
     elsewhere = F.col("scope") != F.col("province")
     within_reach = distance_km("lat", "lon", "centre_lat", "centre_lon") <= F.col("reach")
@@ -147,4 +155,4 @@ def _hits(method: str, matches: DataFrame) -> DataFrame:
     plausible = ~elsewhere | F.coalesce(within_reach, F.lit(method == "same_name"))
     rank = F.lit(METHODS.index(method)).alias("rank")
     hit = F.struct(rank, "order", elsewhere.alias("elsewhere"), "seq", "address", "lat", "lon")
-    return matches.where(plausible).select("codice_istat", hit.alias("hit"))
+    return matches.where(plausible).select("codice_istat", *kept, hit.alias("hit"))

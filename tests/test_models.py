@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics.defaults import RUN_DAY
 from civic_metrics.functions.geo import distance_km, is_usable_point
+from civic_metrics.operators import clustering
 from civic_metrics.operators.clustering import kmeans_segments
 from civic_metrics.plans.cards.queries import municipality_adoption_segments
 from civic_metrics.plans.catalogue.queries import software_reuse_model
@@ -66,6 +67,16 @@ def test_forecast_carries_steady_growth_forward_but_not_a_single_step(spark):
     assert [row.predicted for row in rows] == pytest.approx([row.actual for row in rows], rel=0.03)
 
 
+def test_the_oldest_training_week_moves_the_forecast(spark):
+    def forecast(oldest: int) -> list:
+        weeks = [(year, week) for year in range(2014, 2023) for week in range(54)]
+        counts = [oldest, *(round(1e6 * (2 + math.sin(week * math.tau / 54))) for _, week in weeks[1:])]
+        lines = [{"series": "overall", "year": y, "week": w, "idp_1": count} for (y, w), count in zip(weeks, counts)]
+        return sorted(forecast_issuance(spark.createDataFrame(lines, SCHEMAS["issuance_weekly"]), 2022).collect())
+
+    assert forecast(2_000_000) != forecast(20_000_000)
+
+
 def test_forecast_does_not_look_at_the_weeks_it_predicts(spark, sample_dir):
     weekly = read_table(spark, sample_dir, "issuance_weekly")
     altered = weekly.withColumn("idp_1", F.when(F.col("year") >= 2022, 0).otherwise(F.col("idp_1")))
@@ -191,6 +202,13 @@ def test_all_segments_are_used_when_one_point_dominates(spark):
     assert {row.segment for row in segments} == {0, 1, 2, 3}
 
 
+def test_k_means_that_cannot_settle_fails(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clustering, "SEEDS", [1])
+    with pytest.raises(RuntimeError, match="no settled grouping"):
+        kmeans_segments(spark.range(100), ["id"], 4)
+
+
 def _geocode(spark, mentions: list[tuple], geo_lookup) -> dict[str, tuple]:
     rows = spark.createDataFrame(mentions, "codice_istat STRING, nome STRING, provincia STRING, order INT")
     found = geocoding.geocode(rows, geo_lookup).collect()
@@ -230,6 +248,19 @@ def test_geocoding_methods(spark):
     assert _geocode(spark, mentions, geo_lookup) == expected
 
 
+def test_a_short_misspelt_name_is_found_if_its_province_has_one_candidate(spark):
+    names = ["MILANO MI", "PARMA PR", "PISA PI", "BARI BA", "BARO BA"]
+    entries = [(seq, "gazetteer", name, 40.0 + seq, 10.0) for seq, name in enumerate(names)]
+    typed = {"Milno": "MI", "Prama": "PR", "Psa": "PI", "Bar": "BA"}
+    mentions = [(name, name, province, 0) for name, province in typed.items()]
+    assert _geocode(spark, mentions, spark.createDataFrame(entries, SCHEMAS["geo_lookup"])) == {
+        "Milno": ("typing_error", "MILANO MI"),
+        "Prama": ("typing_error", "PARMA PR"),
+        "Psa": ("typing_error", "PISA PI"),
+        "Bar": ("province_centre", None),
+    }
+
+
 def test_geocoding_answers_for_every_municipality(spark, any_dir):
     codes = [(place["codice_istat"],) for place in by_hand.municipalities(any_dir)]
     assert_same_rows(geocode_free_text_places(spark, any_dir).select("codice_istat"), codes)
