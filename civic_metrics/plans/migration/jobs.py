@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.execution import cached, run_together
+from civic_metrics.operators.joins import union_all
 from civic_metrics.plans.migration import locations
 from civic_metrics.plans.migration.records import MIGRATED, TRIAL, all_rejects, all_reports, stage_records
 from civic_metrics.plans.migration.state import audit, forecast_points, municipality_state
@@ -17,6 +19,7 @@ from civic_metrics.sinks.files import write_delimited, write_json_documents
 from civic_metrics.sinks.output import OutputFolder, Release
 from civic_metrics.sources.delimited import read_delimited
 from civic_metrics.sources.tables import read_table
+from civic_metrics.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +37,20 @@ def read_state(spark: SparkSession, input_dir: str, stages: tuple[str, ...] = (M
     return municipality_state(read_reports(spark, input_dir, stages))
 
 
-def publish_migration_status(spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime) -> DataFrame:
+def publish_migration_status(
+    spark: SparkSession, input_dir: str, output_dir: str, run_time: datetime, dry_run: bool = False
+) -> DataFrame:
     """Publish the municipalities' state, vendor progress, forecast, both maps and the audit's findings.
 
     Reads the feeds, the plan and the known coordinates, sets unusable records aside and saves the
     coordinate cache for the next run. Returns the state.
+
+    A `dry_run` looks up no address and publishes nothing. It exports the five tables as JSON documents instead,
+    and returns each `document` as read back, with its `dataset`.
     """
     output = OutputFolder(spark, output_dir)
+    if dry_run:
+        return _rehearse(output, read_state(spark, input_dir), read_table(spark, input_dir, "geo_lookup"), run_time)
     feeds, plan = read_table(spark, input_dir, "migration_feeds"), read_table(spark, input_dir, "migration_plan")
     with cached(stage_records(feeds)) as records, output.release() as release:
         state = release.add("migration_state", municipality_state(all_reports(records, plan)))
@@ -55,6 +65,24 @@ def publish_migration_status(spark: SparkSession, input_dir: str, output_dir: st
     return state
 
 
+def _rehearse(output: OutputFolder, state: DataFrame, geo_lookup: DataFrame, run_time: datetime) -> DataFrame:
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        path = output.export_path(f"migration_{name}.json")
+        write_json_documents(rows, path)
+        return output.spark.read.text(path).select(F.lit(name).alias("dataset"), F.col("value").alias("document"))
+
+    cache = _current_cache(output, geo_lookup)
+    located = locations.locate_migrated(state, cache, geo_lookup.limit(0), locations.REHEARSAL_POINT)
+    with cached(state), cached(locations.map_layers(located).drop("located_by")) as layers:
+        datasets = {"state": state, "vendors": vendor_progress(state), "forecast": forecast_points(state)}
+        datasets |= {name: layers.where(F.col("layer") == name).drop("layer") for name in locations.LAYERS}
+        datasets["audit"] = audit(state, run_time)
+        exported = run_together(output.spark, {name: partial(export, name, rows) for name, rows in datasets.items()})
+    if findings := exported.pop("audit").count():
+        log.warning("The migration audit has %d findings; see %s", findings, output.export_path("migration_audit.json"))
+    return union_all(exported.values())
+
+
 def _add_maps(release: Release, state: DataFrame, geo_lookup: DataFrame) -> None:
     cache = _current_cache(release.output, geo_lookup)
     with cached(locations.locate_migrated(state, cache, geo_lookup)) as located:
@@ -62,6 +90,7 @@ def _add_maps(release: Release, state: DataFrame, geo_lookup: DataFrame) -> None
         layers = locations.map_layers(located).drop("located_by")
         maps = {f"migration_map_{name}": layers.where(F.col("layer") == name) for name in locations.LAYERS}
         release.add_all({**maps, CACHE_TABLE: locations.merge_into_cache(cache, located).drop("outcome")})
+        log.info("Municipalities by the source of their point: %s", located.groupBy("located_by").count().collect())
 
 
 def _add_audit(release: Release, state: DataFrame, run_time: datetime) -> None:
@@ -84,7 +113,9 @@ def refresh_coordinate_cache(spark: SparkSession, input_dir: str, output_dir: st
     output, geo_lookup = OutputFolder(spark, output_dir), read_table(spark, input_dir, "geo_lookup")
     cache = _current_cache(output, geo_lookup)
     located = locations.locate_migrated(read_state(spark, input_dir, (MIGRATED,)), cache, geo_lookup)
-    return output.publish(CACHE_TABLE, locations.merge_into_cache(cache, located))
+    merged = materialize(locations.merge_into_cache(cache, located), "coordinate-cache")
+    output.publish(CACHE_TABLE, merged.drop("outcome"))
+    return merged
 
 
 def export_migration_state(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

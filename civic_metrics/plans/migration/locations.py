@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ OWN, CACHE, GAZETTEER, FALLBACK = "own", "cache", "gazetteer", "fallback"
 COUNTRY = "Italy"
 FALLBACK_POINT = {"lat": 41.894802, "lon": 12.485338}
 
+# What a dry run, which looks up no address, shows for a place whose coordinates are not known.
+REHEARSAL_POINT = {"lat": 42.0, "lon": 42.0}
+
 LAYERS = ("subentro", "presubentro")
 CACHE_SCHEMA = "lookup_key STRING, lat DOUBLE, lon DOUBLE"
 
@@ -46,7 +51,9 @@ def _search(origin: str, key: Column) -> Column:
     return F.struct(F.lit(origin).alias("origin"), key.alias("lookup_key"))
 
 
-def locate_migrated(state: DataFrame, cache: DataFrame, geo_lookup: DataFrame) -> DataFrame:
+def locate_migrated(
+    state: DataFrame, cache: DataFrame, geo_lookup: DataFrame, fallback: Mapping[str, float] = FALLBACK_POINT
+) -> DataFrame:
     """One row per migrated municipality with `lat`, `lon` and their source, `located_by`.
 
     The first address that the gazetteer holds decides; if its point is unusable, the fallback applies.
@@ -73,7 +80,7 @@ def locate_migrated(state: DataFrame, cache: DataFrame, geo_lookup: DataFrame) -
 
     usable = is_usable_point("point.lat", "point.lon")
     coordinates = [
-        F.when(usable, F.col("point")[name]).otherwise(value).alias(name) for name, value in FALLBACK_POINT.items()
+        F.when(usable, F.col("point")[name]).otherwise(value).alias(name) for name, value in fallback.items()
     ]
     located_by = F.when(usable, F.col("origin")).otherwise(FALLBACK).alias("located_by")
     return best.select("codice_istat", *PLACE, "in_presubentro", *coordinates, located_by)

@@ -21,6 +21,10 @@ DOCUMENT_SUMMARY = """
     codice_istat STRING, nome STRING, fornitore STRING,
     in_subentro BOOLEAN, data_subentro STRING, abitanti_subentro BIGINT
 """
+DRY_RUN_SUMMARY = """
+    codice_istat STRING, nome STRING, lat DOUBLE, lon DOUBLE,
+    data_subentro STRING, abitanti_subentro BIGINT, totale_popolazione BIGINT
+"""
 
 
 def migration_status_job(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -28,6 +32,20 @@ def migration_status_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return jobs.publish_migration_status(spark, input_dir, new_output_dir(spark), RUN_TIME)
 
 
+def migration_dry_run_job(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rehearse the migration job and return each exported document of its five tables, beside its main fields."""
+    documents = jobs.publish_migration_status(spark, input_dir, new_output_dir(spark), RUN_TIME, dry_run=True)
+    return documents.withColumn("fields", F.from_json("document", DRY_RUN_SUMMARY)).select(
+        "dataset",
+        F.coalesce("fields.codice_istat", "fields.nome").alias("row_key"),
+        "fields.lat",
+        "fields.lon",
+        "fields.data_subentro",
+        F.coalesce("fields.abitanti_subentro", "fields.totale_popolazione").alias("popolazione"),
+        "document",
+    )
+
+
 def migration_vendor_progress(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far each vendor has moved its municipalities and their population."""
     return vendors.vendor_progress(jobs.read_state(spark, input_dir))

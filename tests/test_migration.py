@@ -9,6 +9,8 @@ from collections import defaultdict
 from datetime import date, datetime, time, timedelta
 from statistics import median
 
+from pyspark.sql import functions as F
+
 from civic_metrics.plans.migration import queries
 from civic_metrics.plans.quality.queries import xml_feed_cells
 from civic_metrics.plans.territory.queries import regional_scorecard
@@ -185,6 +187,31 @@ def test_json_export_holds_every_field(spark, any_dir):
         assert row.items() <= document.items()
 
 
+def test_a_dry_run_exports_the_five_tables_without_looking_up_addresses(spark, awkward_dir):
+    def documents(rows) -> list[dict]:
+        options = {"dateFormat": "yyyy-MM-dd'T00:00:00'", "ignoreNullFields": "false"}
+        texts = rows.select(F.to_json(F.struct("*"), options))
+        return [json.loads(text) for text, in texts.collect()]
+
+    known = F.col("located_by").isin("own", "cache")
+    points = queries.migration_geolocation(spark, awkward_dir)
+    points = points.withColumns({name: F.when(known, points[name]).otherwise(42.0) for name in ("lat", "lon")})
+    expected = {
+        "state": queries.migration_status_job(spark, awkward_dir),
+        "vendors": queries.migration_vendor_progress(spark, awkward_dir),
+        "forecast": queries.migration_forecast_points(spark, awkward_dir),
+        "subentro": points.where("layer = 'subentro'").drop("layer", "located_by"),
+        "presubentro": points.where("layer = 'presubentro'").drop("layer", "located_by"),
+    }
+    exported = queries.migration_dry_run_job(spark, awkward_dir).collect()
+    assert {(row.dataset, row.row_key): json.loads(row.document) for row in exported} == {
+        (name, document.get("codice_istat", document.get("nome"))): document
+        for name, rows in expected.items()
+        for document in documents(rows)
+    }
+    assert any(row.lat == 42.0 for row in exported)
+
+
 def test_plan_delivery_changes_no_value(spark, any_dir):
     expected = [{name: value or "" for name, value in row.items()} for row in raw_rows(any_dir, "migration_plan")]
     assert_same_rows(queries.migration_plan_delivery_job(spark, any_dir), expected)
