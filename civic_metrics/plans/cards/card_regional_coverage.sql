@@ -9,7 +9,7 @@ WITH regions AS (
 )
 SELECT *,
        round_even(raggiunta / nullif(popolazione, 0) * 100 * 100, 0) / 100 AS pct_raggiunta,
-       100 - pct_raggiunta AS pct_non_raggiunta,
+       round_even((100 - pct_raggiunta) * 100, 0) / 100 AS pct_non_raggiunta,
        round_even(carte / nullif(popolazione, 0) * 100 * 100, 0) / 100 AS pct_carte,
        100 - pct_carte AS pct_no_carte,
        round_even(carte / nullif(raggiunta, 0) * 100 * 100, 0) / 100 AS pct_carte_raggiunta,

@@ -43,7 +43,9 @@ def regional_coverage(rollout: DataFrame, keep_unreached: bool = False) -> DataF
     if not keep_unreached:
         regions = regions.where(F.col("comuni_installati") > 0)
     among_reached = _share_and_rest("carte", "raggiunta", "pct_carte_raggiunta", "pct_no_carte_raggiunta")
-    return regions.select("regione", *SUMS, *_population_shares(), *among_reached)
+    shares = regions.select("regione", *SUMS, *_population_shares(), *among_reached)
+    # Of the complements, only this one has always been published rounded again.
+    return shares.withColumn("pct_non_raggiunta", F.rint(F.col("pct_non_raggiunta") * 100) / 100)
 
 
 def national_coverage(regions: DataFrame) -> DataFrame:
