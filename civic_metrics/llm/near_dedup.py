@@ -1,6 +1,6 @@
 """Near-duplicate groups from SuperMinHash bands, links confirmed on full shingle sets, and union-find.
 
-No bucket is ever expanded into its pairs. Documents with equal sets are first reduced to one. Each member of a bucket is
+No bucket is expanded into its pairs. Documents with equal sets are first reduced to one. Each member of a bucket is
 then compared with the bucket's first member only, which settles most buckets however large they are. Where the other
 members still fall into several groups, an exact prefix filter finds the few pairs across groups that could be linked.
 """
@@ -54,7 +54,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with steps(docs.sparkSession, "near-duplicates") as save:
         sketches = save(docs.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
         distinct_sets = sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint")
-        buckets = save(_shared_buckets(distinct_sets.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))))
+        originals = distinct_sets.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        buckets = save(_shared_buckets(originals))
         involved = save(buckets.select("doc_id").distinct())
         texts = save(docs.join(broadcast_if_small(involved), "doc_id", "left_semi"))
 
@@ -110,7 +111,8 @@ def _are_similar(left: pa.Array, right: pa.Array, similarity: Similarity) -> pa.
         common = len(np.intersect1d(first, second, assume_unique=True))
         return 100 * common >= similarity.percent * (len(first) + len(second) - common)
 
-    return pa.array([is_similar(sets[one], sets[other]) for one, other in zip(numbers, numbers[len(left) :])], pa.bool_())
+    pairs = zip(numbers, numbers[len(left) :])
+    return pa.array([is_similar(sets[one], sets[other]) for one, other in pairs], pa.bool_())
 
 
 def _to_root(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 For a unigram model, any edge may follow any path, and the path with the highest total score wins.
 
 The scores of a BPE model are merge ranks, whose sum means nothing. There, a piece made by merging `left` and `right` is
-formed exactly if the best path up to `right` still ends in `left` when that merge's turn comes. Pieces form a forest, in
+formed exactly if the best path up to `right` still ends in `left` when that merge is due. Pieces form a forest, in
 which each hangs below its own right part. Labelled depth first, with late merges first, the pieces that such a path can
 end in are one range of labels. That range guards the edge, and the longest admissible edge at each position then gives
 exactly the segmentation that merging gives.

@@ -70,7 +70,8 @@ def _shortest_runs(totals: np.ndarray, rule: SpanRule) -> np.ndarray:
     """From the running `totals` of sentence sizes: where the shortest run from each sentence that meets `rule` ends."""
     enough_sentences = np.arange(len(totals) - 1) + rule.sentences
     enough_bytes = np.searchsorted(totals, totals[:-1] + rule.min_bytes)
-    return np.minimum(np.maximum(enough_sentences, enough_bytes), np.searchsorted(totals, totals[:-1] + rule.long_bytes))
+    long_anyway = np.searchsorted(totals, totals[:-1] + rule.long_bytes)
+    return np.minimum(np.maximum(enough_sentences, enough_bytes), long_anyway)
 
 
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> dict:

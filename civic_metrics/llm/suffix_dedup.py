@@ -60,7 +60,7 @@ class _Runs(NamedTuple):
 
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int = 100, bucket_limit: int = 2**14) -> DataFrame:
-    """Remove each byte in a string of `min_length` bytes that also starts earlier: at a smaller `doc_id` or in its text.
+    """Remove each byte of a `min_length`-byte string that also starts earlier: at a smaller `doc_id` or in its text.
 
     Strings may overlap, never cross documents, and are judged on the input, not on what is left. Adds `kept`, the
     remaining UTF-8 bytes, where a cut may fall inside a character, and `removed`, the maximal ranges that were cut;

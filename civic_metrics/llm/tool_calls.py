@@ -39,7 +39,8 @@ def link_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
     with steps(turns.sparkSession, "tool-calls") as save:
         messages = save(_parse(turns))
         calls = messages.select("conv_id", "place", F.posexplode("calls").alias("rank", "call"), "n_ordered")
-        calls = calls.select("conv_id", "place", "rank", "call.*", (F.col("rank") >= F.col("n_ordered")).alias("cyclic"))
+        is_cyclic = F.col("rank") >= F.col("n_ordered")
+        calls = calls.select("conv_id", "place", "rank", "call.*", is_cyclic.alias("cyclic"))
         is_result = F.col("role").eqNullSafe("tool")
         links = save(_link(calls, messages.where(is_result)))
         spoken = _spoken_messages(messages.where(~is_result), _check_calls(calls, links, schemas))
@@ -49,7 +50,7 @@ def link_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
 def serialise_conversations(messages: DataFrame, part_turns: int = 1024) -> DataFrame:
     """Join linked `messages` into `conv_id`, `first_turn`, `n_messages`, `n_calls`, `problems`, `valid` and `json`.
 
-    The JSON is `{"messages": [...]}` with sorted keys and no spacing. A conversation gives one row per `part_turns` turn
+    The JSON is `{"messages": [...]}` with sorted keys and no spacing. A conversation gives a row per `part_turns` turn
     numbers, and never one that parts a call from its result, so no row grows with the conversation. Where repeated turn
     numbers crowd more messages than that into a part, each message, with its results, gets a row of its own.
     """
@@ -86,17 +87,16 @@ def _named(**problems: Column) -> Column:
 def _parse(turns: DataFrame) -> DataFrame:
     """Each distinct turn with its `place`, `content`, `calls` in topological order, and the id that it `answers`."""
 
-    def read_call(json: Column) -> Column:
-        arguments = F.coalesce(_field(json, "arguments"), F.when(json.isNotNull(), "{}"))
+    def read_call(json: Column, raw: Column) -> Column:
+        # A call that is not JSON keeps its text, as arguments that are not JSON either.
+        arguments = F.coalesce(_field(json, "arguments"), F.when(json.isNotNull(), "{}"), raw)
         needs = F.coalesce(F.array_compact(_field(json, "depends_on", "array<string>")), F.array())
         return F.struct(_field(json, "id"), _field(json, "name"), arguments, F.sort_array(F.array_distinct(needs)))
 
     role, text = F.col("role"), F.col("text")
     distinct = turns.select("conv_id", "turn", "role", F.coalesce(text, F.lit("")).alias("text")).distinct()
     written = F.when(role == "assistant", F.regexp_extract_all(text, F.lit(CALL), 1)).otherwise(F.array())
-    calls = F.transform(F.transform(written, lambda call: F.try_parse_json(call)), read_call).cast(f"array<{CALL_TYPE}>")
-    # A call that is not JSON keeps its text, as arguments that are not JSON either.
-    calls = F.zip_with(calls, written, lambda call, raw: call.withField("arguments", F.coalesce(call["arguments"], raw)))
+    calls = F.zip_with(F.transform(written, lambda call: F.try_parse_json(call)), written, read_call)
     result = F.when(role == "tool", F.try_parse_json(text))
     said = F.when(F.size(written) > 0, F.btrim(F.regexp_replace(text, CALL, ""), F.lit(" \t\r\n")))
     parsed = distinct.select(
@@ -105,7 +105,7 @@ def _parse(turns: DataFrame) -> DataFrame:
         "role",
         F.coalesce(_field(result, "content"), said, text).alias("content"),
         _field(result, "tool_call_id").alias("answers"),
-        _sort_topologically(calls).alias("sorted"),
+        _sort_topologically(calls.cast(f"array<{CALL_TYPE}>")).alias("sorted"),
     )
     columns = {"calls": F.concat("sorted.ordered", "sorted.waiting"), "n_ordered": F.size("sorted.ordered")}
     return parsed.withColumns(columns).drop("sorted")
@@ -179,7 +179,8 @@ def _spoken_messages(messages: DataFrame, problems: DataFrame) -> DataFrame:
 
 def _result_messages(results: DataFrame, links: DataFrame) -> DataFrame:
     is_linked = F.col("result").eqNullSafe(F.col("place"))
-    order = F.when(is_linked, F.struct("call.place", "call.rank")).otherwise(F.struct("place", F.lit(OWN_RANK).alias("rank")))
+    unlinked = F.struct("place", F.lit(OWN_RANK).alias("rank"))
+    order = F.when(is_linked, F.struct("call.place", "call.rank")).otherwise(unlinked)
     name = F.when(is_linked, F.col("call.name")).alias("name")
     return lookup(results.withColumn("link", _link_key("answers")), links, ["link"]).select(
         "conv_id",

@@ -48,7 +48,9 @@ def build_index(vectors: DataFrame, page_vectors: int = 4096) -> DataFrame:
     return materialize(pages, "vector-approximations")
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 10, tile_queries: int = 4096, tile_pages: int = 4) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int = 10, tile_queries: int = 4096, tile_pages: int = 4
+) -> DataFrame:
     """Each query's `k` highest inner products with the indexed vectors, apart from the one with its own `vec_id`.
 
     Gives `query_id`, `rank` from 1, `vec_id` and `score`; ties go to the smaller id, and a query with fewer candidates
@@ -64,7 +66,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, tile_queries: int
     pages = pages.withColumn("lane", F.pmod(F.hash("page"), F.lit(lanes)))
 
     tiles = queries.groupBy("block", "lane").cogroup(pages.groupBy("block", "lane"))
-    found = tiles.applyInArrow(lambda asked, held: _search_tile(asked, held, k), "query_id long, vec_id long, score long")
+    schema = "query_id long, vec_id long, score long"
+    found = tiles.applyInArrow(lambda asked, held: _search_tile(asked, held, k), schema)
     best = top_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 

@@ -23,7 +23,8 @@ def prose(seed: int, words: int, lang: str = "aa") -> str:
     """Sentences of invented words, the same for the same arguments."""
     chance = random.Random(f"{seed} {lang}")
     endings = [" "] * 16 + [", ", ". ", ".\n"]
-    parts = ["".join(chance.choices(SYLLABLES[lang], k=chance.randint(2, 4))) + chance.choice(endings) for _ in range(words)]
+    stems = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(2, 4))) for _ in range(words))
+    parts = [stem + chance.choice(endings) for stem in stems]
     return "".join(parts).rstrip(" ,.\n") + "."
 
 
@@ -67,5 +68,6 @@ def write_corpus(folder, texts, labels=()) -> str:
     }
     pq.write_table(pa.table(columns), f"{folder}/documents.parquet")
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema), f"{folder}/labels.parquet")
+    verdicts = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in labels], schema)
+    pq.write_table(verdicts, f"{folder}/labels.parquet")
     return str(folder)

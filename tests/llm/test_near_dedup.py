@@ -61,7 +61,8 @@ def test_large_groups_around_the_threshold_and_a_common_passage(spark):
 
 def test_a_link_is_found_although_unlinked_documents_lead_its_buckets(spark):
     chance, base = random.Random(0), words_of(prose(0, 200))
-    texts = [f"{' '.join(base)} {prose(seed, 52)}" for seed in range(1, 80)] + [edited(base, 1, chance) for _ in range(2)]
+    texts = [f"{' '.join(base)} {prose(seed, 52)}" for seed in range(1, 80)]
+    texts += [edited(base, 1, chance) for _ in range(2)]
     expected = brute_force(dict(enumerate(texts)), 80)
     assert [row[0] for row in expected.values() if not row[3]] == [80]
     assert by_id(near_duplicate_groups(documents(spark, texts))) == expected

@@ -68,9 +68,10 @@ def test_odd_rows_keep_their_ids_in_any_partitioning(spark, name):
     docs = with_extras(documents(spark, texts), "shard", "ids", "start")
     arguments = (tokenizer_file(name), 2, SMALL, 20_000)
     pieces = pack_documents(docs, *arguments).collect()
-    joined = {doc_id: b"".join(piece.ids for piece in own) for doc_id, own in grouped(pieces, "doc_id", "start").items()}
+    by_document, by_sequence = grouped(pieces, "doc_id", "start"), grouped(pieces, "sequence_id", "offset")
+    joined = {doc_id: b"".join(piece.ids for piece in own) for doc_id, own in by_document.items()}
     assert joined == {doc_id: ids.tobytes() for doc_id, ids in expected_ids(dict(enumerate(texts)), name).items()}
-    assert all(own[-1].offset + own[-1].length <= own[0].window for own in grouped(pieces, "sequence_id", "offset").values())
+    assert all(own[-1].offset + own[-1].length <= own[0].window for own in by_sequence.values())
     assert sorted(pack_documents(docs.union(docs).repartition(3), *arguments).collect()) == sorted(pieces)
 
 

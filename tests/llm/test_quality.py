@@ -45,8 +45,9 @@ def test_the_guarantee_holds_over_many_holdouts():
     risks = []
     for _ in range(200):
         good = chance.multinomial(400, [0.02] * 10 + [0.8])
-        tally = [(True, [rung], count) for rung, count in enumerate(good)] + [(False, [rung], 999) for rung in range(10)]
-        chosen = _choose_cutoffs(pd.DataFrame(tally, columns=["good", "rungs", "count"]), [rule], RiskLimits(0.099), 0.05)
+        rows = [(True, [rung], count) for rung, count in enumerate(good)] + [(False, [rung], 999) for rung in range(10)]
+        tally = pd.DataFrame(rows, columns=["good", "rungs", "count"])
+        chosen = _choose_cutoffs(tally, [rule], RiskLimits(0.099), 0.05)
         risks.append(0.02 * sum(cutoff >= chosen["cutoffs"][0] for cutoff in rule.ladder))
     assert np.mean(np.array(risks) > 0.099) <= 0.05
     assert np.median(risks) >= 0.06
@@ -67,8 +68,10 @@ def test_each_stratum_gets_its_own_cutoffs_and_small_ones_share_a_pool(spark):
 
     rows = [("prose", prose(seed, 30), 1) for seed in range(200)] + [("prose", marked(seed), 0) for seed in range(20)]
     rows += [("tables", marked(seed), 1) for seed in range(200)] + [(None, prose(1, 30), 1), ("rare", marked(1), 0)]
-    table = spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], "doc_id long, lang string, text string, quality int")
-    labels = table.select("doc_id", "quality").union(spark.createDataFrame([(0, 0), (1, None), (None, 1)], LABEL_SCHEMA))
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    table = spark.createDataFrame(numbered, "doc_id long, lang string, text string, quality int")
+    odd_labels = spark.createDataFrame([(0, 0), (1, None), (None, 1)], LABEL_SCHEMA)
+    labels = table.select("doc_id", "quality").union(odd_labels)
     cutoffs = calibrate(table.union(table), labels)
     strata = by_id(cutoffs, "stratum")
     assert {name: row.n_good for name, row in strata.items()} == {"prose": 200, "tables": 200, None: 1}
@@ -85,10 +88,12 @@ def test_a_value_at_its_cutoff_passes(spark):
 
 def test_odd_rows_without_any_labels(spark):
     chance = random.Random(0)
-    dense = ["".join(chance.choices(["a ", "a ", "a ", "é#\n", "\n", "\r\n"], k=chance.randint(0, 60))) for _ in range(200)]
+    parts = ["a ", "a ", "a ", "é#\n", "\n", "\r\n"]
+    dense = ["".join(chance.choices(parts, k=chance.randint(0, 60))) for _ in range(200)]
     texts = [*ODD_TEXTS, *dense, prose(1, 200_000), "a " * 4, "a " * 5, "a " * 8, "x" * 2_000_000]
     docs = documents(spark, texts)
-    docs = with_extras(docs.union(docs).withColumn("lang", F.lit(None)), "kept", "n_words", "measures", "cutoffs", "doc")
+    docs = docs.union(docs).withColumn("lang", F.lit(None))
+    docs = with_extras(docs, "kept", "n_words", "measures", "cutoffs", "doc")
     result = apply_rules(docs, calibrate(docs, spark.createDataFrame([], LABEL_SCHEMA))).drop("text")
     rows = by_id(result.distinct())
     assert result.count() == 2 * len(texts)

@@ -47,7 +47,8 @@ def test_dense_repeats_match_brute_force_without_a_broadcast(spark, monkeypatch,
     chance = random.Random(1)
     parts = ["Yes. ", "YES.\n", 'She said "no!" ', "A much longer one? ", "漢字。", "no stop\n\n", " ", "3.5 "]
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(200)), *ODD_TEXTS]
-    assert texts_of(remove_repeated_sentences(documents(spark, texts), rule)) == brute_force(dict(enumerate(texts)), rule)
+    result = remove_repeated_sentences(documents(spark, texts), rule)
+    assert texts_of(result) == brute_force(dict(enumerate(texts)), rule)
 
 
 def test_long_texts_repeated_rows_and_clashing_columns(spark):

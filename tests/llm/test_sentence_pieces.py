@@ -68,7 +68,7 @@ def test_a_unigram_model_takes_the_path_with_the_best_total_score(spark, tmp_pat
 
 def test_endless_words_and_odd_texts_decode_to_themselves(spark, pieces):
     texts = [*ODD_TEXTS, "a" * 1_000_000, " " * 50_000, "ни" * 30_000, prose(1, 3000).replace(" ", "")]
-    decoded = encode_documents(documents(spark, texts), pieces).select("doc_id", decode_ids("ids", pieces).alias("text"))
+    decoded = encode_documents(documents(spark, texts), pieces).select("doc_id", decode_ids("ids", pieces))
     assert sorted(decoded.collect()) == list(enumerate(texts))
 
 

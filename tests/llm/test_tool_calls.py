@@ -62,7 +62,8 @@ def test_arguments_are_checked_at_every_depth(spark):
 
 
 def test_calls_and_results_are_linked_ordered_and_written_canonically(spark):
-    calls = call("c", depends_on=["b", "a"]) + call("b", "trip", depends_on=["a"], arguments='{"days": 2, "city": "Forlì"}')
+    calls = call("c", depends_on=["b", "a"])
+    calls += call("b", "trip", depends_on=["a"], arguments='{"days": 2, "city": "Forlì"}')
     turns = [
         ("user", 'Plan "it"\n'),
         result("b", {"z": 1, "a": [2]}),
@@ -93,6 +94,7 @@ def test_calls_and_results_are_linked_ordered_and_written_canonically(spark):
 
 
 def test_faults_are_named_and_no_turn_is_lost(spark):
+    a_after_b = call("a", depends_on=["b"])
     cases = [
         ([("assistant", call("a"))], ["missing_result"]),
         ([result("a")], ["orphan_result"]),
@@ -105,8 +107,8 @@ def test_faults_are_named_and_no_turn_is_lost(spark):
         ([("assistant", '<tool_call>{"id": ')], ["malformed_call"]),
         ([("assistant", "<tool_call></tool_call><tool_call>[1]</tool_call>")], ["malformed_call"]),
         ([("tool", "plain words"), ("tool", None)], ["malformed_result"]),
-        ([("assistant", call("a", depends_on=["b"]) + call("b", depends_on=["a"])), result("a"), result("b")], ["dependency_cycle"]),
-        ([("assistant", call("a", depends_on=["b"])), result("a"), ("assistant", call("b")), result("b")], ["unmet_dependency"]),
+        ([("assistant", a_after_b + call("b", depends_on=["a"])), result("a"), result("b")], ["dependency_cycle"]),
+        ([("assistant", a_after_b), result("a"), ("assistant", call("b")), result("b")], ["unmet_dependency"]),
         ([("assistant", call("a")), result("a"), ("assistant", call("b", depends_on=["a"])), result("b")], []),
         ([(None, "who?"), ("narrator", "me")], ["unknown_role"]),
         ([("user", call("a")), ("assistant", None), ("user", ""), ("assistant", "x" * 2_000_000)], []),
