@@ -40,7 +40,8 @@ def test_a_job_and_a_query_publish_tables_that_sql_can_read(spark, sample_dir, o
     run(spark, "query", "repository_leaderboard", sample_dir, output_dir, "--run-day", "2020-01-15")
     latest = "SELECT (SELECT year(max(day)) FROM code_hosting_daily), max(month) FROM repository_leaderboard"
     assert as_tuples(run(spark, "sql", output_dir, latest)) == [(2019, date(2019, 12, 1))]
-    assert run(spark, "unused", output_dir).count() == 2
+    # The oldest version of the table, its marker, and the two earlier CSV deliveries.
+    assert run(spark, "unused", output_dir).count() == 4
 
 
 def test_sql_reads_what_a_stream_has_written(spark, any_dir, output_dir):
