@@ -117,7 +117,9 @@ def raked_weights(details: DataFrame, weekly: DataFrame, passes: int = 10) -> Da
         {name: F.sum("issued").over(Window.partitionBy(*keys)) for name, keys in margins.items()}
     )
     cells = targets.join(sample_counts(details), list(CELL)).where(F.least("sampled", *margins) > 0)
-    fitted = rake(cells.withColumn("fitted", F.col("sampled").cast("double")), "fitted", margins, passes)
+    # The calendar bounds the cells, nine to a week, so one partition holds them and the passes need no shuffle.
+    start = cells.repartition(1).withColumn("fitted", F.col("sampled").cast("double"))
+    fitted = rake(start, "fitted", margins, passes)
     return fitted.select(*CELL, "sampled", "fitted", (F.col("fitted") / F.col("sampled")).alias("weight"))
 
 
