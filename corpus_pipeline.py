@@ -72,6 +72,9 @@ def _with_original(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def _with_new_text(edited: DataFrame) -> DataFrame:
-    """The original rows with the edited text, and with its length if they state one."""
-    docs = extend_struct(edited, "original", text=F.col("text"))
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+    """The original rows with the edited text and, where that differs and they state a length, with its length."""
+    columns = {"text": F.col("text")}
+    if "n_chars" in edited.schema["original"].dataType.names:
+        is_unchanged = F.col("text").eqNullSafe(F.col("original.text"))
+        columns["n_chars"] = F.when(is_unchanged, F.col("original.n_chars")).otherwise(F.length("text"))
+    return extend_struct(edited, "original", **columns)
