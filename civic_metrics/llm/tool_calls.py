@@ -114,7 +114,7 @@ def _parse(turns: DataFrame) -> DataFrame:
 def _sort_topologically(calls: Column) -> Column:
     """Kahn's algorithm on one message's calls: `ordered`, and `waiting`, those on or behind a cycle, as written."""
 
-    def release(state: Column, _round: Column) -> Column:
+    def release(state: Column, _call: Column) -> Column:
         def is_blocked(call: Column) -> Column:
             return F.arrays_overlap(call["needs"], state["waiting"]["id"]).eqNullSafe(True)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +10,6 @@ from pyspark.sql import DataFrame
 
 from civic_metrics.operators.graphs import connected_components
 
-# Arrow batches of links that go into one forest.
-FOREST_BATCHES = 100
-
 
 def group_links(links: DataFrame) -> DataFrame:
     """From two columns of linked ids: `node` and `root`, the least id of its group, for every id but the roots."""
@@ -34,9 +30,9 @@ def find_roots(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
 
 
 def _forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = iter(batches)
-    while chunk := list(islice(batches, FOREST_BATCHES)):
-        links = pa.Table.from_batches(chunk)
+    """One forest per partition, whose size rebalancing bounds. A task that runs again gives the very same."""
+    if batches := list(batches):
+        links = pa.Table.from_batches(batches)
         ids, ends = np.unique(np.concatenate([links["node"], links["root"]]), return_inverse=True)
         roots = ids[find_roots(ends[: len(links)], ends[len(links) :], len(ids))]
         yield pa.record_batch({"node": ids[ids != roots], "root": roots[ids != roots]})
