@@ -9,12 +9,17 @@ from civic_metrics.llm.piece_table import PieceTable
 
 UNKNOWN = -1
 
+# The edges of this many characters take about 100 MB, so a task groups them without spilling.
+TASK_CHARACTERS = 200_000
+
 
 def segment_words(words: DataFrame, pieces: PieceTable) -> DataFrame:
-    """Add `ids`, the best segmentation of each distinct, non-empty `word`. Other columns pass through.
+    """Add `ids`, the best segmentation of each distinct, non-empty `word` of a stored table.
 
-    If `words` is partitioned by `word`, as it is after counting them, nothing is shuffled.
+    The words are dealt to tasks first, so their edges, which are far larger, are never shuffled.
     """
+    characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
+    words = words.repartition(characters // TASK_CHARACTERS + 1, "word")
     # The table has a row per piece of the vocabulary at most.
     table = F.broadcast(words.sparkSession.createDataFrame(pieces.edges()))
     end, size = F.col("end"), F.col("size")
@@ -24,7 +29,8 @@ def segment_words(words: DataFrame, pieces: PieceTable) -> DataFrame:
     substrings = ends.withColumn("size", F.explode(F.sequence(F.least(end, F.lit(pieces.longest)), F.lit(1))))
     lattice = substrings.withColumn("piece", F.substring("word", end - size + 1, size)).join(table, "piece", "left")
 
-    unknown = {"id": UNKNOWN, "score": pieces.unknown_score, "label": UNKNOWN, "guard": 1, "low": UNKNOWN, "high": 2**30}
+    unguarded = {"guard": 1, "low": UNKNOWN, "high": len(pieces.ids)}
+    unknown = {"id": UNKNOWN, "score": pieces.unknown_score, "label": UNKNOWN, **unguarded}
     lattice = lattice.where(F.col("id").isNotNull() | (size == 1)).fillna(unknown)
     edge = F.struct(end, (end - size).alias("start"), *unknown)
     grouped = lattice.groupBy("number", *words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))

@@ -1,12 +1,14 @@
 """SentencePiece encoding and decoding of whole documents.
 
 No piece reaches across words, so the corpus's distinct words are segmented once each, in the relational lattice of
-`piece_lattice`, and the documents are put together from that dictionary. Its frequent words are broadcast, up to a fixed
+`piece_lattice`, and the documents are assembled from that dictionary. Its frequent words are broadcast, up to a fixed
 size, and the rest are joined to the documents that use them.
 """
 
 from __future__ import annotations
 
+import json
+from base64 import b64encode
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -44,9 +46,10 @@ def encode_documents(docs: DataFrame, pieces: PieceTable, broadcast_bytes: int =
     split = _word_splitter(spark, pieces)
     packed = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("content"))
     with steps(spark, "sentence-pieces") as save:
-        counts = map_texts(docs.select("text"), partial(_count, split=split), "word string, uses long", COUNTING_SLICE_BYTES)
+        count = partial(_count, split=split)
+        counts = map_texts(docs.select("text"), count, "word string, uses long", COUNTING_SLICE_BYTES)
         words = counts.groupBy("word").agg(F.floor(F.log2(F.sum("uses"))).alias("magnitude"))
-        dictionary = save(segment_words(words, pieces))
+        dictionary = save(segment_words(save(words), pieces))
         is_frequent = F.col("magnitude") >= _least_magnitude(dictionary, broadcast_bytes)
         frequent = spark.sparkContext.broadcast(tuple(_collect(dictionary.where(is_frequent))))
         rare = dictionary.where(~is_frequent)
@@ -66,24 +69,17 @@ def decode_ids(ids: Column | str, pieces: PieceTable) -> Column:
     Null gives null. Null ids, control ids and ids outside the vocabulary give nothing, and bytes that do not add up to
     a character give a replacement character.
     """
-    surfaces = Ragged.of_bytes(pa.array([*pieces.surfaces(), b""]))
-    starts_with_space = np.zeros(len(surfaces.lengths), bool)
-    if pieces.processor.normalize("a").startswith(SPACE):
-        starts_with_space[[id_ for piece, id_ in pieces.ids.items() if piece.startswith(SPACE)]] = True
-
-    def decode(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        numbers = np.where((numbers >= 0) & (numbers < len(starts_with_space)), numbers, len(starts_with_space) - 1)
-        rows = Ragged.of_lists(lists)._replace(values=numbers).where(surfaces.lengths[numbers] > 0)
-        spelt = Ragged.of_bytes(surfaces.to_binary().take(rows.values))
-        # The model put a space before the text, which is not part of it.
-        firsts = rows.offsets[:-1][rows.lengths > 0]
-        added = spelt.offsets[firsts[starts_with_space[rows.values[firsts]]]]
-        offsets = spelt.offsets[rows.offsets]
-        return Ragged(np.delete(spelt.values, added), offsets - np.searchsorted(added, offsets)).to_binary()
-
-    ids = F.col(ids) if isinstance(ids, str) else ids
-    return F.when(ids.isNotNull(), F.make_valid_utf8(F.arrow_udf(decode, "binary")(ids).cast("string")))
+    # One literal that the optimiser folds into an array. A byte's string is not UTF-8 until it is joined to the others.
+    listed = json.dumps([b64encode(surface).decode() for surface in pieces.surfaces()])
+    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    spelt = F.array(F.make_valid_utf8(F.array_join(F.transform(ids, lambda id_: F.get(surfaces, id_)), "")))
+    # Most models put a space before the text, which is not part of it.
+    adds_space = F.lit(pieces.processor.normalize("a").startswith(SPACE))
+
+    def without_space(text: Column) -> Column:
+        return F.when(adds_space & text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
+
+    return F.transform(spelt, without_space)[0].alias("text")
 
 
 def _word_splitter(spark: SparkSession, pieces: PieceTable) -> Splitter:
@@ -132,12 +128,20 @@ def _least_magnitude(dictionary: DataFrame, broadcast_bytes: int) -> int:
 
 
 def _collect(frequent: DataFrame) -> WordTable:
-    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"key": hash_strings(batch["word"]).view(np.int64), "ids": batch["ids"]})
-
-    table = frequent.select("word", "ids").mapInArrow(hashed, "key long, ids array<int>").toArrow()
-    return WordTable().extended(table["key"].to_numpy().view(np.uint64), Ragged.of_lists(table["ids"].combine_chunks()))
+    """Fetch a dictionary of measured size a partition at a time, packed, so that little more than itself is held."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            entries = pa.concat_batches(batches)
+            ids = Ragged.of_lists(entries["ids"])
+            arrays = {"keys": hash_strings(entries["word"]), "ids": ids.values, "offsets": ids.offsets}
+            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+    table, packed = WordTable(), frequent.mapInArrow(pack, "keys binary, ids binary, offsets binary")
+    for keys, ids, offsets in packed.toLocalIterator(prefetchPartitions=True):
+        unpacked = Ragged(np.frombuffer(ids, np.int32), np.frombuffer(offsets, np.int64))
+        table = table.extended(np.frombuffer(keys, np.uint64), unpacked)
+    return table
 
 
 def _words_by_text(docs: DataFrame, rare: DataFrame, frequent: Broadcast, split: Splitter) -> DataFrame:

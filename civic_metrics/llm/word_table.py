@@ -14,7 +14,7 @@ class WordTable(NamedTuple):
 
     keys: np.ndarray = np.empty(0, np.uint64)
     starts: np.ndarray = np.empty(0, np.int32)
-    lengths: np.ndarray = np.empty(0, np.int32)
+    lengths: np.ndarray = np.empty(0, np.uint8)
     ids: np.ndarray = np.empty(0, np.uint8)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, Ragged]:
@@ -30,15 +30,20 @@ class WordTable(NamedTuple):
     def extended(self, keys: np.ndarray, ids: Ragged) -> WordTable:
         """The table with more words."""
         order = np.argsort(keys)
-        places = np.searchsorted(self.keys, keys[order])
+        places, lengths = np.searchsorted(self.keys, keys[order]), _narrowest(ids.lengths)[order]
         return WordTable(
             np.insert(self.keys, places, keys[order]),
             np.insert(self.starts, places, ids.offsets[order] + len(self.ids)),
-            np.insert(self.lengths, places, ids.lengths[order]),
-            np.concatenate([self.ids, ids.values.astype(np.min_scalar_type(ids.values.max(initial=0)))]),
+            np.insert(self.lengths.astype(np.result_type(self.lengths, lengths)), places, lengths),
+            np.concatenate([self.ids, _narrowest(ids.values)]),
         )
 
 
+def _narrowest(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative `numbers` in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)), copy=False)
+
+
 def interleave(is_first: np.ndarray, first: Ragged, second: Ragged) -> Ragged:
     """The rows of `first` where `is_first` holds and those of `second` elsewhere, as 32-bit ids."""
     values = np.concatenate([first.values.astype(np.int32), second.values.astype(np.int32)])
