@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from civic_metrics.plans.catalogue import queries
+from civic_metrics.plans.catalogue.jobs import publish_onboarding_daily
 from civic_metrics.plans.community.queries import community_monthly_overview
+from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.statements import load_statement
+from civic_metrics.streaming.onboarding import stream_registrations
 from civic_metrics.streaming.queries import stream_onboarding_by_region
 from tests.support import by_hand
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.tables import assert_same_rows, run_sql, write_tables
 
 
 def _regions(folder: str) -> dict[str, str]:
@@ -67,3 +72,16 @@ def test_monthly_overview(spark, any_dir):
             change = (months[month] - before) / before if before else None
             expected.append((metric, month, months[month], running, change))
     assert_same_rows(community_monthly_overview(spark, any_dir), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "quarantine"),
+    [(publish_onboarding_daily, "onboarding_files"), (stream_registrations, "live_onboarding_files")],
+    ids=["batch", "stream"],
+)
+def test_an_endlessly_nested_file_is_set_aside(spark, tmp_path, output_dir, job, quarantine):
+    # The first body is deliberately damaged, and made up for the test.
+    files = [{"file_id": 1, "body": "registrati: " + "[" * 60_000}, {"file_id": 2, "body": "registrati: [{ipa: a}]"}]
+    input_dir = write_tables(tmp_path, onboarding_files=files, software_catalogue=[], admin_registry=[])
+    assert job(spark, input_dir, output_dir).count() == 1
+    assert OutputFolder(spark, output_dir).quarantine(quarantine).read().select("file_id").collect() == [(1,)]
