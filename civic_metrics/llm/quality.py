@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from civic_metrics.llm.binomial import upper_bound
 from civic_metrics.llm.frames import broadcast_if_small, extend_struct, steps
 from civic_metrics.llm.text_measures import MEASURES, measure_text
+from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.joins import lookup
 from civic_metrics.storage import materialize
 
@@ -121,7 +122,7 @@ def apply_rules(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang", rule
     failures = [F.when(rule.value(measures) > F.col("cutoffs")[at], rule.name) for at, rule in enumerate(rules)]
     failed_rules = F.array_compact(F.array(*failures))
     return extend_struct(
-        joined.withColumn("measures", measure_text("doc.text")),
+        compute_once(joined, measures=measure_text("doc.text")),
         "doc",
         **{name: measures[name] for name in MEASURES},
         base_failed=_fails_base(measures),

@@ -86,6 +86,12 @@ def test_a_value_at_its_cutoff_passes(spark):
     assert (rows[0].kept, rows[1].kept, rows[1].failed_rules) == (True, False, ["symbols"])
 
 
+def test_filtering_on_the_verdict_measures_each_text_once(spark):
+    cutoffs = spark.createDataFrame([("aa", [0.5] * len(RULES))], "stratum string, cutoffs array<double>")
+    kept = apply_rules(documents(spark, [prose(1, 30)]), cutoffs).where("kept")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_odd_rows_without_any_labels(spark):
     chance = random.Random(0)
     parts = ["a ", "a ", "a ", "é#\n", "\n", "\r\n"]
