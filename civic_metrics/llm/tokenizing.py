@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
 from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,21 +21,33 @@ CACHED_IDS = 2**23
 # Bytes of text per call of the tokenizer, whose results are many times larger than their ids.
 CALL_BYTES = 2**13
 
-SPACING_PROBE = " One  word,\ttwo 's\n\n3 4 \r\v\fend. "
+# A rare word of one character, and how many other words are encoded together with it between them.
+DIVIDER, WORDS_PER_TEXT = " \x7f ", 32
+
+SPACING_PROBE = " One  word,\ttwo 's\n\n3 4 \r\v\fit's, end. "
+
+LETTER, STOP, SPACE = 1, 2, 3
+BYTE_KINDS = np.zeros(256, np.uint8)
+BYTE_KINDS[list(string.ascii_letters.encode())] = LETTER
+BYTE_KINDS[list(b".,")] = STOP
+BYTE_KINDS[list(string.whitespace.encode())] = SPACE
 
 
 class SharedTokenizer:
     """A tokenizer that is read once, where the job starts, and sent to every worker once.
 
-    If it ignores white space, a text's ids are those of its words, so each worker encodes a word only the first time
-    that it meets it. That cache changes no result and may be lost at any time.
+    If it ignores white space and parts a word from the stop after it, a text's ids are those of its words and stops, so
+    each worker encodes a word only the first time that it meets it. That cache changes no result and may be lost.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, split = (_encode(tokenizer, pa.array(texts)) for texts in ([SPACING_PROBE], SPACING_PROBE.split()))
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([*added, SPACING_PROBE])])
+        words, vocabulary = _words_and_stops(probe)
+        whole, split = _encode(tokenizer, probe), _encode(tokenizer, vocabulary).take(words.values)
         self._is_wordwise = np.array_equal(whole.values, split.values)
         self._worker = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, cache=()))
 
@@ -42,16 +56,37 @@ class SharedTokenizer:
         worker = self._worker.value
         if not self._is_wordwise:
             return _encode(worker.tokenizer, texts)
-        words, vocabulary = split_words(texts)
+        words, vocabulary = _words_and_stops(texts)
         cache, keys = WordTable(*worker.cache), hash_strings(vocabulary)
         is_known, known = cache.find(keys)
-        new = _encode(worker.tokenizer, vocabulary.filter(~is_known))
+        new = _encode_words(worker.tokenizer, vocabulary.filter(~is_known))
         if len(cache.ids) + len(new.values) <= CACHED_IDS:
             worker.cache = tuple(cache.extended(keys[~is_known], new))
         per_word = interleave(is_known, known, new).take(words.values)
         return Ragged(per_word.values, per_word.offsets[words.offsets])
 
 
+def _words_and_stops(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """`split_words`, with a stop that ends a word of letters as a word of its own."""
+    data, offsets = Ragged.of_bytes(texts)
+    kinds = BYTE_KINDS[data]
+    stops = np.flatnonzero((kinds[:-2] == LETTER) & (kinds[1:-1] == STOP) & (kinds[2:] == SPACE)) + 1
+    spaced = Ragged(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))
+    return split_words(spaced.to_binary().view(pa.string()))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
+    """Like `_encode`, but with many words to a text, which costs far less. A divider's id tells them apart again."""
+    divider = tokenizer.encode(DIVIDER, add_special_tokens=False).ids
+    ended = Ragged.of_bytes(pc.binary_join_element_wise(words, DIVIDER, ""))
+    lines = Ragged(ended.values, np.append(ended.offsets[:-1:WORDS_PER_TEXT], len(ended.values)))
+    ids = _encode(tokenizer, lines.to_binary()).values
+    ends = np.flatnonzero(np.isin(ids, divider))
+    if len(divider) != 1 or len(ends) != len(words):
+        return _encode(tokenizer, words)
+    return Ragged.of_lengths(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     values, lengths = [], []
     for part in text_slices(texts, CALL_BYTES):

@@ -64,6 +64,7 @@ def test_sample_is_packed_whole_with_little_padding(spark, sample_dir):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_keep_their_ids_in_any_partitioning(spark, name):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "it's e \u0301 ΟΔΟΣ İ<|endoftext|>x", prose(1, 20_000), "x" * 30_000]
+    texts += ["stop. comma, both., 'll.\n", "ends.", " and \x7f divider\x7f"]
     texts += [prose(seed, seed % 9 + 1, "bb") for seed in range(300)]
     docs = with_extras(documents(spark, texts), "shard", "ids", "start")
     arguments = (tokenizer_file(name), 2, SMALL, 20_000)
