@@ -19,6 +19,8 @@ BROADCAST_BYTES = 2**25
 # What a row costs in a join's hash table besides its values.
 ROW_OVERHEAD_BYTES = 32
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without a `key`. Of rows that share one, keep the row whose `content` sorts last.
@@ -58,6 +60,7 @@ def text_udf(function: Callable[..., pa.Array], result_type: str, size: int = SL
     """A column function that gives `function` its arguments in slices of about `size` bytes of the first."""
 
     def in_slices(*columns):
+        pa.default_memory_pool().release_unused()
         parts = text_slices(columns[0], size)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
@@ -78,7 +81,7 @@ def map_texts(
 
 
 @contextmanager
-def steps(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def steps(spark: SparkSession, purpose: str) -> Iterator[Save]:
     """Yield a function that stores a step's result in the shared folder until the block ends.
 
     A stored step never needs its shuffle files again, so they are released at once, and the disk holds one step's

@@ -7,7 +7,6 @@ members still fall into several groups, an exact prefix filter finds the few pai
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,14 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civic_metrics.llm.arrays import Ragged, struct_array
-from civic_metrics.llm.frames import broadcast_if_small, map_texts, one_row_per_id, steps, text_udf
+from civic_metrics.llm.frames import Save, broadcast_if_small, map_texts, one_row_per_id, steps, text_udf
 from civic_metrics.llm.superminhash import band_keys, band_rows, shingle_sets, signatures
 from civic_metrics.llm.union_find import group_links
 from civic_metrics.operators.joins import lookup
 from civic_metrics.storage import materialize
 
-Save = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Similarity:

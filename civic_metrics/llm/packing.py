@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civic_metrics.llm.arrays import Ragged, excerpts, ranges, running_total
+from civic_metrics.llm.arrays import Ragged, ranges, running_total
 from civic_metrics.llm.frames import one_row_per_id
 from civic_metrics.llm.tokenizing import SharedTokenizer
 
@@ -74,6 +74,8 @@ def pack_documents(
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
+        # Workers outlive their tasks, and would otherwise keep the most that they ever needed.
+        pa.default_memory_pool().release_unused()
         shard = shard.sort_by("doc_id")
         ids = tokenizer.encode(shard["text"].combine_chunks())
         ids = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id).astype("<u4"), ids.lengths + 1)
@@ -127,12 +129,13 @@ def _pack_shard(doc_ids: np.ndarray, ids: Ragged, layout: Layout, first_number:
     windows = np.array([layout.tier_of(length) for length in sequences.sums(lengths)])
     # Attention does not cross pieces, so its cost is the sum of their squared lengths.
     steps = _balanced_steps(windows, sequences.sums(lengths**2), layout.step_tokens)
+    firsts = ids.offsets[documents] + starts
     return pa.table(
         {
             "doc_id": doc_ids[documents],
             "start": starts,
             "length": lengths,
-            "ids": excerpts(ids.values, ids.offsets[documents] + starts, lengths).to_binary(),
+            "ids": [ids.values[first:end].tobytes() for first, end in zip(firsts, firsts + lengths)],
             "doc_tokens": ids.lengths[documents],
             "sequence_id": first_number + owners,
             "offset": filled[:-1] - filled[sequences.offsets[owners]],

@@ -10,7 +10,7 @@ from civic_metrics.session import set_defaults
 from civic_metrics.sources.tables import spread, table_path
 
 # Batches of long texts are limited by size, since Spark's limit of 10,000 rows says little about their memory.
-TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**23)}
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**21)}
 
 IDS = {"conversations": "conv_id", "documents": "doc_id", "embeddings": "vec_id", "labels": "doc_id"}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import string
 from itertools import chain
 from types import SimpleNamespace
@@ -15,9 +16,12 @@ from tokenizers import Tokenizer
 from civic_metrics.llm.arrays import Ragged, hash_strings, split_words, text_slices
 from civic_metrics.llm.word_table import WordTable, interleave
 
-# A worker remembers words until they have this many ids, which takes under 100 MB.
+# A worker remembers words until they have this many ids, which takes about 40 MB.
 CACHED_IDS = 2**23
 
+# Bytes of text whose words are looked up together.
+SLICE_BYTES = 2**20
+
 # Bytes of text per call of the tokenizer, whose results are many times larger than their ids.
 CALL_BYTES = 2**13
 
@@ -53,9 +57,16 @@ class SharedTokenizer:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text, with no special tokens added. A null text has none."""
-        worker = self._worker.value
+        # A task has one core, and each thread of the tokenizer would keep memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if not self._is_wordwise:
-            return _encode(worker.tokenizer, texts)
+            return _encode(self._worker.value.tokenizer, texts)
+        parts = [self._encode_wordwise(texts[part]) for part in text_slices(texts, SLICE_BYTES)]
+        values, lengths = (np.concatenate(arrays) for arrays in zip(*((ids.values, ids.lengths) for ids in parts)))
+        return Ragged.of_lengths(values, lengths)
+
+    def _encode_wordwise(self, texts: pa.Array) -> Ragged:
+        worker = self._worker.value
         words, vocabulary = _words_and_stops(texts)
         cache, keys = WordTable(*worker.cache), hash_strings(vocabulary)
         is_known, known = cache.find(keys)
