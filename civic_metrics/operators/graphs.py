@@ -33,6 +33,9 @@ PAGERANK_SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # The steps are alike, so they can share generated code, and have no filters to infer.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 # The links that one task follows in each step.
