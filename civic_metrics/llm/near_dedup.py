@@ -2,7 +2,8 @@
 
 No bucket is expanded into its pairs. Documents with equal sets are first reduced to one. Each member of a bucket is
 then compared with the bucket's first member only, which settles most buckets however large they are. Where the other
-members still fall into several groups, an exact prefix filter finds the few pairs across groups that could be linked.
+members still fall into several groups, each is compared with the most promising holder of its rarest shingles, and
+an exact prefix filter then finds the pairs across the remaining groups that could still be linked.
 """
 
 from __future__ import annotations
@@ -57,13 +58,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         texts = save(docs.join(broadcast_if_small(involved), "doc_id", "left_semi"))
 
         followers = buckets.where(F.col("doc_id") != F.col("leader"))
-        groups = group_links(_confirm(followers.select("doc_id", "leader").distinct(), texts, similarity))
+        with_leaders = followers.select("doc_id", "leader").toDF("left", "right").distinct()
+        groups = group_links(_confirm(with_leaders, texts, similarity))
         unsettled = save(_unsettled(followers, groups))
-        merges = _merge_across_groups(texts.join(unsettled, "doc_id"), groups, similarity, save)
+        merges = [] if unsettled.isEmpty() else _merge_across_groups(texts.join(unsettled, "doc_id"), similarity, save)
 
         members = lookup(sketches.drop("bands"), distinct_sets.agg(F.min("doc_id").alias("first")), ["fingerprint"])
         members = members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
-        members = _to_root(_to_root(members, "component_id", groups), "component_id", merges)
+        for roots in (groups, *merges):
+            members = _to_root(members, "component_id", roots)
         return materialize(members.withColumn("kept", F.col("doc_id") == F.col("component_id")), "near-duplicates")
 
 
@@ -92,12 +95,12 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those `pairs` of ids whose full shingle sets are similar enough, as `left` and `right`."""
-    pairs = pairs.toDF("left", "right")
-    for side in pairs.columns:
-        pairs = lookup(pairs, texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), [side])
+    """Those `pairs` of the ids `left` and `right` whose full shingle sets are similar enough."""
+    joined = pairs
+    for side in ("left", "right"):
+        joined = lookup(joined, texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), [side])
     is_similar = text_udf(partial(_are_similar, similarity=similarity), "boolean")
-    return pairs.where(is_similar("left_text", "right_text")).select("left", "right")
+    return joined.where(is_similar("left_text", "right_text")).select(pairs.columns)
 
 
 def _are_similar(left: pa.Array, right: pa.Array, similarity: Similarity) -> pa.Array:
@@ -125,15 +128,18 @@ def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(members, mixed, ["band"], "left_semi").select("doc_id", "group").distinct()
 
 
-def _merge_across_groups(unsettled: DataFrame, groups: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    """The groups of groups that links between `unsettled` documents make."""
+def _merge_across_groups(unsettled: DataFrame, similarity: Similarity, save: Save) -> list[DataFrame]:
+    """The groups of groups that links between `unsettled` documents make, to be applied one after another."""
     schema = "doc_id long, group long, size long, shingle long"
     unsettled = save(unsettled)
     shingles = save(map_texts(unsettled, partial(_list_shingles, size=similarity.shingle_words), schema))
-    pairs = save(_prefix_candidates(save(_prefixes(shingles, similarity.percent)), similarity.percent))
-    if pairs.isEmpty():
-        return groups.limit(0)
-    return group_links(_to_root(_to_root(_confirm(pairs, unsettled, similarity), "left", groups), "right", groups))
+    prefixes, merges = save(_prefixes(shingles, similarity.percent)), []
+    for propose in (_promising_pairs, _possible_pairs):
+        pairs = save(propose(prefixes))
+        if not pairs.isEmpty():
+            merges.append(group_links(_confirm(pairs, unsettled, similarity).select("left_group", "right_group")))
+            prefixes = _to_root(prefixes, "group", merges[-1])
+    return merges
 
 
 def _list_shingles(batch: pa.RecordBatch, size: int) -> dict:
@@ -150,22 +156,50 @@ def _list_shingles(batch: pa.RecordBatch, size: int) -> dict:
 def _prefixes(shingles: DataFrame, percent: int) -> DataFrame:
     """The shingles that can be the rarest which a document shares with a similar one of another group.
 
-    `reach` is the overlap that the document could then still have: its shingles from this one on, in order of rising
-    frequency, that more than one group has. A document with much text of its own, around a common passage, has none.
+    The overlap can then reach the document's shingles from this one on, in order of rising frequency, that more than
+    one group has (Xiao et al., 2008). `room` is the size of the largest partner for which that would be enough. A
+    document with much text of its own, around a common passage, has no such shingles.
     """
     is_common = (F.min("group") < F.max("group")).alias("common")
     common = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), is_common).where("common").drop("common")
     reach = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("uses"), F.desc("shingle")))
     ranked = lookup(shingles, common, ["shingle"], "inner").withColumn("reach", reach.cast("long"))
-    return ranked.where(100 * F.col("reach") >= percent * F.col("size")).drop("uses")
+    room = F.expr(f"{100 + percent} * reach DIV {percent} - size").alias("room")
+    prefixes = ranked.where(100 * F.col("reach") >= percent * F.col("size"))
+    return prefixes.select("shingle", "group", "doc_id", "size", room)
 
 
-def _prefix_candidates(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different groups whose first shared shingle leaves room for enough overlap (Xiao et al., 2008)."""
-    smaller = prefixes.where((100 + percent) * F.col("reach") >= 2 * percent * F.col("size")).alias("smaller")
-    pairs = smaller.join(prefixes.alias("larger"), "shingle").where(
-        f"""smaller.group != larger.group
-        AND (smaller.size, smaller.doc_id) < (larger.size, larger.doc_id)
-        AND {100 + percent} * least(smaller.reach, larger.reach) >= {percent} * (smaller.size + larger.size)"""
+def _promising_pairs(prefixes: DataFrame) -> DataFrame:
+    """Each document with the holder of each of its shingles that has most to spare: a pair per row at most.
+
+    Copies that missed their bucket's leader join their group here, before they could meet all of its members.
+    """
+    spare = F.struct(F.col("room") - F.col("size"), "doc_id")
+    best = prefixes.groupBy("shingle").agg(F.max_by(F.struct("*"), spare).alias("partner"))
+    return _fitting_pairs(lookup(prefixes, best, ["shingle"], "inner"))
+
+
+def _possible_pairs(prefixes: DataFrame) -> DataFrame:
+    """Every pair from different groups whose rarest shared shingle leaves room for enough overlap.
+
+    A document meets one summary of each group that has the shingle, and the members only of other groups whose summary
+    fits. The members of one group thus never meet, however many they are.
+    """
+    order = F.struct("size", "doc_id")
+    holders = prefixes.withColumn("holder", F.col("group"))
+    summaries = holders.groupBy("shingle", "holder").agg(
+        F.min("size").alias("least_size"), F.max("room").alias("most_room"), F.max(order).alias("last")
     )
-    return pairs.select(F.col("smaller.doc_id").alias("left"), F.col("larger.doc_id").alias("right")).distinct()
+    fits = (F.col("least_size") <= F.col("room")) & (F.col("size") <= F.col("most_room")) & (order < F.col("last"))
+    smaller = lookup(prefixes.where(F.col("size") <= F.col("room")), summaries, ["shingle"], "inner")
+    smaller = smaller.where((F.col("group") != F.col("holder")) & fits).select(holders.columns)
+    members = holders.select("shingle", "holder", F.struct(*prefixes.columns).alias("partner"))
+    met = lookup(smaller, members, ["shingle", "holder"], "inner")
+    return _fitting_pairs(met.where(order < F.struct("partner.size", "partner.doc_id")))
+
+
+def _fitting_pairs(met: DataFrame) -> DataFrame:
+    """The ids and groups of documents and their `partner`, where the groups differ and each has room for the other."""
+    fitting = met.where("group != partner.group AND size <= partner.room AND partner.size <= room")
+    pairs = fitting.select("doc_id", "partner.doc_id", "group", "partner.group")
+    return pairs.toDF("left", "right", "left_group", "right_group").distinct()

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from civic_metrics.llm import near_dedup
 from civic_metrics.llm.arrays import Ragged
 from civic_metrics.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from civic_metrics.llm.queries import near_duplicates
@@ -68,6 +69,37 @@ def test_a_link_is_found_although_unlinked_documents_lead_its_buckets(spark):
     assert by_id(near_duplicate_groups(documents(spark, texts))) == expected
 
 
+def test_copies_that_miss_their_leader_do_not_meet_their_whole_group(spark, monkeypatch):
+    compared, confirm = [], near_dedup._confirm
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirm", counting)
+    chance, base = random.Random(0), words_of(prose(0, 200))
+    texts = [f"{' '.join(base)} {prose(seed, 52)}" for seed in range(1, 80)]
+    texts += [edited(base, 1, chance) for _ in range(3000)]
+    found = by_id(near_duplicate_groups(documents(spark, texts)))
+    assert [found[doc_id].component_id for doc_id in range(len(texts))] == [*range(79), *[79] * 3000]
+    assert 0 < sum(compared[1:]) < 10 * len(texts)
+
+
+def test_the_exact_filter_gives_every_fitting_pair_across_groups(spark):
+    chance = random.Random(0)
+    docs = [(chance.randrange(6), doc_id, chance.randint(10, 14)) for doc_id in range(60)]
+    rows = [(shingle, *doc, chance.randint(8, 16)) for doc in docs for shingle in chance.sample(range(12), 3)]
+    expected = {
+        (doc_id, other_id, group, other_group)
+        for shingle, group, doc_id, size, room in rows
+        for other_shingle, other_group, other_id, other_size, other_room in rows
+        if shingle == other_shingle and group != other_group and (size, doc_id) < (other_size, other_id)
+        if size <= other_room and other_size <= room
+    }
+    prefixes = spark.createDataFrame(rows, "shingle long, group long, doc_id long, size long, room long")
+    assert sorted(near_dedup._possible_pairs(prefixes).collect()) == sorted(expected)
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     words, long_text = words_of(prose(5, 24)), prose(1, 200_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b", "a b a", long_text, long_text + " more"]
