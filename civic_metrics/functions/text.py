@@ -49,6 +49,11 @@ def tidy_name(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), " {2,}", " "))
 
 
+def without_remarks(text: ColumnOrName) -> Column:
+    """`text` with a space in place of each remark in brackets."""
+    return F.regexp_replace(text, r"\([^()]*\)", " ")
+
+
 def plain_words(text: ColumnOrName) -> Column:
     """The words of `text` in lower case, without accents or punctuation, joined by single spaces."""
     lower = F.lower(text)

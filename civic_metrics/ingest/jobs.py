@@ -34,10 +34,12 @@ LANDED_NAMES = {
     "issuance_details": [delivery_file("details")],
     "issuance_weekly": [delivery_file(series) for series in SERIES],
     "migration_plan": ["migration_plan.csv"],
+    "place_register": ["place_register.csv"],
+    "typed_places": ["typed_places.csv"],
 }
 
 # These sources send everything each time, and their jobs would count a record again, so a delivery replaces the last.
-SNAPSHOTS = ("card_rollout", "issuance_details", "issuance_weekly", "software_catalogue")
+SNAPSHOTS = ("card_rollout", "issuance_details", "issuance_weekly", "place_register", "software_catalogue")
 
 # Nearly every job filters on these columns, and then skips the other partitions' files altogether.
 PARTITION_COLUMNS = {

@@ -1,4 +1,4 @@
-"""Matching texts that differ by a typing error."""
+"""Matching texts that differ by typing errors."""
 
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ from civic_metrics.operators.joins import lookup
 # linear in their length and still finds every match.
 MAX_GAPS = 256
 
+# Texts a few errors apart also begin alike, so keys made from this many characters find every such pair.
+KEY_CHARACTERS = 24
+
 
 def one_edit_pairs(
     typed: DataFrame,
@@ -36,15 +39,58 @@ def one_edit_pairs(
     nearby_lengths = F.explode(F.sequence(F.greatest(typed_length - 1, F.lit(0)), typed_length + 1))
     probes = _gap_keys(typed.select(typed_text, *within).distinct(), typed_text, nearby_lengths, within, int(swaps))
     entries = _gap_keys(known, known_text, F.length(known_text), within, int(swaps))
-    # Each text has many keys, so only its hash travels with them, and the rows are fetched for the few that meet.
     candidates = probes.join(entries, ["_key", *within]).drop("_key").distinct()
-    for rows, text in ((typed, typed_text), (known, known_text)):
-        identified = rows.withColumn(f"_{text}", F.xxhash64(text))
-        candidates = lookup(candidates, identified, [f"_{text}", *within], "inner").drop(f"_{text}")
+    candidates = _fetch(_fetch(candidates, typed, typed_text, within), known, known_text, within)
     checked = compute_once(candidates, _place=_first_difference(typed_text, known_text))
     return checked.where(_is_one_edit(typed_text, known_text, F.col("_place"), swaps)).drop("_place")
 
 
+def similar_pairs(
+    typed: DataFrame,
+    known: DataFrame,
+    typed_text: str,
+    known_text: str,
+    most_errors: Column | int = 2,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """The distinct pairs of texts with equal `within` columns and up to `most_errors`, which is 1 or 2.
+
+    `errors` is the most characters that must be dropped from either text to make their beginnings equal, or half the
+    edit distance of the whole texts if that is more. A missing, added, replaced, swapped or moved character thus counts
+    as one. Texts meet only if they share such a shortened form. `most_errors` may depend on the `within` columns.
+    """
+    most = F.lit(most_errors)
+    typed, known = typed.select(typed_text, *within).distinct(), known.select(known_text, *within).distinct()
+    probes, entries = _shortened(typed, typed_text, most, within), _shortened(known, known_text, most, within)
+    met = probes.join(entries, ["_key", *within]).groupBy(f"_{typed_text}", f"_{known_text}", *within)
+    pairs = met.agg(F.min(F.greatest(f"_{typed_text}_drops", f"_{known_text}_drops")).alias("errors"))
+    pairs = _fetch(_fetch(pairs, typed, typed_text, within), known, known_text, within)
+    surplus = F.abs(F.length(typed_text) - F.length(known_text))
+    checked = compute_once(pairs.where(surplus <= most), _distance=F.levenshtein(typed_text, known_text))
+    errors = F.greatest("errors", surplus, F.ceil(F.col("_distance") / 2).cast("int"))
+    return checked.where(errors <= most).select(typed_text, known_text, *within, errors.alias("errors"))
+
+
+def _fetch(pairs: DataFrame, rows: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+    """A text has many keys, so only its hash travels with them. This puts its `rows` in place of that hash."""
+    identified = rows.withColumn(f"_{text}", F.xxhash64(text))
+    return lookup(pairs, identified, [f"_{text}", *within], "inner").drop(f"_{text}")
+
+
+def _shortened(rows: DataFrame, text: str, most: Column, within: Sequence[str]) -> DataFrame:
+    """Key `text` by its beginning with up to `most` characters dropped, and count those."""
+    start = {"_form": F.left(text, F.lit(KEY_CHARACTERS)), "_place": F.lit(KEY_CHARACTERS + 1), "_drops": F.lit(0)}
+    forms, place = rows.dropna(subset=text).withColumns({f"_{text}": F.xxhash64(text), **start}), F.col("_place")
+    for drop in (1, 2):
+        # Characters are dropped from right to left, so each choice is made once. Place 0 drops nothing.
+        last = F.when((most >= drop) & (place > 0), F.least(place - 1, F.length("_form"))).otherwise(0)
+        shorter = F.when(place > 0, F.overlay("_form", F.lit(""), place, 1)).otherwise(F.col("_form"))
+        forms = forms.withColumn("_place", F.explode(F.sequence(F.lit(0), last)))
+        forms = forms.withColumns({"_form": shorter, "_drops": F.col("_drops") + (place > 0).cast("int")})
+    drops = F.col("_drops").alias(f"_{text}_drops")
+    return forms.select(F.xxhash64("_form").alias("_key"), *within, f"_{text}", drops)
+
+
 def _first_difference(left: str, right: str) -> Column:
     """The first position, from 1, at which two texts differ; null if they are equal."""
     agrees = F.zip_with(F.split(left, ""), F.split(right, ""), lambda one, other: one.eqNullSafe(other))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics.functions import ColumnOrName
 from civic_metrics.functions.geo import distance_km, is_usable_point
-from civic_metrics.functions.text import plain_words
+from civic_metrics.functions.text import plain_words, without_remarks
 from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.fuzzy import one_edit_pairs
 from civic_metrics.operators.joins import lookup, union_all
@@ -87,8 +87,7 @@ def _spellings(mentions: DataFrame) -> DataFrame:
 
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
     """Add the plain `words` of `text`, leaving out remarks in brackets."""
-    without_remarks = rows.withColumn("words", F.regexp_replace(text, r"\([^()]*\)", " "))
-    return without_remarks.withColumn("words", plain_words("words"))
+    return rows.withColumn("words", without_remarks(text)).withColumn("words", plain_words("words"))
 
 
 def _unify_saints(words: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civic_metrics.defaults import RUN_DAY, RUN_TIME, new_output_dir
 from civic_metrics.plans.migration import anomalies, conflicts, delays, geocoding, jobs, locations, state, vendors
 from civic_metrics.plans.migration.records import MIGRATED, plan_records
+from civic_metrics.plans.migration.typed_places import locate_typed_places
 from civic_metrics.sources.tables import read_table
 from civic_metrics.storage import materialize
 
@@ -110,6 +111,12 @@ def geocode_free_text_places(spark: SparkSession, input_dir: str) -> DataFrame:
     return geocoding.geocode(mentions, read_table(spark, input_dir, "geo_lookup"))
 
 
+def geocode_typed_places(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The municipality and coordinates of every hand-typed place, despite typing errors, initials and former names."""
+    typed, register = (read_table(spark, input_dir, name) for name in ("typed_places", "place_register"))
+    return locate_typed_places(typed, register)
+
+
 def migration_anomaly_feeds(spark: SparkSession, input_dir: str) -> DataFrame:
     """The records of the two fault feeds, with their counts as numbers."""
     return anomalies.anomaly_records(read_table(spark, input_dir, "migration_feeds"))

@@ -46,6 +46,9 @@ SCHEMAS = {
         ultima_data_subentro STRING, data_subentro_preferita STRING, popolazione STRING
     """,
     "onboarding_files": "file_id BIGINT, body STRING",
+    "place_register": """
+        entry_id BIGINT, codice_istat STRING, nome STRING, provincia STRING, kind STRING, lat DOUBLE, lon DOUBLE
+    """,
     "software_catalogue": """
         seq BIGINT, slug STRING, vitality_data_chart ARRAY<DOUBLE>,
         publiccode STRUCT<
@@ -57,6 +60,7 @@ SCHEMAS = {
         seq BIGINT, address STRING, subscribed BOOLEAN,
         vars STRUCT<timestamp: STRING, ente_select: STRING, representative: STRING, message: STRING>
     """,
+    "typed_places": "place_id BIGINT, nome STRING, provincia STRING",
 }
 
 # A table may keep each delivery in a partition of this name, which is not one of its columns.
