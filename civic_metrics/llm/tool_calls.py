@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civic_metrics.llm.frames import steps
+from civic_metrics.llm.frames import broadcast_if_small, steps
 from civic_metrics.llm.json_schema import violations
 from civic_metrics.operators.joins import lookup, union_all
 from civic_metrics.storage import materialize
@@ -38,6 +38,9 @@ def link_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
     with steps(turns.sparkSession, "tool-calls") as save:
         messages = save(_parse(turns))
+        # Only the keys are read to find out whether any row is repeated; the texts are shuffled only if so.
+        if not messages.groupBy("conv_id", "place.turn", "place.tie").count().where(F.col("count") > 1).isEmpty():
+            messages = save(messages.distinct())
         calls = messages.select("conv_id", "place", F.posexplode("calls").alias("rank", "call"), "n_ordered")
         is_cyclic = F.col("rank") >= F.col("n_ordered")
         calls = calls.select("conv_id", "place", "rank", "call.*", is_cyclic.alias("cyclic"))
@@ -56,6 +59,7 @@ def serialise_conversations(messages: DataFrame, part_turns: int = 1024) -> Data
     """
     parted = messages.withColumn("part", F.struct("conv_id", F.floor(F.col("order.place.turn") / part_turns)))
     crowded = parted.where(F.col("order.rank") == OWN_RANK).groupBy("part").count().where(F.col("count") > part_turns)
+    crowded = broadcast_if_small(materialize(crowded, "crowded-parts"), 32 + F.length(F.col("part").cast("string")))
     parted = lookup(parted, crowded, ["part"]).withColumn("share", F.when(F.col("count") > 0, F.col("order.place")))
     in_order = F.sort_array(F.collect_list(F.struct("order", "message")))["message"]
     problems = F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems"))))
@@ -85,7 +89,7 @@ def _named(**problems: Column) -> Column:
 
 
 def _parse(turns: DataFrame) -> DataFrame:
-    """Each distinct turn with its `place`, `content`, `calls` in topological order, and the id that it `answers`."""
+    """Each turn with its `place`, `content`, `calls` in topological order, and the id that it `answers`."""
 
     def read_call(json: Column, raw: Column) -> Column:
         # A call that is not JSON keeps its text, as arguments that are not JSON either.
@@ -94,12 +98,12 @@ def _parse(turns: DataFrame) -> DataFrame:
         return F.struct(_field(json, "id"), _field(json, "name"), arguments, F.sort_array(F.array_distinct(needs)))
 
     role, text = F.col("role"), F.col("text")
-    distinct = turns.select("conv_id", "turn", "role", F.coalesce(text, F.lit("")).alias("text")).distinct()
+    turns = turns.select("conv_id", "turn", "role", F.coalesce(text, F.lit("")).alias("text"))
     written = F.when(role == "assistant", F.regexp_extract_all(text, F.lit(CALL), 1)).otherwise(F.array())
     calls = F.zip_with(F.transform(written, lambda call: F.try_parse_json(call)), written, read_call)
     result = F.when(role == "tool", F.try_parse_json(text))
     said = F.when(F.size(written) > 0, F.btrim(F.regexp_replace(text, CALL, ""), F.lit(" \t\r\n")))
-    parsed = distinct.select(
+    parsed = turns.select(
         "conv_id",
         F.struct("turn", F.xxhash64(role, text).alias("tie")).alias("place"),
         "role",
@@ -168,7 +172,9 @@ def _spoken_messages(messages: DataFrame, problems: DataFrame) -> DataFrame:
     listed = problems.groupBy(key).agg(F.collect_set("problem").alias("problems"))
     calls = F.when(F.size("calls") > 0, F.transform("calls", canonical))
     unknown_role = _named(unknown_role=~F.col("role").isin(*ROLES).eqNullSafe(True))
-    return messages.select("*", key).join(listed, "key", "left").select(
+    # Only a message with calls can have such problems, so all the others pass by the join and its shuffle.
+    calling = messages.where(F.size("calls") > 0).select("*", key).join(listed, "key", "left")
+    return union_all([calling, messages.where(F.size("calls") == 0)]).select(
         "conv_id",
         F.struct("place", F.lit(OWN_RANK).alias("rank")).alias("order"),
         F.to_json(F.struct("content", "role", calls.alias("tool_calls"))).alias("message"),
