@@ -6,9 +6,10 @@ from itertools import combinations, product
 from random import Random
 from string import ascii_lowercase
 
+from civic_metrics.cli import main
 from civic_metrics.operators.fuzzy import similar_pairs
 from civic_metrics.plans.migration.queries import geocode_typed_places
-from tests.support.tables import assert_same_rows, raw_rows, write_tables
+from tests.support.tables import assert_same_rows, raw_rows, write_files, write_tables
 
 ENTRY = ("codice_istat", "nome", "provincia", "kind", "lat", "lon")
 
@@ -85,3 +86,15 @@ def test_registered_names_are_found_again_after_two_typing_errors(spark, sample_
 
 def test_empty_tables(spark, empty_dir):
     assert geocode_typed_places(spark, empty_dir).collect() == []
+
+
+def test_a_new_register_replaces_the_last_while_typed_places_add_up(spark, tmp_path):
+    header, raw = "entry_id,codice_istat,nome,provincia,kind,lat,lon\n", str(tmp_path / "raw")
+    for number, name in enumerate(["Velmora", "Borgonuovo"]):
+        files = {
+            f"place_register.csv/{number}.csv": f"{header}1,001,{name},AA,official,41,11\n",
+            f"typed_places.csv/{number}.csv": f"place_id,nome,provincia\n{number},{name},AA\n",
+        }
+        main(["ingest", write_files(tmp_path / f"landed{number}", files), raw])
+    rows = sorted(geocode_typed_places(spark, raw).collect())
+    assert [(row.outcome, row.codice_istat) for row in rows] == [("not_found", None), ("in_province", "001")]
