@@ -1,13 +1,17 @@
-"""The corpus operators applied to whole tables. Each query takes a session and the folder of the tables."""
+"""The corpus operators applied to whole tables, given by a session and their folder or as DataFrames."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civic_metrics.llm.exact_dedup import exact_duplicate_groups
 from civic_metrics.llm.language import identify_languages, learn_languages
+from civic_metrics.llm.manifest import write_manifest
+from civic_metrics.llm.merkle_forest import siblings
 from civic_metrics.llm.near_dedup import Similarity, near_duplicate_groups
 from civic_metrics.llm.packing import pack_documents
+from civic_metrics.llm.periodic_runs import collapse_periodic_runs
 from civic_metrics.llm.piece_table import PieceTable
 from civic_metrics.llm.quality import apply_rules, calibrate
 from civic_metrics.llm.secrets import find_secrets, list_secrets
@@ -16,6 +20,7 @@ from civic_metrics.llm.sentence_pieces import decode_ids, encode_documents
 from civic_metrics.llm.suffix_dedup import remove_repeated_bytes
 from civic_metrics.llm.tables import read_corpus_table, tokenizer_file
 from civic_metrics.llm.vector_search import build_index, fixed_point_vectors, search
+from civic_metrics.storage import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -96,6 +101,35 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that differ only in the extent of their white space."""
+    groups = exact_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs, its longest, and digests of all its runs and of its collapsed text."""
+    runs = F.col("runs")
+    # The runs are in order of start and period, so the first of the longest wins a tie.
+    longest = F.get(runs, (F.array_position(runs["length"], F.array_max(runs["length"])) - 1).cast("int"))
+    lines = F.transform(runs, lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return collapse_periodic_runs(docs.select("doc_id", "text")).withColumn("longest", longest).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_audit(recorded: DataFrame, present: DataFrame) -> DataFrame:
+    """Every `present` document checked against a manifest of the `recorded` ones, with a digest of its proof."""
+    checked = write_manifest(recorded, scratch_folder(recorded.sparkSession, "manifest")).verify(present)
+    proof = F.sha2(F.array_join(siblings(F.col("proof")), ""), 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def _removal_counts() -> list[Column]:
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, cut: total + cut.end - cut.start)
     return [size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans")]
