@@ -1,4 +1,4 @@
-"""Raw tables that take landed files a delivery at a time, and remember which files they have taken.
+"""Raw tables that take landed files a delivery at a time, and remember how much of which file they have taken.
 
 A delivery is written to a hidden folder, together with the list of its files, and then renamed into the table. Readers
 therefore see all of its rows or none, and a stopped run needs no clean-up. A table has one writer at a time.
@@ -9,17 +9,51 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from civic_metrics.execution import run_together
+from civic_metrics.operators.joins import listed_rows
+from civic_metrics.operators.ordering import keep_last
+from civic_metrics.sources.file_order import with_file_order
+from civic_metrics.sources.landed_files import LandedFile, file_finder, list_files, scan_text
 from civic_metrics.sources.tables import DELIVERY, WHOLE_SUFFIX
-from civic_metrics.sources.text_files import list_files, scan_text
-from civic_metrics.storage import matching_names, materialize, rename
+from civic_metrics.sources.text_files import Files
+from civic_metrics.storage import matching_names, rename, scratch_space, size_and_time
 
 ADDED_SUFFIX = "-added"
 FILE_LIST = "_landed/files"
-FILE_SCHEMA = "uri STRING, size BIGINT, modified BIGINT, checksum DECIMAL(38, 0)"
+FILE_SCHEMA = "uri STRING, size BIGINT, modified BIGINT, lines BIGINT, fingerprint BIGINT"
+
+
+class Fingerprint(NamedTuple):
+    """A file's number of `lines`, a hash of all of them in their order, and the like `of_taken_lines` alone."""
+
+    lines: int = 0
+    of_all_lines: int | None = None
+    of_taken_lines: int | None = None
+
+
+class DueFiles(NamedTuple):
+    """The `files` of the next delivery, which may be the `whole` table, and those of them that were `rewritten`."""
+
+    files: Files
+    whole: bool
+    rewritten: Files
+
+
+def fingerprints(spark: SparkSession, files: Files) -> dict[LandedFile, Fingerprint]:
+    """Read `files` in splits and hash each line with its number, so that moving a line shows as much as changing it."""
+    if not files:
+        return {}
+    find, placed = file_finder(files), F.xxhash64("place", "line")
+    taken = F.when(F.col("place") <= F.col("taken_lines"), placed)
+    with scratch_space(spark):
+        lines = with_file_order(scan_text(spark, files).select("uri", "split", F.xxhash64("text").alias("line")), files)
+        sums = lines.groupBy("uri").agg(F.count("*"), F.bit_xor(placed), F.bit_xor(taken)).collect()
+    return dict.fromkeys(files, Fingerprint()) | {find(uri): Fingerprint(*figures) for uri, *figures in sums}
 
 
 @dataclass(frozen=True)
@@ -30,32 +64,58 @@ class RawTable:
     path: str
     partition_column: str | None = None
 
-    def files_to_take(self, landed: Sequence[str], whole: bool = False) -> DataFrame | None:
-        """The stored list of the files below the `landed` paths that make the next delivery, or None if there is none.
+    def due_files(self, landed: Sequence[str], snapshot: bool = False, by_lines: bool = False) -> DueFiles | None:
+        """What to read of the files below the `landed` paths, whatever their names and times; None if nothing is new.
 
-        A file is new if the table has not taken its path with the same content, whatever its name or time. Only files
-        whose size or time has changed are read to tell. A `whole` delivery has all files, and is due if any differs.
+        A file that still begins with the lines taken from its path gives only the lines after them. One that differs
+        in any other way, even just in their order or by being an older content again, is rewritten and counts anew.
+        Only files whose size or time has changed are read to tell.
+
+        A `snapshot` table is to be exactly what the files hold now, so all of them are compared, and any change makes
+        the whole table due. If it is read `by_lines`, lines that follow all those taken are just added.
+        """
+        present = list_files(self.spark, *landed)
+        taken = self._taken_files(None if snapshot else present)
+
+        def is_untouched(file: LandedFile) -> bool:
+            return not snapshot and (file.size, file.modified) == (taken[file.uri].size, taken[file.uri].modified)
+
+        touched = [file for file in present if file.uri not in taken or not is_untouched(file)]
+        resumed = {file: file._replace(taken_lines=taken[file.uri].lines or 0) for file in touched if file.uri in taken}
+        found = fingerprints(self.spark, [file for file in resumed.values() if file.size >= taken[file.uri].size])
+        due, rewritten = [], []
+        for file in touched:
+            rest = resumed.get(file)
+            if rest in found and rest.taken_lines and found[rest].of_taken_lines == taken[file.uri].fingerprint:
+                due += [rest] if found[rest].lines > rest.taken_lines else []
+            else:
+                due.append(file)
+                rewritten += [file] if rest else []
+
+        if snapshot:
+            earlier = [file.uri for file in present[: len(taken)]]
+            is_intact = not rewritten and set(earlier) == set(taken)
+            goes_on = by_lines and set(earlier[:-1]).isdisjoint(file.uri for file in due)
+            if not is_intact or (due and not goes_on):
+                return DueFiles(present, True, rewritten)
+        return DueFiles(due, False, rewritten) if due else None
+
+    def stage(self, rows: DataFrame, files: Files) -> str:
+        """Write the `rows` of some `files` where no reader looks yet, and return that folder.
+
+        A file that has changed since it was listed stops the run, as its rows might not be those of its fingerprint.
         """
-        present, taken = list_files(self.spark, *landed), self._taken_files()
-        unknown = materialize(present.join(taken, ["uri", "size", "modified"], "left_anti"), "landed-files")
-        if unknown.isEmpty() and not whole:
-            return None
-        line_sum = F.sum(F.xxhash64("text").cast("decimal(28, 0)")).alias("checksum")
-        checksums = scan_text(self.spark, list(landed), only=unknown).groupBy("uri").agg(line_sum)
-        new = unknown.join(checksums, "uri").join(taken, ["uri", "size", "checksum"], "left_anti")
-        new = materialize(new, "new-files")
-        if not whole:
-            return None if new.isEmpty() else new
-        if unknown.isEmpty() and taken.join(present, "uri", "left_anti").isEmpty():
-            return None
-        unchanged = present.join(taken.select("uri", "checksum"), "uri").join(new, "uri", "left_anti")
-        return materialize(new.unionByName(unchanged), "new-files")
-
-    def stage(self, rows: DataFrame, files: DataFrame) -> str:
-        """Write the `rows` of some `files` where no reader looks yet, and return that folder."""
         staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
-        rows.write.parquet(staged, partitionBy=self.partition_column)
-        files.write.parquet(f"{staged}/{FILE_LIST}")
+        steps = {
+            "rows": lambda: rows.write.parquet(staged, partitionBy=self.partition_column),
+            "fingerprints": lambda: fingerprints(self.spark, files),
+        }
+        found = run_together(self.spark, steps)["fingerprints"]
+        for file in files:
+            if size_and_time(self.spark, file.uri) != (file.size, file.modified):
+                raise OSError(f"{file.uri} changed while it was being read; run again once it has landed.")
+        entries = [(file.uri, file.size, file.modified, each.lines, each.of_all_lines) for file, each in found.items()]
+        listed_rows(self.spark, entries, FILE_SCHEMA).write.parquet(f"{staged}/{FILE_LIST}")
         return staged
 
     def commit(self, staged: str, whole: bool = False) -> None:
@@ -73,8 +133,12 @@ class RawTable:
         names = matching_names(self.spark, f"{self.path}/{DELIVERY}=*{{{ADDED_SUFFIX},{WHOLE_SUFFIX}}}")
         return names[max((place for place, name in enumerate(names) if name.endswith(WHOLE_SUFFIX)), default=0) :]
 
-    def _taken_files(self) -> DataFrame:
+    def _taken_files(self, among: Files | None) -> dict[str, Row]:
+        """The state in which each path, or each of those `among` some files, was last taken."""
         lists = [f"{self.path}/{name}/{FILE_LIST}" for name in self._deliveries()]
         if not lists:
-            return self.spark.createDataFrame([], FILE_SCHEMA).limit(0)
-        return self.spark.read.schema(FILE_SCHEMA).parquet(*lists)
+            return {}
+        entries = self.spark.read.schema(FILE_SCHEMA).parquet(*lists).withColumn("list", F.col("_metadata.file_path"))
+        if among is not None:
+            entries = entries.join(listed_rows(self.spark, [[file.uri] for file in among], "uri STRING"), "uri", "semi")
+        return {row.uri: row for row in keep_last(entries, ["uri"], "list").drop("list").collect()}

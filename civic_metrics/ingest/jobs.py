@@ -21,9 +21,10 @@ from civic_metrics.plans.identity.weekly import SERIES
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.delimited import read_delimited
 from civic_metrics.sources.tables import SCHEMAS, read_deliveries, table_path
-from civic_metrics.sources.text_files import scan_text
+from civic_metrics.sources.text_files import Files, new_lines
 from civic_metrics.sources.xml_rows import with_cells
-from civic_metrics.storage import list_names
+from civic_metrics.storage import releasing_scratch
+from civic_metrics.swaps import dataset_names
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,17 @@ LANDED_NAMES = {
 }
 
 # These sources send everything each time, and their jobs would count a record again, so a delivery replaces the last.
-SNAPSHOTS = ("card_rollout", "issuance_details", "issuance_weekly", "place_register", "software_catalogue")
+SNAPSHOTS = (
+    "admin_registry",
+    "card_rollout",
+    "issuance_details",
+    "issuance_weekly",
+    "place_register",
+    "software_catalogue",
+)
+
+# The snapshots that are one sequence of lines, so that lines added at its end can be taken alone.
+LINE_SNAPSHOTS = ("admin_registry", "card_rollout", "issuance_details", "place_register")
 
 # Nearly every job filters on these columns, and then skips the other partitions' files altogether.
 PARTITION_COLUMNS = {
@@ -51,7 +62,7 @@ PARTITION_COLUMNS = {
 
 POSITION_COLUMNS = ("seq", "page_id", "file_id")
 
-FOLDER_READERS: dict[str, Callable[[SparkSession, str, DataFrame], DataFrame]] = {
+FOLDER_READERS: dict[str, Callable[[SparkSession, str, Files], DataFrame]] = {
     "admin_registry": readers.registry_lines,
     "api_pages": readers.api_pages,
     "code_activity": readers.code_activity,
@@ -63,6 +74,7 @@ FOLDER_READERS: dict[str, Callable[[SparkSession, str, DataFrame], DataFrame]] =
 }
 
 
+@releasing_scratch
 def ingest_landed_files(
     spark: SparkSession,
     input_dir: str,
@@ -73,19 +85,21 @@ def ingest_landed_files(
 ) -> DataFrame:
     """Add the files that have newly landed in a folder to the raw Parquet tables that the jobs read.
 
-    Every file is taken once, and its records count as later than all before them. The tables in `SNAPSHOTS`, and with
-    `replace` all tables, instead become exactly what the folder holds now. Unreadable documents are set aside, but
-    stop a replacement, which would lose their records. Returns the number of rows that each of the tables now has.
+    Every file is taken once, and its records count as later than all before them. A file of lines that has grown adds
+    its new lines, and any other changed file counts as a new one. The tables in `SNAPSHOTS`, and with `replace` all
+    tables, instead become exactly what the folder holds now. Unreadable documents are set aside, but stop a
+    replacement, which would lose their records. Returns the number of rows that each of the tables now has.
     """
-    present = list_names(spark, input_dir)
+    present = dataset_names(spark, input_dir)
     tables = [name for name in SCHEMAS if LANDED_NAMES.get(name, [name])[0] in present and only in (None, name)]
     if not tables:
         raise FileNotFoundError(f"No files for {only or 'any raw table'} have landed in {input_dir}.")
 
     def convert(name: str) -> DataFrame:
         table = RawTable(spark, table_path(output_dir, name), PARTITION_COLUMNS.get(name))
-        whole, landed = replace or name in SNAPSHOTS, [f"{input_dir}/{each}" for each in LANDED_NAMES.get(name, [name])]
-        if (files := table.files_to_take(landed, whole)) is not None:
+        landed = [f"{input_dir}/{each}" for each in LANDED_NAMES.get(name, [name])]
+        if due := table.due_files(landed, replace or name in SNAPSHOTS, name in LINE_SNAPSHOTS):
+            files, whole, _ = due
             rows = _read_landed(spark, input_dir, name, headers, files)
             staged = table.stage(_as_raw(rows if whole else _after_earlier_deliveries(rows, table, name), name), files)
             if REJECTED in rows.columns:
@@ -100,20 +114,32 @@ def ingest_landed_files(
 def load_landed_pages(spark: SparkSession, input_dir: str, output_dir: str, load_run: int) -> DataFrame:
     """Add the response pages in the files that have newly landed in a growing folder to the raw table `api_pages`.
 
-    Each line of a file is a JSON object with the table's columns; any other line stops the run. Every file is taken
-    once, also after a stopped or repeated run, and its pages are marked with `load_run`. Returns the whole table.
+    Each line of a file is a JSON object with the table's columns; any other line stops the run. Every page is taken
+    once, whatever its file's name or time, also after a stopped or repeated run and if its file grows or is rewritten.
+    New pages are marked with `load_run`. Returns the whole table.
     """
-    name = "api_pages"
-    table = RawTable(spark, table_path(output_dir, name), PARTITION_COLUMNS[name])
-    schema = f"{SCHEMAS[name]}, load_run INT"
-    if (files := table.files_to_take([input_dir])) is not None:
-        lines = scan_text(spark, input_dir, only=files).where(F.col("text") != "").join(files, "uri", "left_semi")
-        pages = lines.select(F.inline(F.array(F.from_json("text", SCHEMAS[name], {"mode": "FAILFAST"}))))
-        table.commit(table.stage(pages.withColumn("load_run", F.lit(load_run)), files))
+    table, schema = _page_table(spark, output_dir), f"{SCHEMAS['api_pages']}, load_run INT"
+    if staged := stage_landed_pages(spark, input_dir, output_dir, load_run):
+        table.commit(staged)
     stored = read_deliveries(spark, table.path, schema) if table.exists() else spark.createDataFrame([], schema)
     return stored.select(DataType.fromDDL(schema).names)
 
 
+@releasing_scratch
+def stage_landed_pages(spark: SparkSession, input_dir: str, output_dir: str, load_run: int) -> str | None:
+    """The first step of `load_landed_pages`: write the new pages where no reader looks, and return that folder."""
+    table, schema = _page_table(spark, output_dir), SCHEMAS["api_pages"]
+    if not (due := table.due_files([input_dir])):
+        return None
+    lines = new_lines(spark, due.files).where(~F.col("text").isin("", "\r"))
+    pages = lines.select(F.inline(F.array(F.from_json("text", schema, {"mode": "FAILFAST"}))))
+    if due.rewritten:
+        # Such a file may hold pages of its earlier content again, in any order.
+        pages = pages.join(read_deliveries(spark, table.path, schema).select("page_id"), "page_id", "left_anti")
+    return table.stage(pages.withColumn("load_run", F.lit(load_run)), due.files)
+
+
+@releasing_scratch
 def load_xml_documents(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the rows of the XML documents below `<feed>/`, whatever their row tags and encodings, as `xml_rows`.
 
@@ -129,8 +155,12 @@ def load_xml_documents(spark: SparkSession, input_dir: str, output_dir: str) ->
     return output.publish("xml_rows", with_cells(numbered).select("feed", row_no, "row_tag", "cells"))
 
 
+def _page_table(spark: SparkSession, output_dir: str) -> RawTable:
+    return RawTable(spark, table_path(output_dir, "api_pages"), PARTITION_COLUMNS["api_pages"])
+
+
 def _read_landed(
-    spark: SparkSession, input_dir: str, name: str, headers: Mapping[str, str] | None, files: DataFrame
+    spark: SparkSession, input_dir: str, name: str, headers: Mapping[str, str] | None, files: Files
 ) -> DataFrame:
     if name in FOLDER_READERS:
         return FOLDER_READERS[name](spark, f"{input_dir}/{name}", files)

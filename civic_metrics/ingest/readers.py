@@ -15,7 +15,7 @@ from civic_metrics.plans.catalogue.software import DELIVERED_ENTRY
 from civic_metrics.plans.migration.locations import CACHE, CACHE_SCHEMA, GAZETTEER
 from civic_metrics.sources.delimited import read_delimited
 from civic_metrics.sources.json_pages import Endpoint, parse_pages
-from civic_metrics.sources.text_files import read_documents
+from civic_metrics.sources.text_files import Files, chosen_files, read_documents
 from civic_metrics.sources.xml_rows import read_xml_rows
 from civic_metrics.sources.yaml_documents import read_yaml_lists
 from civic_metrics.storage import list_names
@@ -40,29 +40,29 @@ SUBSCRIBER_PAGE = Endpoint(
 )
 
 
-def registry_lines(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def registry_lines(spark: SparkSession, folder: str, only: Files | None = None) -> DataFrame:
     """The entries of tab-separated registry files, whatever their columns, as lines with the raw table's fields."""
-    entries = read_registry_files(spark, folder, only)
+    entries = read_registry_files(spark, folder, only).fillna("")
     return entries.select("seq", F.concat_ws("\t", *entries.columns[1:]).alias("raw_line"))
 
 
-def onboarding_files(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def onboarding_files(spark: SparkSession, folder: str, only: Files | None = None) -> DataFrame:
     """YAML files of registrations, whole."""
     return read_documents(spark, folder, only=only).withColumnsRenamed({"seq": "file_id", "text": "body"})
 
 
-def api_pages(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def api_pages(spark: SparkSession, folder: str, only: Files | None = None) -> DataFrame:
     """Responses below `<endpoint>/` or `<endpoint>/<parent>/`, as they came."""
     pages = read_documents(spark, folder, only=only).withColumnsRenamed({"seq": "page_id", "text": "body"})
     return pages.withColumns({"endpoint": F.get("subfolders", 0), "parent": F.get("subfolders", 1)})
 
 
-def migration_feeds(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def migration_feeds(spark: SparkSession, folder: str, only: Files | None = None) -> DataFrame:
     """The rows of XML documents below `<feed>/`."""
     return read_xml_rows(spark, folder, only).withColumn("feed", F.get("subfolders", 0))
 
 
-def code_activity(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def code_activity(spark: SparkSession, folder: str, only: Files | None = None) -> DataFrame:
     """The records of the code host's responses below `<kind>/` or `<kind>/<repository>/`."""
     kind, record, author = F.get("subfolders", 0), F.col("record"), F.col("record.commit.author")
     return _json_records(spark, folder, CODE_PAGE, only).select(
@@ -78,18 +78,18 @@ def code_activity(spark: SparkSession, folder: str, only: DataFrame | None = Non
     )
 
 
-def subscribers(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def subscribers(spark: SparkSession, folder: str, only: Files | None = None) -> DataFrame:
     """The members in the mailing list's responses."""
     return _json_records(spark, folder, SUBSCRIBER_PAGE, only).select("seq", "record.*", REJECTED)
 
 
-def software_catalogue(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def software_catalogue(spark: SparkSession, folder: str, only: Files | None = None) -> DataFrame:
     """The entries of the catalogue's YAML lists."""
     listed = read_yaml_lists(spark, folder, DELIVERED_ENTRY, only).select("seq", "record.*", REJECTED)
     return listed.withColumnRenamed("vitalityDataChart", "vitality_data_chart")
 
 
-def geo_lookup(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def geo_lookup(spark: SparkSession, folder: str, only: Files | None = None) -> DataFrame:
     """JSON objects from key to `[lat, lon]` below `cache/`, and CSV files, best result first, below `gazetteer/`."""
 
     def cached_points(files: DataFrame) -> DataFrame:
@@ -97,9 +97,12 @@ def geo_lookup(spark: SparkSession, folder: str, only: DataFrame | None = None)
         points = files.select("*", F.explode(saved).alias("lookup_key", "point"))
         return points.withColumns({"lat": F.get("point", 0), "lon": F.get("point", 1)}).drop("text")
 
+    def below(origin: str) -> Files:
+        return [file for file in chosen_files(spark, folder, only) if file.name.startswith(f"{origin}/")]
+
     read = {
-        CACHE: lambda path: read_documents(spark, path, cached_points, only),
-        GAZETTEER: lambda path: read_delimited(spark, path, f"seq BIGINT, {CACHE_SCHEMA}", only=only),
+        CACHE: lambda path: read_documents(spark, path, cached_points, below(CACHE)),
+        GAZETTEER: lambda path: read_delimited(spark, path, f"seq BIGINT, {CACHE_SCHEMA}", only=below(GAZETTEER)),
     }
     origins = [origin for origin in list_names(spark, folder) if origin in read]
     if not origins:
@@ -107,7 +110,7 @@ def geo_lookup(spark: SparkSession, folder: str, only: DataFrame | None = None)
     return union_all(read[origin](f"{folder}/{origin}").withColumn("origin", F.lit(origin)) for origin in origins)
 
 
-def _json_records(spark: SparkSession, folder: str, endpoint: Endpoint, only: DataFrame | None) -> DataFrame:
+def _json_records(spark: SparkSession, folder: str, endpoint: Endpoint, only: Files | None) -> DataFrame:
     def records(documents: DataFrame) -> DataFrame:
         pages = documents.withColumnRenamed("text", "body").withColumn("endpoint", F.lit(endpoint.name))
         unpacked = explode_or_reject(parse_pages(pages, endpoint), endpoint.records, F.struct("body"))

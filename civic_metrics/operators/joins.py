@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 
 def listed_values(spark: SparkSession, name: str, values: Sequence | Column) -> DataFrame:
@@ -15,6 +18,13 @@ def listed_values(spark: SparkSession, name: str, values: Sequence | Column) ->
     return spark.range(1, numPartitions=1).select(F.explode(array).alias(name))
 
 
+def listed_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows that are at hand, such as a listing, as a table whose size the planner knows and that needs no Python."""
+    fields = DataType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The bag union of `frames` by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civic_metrics.functions.text import or_empty
 from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.ordering import value_history
-from civic_metrics.sources.delimited import read_delimited
+from civic_metrics.sources.delimited import Delivery
+from civic_metrics.sources.text_files import Files
 
 # The tab-separated fields of a registry line, after the code.
 FIELDS = ("des_amm", "comune", "provincia", "regione", "tipologia")
@@ -15,37 +17,49 @@ FIELDS = ("des_amm", "comune", "provincia", "regione", "tipologia")
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_registry_files(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def read_registry_files(spark: SparkSession, path: str, only: Files | None = None) -> DataFrame:
     """`seq`, `cod_amm` and the `FIELDS` of tab-separated files, bound by each file's own header.
 
-    Quotes are ordinary characters, nothing is trimmed, and a field that a line lacks is ''. Other columns are ignored,
-    and a file that lacks one of these, apart from `seq`, fails the read.
+    Quotes are ordinary characters, nothing is trimmed, and a field that a short line lacks is null. Other columns are
+    ignored, and a file that lacks one of these fails the read. Without `seq`, file names and lines give the order.
     """
-    schema = ", ".join(["seq BIGINT", *[f"{name} STRING" for name in ("cod_amm", *FIELDS)]])
-    return read_delimited(spark, folder, schema, "\t", quoted=False, only=only).fillna("")
+    delivery = Delivery(spark, path, "\t", quoted=False, only=only)
+
+    def field(name: str) -> Column:
+        delivery.require(name, places := delivery.places(name))
+        return F.when(delivery.by_layout(places) < F.size("cells"), or_empty(delivery.cell(places)))
+
+    numbered = set(delivery.places("seq")) == {-1}
+    position = F.col("seq") if numbered else field("seq").try_cast("long").alias("seq")
+    return delivery.rows(numbered).select(position, *[field(name).alias(name) for name in ("cod_amm", *FIELDS)])
 
 
 def administration_history(entries: DataFrame) -> DataFrame:
     """Per lower-cased code of `read_registry_files`, each `version` of its fields, valid `from_seq` until `to_seq`."""
-    coded = entries.withColumn("cod_amm", F.lower("cod_amm")).where(~F.col("cod_amm").isin("", "cod_amm"))
-    return value_history(coded, ["cod_amm"], FIELDS, "seq")
+    return value_history(_coded(entries.fillna("")), ["cod_amm"], FIELDS, "seq")
 
 
-def administrations(lines: DataFrame) -> DataFrame:
-    """One row per lower-cased code, `cod_amm`, from the latest of its raw lines.
+def latest_administrations(entries: DataFrame) -> DataFrame:
+    """One row per lower-cased code of `read_registry_files`, from its last entry. Earlier ones never fill its gaps."""
+    # One aggregate per field lets Catalyst drop those that a caller does not use before the shuffle.
+    latest = [F.max_by(name, "seq").alias(name) for name in FIELDS]
+    codes = _coded(entries).groupBy("cod_amm")
+    return codes.agg(*latest, F.max("seq").alias("last_seq"), F.count("*").alias("versions"))
 
-    Quotes are ordinary characters, so the lines are split rather than read as CSV. A field that a short line
-    lacks is null, and earlier lines never fill it in.
-    """
+
+def administrations(lines: DataFrame) -> DataFrame:
+    """`latest_administrations` from the raw table. Quotes are ordinary characters, so its lines are simply split."""
     line = F.col("raw_line")
     unmarked = F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
-    split = compute_once(lines, fields=F.split(unmarked, "\t"))
-    coded = split.withColumn("cod_amm", F.lower(F.get("fields", 0))).where(~F.col("cod_amm").isin("", "cod_amm"))
-    # One aggregate per field lets Catalyst drop those that a caller does not use before the shuffle.
-    latest = [F.max_by(F.get("fields", place), "seq").alias(name) for place, name in enumerate(FIELDS, start=1)]
-    return coded.groupBy("cod_amm").agg(*latest, F.max("seq").alias("last_seq"), F.count("*").alias("versions"))
+    fields = [F.get("fields", place).alias(name) for place, name in enumerate(("cod_amm", *FIELDS))]
+    return latest_administrations(compute_once(lines, fields=F.split(unmarked, "\t")).select("seq", *fields))
 
 
 def regions_by_code(lines: DataFrame) -> DataFrame:
     """The `regione` of each administration, '' if its latest line has none."""
     return administrations(lines).select("cod_amm", "regione").fillna("")
+
+
+def _coded(entries: DataFrame) -> DataFrame:
+    """Without empty lines and repeated headers."""
+    return entries.withColumn("cod_amm", F.lower("cod_amm")).where(~F.col("cod_amm").isin("", "cod_amm"))

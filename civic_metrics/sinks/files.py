@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import posixpath
 import re
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civic_metrics.functions.dates import midnight_text
-from civic_metrics.storage import list_names, rename
+from civic_metrics.storage import list_names
+from civic_metrics.swaps import complete_swap, spare_path, swap_in
 
 # The dashboards' CSV format heads the day `timestamp` and writes it as its first instant.
 DAY_HEADER = "timestamp"
 
-# Beside the datasets, this folder keeps their earlier deliveries and any that were not finished.
-OTHER_DELIVERIES = "_versions"
-
 
 def write_delimited(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write UTF-8 text with a header and RFC 4180 quoting, in place of the last delivery. No value changes."""
@@ -48,13 +44,11 @@ def _delivering(spark: SparkSession, path: str, extension: str) -> Iterator[str]
 
     A dataset takes the place of its own earlier delivery, which is kept, and of nothing else.
     """
+    complete_swap(spark, path)
     present = list_names(spark, path)
     own = rf"part-\d+-[0-9a-f-]{{36}}[.-]c\d+\.{extension}|_SUCCESS|\..*\.crc"
     if foreign := [name for name in present if not re.fullmatch(own, name)]:
         raise FileExistsError(f"{path} holds files that are not an earlier delivery, such as {foreign[0]}.")
-    parent, name = posixpath.split(path.rstrip("/"))
-    staged, earlier = (posixpath.join(parent, OTHER_DELIVERIES, f"{name}-{uuid.uuid4().hex}") for _ in range(2))
+    staged = spare_path(path)
     yield staged
-    if name in list_names(spark, parent or "."):
-        rename(spark, path, earlier)
-    rename(spark, staged, path)
+    swap_in(spark, staged, path)

@@ -1,60 +1,182 @@
 """Comma- and tab-separated deliveries with a header line.
 
-Files of any size are read line by line, in as many tasks as they have splits. A quote opens a cell only at the cell's
-start, is doubled inside such a cell, and is an ordinary character elsewhere. Lines that a quoted cell spans are joined
-again afterwards, so the rows never depend on where a file was split.
+A light scan first finds each file's header, and whether a quoted cell spans lines. The rows are then parsed straight
+from the files, in as many tasks as those have splits. Lines are stored and numbered only where their order is asked for
+or needed to join them. The rows never depend on the way taken, nor on where a file was split.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from itertools import chain, count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from civic_metrics.operators.columns import compute_once
-from civic_metrics.operators.joins import lookup
-from civic_metrics.sources.text_files import read_text_pieces
-from civic_metrics.storage import materialize
+from civic_metrics.operators.joins import listed_rows, lookup, union_all
+from civic_metrics.sources.file_order import with_file_order
+from civic_metrics.sources.landed_files import WHOLE_FILE, LandedFile, file_finder, scan_text
+from civic_metrics.sources.quoting import ends_in_quotes, join_quoted_lines, split_cells, split_records
+from civic_metrics.sources.text_files import Files, chosen_files
+from civic_metrics.storage import read_first_line
 
 # The headers of a delivery are gathered on one machine. More kinds than this are taken for files without headers.
 MAX_HEADERS = 1000
 
-# Lines whose quotes one task follows.
-BLOCK_LINES = 2**16
+# Spark gives a file of up to this size to one task anyway, which can then follow its quotes from start to end.
+ONE_TASK_BYTES = 2**22
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
+class _Survey(NamedTuple):
+    """What the first scan found in a file, which scans know by `uri`."""
 
-@dataclass(frozen=True)
-class _Delivery:
-    """`rows` have `seq`, `cells` and `layout`, the place of their file's header among `headers`."""
+    uri: str
+    header: bytes
+    spans_lines: bool
+    repeats_header: bool
 
-    rows: DataFrame
-    headers: list[list[str]]
 
-    @property
-    def names(self) -> list[str]:
-        """Every header name once, whatever its case, in order of appearance."""
-        return list({name.lower(): name for header in self.headers for name in header}.values())
+class Delivery:
+    """The UTF-8 files at `path`, or `only` some of them. `headers` holds the names of each layout that they have.
 
-    def places(self, *names: str) -> list[int]:
-        """Where each header has the first of `names` that it has at all; -1 if it has none."""
-        lowered = [[name.lower() for name in header] for header in self.headers]
-        return [next((own.index(name.lower()) for name in names if name.lower() in own), -1) for own in lowered]
+    If the files are not `quoted`, quotes are ordinary characters.
+    """
 
-    def cell(self, *names: str) -> Column:
-        return F.get("cells", F.get(F.lit(self.places(*names)).cast("array<int>"), "layout"))
+    def __init__(
+        self, spark: SparkSession, path: str, separator: str = ",", quoted: bool = True, only: Files | None = None
+    ) -> None:
+        self.spark, self.path, self.separator, self.quoted = spark, path, separator, quoted
+        self._surveys = self._survey(chosen_files(spark, path, only))
+        if not self._surveys and only is None:
+            raise ValueError(f"The files at {path} must start with a header line.")
+        self._header_texts = list(dict.fromkeys(survey.header for survey in self._surveys.values()))
+        cells = self._evaluate(self._header_texts, self._cells())
+        self.headers = [[name or f"_c{place}" for place, name in enumerate(names)] for names in cells]
+
+    def places(self, *names: str, exact: bool = False) -> list[int]:
+        """Where each header has the first of `names` that it has at all; -1 if it has none.
+
+        Unless `exact`, a name that a header lacks may be there in another case. Two equally good columns are an error.
+        """
+
+        def place(header: list[str]) -> int:
+            for name in names:
+                for fold in (str,) if exact else (str, str.lower):
+                    found = [at for at, own in enumerate(header) if fold(own) == fold(name)]
+                    if len(found) > 1:
+                        raise ValueError(f"{self.path} has several columns that could be {name!r} among {header}.")
+                    if found:
+                        return found[0]
+            return -1
+
+        return list(map(place, self.headers))
+
+    def require(self, name: str, places: Sequence[int]) -> None:
+        """Fail if the column `name` has none of its `places` in some header."""
+        if -1 in places:
+            raise ValueError(f"{self.path} has no column {name!r} among its headers {self.headers[places.index(-1)]}.")
+
+    def other_places(self, claimed: Mapping[str, Sequence[int]]) -> dict[str, list[int]]:
+        """The places of all columns but the `claimed` ones. A name that is taken, in any case, gets a number."""
+        found = {}
+        for layout, header in enumerate(self.headers):
+            taken, used = {name.lower() for name in claimed}, {places[layout] for places in claimed.values()}
+            for place in sorted(set(range(len(header))) - used):
+                spellings = chain([header[place]], (f"{header[place]}_{number}" for number in count(2)))
+                name = next(spelling for spelling in spellings if spelling.lower() not in taken)
+                taken.add(name.lower())
+                found.setdefault(name.lower(), (name, [-1] * len(self.headers)))[1][layout] = place
+        return dict(found.values())
+
+    @staticmethod
+    def by_layout(places: Sequence[int]) -> Column:
+        """The one of `places` that holds for a row of `rows`."""
+        return F.lit(list(places))[F.col("layout")] if len(set(places)) > 1 else F.lit(max(places, default=-1))
+
+    def cell(self, places: Sequence[int]) -> Column:
+        """The text of a column in `rows`; null where it is absent, or empty and not quoted."""
+        return F.get("cells", self.by_layout(places))
+
+    def rows(self, numbered: bool = False) -> DataFrame:
+        """The `cells` and the `layout` of each record and, if `numbered`, its `seq`. An empty line is no record."""
+        direct, whole, stored = [], [], []
+        for file, survey in self._surveys.items():
+            if numbered or file.taken_lines:
+                stored.append(file)
+            elif survey.spans_lines or survey.repeats_header:
+                (whole if file.size <= ONE_TASK_BYTES else stored).append(file)
+            else:
+                direct.append(file)
+        text, place, parts = F.col("text"), F.col("place"), []
+        if whole:
+            parts.append(split_records(scan_text(self.spark, whole, WHOLE_FILE), self.separator).where(place > 1))
+        if stored or numbered:
+            parts.append(self._numbered_records(stored).where(place > F.greatest("taken_lines", F.lit(1))))
+        if direct or not parts:
+            parts.append(scan_text(self.spark, direct).where(~_is_among(self._header_texts)))
+        records = union_all(parts).where(~text.isin("", "\r"))
+        return compute_once(self._with_layout(records), cells=self._cells())
+
+    def _cells(self) -> Column:
+        return split_cells(F.col("text"), self.separator, self.quoted)
+
+    def _is_unfinished(self) -> Column:
+        return ends_in_quotes(F.col("text"), self.separator) if self.quoted else F.lit(False)
+
+    def _evaluate(self, texts: Sequence[bytes], expression: Column) -> list:
+        listed = listed_rows(self.spark, zip(texts), "text BINARY").select(F.col("text").cast("string"))
+        return [row[0] for row in listed.select(expression).collect()]
+
+    def _with_layout(self, records: DataFrame) -> DataFrame:
+        if len(self.headers) < 2:
+            return records.withColumn("layout", F.lit(0))
+        layouts = [(survey.uri, self._header_texts.index(survey.header)) for survey in self._surveys.values()]
+        return lookup(records, listed_rows(self.spark, layouts, "uri STRING, layout INT"), ["uri"])
+
+    def _numbered_records(self, files: Files, spans_lines: bool = False) -> DataFrame:
+        lines = with_file_order(scan_text(self.spark, files), files)
+        spans_lines = spans_lines or any(self._surveys[file].spans_lines for file in files)
+        return join_quoted_lines(lines, self.separator) if spans_lines else lines
+
+    def _survey(self, files: Files) -> dict[LandedFile, _Survey]:
+        """Scan the files for lines like the first one's header, and once more if they turn out to have others too."""
+        if not files:
+            return {}
+        find, lines = file_finder(files), scan_text(self.spark, files)
+        lines = lines.withColumn("read", F.when(F.col("split") == 0, F.monotonically_increasing_id()))
+
+        def scan(headers: Collection[bytes]) -> dict:
+            facts = lines.groupBy("uri").agg(
+                F.min_by(F.xxhash64("text"), "read").alias("kind"),
+                F.bool_or(self._is_unfinished()).alias("spans_lines"),
+                (F.count_if(_is_among(headers)) > 1).alias("repeats_header"),
+            )
+            return {find(row.uri): row for row in facts.collect()}
+
+        facts = scan([read_first_line(self.spark, files[0].uri)])
+        examples = {row.kind: file for file, row in facts.items()}
+        if len(examples) > MAX_HEADERS:
+            raise ValueError(f"The files at {self.path} must start with a header line.")
+        firsts = {kind: read_first_line(self.spark, file.uri) for kind, file in examples.items()}
+        if len(firsts) > 1:
+            facts = scan(firsts.values())
+
+        headers = {file: firsts[facts[file].kind] for file in files if file in facts}
+        goes_on = dict(zip(firsts.values(), self._evaluate(list(firsts.values()), self._is_unfinished())))
+        if unfinished := [file for file, header in headers.items() if goes_on[header]]:
+            joined = self._numbered_records(unfinished, spans_lines=True).where(F.col("place") == 1)
+            headers |= {find(row.uri): row.text.encode() for row in joined.collect()}
+        return {file: _Survey(facts[file].uri, header, *facts[file][2:]) for file, header in headers.items()}
 
 
 def read_text_cells(spark: SparkSession, path: str, separator: str = ",", order: str | None = None) -> DataFrame:
     """Every column of UTF-8 files as text, and after them, if `order` names it, each row's position."""
-    delivery = _read_delivery(spark, path, separator, quoted=True)
-    position = [F.col("seq").alias(order)] if order else []
-    return delivery.rows.select(*[delivery.cell(name).alias(name) for name in delivery.names], *position)
+    delivery = Delivery(spark, path, separator)
+    cells = [delivery.cell(places).alias(name) for name, places in delivery.other_places({}).items()]
+    return delivery.rows(numbered=bool(order)).select(*cells, *([F.col("seq").alias(order)] if order else []))
 
 
 def read_delimited(
@@ -65,131 +187,32 @@ def read_delimited(
     headers: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
     keep_others: bool = False,
-    quoted: bool = True,
-    only: DataFrame | None = None,
+    exact: Collection[str] = (),
+    only: Files | None = None,
 ) -> DataFrame:
-    """Read the columns of `schema` by each file's own header, in any case and order. A cell that does not fit is null.
+    """Read the columns of `schema` by each file's own header, in any order. A cell that does not fit is null.
 
-    `headers` gives the delivered name of columns that may be headed differently. A missing column fails the
-    read, unless it is `optional` or is `seq`, which then follows the order of the lines. Undeclared columns
-    are left out or, with `keep_others`, follow as text. An empty cell is null unless it is quoted, and an empty
-    line is no row. If the files are not `quoted`, quotes are ordinary characters.
+    A header with exactly a column's name wins; failing that, one in another case will do, except for the `exact`
+    columns. `headers` gives the delivered name of columns that may be headed differently. A missing column fails the
+    read, unless it is `optional` or is `seq`, which then follows the order of the lines. Undeclared columns are left
+    out or, with `keep_others`, follow as text.
     """
     fields = DataType.fromDDL(schema) if isinstance(schema, str) else schema
-    delivery = _read_delivery(spark, path, separator, quoted, only)
-    spellings = {name: ((headers or {}).get(name, name), name) for name in fields.names}
+    delivery, headers = Delivery(spark, path, separator, only=only), headers or {}
+    places = {name: delivery.places(headers.get(name, name), name, exact=name in exact) for name in fields.names}
+    numbered = set(places.get("seq", ())) == {-1}
 
     def bind(name: str) -> Column:
-        places = delivery.places(*spellings[name])
-        if name == "seq" and set(places) == {-1}:
+        if name == "seq" and numbered:
             return F.col("seq")
-        if -1 in places and name not in optional:
-            raise ValueError(f"{path} has no column {name!r} among its headers {delivery.headers[places.index(-1)]}.")
-        return delivery.cell(*spellings[name])
+        if name not in optional:
+            delivery.require(name, places[name])
+        return delivery.cell(places[name])
 
     declared = [bind(field.name).try_cast(field.dataType).alias(field.name) for field in fields]
-    claimed = {spelling.lower() for pair in spellings.values() for spelling in pair}
-    others = [delivery.cell(name).alias(name) for name in delivery.names if keep_others and name.lower() not in claimed]
-    return delivery.rows.select(*declared, *others)
-
-
-def _read_delivery(
-    spark: SparkSession, path: str, separator: str, quoted: bool, only: DataFrame | None = None
-) -> _Delivery:
-    def find_headers(records: DataFrame, is_unfinished: Column) -> list:
-        """The distinct headers, and a null one if any record is unfinished."""
-        found = records.where((F.col("place") == 1) | is_unfinished).select(F.when(~is_unfinished, text).alias("text"))
-        return found.distinct().select("text", cells).take(MAX_HEADERS + 1)
-
-    text, cells = F.col("text"), _cells(separator, quoted)
-    records = read_text_pieces(spark, path, "\n", only=only).select("uri", "seq", "place", "places", "text")
-    found = find_headers(records, _ends_in_quotes(text, separator) & F.lit(quoted))
-    if any(header.text is None for header in found):
-        records = _join_quoted_lines(records, separator)
-        found = find_headers(records, F.lit(False))
-    if len(found) > MAX_HEADERS or (not found and only is None):
-        raise ValueError(f"The files at {path} must start with a header line.")
-
-    found.sort()
-    rows = records.where((F.col("place") > 1) & ~text.isin("", "\r")).withColumn("layout", F.lit(0))
-    if len(found) > 1:
-        layout = (F.array_position(F.lit([header.text for header in found]), text) - 1).cast("int").alias("layout")
-        rows = lookup(rows.drop("layout"), records.where(F.col("place") == 1).select("uri", layout), ["uri"])
-    headers = [[name or f"_c{place}" for place, name in enumerate(names)] for _, names in found]
-    return _Delivery(compute_once(rows, cells=cells), headers)
-
-
-def _cells(separator: str, quoted: bool) -> Column:
-    """The cells of the record in `text`."""
-    text, mark = F.col("text"), re.escape(separator)
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    has_quotes = text.contains('"') & F.lit(quoted)
-    cell = F.lit(f'((?:"{_QUOTED_TEXT}")?+[^{mark}]*+){mark}')
-    written = F.when(has_quotes, F.regexp_extract_all(F.concat(record, F.lit(separator)), cell))
-
-    def value(raw: Column) -> Column:
-        inside, after = (F.regexp_extract(raw, f'(?s)^"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
-        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-        return F.when(raw.startswith('"') & F.lit(quoted), unquoted).when(raw != "", raw)
-
-    return F.transform(written.otherwise(F.split(record, mark)), value)
-
-
-def _ends_in_quotes(line: Column, separator: str) -> Column:
-    """Whether a line that starts a record ends inside a quoted cell."""
-    mark = re.escape(separator)
-    whole_cells = f'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{mark}]*+{mark})*+'
-    return line.contains('"') & line.rlike(rf'^{whole_cells}"{_QUOTED_TEXT}\z')
-
-
-def _compose(steps: DataFrame, window: Window) -> DataFrame:
-    """Turn `if_closed` and `if_open`, whether a step ends inside quotes after such a start, into those of all so far.
-
-    A step keeps the state, flips it or sets it. The state is thus the last one set, flipped as often as since then.
-    """
-    closed, opened = F.col("if_closed"), F.col("if_open")
-    counted = steps.withColumn("flipped", F.count_if(closed & ~opened).over(window) % 2 == 1)
-    last_set = F.last(F.when(closed == opened, closed != F.col("flipped")), ignorenulls=True).over(window)
-    starts = {"if_closed": F.lit(False), "if_open": F.lit(True)}
-    ends = {name: F.coalesce(last_set, start) != F.col("flipped") for name, start in starts.items()}
-    return counted.withColumns(ends)
-
-
-def _join_quoted_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Join the lines of each record. Blocks of lines are followed from both possible states, and then chained."""
-    text, is_first = F.col("text"), F.col("place") == 1
-    steps = lines.withColumns(
-        {
-            "block": F.floor(F.col("seq") / BLOCK_LINES),
-            "if_closed": _ends_in_quotes(text, separator),
-            "if_open": _ends_in_quotes(F.when(is_first, text).otherwise(F.concat(F.lit('"'), text)), separator),
-        }
-    )
-    in_block, across_blocks = Window.partitionBy("block").orderBy("seq"), Window.orderBy("block")
-    followed = _compose(steps, in_block)
-    states = ("if_closed", "if_open")
-    blocks = followed.groupBy("block").agg(
-        *[F.max_by(state, "seq").alias(state) for state in states],
-        *[F.max(F.when(~F.col(state), F.col("seq"))).alias(f"last_end_{state}") for state in states],
-    )
-    starts_open = F.lag("if_closed", 1, False).over(across_blocks)
-    chained = _compose(blocks, across_blocks).withColumn("starts_open", starts_open)
-
-    def actual(name: str) -> Column:
-        return F.when(F.col("starts_open"), F.col(f"{name}if_open")).otherwise(F.col(f"{name}if_closed"))
-
-    def latest_before(value: Column, window: Window) -> Column:
-        return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    last_end = latest_before(actual("last_end_"), across_blocks)
-    entries = chained.select("block", "starts_open", last_end.alias("last_end"))
-    unclosed = F.raise_error(F.concat("uri", F.lit(" ends inside a quoted cell.")))
-    end = F.when(~actual(""), F.col("seq")).when(F.col("place") == F.col("places"), unclosed)
-    # A record is known by the line that ends the one before it.
-    ended = followed.join(entries, "block").withColumn("end", end)
-    known = ended.withColumn("record", F.coalesce(latest_before(F.col("end"), in_block), "last_end"))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("seq", "text")))["text"], "\n")
-    records = known.groupBy("uri", "record").agg(
-        F.max("end").alias("seq"), F.min("place").alias("place"), joined.alias("text")
-    )
-    return materialize(records.drop("record"), "delimited-records")
+    others = delivery.other_places(places) if keep_others else {}
+    return delivery.rows(numbered).select(*declared, *[delivery.cell(at).alias(name) for name, at in others.items()])
+
+
+def _is_among(lines: Collection[bytes]) -> Column:
+    return F.col("text").isin([F.lit(line).cast("string") for line in lines])

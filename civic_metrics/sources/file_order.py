@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civic_metrics.operators.joins import listed_rows
+from civic_metrics.sources.landed_files import LandedFile, file_finder
 from civic_metrics.storage import materialize
 
+_SPLIT_SCHEMA = """
+    uri STRING, split BIGINT, seq BIGINT, place BIGINT, places BIGINT, file STRING, modified BIGINT, taken_lines BIGINT
+"""
 
-def with_file_order(rows: DataFrame, file: str = "file", split: str = "split") -> DataFrame:
-    """Number `rows`, which one task has read in order from each `split` of a `file`, by file name and then by place.
 
-    Replaces `split` by `seq`, which counts through all files from 1, `place`, which does so within the file, and
-    `places`, the file's number of rows. The rows are stored once, so that their numbers never change, and are not
-    sorted: only the count of each split passes through the running total.
+def with_file_order(rows: DataFrame, files: Sequence[LandedFile]) -> DataFrame:
+    """Number `rows`, which one task has read in order from each `split` of a `uri`, in the order of `files`.
+
+    Replaces `split` by `seq`, which counts through all files from 1, `place`, which does so within the file, `places`,
+    the file's number of rows, and its name as `file`, `modified` and `taken_lines`. The rows are stored once, so that
+    their numbers never change, and are not sorted: only one count per split is gathered, to add up those before it.
     """
     stored = materialize(rows.withColumn("_read", F.monotonically_increasing_id()), "landed-records")
-    splits = stored.groupBy(file, split).agg(F.min("_read").alias("_first"), F.count("*").alias("rows"))
-
-    def shift(window: Window) -> Column:
-        return F.sum("rows").over(window) - F.col("rows") - F.col("_first") + 1
-
-    in_file = Window.partitionBy(file)
-    shifts = splits.select(
-        file,
-        split,
-        shift(Window.orderBy(file, split)).alias("seq"),
-        shift(in_file.orderBy(split)).alias("place"),
-        F.sum("rows").over(in_file).alias("places"),
-    )
-    numbered = stored.join(materialize(shifts, "landed-splits"), [file, split])
-    return numbered.withColumns({name: F.col(name) + F.col("_read") for name in ("seq", "place")}).drop("_read", split)
+    counts = stored.groupBy("uri", "split").agg(F.min("_read").alias("first"), F.count("*").alias("rows"))
+    find, by_file = file_finder(files), defaultdict(list)
+    for split in sorted(counts.collect()):
+        by_file[find(split.uri)].append(split)
+
+    shifts, seq = [], 1
+    for file in files:
+        place, described = 1, (sum(split.rows for split in by_file[file]), file.name, file.modified, file.taken_lines)
+        for split in by_file[file]:
+            shifts.append((split.uri, split.split, seq - split.first, place - split.first, *described))
+            seq, place = seq + split.rows, place + split.rows
+    numbered = stored.join(listed_rows(rows.sparkSession, shifts, _SPLIT_SCHEMA), ["uri", "split"])
+    numbers = {name: F.col(name) + F.col("_read") for name in ("seq", "place")}
+    return numbered.withColumns(numbers).drop("_read", "split")
 
 
 def explode_in_order(parts: DataFrame, records: str, order: Sequence[str]) -> DataFrame:

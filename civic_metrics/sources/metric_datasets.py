@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civic_metrics.functions import exact_column
+from civic_metrics.operators.joins import listed_rows
 from civic_metrics.sinks.files import DAY_HEADER
 from civic_metrics.sources.delimited import read_delimited, read_text_cells
-from civic_metrics.storage import list_names
+from civic_metrics.storage import scratch_space
+from civic_metrics.swaps import dataset_names
 
 SUFFIX = ".csv"
+DESCRIPTION_SCHEMA = "header STRING, data_rows BIGINT, first_key STRING, last_key STRING"
 
 
 def find_datasets(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of every dataset in `folder` by its lower-cased name. Other files are ignored."""
-    names = [name for name in list_names(spark, folder) if name.endswith(SUFFIX) and name[0] not in "._"]
+    names = [name for name in dataset_names(spark, folder) if name.endswith(SUFFIX) and name[0] not in "._"]
     datasets = {name.removesuffix(SUFFIX).lower(): f"{folder}/{name}" for name in names}
     if len(datasets) < len(names):
         raise ValueError(f"Some datasets in {folder} differ only in the case of their names: {names}")
@@ -30,11 +33,8 @@ def read_metrics_csv(spark: SparkSession, path: str, schema: StructType | str) -
 
 def describe_dataset(spark: SparkSession, path: str) -> DataFrame:
     """One row on a dataset as a reader finds it: `header`, `data_rows`, `first_key` and `last_key`."""
-    cells = read_text_cells(spark, path, order="_position")
-    key, names = exact_column(cells.columns[0]), cells.columns[:-1]
-    return cells.agg(
-        F.lit(",".join(names)).alias("header"),
-        F.count("*").alias("data_rows"),
-        F.min_by(key, "_position").alias("first_key"),
-        F.max_by(key, "_position").alias("last_key"),
-    )
+    with scratch_space(spark):
+        cells = read_text_cells(spark, path, order="_position")
+        key, names = exact_column(cells.columns[0]), cells.columns[:-1]
+        summary = cells.agg(F.count("*"), F.min_by(key, "_position"), F.max_by(key, "_position")).first()
+    return listed_rows(spark, [(",".join(names), *summary)], DESCRIPTION_SCHEMA)

@@ -1,114 +1,116 @@
-"""Folders of landed text files, with what their paths and times say about each.
+"""Folders of landed text files, read in order, with what their paths and times say about each.
 
-Every reader can be limited to `only` some rows of `list_files`.
+Every reader can be limited to `only` some files of `list_files`.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civic_metrics.execution import run_together
 from civic_metrics.functions.dates import to_wall_clock
 from civic_metrics.sources.file_order import with_file_order
-from civic_metrics.storage import uri_path
+from civic_metrics.sources.landed_files import WHOLE_FILE, LandedFile, Separator, list_files, scan_text
+from civic_metrics.storage import read_head
 
 Expand = Callable[[DataFrame], DataFrame]
+Files = Sequence[LandedFile]
 
 BUNDLE_SUFFIX = ".jsonl"
 
 # About how much of a document is parsed at once.
 BLOCK_BYTES = 2**20
 
+# So much of a large file's beginning tells where it can be cut.
+HEAD_BYTES = 2**16
 
-def list_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """`uri`, `size` and `modified`, in microseconds, of the non-empty files at or below `paths`. None is opened."""
-    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_path AS uri", "length AS size", "unix_micros(modificationTime) AS modified")
 
+def chosen_files(spark: SparkSession, path: str, only: Files | None) -> Files:
+    """The files to read: `only` those given, or else all at or below `path`."""
+    return list_files(spark, path) if only is None else only
 
-def scan_text(
-    spark: SparkSession,
-    path: str | list[str],
-    separator: str | None = None,
-    whole_files: bool = False,
-    only: DataFrame | None = None,
-) -> DataFrame:
-    """The lines, the pieces between `separator`s or the whole of files as `text`, with `uri`, `modified` and `split`.
 
-    Files older than all of `only` are not opened, but some others may be read.
-    """
-    scan = spark.read.text(path, wholetext=whole_files, lineSep=separator, recursiveFileLookup=True)
-    modified = F.col("_metadata.file_modification_time")
-    if only is not None:
-        scan = scan.where(modified >= F.timestamp_micros(F.lit(only.agg(F.min("modified")).first()[0]).cast("long")))
-    place = [F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_block_start").alias("split")]
-    return scan.select(*place, F.unix_micros(modified).alias("modified"), F.col("value").alias("text"))
-
-
-def read_text_pieces(
-    spark: SparkSession,
-    folder: str,
-    separator: str | None = None,
-    whole_files: bool = False,
-    expand: Expand | None = None,
-    only: DataFrame | None = None,
-) -> DataFrame:
-    """The `text` of `scan_text`, numbered by `with_file_order`.
+def without_carriage_return(line: Column) -> Column:
+    """A line without the first half of a CRLF at its end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
-    Each piece comes with its `uri`, its `file` below `folder`, the `subfolders` that lead there, and the file's time as
-    `fetched_at`. `expand` turns pieces into records before they are numbered, keeping their order and those columns.
-    """
-    root = f"{uri_path(spark, folder)}/"
-    below_folder = F.substr("uri", F.instr("uri", root) + len(root))
-    # Spark gives paths as URIs, in which a plus sign stands for itself.
-    file = F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B")))
+
+def number_pieces(pieces: DataFrame, files: Files) -> DataFrame:
+    """`with_file_order`, with the `subfolders` that lead to each piece's file, and that file's time as `fetched_at`."""
     described = {
-        "file": file,
-        "subfolders": F.regexp_extract_all(file, F.lit(rf"([^/]++)(?<!{re.escape(BUNDLE_SUFFIX)})/")),
+        "subfolders": F.regexp_extract_all("file", F.lit(rf"([^/]++)(?<!{re.escape(BUNDLE_SUFFIX)})/")),
         "fetched_at": to_wall_clock(F.timestamp_micros("modified")),
     }
-    pieces = scan_text(spark, folder, separator, whole_files, only)
-    numbered = with_file_order(expand(pieces) if expand else pieces, "uri")
-    wanted = numbered if only is None else numbered.join(only, "uri", "left_semi")
-    return wanted.withColumns(described).drop("modified")
+    return with_file_order(pieces, files).withColumns(described).drop("modified")
+
+
+def new_lines(spark: SparkSession, files: Files) -> DataFrame:
+    """`scan_text` without the lines that are taken already. Only files that have any are numbered to tell."""
+    grown = [file for file in files if file.taken_lines]
+    lines = scan_text(spark, [file for file in files if not file.taken_lines])
+    if not grown:
+        return lines
+    added = with_file_order(scan_text(spark, grown), grown).where(F.col("place") > F.col("taken_lines"))
+    in_order = added.repartitionByRange("seq").sortWithinPartitions("seq").withColumn("split", F.spark_partition_id())
+    return lines.unionByName(in_order.select(lines.columns))
 
 
 def read_documents(
-    spark: SparkSession, folder: str, expand: Expand | None = None, only: DataFrame | None = None
+    spark: SparkSession, folder: str, expand: Expand | None = None, only: Files | None = None
 ) -> DataFrame:
-    """`read_text_pieces` with one document per file or, in a `.jsonl` file or folder, one per line."""
-    is_bundle = F.substring_index("uri", "/", -2).contains(BUNDLE_SUFFIX)
-    kinds = [row[0] for row in list_files(spark, folder).select(is_bundle).distinct().collect()]
-    if len(kinds) > 1:
-        raise ValueError(f"{folder} mixes {BUNDLE_SUFFIX} bundles with single documents.")
-    return read_text_pieces(spark, folder, whole_files=not any(kinds), expand=expand, only=only)
+    """The numbered `text` of one document per file or, in a `.jsonl` file or folder, of one per line.
 
+    `expand` turns documents into records before they are numbered, keeping their order and their other columns.
+    """
+    files = chosen_files(spark, folder, only)
+    bundles = {file: None for file in files if BUNDLE_SUFFIX in "/".join(file.uri.split("/")[-2:])}
+    lines = new_lines(spark, list(bundles)).withColumn("text", without_carriage_return(F.col("text")))
+    documents = lines.unionByName(scan_text(spark, [file for file in files if file not in bundles], WHOLE_FILE))
+    return number_pieces(expand(documents) if expand else documents, files)
 
-def read_blocks(spark: SparkSession, folder: str, separator: str, only: DataFrame | None = None) -> DataFrame:
-    """`read_text_pieces` with binary blocks of up to about `BLOCK_BYTES` as `data`, cut only before a `separator`."""
-    size = BLOCK_BYTES
+
+def heads_of_large_files(spark: SparkSession, files: Files, blocks: int = 1) -> dict[LandedFile, bytes]:
+    """The beginning of each file that is larger than so many `blocks`."""
+    large = [file for file in files if file.size > blocks * BLOCK_BYTES]
+    return run_together(spark, {file: partial(read_head, spark, file.uri, HEAD_BYTES) for file in large})
+
+
+def scan_blocks(spark: SparkSession, files: Files, separator: Separator) -> DataFrame:
+    """`files` as blocks of about `BLOCK_BYTES`, cut only before a `separator`: `uri`, `split` and binary `data`.
+
+    A block that `is_last` ends its file. The converse holds unless the file's last split has no separator.
+    """
+    pieces = scan_text(spark, files, separator).withColumn("text", F.col("text").cast("binary"))
+    if separator is WHOLE_FILE or not files:
+        return pieces.selectExpr("uri", "split", "text AS data", "ends_file AS is_last")
+    size, mark = BLOCK_BYTES, separator.encode()
 
     # Nested functions travel to the executors by value, so those need no copy of this package.
-    def join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict | None, bytes]]:
         for batch in batches:
-            data = batch["data"]
-            windows = np.cumsum(pc.binary_length(data).to_numpy(), dtype=np.int64) // size
+            windows = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
             keys = np.stack([batch["uri"].dictionary_encode().indices, batch["split"], windows])
             starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
-            blocks = pa.ListArray.from_arrays(pa.array([*starts, len(batch)], pa.int32()), data)
-            joined = pc.binary_join(blocks, pa.scalar(separator.encode(), data.type))
-            yield batch.drop_columns("data").take(starts).append_column("data", joined)
-
-    def as_blocks(pieces: DataFrame) -> DataFrame:
-        raw = pieces.withColumn("data", F.col("text").cast("binary")).drop("text")
-        return raw.mapInArrow(join_pieces, raw.schema)
-
-    blocks = read_text_pieces(spark, folder, separator, expand=as_blocks, only=only)
-    restored = F.concat(F.when(F.col("place") > 1, F.lit(separator.encode())).otherwise(F.lit(b"")), "data")
-    return blocks.withColumn("data", restored)
+            lists = pa.ListArray.from_arrays(pa.array([*starts, len(batch)], pa.int32()), batch["text"])
+            blocks = pc.binary_join(lists, pa.scalar(mark, batch["text"].type))
+            yield from zip(batch.drop_columns("text").take(starts).to_pylist(), blocks.to_pylist())
+        yield None, b""
+
+    def as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, data = None, b""
+        for next_split, next_data in joined(batches):
+            if split:
+                block = {"data": [data], "is_last": [split["ends_file"] and split != next_split]}
+                yield pa.record_batch({"uri": [split["uri"]], "split": [split["split"]], **block})
+            opens_file = next_split and next_split != split and not next_split["split"]
+            split, data = next_split, next_data if opens_file else mark + next_data
+
+    return pieces.mapInArrow(as_blocks, "uri STRING, split BIGINT, data BINARY, is_last BOOLEAN")

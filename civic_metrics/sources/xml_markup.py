@@ -2,76 +2,94 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 import sys
-from collections.abc import Iterable
 from xml.etree import ElementTree
 
 from pyspark import cloudpickle
 
+from civic_metrics.sources.stretches import CONTENT, LOST, block_scan
+
 # This code travels with the task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A block starts at a "<", which is markup in content, and text inside a comment, CDATA or a processing instruction.
-CONTENT, LOST = 0, -1
-OPENERS, CLOSERS = (None, b"<!--", b"<![CDATA[", b"<?"), (b"", b"-->", b"]]>", b"?>")
+OPENERS, CLOSERS = (None, "<!--", "<![CDATA[", "<?"), ("", "-->", "]]>", "?>")
+
+# Encodings in which even ASCII characters take several bytes, and which a document's first bytes therefore give away.
+WIDE_ENCODINGS = ("utf-32-le", "utf-32-be", "utf-16-le", "utf-16-be")
 
-_ATTRIBUTES = rb"""[^<>"'\[]*(?:(?:"[^"]*"|'[^']*')[^<>"'\[]*)*"""
+_DECLARED = re.compile(rb"""<\?xml\s[^>]*?\bencoding\s*=\s*["']([A-Za-z][\w.-]*)""")
+_ATTRIBUTES = r"""[^<>"'\[]*(?:(?:"[^"]*"|'[^']*')[^<>"'\[]*)*"""
 _MARKUP = re.compile(
-    rb"<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>|<![A-Z]" + _ATTRIBUTES + rb"[>\[]"
-    rb"|(?P<end></[^<>]*>)|(?P<start><[^!?/<]" + _ATTRIBUTES + rb">)|(?P<unfinished><!--|<!\[CDATA\[|<\?|<)",
+    r"<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>|<![A-Z]" + _ATTRIBUTES + r"[>\[]"
+    r"|(?P<end></[^<>]*>)|(?P<start><[^!?/<]" + _ATTRIBUTES + r">)|(?P<unfinished><!--|<!\[CDATA\[|<\?|<)",
     re.DOTALL,
 )
-_LAST_NAME = re.compile(rb"<([^\s<>/]+)[^<]*\Z")
+_LAST_NAME = re.compile(r"<([^\s<>/]+)[^<]*\Z")
+
+
+def detect_encoding(head: bytes) -> str:
+    """The encoding that a document's first bytes show or declare."""
+    for name in WIDE_ENCODINGS:
+        if head.startswith(("\N{BYTE ORDER MARK}".encode(name), "<".encode(name))):
+            return name
+    declared = _DECLARED.match(head.removeprefix(codecs.BOM_UTF8))
+    return declared[1].decode() if declared else "utf-8"
 
 
-def scan_block(data: bytes, state: int) -> dict:
-    """Follow the markup of a block that is entered in `state`.
+def tag_opener(encoding: str) -> str:
+    """The bytes of "<" in `encoding`, each as a character."""
+    return "<".encode(encoding).decode("ascii") if encoding in WIDE_ENCODINGS else "<"
 
-    Gives the `state` and the change of `depth` at its end, and for each depth, relative to its start, from 1 downwards,
-    the first of the `offsets` at which a tag leaves the document at that depth.
+
+def scan_block(data: bytes, encoding: str = "utf-8") -> list[dict]:
+    """Decode a block and follow its markup from every state. The offsets count bytes of `data`.
+
+    Decoding comes first since a byte such as "]" can be half of a character in Shift_JIS. A block that does not end
+    between two characters leaves its document uncut from there on.
     """
-    depth, offsets, resumed = 0, {}, data.find(CLOSERS[state])
-    if b"\0" in data:
-        # Only encodings that extend ASCII can be followed byte by byte.
-        state = LOST
-    elif resumed >= 0:
-        matches, state = _MARKUP.finditer(data, resumed + len(CLOSERS[state])), CONTENT
+    try:
+        decoder = codecs.getincrementaldecoder(encoding)()
+        at_rest, text = decoder.getstate(), decoder.decode(data)
+        if decoder.getstate() == at_rest and len(text.encode(encoding)) == len(data):
+            return [_follow(text, state, encoding) for state in range(len(CLOSERS))]
+    except (LookupError, ValueError):
+        pass
+    return [block_scan(LOST)] * len(CLOSERS)
+
+
+def _follow(text: str, state: int, encoding: str) -> dict:
+    depth, ends, resumed = 0, {}, text.find(CLOSERS[state])
+    if resumed >= 0:
+        matches, state = _MARKUP.finditer(text, resumed + len(CLOSERS[state])), CONTENT
         for match in matches:
             if match.lastgroup == "unfinished":
                 state = OPENERS.index(match[0]) if match[0] in OPENERS else LOST
                 break
             if match.lastgroup:
-                depth += -1 if match.lastgroup == "end" else not match[0].endswith(b"/>")
-                offsets.setdefault(depth, match.end())
-    levels = range(1, min(offsets, default=1) - 1, -1)
-    return {"state": state, "depth": depth, "offsets": [offsets.get(level) for level in levels]}
-
-
-def cut_points(blocks: Iterable[list[dict]]) -> list[int | None]:
-    """From the scans of a document's blocks in every state: an offset in each that lies directly within the root.
-
-    The first is the end of the root's start tag. A block without such a place gives None, as does every block once the
-    markup cannot be followed.
-    """
-    cuts, state, depth = [], CONTENT, 0
-    for scans in blocks:
-        scan = scans[state] if state != LOST else {"state": LOST, "depth": 0, "offsets": []}
-        cuts.append(scan["offsets"][depth] if 0 <= depth < len(scan["offsets"]) else None)
-        state, depth = scan["state"], depth + scan["depth"]
-    return cuts
+                depth += -1 if match.lastgroup == "end" else not match[0].endswith("/>")
+                ends.setdefault(depth, match.end())
+    offsets = {level: len(text[:end].encode(encoding)) for level, end in ends.items() if level <= 1}
+    return block_scan(state, depth, offsets)
 
 
 def parse_rows(head: bytes, stretch: bytes, is_last: bool) -> dict:
     """The `rows` in a `stretch` between two cuts, or the `error` in it. `head` is the document up to the first cut."""
-    root = _LAST_NAME.search(head)
-    closing = b"</%s>" % root[1] if root and not is_last else b""
     try:
-        rows = list(ElementTree.fromstring(head + stretch + closing))
+        encoding = detect_encoding(head or stretch)
+        opening = head.decode(encoding)
+        root = _LAST_NAME.search(opening)
+        closing = f"</{root[1]}>" if root and not is_last else ""
+        # Given text, the parser ignores the declared encoding, and so needs to know none.
+        rows = list(ElementTree.fromstring(opening + stretch.decode(encoding) + closing))
         for row in rows:
             row.tail = None
         # A carriage return survives parsing only as a character reference.
         texts = [ElementTree.tostring(row, "unicode").replace("\r", "&#13;") for row in rows]
+    except UnicodeDecodeError as error:
+        return {"rows": [], "error": f"not valid {error.encoding}"}
     except (ElementTree.ParseError, LookupError, ValueError, RecursionError) as error:
         # Lines and columns would count from the stretch, not from the document.
         return {"rows": [], "error": str(error).partition(": line")[0]}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -12,82 +13,71 @@ from pyspark.sql.types import DataType, MapType, StringType
 
 from civic_metrics.functions.text import or_empty
 from civic_metrics.operators.columns import compute_once
-from civic_metrics.operators.joins import union_all
+from civic_metrics.operators.joins import listed_rows, union_all
 from civic_metrics.operators.rejects import REJECTED
 from civic_metrics.sources.file_order import explode_in_order
-from civic_metrics.sources.text_files import read_blocks
-from civic_metrics.sources.xml_markup import CLOSERS, cut_points, parse_rows, scan_block
-from civic_metrics.storage import intermediate_tables, materialize
+from civic_metrics.sources.landed_files import WHOLE_FILE, LandedFile
+from civic_metrics.sources.stretches import cut_between_items
+from civic_metrics.sources.text_files import Files, chosen_files, heads_of_large_files, number_pieces, scan_blocks
+from civic_metrics.sources.xml_markup import detect_encoding, parse_rows, scan_block, tag_opener
+from civic_metrics.storage import materialize, scratch_space
+
+# Cutting a document of up to this many blocks would take longer than parsing it.
+UNCUT_BLOCKS = 4
 
-_SCANS = "ARRAY<STRUCT<state: INT, depth: BIGINT, offsets: ARRAY<INT>>>"
 _PARSED = "STRUCT<rows: ARRAY<STRUCT<row_tag: STRING, row_xml: STRING>>, error: STRING>"
+_DESCRIBED = ["file", "subfolders", "fetched_at"]
 
 
-def read_xml_rows(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+def read_xml_rows(spark: SparkSession, folder: str, only: Files | None = None) -> DataFrame:
     """The children of the roots of XML documents, whatever their tags and declared encodings.
 
     Each has its `row_tag`, its text as `row_xml`, and `file`, `subfolders`, `fetched_at` and a gapless `seq` as in
-    `read_text_pieces`. A document that is not well-formed gives one `rejected` row, with the error, and nothing else.
-
-    Documents are cut between rows, and each stretch is parsed after its document's own declarations and root tag, so
-    a large one is read by many tasks, with the result of reading it whole. Only UTF-16 documents are not cut.
+    `number_pieces`. A document that is not well-formed gives one `rejected` row, with the error, and nothing else.
     """
-    parsed_type = to_arrow_type(DataType.fromDDL(_PARSED))
-
-    @F.arrow_udf(_PARSED)
-    def parse_xml_rows(heads: pa.Array, stretches: pa.Array, ends: pa.Array) -> pa.Array:
-        return pa.array(list(map(parse_rows, heads.to_pylist(), stretches.to_pylist(), ends.to_pylist())), parsed_type)
-
-    described = ["file", "subfolders", "fetched_at"]
-    with intermediate_tables(spark, "xml-stretches") as save:
-        blocks = read_blocks(spark, folder, "<", only)
-        stretches = save(_stretches(blocks.join(save(_cuts(blocks)), "seq", "left"), described))
-        is_head = F.col("stretch") == 0
-        heads = stretches.where(is_head & ~F.col("is_last")).select("file", F.col("data").alias("head"))
-        bodies = stretches.where(~is_head | F.col("is_last")).join(heads, "file", "left")
-        result = parse_xml_rows(F.coalesce("head", F.lit(b"")), "data", "is_last")
-        parsed = materialize(bodies.select(*described, "stretch", result.alias("parsed")), "xml-rows")
-
+    parsed = parse_in_stretches(spark, chosen_files(spark, folder, only))
     error = F.min_by("parsed.error", "stretch").alias("error")
     failed = parsed.where(F.col("parsed.error").isNotNull()).groupBy("file").agg(error)
     rows = explode_in_order(parsed.join(failed, "file", "left_anti"), "parsed.rows", ["file", "stretch"])
-    return union_all([rows.select(*described, "seq", "record.*"), failed.select(F.struct("*").alias(REJECTED))])
+    return union_all([rows.select(*_DESCRIBED, "seq", "record.*"), failed.select(F.struct("*").alias(REJECTED))])
 
 
-def _cuts(blocks: DataFrame) -> DataFrame:
-    """For the blocks of documents that have several: `seq`, its `cut`, if any, and the `stretch` that it starts in."""
-    scans_type = to_arrow_type(DataType.fromDDL(_SCANS))
+def parse_in_stretches(spark: SparkSession, files: Files) -> DataFrame:
+    """What was `parsed` from each `stretch` of each `file`, stored.
 
-    @F.arrow_udf(_SCANS)
-    def scan_xml_blocks(data: pa.Array) -> pa.Array:
-        states = range(len(CLOSERS))
-        return pa.array([[scan_block(block, state) for state in states] for block in data.to_pylist()], scans_type)
+    A large document is cut between rows, and each stretch is parsed after the document's own declarations and root tag,
+    so it is read by many tasks, with the result of reading it whole.
+    """
+    heads = heads_of_large_files(spark, files, UNCUT_BLOCKS)
+    small = [file for file in files if file not in heads]
+    whole = scan_blocks(spark, small, WHOLE_FILE).select("uri", "split", _parsed(F.lit(b"")))
+    parsed = number_pieces(whole, small).select(*_DESCRIBED, F.col("place").alias("stretch"), "parsed")
+    encodings = {file: detect_encoding(head) for file, head in heads.items()}
+    return parsed.unionByName(_parse_large(spark, encodings)) if encodings else parsed
 
-    # A document's group holds a few numbers per block, none of its text.
-    def follow(document: pa.Table) -> pa.Table:
-        document = document.sort_by("seq")
-        cuts = pa.array(cut_points(document["scans"].to_pylist()), pa.int32())
-        is_cut = cuts.is_valid().to_numpy(zero_copy_only=False)
-        return pa.table({"seq": document["seq"], "cut": cuts, "stretch": is_cut.cumsum() - is_cut})
 
-    scanned = blocks.where(F.col("places") > 1).select("uri", "seq", scan_xml_blocks("data").alias("scans"))
-    return scanned.groupBy("uri").applyInArrow(follow, "seq BIGINT, cut INT, stretch BIGINT")
+def _parsed(head: Column) -> Column:
+    parsed_type = to_arrow_type(DataType.fromDDL(_PARSED))
 
+    @F.arrow_udf(_PARSED)
+    def parse_xml_rows(heads: pa.Array, stretches: pa.Array, ends: pa.Array) -> pa.Array:
+        return pa.array(list(map(parse_rows, heads.to_pylist(), stretches.to_pylist(), ends.to_pylist())), parsed_type)
+
+    return parse_xml_rows(head, "data", "is_last").alias("parsed")
 
-def _stretches(blocks: DataFrame, described: list[str]) -> DataFrame:
-    """The `data` of each `stretch` between two cuts of a document, and whether it `is_last`."""
-    stretch, cut, is_last = F.coalesce("stretch", F.lit(0)), F.col("cut"), F.col("place") == F.col("places")
 
-    def part(number: Column, data: Column, ends: Column) -> Column:
-        return F.struct(number.alias("stretch"), data.alias("data"), ends.alias("is_last"))
+def _parse_large(spark: SparkSession, encodings: Mapping[LandedFile, str]) -> DataFrame:
+    def scan(opener: str) -> DataFrame:
+        return scan_blocks(spark, [file for file, name in encodings.items() if tag_opener(name) == opener], opener)
 
-    before, after = F.substring("data", 1, cut), F.substr("data", cut + 1)
-    halves = F.array(part(stretch, before, F.lit(False)), part(stretch + 1, after, is_last))
-    parts = F.when(cut.isNull(), F.array(part(stretch, F.col("data"), is_last))).otherwise(halves)
-    # As strings, the bytes can be joined in one step; nothing checks that they are UTF-8.
-    in_order = F.sort_array(F.collect_list(F.struct("seq", F.col("data").cast("string").alias("data"))))["data"]
-    grouped = blocks.select(*described, "seq", F.inline(parts)).groupBy(*described, "stretch")
-    return grouped.agg(F.array_join(in_order, "").cast("binary").alias("data"), F.bool_or("is_last").alias("is_last"))
+    named = listed_rows(spark, [(file.name, name) for file, name in encodings.items()], "file STRING, encoding STRING")
+    with scratch_space(spark) as keep:
+        blocks = number_pieces(union_all(map(scan, set(map(tag_opener, encodings.values())))), list(encodings))
+        stretches = cut_between_items(blocks.join(named, "file"), scan_block, _DESCRIBED, "encoding")
+        stretches, is_head = materialize(stretches, "xml-stretches"), F.col("stretch") == 0
+        heads = stretches.where(is_head & ~F.col("is_last")).select("file", F.col("data").alias("head"))
+        bodies = stretches.where(~is_head | F.col("is_last")).join(heads, "file", "left")
+        return keep(bodies.select(*_DESCRIBED, "stretch", _parsed(F.coalesce("head", F.lit(b"")))), "xml-rows")
 
 
 def with_cells(rows: DataFrame, xml: str = "row_xml") -> DataFrame:

@@ -1,13 +1,18 @@
-"""YAML documents that hold a list of records."""
+"""YAML documents that hold a list of records. Spark has no YAML reader; they go through libyaml, in Arrow batches.
+
+A large list is parsed in parts, by many tasks. A block-style one is cut before the dashes at its own indentation, and a
+flow-style one before the commas of its outermost brackets. The parser confirms each cut, parts around a false one are
+joined, and anchors are handed on to the parts that use them, so the result is that of reading the file whole.
+"""
 
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Mapping
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -15,76 +20,74 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.joins import union_all
 from civic_metrics.operators.rejects import REJECTED
-from civic_metrics.sources.file_order import explode_in_order
-from civic_metrics.sources.text_files import read_blocks
-from civic_metrics.storage import materialize
-
-try:
-    import yaml
-except ImportError:
-    yaml = None
+from civic_metrics.sources import yaml_markup
+from civic_metrics.sources.file_order import explode_in_order, with_file_order
+from civic_metrics.sources.landed_files import WHOLE_FILE, LandedFile, Separator
+from civic_metrics.sources.stretches import cut_between_items
+from civic_metrics.sources.text_files import Files, chosen_files, heads_of_large_files, scan_blocks
+from civic_metrics.sources.yaml_markup import FLOW_SEPARATOR, PARSED, UNFINISHED, WAITING
+from civic_metrics.storage import materialize, scratch_space
 
-# Unquoted scalars that YAML reads as null.
-NULL_SCALARS = frozenset({"", "~", "null", "Null", "NULL"})
+Separators = Mapping[LandedFile, Separator]
 
-# YAML's spellings of the special doubles, in lower case, and Spark's.
-SPECIAL_DOUBLES = {".nan": "NaN", ".inf": "Infinity", "+.inf": "Infinity", "-.inf": "-Infinity"}
+_PART = ["file", "place"]
+_TEXT = ["data", "separator", "is_last"]
+_ANCHORS = "MAP<STRING, BINARY>"
 
 
 def with_records(documents: DataFrame, schema: str, root: str | None = None, text: str = "body") -> DataFrame:
     """Add `records`: each document's top-level list, or its list under the key `root`, typed by `schema`.
 
     It is null for a missing or malformed document and for one without that list. Scalars are read as
-    written and cast by Spark, so `007`, `no` and `2020-01-01` stay text in a text field. Spark has no
-    YAML reader; the documents go through libyaml, in Arrow batches.
+    written and cast by Spark, so `007`, `no` and `2020-01-01` stay text in a text field.
     """
-    if yaml is None:
-        raise ImportError("Reading YAML needs the PyYAML package.")
     list_type = ArrayType(DataType.fromDDL(schema))
-    raw_type = _with_text_leaves(list_type)
-    arrow_type, read_list = to_arrow_type(raw_type), _list_reader(list_type, root)
-
-    @F.arrow_udf(raw_type)
-    def parse_yaml_records(texts: pa.Array) -> pa.Array:
-        # Collections that a document's many short-lived nodes set off would double the time, and free nothing.
-        gc.disable()
-        try:
-            return pa.array([read_list(document) for document in texts.to_pylist()], arrow_type)
-        finally:
-            gc.enable()
+    parse = _parser(partial(yaml_markup.parse_list, list_type=list_type, root=root), _with_text_leaves(list_type))
+    return compute_once(documents, records=parse(F.try_validate_utf8(text)).try_cast(list_type))
 
-    return compute_once(documents, records=parse_yaml_records(F.try_validate_utf8(text)).try_cast(list_type))
 
-
-def read_yaml_lists(spark: SparkSession, folder: str, schema: str, only: DataFrame | None = None) -> DataFrame:
+def read_yaml_lists(spark: SparkSession, folder: str, schema: str, only: Files | None = None) -> DataFrame:
     """Each `record` of the YAML lists below `folder`, with a `seq` that follows file names and list order.
 
-    A file without a readable list gives one `rejected` row and nothing else. Files are cut before their top-level
-    items, so a long block-style list is parsed by many tasks. If a block does not stand on its own, say for an alias
-    of an anchor in another, its file is parsed again as a whole.
+    A file without a readable list gives one `rejected` row and nothing else.
     """
-    blocks = read_blocks(spark, folder, "\n- ", only).withColumn("text", F.col("data").cast("string"))
-    # The line break before a cut ends the last value of the block before it.
-    ended = F.when(F.col("place") < F.col("places"), F.concat("text", F.lit("\n"))).otherwise(F.col("text"))
-    parsed = with_records(blocks.select("file", "place", "places", ended.alias("body")), schema).drop("body")
-    parsed = materialize(parsed, "yaml-blocks")
-
-    doubtful = parsed.where(F.col("records").isNull() & (F.col("places") > 1)).select("file")
-    if not doubtful.isEmpty():
-        whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("body")
-        files = blocks.join(doubtful, "file", "left_semi").groupBy("file").agg(F.min("place").alias("place"), whole)
-        again = with_records(files, schema).drop("body")
-        parsed = materialize(union_all([parsed.join(doubtful, "file", "left_anti"), again]), "yaml-blocks")
-
-    unreadable = parsed.where(F.col("records").isNull()).select(F.struct("file").alias(REJECTED))
-    return union_all([explode_in_order(parsed, "records", ["file", "place"]).select("seq", "record"), unreadable])
+    parts = parse_in_parts(spark, chosen_files(spark, folder, only), schema)
+    unreadable = parts.where(F.col("records").isNull()).select("file").distinct()
+    readable = parts if unreadable.isEmpty() else parts.join(unreadable, "file", "left_anti")
+    rows = explode_in_order(readable, "records", _PART).select("seq", "record")
+    return union_all([rows, unreadable.select(F.struct("file").alias(REJECTED))])
 
 
 def read_yaml_records(spark: SparkSession, path: str, schema: str, order: str | None = None) -> DataFrame:
     """The records of `read_yaml_lists`, after their position if `order` names it. An unreadable file fails the read."""
-    complaint = F.raise_error(F.concat(F.lit(f"No readable list of records in {path}: "), F.col(REJECTED)["file"]))
-    checked = read_yaml_lists(spark, path, schema).where(F.when(F.col(REJECTED).isNull(), True).otherwise(complaint))
-    return checked.select(*([F.col("seq").alias(order)] if order else []), "record.*")
+    parts = parse_in_parts(spark, chosen_files(spark, path, None), schema)
+    if unreadable := parts.where(F.col("records").isNull()).select("file").first():
+        raise ValueError(f"No readable list of records in {path}: {unreadable.file}")
+    if order:
+        return explode_in_order(parts, "records", _PART).select(F.col("seq").alias(order), "record.*")
+    return parts.select(F.inline("records"))
+
+
+def parse_in_parts(spark: SparkSession, files: Files, schema: str) -> DataFrame:
+    """The stored `records` of each part of `files`, by `file` and `place`; null for a part that is unreadable.
+
+    Blocks are parsed as they are read. Only files whose blocks do not all stand on their own are read once more.
+    """
+    list_type, heads = ArrayType(DataType.fromDDL(schema)), heads_of_large_files(spark, files)
+    separators = {file: yaml_markup.item_separator(heads[file]) if file in heads else WHOLE_FILE for file in files}
+    simple = {file: separator for file, separator in separators.items() if separator != FLOW_SEPARATOR}
+    parts = with_file_order(_parse(_blocks(spark, simple), list_type, shares=False).drop("data"), files)
+
+    stands_alone = (F.col("status") == PARSED) & (F.col("is_last") == (F.col("place") == F.col("places")))
+    doubtful = parts.where(F.col("separator").isNotNull() & ~stands_alone).select("file").distinct()
+    names = {row.file for row in doubtful.collect()} if heads else set()
+    linked = {file: separator for file, separator in separators.items() if file.name in names or file not in simple}
+    if not linked:
+        return parts.select(*_PART, "records")
+    with scratch_space(spark) as keep:
+        mended = _share_anchors(_join_unfinished(_stored_parts(spark, linked), list_type), list_type)
+        mended = keep(mended.select(*_PART, "records"), "yaml-parts")
+    return mended.unionByName(parts.join(doubtful, "file", "left_anti").select(mended.columns))
 
 
 def _with_text_leaves(data_type: DataType) -> DataType:
@@ -95,56 +98,90 @@ def _with_text_leaves(data_type: DataType) -> DataType:
     return StringType()
 
 
-def _list_reader(list_type: ArrayType, root: str | None) -> Callable[[str | None], list | None]:
-    """A function from a document to its records. It is nested so that it travels to executors by value."""
-
-    def mapping(items: list) -> dict:
-        found = {key: value for key, value in zip(items[::2], items[1::2]) if isinstance(key, str)}
-        merged = found.pop("<<", [])
-        for defaults in merged if isinstance(merged, list) else [merged]:
-            found = defaults | found if isinstance(defaults, dict) else found
-        return found
-
-    def load(document: str) -> Any:
-        """The one document's value, built with a stack of its own: the library's composer overflows the real one."""
-        anchors, open_nodes, items = {}, [], []
-        for event in yaml.parse(document, getattr(yaml, "CBaseLoader", yaml.BaseLoader)):
-            if isinstance(event, yaml.ScalarEvent):
-                anchor, value = event.anchor, event.value if event.style or event.value not in NULL_SCALARS else None
-            elif isinstance(event, yaml.CollectionStartEvent):
-                open_nodes.append((event.anchor, items))
-                anchors[event.anchor], items = None, []
-                continue
-            elif isinstance(event, yaml.CollectionEndEvent):
-                value = mapping(items) if isinstance(event, yaml.MappingEndEvent) else items
-                anchor, items = open_nodes.pop()
-            elif isinstance(event, yaml.AliasEvent):
-                if event.anchor not in anchors:
-                    return None
-                anchor, value = None, anchors[event.anchor]
-            else:
-                continue
-            anchors[anchor] = value
-            items.append(value)
-        return items[0] if len(items) == 1 else None
-
-    def read(value: Any, data_type: DataType) -> Any:
-        if isinstance(data_type, StructType):
-            is_filled = value and isinstance(value, dict)
-            return {f.name: read(value.get(f.name), f.dataType) for f in data_type.fields} if is_filled else None
-        if isinstance(data_type, ArrayType):
-            return [read(item, data_type.elementType) for item in value] if isinstance(value, list) else None
-        if not isinstance(value, str):
-            return None
-        return value if isinstance(data_type, StringType) else SPECIAL_DOUBLES.get(value.lower(), value)
-
-    def read_list(document: str | None) -> list | None:
+def _parser(function: Callable, result_type: DataType) -> Callable[..., Column]:
+    if yaml_markup.yaml is None:
+        raise ImportError("Reading YAML needs the PyYAML package.")
+    arrow_type = to_arrow_type(result_type)
+
+    @F.arrow_udf(result_type)
+    def parse_yaml_records(*columns: pa.Array) -> pa.Array:
+        # Collections that a document's many short-lived nodes set off would double the time, and free nothing.
+        gc.disable()
         try:
-            top = load(document or "")
-        except yaml.YAMLError:
-            return None
-        if root:
-            top = top.get(root) if isinstance(top, dict) else None
-        return read(top, list_type)
-
-    return read_list
+            return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+        finally:
+            gc.enable()
+
+    return parse_yaml_records
+
+
+def _parse(parts: DataFrame, list_type: ArrayType, shares: bool = True) -> DataFrame:
+    """Add what `parse_part` makes of each part, with the help of the anchors in `known`, if there is such a column."""
+    result_type = DataType.fromDDL(f"status STRING, needs ARRAY<STRING>, defined {_ANCHORS}")
+    result_type.add("records", _with_text_leaves(list_type))
+    parse = _parser(partial(yaml_markup.parse_part, list_type=list_type, shares=shares), result_type)
+    known = F.col("known") if "known" in parts.columns else F.lit(None).cast(_ANCHORS)
+    parsed = compute_once(parts, parsed=parse(*_TEXT, known)).select(*parts.drop("known").columns, "parsed.*")
+    return parsed.withColumn("records", F.col("records").try_cast(list_type))
+
+
+def _blocks(spark: SparkSession, separators: Separators) -> DataFrame:
+    def scan(separator: Separator) -> DataFrame:
+        blocks = scan_blocks(spark, [file for file, own in separators.items() if own == separator], separator)
+        return blocks.withColumn("separator", F.lit(separator).cast("string"))
+
+    return union_all(map(scan, dict.fromkeys(separators.values()) or [WHOLE_FILE]))
+
+
+def _stored_parts(spark: SparkSession, separators: Separators) -> DataFrame:
+    """The text of each part. Blocks of flow-style lists are cut anew, between items."""
+    blocks = with_file_order(_blocks(spark, separators), list(separators))
+    is_flow = F.col("separator") == FLOW_SEPARATOR
+    parts = blocks.where(~is_flow).withColumn("is_last", F.col("place") == F.col("places")).select(*_PART, *_TEXT)
+    if FLOW_SEPARATOR not in separators.values():
+        return parts
+    stretches = cut_between_items(blocks.where(is_flow), yaml_markup.scan_flow_block, ["file", "separator"])
+    return parts.unionByName(stretches.withColumnRenamed("stretch", "place"))
+
+
+def _join_unfinished(parts: DataFrame, list_type: ArrayType) -> DataFrame:
+    """Parse the parts, and join each that ends inside an item with the next one, then the next two, four and so on."""
+    parsed, reach = materialize(_parse(parts.repartition(*_PART), list_type), "yaml-parts"), 1
+    is_unfinished, in_file = F.col("status") == UNFINISHED, Window.partitionBy("file").orderBy("place")
+    while not parsed.where(is_unfinished).isEmpty():
+        follows = F.count_if(is_unfinished).over(in_file.rowsBetween(-reach, -1)) > 0
+        marked = parsed.select(*_PART, "status", follows.alias("follows"))
+        marked = marked.withColumn("first", F.max(F.when(~F.col("follows"), F.col("place"))).over(in_file))
+        joining = marked.where(is_unfinished | F.col("follows")).select(*_PART, "first")
+        in_order = F.sort_array(F.collect_list(F.struct("place", F.col("data").cast("string").alias("text"))))["text"]
+        joined = parsed.join(joining, _PART).groupBy("file", "separator", "first").agg(
+            F.array_join(in_order, "").cast("binary").alias("data"), F.bool_or("is_last").alias("is_last")
+        )
+        again = _parse(joined.withColumnRenamed("first", "place"), list_type)
+        parsed = materialize(parsed.join(joining, _PART, "left_anti").unionByName(again), "yaml-parts")
+        reach *= 2
+    return parsed
+
+
+def _share_anchors(parsed: DataFrame, list_type: ArrayType) -> DataFrame:
+    """Parse each waiting part again once the anchors that it needs have their values.
+
+    That takes one pass, and one more for each time that an anchor's value uses an anchor of a still earlier part.
+    """
+    settled, is_waiting = [], F.col("status") == WAITING
+    while not (waiting := parsed.where(is_waiting)).isEmpty():
+        defined = union_all([*settled, parsed]).select(*_PART, F.explode("defined").alias("name", "value"))
+        needed = waiting.select(*_PART, F.explode("needs").alias("name"))
+        mentions = union_all([needed, defined.withColumn("definition", F.struct("name", "value"))])
+        # An alias means the latest anchor of its name before it.
+        before = Window.partitionBy("file", "name").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+        traced = mentions.withColumn("latest", F.last("definition", ignorenulls=True).over(before))
+        supplies = traced.where(F.col("definition").isNull()).groupBy(*_PART).agg(
+            F.map_from_entries(F.collect_list("latest")).alias("known"),
+            F.bool_and(F.col("latest").isNull() | F.col("latest.value").isNotNull()).alias("ready"),
+        )
+        supplies = materialize(supplies.where("ready").drop("ready"), "yaml-anchors")
+        again = _parse(waiting.select(*_PART, *_TEXT).join(supplies, _PART), list_type)
+        settled.append(parsed.where(~is_waiting))
+        parsed = materialize(waiting.join(supplies, _PART, "left_anti").unionByName(again), "yaml-parts")
+    return union_all([*settled, parsed])

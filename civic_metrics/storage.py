@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import codecs
 import os
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from functools import partial, wraps
+from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "CIVIC_METRICS_LOCAL_SCRATCH"
 
+Job = TypeVar("Job", bound=Callable)
+
+# The folder of the innermost `scratch_space`, if any.
+_scratch_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
@@ -19,6 +29,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the files and folders directly in `folder`; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -41,10 +57,51 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def uri_path(spark: SparkSession, path: str) -> str:
-    """`path`, absolute and escaped, as it follows the scheme and host in Spark's file metadata."""
+def walk_files(spark: SparkSession, path: str, is_skipped: Callable[[str], object]) -> Iterator[tuple]:
+    """The name below `path`, the URI, the size and the time of every file there, apart from some names."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getRawPath()
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    folders = [("", location)]
+    while folders:
+        prefix, folder = folders.pop()
+        for status in file_system.listStatus(folder):
+            child = status.getPath()
+            uri = child.toUri().toString()
+            if is_skipped(name := unquote(uri.rpartition("/")[2])):
+                continue
+            if status.isDirectory():
+                folders.append((f"{prefix}{name}/", child))
+            else:
+                yield prefix + name, uri, *_size_and_time(status)
+
+
+def size_and_time(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """A file's size in bytes and its time of modification in microseconds."""
+    file_system, location = _locate(spark, unquote(uri))
+    return _size_and_time(file_system.getFileStatus(location))
+
+
+def _size_and_time(status) -> tuple[int, int]:
+    return status.getLen(), status.getModificationTime() * 1000
+
+
+def read_head(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first `size` bytes of a file, unpacked if its name says that it is compressed."""
+    file_system, location = _locate(spark, unquote(uri))
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    # Without its checksums, the local file system also opens names that hold a colon.
+    stream = (file_system.getRawFileSystem() if uri.startswith("file:") else file_system).open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(size))
+
+
+def read_first_line(spark: SparkSession, uri: str) -> bytes:
+    """A file up to its first line feed, without a byte-order mark."""
+    size = 2**12
+    while b"\n" not in (head := read_head(spark, uri, size)) and len(head) == size:
+        size *= 16
+    return head.removeprefix(codecs.BOM_UTF8).partition(b"\n")[0]
 
 
 def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
@@ -90,20 +147,54 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _store(space: str | None, rows: DataFrame, purpose: str) -> DataFrame:
+    path = f"{space}/{purpose}-{uuid.uuid4().hex}" if space else scratch_folder(rows.sparkSession, purpose)
+    return _write_and_read(rows, path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into the shared folder.
+    """Compute `rows` once into the shared folder, where they stay until the `scratch_space` around the call ends.
 
     The result has no lineage, survives the loss of executors and tells the planner its true size.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+    return _store(_scratch_space.get(), rows, purpose)
 
 
 @contextmanager
-def intermediate_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function like `materialize` whose tables, all in one new folder, last until the block ends."""
+def _own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     folder = scratch_folder(spark, purpose)
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like `materialize` whose tables, all in one new folder, last until the block ends."""
+    with _own_folder(spark, purpose) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Release all that is materialized within the block. Yields a `materialize` for what is to outlast it."""
+    outer = _scratch_space.get()
+    with _own_folder(spark, "scratch") as folder:
+        token = _scratch_space.set(folder)
+        try:
+            yield partial(_store, outer)
+        finally:
+            _scratch_space.reset(token)
+
+
+def releasing_scratch(job: Job) -> Job:
+    """Run a job, whose result must be read from what it has published, in a `scratch_space` of its own."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options):
+        with scratch_space(spark):
+            return job(spark, *arguments, **options)
+
+    return run

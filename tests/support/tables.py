@@ -9,11 +9,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from civic_metrics.sources.tables import SCHEMAS, table_path
+from civic_metrics.storage import shared_folder
 
 
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
@@ -39,6 +40,11 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
+def scratch_names(spark: SparkSession) -> set[str]:
+    """What lies in the session's scratch space."""
+    return {path.name for path in Path(shared_folder(spark)).glob("civic-metrics/*")}
+
+
 def raw_rows(folder: str, name: str) -> list[dict]:
     """The rows of a raw table, read without Spark."""
     return pq.read_table(table_path(folder, name)).to_pylist()

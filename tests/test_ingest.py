@@ -11,12 +11,14 @@ import pytest
 
 from civic_metrics.ingest.deliveries import RawTable
 from civic_metrics.ingest.jobs import ingest_landed_files, load_landed_pages, load_xml_documents
+from civic_metrics.plans.catalogue.registry import administrations
 from civic_metrics.plans.code_hosting.queries import code_hosting_daily_job
 from civic_metrics.sinks.output import OutputFolder
+from civic_metrics.sources import landed_files
 from civic_metrics.sources.tables import read_table
 from civic_metrics.streaming.migration import stream_stages
 from civic_metrics.streaming.queries import stream_daily_activity
-from tests.support.tables import assert_same_rows, write_files
+from tests.support.tables import assert_same_rows, scratch_names, write_files
 
 FETCHED = datetime(2022, 7, 1, 3, 0)
 AUTHOR = {"name": "Èva", "email": "eva@mail.example", "date": "2022-06-30T10:00:00Z"}
@@ -191,6 +193,64 @@ def test_landed_pages_keep_their_values_and_the_run_that_took_them(spark, tmp_pa
     assert load(3, c="[\n") == load(4) == [*first, (99, "e", None, FETCHED, "[\n", 3)]
 
 
+def page_lines(*page_ids: int) -> str:
+    return "".join(json.dumps({"page_id": page_id, "endpoint": "e"}) + "\n" for page_id in page_ids)
+
+
+def test_pages_are_stored_once_whatever_happens_to_their_files(spark, tmp_path, output_dir):
+    def load(run: int, files: dict[str, str]) -> tuple[list[int], set[str]]:
+        landed = write_files(tmp_path / "landed", files)
+        for name in files:
+            os.utime(f"{landed}/{name}", (10**9 - run,) * 2)
+        with mock.patch.object(landed_files, "_scan", wraps=landed_files._scan) as scan:
+            pages = load_landed_pages(spark, landed, output_dir, run).where(f"load_run = {run}").collect()
+        return sorted(page.page_id for page in pages), {file.name for call in scan.mock_calls for file in call.args[1]}
+
+    scratch, first = scratch_names(spark), {"a.json": page_lines(1, 2), "_b.json": page_lines(3), ".c": page_lines(4)}
+    assert load(1, first) == ([1, 2, 3, 4], set(first))
+    assert load(2, {"back-dated": page_lines(5)}) == ([5], {"back-dated"})
+    assert load(3, {"_b.json": page_lines(3, 6, 7), ".c": page_lines(4)}) == ([6, 7], {"_b.json", ".c"})
+    assert load(4, {"a.json": page_lines(2, 8, 1), "_b.json": page_lines(3)})[0] == [8]
+    assert scratch_names(spark) == scratch
+
+
+def test_a_registry_follows_its_files_as_they_grow_are_reordered_reverted_and_shortened(spark, tmp_path, output_dir):
+    def deliver(*regions: str) -> tuple:
+        lines = ["cod_amm\tRegione\tdes_amm\tComune\tProvincia\ttipologia", *(f"c_1\t{region}" for region in regions)]
+        landed = write_files(tmp_path / "landed", {"admin_registry/all.tsv": "\n".join(lines)})
+        os.utime(f"{landed}/admin_registry/all.tsv", (10**9,) * 2)
+        ingest_landed_files(spark, landed, output_dir)
+        entry = administrations(read_table(spark, output_dir, "admin_registry")).first()
+        return entry.regione, entry.versions, max(os.listdir(f"{output_dir}/admin_registry.parquet"))[-7:]
+
+    assert deliver("Lazio", "Umbria") == deliver("Lazio", "Umbria") == ("Umbria", 2, "1-added")
+    assert deliver("Lazio", "Umbria", "Umbria", "Lazio") == ("Lazio", 4, "2-added")
+    assert deliver("Umbria", "Lazio", "Lazio", "Umbria") == ("Umbria", 4, "3-whole")
+    assert deliver("Lazio", "Umbria", "Umbria", "Lazio") == ("Lazio", 4, "4-whole")
+    assert deliver("Lazio") == ("Lazio", 1, "5-whole")
+
+
+def test_grown_bundles_and_csv_files_add_only_their_new_lines(spark, tmp_path, output_dir):
+    def ingest(count: int) -> tuple[list, list]:
+        pages = [json.dumps({"items": [{"address": f"{at}a"}, {"address": f"{at}b"}]}) for at in range(count)]
+        places = "place_id,nome,provincia\n" + "".join(f'{number},"two\nlines",AA\n' for number in range(count))
+        files = {"subscribers/all.jsonl": "\n".join(pages), "typed_places.csv": places}
+        ingest_landed_files(spark, write_files(tmp_path / "landed", files), output_dir)
+        members, typed = (read_table(spark, output_dir, name).collect() for name in ("subscribers", "typed_places"))
+        return [member.address for member in sorted(members)], sorted(place.place_id for place in typed)
+
+    assert ingest(1) == (["0a", "0b"], [0])
+    assert ingest(3) == (["0a", "0b", "1a", "1b", "2a", "2b"], [0, 1, 2])
+
+
+def test_a_file_that_changes_while_it_is_read_is_not_taken(spark, tmp_path, output_dir):
+    table, landed = RawTable(spark, output_dir), write_files(tmp_path / "landed", {"a": "one\n"})
+    due = table.due_files([landed])
+    write_files(tmp_path / "landed", {"a": "one\ntwo\n"})
+    with pytest.raises(OSError, match="changed while it was being read"):
+        table.stage(landed_files.scan_text(spark, due.files), due.files)
+
+
 def test_xml_rows_are_numbered_per_feed_and_broken_documents_reported(spark, tmp_path, output_dir):
     files = {"a/1.xml": "<S><R><X>1</X></R></S>", "a/2.xml": "<S><R>", "a/3.xml": "<T><Q/></T>", "b/1": "<S><R/></S>"}
     rows = load_xml_documents(spark, write_files(tmp_path / "landed", files), output_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import math
 from xml.etree import ElementTree
 
@@ -10,15 +12,18 @@ import yaml
 
 from civic_metrics.operators.rejects import accepted, rejects
 from civic_metrics.session import temporary_settings
-from civic_metrics.sources import delimited, tables, text_files
-from civic_metrics.sources.delimited import read_delimited
+from civic_metrics.sources import delimited, quoting, tables, text_files
+from civic_metrics.sources.delimited import read_delimited, read_text_cells
 from civic_metrics.sources.endpoints import FORUM_POSTS, FORUM_USERS
+from civic_metrics.sources.file_order import with_file_order
 from civic_metrics.sources.json_pages import page_records, parse_pages
-from civic_metrics.sources.text_files import read_text_pieces
-from civic_metrics.sources.xml_markup import cut_points, scan_block
-from civic_metrics.sources.xml_rows import read_xml_rows, with_cells
-from civic_metrics.sources.yaml_documents import read_yaml_lists, read_yaml_records, with_records
-from tests.support.tables import as_tuples, assert_same_rows, write_files
+from civic_metrics.sources.landed_files import list_files, scan_text
+from civic_metrics.sources.stretches import cut_points
+from civic_metrics.sources.xml_markup import scan_block
+from civic_metrics.sources.xml_rows import parse_in_stretches, read_xml_rows, with_cells
+from civic_metrics.sources.yaml_documents import parse_in_parts, read_yaml_lists, read_yaml_records, with_records
+from tests.support.by_hand import grouped
+from tests.support.tables import as_tuples, assert_same_rows, scratch_names, write_files
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
 
@@ -43,7 +48,7 @@ def test_each_file_of_a_delivery_binds_by_its_own_header(spark, tmp_path):
 
 @pytest.mark.parametrize("settings", [{}, SMALL_SPLITS], ids=["whole", "split"])
 def test_blank_rows_stray_quotes_and_line_breaks_do_not_depend_on_splits(spark, tmp_path, monkeypatch, settings):
-    monkeypatch.setattr(delimited, "BLOCK_LINES", 7)
+    monkeypatch.setattr(quoting, "BLOCK_LINES", 7)
     records = {
         "\t\t": (None, None, None),
         '5" disk\t"two\nlines"\t3" more': ('5" disk', "two\nlines", '3" more'),
@@ -52,11 +57,61 @@ def test_blank_rows_stray_quotes_and_line_breaks_do_not_depend_on_splits(spark,
     }
     path = write_files(tmp_path, {"a.tsv": "a\tb\tc\n" + "".join(f"{record}\r\n\n" for record in records) * 100})
     with temporary_settings(spark, settings):
-        assert (text_files.scan_text(spark, path).rdd.getNumPartitions() > 1) == bool(settings)
+        assert (scan_text(spark, list_files(spark, path)).rdd.getNumPartitions() > 1) == bool(settings)
         numbered = read_delimited(spark, path, "seq LONG, a STRING, b STRING, c STRING", "\t").collect()
+        for one_task_bytes in (2**20, 0):
+            monkeypatch.setattr(delimited, "ONE_TASK_BYTES", one_task_bytes)
+            assert_same_rows(read_text_cells(spark, path, "\t"), list(records.values()) * 100)
     assert [row[1:] for row in sorted(numbered)] == list(records.values()) * 100
 
 
+def test_an_exact_header_wins_and_an_ambiguous_one_fails(spark, tmp_path):
+    path = write_files(tmp_path, {"a.csv": "Alfa,ALFA,beta\n999,5,1\n"})
+    assert read_delimited(spark, path, "ALFA INT, BETA INT").collect() == [(5, 1)]
+    assert read_text_cells(spark, path).first().asDict() == {"Alfa": "999", "ALFA_2": "5", "beta": "1"}
+    with pytest.raises(ValueError, match="several columns that could be 'alfa'"):
+        read_delimited(spark, path, "alfa INT")
+    with pytest.raises(ValueError, match="no column 'BETA'"):
+        read_delimited(spark, path, "BETA INT", exact=["BETA"])
+
+
+def test_without_positions_rows_come_straight_from_the_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "ONE_TASK_BYTES", 0)
+    path = write_files(tmp_path, {"a.csv": "n,text\n" + "".join(f'{number},"a,b"\n' for number in range(1000))})
+    before = scratch_names(spark)
+    with temporary_settings(spark, SMALL_SPLITS):
+        rows = read_delimited(spark, path, "n INT, text STRING")
+        assert sorted(rows.collect()) == [(number, "a,b") for number in range(1000)]
+        assert rows.rdd.getNumPartitions() > 5
+    assert scratch_names(spark) == before
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_row_may_equal_any_header_and_a_header_may_span_lines(spark, tmp_path):
+    files = {"1.csv": "a,b\nb,a\n", "2.csv": "b,a\nb,a\n", "3.csv": '\N{BYTE ORDER MARK}"x\ny",a,b\n0,1,2'}
+    rows = read_delimited(spark, write_files(tmp_path, files | {"4.csv": "a,b"}), "a STRING, b STRING")
+    assert as_tuples(rows) == [("1", "2"), ("a", "b"), ("b", "a")]
+
+
+def test_only_the_blocks_around_a_quoted_line_break_are_joined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quoting, "BLOCK_LINES", 10)
+    joined, join = [], quoting._join_lines
+    monkeypatch.setattr(quoting, "_join_lines", lambda lines: joined.append(lines.count()) or join(lines))
+    cells = [*["a"] * 295, "b\n" * 35, *["c"] * 300, "d\ne", *["f"] * 300]
+    path = write_files(tmp_path, {"a.csv": "text\n" + "".join(f'"{cell}"\n' for cell in cells)})
+    assert [text for _, text in sorted(read_delimited(spark, path, "seq LONG, text STRING").collect())] == cells
+    assert joined == [80]
+
+
+def test_every_name_is_listed_and_read_but_those_of_bookkeeping(spark, tmp_path):
+    names = [".c", "03:30.txt", "[x]{y}*?.txt", "_b.TXT", "_in/_a b%41.json", "_packed.gz", "a\\b", "è#.txt"]
+    files = {name: gzip.compress(name.encode()) if name.endswith(".gz") else name for name in names}
+    others = dict.fromkeys(["_SUCCESS", "_temporary/0/part", ".gone.crc", "big._COPYING_"], "no data") | {"empty": ""}
+    listed = list_files(spark, write_files(tmp_path, files | others))
+    rows = sorted(with_file_order(scan_text(spark, listed), listed).select("seq", "file", "text").collect())
+    assert [row[1:] for row in rows] == list(zip(names, names))
+
+
 def test_a_file_that_ends_inside_quotes_fails_by_name(spark, tmp_path):
     path = write_files(tmp_path, {"cut.csv": 'a\n"one\ntwo\n', "whole.csv": 'a\n"three"\n'})
     with pytest.raises(Exception, match="cut.csv ends inside a quoted cell"):
@@ -68,7 +123,8 @@ def test_positions_follow_file_names_and_lines_across_splits(spark, tmp_path):
     files = {name: "".join(f"{number}\n" for number in numbers) for name, numbers in lines.items()}
     path = write_files(tmp_path / "z è", files)
     with temporary_settings(spark, SMALL_SPLITS):
-        rows = sorted(read_text_pieces(spark, path).select("seq", "text", "file").collect())
+        listed = list_files(spark, path)
+        rows = sorted(with_file_order(scan_text(spark, listed), listed).select("seq", "text", "file").collect())
     assert [row.seq for row in rows] == list(range(1, 2101))
     expected = [(name, number) for name, numbers in lines.items() for number in numbers]
     assert [(row.file, int(row.text)) for row in rows] == expected
@@ -140,7 +196,24 @@ def test_xml_documents_give_what_a_whole_parse_gives_however_they_are_cut(spark,
 
 def test_a_long_xml_document_is_cut_between_its_rows():
     blocks = [b"<?xml version='1.0'?><S><R/><R>", b"<A>1</A><!--", b"<R></R>--></R><R>", b"<A/>", b"</R></S>"]
-    assert cut_points([scan_block(block, state) for state in range(4)] for block in blocks) == [24, None, 14, None, 4]
+    assert cut_points(map(scan_block, blocks)) == [24, None, 14, None, 4]
+
+
+def test_documents_in_multi_byte_encodings_are_split_and_equal_their_utf8_twin(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", 300)
+    # In Shift_JIS the first of these characters ends in the byte of "]", and in UTF-16 the last holds that of "<".
+    rows = "".join(f"<行 a='ー'><B><![CDATA[ゾ]><行>{number}]]></B><C NAME='м'>м</C></行>" for number in range(100))
+    document = '<?xml version="1.0" encoding="{}"?><表>' + rows + "</表>"
+    split = ("UTF-8", "Shift_JIS", "EUC-JP", "GB18030", "UTF-16", "UTF-16BE", "UTF-32")
+    files = {name: document.format(name).encode(name) for name in (*split, "ISO-2022-JP")}
+    # Between these two characters lie the two bytes of "<".
+    files["misleading"] = document.format("UTF-16").replace("</行>", "</行>\u3c41\u4e00").encode("UTF-16")
+    with temporary_settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": "5000"}):
+        parsed = parse_in_stretches(spark, list_files(spark, write_files(tmp_path, files)))
+    stretches = grouped(parsed.orderBy("stretch").collect(), lambda stretch: stretch.file)
+    found = {name: [row for stretch in own for row in stretch.parsed.rows] for name, own in stretches.items()}
+    assert len(found["UTF-8"]) == 100 and found == dict.fromkeys(files, found["UTF-8"])
+    assert min(len(stretches[name]) for name in split) > 15
 
 
 def test_xml_cannot_pull_in_local_files(spark, tmp_path):
@@ -177,13 +250,39 @@ def test_long_yaml_lists_are_parsed_in_blocks_with_the_result_of_a_whole_parse(s
         "4.yml": f"{items}- {{code: [\n",
     }
     with temporary_settings(spark, SMALL_SPLITS):
-        assert text_files.read_blocks(spark, write_files(tmp_path, files), "\n- ").count() > 300
+        assert text_files.scan_blocks(spark, list_files(spark, write_files(tmp_path, files)), "\n- ").count() > 300
     found = read_yaml_lists(spark, str(tmp_path), "code STRING")
     expected = [entry["code"] for name in list(files)[:3] for entry in yaml.safe_load(files[name])]
     assert sorted(accepted(found).select("seq", "record.code").collect()) == list(enumerate(expected, start=1))
     assert rejects(found).collect() == [("4.yml",)]
 
 
+@pytest.mark.parametrize("block_bytes", [1, 150])
+def test_indented_flow_style_and_aliased_lists_are_parsed_in_parts(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", block_bytes)
+    entries = [{"code": f"{number}, \"it's\" ]}} #[", "tags": ["- a", f"b\n- {number}"]} for number in range(60)]
+    plain = "".join(f"- code: c{number}\n" for number in range(60))
+    aliased = f"- &base {{code: a, tags: &tags [x]}}\n{plain}- &next {{<<: *base, code: b}}\n{plain}- *next\n"
+    good = {
+        "aliased": f"{aliased}- tags: &tags [y]\n{plain}- {{code: z, tags: *tags}}\n",
+        "commented": "--- [ # it's, [\n" + " {code: 5\" d'arc, tags: ['a'', ]', b#c]}, # ], \"\n" * 60 + "]\n",
+        "dashes": "-\n  code: a\n  tags:\n  - b\n" * 60,
+        "flow": yaml.safe_dump(entries + entries[:9], default_flow_style=True),
+        "indented": "# note\n---\n" + "".join(f"  {line}\r\n" for line in yaml.safe_dump(entries).splitlines()),
+        "json": json.dumps(entries, separators=(",", ":")),
+        "quoted": f'{plain}- code: "{plain}"\n{plain}',
+    }
+    bad = {"cut": good["json"][:-9], "ended": f"{plain}...\n{plain}", "unknown": f"{plain}- *late\n{plain}- &late a\n"}
+    schema = "code STRING, tags ARRAY<STRING>"
+    with temporary_settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": "3000"}):
+        parsed = parse_in_parts(spark, list_files(spark, write_files(tmp_path, good | bad)), schema)
+    parts = grouped(parsed.orderBy("place").collect(), lambda part: part.file)
+    for name, _, whole in with_records(spark.createDataFrame(good.items(), ["name", "body"]), schema).collect():
+        assert [record for part in parts[name] for record in part.records] == whole
+        assert len(parts[name]) > (1 if name == "quoted" else 5)
+    assert {name for name, own in parts.items() if any(part.records is None for part in own)} == set(bad)
+
+
 def test_an_unreadable_yaml_file_fails_the_folder_by_name(spark, tmp_path):
     path = write_files(tmp_path, {"good.yml": "- code: a\n", "bad.yml": "- {code: 'b\n"})
     with pytest.raises(Exception, match="No readable list of records in .*bad.yml"):
