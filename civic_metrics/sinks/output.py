@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -13,9 +14,20 @@ from pyspark.sql.types import StructType
 
 from civic_metrics.execution import cached, run_together
 from civic_metrics.operators.rejects import accepted, rejects
-from civic_metrics.sinks.files import OTHER_DELIVERIES, write_metrics_csv
-from civic_metrics.sinks.tables import PARTIAL, WHOLE, KeyedTable, StoredTable, Version, open_table
-from civic_metrics.storage import list_names
+from civic_metrics.sinks.files import write_metrics_csv
+from civic_metrics.sinks.tables import (
+    PARTIAL,
+    RELEASED,
+    RELEASES,
+    WHOLE,
+    KeyedTable,
+    StoredTable,
+    Version,
+    completed_releases,
+    open_table,
+)
+from civic_metrics.storage import create_marker, list_names
+from civic_metrics.swaps import unused_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +50,15 @@ class OutputFolder:
         """The table `name`, which is kept current by key."""
         return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
 
-    def state_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
-        """What a stream must remember, such as mail addresses, kept apart from the tables that dashboards read."""
-        return KeyedTable(self.spark, f"{self.root}/state/{name}", schema, keys)
-
     def read(self, name: str) -> DataFrame:
         """The current rows of the published table `name`, plain or keyed."""
         return open_table(self.spark, self.table(name).path).read()
 
     def published_tables(self) -> dict[str, StoredTable]:
-        """Every table that has been published here, by name."""
+        """Every table that has been published here, by name. They show the same releases, whenever they are read."""
         folder = f"{self.root}/tables"
-        tables = {name: open_table(self.spark, f"{folder}/{name}") for name in list_names(self.spark, folder)}
+        releases, names = completed_releases(self.spark, folder), list_names(self.spark, folder)
+        tables = {name: open_table(self.spark, f"{folder}/{name}").as_of(releases) for name in names}
         return {name: table for name, table in tables.items() if table.exists()}
 
     def register_views(self) -> None:
@@ -61,11 +70,15 @@ class OutputFolder:
 
     def unused_paths(self) -> list[str]:
         """The old versions and stopped writes of all tables and datasets here, for a retention policy to remove."""
-        areas = [f"{self.root}/{area}" for area in ("tables", "state", "quarantine")]
-        tables = [open_table(self.spark, f"{area}/{name}") for area in areas for name in list_names(self.spark, area)]
-        folders = [f"{self.root}/{area}/{OTHER_DELIVERIES}" for area in ("csv", "exports")]
-        deliveries = [f"{folder}/{name}" for folder in folders for name in list_names(self.spark, folder)]
-        return [path for table in tables for path in table.unused_paths()] + deliveries
+        areas = [f"{self.root}/{area}" for area in ("tables", "quarantine")]
+        paths = [f"{area}/{name}" for area in areas for name in list_names(self.spark, area) if name != RELEASES]
+        tables = [open_table(self.spark, path) for path in paths]
+        in_use = {version.attempt for table in tables for version in table.versions_in_use()}
+        return [
+            *(path for table in tables for path in table.unused_paths()),
+            *(f"{areas[0]}/{RELEASES}/{name}" for name in sorted(completed_releases(self.spark, areas[0]) - in_use)),
+            *(path for area in ("csv", "exports") for path in unused_deliveries(self.spark, f"{self.root}/{area}")),
+        ]
 
     def quarantine(self, name: str, schema: StructType | str | None = None) -> StoredTable:
         """The table of rejected input called `name`."""
@@ -93,11 +106,10 @@ class OutputFolder:
 
     @contextmanager
     def release(self) -> Iterator[Release]:
-        """Replace several tables. None is shown before all are written, so a failed write changes nothing."""
+        """Replace several tables in one step: a stop at any point leaves all the old ones or all the new ones."""
         release = Release(self)
         yield release
-        for table, version in release.staged:
-            table.commit(version)
+        release.commit()
 
     def publish_metrics(self, name: str, metrics: DataFrame, keys: Sequence[str] = ("day",)) -> DataFrame:
         """Publish a metric table, and write it from there as sorted CSV, so that it is computed once."""
@@ -132,11 +144,17 @@ class Release:
 
     output: OutputFolder
     staged: list[tuple[StoredTable, Version]] = field(default_factory=list)
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    @property
+    def table_names(self) -> list[str]:
+        """The sorted names of the tables written so far."""
+        return sorted(table.path.rpartition("/")[2] for table, _ in self.staged)
 
     def add(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the next version of the table `name` and return it as stored."""
         table = self.output.table(name, rows.schema)
-        version = table.stage(rows)
+        version = table.stage(rows, RELEASED, None, self.name)
         self.staged.append((table, version))
         return table.read_version(version)
 
@@ -144,3 +162,9 @@ class Release:
         """Like `add`, for tables that do not depend on each other and are written side by side."""
         writes = {name: partial(self.add, name, rows) for name, rows in tables.items()}
         return run_together(self.output.spark, writes)
+
+    def commit(self) -> None:
+        """Show all the tables to readers, by the one marker that is created last."""
+        for table, version in self.staged:
+            table.commit(version)
+        create_marker(self.output.spark, f"{self.output.root}/tables/{RELEASES}/{self.name}")

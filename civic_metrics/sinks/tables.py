@@ -3,13 +3,18 @@
 A write goes to a new folder and counts only once an empty marker file names it. Readers follow the markers,
 so they see a table as it was before or after a write, and a stopped write needs no clean-up. Nothing is
 renamed or deleted, which suits object stores and lets long reads finish. A table has one writer at a time.
+
+Several tables change together as a release. All its versions carry the release's name, and their markers count only
+once a marker of that name stands in `_releases`, beside the tables. Creating that one file shows them all.
 """
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +24,8 @@ from pyspark.sql.types import StructType
 from civic_metrics.operators.ordering import keep_last
 from civic_metrics.storage import create_marker, list_names
 
-WHOLE, PARTIAL = "whole", "partial"
-MARKERS, KEYS, COLUMNS = "_committed", "_keys", "columns"
+WHOLE, PARTIAL, RELEASED = "whole", "partial", "release"
+MARKERS, RELEASES, KEYS, COLUMNS = "_committed", "_releases", "_keys", "columns"
 CHANGES, MERGED, PART = "changes", "merged", "key_part"
 
 # A part of a keyed table that is spread over this many folders is rewritten as one by its next change.
@@ -31,7 +36,7 @@ MAX_PARTS = 256
 
 
 class Version(NamedTuple):
-    """One write: the whole table, or rows to add to the versions before it.
+    """One write: the whole table, alone or in the release called `attempt`, or rows to add to the versions before.
 
     For a keyed table, the bit masks tell which parts it `changed`, and which of those it also `rewrote`.
     """
@@ -64,6 +69,13 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self.spark, self.path, self.schema = spark, path, schema
+        self._releases: Collection[str] | None = None
+
+    def as_of(self, releases: Collection[str]) -> StoredTable:
+        """This table as it stands with just these `releases`, even if others are completed meanwhile."""
+        pinned = copy(self)
+        pinned._releases = releases
+        return pinned
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -84,17 +96,17 @@ class StoredTable:
         if not self.has_batch(batch_id):
             self.commit(self.stage(rows, PARTIAL, batch_id))
 
-    def stage(self, rows: DataFrame, extent: str = WHOLE, batch_id: int | None = None) -> Version:
-        """Write `rows` where no reader looks yet."""
+    def stage(self, rows: DataFrame, extent: str = WHOLE, batch_id: int | None = None, release: str = "") -> Version:
+        """Write `rows` where no reader looks yet. A released version needs the name of its `release`."""
         number = self._next_number() if batch_id is None else batch_id
-        return self._write(rows, Version(number, extent, uuid.uuid4().hex))
+        return self._write(rows, Version(number, extent, release or uuid.uuid4().hex))
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of one write, committed or not."""
         return self._scan([version])
 
     def commit(self, version: Version) -> None:
-        """Show a staged version to readers."""
+        """Show a staged version to readers: at once or, if it is released, as soon as its release is complete."""
         create_marker(self.spark, f"{self.path}/{MARKERS}/{version.marker}")
 
     def has_batch(self, batch_id: int | None) -> bool:
@@ -106,26 +118,30 @@ class StoredTable:
             raise RuntimeError(f"{self.path} is ahead of its stream, whose saved progress must have been lost.")
         return batch_id == latest
 
-    def unused_paths(self) -> list[str]:
-        """Old versions, their markers and stopped writes, for a retention policy to remove between runs.
+    def versions_in_use(self) -> list[Version]:
+        """Those of the table as it is and, for slow readers and a repeated micro-batch, as it was one write ago."""
+        return self._live() + self._live(self._next_number() - 1)
 
-        The table as it was before its last write is still in use, by slow readers and by a repeated micro-batch.
-        """
-        versions = self._live() + self._live(self._next_number() - 1)
+    def unused_paths(self) -> list[str]:
+        """Old versions, their markers and stopped writes, for a retention policy to remove between runs."""
+        versions = self.versions_in_use()
         used = {MARKERS, KEYS, *map(str, versions), *(version.marker for version in versions)}
         folders = (f"{self.path}/{MARKERS}", self.path)
         return [f"{folder}/{name}" for folder in folders for name in list_names(self.spark, folder) if name not in used]
 
     def _committed(self) -> list[Version]:
         names = list_names(self.spark, f"{self.path}/{MARKERS}")
-        return [Version.parse(name) for name in names if not name.startswith(".")]
+        versions, releases = [Version.parse(name) for name in names if not name.startswith(".")], self._releases
+        if releases is None and any(version.extent == RELEASED for version in versions):
+            releases = completed_releases(self.spark, posixpath.dirname(self.path))
+        return [version for version in versions if version.extent != RELEASED or version.attempt in releases]
 
     def _next_number(self) -> int:
         return max((version.number + 1 for version in self._committed()), default=0)
 
     def _live(self, batch_id: int | None = None) -> list[Version]:
         versions = [version for version in self._committed() if batch_id is None or version.number < batch_id]
-        start = max((place for place, version in enumerate(versions) if version.extent == WHOLE), default=0)
+        start = max((place for place, version in enumerate(versions) if version.extent != PARTIAL), default=0)
         return versions[start:]
 
     def _write(self, rows: DataFrame, version: Version) -> Version:
@@ -234,6 +250,11 @@ class _Layout(NamedTuple):
     parts: int
 
 
+def completed_releases(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the releases that count for the tables in `folder`."""
+    return {name for name in list_names(spark, f"{folder}/{RELEASES}") if not name.startswith(".")}
+
+
 def open_table(spark: SparkSession, path: str) -> StoredTable:
     """The table stored at `path`, for a reader who knows neither its schema nor whether it is keyed."""
     if layout := _stored_layout(spark, path):

@@ -53,17 +53,16 @@ def stream_contributor_counts(
     return append_closed_windows(stream, input_dir, OutputFolder(spark, output_dir), complete_until, files_per_batch)
 
 
-def _dated(records: DataFrame, *columns: str) -> DataFrame:
-    dated = compute_once(records, created_on=iso_day("created_at")).dropna(subset="created_on")
-    return dated.select("fetched_at", "created_on", *columns)
+def _dated(records: DataFrame) -> DataFrame:
+    return compute_once(records, created_on=iso_day("created_at")).dropna(subset="created_on")
 
 
 def _dated_records(activity: DataFrame) -> DataFrame:
-    return _dated(counted_records(activity), "kind")
+    return _dated(counted_records(activity))
 
 
 def _dated_commits(activity: DataFrame) -> DataFrame:
-    return _dated(activity.where(is_commit()), "author_name", "repo")
+    return _dated(activity.where(is_commit()))
 
 
 def _window_day() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civic_metrics.plans.community import forum
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import stream_table
-from civic_metrics.streaming.runs import add_to_totals, for_each_batch, revising
+from civic_metrics.streaming.winners import total_winners
 
 TOTALS_SCHEMA = "day DATE, num_posts BIGINT, num_likes BIGINT, num_reads BIGINT"
 
@@ -20,21 +20,7 @@ def stream_engagement(
 
     Pages may arrive in any order, and malformed ones are passed over. Returns the daily totals.
     """
-    output = OutputFolder(spark, output_dir)
-    posts = output.state_table("seen_posts", forum.POSTS_SCHEMA, ["post_id"])
-    totals = output.table("live_engagement", TOTALS_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with revising(posts, forum.latest_versions(batch), forum.is_newer_version(), batch_id) as signed:
-            sign = F.col("sign")
-            changes = signed.dropna(subset="day").select(
-                "day",
-                sign.alias("num_posts"),
-                (sign * F.col("likes")).alias("num_likes"),
-                (sign * F.col("reads")).alias("num_reads"),
-            )
-            add_to_totals(totals, changes, ["day"], batch_id)
-
-    pages = stream_table(spark, input_dir, "api_pages", files_per_batch)
-    for_each_batch(output, "live_engagement", forum.posts(pages), apply)
-    return totals.read()
+    posts = forum.posts(stream_table(spark, input_dir, "api_pages", files_per_batch)).dropna(subset="post_id")
+    versions = posts.withColumns({"num_posts": F.lit(1), "num_likes": F.col("likes"), "num_reads": F.col("reads")})
+    output, recency = OutputFolder(spark, output_dir), F.struct("page_id", "position")
+    return total_winners(output, "live_engagement", TOTALS_SCHEMA, ["day"], versions, "post_id", recency)

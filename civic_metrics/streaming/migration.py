@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civic_metrics.execution import cached, run_together
 from civic_metrics.operators.ordering import keep_last
+from civic_metrics.operators.rejects import accepted, rejects
 from civic_metrics.plans.migration.records import MIGRATED, stage_records
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import stream_table
@@ -26,26 +30,26 @@ def stream_stages(
     output = OutputFolder(spark, output_dir)
     stages = output.keyed_table("live_stages", STAGES_SCHEMA, ["codice_istat"])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with output.sifting("live_stage_records", batch, batch_id) as usable:
-            arrived = usable.select(
-                "codice_istat",
-                F.col("feed").alias("stage"),
-                "stage_date",
-                "abitanti",
-                F.col("seq").alias("last_seq"),
-                F.lit(1).alias("records"),
-            )
-            known = stages.rows_for(arrived.select("codice_istat").distinct(), batch_id)
-            stages.upsert(_furthest(known.unionByName(arrived)), batch_id)
-
-    records = stage_records(stream_table(spark, input_dir, "migration_feeds", files_per_batch))
-    for_each_batch(output, "live_stages", records.drop("nome", "provincia", "regione", "abitanti_aire"), apply)
+    def records() -> DataFrame:
+        return stage_records(stream_table(spark, input_dir, "migration_feeds", files_per_batch))
+
+    def store(updated: DataFrame, batch_id: int) -> None:
+        # The state is saved by computing the batch, also a repeated one that the table has already.
+        with cached(updated):
+            updated.count()
+            stages.upsert(updated, batch_id)
+
+    # The rejects have a stream of their own, since the state would keep them for ever.
+    set_aside = partial(output.set_aside, "live_stage_records")
+    streams = {
+        "stages": partial(for_each_batch, output, "live_stages", _furthest(accepted(records())), store),
+        "rejects": partial(for_each_batch, output, "live_stage_records", rejects(records()), set_aside),
+    }
+    run_together(spark, streams)
     return stages.read()
 
 
-def _furthest(reports: DataFrame) -> DataFrame:
-    """Each municipality's latest report of its furthest stage, with the records of all its reports."""
-    progress = F.struct(F.col("stage") == MIGRATED, "last_seq")
-    kept = keep_last(reports, ["codice_istat"], progress, all_records=F.sum("records"))
-    return kept.drop("records").withColumnRenamed("all_records", "records")
+def _furthest(records: DataFrame) -> DataFrame:
+    """Each municipality's latest report of its furthest stage, and its number of records: the stream's state."""
+    reports = records.selectExpr("codice_istat", "feed AS stage", "stage_date", "abitanti", "seq AS last_seq")
+    return keep_last(reports, ["codice_istat"], F.struct(F.col("stage") == MIGRATED, "last_seq"), records=F.count("*"))

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civic_metrics.operators.ordering import keep_first
 from civic_metrics.plans.campaign.newsletter import AUDIENCES, signup_day, signups
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import stream_table
-from civic_metrics.streaming.runs import add_to_totals, for_each_batch, revising
+from civic_metrics.streaming.winners import total_winners
 
-ADDRESSES_SCHEMA = "address STRING, seq BIGINT, day DATE, audience STRING"
 TOTALS_SCHEMA = "day DATE, audience STRING, signups BIGINT"
 
 
@@ -20,22 +18,11 @@ def stream_signups(
 ) -> DataFrame:
     """Keep daily sign-ups by audience current, counting each address only once, ever. Returns the counts.
 
-    The addresses seen are kept in a stored table and not in the stream's state, since none ever expires.
+    Records may arrive in any order; an address's earliest one takes the place of a later one that was counted.
     """
-    output = OutputFolder(spark, output_dir)
-    addresses = output.state_table("seen_addresses", ADDRESSES_SCHEMA, ["address"])
-    totals = output.table("live_signups", TOTALS_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        is_earlier = F.col("seq") < F.col("stored.seq")
-        with revising(addresses, keep_first(batch, ["address"], "seq"), is_earlier, batch_id) as signed:
-            changes = signed.dropna(subset="day").select("day", "audience", F.col("sign").alias("signups"))
-            add_to_totals(totals, changes, ["day", "audience"], batch_id)
-
     answer = F.col("vars_representative")
     audience = F.when(answer.isin(*AUDIENCES.values()), answer).otherwise("unlisted")
-    records = signups(stream_table(spark, input_dir, "subscribers", files_per_batch)).select(
-        "address", "seq", signup_day().alias("day"), audience.alias("audience")
-    )
-    for_each_batch(output, "live_signups", records, apply)
-    return totals.read()
+    records = signups(stream_table(spark, input_dir, "subscribers", files_per_batch))
+    versions = records.withColumns({"day": signup_day(), "audience": audience, "signups": F.lit(1)})
+    output, earliness = OutputFolder(spark, output_dir), F.bitwise_not("seq")
+    return total_winners(output, "live_signups", TOTALS_SCHEMA, ["day", "audience"], versions, "address", earliness)

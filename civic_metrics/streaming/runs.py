@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from civic_metrics.execution import cached
 from civic_metrics.functions.dates import epoch_micros, interval_text, wall_clock
 from civic_metrics.operators.joins import listed_values, union_all
 from civic_metrics.session import temporary_settings
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.sinks.tables import KeyedTable, StoredTable
-from civic_metrics.sources.tables import read_table, stream_table
+from civic_metrics.sinks.tables import StoredTable
+from civic_metrics.sources.tables import stream_table
 from civic_metrics.storage import list_names
 
 log = logging.getLogger(__name__)
@@ -30,8 +28,8 @@ WINDOW_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.pa
 # Spark's first watermark lies in 1970, and it drops what is older. Event time therefore runs this far ahead.
 EVENT_TIME_LEAD = timedelta(days=30_000_000)
 
-# A delay that keeps the watermark where it is, whatever arrives.
-HELD_BACK = 3 * EVENT_TIME_LEAD
+# The files of a backlog, with the span of their event times in microseconds.
+BACKLOG_SCHEMA = "file STRING, landed TIMESTAMP, oldest BIGINT, newest BIGINT"
 
 # Declaring a stream complete up to this time states that nothing more will come, and closes every window.
 END_OF_STREAM = datetime.max
@@ -41,8 +39,8 @@ END_OF_STREAM = datetime.max
 class WindowedStream:
     """Figures called `name` over windows of the raw `table`'s column `time`.
 
-    `select` picks the rows and columns that count. `aggregate` groups them by their watermarked `event_time`, and must
-    not count ticks: rows that are null but for that time. A window closes `lateness` after its end.
+    `select` picks the rows that count and keeps their columns. `aggregate` groups them by the watermarked `event_time`,
+    and must not count ticks: rows that are null but for that time. A window closes `lateness` after its end.
     """
 
     name: str
@@ -62,36 +60,67 @@ def append_closed_windows(
 ) -> DataFrame:
     """Append each window of a stream to the output exactly once, when it closes; return all written so far.
 
-    No window closes before all landed files are read, so neither their order nor `files_per_batch` matters. A watermark
-    only moves with the data, so the newest windows would wait for the next record. `complete_until` states that
-    everything up to that time has landed, and enters the stream as a tick.
+    A backlog that is read in batches is first scanned for the times in each new file. The watermark then follows the
+    oldest unread time, so windows close and leave the state as the work goes on, but never before a file that belongs
+    in them is read. Neither the order of the files nor `files_per_batch` thus matters to the result.
+
+    A watermark only moves with the data, so the newest windows would wait for the next record. `complete_until` states
+    that everything up to that time has landed, and enters the stream as a tick.
     """
-    spark, clock, target = output.spark, f"{output.progress_path(stream.name)}-clock", output.stream_path(stream.name)
+    spark, progress, target = output.spark, output.progress_path(stream.name), output.stream_path(stream.name)
+    clock, backlog = f"{progress}-clock", StoredTable(spark, f"{progress}-backlog", BACKLOG_SCHEMA)
 
-    def events(rows: DataFrame) -> DataFrame:
+    def events(batch_files: int | None) -> DataFrame:
+        origin = {"file": F.col("_metadata.file_path"), "landed": F.col("_metadata.file_modification_time")}
+        rows = stream_table(spark, input_dir, stream.table, batch_files).withColumns(origin)
         return stream.select(rows).withColumn("event_time", _event_time(F.col(stream.time)))
 
-    def run(batch_files: int | None, delay: timedelta) -> DataFrame:
+    def run(batch_files: int | None, brakes: DataFrame | None = None) -> DataFrame:
         ticks = spark.readStream.schema("micros BIGINT").parquet(f"{clock}/*")
-        ticks = ticks.select(F.timestamp_micros("micros").alias("event_time"))
-        arrived = union_all([events(stream_table(spark, input_dir, stream.table, batch_files)), ticks])
-        windows = stream.aggregate(arrived.withWatermark("event_time", interval_text(delay)))
+        arrived = events(batch_files).withColumn("progress", F.col("event_time"))
+        if brakes is not None:
+            held = F.timestamp_micros(F.coalesce("micros", F.lit(0)))
+            arrived = arrived.join(brakes, "file", "left").withColumn("progress", held).drop("micros")
+        ticks = ticks.select(*[F.timestamp_micros("micros").alias(name) for name in ("event_time", "progress")])
+        timed = union_all([arrived, ticks]).withWatermark("progress", interval_text(stream.lateness))
+        # The watermark is measured on the progress, and this makes it apply to the event time.
+        windows = stream.aggregate(timed.withMetadata("event_time", timed.schema["progress"].metadata).drop("progress"))
         with temporary_settings(spark, WINDOW_SETTINGS):
             _run_to_end(windows.writeStream.format("parquet").option("path", target), output, stream.name)
         return spark.read.schema(windows.schema).parquet(target)
 
-    times = []
+    def tick(micros: Column) -> None:
+        listed_values(spark, "micros", F.array_compact(F.array(micros))).write.parquet(f"{clock}/{uuid.uuid4().hex}")
+
+    if files_per_batch or (backlog.exists() and not backlog.read().isEmpty()):
+        # A stream of its own notes the times, so that no file is scanned for them twice.
+        noting = events(None).writeStream.foreachBatch(lambda batch, _: backlog.append(_time_spans(batch)))
+        _run_to_end(noting, output, f"{stream.name}-times")
+        run(files_per_batch, _oldest_unread(backlog.read()))
+        # With all files read, the watermark goes where a single batch would have taken it.
+        tick(F.lit(backlog.read().agg(F.max("newest")).first()[0]).cast("long"))
+        backlog.replace(backlog.read().limit(0))
     if complete_until:
         beyond = EVENT_TIME_LEAD if complete_until == END_OF_STREAM else timedelta()
-        times.append(F.unix_micros(_event_time(wall_clock(complete_until))) + beyond // timedelta.resolution)
-    if files_per_batch:
-        # The backlog is read under a held watermark; a tick then takes it where a single batch would have.
-        landed = events(read_table(spark, input_dir, stream.table))
-        times.append(F.lit(landed.agg(F.max(F.unix_micros("event_time"))).first()[0]).cast("long"))
-        run(files_per_batch, HELD_BACK)
-    if times:
-        listed_values(spark, "micros", F.array_compact(F.array(*times))).write.parquet(f"{clock}/{uuid.uuid4().hex}")
-    return run(None, stream.lateness)
+        tick(F.unix_micros(_event_time(wall_clock(complete_until))) + beyond // timedelta.resolution)
+    return run(None)
+
+
+def _time_spans(events: DataFrame) -> DataFrame:
+    micros = F.unix_micros("event_time")
+    return events.groupBy("file", "landed").agg(F.min(micros).alias("oldest"), F.max(micros).alias("newest"))
+
+
+def _oldest_unread(backlog: DataFrame) -> DataFrame:
+    """Per `file`, as `micros`, the oldest time that can still be unread once it is read.
+
+    Spark reads files in the order in which they landed, and those of one moment in any order.
+    """
+    from_last = Window.orderBy(F.desc(F.unix_micros("landed")))
+    later = F.min("oldest").over(from_last.rangeBetween(Window.unboundedPreceding, -1))
+    is_alone = F.count("*").over(from_last.rangeBetween(Window.currentRow, Window.currentRow)) == 1
+    micros = F.coalesce(F.when(is_alone, later), F.min("oldest").over(from_last))
+    return backlog.select("file", micros.alias("micros"))
 
 
 def _event_time(time: Column) -> Column:
@@ -101,28 +130,21 @@ def _event_time(time: Column) -> Column:
     return F.timestamp_micros(F.when(F.abs(micros) >= lead, unreal).otherwise(micros + lead))
 
 
-def for_each_batch(output: OutputFolder, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-    """Pass every new micro-batch and its number to `apply`, which revises the table `name`.
-
-    After a crash, the last batch is passed again.
+def for_each_batch(
+    output: OutputFolder,
+    name: str,
+    rows: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    feeds_itself: bool = False,
+) -> None:
+    """Pass the new or updated rows of every micro-batch, and its number, to `apply`, which revises the table `name`.
+
+    After a crash, the last batch is passed again. A stream that `feeds_itself` looks for new files before every batch,
+    not just at its start, and ends when it finds none.
     """
     if output.table(name).exists() and not list_names(output.spark, output.progress_path(name)):
         raise RuntimeError(f"The table {name} exists but its stream's progress is lost; rebuild it in a new folder.")
-    _run_to_end(rows.writeStream.foreachBatch(apply), output, name)
-
-
-@contextmanager
-def revising(table: KeyedTable, candidates: DataFrame, supersedes: Column, batch_id: int) -> Iterator[DataFrame]:
-    """Store the candidates that are new or supersede a stored row, and yield the difference that makes.
-
-    The difference holds the entering rows with a `sign` of 1 and the displaced ones with -1. It is taken
-    against the table as it was before this micro-batch, so a repeated batch yields the same.
-    """
-    with cached(candidates), cached(table.changes(candidates, supersedes, batch_id)) as changes:
-        entering = changes.drop("stored")
-        displaced = changes.where(F.col("stored").isNotNull()).select("stored.*")
-        table.upsert(entering, batch_id)
-        yield entering.withColumn("sign", F.lit(1)).unionByName(displaced.withColumn("sign", F.lit(-1)))
+    _run_to_end(rows.writeStream.outputMode("update").foreachBatch(apply), output, name, feeds_itself)
 
 
 def add_to_totals(totals: StoredTable, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
@@ -135,10 +157,12 @@ def add_to_totals(totals: StoredTable, changes: DataFrame, keys: Sequence[str],
     totals.replace(sums.where(F.col(measures[0]) != 0), batch_id)
 
 
-def _run_to_end(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
-    query = writer.option("checkpointLocation", output.progress_path(name)).trigger(availableNow=True).start()
+def _run_to_end(writer: DataStreamWriter, output: OutputFolder, name: str, feeds_itself: bool = False) -> None:
+    writer = writer.option("checkpointLocation", output.progress_path(name))
+    query = (writer if feeds_itself else writer.trigger(availableNow=True)).start()
+    wait = query.processAllAvailable if feeds_itself else query.awaitTermination
     try:
-        query.awaitTermination()
+        wait()
     finally:
         query.stop()
     if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):

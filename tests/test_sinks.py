@@ -7,15 +7,17 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from civic_metrics import swaps
 from civic_metrics.session import temporary_settings
 from civic_metrics.sinks import tables
 from civic_metrics.sinks.files import write_delimited, write_metrics_csv
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.sources.metric_datasets import describe_dataset, read_metrics_csv
+from civic_metrics.sources.metric_datasets import describe_dataset, find_datasets, read_metrics_csv
 from civic_metrics.storage import LOCAL_FOLDER_VARIABLE, intermediate_tables, scratch_folder, shared_folder
 from tests.support.crashes import crash_at
 from tests.support.tables import as_tuples, write_files
@@ -70,6 +72,37 @@ def test_a_release_shows_no_table_until_all_are_written(output, rows):
     assert {name: as_tuples(table.read()) for name, table in output.published_tables().items()} == {"first": [("a", 1)]}
 
 
+@pytest.mark.parametrize(("table", "after"), [("first", False), ("second", False), ("second", True)])
+def test_a_stop_within_the_commit_of_a_release_shows_all_the_old_tables(output, rows, table, after):
+    def publish(value: int) -> None:
+        with output.release() as release:
+            for name in ("first", "second"):
+                release.add(name, rows(a=value))
+
+    def values() -> list[int]:
+        return [row.value for name in ("first", "second") for row in output.read(name).collect()]
+
+    publish(1)
+    with crash_at("commit", table, after):
+        publish(2)
+    assert values() == [1, 1]
+    publish(3)
+    assert values() == [3, 3]
+
+
+def test_a_reader_of_several_tables_keeps_to_one_release(output, rows):
+    names, views = [], []
+    for value in range(3):
+        with output.release() as release:
+            release.add("t", rows(a=value))
+        names.append(release.name)
+        views.append(output.published_tables())
+    assert [as_tuples(view["t"].read()) for view in views] == [[("a", value)] for value in range(3)]
+    assert len(output.unused_paths()) == 3 and all(path.endswith(names[0]) for path in output.unused_paths())
+    output.table("t").append(rows(b=9))
+    assert as_tuples(output.read("t")) == [("a", 2), ("b", 9)]
+
+
 def test_unused_paths_spare_the_current_and_the_previous_table(output, rows):
     table = output.table("t")
     oldest = Path(table.replace(rows(a=1)).inputFiles()[0]).parent.name
@@ -164,6 +197,19 @@ def test_a_failed_csv_write_leaves_the_last_delivery_readable(spark, output, row
     assert len(output.unused_paths()) == 1
 
 
+@pytest.mark.parametrize(("renames", "shown"), [(0, 1), (1, 1), (2, 2)])
+def test_a_stop_between_the_renames_of_a_swap_leaves_a_readable_dataset(spark, output, rows, renames, shown):
+    path, stop = output.csv_path("m"), [*[mock.DEFAULT] * renames, RuntimeError("simulated crash")]
+    write_delimited(rows(a=1), path)
+    with mock.patch.object(swaps, "rename", wraps=swaps.rename, side_effect=stop), pytest.raises(RuntimeError):
+        write_delimited(rows(a=2), path)
+    read = read_metrics_csv(spark, find_datasets(spark, f"{output.root}/csv")["m"], SCHEMA)
+    assert as_tuples(read) == [("a", shown)]
+    assert not any(unused in file for unused in output.unused_paths() for file in read.inputFiles())
+    write_delimited(rows(a=3), path)
+    assert spark.read.csv(path, SCHEMA, header=True).collect() == [("a", 3)]
+
+
 @pytest.mark.parametrize(
     ("master", "expected"),
     [("yarn", "hdfs:/warehouse"), ("local-cluster[2,1,1024]", "hdfs:/warehouse"), ("local[2]", "/scratch")],

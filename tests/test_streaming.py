@@ -11,13 +11,14 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from civic_metrics.defaults import RUN_DAY, RUN_TIME
 from civic_metrics.ingest.deliveries import RawTable
 from civic_metrics.ingest.jobs import PARTITION_COLUMNS
 from civic_metrics.sinks.output import OutputFolder
+from civic_metrics.sources.landed_files import list_files
 from civic_metrics.sources.tables import read_table, table_path
-from civic_metrics.sources.text_files import list_files
 from civic_metrics.streaming import queries
 from civic_metrics.streaming.code_hosting import stream_activity_counts, stream_contributor_counts
 from civic_metrics.streaming.forum import stream_engagement
@@ -43,6 +44,19 @@ def quarters(rows: list[dict]) -> list[list[dict]]:
     return [rows[len(rows) * part // 4 : len(rows) * (part + 1) // 4] for part in range(4)]
 
 
+@pytest.fixture
+def batches(monkeypatch) -> list:
+    """The progress of every micro-batch that had input, as the streams stop."""
+    seen, stop = [], StreamingQuery.stop
+
+    def recording(query: StreamingQuery) -> None:
+        stop(query)
+        seen.extend(batch for batch in query.recentProgress if batch.numInputRows)
+
+    monkeypatch.setattr(StreamingQuery, "stop", recording)
+    return seen
+
+
 def forget_last_commit(output_dir: str) -> None:
     """Leave the saved progress as a crash between writing a batch and recording it would."""
     last = max(Path(output_dir).glob("progress/*/commits/[0-9]*"), key=lambda path: int(path.name))
@@ -96,6 +110,39 @@ def test_unsorted_files_give_the_same_windows_in_batches_of_any_size(spark, samp
     assert "dropped records" not in caplog.text
 
 
+def test_days_leave_the_state_during_a_backlog_and_no_old_file_is_scanned_again(spark, tmp_path, output_dir, batches):
+    def land_month(month: int) -> None:
+        days = [datetime(2022, month, day, 12) for day in range(1, 21)]
+        land(tmp_path, "code_activity", [{"kind": "fork", "created_at": str(day), "fetched_at": day} for day in days])
+
+    run = partial(stream_activity_counts, spark, str(tmp_path), output_dir, files_per_batch=1)
+    for month in (1, 3, 2, 4, 5):
+        land_month(month)
+    assert run().count() == 99
+    # March has to wait for February, and the last file for the tick that ends the backlog.
+    held = [state.numRowsTotal for batch in batches for state in batch.stateOperators]
+    assert held[:5] == [20, 20, 40, 20, 20]
+    batches.clear()
+    land_month(6)
+    assert run().count() == 119
+    assert [batch.numInputRows for batch in batches if not batch.stateOperators] == [20]
+
+
+def test_a_batch_touches_only_its_own_keys_in_the_state(spark, tmp_path, output_dir, batches):
+    def signups(numbers: range, first_seq: int, day: str) -> list[dict]:
+        shared = {"subscribed": True, "vars": {"timestamp": day}}
+        return [{"seq": first_seq + number, "address": f"{number}@mail.example", **shared} for number in numbers]
+
+    run = partial(stream_signups, spark, str(tmp_path), output_dir)
+    land(tmp_path, "subscribers", signups(range(20_000), 100_000, "2022-01-02"))
+    run()
+    batches.clear()
+    land(tmp_path, "subscribers", signups(range(17_000, 22_000), 0, "2022-01-01"))
+    assert as_tuples(run()) == [(date(2022, 1, 1), "unlisted", 5000), (date(2022, 1, 2), "unlisted", 17_000)]
+    states = [batch.stateOperators[0] for batch in batches]
+    assert {(state.numRowsUpdated, state.numRowsTotal) for state in states} == {(5000, 22_000)}
+
+
 def test_hits_of_any_year_get_their_session(spark, tmp_path):
     times = [datetime(1, 1, 1), datetime(1969, 12, 31, 23), datetime(2024, 1, 1), datetime.max]
     folder = write_tables(tmp_path, events=[{"user_id": 1, "ts": ts} for ts in times])
