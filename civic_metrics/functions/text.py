@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,16 @@ def without_remarks(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\([^()]*\)", " ")
 
 
+def decomposed(text: ColumnOrName) -> Column:
+    """`text` in Unicode's normal form D, with accents as marks of their own. Spark has no such function; Arrow does."""
+
+    @F.arrow_udf("string")
+    def decompose(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, form="NFD")
+
+    return decompose(F.make_valid_utf8(text))
+
+
 def plain_words(text: ColumnOrName) -> Column:
     """The words of `text` in lower case, without accents or punctuation, joined by single spaces."""
     lower = F.lower(text)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +17,12 @@ from civic_metrics.operators.joins import lookup
 # linear in their length and still finds every match.
 MAX_GAPS = 256
 
-# Texts a few errors apart also begin alike, so keys made from this many characters find every such pair.
-KEY_CHARACTERS = 24
+# A known text of up to this length is cut into single characters, and a longer one into this many segments. Either way,
+# every match is found.
+SHORT_TEXT, SEGMENTS = 24, 12
+
+# How many characters of either text an edit takes up: a replacement, a deletion, an insertion and a swap.
+EDIT_SPANS = ((1, 1), (1, 0), (0, 1), (2, 2))
 
 
 def one_edit_pairs(
@@ -53,22 +60,25 @@ def similar_pairs(
     most_errors: Column | int = 2,
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """The distinct pairs of texts with equal `within` columns and up to `most_errors`, which is 1 or 2.
+    """All distinct pairs of texts with equal `within` columns and up to `most_errors`, which is 1 or 2.
+
+    `errors` is the fewest successive edits between them, each of which inserts, deletes or replaces a character or
+    swaps two neighbours: their Damerau-Levenshtein distance. `most_errors` may depend on the `within` columns.
 
-    `errors` is the most characters that must be dropped from either text to make their beginnings equal, or half the
-    edit distance of the whole texts if that is more. A missing, added, replaced, swapped or moved character thus counts
-    as one. Texts meet only if they share such a shortened form. `most_errors` may depend on the `within` columns.
+    Two edits touch two segments of a text at most, so it is indexed by what remains without each two of them. Texts
+    meet only if they share such a key, and thus most of their characters, not for a common beginning.
     """
     most = F.lit(most_errors)
     typed, known = typed.select(typed_text, *within).distinct(), known.select(known_text, *within).distinct()
-    probes, entries = _shortened(typed, typed_text, most, within), _shortened(known, known_text, most, within)
-    met = probes.join(entries, ["_key", *within]).groupBy(f"_{typed_text}", f"_{known_text}", *within)
-    pairs = met.agg(F.min(F.greatest(f"_{typed_text}_drops", f"_{known_text}_drops")).alias("errors"))
-    pairs = _fetch(_fetch(pairs, typed, typed_text, within), known, known_text, within)
-    surplus = F.abs(F.length(typed_text) - F.length(known_text))
-    checked = compute_once(pairs.where(surplus <= most), _distance=F.levenshtein(typed_text, known_text))
-    errors = F.greatest("errors", surplus, F.ceil(F.col("_distance") / 2).cast("int"))
-    return checked.where(errors <= most).select(typed_text, known_text, *within, errors.alias("errors"))
+
+    def keys(rows: DataFrame, text: str, slack: int) -> DataFrame:
+        short = _character_keys(rows.where(F.length(text) <= SHORT_TEXT + slack), text, most, within)
+        return short.union(_segment_keys(rows.where(F.length(text) > SHORT_TEXT - slack), text, slack, within))
+
+    met = keys(typed, typed_text, 2).join(keys(known, known_text, 0), ["_key", *within]).drop("_key").distinct()
+    pairs = _fetch(_fetch(met, typed, typed_text, within), known, known_text, within)
+    measured = _with_errors(pairs, typed_text, known_text)
+    return measured.where(F.col("errors") <= most).select(typed_text, known_text, *within, "errors")
 
 
 def _fetch(pairs: DataFrame, rows: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
@@ -77,18 +87,71 @@ def _fetch(pairs: DataFrame, rows: DataFrame, text: str, within: Sequence[str])
     return lookup(pairs, identified, [f"_{text}", *within], "inner").drop(f"_{text}")
 
 
-def _shortened(rows: DataFrame, text: str, most: Column, within: Sequence[str]) -> DataFrame:
-    """Key `text` by its beginning with up to `most` characters dropped, and count those."""
-    start = {"_form": F.left(text, F.lit(KEY_CHARACTERS)), "_place": F.lit(KEY_CHARACTERS + 1), "_drops": F.lit(0)}
+def _character_keys(rows: DataFrame, text: str, most: Column, within: Sequence[str]) -> DataFrame:
+    """Key `text` by all that remains of it without up to `most` characters."""
+    start = {"_remains": F.col(text), "_place": F.length(text) + 1}
     forms, place = rows.dropna(subset=text).withColumns({f"_{text}": F.xxhash64(text), **start}), F.col("_place")
     for drop in (1, 2):
         # Characters are dropped from right to left, so each choice is made once. Place 0 drops nothing.
-        last = F.when((most >= drop) & (place > 0), F.least(place - 1, F.length("_form"))).otherwise(0)
-        shorter = F.when(place > 0, F.overlay("_form", F.lit(""), place, 1)).otherwise(F.col("_form"))
-        forms = forms.withColumn("_place", F.explode(F.sequence(F.lit(0), last)))
-        forms = forms.withColumns({"_form": shorter, "_drops": F.col("_drops") + (place > 0).cast("int")})
-    drops = F.col("_drops").alias(f"_{text}_drops")
-    return forms.select(F.xxhash64("_form").alias("_key"), *within, f"_{text}", drops)
+        last = F.when((most >= drop) & (place > 0), F.least(place - 1, F.length("_remains"))).otherwise(0)
+        shorter = F.when(place > 0, F.overlay("_remains", F.lit(""), place, 1)).otherwise(F.col("_remains"))
+        forms = forms.withColumn("_place", F.explode(F.sequence(F.lit(0), last))).withColumn("_remains", shorter)
+    return forms.select(F.xxhash64("_remains").alias("_key"), *within, f"_{text}")
+
+
+def _segment_keys(rows: DataFrame, text: str, slack: int, within: Sequence[str]) -> DataFrame:
+    """Key `text` by what lies around each two segments of a known text whose length differs by `slack` at most.
+
+    A gap is one character wider than its segment, for a swap across its end. An edit in it may `shift` the rest.
+    """
+    length, first, second, shift = (F.col(name) for name in ("_length", "_first", "_second", "_shift"))
+    own_length, surplus = F.length(text), F.length(text) - length
+
+    def border(segment: Column) -> Column:
+        return F.floor(segment.cast("long") * length / SEGMENTS).cast("int")
+
+    choices = {
+        "_length": (F.greatest(own_length - slack, F.lit(SHORT_TEXT + 1)), own_length + slack),
+        "_shift": (F.greatest(surplus - 1, F.lit(-slack // 2)), F.least(surplus + 1, F.lit(slack // 2))),
+        "_first": (F.lit(0), F.lit(SEGMENTS - 2)),
+        "_second": (first + 1, F.lit(SEGMENTS - 1)),
+    }
+    rows = rows.withColumn(f"_{text}", F.xxhash64(text))
+    for name, (low, high) in choices.items():
+        rows = rows.withColumn(name, F.explode(F.sequence(low, high)))
+    middle = F.substring(text, border(first + 1) + 2 + shift, border(second) - border(first + 1) - 1)
+    kept = (F.left(text, border(first)), middle, F.right(text, length - border(second + 1) - 1))
+    return rows.select(F.xxhash64(length, first, second, *kept).alias("_key"), *within, f"_{text}")
+
+
+def _with_errors(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """Add `errors`, the distance of two texts, or null if it is over 2, in time linear in their length.
+
+    Without their common beginning and end they differ at both ends, so the band of two edits has an edit at each end
+    and one diagonal of equal characters between.
+    """
+    cores, names = pairs.withColumns({"_one": F.col(left), "_other": F.col(right)}), ("_one", "_other")
+    for _end in range(2):
+        cores = compute_once(cores, _place=_first_difference(*names))
+        cores = cores.withColumns({name: F.reverse(F.substr(name, "_place")) for name in names}).drop("_place")
+
+    def is_swap(side: str) -> str:
+        return f"{side}(_one, 2) = reverse({side}(_other, 2))"
+
+    def fits(front: tuple[int, int], back: tuple[int, int]) -> Column:
+        spans = [(name, f"length({name}) - {skip + trim}", skip) for name, skip, trim in zip(names, front, back)]
+        middles = " = ".join(f"substr({name}, {skip + 1}, {rest})" for name, rest, skip in spans)
+        swaps = [is_swap(side) for side, edit in (("left", front), ("right", back)) if edit == (2, 2)]
+        return F.expr(" AND ".join([*(f"{rest} >= 0" for _, rest, _ in spans), *swaps, middles]))
+
+    one = reduce(or_, [fits(edit, (0, 0)) for edit in EDIT_SPANS])
+    two = reduce(or_, [fits(*edits) for edits in product(EDIT_SPANS, repeat=2)])
+    # Two neighbours may also be swapped and then parted by a third character, or the reverse.
+    is_parted_swap = F.expr(
+        "sort_array(array(length(_one), length(_other))) = array(2, 3)"
+        " AND left(_one, 1) = right(_other, 1) AND right(_one, 1) = left(_other, 1)"
+    )
+    return compute_once(cores, errors=F.when(F.col(left) == F.col(right), 0).when(one, 1).when(two | is_parted_swap, 2))
 
 
 def _first_difference(left: str, right: str) -> Column:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.defaults import RUN_DAY, RUN_TIME, new_output_dir
+from civic_metrics.operators.joins import union_all
 from civic_metrics.plans.migration import anomalies, conflicts, delays, geocoding, jobs, locations, state, vendors
+from civic_metrics.plans.migration.place_search import search_places
 from civic_metrics.plans.migration.records import MIGRATED, plan_records
 from civic_metrics.plans.migration.typed_places import locate_typed_places
 from civic_metrics.sources.tables import read_table
@@ -106,7 +108,18 @@ def coordinate_cache_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def geocode_free_text_places(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Coordinates for every municipality by its name, however that is written."""
+    """A point for every hand-typed place and every municipality, from the nearest name in the place register."""
+    keyed = {
+        "typed": read_table(spark, input_dir, "typed_places").withColumnRenamed("place_id", "row_key"),
+        "municipality": jobs.read_state(spark, input_dir).withColumnRenamed("codice_istat", "row_key"),
+    }
+    columns = [F.col("row_key").cast("string"), "nome", "provincia"]
+    places = union_all(rows.select(F.lit(source).alias("source"), *columns) for source, rows in keyed.items())
+    return search_places(places, read_table(spark, input_dir, "place_register"))
+
+
+def geocode_gazetteer_places(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Coordinates for every municipality from the address gazetteer, by any of its names, however that is written."""
     mentions = geocoding.place_mentions(jobs.read_reports(spark, input_dir))
     return geocoding.geocode(mentions, read_table(spark, input_dir, "geo_lookup"))
 

@@ -19,9 +19,6 @@ KINDS = ["official", "former", "hamlet"]
 # The scope of a search that ignores the province.
 COUNTRYWIDE = ""
 
-# A name may hold one typing error per this many letters: up to two within its province, and one elsewhere.
-LETTERS_PER_ERROR = 4
-
 # A wrong or missing province is less likely than one typing error, and more likely than two.
 OTHER_PROVINCE_COST = 1.5
 
@@ -88,10 +85,8 @@ def _known_names(register: DataFrame) -> DataFrame:
 
 
 def _misspelt(searches: DataFrame, known: DataFrame) -> DataFrame:
-    """The `searches` with each known name of their scope that is few enough `errors` away."""
-    most = F.when(F.col("scope") == COUNTRYWIDE, 1).otherwise(2)
-    pairs = similar_pairs(searches, known, "name", "known_name", most, within=["scope"])
-    pairs = pairs.where(F.col("errors") * LETTERS_PER_ERROR <= F.length("known_name"))
+    """The `searches` with each known name of their scope that is up to two `errors` away, whatever its length."""
+    pairs = similar_pairs(searches, known, "name", "known_name", within=["scope"])
     return lookup(lookup(searches, pairs, ["name", "scope"], "inner"), known, ["known_name", "scope"], "inner")
 
 

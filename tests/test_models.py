@@ -26,7 +26,7 @@ from civic_metrics.plans.migration import geocoding
 from civic_metrics.plans.migration.delays import predict_delays
 from civic_metrics.plans.migration.jobs import read_state
 from civic_metrics.plans.migration.queries import (
-    geocode_free_text_places,
+    geocode_gazetteer_places,
     migration_completion_outlook,
     migration_delay_model,
 )
@@ -263,7 +263,7 @@ def test_a_short_misspelt_name_is_found_if_its_province_has_one_candidate(spark)
 
 def test_geocoding_answers_for_every_municipality(spark, any_dir):
     codes = [(place["codice_istat"],) for place in by_hand.municipalities(any_dir)]
-    assert_same_rows(geocode_free_text_places(spark, any_dir).select("codice_istat"), codes)
+    assert_same_rows(geocode_gazetteer_places(spark, any_dir).select("codice_istat"), codes)
 
 
 def test_geocoding_finds_misspelt_places_near_their_true_position(spark, sample_dir):
@@ -286,7 +286,7 @@ def test_geocoding_finds_misspelt_places_near_their_true_position(spark, sample_
         return matches.agg(F.count("*"), F.count_if(distance_km("lat", "lon", "y", "x") < 5)).first()
 
     matched, right = matched_and_right(geocoding.geocode(mentions, read_table(spark, sample_dir, "geo_lookup")))
-    matched_as_written, right_as_written = matched_and_right(geocode_free_text_places(spark, sample_dir))
+    matched_as_written, right_as_written = matched_and_right(geocode_gazetteer_places(spark, sample_dir))
     gazetteer = by_hand.known_points(sample_dir, "gazetteer")
     addresses = [key.upper() + " " for key, point in gazetteer.items() if all(point)]
     names = [place["nome"].upper() + " " for place in places if place["lat"] and place["lon"]]

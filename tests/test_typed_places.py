@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import product
 from random import Random
 from string import ascii_lowercase
 
 from civic_metrics.cli import main
-from civic_metrics.operators.fuzzy import similar_pairs
+from civic_metrics.operators.fuzzy import SHORT_TEXT, similar_pairs
 from civic_metrics.plans.migration.queries import geocode_typed_places
 from tests.support.tables import assert_same_rows, raw_rows, write_files, write_tables
 
@@ -28,19 +28,42 @@ def mistyped(text: str, chance: Random) -> str:
     return text[:at] + chance.choice(slips) + text[at + 2 :]
 
 
-def test_similar_pairs_equal_an_exhaustive_search(spark):
-    def shortened(text: str, drops: int) -> set:
-        return {kept for size in range(max(len(text) - drops, 0), len(text) + 1) for kept in combinations(text, size)}
+def one_edit_away(text: str, letters: str) -> set[str]:
+    cuts = [(text[:at], text[at:]) for at in range(len(text) + 1)]
+    changed = {head + letter + tail[skipped:] for head, tail in cuts for letter in ("", *letters) for skipped in (0, 1)}
+    return changed | {head + tail[1::-1] + tail[2:] for head, tail in cuts}
+
+
+def pairs_of(spark, typed: list, known: list):
+    typed, known = (spark.createDataFrame(texts, "STRING") for texts in (typed, known))
+    return similar_pairs(typed.toDF("typed"), known.toDF("known"), "typed", "known")
 
-    texts = ["".join(letters) for size in range(6) for letters in product("a\N{GRINNING FACE}", repeat=size)]
+
+def test_similar_pairs_equal_an_exhaustive_search(spark):
+    letters = "ab\N{GRINNING FACE}"
+    texts = ["".join(text) for size in range(6) for text in product(letters, repeat=size)]
+    near = {text: one_edit_away(text, letters) for text in texts}
     stem = "".join(Random(0).choices("bcè", k=2000))
-    expected = [(f"xy{stem}", stem, 2), (f"{stem}x", stem, 1)]
+    expected = [(f"xy{stem}", stem, 2), (f"{stem}x", stem, 1), (f"{stem[1:-1]}x", stem, 2)]
     for one, other in product(texts, repeat=2):
-        errors = [drops for drops in range(3) if shortened(one, drops) & shortened(other, drops)]
-        expected += [(one, other, drops) for drops in errors[:1]]
-    typed = spark.createDataFrame([*texts, "a", None, f"xy{stem}", f"{stem}x", stem[:-5] + "x" * 5], "STRING")
-    known = spark.createDataFrame([*texts, stem], "STRING")
-    assert_same_rows(similar_pairs(typed.toDF("typed"), known.toDF("known"), "typed", "known"), expected)
+        if near[one] & near[other]:
+            expected.append((one, other, 0 if one == other else 1 if other in near[one] else 2))
+    typed = [*texts, "a", None, *(text for text, _, _ in expected[:3]), stem[:-3] + "xxx"]
+    assert_same_rows(pairs_of(spark, typed, [*texts, stem]), expected)
+
+
+def test_two_edits_are_found_at_any_places_of_a_text_of_any_length(spark):
+    chance, typed, expected = Random(0), [], []
+    known = ["".join(chance.choices(ascii_lowercase, k=length)) for length in (SHORT_TEXT, SHORT_TEXT + 1, 41)]
+    for text in known:
+        once, letters = one_edit_away(text, "é"), f"{ascii_lowercase}é"
+        twice = {further for edited in once for further in one_edit_away(edited, "é")}
+        thrice = {further for edited in chance.sample(sorted(twice), 9) for further in one_edit_away(edited, "é")}
+        near = one_edit_away(text, letters)
+        twice |= {edited for edited in thrice if one_edit_away(edited, letters) & near}
+        typed += twice | thrice
+        expected += [(edited, text, 0 if edited == text else 1 if edited in once else 2) for edited in twice]
+    assert_same_rows(pairs_of(spark, typed, known), expected)
 
 
 def test_every_way_of_writing_a_place(spark, tmp_path):
@@ -53,6 +76,8 @@ def test_every_way_of_writing_a_place(spark, tmp_path):
         ("3", "Pira", "BB", None, None, None),
         (None, "Senzacodice", "AA", "official", 43.0, 13.0),
         ("4", None, None, "official", 44.0, 14.0),
+        ("5", "Rho", "CC", "official", 45.0, 15.0),
+        ("6", "Bologna", "DD", "official", 46.0, 16.0),
     ]
     cases = {
         (" CITTÀ-velmora\n(ex frazione)", "(aa)"): ("in_province", "1", 0, 41.0),
@@ -64,10 +89,14 @@ def test_every_way_of_writing_a_place(spark, tmp_path):
         ("Pila", "AA"): ("in_province", "1", 0, 41.1),
         ("Plia", "AA"): ("in_province", "1", 1, 41.1),
         ("Pira", "BB"): ("in_province", "3", 0, None),
+        ("Polo", "AA"): ("in_province", "1", 2, 41.1),
+        ("Rhoo", "CC"): ("in_province", "5", 1, 45.0),
+        ("Bxlognx", "DD"): ("in_province", "6", 2, 46.0),
+        ("Bxlognx", None): ("countrywide", "6", 2, 46.0),
         ("Pila", ""): ("ambiguous", None, None, None),
         ("Pina", "BB"): ("ambiguous", None, None, None),
     }
-    for unknown in ("Polo", "Senzacodice", "?", None, "pila" * 50_000):
+    for unknown in ("Molo", "Senzacodice", "?", None, "pila" * 50_000):
         cases[unknown, "AA"] = ("not_found", None, None, None)
     register = [dict(zip(ENTRY, entry), entry_id=at) for at, entry in enumerate(entries)]
     rows = located(spark, tmp_path, register, [*cases] * 2)
