@@ -20,6 +20,7 @@ from civic_metrics.plans.catalogue import jobs as catalogue
 from civic_metrics.plans.code_hosting import jobs as code_hosting
 from civic_metrics.plans.community import jobs as community
 from civic_metrics.plans.community.refresh import load_metric_folder, refresh_community
+from civic_metrics.plans.dashboards.jobs import publish_dashboard_release
 from civic_metrics.plans.identity import jobs as identity
 from civic_metrics.plans.migration import jobs as migration
 from civic_metrics.plans.quality import jobs as quality
@@ -41,8 +42,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "load-xml": load_xml_documents,
     "input-quality": quality.report_input_quality,
     "page-audit": quality.audit_api_pages,
+    "release": publish_dashboard_release,
     "identity": identity.publish_identity_issuance,
     "identity-weekly": identity.publish_weekly_issuance,
+    "identity-audit": identity.audit_weekly_issuance,
     "cards": cards.publish_card_coverage,
     "migration": migration.publish_migration_status,
     "migration-export": migration.export_migration_state,
@@ -56,6 +59,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "forum-posts": community.merge_forum_posts,
     "membership": community.record_membership,
     "registry": catalogue.publish_administrations,
+    "registry-delivery": catalogue.publish_registry_delivery,
     "registry-history": catalogue.publish_administration_history,
     "catalogue": catalogue.publish_catalogue_delivery,
     "flat-catalogue": catalogue.publish_flat_catalogue,
@@ -100,6 +104,7 @@ def _options() -> dict[str, dict[str, Any]]:
         "dry_run": {"action": "store_true", "help": "export the tables as JSON, without look-ups or publishing"},
         "providers": {"nargs": "+", "metavar": "HEADER", "help": "the columns of the listed identity providers"},
         "registry_dir": {"required": True, "metavar": "FOLDER", "help": "the folder of raw tables with the registry"},
+        "catalogue_dir": {"required": True, "metavar": "FOLDER", "help": "the folder of raw tables with the catalogue"},
         "only": {"metavar": "NAME", "help": "handle only this dataset or table"},
         "last_run_day": {**day, "help": "the run day of the previous run; recounts only what has changed since"},
         "fetched_from": {**day, "help": "read only what was fetched on or after this day"},

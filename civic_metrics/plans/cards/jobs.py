@@ -11,10 +11,12 @@ from civic_metrics.plans.cards.rollout import clean_municipalities
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.delimited import read_delimited
 from civic_metrics.sources.tables import SCHEMAS
+from civic_metrics.storage import releasing_scratch
 
 ROLLOUT_FILE = "card_rollout.tsv"
 
 
+@releasing_scratch
 def publish_card_coverage(
     spark: SparkSession, input_dir: str, output_dir: str, headers: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -8,10 +8,16 @@ from pyspark.sql.types import DataType
 
 from civic_metrics.operators.columns import flatten_struct
 from civic_metrics.plans.catalogue import onboarding, software
-from civic_metrics.plans.catalogue.registry import administration_history, administrations, read_registry_files
+from civic_metrics.plans.catalogue.registry import (
+    administration_history,
+    administrations,
+    latest_administrations,
+    read_registry_files,
+)
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.tables import SCHEMAS, read_table
 from civic_metrics.sources.yaml_documents import read_yaml_records
+from civic_metrics.storage import releasing_scratch
 
 
 def publish_catalogue_daily(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -39,6 +45,7 @@ def publish_catalogue_audiences(spark: SparkSession, input_dir: str, output_dir:
     return OutputFolder(spark, output_dir).publish_metrics("catalogue_audiences", labels, ["slug"])
 
 
+@releasing_scratch
 def publish_catalogue_delivery(spark: SparkSession, input_dir: str, output_dir: str, registry_dir: str) -> DataFrame:
     """Replace the stored catalogue by a whole delivery of YAML lists, and publish its four tables anew.
 
@@ -50,14 +57,11 @@ def publish_catalogue_delivery(spark: SparkSession, input_dir: str, output_dir:
     entries = delivered.select(F.struct("*").cast(DataType.fromDDL(SCHEMAS["software_catalogue"])).alias("entry"))
     with OutputFolder(spark, output_dir).release() as release:
         catalogue = release.add("software_catalogue", entries.select("entry.*"))
-        tables = {
-            "catalogue_daily": software.daily_metrics(catalogue),
-            "catalogue_regions": software.by_region(catalogue, read_table(spark, registry_dir, "admin_registry")),
-            **{f"catalogue_{labels}": software.numbered_labels(catalogue, labels) for labels in software.LABEL_LISTS},
-        }
+        tables = software.dashboard_tables(catalogue, read_table(spark, registry_dir, "admin_registry"))
         return release.add_all(tables)["catalogue_daily"]
 
 
+@releasing_scratch
 def publish_flat_catalogue(spark: SparkSession, input_dir: str, output_dir: str, delimiter: str = "_") -> DataFrame:
     """Publish a folder of YAML lists, shaped like the catalogue table, with one column per nested field."""
     entries = read_yaml_records(spark, input_dir, SCHEMAS["software_catalogue"])
@@ -70,6 +74,21 @@ def publish_administrations(spark: SparkSession, input_dir: str, output_dir: str
     return OutputFolder(spark, output_dir).publish("administrations", registry)
 
 
+@releasing_scratch
+def publish_registry_delivery(spark: SparkSession, input_dir: str, output_dir: str, catalogue_dir: str) -> DataFrame:
+    """Publish the registry and the regional catalogue table from a registry delivery as it now stands.
+
+    The delivery is one tab-separated file or a folder of them in name order, and a code's last line wins. It is read
+    anew every time, so any change counts, even under the same names, sizes and times. `catalogue_dir` holds the raw
+    catalogue. Both tables are replaced in one step. Returns the regional one.
+    """
+    catalogue = read_table(spark, catalogue_dir, "software_catalogue")
+    with OutputFolder(spark, output_dir).release() as release:
+        registry = release.add("administrations", latest_administrations(read_registry_files(spark, input_dir)))
+        return release.add("catalogue_regions", software.regional_counts(catalogue, registry))
+
+
+@releasing_scratch
 def publish_administration_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish each administration's history of names, seats and types from a folder of registry files."""
     history = administration_history(read_registry_files(spark, input_dir))

@@ -122,8 +122,13 @@ def by_publisher(catalogue: DataFrame) -> DataFrame:
 
 
 def by_region(catalogue: DataFrame, registry: DataFrame) -> DataFrame:
+    """`regional_counts` by the raw lines of the `registry`."""
+    return regional_counts(catalogue, regions_by_code(registry))
+
+
+def regional_counts(catalogue: DataFrame, administrations: DataFrame) -> DataFrame:
     """Publishing administrations and their entries in each of the twenty regions."""
-    publishers = by_publisher(catalogue).join(regions_by_code(registry), "cod_amm")
+    publishers = by_publisher(catalogue).join(administrations, "cod_amm")
     counts = publishers.groupBy("regione").agg(F.count("*").alias("num_pas"), F.sum("entries").alias("num_softwares"))
     return zero_fill_dimension(counts, "regione", REGIONS)
 
@@ -138,6 +143,12 @@ def numbered_labels(catalogue: DataFrame, label_list: str) -> DataFrame:
     return labels.groupBy("slug").agg(F.max_by(name, "seq").alias(name))
 
 
+def dashboard_tables(catalogue: DataFrame, registry: DataFrame) -> dict[str, DataFrame]:
+    """The daily, regional, category and audience tables, by the names under which they are published."""
+    labels = {f"catalogue_{name}": numbered_labels(catalogue, name) for name in LABEL_LISTS}
+    return {"catalogue_daily": daily_metrics(catalogue), "catalogue_regions": by_region(catalogue, registry), **labels}
+
+
 def category_audience_matrix(catalogue: DataFrame) -> DataFrame:
     """Per category and audience: how much software there is, is reused, from how many publishers, how alive."""
     labels = {name: F.array_distinct(path) for name, path in LABEL_LISTS.items()}

@@ -17,6 +17,7 @@ from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sinks.tables import StoredTable
 from civic_metrics.sources.metric_datasets import read_metrics_csv
 from civic_metrics.sources.tables import read_table
+from civic_metrics.storage import releasing_scratch
 
 DAILY = "code_hosting_daily"
 
@@ -67,6 +68,7 @@ def append_finished_days(records: DataFrame, history: StoredTable, run_day: date
     history.append(activity.daily_metrics(known, run_day, activity.created_after_day(last_day) if last_day else None))
 
 
+@releasing_scratch
 def adopt_csv_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Take over a daily code-hosting history that exists only as CSV, so that runs can resume from it.
 

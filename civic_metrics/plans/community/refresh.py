@@ -17,6 +17,7 @@ from civic_metrics.plans.community.jobs import publish_chat_daily, publish_forum
 from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources.delimited import read_text_cells
 from civic_metrics.sources.metric_datasets import describe_dataset, find_datasets
+from civic_metrics.storage import releasing_scratch
 
 
 def refresh_community(
@@ -56,6 +57,7 @@ def refresh_community(
     return union_all(run_together(spark, {name: partial(refresh, name) for name in chosen}).values())
 
 
+@releasing_scratch
 def load_metric_folder(spark: SparkSession, input_dir: str, output_dir: str, prefix: str) -> DataFrame:
     """Publish every CSV dataset in a folder as the table `<prefix><lower-cased name>`, with inferred types.
 

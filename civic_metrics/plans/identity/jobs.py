@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from civic_metrics.execution import cached, run_together
 from civic_metrics.operators.joins import union_all
+from civic_metrics.plans.identity.headers import audit_headers, delivered_counts
 from civic_metrics.plans.identity.sample import CODE_LISTS, breakdowns, decoded_details
 from civic_metrics.plans.identity.weekly import (
     PROVIDERS,
@@ -21,10 +22,11 @@ from civic_metrics.plans.identity.weekly import (
     yearly_shares,
 )
 from civic_metrics.sinks.output import OutputFolder
-from civic_metrics.sources.delimited import read_delimited
+from civic_metrics.sources.delimited import Delivery, read_delimited
 from civic_metrics.sources.tables import SCHEMAS
+from civic_metrics.storage import releasing_scratch
 
-WEEKLY_KEYS = "seq BIGINT, year INT, week INT"
+WEEK = "year INT, week INT"
 
 
 def delivery_file(delivery: str) -> str:
@@ -37,19 +39,22 @@ def read_weekly_deliveries(
     input_dir: str,
     headers: Mapping[str, str] | None = None,
     providers: Sequence[str] = PROVIDERS,
+    keys: str = f"seq BIGINT, {WEEK}",
 ) -> DataFrame:
-    """Both weekly deliveries, told apart by `series`, with a column for each of the listed `providers`."""
+    """Both weekly deliveries, told apart by `series`, with `keys` and the columns headed exactly as `providers`."""
     unlisted = [name for name in UNLISTED_PROVIDERS if name not in providers]
     counts = [StructField(name, LongType()) for name in ("total", *providers, *unlisted)]
-    schema = StructType([*DataType.fromDDL(WEEKLY_KEYS), *counts])
+    schema = StructType([*DataType.fromDDL(keys), *counts])
 
     def read(series: str) -> DataFrame:
-        lines = read_delimited(spark, f"{input_dir}/{delivery_file(series)}", schema, "\t", headers, optional=unlisted)
+        path = f"{input_dir}/{delivery_file(series)}"
+        lines = read_delimited(spark, path, schema, "\t", headers, optional=unlisted, exact=providers)
         return lines.withColumn("series", F.lit(series))
 
     return union_all(run_together(spark, {series: partial(read, series) for series in SERIES}).values())
 
 
+@releasing_scratch
 def publish_weekly_issuance(
     spark: SparkSession, input_dir: str, output_dir: str, providers: Sequence[str] = PROVIDERS
 ) -> DataFrame:
@@ -57,13 +62,31 @@ def publish_weekly_issuance(
 
     Returns each provider's yearly total and share.
     """
-    weekly = read_weekly_deliveries(spark, input_dir, providers=providers)
-    dated = by_provider(weekly, providers).drop("seq")
+    weekly = read_weekly_deliveries(spark, input_dir, providers=providers, keys=WEEK)
+    dated = by_provider(weekly, providers)
     tables = {f"provider_weeks_{series}": dated.where(F.col("series") == series) for series in SERIES}
     with OutputFolder(spark, output_dir).release() as release:
         return yearly_shares(union_all(release.add_all(tables).values()))
 
 
+@releasing_scratch
+def audit_weekly_issuance(
+    spark: SparkSession, input_dir: str, output_dir: str, providers: Sequence[str] = PROVIDERS
+) -> DataFrame:
+    """Publish the weekly deliveries even if their headers have drifted, and report what did not reach the dashboard.
+
+    A column counts only if its header is exactly a listed name, and a listed provider without one gets no rows. A
+    delivery that lacks its year, week or total stops the run, which then changes nothing. Returns the audit.
+    """
+    paths = {series: f"{input_dir}/{delivery_file(series)}" for series in SERIES}
+    deliveries = run_together(spark, {series: partial(Delivery, spark, path, "\t") for series, path in paths.items()})
+    tables = {f"provider_weeks_{name}": delivered_counts(each, name, providers) for name, each in deliveries.items()}
+    with OutputFolder(spark, output_dir).release() as release:
+        published = union_all(release.add_all(tables).values())
+        return release.add("provider_header_audit", audit_headers(deliveries, providers, published))
+
+
+@releasing_scratch
 def publish_identity_issuance(
     spark: SparkSession,
     input_dir: str,

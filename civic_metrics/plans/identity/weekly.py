@@ -32,8 +32,9 @@ def by_provider(weekly: DataFrame, providers: Sequence[str] = PROVIDERS) -> Data
     """One dated row per line and provider. Nothing is merged or dropped, so every sum is preserved."""
     dated = weekly.withColumn("week_start", week_start("year", "week"))
     counts = [exact_column(name) for name in providers]
-    long = dated.unpivot(["seq", "series", "year", "week", "week_start"], counts, "provider", "issued")
-    return long.select("seq", "series", "provider", "year", "week", "issued", "week_start")
+    line = [name for name in ("seq", "series") if name in weekly.columns]
+    long = dated.unpivot([*line, "year", "week", "week_start"], counts, "provider", "issued")
+    return long.select(*line, "provider", "year", "week", "issued", "week_start")
 
 
 def yearly_shares(dated: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 def all_queries() -> dict[str, Query]:
     """The public functions of every `queries` module. Each takes a session and a folder of raw tables."""
     subjects = [subject.name for subject in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
-    modules = [import_module(f"{package}.queries") for package in (*subjects, streaming.__name__)]
+    names = [f"{package}.queries" for package in (*subjects, streaming.__name__)]
+    modules = [import_module(name) for name in names if find_spec(name)]
     return {
         name: function
         for module in modules
