@@ -2,7 +2,8 @@
 
 A light scan first finds each file's header, and whether a quoted cell spans lines. The rows are then parsed straight
 from the files, in as many tasks as those have splits. Lines are stored and numbered only where their order is asked for
-or needed to join them. The rows never depend on the way taken, nor on where a file was split.
+or needed to join them; a file that one task gets anyway has its quotes followed there. The rows never depend on the way
+taken, nor on where a file was split.
 """
 
 from __future__ import annotations
@@ -20,15 +21,12 @@ from civic_metrics.operators.joins import listed_rows, lookup, union_all
 from civic_metrics.sources.file_order import with_file_order
 from civic_metrics.sources.landed_files import WHOLE_FILE, LandedFile, file_finder, scan_text
 from civic_metrics.sources.quoting import ends_in_quotes, join_quoted_lines, split_cells, split_records
-from civic_metrics.sources.text_files import Files, chosen_files
+from civic_metrics.sources.text_files import ONE_TASK_BYTES, Files, chosen_files
 from civic_metrics.storage import read_first_line
 
 # The headers of a delivery are gathered on one machine. More kinds than this are taken for files without headers.
 MAX_HEADERS = 1000
 
-# Spark gives a file of up to this size to one task anyway, which can then follow its quotes from start to end.
-ONE_TASK_BYTES = 2**22
-
 
 class _Survey(NamedTuple):
     """What the first scan found in a file, which scans know by `uri`."""
@@ -112,9 +110,10 @@ class Delivery:
                 direct.append(file)
         text, place, parts = F.col("text"), F.col("place"), []
         if whole:
-            parts.append(split_records(scan_text(self.spark, whole, WHOLE_FILE), self.separator).where(place > 1))
+            parts.append(self._whole_file_records(whole).where(place > 1))
         if stored or numbered:
-            parts.append(self._numbered_records(stored).where(place > F.greatest("taken_lines", F.lit(1))))
+            spanning = {file for file in stored if self._surveys[file].spans_lines}
+            parts.append(self._numbered_records(stored, spanning).where(place > F.greatest("taken_lines", F.lit(1))))
         if direct or not parts:
             parts.append(scan_text(self.spark, direct).where(~_is_among(self._header_texts)))
         records = union_all(parts).where(~text.isin("", "\r"))
@@ -136,10 +135,21 @@ class Delivery:
         layouts = [(survey.uri, self._header_texts.index(survey.header)) for survey in self._surveys.values()]
         return lookup(records, listed_rows(self.spark, layouts, "uri STRING, layout INT"), ["uri"])
 
-    def _numbered_records(self, files: Files, spans_lines: bool = False) -> DataFrame:
-        lines = with_file_order(scan_text(self.spark, files), files)
-        spans_lines = spans_lines or any(self._surveys[file].spans_lines for file in files)
-        return join_quoted_lines(lines, self.separator) if spans_lines else lines
+    def _numbered_records(self, files: Files, spanning: Collection[LandedFile]) -> DataFrame:
+        """Records with the `seq` of their last line and the `place` of their first. Some files have `spanning` ones."""
+        if any(file.size > ONE_TASK_BYTES for file in spanning):
+            return join_quoted_lines(with_file_order(scan_text(self.spark, files), files), self.separator)
+        lines = scan_text(self.spark, [file for file in files if file not in spanning])
+        if not spanning:
+            return with_file_order(lines, files)
+        # Empty lines stand in for all but the last of a record's, so that it is numbered as if it had been joined.
+        breaks = F.regexp_count("text", F.lit("\n"))
+        padded = F.explode(F.array_append(F.array_repeat(F.lit(""), breaks), F.col("text")))
+        records = self._whole_file_records(list(spanning)).select("uri", "split", padded.alias("text"))
+        return with_file_order(union_all([lines, records]), files).withColumn("place", F.col("place") - breaks)
+
+    def _whole_file_records(self, files: Files) -> DataFrame:
+        return split_records(scan_text(self.spark, files, WHOLE_FILE), self.separator)
 
     def _survey(self, files: Files) -> dict[LandedFile, _Survey]:
         """Scan the files for lines like the first one's header, and once more if they turn out to have others too."""
@@ -167,7 +177,7 @@ class Delivery:
         headers = {file: firsts[facts[file].kind] for file in files if file in facts}
         goes_on = dict(zip(firsts.values(), self._evaluate(list(firsts.values()), self._is_unfinished())))
         if unfinished := [file for file, header in headers.items() if goes_on[header]]:
-            joined = self._numbered_records(unfinished, spans_lines=True).where(F.col("place") == 1)
+            joined = self._numbered_records(unfinished, set(unfinished)).where(F.col("place") == 1)
             headers |= {find(row.uri): row.text.encode() for row in joined.collect()}
         return {file: _Survey(facts[file].uri, header, *facts[file][2:]) for file, header in headers.items()}
 

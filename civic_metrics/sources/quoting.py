@@ -45,9 +45,9 @@ def split_records(files: DataFrame, separator: str) -> DataFrame:
     """From the whole `text` of each `uri`, the text of each of its records, with its `place` from 1."""
     mark, text = re.escape(separator), F.col("text")
     cell = rf'(?:"{_QUOTED_TEXT}(?:"|\z))?+[^{mark}\n]*+'
-    records = F.regexp_extract_all(text, F.lit(rf"(?:\A\x{{feff}})?+((?:{cell}{mark})*+{cell})(?:\n|\z)"))
+    records = F.regexp_extract_all(text, F.lit(rf"(?!\z)(?:\A\x{{feff}})?+((?:{cell}{mark})*+{cell})(?:\n|\z)"))
     checked = F.when(ends_in_quotes(text, separator), _unclosed("uri")).otherwise(text)
-    exploded = files.select("uri", F.posexplode(records).alias("place", "text"))
+    exploded = files.select("uri", "split", F.posexplode(records).alias("place", "text"))
     return exploded.withColumns({"place": F.col("place") + 1, "text": checked})
 
 

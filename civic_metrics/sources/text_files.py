@@ -32,6 +32,9 @@ BLOCK_BYTES = 2**20
 # So much of a large file's beginning tells where it can be cut.
 HEAD_BYTES = 2**16
 
+# Spark does not split a file of up to this size.
+ONE_TASK_BYTES = 2**22
+
 
 def chosen_files(spark: SparkSession, path: str, only: Files | None) -> Files:
     """The files to read: `only` those given, or else all at or below `path`."""
@@ -114,3 +117,12 @@ def scan_blocks(spark: SparkSession, files: Files, separator: Separator) -> Data
             split, data = next_split, next_data if opens_file else mark + next_data
 
     return pieces.mapInArrow(as_blocks, "uri STRING, split BIGINT, data BINARY, is_last BOOLEAN")
+
+
+def spread_blocks(blocks: DataFrame, files: Files) -> DataFrame:
+    """Shuffle blocks that lie in too few splits to keep every core parsing, each as a split of its own."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    if not BLOCK_BYTES < sum(file.size for file in files) < cores * ONE_TASK_BYTES:
+        return blocks
+    in_task = F.monotonically_increasing_id() % ONE_TASK_BYTES
+    return blocks.withColumn("split", F.col("split") * ONE_TASK_BYTES + in_task).repartition(cores)

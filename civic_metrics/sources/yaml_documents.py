@@ -24,7 +24,7 @@ from civic_metrics.sources import yaml_markup
 from civic_metrics.sources.file_order import explode_in_order, with_file_order
 from civic_metrics.sources.landed_files import WHOLE_FILE, LandedFile, Separator
 from civic_metrics.sources.stretches import cut_between_items
-from civic_metrics.sources.text_files import Files, chosen_files, heads_of_large_files, scan_blocks
+from civic_metrics.sources.text_files import Files, chosen_files, heads_of_large_files, scan_blocks, spread_blocks
 from civic_metrics.sources.yaml_markup import FLOW_SEPARATOR, PARSED, UNFINISHED, WAITING
 from civic_metrics.storage import materialize, scratch_space
 
@@ -76,7 +76,8 @@ def parse_in_parts(spark: SparkSession, files: Files, schema: str) -> DataFrame:
     list_type, heads = ArrayType(DataType.fromDDL(schema)), heads_of_large_files(spark, files)
     separators = {file: yaml_markup.item_separator(heads[file]) if file in heads else WHOLE_FILE for file in files}
     simple = {file: separator for file, separator in separators.items() if separator != FLOW_SEPARATOR}
-    parts = with_file_order(_parse(_blocks(spark, simple), list_type, shares=False).drop("data"), files)
+    blocks = spread_blocks(_blocks(spark, simple), list(simple))
+    parts = with_file_order(_parse(blocks, list_type, shares=False).drop("data"), files)
 
     stands_alone = (F.col("status") == PARSED) & (F.col("is_last") == (F.col("place") == F.col("places")))
     doubtful = parts.where(F.col("separator").isNotNull() & ~stands_alone).select("file").distinct()

@@ -135,7 +135,7 @@ class _Loader:
 
     def load(self, document: str) -> Any:
         open_nodes, items, gaps = [], [], 0
-        for event in yaml.parse(document, getattr(yaml, "CBaseLoader", yaml.BaseLoader)):
+        for event in iter(getattr(yaml, "CBaseLoader", yaml.BaseLoader)(document).get_event, None):
             gaps_before = gaps
             if isinstance(event, yaml.ScalarEvent):
                 anchor, value = event.anchor, event.value if event.style or event.value not in NULL_SCALARS else None

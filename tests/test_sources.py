@@ -58,11 +58,11 @@ def test_blank_rows_stray_quotes_and_line_breaks_do_not_depend_on_splits(spark,
     path = write_files(tmp_path, {"a.tsv": "a\tb\tc\n" + "".join(f"{record}\r\n\n" for record in records) * 100})
     with temporary_settings(spark, settings):
         assert (scan_text(spark, list_files(spark, path)).rdd.getNumPartitions() > 1) == bool(settings)
-        numbered = read_delimited(spark, path, "seq LONG, a STRING, b STRING, c STRING", "\t").collect()
         for one_task_bytes in (2**20, 0):
             monkeypatch.setattr(delimited, "ONE_TASK_BYTES", one_task_bytes)
+            numbered = sorted(read_delimited(spark, path, "seq LONG, a STRING, b STRING, c STRING", "\t").collect())
+            assert ([row[1:] for row in numbered], numbered[-1].seq) == (list(records.values()) * 100, 2900)
             assert_same_rows(read_text_cells(spark, path, "\t"), list(records.values()) * 100)
-    assert [row[1:] for row in sorted(numbered)] == list(records.values()) * 100
 
 
 def test_an_exact_header_wins_and_an_ambiguous_one_fails(spark, tmp_path):
@@ -95,6 +95,7 @@ def test_a_row_may_equal_any_header_and_a_header_may_span_lines(spark, tmp_path)
 
 def test_only_the_blocks_around_a_quoted_line_break_are_joined(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(quoting, "BLOCK_LINES", 10)
+    monkeypatch.setattr(delimited, "ONE_TASK_BYTES", 0)
     joined, join = [], quoting._join_lines
     monkeypatch.setattr(quoting, "_join_lines", lambda lines: joined.append(lines.count()) or join(lines))
     cells = [*["a"] * 295, "b\n" * 35, *["c"] * 300, "d\ne", *["f"] * 300]
@@ -112,7 +113,9 @@ def test_every_name_is_listed_and_read_but_those_of_bookkeeping(spark, tmp_path)
     assert [row[1:] for row in rows] == list(zip(names, names))
 
 
-def test_a_file_that_ends_inside_quotes_fails_by_name(spark, tmp_path):
+@pytest.mark.parametrize("one_task_bytes", [2**20, 0])
+def test_a_file_that_ends_inside_quotes_fails_by_name(spark, tmp_path, monkeypatch, one_task_bytes):
+    monkeypatch.setattr(delimited, "ONE_TASK_BYTES", one_task_bytes)
     path = write_files(tmp_path, {"cut.csv": 'a\n"one\ntwo\n', "whole.csv": 'a\n"three"\n'})
     with pytest.raises(Exception, match="cut.csv ends inside a quoted cell"):
         read_delimited(spark, path, "a STRING").collect()
