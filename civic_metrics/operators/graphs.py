@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civic_metrics.execution import cached
@@ -156,12 +156,15 @@ def _in_lanes(rows: DataFrame) -> DataFrame:
 
 def _settle(scores: DataFrame, steps: Callable, save: Callable, tolerance: float) -> DataFrame:
     """Repeat `steps`, writing their result each time, until the scores stand still."""
+    once = F.when(F.col("lane") == 0, 1)
+    figures = [
+        or_zero(F.max(F.abs(F.col("score") / F.col("previous") - 1))).alias("change"),
+        F.try_divide(F.sum(once * F.col("base")), F.sum(once * F.col("leak") * F.col("score"))).alias("balance"),
+    ]
     while True:
-        scores = save(steps(scores))
-        change, balance = scores.where("lane = 0").agg(
-            or_zero(F.max(F.abs(F.col("score") / F.col("previous") - 1))),
-            F.try_divide(F.sum("base"), F.sum(F.col("leak") * F.col("score"))),
-        ).first()
+        written = Observation()
+        scores = save(steps(scores).observe(written, *figures))
+        change, balance = written.get["change"], written.get["balance"]
         if change <= tolerance:
             return scores
         # In the solution as much leaks out as is put in. Enforcing that saves about half the steps.
