@@ -2,43 +2,75 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.llm.piece_table import PieceTable
+from civic_metrics.operators.columns import compute_once
 
 UNKNOWN = -1
 
 # The edges of this many characters take about 100 MB, so a task groups them without spilling.
 TASK_CHARACTERS = 200_000
 
+# Spark copies a fold's state at every step, so a long word is folded in short blocks, with the same result.
+LONG_WORD, BLOCK_CHARACTERS = 128, 32
+
+_FIELDS = "id long, score double, label long, guard long, low long, high long"
+_EDGES_TYPE = f"array<struct<end int, start int, {_FIELDS}>>"
+
 
 def segment_words(words: DataFrame, pieces: PieceTable) -> DataFrame:
-    """Add `ids`, the best segmentation of each distinct, non-empty `word` of a stored table.
+    """Add `ids`, the best segmentation of each distinct, non-empty `word` of a stored table, whatever its length."""
+    size, table = F.length("word"), pieces.edges()
+    is_long = size > LONG_WORD
+    short, long = words.agg(F.sum(F.when(~is_long, size)), F.sum(F.when(is_long, size))).first()
+    lattices = _with_edges(_deal(words.where(~is_long), short or 0, "word"), "word", F.lit(1), table, pieces)
 
-    The words are dealt to tasks first, so their edges, which are far larger, are never shuffled.
-    """
-    characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
-    words = words.repartition(characters // TASK_CHARACTERS + 1, "word")
-    # The table has a row per piece of the vocabulary at most.
-    table = F.broadcast(words.sparkSession.createDataFrame(pieces.edges()))
-    end, size = F.col("end"), F.col("size")
-    # Grouping by a rising number first lets the sort see that the edges of each word lie together already.
-    ends = words.withColumn("number", F.monotonically_increasing_id())
-    ends = ends.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    substrings = ends.withColumn("size", F.explode(F.sequence(F.least(end, F.lit(pieces.longest)), F.lit(1))))
-    lattice = substrings.withColumn("piece", F.substring("word", end - size + 1, size)).join(table, "piece", "left")
+    def walk_back(best: Column) -> Column:
+        return _path_ids(_path(best, F.size(best) - 1, 0), F.col("word"), pieces)
 
+    ids = F.aggregate("edges", _origins(1), _relaxation(pieces), walk_back)
+    segmented = lattices.select(*words.columns, ids.alias("ids"))
+    return segmented.unionByName(_segment_in_blocks(words.where(is_long), long, table, pieces)) if long else segmented
+
+
+def _deal(texts: DataFrame, characters: int, *key: str) -> DataFrame:
+    """The texts are dealt to tasks first, so their edges, which are far larger, are never shuffled."""
+    return texts.repartition(characters // TASK_CHARACTERS + 1, *key)
+
+
+def _unknown_edge(pieces: PieceTable) -> dict:
     unguarded = {"guard": 1, "low": UNKNOWN, "high": len(pieces.ids)}
-    unknown = {"id": UNKNOWN, "score": pieces.unknown_score, "label": UNKNOWN, **unguarded}
+    return {"id": UNKNOWN, "score": pieces.unknown_score, "label": UNKNOWN, **unguarded}
+
+
+def _with_edges(texts: DataFrame, text: str, first_end: Column, table: pa.Table, pieces: PieceTable) -> DataFrame:
+    """Add `edges`: the pieces that end in `text` from the character `first_end` on, by end and longest first."""
+    # The table has a row per piece of the vocabulary at most.
+    known = F.broadcast(texts.sparkSession.createDataFrame(table))
+    end, size, unknown = F.col("end"), F.col("size"), _unknown_edge(pieces)
+    # Grouping by a rising number first lets the sort see that the edges of each text lie together already.
+    ends = texts.withColumn("number", F.monotonically_increasing_id())
+    ends = ends.withColumn("end", F.explode(F.sequence(first_end, F.length(text))))
+    substrings = ends.withColumn("size", F.explode(F.sequence(F.least(end, F.lit(pieces.longest)), F.lit(1))))
+    lattice = substrings.withColumn("piece", F.substring(text, end - size + 1, size)).join(known, "piece", "left")
     lattice = lattice.where(F.col("id").isNotNull() | (size == 1)).fillna(unknown)
     edge = F.struct(end, (end - size).alias("start"), *unknown)
-    grouped = lattice.groupBy("number", *words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return grouped.select(*words.columns, _viterbi(F.col("edges"), pieces).alias("ids"))
+    return lattice.groupBy("number", *texts.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
 
-def _viterbi(edges: Column, pieces: PieceTable) -> Column:
-    """Fold the edges, by rising end, into the last edge of the best path to each position, and then walk back."""
+def _origins(count: int) -> Column:
+    """So many states before a word's first character."""
+    return F.array_repeat(F.expr(f"struct(0, 0, {UNKNOWN}, 0, {UNKNOWN}, 1, 0, 0)"), count).cast(_EDGES_TYPE)
+
+
+def _relaxation(pieces: PieceTable) -> Callable[[Column, Column], Column]:
+    """The step that folds edges, by rising end, into the last edge of the best path to each position."""
 
     def relax(best: Column, edge: Column) -> Column:
         score = best[edge["start"]]["score"] + edge["score"] if pieces.is_unigram else edge["score"]
@@ -50,22 +82,131 @@ def _viterbi(edges: Column, pieces: PieceTable) -> Column:
         earlier = F.when(is_first, best).otherwise(F.slice(best, 1, edge["end"]))
         return F.when(is_better & is_admissible, F.concat(earlier, F.array(scored))).otherwise(best)
 
-    origin = edges[0].withField("score", F.lit(0.0)).withField("label", F.lit(UNKNOWN).cast("long"))
-    nullable = "array<struct<end int, start int, id long, score double, label long, guard long, low long, high long>>"
-    return F.aggregate(edges, F.array(origin).cast(nullable), relax, lambda best: _walk_back(best, pieces))
+    return relax
 
 
-def _walk_back(best: Column, pieces: PieceTable) -> Column:
-    """The ids along the best path. A character that the vocabulary lacks becomes the ids of its UTF-8 bytes."""
+def _path(best: Column, last: Column, floor: int) -> Column:
+    """The edges of the best path to the position `last`, as far back as they end above `floor`."""
 
     def step(path: Column, position: Column) -> Column:
         return F.when(path[0]["start"] == position, F.concat(F.array(best[position]), path)).otherwise(path)
 
+    return F.aggregate(F.sequence(last, F.lit(floor + 1)), F.array(best[last]), step)
+
+
+def _path_ids(path: Column, text: Column, pieces: PieceTable) -> Column:
+    """The ids along a path. A character that the vocabulary lacks becomes the ids of its UTF-8 bytes."""
+
     def ids(edge: Column) -> Column:
-        digits = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], F.lit(1))), F.lit(".."), 0)
+        digits = F.regexp_extract_all(F.hex(F.substring(text, edge["end"], F.lit(1))), F.lit(".."), 0)
         fallback = F.transform(digits, lambda byte: F.lit(pieces.byte_ids)[F.conv(byte, 16, 10).cast("int")])
         return F.when(edge["id"] == UNKNOWN, fallback).otherwise(F.array(edge["id"].cast("int")))
 
-    last = F.size(best) - 1
-    path = F.aggregate(F.sequence(last, F.lit(1)), F.array(best[last]), step)
     return F.flatten(F.transform(path, ids))
+
+
+def _segment_in_blocks(words: DataFrame, characters: int, table: pa.Table, pieces: PieceTable) -> DataFrame:
+    """Find the edges of each block in any task, and gather them by word as one small number each.
+
+    A block's positions count from the `longest` characters before it, since no edge reaches further back.
+    """
+    lead, ids_per_end = pieces.longest, pieces.processor.get_piece_size() + 1
+    keyed = words.withColumn("key", F.md5("word"))
+    cut = keyed.withColumn("parts", F.regexp_extract_all("word", F.lit(f"(?s).{{1,{max(BLOCK_CHARACTERS, lead)}}}"), 0))
+    texts = F.transform("parts", lambda part, at: F.concat_ws("", F.right(F.get("parts", at - 1), F.lit(lead)), part))
+    blocks = _deal(cut.select("key", F.posexplode(texts).alias("block", "text")), characters, "key", "block")
+
+    padding = F.when(F.col("block") == 0, lead).otherwise(0)
+    codes = F.transform("edges", lambda edge: ((edge["end"] + padding) * ids_per_end + edge["id"] + 1).cast("int"))
+    block = F.struct("block", F.concat(F.repeat(F.lit(" "), padding), "text").alias("text"), codes.alias("codes"))
+    lattices = _with_edges(blocks, "text", lead - padding + 1, table, pieces).select("key", block.alias("block"))
+    gathered = lattices.groupBy("key").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+    folded = compute_once(gathered, best=_fold_blocks(F.col("blocks"), table, ids_per_end, pieces))
+    ids = _walk_back_blocks(F.col("best"), ids_per_end, pieces)
+    return keyed.join(folded.select("key", ids.alias("ids")), "key").drop("key")
+
+
+def _edge_decoder(table: pa.Table, ids_per_end: int, pieces: PieceTable) -> Callable[[Column], Column]:
+    """A function from the numbers of edges back to the edges."""
+    unknown = {**_unknown_edge(pieces), "size": 1}
+    rows = [list(unknown.values())] * ids_per_end
+    for row in table.to_pylist():
+        rows[row["id"] + 1] = [row.get(name, len(row["piece"])) for name in unknown]
+    # One literal that the optimiser folds into an array.
+    values = F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")
+
+    def edge(code: Column, row: Column) -> Column:
+        end = (code / ids_per_end).cast("int")
+        *fields, size = [row[place].alias(name) for place, name in enumerate(unknown)]
+        return F.struct(end.alias("end"), (end - size).alias("start"), *fields)
+
+    def decode(codes: Column) -> Column:
+        return F.zip_with(codes, F.transform(codes, lambda code: values[code % ids_per_end]), edge).cast(_EDGES_TYPE)
+
+    return decode
+
+
+def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column], output_type: str) -> Column:
+    """The outputs, last first, of a `step` from a state and an item to the next `state` and an `output`.
+
+    They are gathered in chapters, so that no step copies all of those before it.
+    """
+    size, nothing = F.ceil(F.sqrt(F.size(items))).cast("int"), F.array().cast(f"array<{output_type}>")
+
+    def progress(state: Column, outputs: Column) -> Column:
+        return F.struct(state.alias("state"), outputs.alias("outputs"))
+
+    def advance(so_far: Column, item: Column) -> Column:
+        def record(result: Column) -> Column:
+            return progress(result["state"], F.concat(F.array(result["output"]), so_far["outputs"]))
+
+        return F.transform(F.array(step(so_far["state"], item)), record)[0]
+
+    def chapter(so_far: Column, first: Column) -> Column:
+        def record(own: Column) -> Column:
+            return progress(own["state"], F.concat(own["outputs"], so_far["outputs"]))
+
+        return F.aggregate(F.slice(items, first, size), beginning(so_far["state"]), advance, record)
+
+    def beginning(state: Column) -> Column:
+        # A fold's first state must admit nulls wherever a later one might hold them.
+        return progress(*(F.when(F.lit(True), part) for part in (state, nothing)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(items), size), beginning(start), chapter)["outputs"]
+
+
+def _fold_blocks(blocks: Column, table: pa.Table, ids_per_end: int, pieces: PieceTable) -> Column:
+    """The blocks, last first, with the size and id of the best edge to each position as one number.
+
+    The last states of one block are the first of the next.
+    """
+    carried, decode = pieces.longest + 1, _edge_decoder(table, ids_per_end, pieces)
+
+    def fold(state: Column, block: Column) -> Column:
+        def record(best: Column) -> Column:
+            codes = F.transform(best, lambda edge: (edge["end"] - edge["start"]) * ids_per_end + edge["id"] + 1)
+            output = F.struct(block["text"].alias("text"), codes.alias("codes"))
+            return F.struct(F.slice(best, -carried, carried).alias("state"), output.alias("output"))
+
+        return F.aggregate(decode(block["codes"]), state, _relaxation(pieces), record)
+
+    return _scan(blocks, _origins(carried), fold, "struct<text string, codes array<long>>")
+
+
+def _walk_back_blocks(blocks: Column, ids_per_end: int, pieces: PieceTable) -> Column:
+    """The ids of the best path. Its first edge in a block tells how many characters it takes of the one before."""
+
+    def edge(code: Column, end: Column) -> Column:
+        start = end - (code / ids_per_end).cast("int")
+        return F.struct(end.alias("end"), start.alias("start"), (code % ids_per_end - 1).alias("id"))
+
+    def retreat(taken: Column, block: Column) -> Column:
+        def record(path: Column) -> Column:
+            ids = _path_ids(path, block["text"], pieces)
+            return F.struct((pieces.longest - path[0]["start"]).alias("state"), ids.alias("output"))
+
+        best = F.array(F.transform(block["codes"], edge))
+        path = F.transform(best, lambda own: _path(own, F.size(own) - 1 - taken, pieces.longest))
+        return F.transform(path, record)[0]
+
+    return F.flatten(_scan(blocks, F.lit(0), retreat, "array<int>"))

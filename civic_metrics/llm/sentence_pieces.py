@@ -27,9 +27,6 @@ from civic_metrics.llm.word_table import WordTable, interleave
 from civic_metrics.operators.joins import lookup
 from civic_metrics.storage import materialize
 
-# A stretch without any place that pieces cannot cross is cut after this many bytes, which bounds every lattice.
-MAX_WORD_BYTES = 1024
-
 COUNTING_SLICE_BYTES = 2**22
 
 Splitter = Callable[[pa.Array], tuple[Ragged, pa.Array]]
@@ -38,9 +35,9 @@ Splitter = Callable[[pa.Array], tuple[Ragged, pa.Array]]
 def encode_documents(docs: DataFrame, pieces: PieceTable, broadcast_bytes: int = 2**26) -> DataFrame:
     """Add `ids`, in place of any column of that name: the model's ids of the whole `text` of every row.
 
-    They equal those of the sentencepiece library, except next to the cuts in a word of over `MAX_WORD_BYTES`, where
-    they still decode to the same text. Of equally good unigram paths, the one with the longer last piece wins. A null
-    text has null ids, and an empty one has none. `broadcast_bytes` does not affect the result.
+    They equal those of the sentencepiece library, also for words of any length. Of equally good unigram paths, the one
+    with the longer last piece wins. A null text has null ids, an empty one has none, and repeated rows each get theirs.
+    `broadcast_bytes` does not affect the result.
     """
     spark = docs.sparkSession
     split = _word_splitter(spark, pieces)
@@ -103,10 +100,6 @@ def _split(texts: pa.Array, normalize: Callable, is_joinable: np.ndarray) -> tup
     spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
     is_cut[spaces[np.diff(spaces, prepend=-4) > 3]] = is_cut[offsets] = True
 
-    cuts = np.flatnonzero(is_cut)
-    for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-        characters = np.flatnonzero(starts_character[cuts[word] : cuts[word + 1]])
-        is_cut[cuts[word] + characters[np.diff(characters // MAX_WORD_BYTES, prepend=0) > 0]] = True
     cuts = np.flatnonzero(is_cut)
     words = Ragged(data, cuts).to_binary().view(pa.string()).dictionary_encode()
     return Ragged(words.indices.to_numpy(), np.searchsorted(cuts, offsets)), words.dictionary

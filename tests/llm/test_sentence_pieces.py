@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from civic_metrics.llm.piece_lattice import BLOCK_CHARACTERS, LONG_WORD
 from civic_metrics.llm.piece_table import PieceTable
 from civic_metrics.llm.queries import PIECE_MODEL, sentence_piece_ids
 from civic_metrics.llm.sentence_pieces import decode_ids, encode_documents
@@ -53,7 +54,7 @@ def test_a_unigram_model_takes_the_path_with_the_best_total_score(spark, tmp_pat
     path = tmp_path / "unigram.model"
     path.write_bytes(Path(tokenizer_file(PIECE_MODEL)).read_bytes() + AS_UNIGRAM)
     pieces = PieceTable(str(path))
-    texts = [*prose(0, 400).split(), "unbelievable"]
+    texts = [*prose(0, 400).split(), "unbelievable", "unbelievable" * 23]
 
     @cache
     def best_score(rest: str) -> float:
@@ -66,10 +67,14 @@ def test_a_unigram_model_takes_the_path_with_the_best_total_score(spark, tmp_pat
         assert sum(map(pieces.processor.get_score, ids)) == best_score("▁" + texts[doc_id])
 
 
-def test_endless_words_and_odd_texts_decode_to_themselves(spark, pieces):
-    texts = [*ODD_TEXTS, "a" * 1_000_000, " " * 50_000, "ни" * 30_000, prose(1, 3000).replace(" ", "")]
-    decoded = encode_documents(documents(spark, texts), pieces).select("doc_id", decode_ids("ids", pieces))
-    assert sorted(decoded.collect()) == list(enumerate(texts))
+def test_endless_words_equal_the_library_and_decode_to_themselves(spark, pieces):
+    chance = random.Random(0)
+    texts = [*ODD_TEXTS, "a" * 1_000_000, " " * 50_000, "-" * 3000, "ни" * 30_000, prose(1, 3000).replace(" ", "")]
+    texts += ["".join(chance.choices(letters, k=5000)) for letters in ("acgt", "-=", "a\N{LATIN SMALL LETTER HV}")]
+    texts += ["=" * (LONG_WORD + more) for more in range(-2, BLOCK_CHARACTERS + 2)]
+    encoded = encode_documents(documents(spark, texts), pieces).select("doc_id", decode_ids("ids", pieces), "ids")
+    expected = [(at, text, None if text is None else pieces.processor.encode(text)) for at, text in enumerate(texts)]
+    assert [row[0] for row, wanted in zip(sorted(encoded.collect()), expected, strict=True) if row != wanted] == []
 
 
 def test_decoding_ids_that_no_text_has(spark, pieces):
