@@ -1,42 +1,68 @@
 """Checking JSON values against JSON Schemas, with DataFrame functions only.
 
-Knows `type`, `enum`, `minimum`, `maximum`, `required`, `properties`, `additionalProperties` and `items`, at any depth.
-Other keywords are ignored.
+One fold walks down, a level per step, and pairs each part of the value with each subschema that applies to it. A second
+walks back up and judges every pair by those below it, which `anyOf` and its kin need.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The keywords that are checked, and those that only describe. Any other is reported, after this word.
+CHECKED = """
+    $ref additionalProperties allOf anyOf const enum exclusiveMaximum exclusiveMinimum items maxItems maxLength maximum
+    minItems minLength minimum not oneOf pattern properties required type uniqueItems
+""".split()
+ANNOTATIONS = """
+    $comment $defs $id $schema default definitions deprecated description examples format readOnly title writeOnly
+""".split()
+UNSUPPORTED = "unsupported "
+
 # The JSON type of a value, by the first character of its text.
 TYPE_BY_START = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
-STATE_TYPE = "struct<pending array<struct<path string, value variant, schema variant>>, found array<string>>"
+_OBJECT, _LIST = "map<string, variant>", "array<variant>"
+_NODES = "array<struct<parent int, via string, path string, value variant, schema variant, refs array<string>>>"
+_VERDICTS = "array<struct<parent int, via string, faults array<string>>>"
 
 
 def violations(value: Column, schema: Column) -> Column:
     """How the JSON text `value` breaks the JSON text `schema`, as `<keyword> at <path>`; empty if it does not.
 
-    The value is walked one level per step of a fold. A schema has no more levels than opening braces.
+    A keyword that applies but cannot be checked, such as a reference to another document, is listed as `UNSUPPORTED`.
     """
+    root = F.try_parse_json(schema)
+
+    def descend(levels: Column, _step: Column) -> Column:
+        below = F.flatten(F.transform(levels[0], lambda node, place: _children(node, place, root)))
+        return F.when(F.size(levels[0]) == 0, levels).otherwise(F.concat(F.array(below), levels))
+
+    def conclude(levels: Column) -> Column:
+        faults = F.aggregate(levels, F.array().cast(_VERDICTS), _judge)[0]["faults"]
+        unchecked = F.flatten(F.transform(F.flatten(levels), lambda node: _unsupported(node, root)))
+        return F.array_distinct(F.concat(faults, unchecked))
 
-    def step(state: Column, _level: Column) -> Column:
-        pending = F.flatten(F.transform(state["pending"], _children))
-        found = F.concat(state["found"], F.flatten(F.transform(state["pending"], _faults)))
-        return F.struct(pending, found).cast(STATE_TYPE)
+    # A schema has no more levels than opening braces, unless a reference restarts it on each level of the value.
+    rounds = F.when(schema.contains("$ref"), F.regexp_count(value, F.lit(r"[{\[]")) + 1).otherwise(1)
+    steps = F.sequence(F.lit(0), F.coalesce((F.regexp_count(schema, F.lit("[{]")) + 1) * rounds, F.lit(0)))
+    top = F.array(F.struct(F.lit(0), F.lit(""), F.lit("$"), F.try_parse_json(value), root, F.array()))
+    return F.aggregate(steps, F.array(top).cast(f"array<{_NODES}>"), descend, conclude)
 
-    root = F.struct(F.lit("$"), F.try_parse_json(value), F.try_parse_json(schema))
-    levels = F.sequence(F.lit(0), F.regexp_count(F.coalesce(schema, F.lit("")), F.lit("[{]")))
-    return F.aggregate(levels, F.struct(F.array(root), F.array()).cast(STATE_TYPE), step)["found"]
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a `value` that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
 
+def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(node["schema"], f"$['{name}']", kind)
 
-def _members(node: Column) -> Column:
-    return F.try_variant_get(node["value"], "$", "map<string, variant>")
+
+def _as(value: Column, kind: str) -> Column:
+    return F.try_variant_get(value, "$", kind)
 
 
 def _or_empty(values: Column) -> Column:
@@ -47,41 +73,132 @@ def _json(value: Column) -> Column:
     return F.coalesce(F.to_json(value), F.lit("null"))
 
 
-def _children(node: Column) -> Column:
-    """The members or elements of a node's value that its schema says something about."""
+def _referred(node: Column, root: Column) -> Column:
+    """The subschema that a node's `$ref` points to, unless that is elsewhere or leads round in a circle."""
+
+    def enter(schema: Column, token: Column) -> Column:
+        name = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        element = F.get(_as(schema, _LIST), token.try_cast("int"))
+        return F.coalesce(F.try_element_at(_as(schema, _OBJECT), name), element)
+
+    pointer = _keyword(node, "$ref", "string")
+    can_follow = pointer.rlike("^#(/|$)") & ~F.array_contains(node["refs"], pointer)
+    return F.when(can_follow, F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, enter))
+
 
-    def child(path: Column, value: Column, schema: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _pattern(node: Column) -> Column:
+    """A node's `pattern`, if it is a regular expression at all; a broken one would fail the task."""
+    pattern = _keyword(node, "pattern", "string")
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    return F.when(pattern.isNotNull() & compiled.isNotNull(), pattern)
+
+
+def _children(node: Column, place: Column, root: Column) -> Column:
+    """A node's members and elements, and its value itself, each with a subschema that applies to it."""
+
+    def part(path: Column, value: Column, schema: Column) -> Column:
+        return F.struct(place, F.lit(""), path, value, schema, F.array())
+
+    def branch(via: str, schema: Column) -> Column:
+        refs = F.array_append(node["refs"], _keyword(node, via, "string")) if via == "$ref" else node["refs"]
+        return F.struct(place, F.lit(via), node["path"], node["value"], schema, refs)
 
     def member(entry: Column) -> Column:
-        named = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry["key"])
-        schema = F.coalesce(named, _keyword(node, "additionalProperties", "variant"))
-        return child(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
+        named = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
+        schema = F.coalesce(named, _keyword(node, "additionalProperties"))
+        return part(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
 
     def element(value: Column, index: Column) -> Column:
-        return child(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items", "variant"))
+        path = F.concat(node["path"], F.lit("["), index.cast("string"), F.lit("]"))
+        return part(path, value, _keyword(node, "items"))
+
+    def branches(via: str) -> Column:
+        return F.transform(_keyword(node, via, _LIST), lambda schema: branch(via, schema))
+
+    lists = [
+        F.transform(F.map_entries(_as(node["value"], _OBJECT)), member),
+        F.transform(_as(node["value"], _LIST), element),
+        *map(branches, ("allOf", "anyOf", "oneOf")),
+        F.when(_keyword(node, "not").isNotNull(), F.array(branch("not", _keyword(node, "not")))),
+        F.when(_keyword(node, "$ref").isNotNull(), F.array(branch("$ref", _referred(node, root)))),
+    ]
+    every = F.concat(*[_or_empty(nodes.cast(_NODES)) for nodes in lists])
+    return F.filter(every, lambda child: child["schema"].isNotNull())
+
 
-    members = F.transform(F.map_entries(_members(node)), member)
-    elements = F.transform(F.try_variant_get(node["value"], "$", "array<variant>"), element)
-    return F.filter(F.concat(_or_empty(members), _or_empty(elements)), lambda one: one["schema"].isNotNull())
+def _judge(below: Column, level: Column) -> Column:
+    """The verdicts on the nodes of a `level`, from those `below` it, in which each node's children lie together."""
 
+    def judge_all(sides: Column) -> Column:
+        def verdict(node: Column, place: Column) -> Column:
+            first, from_last = (F.array_position(sides[side], place).cast("int") for side in (0, 1))
+            own = F.when(first > 0, F.slice(below, first, F.size(below) - from_last - first + 2))
+            faults = _let(_or_empty(own), lambda children: _faults(node, children))
+            return F.struct(node["parent"].alias("parent"), node["via"].alias("via"), faults.alias("faults"))
 
-def _faults(node: Column) -> Column:
-    """The keywords of a node's schema that its value breaks, leaving aside what the value contains."""
-    text = _json(node["value"])
+        return F.transform(level, verdict)
+
+    return _let(F.array(below["parent"], F.reverse(below["parent"])), judge_all)
+
+
+def _faults(node: Column, children: Column) -> Column:
+    """The keywords of a node's schema that its value breaks, followed by the faults of its parts."""
+
+    def passing(via: str) -> Column:
+        count = F.size(F.filter(children, lambda child: (child["via"] == via) & (F.size(child["faults"]) == 0)))
+        return F.when(_keyword(node, via).isNotNull(), count)
+
+    def listed(text: Column) -> Column:
+        broken = _own_checks(node, text)
+        broken |= {"anyOf": passing("anyOf") == 0, "oneOf": passing("oneOf") != 1, "not": passing("not") > 0}
+        return F.array(*[F.when(test, F.concat(F.lit(f"{name} at "), node["path"])) for name, test in broken.items()])
+
+    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_as(node["value"], _OBJECT)))
+    required = F.transform(absent, lambda name: F.concat(F.lit("required at "), node["path"], F.lit("."), name))
+    inherited = F.filter(children, lambda child: ~child["via"].isin("anyOf", "oneOf", "not"))["faults"]
+    return F.array_compact(F.concat(_let(_json(node["value"]), listed), _or_empty(required), F.flatten(inherited)))
+
+
+def _own_checks(node: Column, text: Column) -> dict[str, Column]:
+    """Whether a node's value, whose JSON is `text`, breaks each keyword; null where one is absent or does not apply."""
     kinds = F.create_map(*[F.lit(word) for pair in TYPE_BY_START.items() for word in pair])
     kind = F.coalesce(F.try_element_at(kinds, F.left(text, F.lit(1))), F.lit("number"))
-    number = F.when(kind == "number", text.try_cast("double"))
+    number, items = F.when(kind == "number", text.try_cast("double")), _as(node["value"], _LIST)
+    string = F.when(kind == "string", _as(node["value"], "string"))
     allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-    fits = F.exists(allowed, lambda name: (name == kind) | ((name == "integer") & (number % 1).eqNullSafe(0)))
-    broken = {
-        "unexpected": _json(node["schema"]) == "false",
-        "type": ~fits,
-        "enum": ~F.exists(_keyword(node, "enum", "array<variant>"), lambda option: _json(option) == text),
-        "minimum": number < _keyword(node, "minimum", "double"),
-        "maximum": number > _keyword(node, "maximum", "double"),
+
+    def limit(name: str) -> Column:
+        return _keyword(node, name, "double")
+
+    return {
+        "unexpected": ~_as(node["schema"], "boolean"),
+        "type": ~F.exists(allowed, lambda name: (name == kind) | ((name == "integer") & (number % 1).eqNullSafe(0))),
+        "enum": ~F.exists(_keyword(node, "enum", _LIST), lambda option: _json(option) == text),
+        "const": F.to_json(_keyword(node, "const")) != text,
+        "minimum": limit("minimum") > number,
+        "maximum": limit("maximum") < number,
+        "exclusiveMinimum": limit("exclusiveMinimum") >= number,
+        "exclusiveMaximum": limit("exclusiveMaximum") <= number,
+        "minLength": limit("minLength") > F.length(string),
+        "maxLength": limit("maxLength") < F.length(string),
+        "pattern": ~F.regexp_like(string, _pattern(node)),
+        "minItems": limit("minItems") > F.array_size(items),
+        "maxItems": limit("maxItems") < F.array_size(items),
+        "uniqueItems": F.when(
+            _keyword(node, "uniqueItems", "boolean"),
+            F.array_size(F.array_distinct(F.transform(items, _json))) < F.array_size(items),
+        ),
     }
-    faults = F.array(*[F.when(test, F.concat(F.lit(f"{name} at "), node["path"])) for name, test in broken.items()])
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_members(node)))
-    required = F.transform(absent, lambda name: F.concat(F.lit("required at "), node["path"], F.lit("."), name))
-    return F.array_compact(F.concat(faults, _or_empty(required)))
+
+
+def _unsupported(node: Column, root: Column) -> Column:
+    def is_unchecked(name: Column) -> Column:
+        return (
+            F.when(name == "$ref", _referred(node, root).isNull())
+            .when(name == "pattern", _pattern(node).isNull())
+            .when(name == "items", _keyword(node, "items", _LIST).isNotNull())
+            .otherwise(~name.isin(CHECKED + ANNOTATIONS))
+        )
+
+    names = F.filter(_or_empty(F.map_keys(_as(node["schema"], _OBJECT))), is_unchecked)
+    return F.transform(names, lambda name: F.concat(F.lit(UNSUPPORTED), name, F.lit(" at "), node["path"]))

@@ -1,9 +1,8 @@
 """Formatting chats that use tools as canonical JSON, with DataFrame functions only.
 
-Turns have `conv_id`, `turn`, `role` and `text`. An assistant's text may hold calls, each written as
-`<tool_call>{"id": ..., "name": ..., "arguments": {...}, "depends_on": [ids]}</tool_call>`; the arguments may also be
-a string of JSON, and the last two fields are optional. The text of a turn with the role `tool` is
-`{"tool_call_id": ..., "content": ...}`. Tools have a `name` and `parameters`, the JSON Schema of their arguments.
+Turns are as `chat_messages` describes them. Tools have a `name` and `parameters`, the JSON Schema of their arguments.
+Calls and results are linked by their keys alone. Unless its conversation needs several fragments, a text is never
+stored, and one that has nothing to do with tools is shuffled only once.
 """
 
 from __future__ import annotations
@@ -11,76 +10,82 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civic_metrics.llm.frames import broadcast_if_small, steps
-from civic_metrics.llm.json_schema import violations
-from civic_metrics.operators.joins import lookup, union_all
+from civic_metrics.llm.chat_messages import parse, placed, plain_message, tool_message, uses_tools
+from civic_metrics.llm.frames import Save, broadcast_if_small, steps
+from civic_metrics.llm.json_schema import UNSUPPORTED, violations
+from civic_metrics.llm.ranks import number_within
+from civic_metrics.operators.columns import compute_once
+from civic_metrics.operators.joins import flag_has_match, lookup, union_all
 from civic_metrics.storage import materialize
 
-CALL = r"(?s)<tool_call>(.*?)(?:</tool_call>|\z)"
-CALL_TYPE = "struct<id string, name string, arguments string, needs array<string>>"
 ROLES = ("system", "user", "assistant", "tool")
 
+# The ways in which a message mentions an identifier. A call that cannot be linked is only checked.
+CALL, RESULT, NEED, UNLINKABLE = range(4)
+
 # A linked result is ordered by its call's place and rank. Every other message has its own place and this rank.
 OWN_RANK = -1
 
 
+def format_conversations(turns: DataFrame, tools: DataFrame, fragment_messages: int = 1024) -> DataFrame:
+    """Each conversation as the one JSON text `{"messages": [...]}` of `link_messages`, with sorted keys and no spacing.
+
+    So that no row grows with its conversation, the text comes in `n_fragments` of up to `fragment_messages`, whatever
+    the turn numbers: the `json` of a `conv_id`, joined in the order of `fragment`, is the whole. `n_messages`,
+    `n_calls` and `problems` are the fragment's own; `valid` tells that the whole conversation has no problem.
+    """
+    sizes = turns.groupBy(_chat()).count().where(F.col("count") > fragment_messages)
+    long, messages = materialize(sizes.select("chat"), "long-chats"), link_messages(turns, tools).select("*", _chat())
+    whole = {"fragment": F.lit(0).cast("long"), "n_fragments": F.lit(1).cast("long"), "spoilt": F.lit(False)}
+    if long.isEmpty():
+        return _fragments(messages.withColumns(whole))
+    long = broadcast_if_small(long, F.length(F.col("chat").cast("string")))
+    with steps(turns.sparkSession, "long-chats") as save:
+        many = save(lookup(messages, long, ["chat"], "left_semi").distinct())
+        numbered = number_within(many, "chat", ["order"], save)
+        cut = flag_has_match(numbered, numbered.where(F.size("problems") > 0), ["chat"], "spoilt").selectExpr(
+            "*", f"index DIV {fragment_messages} AS fragment", f"ceil(width / {fragment_messages}) AS n_fragments"
+        )
+        cut = materialize(_fragments(cut), "chat-fragments")
+    return _fragments(lookup(messages, long, ["chat"], "left_anti").withColumns(whole)).unionByName(cut)
+
+
 def link_messages(turns: DataFrame, tools: DataFrame) -> DataFrame:
-    """A stored row per distinct turn: `conv_id`, `order`, the canonical JSON `message`, `n_calls` and `problems`.
+    """A row per turn: `conv_id`, `order`, the canonical JSON `message`, `n_calls` and `problems`.
 
     Sorting by `order` gives a topological order: a message's calls stand after those they depend on, and its results
-    follow it directly, in the order of its calls, wherever they arrived. The first call with an identifier is linked
-    with the first result that names it. Nothing is dropped; whatever does not fit is named in `problems`.
+    follow it directly, in the order of its calls, wherever they arrived. The nth call with an identifier is linked with
+    the nth result that names it. Nothing is dropped; whatever does not fit is named in `problems`.
 
-    Equal rows count once. Different rows with one turn number are ordered by the hash of their content, and a null turn
-    comes first. A null `conv_id` is a conversation like any other, a null text is empty, and a null role is a problem.
-    Of tools with one name, the last by schema counts. Other columns are not read.
+    Equal rows count once, and give equal messages. Different rows with one turn number are ordered by the hash of their
+    content, and a null turn comes first. A null `conv_id` is a conversation like any other, a null text is empty, and a
+    null role is a problem. Of tools with one name, the last by schema counts. Other columns are not read.
     """
+    turns, own_order = placed(turns), F.struct("place", F.lit(OWN_RANK).alias("rank"))
+    using = turns.where(uses_tools()).select("*", _chat())
     schemas = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
     with steps(turns.sparkSession, "tool-calls") as save:
-        messages = save(_parse(turns))
-        # Only the keys are read to find out whether any row is repeated; the texts are shuffled only if so.
-        if not messages.groupBy("conv_id", "place.turn", "place.tie").count().where(F.col("count") > 1).isEmpty():
-            messages = save(messages.distinct())
-        calls = messages.select("conv_id", "place", F.posexplode("calls").alias("rank", "call"), "n_ordered")
-        is_cyclic = F.col("rank") >= F.col("n_ordered")
-        calls = calls.select("conv_id", "place", "rank", "call.*", is_cyclic.alias("cyclic"))
-        is_result = F.col("role").eqNullSafe("tool")
-        links = save(_link(calls, messages.where(is_result)))
-        spoken = _spoken_messages(messages.where(~is_result), _check_calls(calls, links, schemas))
-        return materialize(spoken.unionByName(_result_messages(messages.where(is_result), links)), "messages")
-
-
-def serialise_conversations(messages: DataFrame, part_turns: int = 1024) -> DataFrame:
-    """Join linked `messages` into `conv_id`, `first_turn`, `n_messages`, `n_calls`, `problems`, `valid` and `json`.
-
-    The JSON is `{"messages": [...]}` with sorted keys and no spacing. A conversation gives a row per `part_turns` turn
-    numbers, and never one that parts a call from its result, so no row grows with the conversation. Where repeated turn
-    numbers crowd more messages than that into a part, each message, with its results, gets a row of its own.
-    """
-    parted = messages.withColumn("part", F.struct("conv_id", F.floor(F.col("order.place.turn") / part_turns)))
-    crowded = parted.where(F.col("order.rank") == OWN_RANK).groupBy("part").count().where(F.col("count") > part_turns)
-    crowded = broadcast_if_small(materialize(crowded, "crowded-parts"), 32 + F.length(F.col("part").cast("string")))
-    parted = lookup(parted, crowded, ["part"]).withColumn("share", F.when(F.col("count") > 0, F.col("order.place")))
-    in_order = F.sort_array(F.collect_list(F.struct("order", "message")))["message"]
-    problems = F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems"))))
-    joined = parted.groupBy("conv_id", "part", "share").agg(
-        F.min("order.place.turn").alias("first_turn"),
-        F.count("*").alias("n_messages"),
-        F.sum("n_calls").alias("n_calls"),
-        problems.alias("problems"),
-        (F.size(problems) == 0).alias("valid"),
-        F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
-    )
-    return joined.drop("part", "share")
-
+        schemas = broadcast_if_small(save(schemas), F.octet_length(F.concat_ws("", "name", "parameters")))
+        notes = materialize(_notes(save(_mentions(parse(using), schemas)), save), "tool-links")
 
-def _field(json: Column, name: str, kind: str = "string") -> Column:
-    return F.try_variant_get(json, f"$.{name}", kind)
+    written = compute_once(parse(lookup(using, notes, ["chat", "place"])), message=tool_message(F.col("call.name")))
+    # Spark writes a number that no double holds as this word.
+    overflows = F.regexp_count("message", F.lit("Infinity")) > F.regexp_count("text", F.lit("Infinity"))
+    linked = written.select(
+        "conv_id",
+        F.when(F.col("call").isNull(), own_order).otherwise(F.struct("call.place", "call.rank")).alias("order"),
+        "message",
+        F.size("calls").alias("n_calls"),
+        F.concat(F.coalesce("problems", F.array()), _named(number_out_of_range=overflows)).alias("problems"),
+    )
+    unknown_role = _named(unknown_role=~F.col("role").isin(*ROLES).eqNullSafe(True))
+    plain = turns.where(~uses_tools()).select("conv_id", own_order, plain_message(), F.lit(0), unknown_role)
+    return linked.union(plain)
 
 
-def _link_key(identifier: str) -> Column:
-    """Identifiers count within a conversation. Inside a struct, null conversations are equal."""
-    return F.when(F.col(identifier).isNotNull(), F.struct("conv_id", F.col(identifier).alias("id")))
+def _chat() -> Column:
+    """A conversation's key. Inside a struct, nulls are equal."""
+    return F.struct("conv_id").alias("chat")
 
 
 def _named(**problems: Column) -> Column:
@@ -88,114 +93,101 @@ def _named(**problems: Column) -> Column:
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in problems.items()]))
 
 
-def _parse(turns: DataFrame) -> DataFrame:
-    """Each turn with its `place`, `content`, `calls` in topological order, and the id that it `answers`."""
+def _gathered(problems: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(problems)))
 
-    def read_call(json: Column, raw: Column) -> Column:
-        # A call that is not JSON keeps its text, as arguments that are not JSON either.
-        arguments = F.coalesce(_field(json, "arguments"), F.when(json.isNotNull(), "{}"), raw)
-        needs = F.coalesce(F.array_compact(_field(json, "depends_on", "array<string>")), F.array())
-        return F.struct(_field(json, "id"), _field(json, "name"), arguments, F.sort_array(F.array_distinct(needs)))
 
-    role, text = F.col("role"), F.col("text")
-    turns = turns.select("conv_id", "turn", "role", F.coalesce(text, F.lit("")).alias("text"))
-    written = F.when(role == "assistant", F.regexp_extract_all(text, F.lit(CALL), 1)).otherwise(F.array())
-    calls = F.zip_with(F.transform(written, lambda call: F.try_parse_json(call)), written, read_call)
-    result = F.when(role == "tool", F.try_parse_json(text))
-    said = F.when(F.size(written) > 0, F.btrim(F.regexp_replace(text, CALL, ""), F.lit(" \t\r\n")))
-    parsed = turns.select(
-        "conv_id",
-        F.struct("turn", F.xxhash64(role, text).alias("tie")).alias("place"),
-        "role",
-        F.coalesce(_field(result, "content"), said, text).alias("content"),
-        _field(result, "tool_call_id").alias("answers"),
-        _sort_topologically(calls.cast(f"array<{CALL_TYPE}>")).alias("sorted"),
-    )
-    columns = {"calls": F.concat("sorted.ordered", "sorted.waiting"), "n_ordered": F.size("sorted.ordered")}
-    return parsed.withColumns(columns).drop("sorted")
-
-
-def _sort_topologically(calls: Column) -> Column:
-    """Kahn's algorithm on one message's calls: `ordered`, and `waiting`, those on or behind a cycle, as written."""
-
-    def release(state: Column, _call: Column) -> Column:
-        def is_blocked(call: Column) -> Column:
-            return F.arrays_overlap(call["needs"], state["waiting"]["id"]).eqNullSafe(True)
-
-        ready = F.filter(state["waiting"], lambda call: (F.size(call["needs"]) == 0) | ~is_blocked(call))
-        waiting = F.filter(state["waiting"], lambda call: (F.size(call["needs"]) > 0) & is_blocked(call))
-        return F.struct(F.concat(state["ordered"], ready).alias("ordered"), waiting.alias("waiting"))
+def _mentions(parsed: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Each `id` that a message calls, answers or needs from another, with what is wrong with a call in itself."""
 
-    start = F.struct(F.array(), calls).cast(f"struct<ordered array<{CALL_TYPE}>, waiting array<{CALL_TYPE}>>")
-    return F.aggregate(calls, start, release)
+    def mention(kind: Column | int, identifier: Column, rank=OWN_RANK, name=None, arguments=None) -> Column:
+        texts = {"id": identifier, "name": name, "arguments": arguments}
+        fields = [F.lit(value).cast("string").alias(field) for field, value in texts.items()]
+        return F.struct(F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), *fields)
 
+    def called(call: Column, rank: Column) -> Column:
+        kind = F.when(F.array_position("calls.id", call["id"]) == rank + 1, CALL).otherwise(UNLINKABLE)
+        return mention(kind, call["id"], rank, call["name"], call["arguments"])
 
-def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per identifier that some call has: its first `call`, and the place of its first `result`, if any."""
-    called = calls.groupBy(_link_key("id").alias("link")).agg(F.min(F.struct("place", "rank", "name")).alias("call"))
-    answered = results.groupBy(_link_key("answers").alias("link")).agg(F.min("place").alias("result"))
-    # Both sides have unique keys and no text, so the hash tables are small and even.
-    return called.join(answered.hint("shuffle_hash"), "link", "left")
+    needed = F.transform(F.array_except(F.flatten("calls.needs"), "calls.id"), lambda need: mention(NEED, need))
+    listed = F.when(F.col("role") == "tool", F.array(mention(RESULT, F.col("answers"))))
+    listed = listed.otherwise(F.concat(F.transform("calls", called), needed))
+    mentions = lookup(parsed.select("chat", "place", "cyclic", F.inline(listed)), schemas, ["name"])
 
+    def worded(violation: Column) -> Column:
+        unsupported = F.concat(F.lit("unsupported_schema: "), F.substr(violation, F.lit(len(UNSUPPORTED) + 1)))
+        invalid = F.concat(F.lit("invalid_arguments: "), violation)
+        return F.when(violation.startswith(UNSUPPORTED), unsupported).otherwise(invalid)
 
-def _check_calls(calls: DataFrame, links: DataFrame, schemas: DataFrame) -> DataFrame:
-    """`conv_id`, `place` and `problem` for everything that is wrong with a call."""
-    checked = lookup(lookup(calls.withColumn("link", _link_key("id")), links, ["link"]), schemas, ["name"])
-    is_first = (F.col("call.place") == F.col("place")) & (F.col("call.rank") == F.col("rank"))
     is_json = F.try_parse_json("arguments").isNotNull()
-    problems = _named(
+    faults = _named(
         malformed_call=F.col("id").isNull() | F.col("name").isNull() | ~is_json,
         unknown_tool=F.col("name").isNotNull() & F.col("parameters").isNull(),
         malformed_schema=F.col("parameters").isNotNull() & F.try_parse_json("parameters").isNull(),
-        duplicate_call=~is_first,
-        missing_result=is_first & F.col("result").isNull(),
+        duplicate_call=(F.col("kind") == UNLINKABLE) & F.col("id").isNotNull(),
         dependency_cycle=F.col("cyclic"),
     )
-    invalid = F.when(is_json, violations(F.col("arguments"), F.col("parameters"))).otherwise(F.array())
-    invalid = F.transform(invalid, lambda violation: F.concat(F.lit("invalid_arguments: "), violation))
-    own = checked.select("conv_id", "place", F.explode(F.concat(problems, invalid)).alias("problem"))
-
-    needs = calls.select("conv_id", "place", F.explode("needs").alias("need")).withColumn("link", _link_key("need"))
-    unmet = lookup(needs, links, ["link"]).where(F.col("call").isNull() | (F.col("call.place") > F.col("place")))
-    return union_all([own, unmet.select("conv_id", "place", F.lit("unmet_dependency").alias("problem"))])
-
-
-def _spoken_messages(messages: DataFrame, problems: DataFrame) -> DataFrame:
-    def canonical(call: Column) -> Column:
-        # A variant keeps the members of its objects sorted by key, at every depth.
-        arguments = F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant"))
-        needs = F.when(F.size(call["needs"]) > 0, call["needs"])
-        fields = {"arguments": arguments, "depends_on": needs, "id": call["id"], "name": call["name"]}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-    key = F.struct("conv_id", "place").alias("key")
-    listed = problems.groupBy(key).agg(F.collect_set("problem").alias("problems"))
-    calls = F.when(F.size("calls") > 0, F.transform("calls", canonical))
-    unknown_role = _named(unknown_role=~F.col("role").isin(*ROLES).eqNullSafe(True))
-    # Only a message with calls can have such problems, so all the others pass by the join and its shuffle.
-    calling = messages.where(F.size("calls") > 0).select("*", key).join(listed, "key", "left")
-    return union_all([calling, messages.where(F.size("calls") == 0)]).select(
-        "conv_id",
-        F.struct("place", F.lit(OWN_RANK).alias("rank")).alias("order"),
-        F.to_json(F.struct("content", "role", calls.alias("tool_calls"))).alias("message"),
-        F.size("calls").alias("n_calls"),
-        F.sort_array(F.concat(F.coalesce("problems", F.array()), unknown_role)).alias("problems"),
+    invalid = F.when(is_json, F.transform(violations(F.col("arguments"), F.col("parameters")), worded))
+    problems = F.when(F.col("kind").isin(CALL, UNLINKABLE), F.concat(faults, F.coalesce(invalid, F.array())))
+    problems = problems.otherwise(_named(malformed_result=F.col("id").isNull()))
+    return mentions.select("chat", "id", "kind", "place", "rank", "name", problems.alias("problems"))
+
+
+def _in_turn(uses: DataFrame, save: Save) -> DataFrame:
+    """Add `index`: how many calls, or results, with the same identifier came before in the conversation."""
+    uses = uses.withColumn("series", F.struct("chat", "id", "kind"))
+    series = F.xxhash64("series").alias("hash")
+    reused = save(uses.groupBy(series).count().where(F.col("count") > 1).select("hash"))
+    if reused.isEmpty():
+        return uses.withColumn("index", F.lit(0))
+    uses = uses.select("*", series)
+    numbered = number_within(save(lookup(uses, reused, ["hash"], "left_semi").distinct()), "series", ["place"], save)
+    return union_all([numbered, lookup(uses, reused, ["hash"], "left_anti").withColumn("index", F.lit(0))])
+
+
+def _notes(mentions: DataFrame, save: Save) -> DataFrame:
+    """Per message that has either: the `call` that it answers, and its `problems`."""
+    kind, key = F.col("kind"), ["chat", "id"]
+    uses = _in_turn(mentions.where(kind.isin(CALL, RESULT)).dropna(subset="id"), save)
+    calls = uses.where(kind == CALL).select(*key, "index", F.struct("place", "rank", "name").alias("call"))
+    results = uses.where(kind == RESULT).select(*key, "index", "place")
+    # The keys are unique and carry no text, so adaptive execution can size the hash tables evenly.
+    links = save(calls.join(results.hint("shuffle_hash"), [*key, "index"], "full"))
+
+    # What is left over is explained by the first call with its identifier, if there is one.
+    surplus = links.where(F.col("call").isNull()).select(*key, "place", F.lit(RESULT).alias("kind"))
+    loose = save(surplus.unionByName(mentions.where(kind == NEED).select(surplus.columns)))
+    firsts = lookup(mentions.where(kind == CALL), loose.select(*key), key, "left_semi")
+    explained = lookup(loose, firsts.groupBy(*key).agg(F.min("place").alias("first")), key)
+    is_unknown = F.col("first").isNull()
+    unlinked = _named(
+        orphan_result=(kind == RESULT) & is_unknown,
+        duplicate_result=(kind == RESULT) & ~is_unknown,
+        unmet_dependency=(kind == NEED) & (is_unknown | (F.col("first") > F.col("place"))),
     )
-
-
-def _result_messages(results: DataFrame, links: DataFrame) -> DataFrame:
-    is_linked = F.col("result").eqNullSafe(F.col("place"))
-    unlinked = F.struct("place", F.lit(OWN_RANK).alias("rank"))
-    order = F.when(is_linked, F.struct("call.place", "call.rank")).otherwise(unlinked)
-    name = F.when(is_linked, F.col("call.name")).alias("name")
-    return lookup(results.withColumn("link", _link_key("answers")), links, ["link"]).select(
+    findings = [
+        links.dropna(subset=["call", "place"]).select("chat", "place", "call"),
+        links.where(F.col("place").isNull()).select("chat", "call.place", F.lit(["missing_result"]).alias("problems")),
+        explained.select("chat", "place", unlinked.alias("problems")),
+        mentions.where(F.size("problems") > 0).select("chat", "place", "problems"),
+    ]
+    problems = _gathered(F.collect_set("problems")).alias("problems")
+    return union_all(findings).groupBy("chat", "place").agg(F.max("call").alias("call"), problems)
+
+
+def _fragments(messages: DataFrame) -> DataFrame:
+    listed = F.sort_array(F.collect_set(F.struct("order", "message", "n_calls", "problems")))
+    joined = messages.groupBy("conv_id", "fragment", "n_fragments", "spoilt").agg(listed.alias("listed"))
+    opening = F.when(F.col("fragment") == 0, '{"messages":[').otherwise(",")
+    closing = F.when(F.col("fragment") == F.col("n_fragments") - 1, "]}").otherwise("")
+    problems = _gathered(F.col("listed.problems"))
+    return joined.select(
         "conv_id",
-        order.alias("order"),
-        F.to_json(F.struct("content", name, "role", F.col("answers").alias("tool_call_id"))).alias("message"),
-        F.lit(0).alias("n_calls"),
-        _named(
-            malformed_result=F.col("answers").isNull(),
-            orphan_result=F.col("answers").isNotNull() & F.col("call").isNull(),
-            duplicate_result=F.col("call").isNotNull() & ~is_linked,
-        ).alias("problems"),
+        "fragment",
+        "n_fragments",
+        F.size("listed").cast("long").alias("n_messages"),
+        F.aggregate("listed.n_calls", F.lit(0).cast("long"), lambda total, calls: total + calls).alias("n_calls"),
+        problems.alias("problems"),
+        (~F.col("spoilt") & (F.size(problems) == 0)).alias("valid"),
+        F.concat(opening, F.array_join("listed.message", ","), closing).alias("json"),
     )

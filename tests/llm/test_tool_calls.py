@@ -1,11 +1,13 @@
 # All chat turns and tools in this file are made up for the tests.
 import json
+import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from civic_metrics.llm.json_schema import violations
-from civic_metrics.llm.tool_calls import link_messages, serialise_conversations
+from civic_metrics.llm.tool_calls import format_conversations
 from tests.llm.support import by_id, with_extras
 
 TURN_SCHEMA = "conv_id long, turn long, role string, text string"
@@ -35,8 +37,12 @@ def result(identifier, content="ok") -> tuple:
 def formatted(spark, rows, **options):
     tools = [("trip", json.dumps(TRIP)), ("trip", json.dumps(TRIP)), ("echo", None), ("broken", "{"), (None, "{}")]
     turns = with_extras(spark.createDataFrame(rows, TURN_SCHEMA), "place", "content", "calls", "name")
-    messages = link_messages(turns, spark.createDataFrame(tools, "name string, parameters string"))
-    return serialise_conversations(messages, **options)
+    tools.append(("exotic", '{"dependentRequired": {}}'))
+    return format_conversations(turns, spark.createDataFrame(tools, "name string, parameters string"), **options)
+
+
+def canonical(messages: list[dict]) -> str:
+    return json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
 def numbered(conversations) -> list[tuple]:
@@ -61,6 +67,91 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert dict(values.select("value", violations(F.col("value"), F.lit(json.dumps(TRIP)))).collect()) == cases
 
 
+def test_alternatives_references_and_limits_are_checked_and_other_keywords_reported(spark):
+    optional = {"anyOf": [{"$ref": "#/$defs/a~1b"}, {"type": "null"}], "$defs": {"a/b": {"required": ["x"]}}}
+    tree = {"properties": {"size": {"const": 1}, "parts": {"items": {"$ref": "#"}}}}
+    text = {"minLength": 2, "maxLength": 3, "pattern": "^é", "title": "a word"}
+    either = {"items": {"oneOf": [{"type": "integer"}, {"exclusiveMinimum": 2}]}}
+    cases = [
+        (optional, {"x": 1}, []),
+        (optional, {}, ["anyOf at $"]),
+        (tree, {"parts": [{"size": 1}, {"parts": [{"size": 2}]}]}, ["const at $.parts[1].parts[0].size"]),
+        (text, "é😀😀", []),
+        (text, "a", ["minLength at $", "pattern at $"]),
+        (text, "éabc", ["maxLength at $"]),
+        (text, 7, []),
+        (either, [2, 2.5, 3, 1.5], ["oneOf at $[2]", "oneOf at $[3]"]),
+        ({"allOf": [{"minItems": 3}, {"uniqueItems": True}]}, [1, 1], ["minItems at $", "uniqueItems at $"]),
+        ({"not": {"const": None}}, None, ["not at $"]),
+        ({"not": {"const": None}, "exclusiveMaximum": 1}, 1, ["exclusiveMaximum at $"]),
+        ({"pattern": "("}, "a", ["unsupported pattern at $"]),
+        ({"anyOf": [{"$ref": "#"}, {"$ref": "other.json"}]}, 1, ["unsupported $ref at $"]),
+        ({"properties": {"a": {"multipleOf": 2}}}, {"a": 3}, ["unsupported multipleOf at $.a"]),
+    ]
+    rows = spark.createDataFrame([(json.dumps(value), json.dumps(schema)) for schema, value, _ in cases])
+    assert [found for found, in rows.select(violations(rows[0], rows[1])).collect()] == [case[2] for case in cases]
+
+
+def random_chat(chance: random.Random) -> list[dict]:
+    """Messages whose calls reuse a few identifiers, and whose results come in any order, twice or never."""
+
+    def some_call(identifier: str) -> dict:
+        needs = {"depends_on": sorted(chance.sample("abcd", chance.randint(1, 2)))} if chance.random() < 0.3 else {}
+        return {"id": identifier, "name": "echo", "arguments": {"n": chance.randrange(9)}, **needs}
+
+    messages = []
+    for _ in range(chance.randint(1, 4)):
+        calls = list(map(some_call, chance.sample("abcd", chance.randint(1, 3))))
+        answered = [one["id"] for one in calls for _ in range(chance.choice([0, *[1] * 12, 2]))]
+        messages += [{"role": "user", "content": "?"}, {"role": "assistant", "content": "", "tool_calls": calls}]
+        for identifier in chance.sample(answered, len(answered)) + ["e"] * (chance.random() < 0.05):
+            outcome = chance.choice([{"content": str(chance.random())}, {"content": None, "is_error": True}])
+            messages.append({"role": "tool", "tool_call_id": identifier, **outcome})
+    return messages
+
+
+def as_turn(message: dict) -> tuple[str, str]:
+    if message["role"] == "tool":
+        return "tool", json.dumps({key: value for key, value in message.items() if key != "role"})
+    calls = [f"<tool_call>{json.dumps(one)}</tool_call>" for one in message.get("tool_calls", ())]
+    return message["role"], message["content"] + "".join(calls)
+
+
+def linked_by_hand(messages: list[dict]) -> tuple[str, list[str]]:
+    results, problems, placed, seen = defaultdict(list), set(), {}, set()
+    for turn, message in enumerate(messages):
+        results[message.get("tool_call_id")].append(turn)
+        placed[turn, -1] = message
+    for turn, message in enumerate(messages):
+        waiting, ordered = message.get("tool_calls", []), []
+        while ready := [one for one in waiting if not {c["id"] for c in waiting} & {*one.get("depends_on", ())}]:
+            waiting, ordered = [one for one in waiting if one not in ready], ordered + ready
+        seen |= {one["id"] for one in ordered + waiting}
+        for rank, one in enumerate(ordered + waiting):
+            placed[turn, -1] = message | {"tool_calls": ordered + waiting}
+            faults = {"dependency_cycle": waiting, "unmet_dependency": {*one.get("depends_on", ())} - seen}
+            problems |= {name for name, holds in (faults | {"missing_result": not results[one["id"]]}).items() if holds}
+            if results[one["id"]]:
+                placed[turn, rank] = placed.pop((results[one["id"]].pop(0), -1)) | {"name": "echo"}
+    surplus = {identifier for identifier, left in results.items() if identifier and left}
+    problems |= {"duplicate_result" if identifier in seen else "orphan_result" for identifier in surplus}
+    return canonical([placed[place] for place in sorted(placed)]), sorted(problems)
+
+
+def test_random_chats_in_fragments_equal_a_plain_linker(spark):
+    chance = random.Random(0)
+    chats = [random_chat(chance) for _ in range(300)]
+    rows = [(conv_id, 1000 * turn, *rest) for conv_id, turn, *rest in numbered(map(as_turn, chat) for chat in chats)]
+    fragments = defaultdict(list)
+    for row in sorted(formatted(spark, rows + rows[::7], fragment_messages=8).collect()):
+        fragments[row.conv_id].append(row)
+    for conv_id, chat in enumerate(chats):
+        own, (text, problems) = fragments[conv_id], linked_by_hand(chat)
+        assert "".join(row.json for row in own) == text
+        assert sorted({problem for row in own for problem in row.problems}) == problems
+        assert {(row.valid, row.n_fragments) for row in own} == {(not problems, (len(chat) + 7) // 8)}
+
+
 def test_calls_and_results_are_linked_ordered_and_written_canonically(spark):
     calls = call("c", depends_on=["b", "a"])
     calls += call("b", "trip", depends_on=["a"], arguments='{"days": 2, "city": "Forlì"}')
@@ -89,7 +180,7 @@ def test_calls_and_results_are_linked_ordered_and_written_canonically(spark):
         {"role": "tool", "tool_call_id": "c", "name": "echo", "content": "ok"},
         {"role": "user", "content": "Well?"},
     ]
-    assert row.json == json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    assert row.json == canonical(messages)
     assert (row.n_messages, row.n_calls, row.problems, row.valid) == (6, 3, [], True)
 
 
@@ -110,6 +201,9 @@ def test_faults_are_named_and_no_turn_is_lost(spark):
         ([("assistant", a_after_b + call("b", depends_on=["a"])), result("a"), result("b")], ["dependency_cycle"]),
         ([("assistant", a_after_b), result("a"), ("assistant", call("b")), result("b")], ["unmet_dependency"]),
         ([("assistant", call("a")), result("a"), ("assistant", call("b", depends_on=["a"])), result("b")], []),
+        ([("assistant", call("a")), result("a", "one"), ("assistant", call("a")), result("a", "two")], []),
+        ([("assistant", call("a", "exotic")), result("a")], ["unsupported_schema: dependentRequired at $"]),
+        ([("assistant", call("a")), ("tool", '{"tool_call_id": "a", "content": 1e400}')], ["number_out_of_range"]),
         ([(None, "who?"), ("narrator", "me")], ["unknown_role"]),
         ([("user", call("a")), ("assistant", None), ("user", ""), ("assistant", "x" * 2_000_000)], []),
     ]
@@ -118,14 +212,20 @@ def test_faults_are_named_and_no_turn_is_lost(spark):
     assert found == [(len(turns), problems) for turns, problems in cases]
 
 
-def test_long_and_crowded_conversations_are_split_but_never_between_call_and_result(spark):
-    long_one = numbered([[("user", "hi")] * 3 + [("assistant", call("a"))] + [("user", "so?")] * 5 + [result("a")]])
-    crowded = [(1, 7, "user", str(number)) for number in range(9)]
+def test_a_conversation_is_one_text_whatever_its_length_and_turn_numbers(spark):
+    long_one = [("system", "Be brief."), *(("user", str(number)) for number in range(1099))]
+    crowded = [(1, 7, "user", str(number)) for number in range(1500)]
+    sparse = [(2, 1000, "user", "Why?"), (2, 2000, "assistant", "Because.")]
+    chain = [(3, 0, "assistant", "".join(call(str(at), depends_on=[str(at + 1)][: 799 - at]) for at in range(800)))]
     without_keys = [(None, None, "assistant", call("a")), (None, None, *result("a"))]
-    rows = formatted(spark, long_one + crowded + without_keys, part_turns=8).collect()
-    assert sorted((row.first_turn, row.n_messages) for row in rows if row.conv_id == 0) == [(0, 9), (8, 1)]
-    assert [row.n_messages for row in rows if row.conv_id == 1] == [1] * 9
-    assert [(row.n_messages, row.valid) for row in rows if row.conv_id is None] == [(2, True)]
+    texts, rows = defaultdict(str), numbered([long_one]) + crowded + sparse + chain + without_keys
+    for row in sorted(formatted(spark, rows).collect(), key=lambda row: row.fragment):
+        assert row.n_messages <= 1024 and row.valid == (row.conv_id != 3)
+        texts[row.conv_id] += row.json
+    chats = {conv_id: json.loads(text)["messages"] for conv_id, text in texts.items()}
+    assert {conv_id: len(chat) for conv_id, chat in chats.items()} == {0: 1100, 1: 1500, 2: 2, 3: 1, None: 2}
+    assert [(message["role"], message["content"]) for message in chats[0]] == long_one
+    assert [int(one["id"]) for one in chats[3][0]["tool_calls"]] == list(range(799, -1, -1))
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None)]])
