@@ -8,6 +8,7 @@ cutoffs reject a subset, so each rule may then be relaxed to where it serves bes
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,6 @@ from civic_metrics.llm.binomial import upper_bound
 from civic_metrics.llm.frames import broadcast_if_small, extend_struct, steps
 from civic_metrics.llm.text_measures import MEASURES, measure_text
 from civic_metrics.operators.columns import compute_once
-from civic_metrics.operators.joins import lookup
 from civic_metrics.storage import materialize
 
 # The base rules, which need no labels.
@@ -56,19 +56,22 @@ class RiskLimits:
     """With probability `confidence`, no stratum loses over `false_rejection` of its good documents to the cutoffs.
 
     That share is of the documents that pass the base rules, and presumes that the labelled ones are a random sample.
-    Strata with fewer than `min_good` good labels are pooled into one. Within the guarantee, rejecting a good document
-    counts as much as keeping `rejection_cost` bad ones.
+    Within the guarantee, rejecting a good document counts as much as keeping `rejection_cost` bad ones.
     """
 
     false_rejection: float = 0.05
     confidence: float = 0.95
-    min_good: int = 150
     rejection_cost: float = 5.0
 
     def __post_init__(self):
         if not (0 < self.false_rejection < 1 and 0 < self.confidence < 1):
             raise ValueError("false_rejection and confidence must lie between 0 and 1.")
 
+    @property
+    def fewest_labels(self) -> float:
+        """With fewer good labels, not even rejecting none of them certifies anything."""
+        return math.log(1 - self.confidence) / math.log(1 - self.false_rejection)
+
 
 def calibrate(
     docs: DataFrame,
@@ -79,50 +82,70 @@ def calibrate(
 ) -> DataFrame:
     """Choose cutoffs from all `labels`, whose `quality` is 1 for a good `doc_id` and 0 for a bad one.
 
-    Gives a stored row per `stratum`, null for the pool, which also takes documents whose stratum is null: `n_good`,
-    the certified `risk_bound`, and `cutoffs`, one per rule, infinite for a rule that is off. Where the labels are too
-    few to certify anything, all rules are off. Null labels are ignored, a document with differing labels counts as
-    good, and repeated rows count once.
+    Gives a stored row per labelled `stratum`, of which null is one: `n_good`, the `risk_bound` that its own labels
+    certify, and `cutoffs`, one per rule, infinite for a rule that is off. Where the labels are too few to certify
+    anything, all rules are off. Null labels are ignored, a document with differing labels counts as good, and repeated
+    rows count once.
     """
+    with steps(docs.sparkSession, "measures") as save:
+        return _calibrate(save(_measured(docs, stratum, ["doc_id"])), labels, limits, rules)
+
+
+def apply_rules(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Judge the whole `text` of every row by the base rules and by the `cutoffs` of its own stratum, if it has any.
+
+    Adds the text's measures, `base_failed`, the names of the `failed_rules`, and `kept`, true if nothing failed; they
+    replace columns of those names. A null or empty text has no words and fails the base rules. A value that equals its
+    cutoff passes, and repeated rows each get their verdict.
+    """
+    return _judge(_measured(docs, stratum, ["*"]), cutoffs, rules)
+
+
+def judge_documents(
+    docs: DataFrame,
+    labels: DataFrame,
+    columns: Sequence[str] = ("doc_id",),
+    stratum: str = "lang",
+    limits: RiskLimits = RiskLimits(),
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
+    """`calibrate` and `apply_rules` with one measuring of each text. Only the rows' `columns` are stored."""
+    measured = materialize(_measured(docs, stratum, columns), "measures")
+    return _judge(measured, _calibrate(measured, labels, limits, rules), rules)
+
+
+def _measured(docs: DataFrame, stratum: str, columns: Sequence[str]) -> DataFrame:
+    packed = docs.select(F.struct(*columns).alias("doc"), F.col(stratum).cast("string").alias("stratum"), "text")
+    return compute_once(packed, measures=measure_text("text")).drop("text")
+
+
+def _calibrate(measured: DataFrame, labels: DataFrame, limits: RiskLimits, rules: Sequence[Rule]) -> DataFrame:
     measures = F.col("measures")
     rungs = F.array(*[sum((rule.value(measures) <= cutoff).cast("int") for cutoff in rule.ladder) for rule in rules])
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
-    with steps(docs.sparkSession, "calibration") as save:
-        measured = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text")
-        measured = save(measured.select("doc_id", "stratum", measure_text("text").alias("measures")))
-        graded = measured.where(~_fails_base(measures)).select("doc_id", "stratum", rungs.alias("rungs"))
+    graded = measured.where(~_fails_base(measures)).select("doc.doc_id", "stratum", rungs.alias("rungs"))
+    with steps(measured.sparkSession, "calibration") as save:
+        # A stratum has a row per combination of rungs at most, however many documents are labelled.
         tallies = save(graded.join(verdicts, "doc_id").distinct().groupBy("stratum", "good", "rungs").count())
-        sizes = tallies.where("good AND stratum IS NOT NULL").groupBy("stratum").agg(F.sum("count").alias("n_good"))
-        large = save(sizes.where(F.col("n_good") >= limits.min_good).select("stratum", F.col("stratum").alias("own")))
-        significance = (1 - limits.confidence) / (large.count() + 1)
+        sizes = tallies.where("good").groupBy("stratum").agg(F.sum("count").alias("n_good"))
+        # A stratum that cannot be certified cannot be so by mistake either, and needs no share (Tarone, 1990).
+        significance = (1 - limits.confidence) / max(sizes.where(F.col("n_good") >= limits.fewest_labels).count(), 1)
 
         def choose(key: tuple, tally: pd.DataFrame) -> pd.DataFrame:
             return pd.DataFrame([{"stratum": key[0], **_choose_cutoffs(tally, rules, limits, significance)}])
 
-        # A group has a row per combination of rungs at most, however many documents are labelled.
-        pooled = lookup(tallies, large, ["stratum"]).groupBy("own", "good", "rungs").agg(F.sum("count").alias("count"))
         schema = "stratum string, n_good long, risk_bound double, cutoffs array<double>"
-        return materialize(pooled.groupBy("own").applyInPandas(choose, schema), "cutoffs")
+        return materialize(tallies.groupBy("stratum").applyInPandas(choose, schema), "cutoffs")
 
 
-def apply_rules(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang", rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Judge the whole `text` of every row by the base rules and the `cutoffs` of its stratum, or else of the pool.
-
-    Adds the text's measures, `base_failed`, the names of the `failed_rules`, and `kept`, true if nothing failed; they
-    replace columns of those names. A null or empty text has no words and fails the base rules. A value that equals its
-    cutoff passes. Without any cutoffs, only the base rules apply.
-    """
-    pool = cutoffs.where(F.col("stratum").isNull()).first()
-    fallback = F.lit(list(pool.cutoffs) if pool else [np.inf] * len(rules))
-    own = broadcast_if_small(cutoffs.select("stratum", "cutoffs"), F.length("stratum") + 8 * len(rules))
-    packed = docs.select(F.struct("*").alias("doc"), F.col(stratum).cast("string").alias("stratum"))
-    joined = packed.join(own, "stratum", "left").withColumn("cutoffs", F.coalesce("cutoffs", fallback))
-
+def _judge(measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    own = cutoffs.select(F.col("stratum").alias("calibrated"), "cutoffs")
+    own = broadcast_if_small(own, F.length("calibrated") + 8 * len(rules))
     measures = F.col("measures")
     failures = [F.when(rule.value(measures) > F.col("cutoffs")[at], rule.name) for at, rule in enumerate(rules)]
     failed_rules = F.array_compact(F.array(*failures))
     return extend_struct(
-        compute_once(joined, measures=measure_text("doc.text")),
+        measured.join(own, F.col("stratum").eqNullSafe(F.col("calibrated")), "left"),
         "doc",
         **{name: measures[name] for name in MEASURES},
         base_failed=_fails_base(measures),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civic_metrics.llm.binomial import upper_bound
-from civic_metrics.llm.quality import RULES, RiskLimits, Rule, _choose_cutoffs, apply_rules, calibrate
+from civic_metrics.llm.quality import RULES, RiskLimits, Rule, _choose_cutoffs, apply_rules, calibrate, judge_documents
 from civic_metrics.llm.queries import quality_verdicts
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_texts, table_rows, with_extras, words_of
 
@@ -59,10 +59,13 @@ def test_sample_is_measured_exactly_and_loses_its_junk(spark, sample_dir):
     assert not any(row.kept and row.base_failed for row in rows.values())
     judged = [(label["quality"], rows[label["doc_id"]]) for label in table_rows(sample_dir, "labels")]
     assert np.mean([row.kept for quality, row in judged if quality and not row.base_failed]) >= 0.99
-    assert np.mean([row.kept for quality, row in judged if not quality]) <= 0.05
+    # Only the largest language of the sample has enough labels to certify any cutoff.
+    certified = {row["doc_id"] for row in table_rows(sample_dir, "documents") if row["lang"] == "en"}
+    assert np.mean([row.kept for quality, row in judged if not quality and row.doc_id in certified]) <= 0.05
+    assert all(row.kept != row.base_failed for doc_id, row in rows.items() if doc_id not in certified)
 
 
-def test_each_stratum_gets_its_own_cutoffs_and_small_ones_share_a_pool(spark):
+def test_each_stratum_gets_its_own_cutoffs(spark):
     def marked(seed):
         return prose(seed, 30).replace(" ", " | ")
 
@@ -74,14 +77,26 @@ def test_each_stratum_gets_its_own_cutoffs_and_small_ones_share_a_pool(spark):
     labels = table.select("doc_id", "quality").union(odd_labels)
     cutoffs = calibrate(table.union(table), labels)
     strata = by_id(cutoffs, "stratum")
-    assert {name: row.n_good for name, row in strata.items()} == {"prose": 200, "tables": 200, None: 1}
-    assert strata["prose"].risk_bound == pytest.approx(upper_bound(0, 200, 0.05 / 3))
+    assert {name: row.n_good for name, row in strata.items()} == {"prose": 200, "tables": 200, None: 1, "rare": 0}
+    assert strata["prose"].risk_bound == pytest.approx(upper_bound(0, 200, 0.05 / 2))
     assert strata[None].cutoffs == [inf] * len(RULES)
     assert sorted(by_id(apply_rules(table, cutoffs).where("NOT kept"))) == list(range(200, 220))
 
 
+def test_a_rare_language_is_not_judged_by_the_labels_of_others(spark):
+    rows = [(f"small{seed % 20}", prose(seed, 30), 1) for seed in range(600)]
+    rows += [(lang, prose(seed, 30), 1) for lang in ("large", None) for seed in range(100)]
+    rows += [(lang, prose(seed, 30).upper(), 0) for lang in ("large", None, "small0") for seed in range(40)]
+    rows += [("rare", prose(seed, 30).upper(), 1 if seed < 3 else None) for seed in range(50)]
+    rows += [("unlabelled", prose(1, 30).upper(), None)]
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    table = spark.createDataFrame(numbered, "doc_id long, lang string, text string, quality int")
+    rejected = judge_documents(table, table, ["doc_id", "lang", "quality"]).where("NOT kept").collect()
+    assert Counter((row.lang, row.quality) for row in rejected) == {("large", 0): 40, (None, 0): 40}
+
+
 def test_a_value_at_its_cutoff_passes(spark):
-    cutoffs = spark.createDataFrame([(None, [0.1])], "stratum string, cutoffs array<double>")
+    cutoffs = spark.createDataFrame([("aa", [0.1])], "stratum string, cutoffs array<double>")
     rows = by_id(apply_rules(documents(spark, [prose(1, 20) + "##", prose(1, 20) + "###"]), cutoffs, rules=RULES[:1]))
     assert (rows[0].kept, rows[1].kept, rows[1].failed_rules) == (True, False, ["symbols"])
 
