@@ -2,8 +2,9 @@
 
 No bucket is expanded into its pairs. Documents with equal sets are first reduced to one. Each member of a bucket is
 then compared with the bucket's first member only, which settles most buckets however large they are. Where the other
-members still fall into several groups, each is compared with the most promising holder of its rarest shingles, and
-an exact prefix filter then finds the pairs across the remaining groups that could still be linked.
+members still fall into several groups, a prefix filter sets aside those with too much text of their own, and the rest
+are compared with the most promising holder of their rarest shingles. Texts are then fetched only for the pairs that
+still lie in different groups of one bucket and pass the exact `parity_filter`.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 
 from civic_metrics.llm.arrays import Ragged, struct_array
 from civic_metrics.llm.frames import Save, broadcast_if_small, map_texts, one_row_per_id, steps, text_udf
+from civic_metrics.llm.parity_filter import close_pairs, parity_sketches
 from civic_metrics.llm.superminhash import band_keys, band_rows, shingle_sets, signatures
 from civic_metrics.llm.union_find import group_links
 from civic_metrics.operators.joins import lookup
+from civic_metrics.operators.ordering import keep_first
 from civic_metrics.storage import materialize
 
 
@@ -61,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         with_leaders = followers.select("doc_id", "leader").toDF("left", "right").distinct()
         groups = group_links(_confirm(with_leaders, texts, similarity))
         unsettled = save(_unsettled(followers, groups))
-        merges = [] if unsettled.isEmpty() else _merge_across_groups(texts.join(unsettled, "doc_id"), similarity, save)
+        merges = [] if unsettled.isEmpty() else _merge_across_groups(unsettled, texts, similarity, save)
 
         members = lookup(sketches.drop("bands"), distinct_sets.agg(F.min("doc_id").alias("first")), ["fingerprint"])
         members = members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
@@ -122,23 +125,38 @@ def _to_root(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
 
 
 def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
-    """`doc_id` and `group` of the documents that share a bucket with another group and were not compared with it."""
+    """`band`, `doc_id` and `group` wherever a bucket holds groups that were not compared with each other."""
     members = _to_root(followers.select("band", "doc_id", F.col("doc_id").alias("group")), "group", groups)
     mixed = members.groupBy("band").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-    return lookup(members, mixed, ["band"], "left_semi").select("doc_id", "group").distinct()
-
-
-def _merge_across_groups(unsettled: DataFrame, similarity: Similarity, save: Save) -> list[DataFrame]:
-    """The groups of groups that links between `unsettled` documents make, to be applied one after another."""
-    schema = "doc_id long, group long, size long, shingle long"
-    unsettled = save(unsettled)
-    shingles = save(map_texts(unsettled, partial(_list_shingles, size=similarity.shingle_words), schema))
-    prefixes, merges = save(_prefixes(shingles, similarity.percent)), []
-    for propose in (_promising_pairs, _possible_pairs):
-        pairs = save(propose(prefixes))
-        if not pairs.isEmpty():
-            merges.append(group_links(_confirm(pairs, unsettled, similarity).select("left_group", "right_group")))
-            prefixes = _to_root(prefixes, "group", merges[-1])
+    return lookup(members, mixed, ["band"], "left_semi")
+
+
+def _merge_across_groups(buckets: DataFrame, texts: DataFrame, similarity: Similarity, save: Save) -> list[DataFrame]:
+    """The groups of groups that links within unsettled `buckets` make, to be applied one after another."""
+    size, merges = similarity.shingle_words, []
+    texts = save(texts.join(buckets.select("doc_id", "group").distinct(), "doc_id"))
+
+    def merge(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+        """Unite the groups of those `pairs` that are links, and rename the groups in some `columns` of `rows`."""
+        if not (pairs := save(pairs)).isEmpty():
+            merges.append(group_links(_confirm(pairs, texts, similarity).select("left_group", "right_group")))
+            for column in columns:
+                rows = _to_root(rows, column, merges[-1])
+        return rows
+
+    shingles = map_texts(texts, partial(_list_shingles, size=size), "doc_id long, group long, size long, shingle long")
+    prefixes = save(_prefixes(save(shingles), similarity.percent))
+    if prefixes.isEmpty():
+        return merges
+    sketch = text_udf(lambda batch: parity_sketches(shingle_sets(batch, size)), "binary")
+    sketches = texts.select("doc_id", sketch("text").alias("sketch"))
+    members = buckets.join(prefixes.select("doc_id", "size").distinct(), "doc_id").join(sketches, "doc_id")
+    close = save(close_pairs(save(merge(_promising_pairs(prefixes), members, "group")), similarity.percent))
+    if not close.isEmpty():
+        # One link unites two groups, so their other pairs are confirmed only if the closest is none.
+        closest = keep_first(close, ["left_group", "right_group"], F.struct("distance", "left", "right"))
+        others = merge(closest, close.join(closest, ["left", "right"], "left_anti"), "left_group", "right_group")
+        merge(others.where("left_group != right_group"), others)
     return merges
 
 
@@ -176,30 +194,7 @@ def _promising_pairs(prefixes: DataFrame) -> DataFrame:
     """
     spare = F.struct(F.col("room") - F.col("size"), "doc_id")
     best = prefixes.groupBy("shingle").agg(F.max_by(F.struct("*"), spare).alias("partner"))
-    return _fitting_pairs(lookup(prefixes, best, ["shingle"], "inner"))
-
-
-def _possible_pairs(prefixes: DataFrame) -> DataFrame:
-    """Every pair from different groups whose rarest shared shingle leaves room for enough overlap.
-
-    A document meets one summary of each group that has the shingle, and the members only of other groups whose summary
-    fits. The members of one group thus never meet, however many they are.
-    """
-    order = F.struct("size", "doc_id")
-    holders = prefixes.withColumn("holder", F.col("group"))
-    summaries = holders.groupBy("shingle", "holder").agg(
-        F.min("size").alias("least_size"), F.max("room").alias("most_room"), F.max(order).alias("last")
-    )
-    fits = (F.col("least_size") <= F.col("room")) & (F.col("size") <= F.col("most_room")) & (order < F.col("last"))
-    smaller = lookup(prefixes.where(F.col("size") <= F.col("room")), summaries, ["shingle"], "inner")
-    smaller = smaller.where((F.col("group") != F.col("holder")) & fits).select(holders.columns)
-    members = holders.select("shingle", "holder", F.struct(*prefixes.columns).alias("partner"))
-    met = lookup(smaller, members, ["shingle", "holder"], "inner")
-    return _fitting_pairs(met.where(order < F.struct("partner.size", "partner.doc_id")))
-
-
-def _fitting_pairs(met: DataFrame) -> DataFrame:
-    """The ids and groups of documents and their `partner`, where the groups differ and each has room for the other."""
+    met = lookup(prefixes, best, ["shingle"], "inner")
     fitting = met.where("group != partner.group AND size <= partner.room AND partner.size <= room")
     pairs = fitting.select("doc_id", "partner.doc_id", "group", "partner.group")
     return pairs.toDF("left", "right", "left_group", "right_group").distinct()

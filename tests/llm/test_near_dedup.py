@@ -4,9 +4,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from civic_metrics.llm import near_dedup
+from civic_metrics.llm import near_dedup, parity_filter
 from civic_metrics.llm.arrays import Ragged
 from civic_metrics.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from civic_metrics.llm.parity_filter import close_pairs, parity_sketches
 from civic_metrics.llm.queries import near_duplicates
 from civic_metrics.llm.superminhash import SLOTS, signatures
 from civic_metrics.llm.union_find import find_roots, group_links
@@ -69,14 +70,20 @@ def test_a_link_is_found_although_unlinked_documents_lead_its_buckets(spark):
     assert by_id(near_duplicate_groups(documents(spark, texts))) == expected
 
 
-def test_copies_that_miss_their_leader_do_not_meet_their_whole_group(spark, monkeypatch):
-    compared, confirm = [], near_dedup._confirm
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each step of confirmation fetched the texts of."""
+    counts, confirm = [], near_dedup._confirm
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_confirm", counting)
+    return counts
+
+
+def test_copies_that_miss_their_leader_do_not_meet_their_whole_group(spark, compared):
     chance, base = random.Random(0), words_of(prose(0, 200))
     texts = [f"{' '.join(base)} {prose(seed, 52)}" for seed in range(1, 80)]
     texts += [edited(base, 1, chance) for _ in range(3000)]
@@ -85,19 +92,34 @@ def test_copies_that_miss_their_leader_do_not_meet_their_whole_group(spark, monk
     assert 0 < sum(compared[1:]) < 10 * len(texts)
 
 
-def test_the_exact_filter_gives_every_fitting_pair_across_groups(spark):
-    chance = random.Random(0)
-    docs = [(chance.randrange(6), doc_id, chance.randint(10, 14)) for doc_id in range(60)]
-    rows = [(shingle, *doc, chance.randint(8, 16)) for doc in docs for shingle in chance.sample(range(12), 3)]
-    expected = {
-        (doc_id, other_id, group, other_group)
-        for shingle, group, doc_id, size, room in rows
-        for other_shingle, other_group, other_id, other_size, other_room in rows
-        if shingle == other_shingle and group != other_group and (size, doc_id) < (other_size, other_id)
-        if size <= other_room and other_size <= room
-    }
-    prefixes = spark.createDataFrame(rows, "shingle long, group long, doc_id long, size long, room long")
-    assert sorted(near_dedup._possible_pairs(prefixes).collect()) == sorted(expected)
+def template_family(count: int) -> list[str]:
+    """One text of 1,200 words, with one of two words in every fifteenth place."""
+    chance, words = random.Random(0), [f"w{number}" for number in range(1200)]
+    variants = ([word + chance.choice("ab") * (at % 15 == 7) for at, word in enumerate(words)] for _ in range(count))
+    return list(map(" ".join, variants))
+
+
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, compared):
+    texts = template_family(300)
+    expected = brute_force(dict(enumerate(texts)), 80)
+    assert by_id(near_duplicate_groups(documents(spark, texts))) == expected
+    assert 10 < sum(not kept for *_, kept in expected.values()) < 200
+    assert sum(compared) < 40 * len(texts) and sum(compared[2:]) < 3 * len(texts)
+
+
+def test_the_exact_filter_gives_every_similar_pair_across_the_groups_of_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(parity_filter, "TILE_BYTES", 4000)
+    chance = np.random.default_rng(0)
+    hashes = chance.integers(2**64, size=80, dtype=np.uint64)
+    sets = [hashes[chance.random(80) < 0.82] for _ in range(120)]
+    sketches = parity_sketches(Ragged.of_lengths(np.concatenate(sets), list(map(len, sets)))).to_pylist()
+    docs = [(at, min(at % 9, 5), len(sets[at]), sketches[at]) for at in range(120)]
+    rows = [(band, *doc) for doc in docs for band in (doc[0] % 2, 2 + doc[0] % 3)]
+    meeting = {(one[1], other[1]) for one, other in combinations(rows, 2) if one[0] == other[0] and one[2] != other[2]}
+    similar = {(a, b) for a, b in meeting if 5 * len({*sets[a]} & {*sets[b]}) >= 4 * len({*sets[a], *sets[b]})}
+    members = spark.createDataFrame(rows, "band long, doc_id long, group long, size long, sketch binary")
+    found = {tuple(sorted(row[:2])) for row in close_pairs(members, 80).collect()}
+    assert similar and similar <= found < meeting and len(found) < len(meeting) / 3
 
 
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
