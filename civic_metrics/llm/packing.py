@@ -3,28 +3,32 @@
 A document goes to the smallest tier that holds it, after whole windows of the largest have been cut off. The tiers are
 packed from the longest down: a sequence takes the longest pieces of its own tier that fit, then fills its gap from the
 shorter tiers, and cuts a piece only if nothing whole fits. Sequences of one tier and similar attention cost are then
-grouped into training steps of equal size, so that no device waits for another.
+grouped into training steps of equal size, so that no device waits for another. The sequences that a shard has to spare
+make up steps with those of other shards.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right, insort
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.llm.arrays import Ragged, ranges, running_total
 from civic_metrics.llm.frames import one_row_per_id
+from civic_metrics.llm.ranks import number_within
 from civic_metrics.llm.tokenizing import SharedTokenizer
+from civic_metrics.storage import intermediate_tables, materialize
 
 PIECE_SCHEMA = """
     doc_id long, start long, length long, ids binary, doc_tokens long,
-    sequence_id long, offset long, window long, step_id long
+    sequence_id long, offset long, window long, step_id long, is_spare boolean
 """
 
 # Sequences and steps are numbered within their shard, whose number stands above these bits.
@@ -58,7 +62,12 @@ class Piece(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, layout: Layout = Layout(), shard_bytes: int = 2**22
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    layout: Layout = Layout(),
+    shard_bytes: int = 2**22,
+    keep_of_ids: Callable[[str], Column] = F.col,
 ) -> DataFrame:
     """Pack the token ids of every whole `text`, followed by `end_id`, and give one row per piece of a document.
 
@@ -68,6 +77,9 @@ def pack_documents(
     the result does not depend on how the input is partitioned. Every sequence but the last of a shard is exactly full.
     Equal lengths are ordered by id. A null or empty text is just `end_id`. Rows without an id are left out, rows that
     share one count once, and other columns are not read.
+
+    At most one step per tier is short. To see to that, the pieces of several shards are stored, and a caller who wants
+    only the arrangement can `keep_of_ids` no more than a checksum.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)).first()[0] or 1
@@ -81,8 +93,10 @@ def pack_documents(
         ids = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id).astype("<u4"), ids.lengths + 1)
         return _pack_shard(shard["doc_id"].to_numpy(), ids, layout, key[0].as_py() << SHARD_SHIFT)
 
-    sharded = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(ceil(size / shard_bytes))))
-    return sharded.groupBy("shard").applyInArrow(pack, PIECE_SCHEMA)
+    shards = ceil(size / shard_bytes)
+    sharded = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    pieces = sharded.groupBy("shard").applyInArrow(pack, PIECE_SCHEMA).withColumn("ids", keep_of_ids("ids"))
+    return (_regroup_spares(materialize(pieces, "pieces"), layout, shards) if shards > 1 else pieces).drop("is_spare")
 
 
 def plan_sequences(lengths: list[int], layout: Layout) -> list[list[Piece]]:
@@ -111,6 +125,18 @@ def plan_sequences(lengths: list[int], layout: Layout) -> list[list[Piece]]:
     return sequences
 
 
+def _regroup_spares(pieces: DataFrame, layout: Layout, shards: int) -> DataFrame:
+    """Give the sequences of all short steps new steps, by tier and cost. Each tier numbers them like one more shard."""
+    spares, window = pieces.where("is_spare"), F.col("window")
+    costs = spares.groupBy("sequence_id", "window").agg(F.sum(F.col("length") * F.col("length")).alias("cost"))
+    first = F.shiftleft(F.array_position(F.lit(list(layout.tiers)), window) + shards - 1, SHARD_SHIFT)
+    step = first + F.expr(f"index DIV ({layout.step_tokens} DIV window)")
+    with intermediate_tables(pieces.sparkSession, "spare-sequences") as save:
+        numbered = number_within(costs, "window", ["cost", "sequence_id"], save)
+        moves = materialize(numbered.select("sequence_id", step.alias("step_id")), "spare-sequences")
+    return pieces.where("NOT is_spare").unionByName(spares.drop("step_id").join(moves, "sequence_id"))
+
+
 def _balanced_steps(windows: np.ndarray, costs: np.ndarray, step_tokens: int) -> np.ndarray:
     """The step of each sequence: neighbours in order of cost within a tier share one."""
     order = np.lexsort((costs, windows))
@@ -141,5 +167,6 @@ def _pack_shard(doc_ids: np.ndarray, ids: Ragged, layout: Layout, first_number:
             "offset": filled[:-1] - filled[sequences.offsets[owners]],
             "window": windows[owners],
             "step_id": first_number + steps[owners],
+            "is_spare": (np.bincount(steps)[steps] < layout.step_tokens // windows)[owners],
         }
     )

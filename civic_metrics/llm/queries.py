@@ -13,7 +13,7 @@ from civic_metrics.llm.near_dedup import Similarity, near_duplicate_groups
 from civic_metrics.llm.packing import pack_documents
 from civic_metrics.llm.periodic_runs import collapse_periodic_runs
 from civic_metrics.llm.piece_table import PieceTable
-from civic_metrics.llm.quality import apply_rules, calibrate
+from civic_metrics.llm.quality import judge_documents
 from civic_metrics.llm.secrets import find_secrets, list_secrets
 from civic_metrics.llm.sentence_dedup import remove_repeated_sentences
 from civic_metrics.llm.sentence_pieces import decode_ids, encode_documents
@@ -50,8 +50,7 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures and verdict, with cutoffs calibrated per language on the labels."""
-    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    judged = apply_rules(docs, calibrate(docs, read_corpus_table(spark, folder, "labels")))
+    judged = judge_documents(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "failed_rules")
 
@@ -78,8 +77,8 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of up to 4,096 tokens, with a checksum of its ids."""
     docs = read_corpus_table(spark, folder, "documents")
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, keep_of_ids=F.crc32)
+    return pieces.withColumnRenamed("ids", "ids_crc32")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,5 +87,17 @@ def test_steps_hold_sequences_of_one_tier_and_similar_cost(spark):
     assert all(max(steps[number]) <= min(steps[number + 1]) for number in range(len(steps) - 1))
 
 
+def test_many_shards_leave_at_most_one_short_step_per_tier(spark):
+    docs = documents(spark, [prose(seed, seed % 7 + 1) for seed in range(600)])
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), 2, SMALL, shard_bytes=3000).collect()
+    steps = defaultdict(list)
+    for own in grouped(pieces, "sequence_id", "offset").values():
+        (step_id,) = {piece.step_id for piece in own}
+        steps[step_id].append(own[0].window)
+    assert all(len(set(windows)) == 1 and sum(windows) <= SMALL.step_tokens for windows in steps.values())
+    short = [windows[0] for windows in steps.values() if sum(windows) < SMALL.step_tokens]
+    assert len(short) == len(set(short))
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(PACKING_TOKENIZER), 2).collect() == []
