@@ -1,6 +1,9 @@
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from civic_metrics.llm.language import identify_languages, learn_languages
@@ -13,6 +16,26 @@ def training_rows(spark, *more):
     return spark.createDataFrame([*rows, *more], "lang string, text string")
 
 
+def grams_of(text: str) -> list[str]:
+    padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    return [word[at : at + size] for word in padded for size in (2, 3, 4) for at in range(len(word) - size + 1)]
+
+
+def test_the_filters_give_what_exact_sets_of_n_grams_give(spark):
+    training, counts = training_rows(spark, ("aa", prose(9, 4, "bb"))), defaultdict(Counter)
+    for lang, text in training.collect():
+        counts[lang].update(grams_of(text))
+    shares = {lang: {gram: uses / own.total() for gram, uses in own.items()} for lang, own in sorted(counts.items())}
+    held = {
+        lang: {gram for gram, share in own.items() if all(share >= 0.1 * each.get(gram, 0) for each in shares.values())}
+        for lang, own in shares.items()
+    }
+    texts = [f"{prose(seed, seed, one)} {prose(seed, 9, 'bb').upper()}" for one in SYLLABLES for seed in range(10, 40)]
+    for row in identify_languages(documents(spark, texts), learn_languages(training)).collect():
+        scores = {lang: np.mean([gram in own for gram in grams_of(row.text)]) for lang, own in held.items()}
+        assert (row.lang_pred, row.score) == (max(scores, key=scores.get), pytest.approx(max(scores.values())))
+
+
 def test_held_out_documents_are_recognised(spark, sample_dir):
     predicted = by_id(document_languages(spark, sample_dir))
     truth = {row["doc_id"]: row["lang"] for row in table_rows(sample_dir, "documents")}
