@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from civic_metrics.llm.frames import extend_struct
 from civic_metrics.llm.near_dedup import drop_near_duplicates
 from civic_metrics.llm.packing import pack_documents
-from civic_metrics.llm.quality import apply_rules, calibrate
+from civic_metrics.llm.quality import judge_documents
 from civic_metrics.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from civic_metrics.llm.secrets import find_secrets, redact_secrets
 from civic_metrics.llm.sentence_dedup import remove_repeated_sentences
@@ -21,9 +21,13 @@ from civic_metrics.storage import intermediate_tables, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that pass the base rules and their language's calibrated cutoffs. Null and empty texts go."""
-    cutoffs = calibrate(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return apply_rules(_with_original(docs, "text", "lang"), cutoffs).where("kept").select("original.*")
+    """Keep the rows that pass the base rules and the cutoffs that their own language's labels certify.
+
+    Null and empty texts go. Every row is judged whole and on its own, so repeated rows all stay or all go, and a row
+    without an id or a language can stay. Other columns pass unchanged, and an empty table stays empty.
+    """
+    labels, rows = read_corpus_table(spark, sf_dir, "labels"), _with_original(docs, "doc_id", "text", "lang")
+    return judge_documents(rows, labels, ["doc_id", "original"]).where("kept").select("original.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +46,11 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and its place in a training sequence."""
+    """One row per piece of a document, with its token ids, their checksum and its place in a training sequence.
+
+    A null or empty text is just its end token, and a long one is cut into pieces. Equal lengths are ordered by id. Rows
+    without an id go, rows that share one count once, other columns are not read, and an empty table gives no pieces.
+    """
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
