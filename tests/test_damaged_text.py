@@ -13,7 +13,7 @@ import pytest
 
 from civic_metrics.functions.dates import day_first_date, iso_day, italian_date
 from civic_metrics.sinks.files import write_delimited
-from civic_metrics.sources import delimited
+from civic_metrics.sources import delimited, quoting
 from civic_metrics.sources.endpoints import FORUM_POSTS
 from civic_metrics.sources.json_pages import parse_pages
 from civic_metrics.sources.tables import SCHEMAS
@@ -21,6 +21,12 @@ from tests.support import by_hand
 from tests.support.tables import assert_same_rows, write_files
 
 
+@pytest.fixture(params=[2**22, 0], ids=["small", "large"])
+def either_size(request, monkeypatch):
+    """Delimited files count as small enough for one task, and then as too large."""
+    monkeypatch.setattr(delimited, "ONE_TASK_BYTES", request.param)
+
+
 def damaged(originals: list[str], alphabet: str, count: int = 5000) -> list[str]:
     """Copies of the originals with up to three characters inserted, deleted or replaced."""
     random, texts = Random(5), set()
@@ -69,8 +75,9 @@ def test_json_pages(spark):
 
 @pytest.mark.parametrize("separator", [",", "\t"])
 @pytest.mark.parametrize("line_breaks", ["\r\n", ""], ids=["with line breaks", "without"])
+@pytest.mark.usefixtures("either_size")
 def test_delimited_round_trip(spark, tmp_path, monkeypatch, separator, line_breaks):
-    monkeypatch.setattr(delimited, "BLOCK_LINES", 3)
+    monkeypatch.setattr(quoting, "BLOCK_LINES", 3)
     cells = [None, *damaged(["", "a", '"a"'], line_breaks + "\",\t\\ #'\0è\N{BYTE ORDER MARK}\N{LINE SEPARATOR}")]
     rows = [(cell, number, cells[-number]) for number, cell in enumerate(cells)]
     table = spark.createDataFrame(rows, "first STRING, number INT, last STRING")
@@ -78,8 +85,9 @@ def test_delimited_round_trip(spark, tmp_path, monkeypatch, separator, line_brea
     assert_same_rows(delimited.read_delimited(spark, f"{tmp_path}/cells", table.schema, separator), rows)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_stray_quotes_are_read_as_python_reads_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(delimited, "BLOCK_LINES", 3)
+    monkeypatch.setattr(quoting, "BLOCK_LINES", 3)
     body = "".join(Random(5).choices('"",,a\n\n', k=20_000)) + '\nend"\n'
     expected = [tuple([*cells, "", ""][:3]) for cells in csv.reader(io.StringIO(body)) if cells]
     path = write_files(tmp_path, {"a.csv": f"a,b,c\n{body}"})
