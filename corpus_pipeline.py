@@ -17,7 +17,7 @@ from civic_metrics.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
 from civic_metrics.llm.secrets import find_secrets, redact_secrets
 from civic_metrics.llm.sentence_dedup import remove_repeated_sentences
 from civic_metrics.llm.tables import read_corpus_table, tokenizer_file
-from civic_metrics.storage import intermediate_tables, materialize
+from civic_metrics.storage import intermediate_tables, scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +70,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last) = STAGES
     with intermediate_tables(spark, "corpus-pipeline") as save:
         for _, stage in cleaning:
-            docs = save(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir), "training-sequences")
+            with scratch_space(spark):
+                docs = save(stage(spark, docs, sf_dir))
+        with scratch_space(spark) as keep:
+            return keep(last(spark, docs, sf_dir), "training-sequences")
 
 
 def _with_original(docs: DataFrame, *needed: str) -> DataFrame:
