@@ -91,7 +91,8 @@ def read_head(spark: SparkSession, uri: str, size: int) -> bytes:
     file_system, location = _locate(spark, unquote(uri))
     codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
     # Without its checksums, the local file system also opens names that hold a colon.
-    stream = (file_system.getRawFileSystem() if uri.startswith("file:") else file_system).open(location)
+    is_unchecked = uri.startswith("file:") and ":" in location.getName()
+    stream = (file_system.getRawFileSystem() if is_unchecked else file_system).open(location)
     with closing(codec.createInputStream(stream) if codec else stream) as content:
         return bytes(content.readNBytes(size))
 
