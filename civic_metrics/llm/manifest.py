@@ -75,7 +75,7 @@ class Manifest:
         """Check documents as they are now: `doc_id`, the columns of `prove`, `folded_root` and `verified`.
 
         The folded root comes from the present row and the recorded siblings, so it equals the root only for an
-        unchanged row. It is null for an unknown id. Of rows that share an id, the one with the greatest digest counts.
+        unchanged row. It is null for an unknown id. Rows without an id, or with the same, are treated as in `prove`.
         """
         present = materialize(docs.select("doc_id", leaf_digest(self.fields).alias("present")), "present-leaves")
         folded = self.prove(present).withColumn("folded_root", fold_proof(F.col("present"), F.col("proof")))

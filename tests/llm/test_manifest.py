@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from civic_metrics.llm.manifest import Manifest, write_manifest
 from civic_metrics.llm.merkle_forest import Shape
