@@ -1,21 +1,19 @@
 """Checking JSON values against JSON Schemas, with DataFrame functions only.
 
 One fold walks down, a level per step, and pairs each part of the value with each subschema that applies to it. A second
-walks back up and judges every pair by those below it, which `anyOf` and its kin need.
+walks back up and judges every pair by those below it, which `anyOf` and its kin need. Both go through the keywords that
+a subschema has, so those that it lacks cost nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The keywords that are checked, and those that only describe. Any other is reported, after this word.
-CHECKED = """
-    $ref additionalProperties allOf anyOf const enum exclusiveMaximum exclusiveMinimum items maxItems maxLength maximum
-    minItems minLength minimum not oneOf pattern properties required type uniqueItems
-""".split()
+# The keywords that only describe. Any other that is not checked is reported, after this word.
 ANNOTATIONS = """
     $comment $defs $id $schema default definitions deprecated description examples format readOnly title writeOnly
 """.split()
@@ -24,6 +22,7 @@ UNSUPPORTED = "unsupported "
 # The JSON type of a value, by the first character of its text.
 TYPE_BY_START = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+_ALTERNATIVES = ("anyOf", "oneOf", "not")
 _OBJECT, _LIST = "map<string, variant>", "array<variant>"
 _NODES = "array<struct<parent int, via string, path string, value variant, schema variant, refs array<string>>>"
 _VERDICTS = "array<struct<parent int, via string, faults array<string>>>"
@@ -41,9 +40,7 @@ def violations(value: Column, schema: Column) -> Column:
         return F.when(F.size(levels[0]) == 0, levels).otherwise(F.concat(F.array(below), levels))
 
     def conclude(levels: Column) -> Column:
-        faults = F.aggregate(levels, F.array().cast(_VERDICTS), _judge)[0]["faults"]
-        unchecked = F.flatten(F.transform(F.flatten(levels), lambda node: _unsupported(node, root)))
-        return F.array_distinct(F.concat(faults, unchecked))
+        return F.array_distinct(F.aggregate(levels, F.array().cast(_VERDICTS), _judge)[0]["faults"])
 
     # A schema has no more levels than opening braces, unless a reference restarts it on each level of the value.
     rounds = F.when(schema.contains("$ref"), F.regexp_count(value, F.lit(r"[{\[]")) + 1).otherwise(1)
@@ -57,10 +54,6 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get(node["schema"], f"$['{name}']", kind)
-
-
 def _as(value: Column, kind: str) -> Column:
     return F.try_variant_get(value, "$", kind)
 
@@ -73,57 +66,59 @@ def _json(value: Column) -> Column:
     return F.coalesce(F.to_json(value), F.lit("null"))
 
 
-def _referred(node: Column, root: Column) -> Column:
-    """The subschema that a node's `$ref` points to, unless that is elsewhere or leads round in a circle."""
+def _for_each_keyword(node: Column, results: Callable[[Column, Column], Column]) -> Column:
+    """The lists that `results` gives for the name and the argument of each keyword of a node's schema, in one."""
+    keywords = F.reverse(F.map_entries(_as(node["schema"], _OBJECT)))
+    return _or_empty(F.flatten(F.transform(keywords, lambda entry: _or_empty(results(entry["key"], entry["value"])))))
+
+
+def _choose(name: Column, cases: dict[str, Column]) -> Column:
+    (first, result), *others = cases.items()
+    return reduce(lambda chosen, case: chosen.when(name == case[0], case[1]), others, F.when(name == first, result))
+
+
+def _follow(pointer: Column, root: Column) -> Column:
+    """The subschema that a JSON pointer names; null if there is none, or if it is in another document."""
 
     def enter(schema: Column, token: Column) -> Column:
         name = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
         element = F.get(_as(schema, _LIST), token.try_cast("int"))
         return F.coalesce(F.try_element_at(_as(schema, _OBJECT), name), element)
 
-    pointer = _keyword(node, "$ref", "string")
-    can_follow = pointer.rlike("^#(/|$)") & ~F.array_contains(node["refs"], pointer)
-    return F.when(can_follow, F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, enter))
-
-
-def _pattern(node: Column) -> Column:
-    """A node's `pattern`, if it is a regular expression at all; a broken one would fail the task."""
-    pattern = _keyword(node, "pattern", "string")
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
-    return F.when(pattern.isNotNull() & compiled.isNotNull(), pattern)
+    return F.when(pointer.rlike("^#(/|$)"), F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, enter))
 
 
 def _children(node: Column, place: Column, root: Column) -> Column:
     """A node's members and elements, and its value itself, each with a subschema that applies to it."""
+    path, value, refs = node["path"], node["value"], node["refs"]
+
+    def below(name: Column, argument: Column) -> Column:
+        def child(suffix: Column, part: Column, schema: Column, followed: Column | None = None) -> Column:
+            followed = F.array().cast("array<string>") if followed is None else followed
+            fields = {"parent": place, "via": name, "path": F.concat(path, suffix), "value": part, "schema": schema}
+            return F.struct(*[field.alias(label) for label, field in fields.items()], followed.alias("refs"))
+
+        def member(entry: Column) -> Column:
+            named = F.try_element_at(F.try_variant_get(node["schema"], "$.properties", _OBJECT), entry["key"])
+            schema = F.when(name == "properties", named).when(named.isNull(), argument)
+            return child(F.concat(F.lit("."), entry["key"]), entry["value"], schema)
+
+        def element(item: Column, index: Column) -> Column:
+            return child(F.concat(F.lit("["), index.cast("string"), F.lit("]")), item, argument)
+
+        # A reference that was already followed for this very value leads round in a circle.
+        pointer, here = _as(argument, "string"), F.lit("")
+        referred = F.when(~F.array_contains(refs, pointer), _follow(pointer, root))
+        branches = F.coalesce(_as(argument, _LIST), F.array(argument))
+        members = F.transform(F.map_entries(_as(value, _OBJECT)), member)
+        return (
+            F.when(name.isin("properties", "additionalProperties"), members)
+            .when(name == "items", F.transform(_as(value, _LIST), element))
+            .when(name.isin("allOf", *_ALTERNATIVES), F.transform(branches, lambda own: child(here, value, own, refs)))
+            .when(name == "$ref", F.array(child(here, value, referred, F.array_append(refs, pointer))))
+        )
 
-    def part(path: Column, value: Column, schema: Column) -> Column:
-        return F.struct(place, F.lit(""), path, value, schema, F.array())
-
-    def branch(via: str, schema: Column) -> Column:
-        refs = F.array_append(node["refs"], _keyword(node, via, "string")) if via == "$ref" else node["refs"]
-        return F.struct(place, F.lit(via), node["path"], node["value"], schema, refs)
-
-    def member(entry: Column) -> Column:
-        named = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(named, _keyword(node, "additionalProperties"))
-        return part(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
-
-    def element(value: Column, index: Column) -> Column:
-        path = F.concat(node["path"], F.lit("["), index.cast("string"), F.lit("]"))
-        return part(path, value, _keyword(node, "items"))
-
-    def branches(via: str) -> Column:
-        return F.transform(_keyword(node, via, _LIST), lambda schema: branch(via, schema))
-
-    lists = [
-        F.transform(F.map_entries(_as(node["value"], _OBJECT)), member),
-        F.transform(_as(node["value"], _LIST), element),
-        *map(branches, ("allOf", "anyOf", "oneOf")),
-        F.when(_keyword(node, "not").isNotNull(), F.array(branch("not", _keyword(node, "not")))),
-        F.when(_keyword(node, "$ref").isNotNull(), F.array(branch("$ref", _referred(node, root)))),
-    ]
-    every = F.concat(*[_or_empty(nodes.cast(_NODES)) for nodes in lists])
-    return F.filter(every, lambda child: child["schema"].isNotNull())
+    return F.filter(_for_each_keyword(node, below), lambda child: child["schema"].isNotNull())
 
 
 def _judge(below: Column, level: Column) -> Column:
@@ -143,62 +138,66 @@ def _judge(below: Column, level: Column) -> Column:
 
 def _faults(node: Column, children: Column) -> Column:
     """The keywords of a node's schema that its value breaks, followed by the faults of its parts."""
+    path, value = node["path"], node["value"]
+
+    def found(name: Column, argument: Column) -> Column:
+        absent = F.array_except(_as(argument, "array<string>"), F.map_keys(_as(value, _OBJECT)))
+        required = F.transform(absent, lambda member: F.concat(F.lit("required at "), path, F.lit("."), member))
+        checks, fault = _checks(value, argument, children), F.concat(name, F.lit(" at "), path)
+        # Matching a broken regular expression would fail the task.
+        compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), _as(argument, "string"))
+        unchecked = {
+            "$ref": ~F.array_contains(children["via"], name),
+            "items": _as(argument, _LIST).isNotNull(),
+            "pattern": compiled.isNull(),
+        }
+        is_known = name.isin(*checks, *ANNOTATIONS, "required", "properties", "additionalProperties", "allOf")
+        return (
+            F.when(_choose(name, unchecked).otherwise(~is_known), F.array(F.concat(F.lit(UNSUPPORTED), fault)))
+            .when(name == "required", required)
+            .when(_choose(name, checks), F.array(fault))
+        )
 
-    def passing(via: str) -> Column:
-        count = F.size(F.filter(children, lambda child: (child["via"] == via) & (F.size(child["faults"]) == 0)))
-        return F.when(_keyword(node, via).isNotNull(), count)
+    def passed_on(child: Column) -> Column:
+        return F.filter(child["faults"], lambda fault: ~child["via"].isin(*_ALTERNATIVES) | _is_remark(fault))
 
-    def listed(text: Column) -> Column:
-        broken = _own_checks(node, text)
-        broken |= {"anyOf": passing("anyOf") == 0, "oneOf": passing("oneOf") != 1, "not": passing("not") > 0}
-        return F.array(*[F.when(test, F.concat(F.lit(f"{name} at "), node["path"])) for name, test in broken.items()])
+    forbidden = F.when(~_as(node["schema"], "boolean"), F.array(F.concat(F.lit("unexpected at "), path)))
+    return F.concat(_or_empty(forbidden), _for_each_keyword(node, found), F.flatten(F.transform(children, passed_on)))
 
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(_as(node["value"], _OBJECT)))
-    required = F.transform(absent, lambda name: F.concat(F.lit("required at "), node["path"], F.lit("."), name))
-    inherited = F.filter(children, lambda child: ~child["via"].isin("anyOf", "oneOf", "not"))["faults"]
-    return F.array_compact(F.concat(_let(_json(node["value"]), listed), _or_empty(required), F.flatten(inherited)))
 
+def _is_remark(fault: Column) -> Column:
+    return fault.startswith(UNSUPPORTED)
 
-def _own_checks(node: Column, text: Column) -> dict[str, Column]:
-    """Whether a node's value, whose JSON is `text`, breaks each keyword; null where one is absent or does not apply."""
-    kinds = F.create_map(*[F.lit(word) for pair in TYPE_BY_START.items() for word in pair])
-    kind = F.coalesce(F.try_element_at(kinds, F.left(text, F.lit(1))), F.lit("number"))
-    number, items = F.when(kind == "number", text.try_cast("double")), _as(node["value"], _LIST)
-    string = F.when(kind == "string", _as(node["value"], "string"))
-    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
 
-    def limit(name: str) -> Column:
-        return _keyword(node, name, "double")
+def _checks(value: Column, argument: Column, children: Column) -> dict[str, Column]:
+    """Whether `value` breaks each keyword if that has this `argument`; null where it does not apply."""
+    kinds, text = F.map_from_arrays(F.lit(list(TYPE_BY_START)), F.lit(list(TYPE_BY_START.values()))), _json(value)
+    number, items, limit = text.try_cast("double"), _as(value, _LIST), _as(argument, "double")
+    string = F.when(text.startswith('"'), _as(value, "string"))
+    allowed = F.coalesce(_as(argument, "array<string>"), F.array(_as(argument, "string")))
 
-    return {
-        "unexpected": ~_as(node["schema"], "boolean"),
-        "type": ~F.exists(allowed, lambda name: (name == kind) | ((name == "integer") & (number % 1).eqNullSafe(0))),
-        "enum": ~F.exists(_keyword(node, "enum", _LIST), lambda option: _json(option) == text),
-        "const": F.to_json(_keyword(node, "const")) != text,
-        "minimum": limit("minimum") > number,
-        "maximum": limit("maximum") < number,
-        "exclusiveMinimum": limit("exclusiveMinimum") >= number,
-        "exclusiveMaximum": limit("exclusiveMaximum") <= number,
-        "minLength": limit("minLength") > F.length(string),
-        "maxLength": limit("maxLength") < F.length(string),
-        "pattern": ~F.regexp_like(string, _pattern(node)),
-        "minItems": limit("minItems") > F.array_size(items),
-        "maxItems": limit("maxItems") < F.array_size(items),
-        "uniqueItems": F.when(
-            _keyword(node, "uniqueItems", "boolean"),
-            F.array_size(F.array_distinct(F.transform(items, _json))) < F.array_size(items),
-        ),
-    }
+    def has_type(name: Column) -> Column:
+        kind = F.coalesce(F.try_element_at(kinds, F.left(text, F.lit(1))), F.lit("number"))
+        return F.when(name == "integer", (number % 1).eqNullSafe(0)).otherwise(name == kind)
 
+    def passing(via: str) -> Column:
+        return F.size(F.filter(children, lambda child: (child["via"] == via) & F.forall(child["faults"], _is_remark)))
 
-def _unsupported(node: Column, root: Column) -> Column:
-    def is_unchecked(name: Column) -> Column:
-        return (
-            F.when(name == "$ref", _referred(node, root).isNull())
-            .when(name == "pattern", _pattern(node).isNull())
-            .when(name == "items", _keyword(node, "items", _LIST).isNotNull())
-            .otherwise(~name.isin(CHECKED + ANNOTATIONS))
-        )
-
-    names = F.filter(_or_empty(F.map_keys(_as(node["schema"], _OBJECT))), is_unchecked)
-    return F.transform(names, lambda name: F.concat(F.lit(UNSUPPORTED), name, F.lit(" at "), node["path"]))
+    return {
+        "type": ~F.exists(allowed, has_type),
+        "enum": ~F.array_contains(F.transform(_as(argument, _LIST), _json), text),
+        "const": _json(argument) != text,
+        "minimum": number < limit,
+        "maximum": number > limit,
+        "exclusiveMinimum": number <= limit,
+        "exclusiveMaximum": number >= limit,
+        "minLength": F.length(string) < limit,
+        "maxLength": F.length(string) > limit,
+        "pattern": ~F.regexp_like(string, _as(argument, "string")),
+        "minItems": F.array_size(items) < limit,
+        "maxItems": F.array_size(items) > limit,
+        "uniqueItems": _as(argument, "boolean") & (F.size(F.array_distinct(F.transform(items, _json))) < F.size(items)),
+        "anyOf": passing("anyOf") == 0,
+        "oneOf": passing("oneOf") != 1,
+        "not": passing("not") > 0,
+    }

@@ -77,7 +77,7 @@ def test_alternatives_references_and_limits_are_checked_and_other_keywords_repor
         (optional, {}, ["anyOf at $"]),
         (tree, {"parts": [{"size": 1}, {"parts": [{"size": 2}]}]}, ["const at $.parts[1].parts[0].size"]),
         (text, "é😀😀", []),
-        (text, "a", ["minLength at $", "pattern at $"]),
+        (text, "a", ["pattern at $", "minLength at $"]),
         (text, "éabc", ["maxLength at $"]),
         (text, 7, []),
         (either, [2, 2.5, 3, 1.5], ["oneOf at $[2]", "oneOf at $[3]"]),
