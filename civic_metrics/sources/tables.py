@@ -77,6 +77,9 @@ DOCUMENT_IDS = {"api_pages": "page_id", "migration_feeds": "seq", "onboarding_fi
 SPREAD_MIN_BYTES = 2**19
 SPREAD_MAX_BYTES_PER_CORE = 2**27
 
+# By default, a resumed stream silently passes over files that are dated a week before the newest one it has read.
+MAX_FILE_AGE = "1000000d"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table `name` lies in `folder`."""
@@ -98,8 +101,8 @@ def read_deliveries(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of a raw table as a stream, oldest first, optionally a few per micro-batch."""
-    reader, path = spark.readStream.schema(SCHEMAS[name]), table_path(folder, name)
+    """All files of a raw table as a stream, back-dated ones too, oldest first, optionally a few per micro-batch."""
+    reader, path = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE), table_path(folder, name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream cannot be given a single file, but braces make a pattern that fits just that file.

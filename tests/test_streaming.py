@@ -143,6 +143,18 @@ def test_a_batch_touches_only_its_own_keys_in_the_state(spark, tmp_path, output_
     assert {(state.numRowsUpdated, state.numRowsTotal) for state in states} == {(5000, 22_000)}
 
 
+def test_a_resumed_stream_reads_a_file_that_is_dated_years_before_the_others(spark, tmp_path, output_dir):
+    def land_signup(seq: int) -> None:
+        signup = {"seq": seq, "address": f"{seq}@mail.example", "subscribed": True, "vars": {"timestamp": "2022-01-01"}}
+        land(tmp_path, "subscribers", [signup])
+
+    land_signup(1)
+    stream_signups(spark, str(tmp_path), output_dir)
+    land_signup(2)
+    os.utime(tmp_path / "subscribers.parquet/1.parquet", (10**9,) * 2)
+    assert as_tuples(stream_signups(spark, str(tmp_path), output_dir)) == [(date(2022, 1, 1), "unlisted", 2)]
+
+
 def test_hits_of_any_year_get_their_session(spark, tmp_path):
     times = [datetime(1, 1, 1), datetime(1969, 12, 31, 23), datetime(2024, 1, 1), datetime.max]
     folder = write_tables(tmp_path, events=[{"user_id": 1, "ts": ts} for ts in times])
