@@ -242,7 +242,10 @@ class KeyedTable(StoredTable):
         rows = rows.withColumn("_version", F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "-", 1))
         if wanted is not None:
             rows = rows.join(wanted, self.keys, "left_semi")
-        return keep_last(rows, self.keys, "_version").drop("_version")
+        # A folder holds each key once, so there are versions to choose from only if a part has several folders.
+        if len(set(map(posixpath.basename, folders))) < len(folders):
+            rows = keep_last(rows, self.keys, "_version")
+        return rows.drop("_version")
 
 
 class _Layout(NamedTuple):

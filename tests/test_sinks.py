@@ -143,6 +143,16 @@ def test_a_one_key_change_reads_and_rewrites_only_its_own_part(output, rows, mon
     assert output.unused_paths() == []
 
 
+def test_versions_are_compared_only_once_a_part_has_several_changes(output, rows):
+    table, compared = output.keyed_table("t", SCHEMA, ["key"]), []
+    for value in range(3):
+        table.upsert(rows(a=value))
+        with mock.patch.object(tables, "keep_last", wraps=tables.keep_last) as keep_last:
+            assert as_tuples(table.read()) == [("a", value)]
+        compared.append(keep_last.called)
+    assert compared == [False, False, True]
+
+
 def test_a_repeated_micro_batch_is_skipped_and_lost_progress_is_refused(output, rows):
     table = output.keyed_table("t", SCHEMA, ["key"])
     table.upsert(rows(a=1), batch_id=0)
