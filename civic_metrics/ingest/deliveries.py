@@ -7,11 +7,13 @@ therefore see all of its rows or none, and a stopped run needs no clean-up. A ta
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civic_metrics.execution import run_together
@@ -21,7 +23,7 @@ from civic_metrics.sources.file_order import with_file_order
 from civic_metrics.sources.landed_files import LandedFile, file_finder, list_files, scan_text
 from civic_metrics.sources.tables import DELIVERY, WHOLE_SUFFIX
 from civic_metrics.sources.text_files import Files
-from civic_metrics.storage import matching_names, rename, scratch_space, size_and_time
+from civic_metrics.storage import exists, matching_names, rename, scratch_space, size_and_time
 
 ADDED_SUFFIX = "-added"
 FILE_LIST = "_landed/files"
@@ -36,6 +38,15 @@ class Fingerprint(NamedTuple):
     of_taken_lines: int | None = None
 
 
+class TakenFile(NamedTuple):
+    """The state in which a path was taken. It is all None for a path whose file has since been moved away."""
+
+    size: int | None = None
+    modified: int | None = None
+    lines: int | None = None
+    fingerprint: int | None = None
+
+
 class DueFiles(NamedTuple):
     """The `files` of the next delivery, which may be the `whole` table, and those of them that were `rewritten`."""
 
@@ -56,6 +67,37 @@ def fingerprints(spark: SparkSession, files: Files) -> dict[LandedFile, Fingerpr
     return dict.fromkeys(files, Fingerprint()) | {find(uri): Fingerprint(*figures) for uri, *figures in sums}
 
 
+def find_moves(spark: SparkSession, present: Files, taken: Mapping[str, TakenFile]) -> dict[str, TakenFile]:
+    """The changes to `taken` that follow renamed files to their `present` paths.
+
+    A file has moved if it has left its path, and another path has newly got its size, its time and its content. A copy
+    whose original is still there is a file of its own.
+    """
+    stamps = {file.uri: _stamp(file) for file in present}
+    arrived = [file for file in present if _stamp(file) != _stamp(taken.get(file.uri, TakenFile()))]
+    new_stamps, origins = set(map(_stamp, arrived)), defaultdict(list)
+
+    def has_left(uri: str) -> bool:
+        return stamps[uri] != _stamp(taken[uri]) if uri in stamps else not exists(spark, unquote(uri))
+
+    for uri, state in sorted(taken.items()):
+        if _stamp(state) in new_stamps and has_left(uri):
+            origins[state].append(uri)
+    old_stamps, vacated, moved = set(map(_stamp, origins)), {}, {}
+    for file, found in fingerprints(spark, [file for file in arrived if _stamp(file) in old_stamps]).items():
+        if paths := origins[state := _as_taken(file, found)]:
+            vacated[paths.pop()], moved[file.uri] = TakenFile(), state
+    return vacated | moved
+
+
+def _stamp(file: LandedFile | TakenFile) -> tuple:
+    return file.size, file.modified
+
+
+def _as_taken(file: LandedFile, found: Fingerprint) -> TakenFile:
+    return TakenFile(*_stamp(file), found.lines, found.of_all_lines)
+
+
 @dataclass(frozen=True)
 class RawTable:
     """The Parquet folder at `path`, with a partition per delivery and below it, optionally, per `partition_column`."""
@@ -69,16 +111,19 @@ class RawTable:
 
         A file that still begins with the lines taken from its path gives only the lines after them. One that differs
         in any other way, even just in their order or by being an older content again, is rewritten and counts anew.
-        Only files whose size or time has changed are read to tell.
+        Only files whose size or time has changed are read to tell. One that has just been renamed, or just got a new
+        time, gives nothing; that is noted at once, so that the next run need not read it.
 
         A `snapshot` table is to be exactly what the files hold now, so all of them are compared, and any change makes
         the whole table due. If it is read `by_lines`, lines that follow all those taken are just added.
         """
         present = list_files(self.spark, *landed)
-        taken = self._taken_files(None if snapshot else present)
+        recorded = self._taken_files(None if snapshot else present)
+        notes = {} if snapshot else find_moves(self.spark, present, recorded)
+        taken = {uri: state for uri, state in (recorded | notes).items() if state.size}
 
         def is_untouched(file: LandedFile) -> bool:
-            return not snapshot and (file.size, file.modified) == (taken[file.uri].size, taken[file.uri].modified)
+            return not snapshot and _stamp(file) == _stamp(taken[file.uri])
 
         touched = [file for file in present if file.uri not in taken or not is_untouched(file)]
         resumed = {file: file._replace(taken_lines=taken[file.uri].lines or 0) for file in touched if file.uri in taken}
@@ -86,11 +131,13 @@ class RawTable:
         due, rewritten = [], []
         for file in touched:
             rest = resumed.get(file)
-            if rest in found and rest.taken_lines and found[rest].of_taken_lines == taken[file.uri].fingerprint:
-                due += [rest] if found[rest].lines > rest.taken_lines else []
-            else:
+            if not (rest in found and rest.taken_lines and found[rest].of_taken_lines == taken[file.uri].fingerprint):
                 due.append(file)
-                rewritten += [file] if rest else []
+                rewritten += [file] if file.uri in recorded else []
+            elif found[rest].lines > rest.taken_lines:
+                due.append(rest)
+            else:
+                notes[file.uri] = _as_taken(file, found[rest])
 
         if snapshot:
             earlier = [file.uri for file in present[: len(taken)]]
@@ -98,6 +145,8 @@ class RawTable:
             goes_on = by_lines and set(earlier[:-1]).isdisjoint(file.uri for file in due)
             if not is_intact or (due and not goes_on):
                 return DueFiles(present, True, rewritten)
+        elif notes:
+            self.commit(self._record(notes, self._staging_folder()))
         return DueFiles(due, False, rewritten) if due else None
 
     def stage(self, rows: DataFrame, files: Files) -> str:
@@ -105,18 +154,16 @@ class RawTable:
 
         A file that has changed since it was listed stops the run, as its rows might not be those of its fingerprint.
         """
-        staged = f"{self.path}/_staged/{uuid.uuid4().hex}"
+        staged = self._staging_folder()
         steps = {
             "rows": lambda: rows.write.parquet(staged, partitionBy=self.partition_column),
             "fingerprints": lambda: fingerprints(self.spark, files),
         }
         found = run_together(self.spark, steps)["fingerprints"]
         for file in files:
-            if size_and_time(self.spark, file.uri) != (file.size, file.modified):
+            if size_and_time(self.spark, file.uri) != _stamp(file):
                 raise OSError(f"{file.uri} changed while it was being read; run again once it has landed.")
-        entries = [(file.uri, file.size, file.modified, each.lines, each.of_all_lines) for file, each in found.items()]
-        listed_rows(self.spark, entries, FILE_SCHEMA).write.parquet(f"{staged}/{FILE_LIST}")
-        return staged
+        return self._record({file.uri: _as_taken(file, each) for file, each in found.items()}, staged)
 
     def commit(self, staged: str, whole: bool = False) -> None:
         """Show a staged delivery to readers, after the earlier ones or, if it is `whole`, instead of them."""
@@ -133,12 +180,24 @@ class RawTable:
         names = matching_names(self.spark, f"{self.path}/{DELIVERY}=*{{{ADDED_SUFFIX},{WHOLE_SUFFIX}}}")
         return names[max((place for place, name in enumerate(names) if name.endswith(WHOLE_SUFFIX)), default=0) :]
 
-    def _taken_files(self, among: Files | None) -> dict[str, Row]:
-        """The state in which each path, or each of those `among` some files, was last taken."""
+    def _staging_folder(self) -> str:
+        return f"{self.path}/_staged/{uuid.uuid4().hex}"
+
+    def _record(self, states: Mapping[str, TakenFile], staged: str) -> str:
+        """Add the list of its files to a `staged` delivery, which need not have rows, and return its folder."""
+        entries = [(uri, *state) for uri, state in states.items()]
+        listed_rows(self.spark, entries, FILE_SCHEMA).write.parquet(f"{staged}/{FILE_LIST}")
+        return staged
+
+    def _taken_files(self, like: Files | None) -> dict[str, TakenFile]:
+        """The state in which each path was last taken: all, or those `like` some files in path or in size and time."""
         lists = [f"{self.path}/{name}/{FILE_LIST}" for name in self._deliveries()]
         if not lists:
             return {}
         entries = self.spark.read.schema(FILE_SCHEMA).parquet(*lists).withColumn("list", F.col("_metadata.file_path"))
-        if among is not None:
-            entries = entries.join(listed_rows(self.spark, [[file.uri] for file in among], "uri STRING"), "uri", "semi")
-        return {row.uri: row for row in keep_last(entries, ["uri"], "list").drop("list").collect()}
+        latest = keep_last(entries, ["uri"], "list").dropna(subset="size")
+        if like is not None:
+            clues = {clue for file in like for clue in (file.uri, f"{file.size} {file.modified}")}
+            latest = latest.withColumn("clue", F.explode(F.array("uri", F.concat_ws(" ", "size", "modified"))))
+            latest = latest.join(listed_rows(self.spark, zip(clues), "clue STRING"), "clue", "semi")
+        return {uri: TakenFile(*state) for uri, *state in latest.select("uri", *TakenFile._fields).collect()}

@@ -85,10 +85,10 @@ def ingest_landed_files(
 ) -> DataFrame:
     """Add the files that have newly landed in a folder to the raw Parquet tables that the jobs read.
 
-    Every file is taken once, and its records count as later than all before them. A file of lines that has grown adds
-    its new lines, and any other changed file counts as a new one. The tables in `SNAPSHOTS`, and with `replace` all
-    tables, instead become exactly what the folder holds now. Unreadable documents are set aside, but stop a
-    replacement, which would lose their records. Returns the number of rows that each of the tables now has.
+    Every file is taken once, even if it is renamed later, and its records count as later than all before them. A file
+    of lines that has grown adds its new lines, and any other changed file counts as a new one. The tables in
+    `SNAPSHOTS`, and with `replace` all tables, instead become exactly what the folder holds now. Unreadable documents
+    are set aside, but stop a replacement, which would lose their records. Returns each table's number of rows.
     """
     present = dataset_names(spark, input_dir)
     tables = [name for name in SCHEMAS if LANDED_NAMES.get(name, [name])[0] in present and only in (None, name)]
@@ -115,8 +115,8 @@ def load_landed_pages(spark: SparkSession, input_dir: str, output_dir: str, load
     """Add the response pages in the files that have newly landed in a growing folder to the raw table `api_pages`.
 
     Each line of a file is a JSON object with the table's columns; any other line stops the run. Every page is taken
-    once, whatever its file's name or time, also after a stopped or repeated run and if its file grows or is rewritten.
-    New pages are marked with `load_run`. Returns the whole table.
+    once, whatever its file's name or time, also after a stopped or repeated run and if its file grows, is rewritten or
+    is renamed. New pages are marked with `load_run`. Returns the whole table.
     """
     table, schema = _page_table(spark, output_dir), f"{SCHEMAS['api_pages']}, load_run INT"
     if staged := stage_landed_pages(spark, input_dir, output_dir, load_run):

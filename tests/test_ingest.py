@@ -214,6 +214,41 @@ def test_pages_are_stored_once_whatever_happens_to_their_files(spark, tmp_path,
     assert scratch_names(spark) == scratch
 
 
+def test_renamed_and_touched_files_add_no_page_and_are_opened_only_once_more(spark, tmp_path, output_dir):
+    def load() -> tuple[list[int], set[str]]:
+        with mock.patch.object(landed_files, "_scan", wraps=landed_files._scan) as scan:
+            pages = load_landed_pages(spark, str(landed), output_dir, 1).collect()
+        return sorted(page.page_id for page in pages), {file.name for call in scan.mock_calls for file in call.args[1]}
+
+    landed = tmp_path / "landed"
+    write_files(landed, {".upload": page_lines(1, 2), "touched": page_lines(3)})
+    assert load()[0] == [1, 2, 3]
+    (landed / ".upload").rename(landed / "day 1")
+    os.utime(landed / "touched", (10**9,) * 2)
+    assert load() == ([1, 2, 3], {"day 1", "touched"})
+    assert load() == ([1, 2, 3], set())
+    write_files(landed, {"day 1": page_lines(1, 2, 4)})
+    assert load() == ([1, 2, 3, 4], {"day 1"})
+
+
+def test_rotated_files_are_followed_but_copies_and_look_alikes_are_new(spark, tmp_path, output_dir):
+    def take(**files: str) -> list[str]:
+        write_files(landed, files)
+        for name, text in files.items():
+            os.utime(landed / name, (10**9 + len(text),) * 2)
+        due = table.due_files([str(landed)]).files
+        table.commit(table.stage(landed_files.scan_text(spark, due), due))
+        return [file.name for file in due]
+
+    table, landed = RawTable(spark, output_dir), tmp_path / "landed"
+    assert take(log="a", log1="bb", original="ccc", spent="dddd") == ["log", "log1", "original", "spent"]
+    (landed / "log1").rename(landed / "log2")
+    (landed / "log").rename(landed / "log1")
+    (landed / "spent").rename(tmp_path / "archived")
+    assert take(copy="ccc", look_alike="eeee") == ["copy", "look_alike"]
+    assert take(log="a") == ["log"]
+
+
 def test_a_registry_follows_its_files_as_they_grow_are_reordered_reverted_and_shortened(spark, tmp_path, output_dir):
     def deliver(*regions: str) -> tuple:
         lines = ["cod_amm\tRegione\tdes_amm\tComune\tProvincia\ttipologia", *(f"c_1\t{region}" for region in regions)]
