@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ from civic_metrics.storage import intermediate_tables, materialize
 # PageRank steps planned as one query between two writes.
 STEPS_PER_WRITE = 6
 
+# The steps after a write start from a mix of the results of this many writes.
+MIXED_WRITES = 4
+
+# Keeps the weights of that mix finite when the scores move in fewer directions than there are results.
+MIX_RIDGE = 1e-12
+
 # Below this, the noise of adding doubles in varying order could keep PageRank from ever settling.
 MIN_TOLERANCE = 1e-12
 
@@ -43,6 +51,10 @@ PARTITION_LINKS = 2**21
 
 _PLACE = ["slot", "node", "lane"]
 
+# Newest first: a node's score at each of the mixed writes, and how far the steps before that write moved it.
+_RESULTS = [f"result_{age}" for age in range(MIXED_WRITES)]
+_MOVES = [f"move_{age}" for age in range(MIXED_WRITES)]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, with the least node they reach.
@@ -134,11 +146,11 @@ def _inner_scores(shares: DataFrame, save: Callable, tolerance: float) -> DataFr
     def by_slot(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", slot).repartition(partitions, "slot")
 
-    # `base` is the fixed part of a score, and `leak` the share of it that does not return to these nodes.
+    # `base` is the fixed part of a score.
     received = inward.selectExpr("target AS node", "target_lanes AS lanes", "if(lanes IS NULL, share, 0) AS base")
-    totals = union_all([received, inner.selectExpr("source AS node", "lanes", "share")]).groupBy("node", "lanes")
-    totals = totals.agg((1 + F.sum("base")).alias("base"), (1 - or_zero(F.sum("share"))).alias("leak"))
-    scores = save(_in_lanes(totals).withColumn("score", F.col("base")))
+    totals = received.groupBy("node", "lanes").agg((1 + F.sum("base")).alias("base"))
+    start = {"score": F.col("base")} | dict.fromkeys(_RESULTS + _MOVES, F.lit(0.0))
+    scores = save(_in_lanes(totals).withColumns(start))
 
     lane = "pmod(xxhash64(target), lanes) AS lane"
     lanes = inner.selectExpr("source AS node", lane, "target", "target_lanes", "share")
@@ -155,31 +167,47 @@ def _in_lanes(rows: DataFrame) -> DataFrame:
 
 
 def _settle(scores: DataFrame, steps: Callable, save: Callable, tolerance: float) -> DataFrame:
-    """Repeat `steps`, writing their result each time, until the scores stand still."""
-    once = F.when(F.col("lane") == 0, 1)
-    figures = [
-        or_zero(F.max(F.abs(F.col("score") / F.col("previous") - 1))).alias("change"),
-        F.try_divide(F.sum(once * F.col("base")), F.sum(once * F.col("leak") * F.col("score"))).alias("balance"),
-    ]
+    """Repeat `steps`, writing their result each time, until the scores stand still.
+
+    The next steps start from that mix of the latest results whose moves cancel best (Anderson, 1965), which removes
+    the errors that linger in closed cycles. The few sums that this takes come with the write.
+    """
+    # A mix can overshoot, but no true score is below its base.
+    size, pairs = "greatest(score, base)", [" * ".join(pair) for pair in product(_MOVES, repeat=2)]
+    figures = [F.expr(f"sum({pair} / {size})").alias(pair) for pair in pairs]
+    figures.append(or_zero(F.expr(f"max(abs({_MOVES[0]}) / {size})")).alias("change"))
     while True:
         written = Observation()
         scores = save(steps(scores).observe(written, *figures))
-        change, balance = written.get["change"], written.get["balance"]
-        if change <= tolerance:
+        observed = written.get
+        if observed["change"] <= tolerance:
             return scores
-        # In the solution as much leaks out as is put in. Enforcing that saves about half the steps.
-        scores = scores.withColumn("score", F.col("score") * balance)
+        weights = _mixing_weights(np.reshape([observed[pair] for pair in pairs], (MIXED_WRITES, MIXED_WRITES)))
+        scores = scores.withColumn("score", sum(F.col(name) * weight for name, weight in zip(_RESULTS, weights)))
+
+
+def _mixing_weights(products: np.ndarray) -> list[float]:
+    """The weights, adding up to 1, of the shortest mix of moves with these inner `products`. A move of 0 gets none."""
+    lengths = np.sqrt(np.diag(products))
+    scales = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+    weights = scales * np.linalg.solve(products * np.outer(scales, scales) + MIX_RIDGE * np.eye(len(scales)), scales)
+    return (weights / weights.sum()).tolist()
 
 
 def _pagerank_steps(written: DataFrame, links: DataFrame, by_slot: Callable) -> DataFrame:
-    """Pass the `written` scores along the links several times. Constant columns come from them, to keep plans flat."""
-    own = written.selectExpr("node", "lane", "base AS score", "base", "leak", "score AS previous")
-    sums = [F.sum(name).alias(name) for name in ("score", "base", "leak", "previous")]
+    """Pass the `written` scores along the links several times, and make the outcome the newest of their results.
+
+    Constant columns come from the written table, to keep plans flat, and only the last step carries them.
+    """
+    aged = {older: newer for names in (_RESULTS, _MOVES) for newer, older in zip(names, names[1:])}
     scores = by_slot(written.select("node", "lane", "score"))
-    for _ in range(STEPS_PER_WRITE):
+    for step in range(1, STEPS_PER_WRITE + 1):
+        carried = {"score": "base"} | ({"base": "base", "previous": "score", **aged} if step == STEPS_PER_WRITE else {})
+        own = written.selectExpr("node", "lane", *[f"{column} AS {name}" for name, column in carried.items()])
         # Summing within each slot first leaves a popular target one row per slot, however many links it has.
         arriving = links.join(scores, _PLACE).groupBy("slot", "target", "target_lanes")
         flows = arriving.agg(F.expr("sum(share * score) AS score"))
         received = _in_lanes(flows.selectExpr("target AS node", "target_lanes AS lanes", "score"))
+        sums = [F.sum(name).alias(name) for name in carried]
         scores = by_slot(union_all([own, received])).groupBy(*_PLACE).agg(*sums)
-    return scores
+    return scores.selectExpr("* EXCEPT (previous)", f"score AS {_RESULTS[0]}", f"score - previous AS {_MOVES[0]}")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import pairwise, product
 from random import Random
+from unittest import mock
 
 import pytest
 
@@ -48,6 +49,14 @@ def test_pagerank_is_the_same_when_a_hub_is_spread(spark, monkeypatch):
     assert_same_rows(ranks, by_hand.pagerank(links), tolerance=1e-6)
 
 
+def test_pagerank_settles_closed_cycles_in_a_few_writes_even_with_high_damping(spark):
+    links = {(0, 1), (1, 0), (2, 3), (3, 4), (4, 2), (5, 2), *((feeder, 0) for feeder in range(6, 20))}
+    with mock.patch.object(graphs, "_pagerank_steps", wraps=graphs._pagerank_steps) as steps:
+        ranks = graphs.pagerank(spark.createDataFrame(links, "source LONG, target LONG"), damping=0.99)
+    assert_same_rows(ranks, by_hand.pagerank(links, damping=0.99), tolerance=1e-6)
+    assert steps.call_count <= 4
+
+
 def test_influence_rank(spark, any_dir):
     links = {(row["reuser"], row["publisher"]) for row in run_sql(any_dir, load_statement("software_users"))}
     assert_same_rows(reuse_influence_rank(spark, any_dir), by_hand.pagerank(links), tolerance=1e-6)
