@@ -3,8 +3,8 @@
 No bucket is expanded into its pairs. Documents with equal sets are first reduced to one. Each member of a bucket is
 then compared with the bucket's first member only, which settles most buckets however large they are. Where the other
 members still fall into several groups, a prefix filter sets aside those with too much text of their own, and the rest
-are compared with the most promising holder of their rarest shingles. Texts are then fetched only for the pairs that
-still lie in different groups of one bucket and pass the exact `parity_filter`.
+are compared with the most promising holder of their rarest shingles. Last come the pairs that still lie in different
+groups of one bucket. At every step, texts are fetched only for the pairs that pass the exact `parity_filter`.
 """
 
 from __future__ import annotations
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from civic_metrics.llm.arrays import Ragged, struct_array
 from civic_metrics.llm.frames import Save, broadcast_if_small, map_texts, one_row_per_id, steps, text_udf
-from civic_metrics.llm.parity_filter import close_pairs, parity_sketches
+from civic_metrics.llm.parity_filter import close_pairs, parity_sketches, screen_pairs
 from civic_metrics.llm.superminhash import band_keys, band_rows, shingle_sets, signatures
 from civic_metrics.llm.union_find import group_links
 from civic_metrics.operators.joins import lookup
 from civic_metrics.operators.ordering import keep_first
 from civic_metrics.storage import materialize
 
+SKETCH_SCHEMA = "n_shingles long, fingerprint binary, bands array<long>, parity binary"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -51,20 +53,22 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     nothing. Rows without an id are left out, rows that share one count once, and other columns are not read.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-    sketch = text_udf(partial(_sketch, similarity=similarity), "n_shingles long, fingerprint binary, bands array<long>")
+    sketch = text_udf(partial(_sketch, similarity=similarity), SKETCH_SCHEMA)
     with steps(docs.sparkSession, "near-duplicates") as save:
         sketches = save(docs.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
         distinct_sets = sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint")
         originals = distinct_sets.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
         buckets = save(_shared_buckets(originals))
-        involved = save(buckets.select("doc_id").distinct())
-        texts = save(docs.join(broadcast_if_small(involved), "doc_id", "left_semi"))
+        involved = broadcast_if_small(save(buckets.select("doc_id").distinct()))
+        parities = sketches.selectExpr("doc_id", "n_shingles AS size", "parity AS sketch")
+        texts, parities = (save(rows.join(involved, "doc_id", "left_semi")) for rows in (docs, parities))
 
         followers = buckets.where(F.col("doc_id") != F.col("leader"))
         with_leaders = followers.select("doc_id", "leader").toDF("left", "right").distinct()
+        with_leaders = save(screen_pairs(with_leaders, parities, similarity.percent))
         groups = group_links(_confirm(with_leaders, texts, similarity))
         unsettled = save(_unsettled(followers, groups))
-        merges = [] if unsettled.isEmpty() else _merge_across_groups(unsettled, texts, similarity, save)
+        merges = [] if unsettled.isEmpty() else _merge_across_groups(unsettled, texts, parities, similarity, save)
 
         members = lookup(sketches.drop("bands"), distinct_sets.agg(F.min("doc_id").alias("first")), ["fingerprint"])
         members = members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
@@ -87,6 +91,7 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
         n_shingles=sets.lengths,
         fingerprint=pa.array([xxhash.xxh3_128_digest(row) for row in sets.rows()], pa.binary()),
         bands=Ragged.of_lengths(bands.ravel(), np.full(len(bands), bands.shape[1])).to_lists(),
+        parity=parity_sketches(sets),
     )
 
 
@@ -131,7 +136,9 @@ def _unsettled(followers: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(members, mixed, ["band"], "left_semi")
 
 
-def _merge_across_groups(buckets: DataFrame, texts: DataFrame, similarity: Similarity, save: Save) -> list[DataFrame]:
+def _merge_across_groups(
+    buckets: DataFrame, texts: DataFrame, parities: DataFrame, similarity: Similarity, save: Save
+) -> list[DataFrame]:
     """The groups of groups that links within unsettled `buckets` make, to be applied one after another."""
     size, merges = similarity.shingle_words, []
     texts = save(texts.join(buckets.select("doc_id", "group").distinct(), "doc_id"))
@@ -148,10 +155,9 @@ def _merge_across_groups(buckets: DataFrame, texts: DataFrame, similarity: Simil
     prefixes = save(_prefixes(save(shingles), similarity.percent))
     if prefixes.isEmpty():
         return merges
-    sketch = text_udf(lambda batch: parity_sketches(shingle_sets(batch, size)), "binary")
-    sketches = texts.select("doc_id", sketch("text").alias("sketch"))
-    members = buckets.join(prefixes.select("doc_id", "size").distinct(), "doc_id").join(sketches, "doc_id")
-    close = save(close_pairs(save(merge(_promising_pairs(prefixes), members, "group")), similarity.percent))
+    members = buckets.join(parities.join(prefixes.select("doc_id").distinct(), "doc_id"), "doc_id")
+    promising = screen_pairs(_promising_pairs(prefixes), parities, similarity.percent)
+    close = save(close_pairs(save(merge(promising, members, "group")), similarity.percent))
     if not close.isEmpty():
         # One link unites two groups, so their other pairs are confirmed only if the closest is none.
         closest = keep_first(close, ["left_group", "right_group"], F.struct("distance", "left", "right"))

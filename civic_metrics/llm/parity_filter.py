@@ -1,8 +1,8 @@
 """An exact filter for buckets whose members are alike, but mostly not alike enough, as pages from one template are.
 
 A set's sketch has one bit per class of hashes: whether the set has an odd number of them (Sandes et al., 2020). Two
-sketches differ in no more bits than their sets do in elements, so the filter loses no link. They are compared within
-tasks, in tiles of bounded size, and only the pairs that pass ever become rows.
+sketches differ in no more bits than their sets do in elements, so the filter loses no link. It screens given pairs, or
+whole buckets: those are compared within tasks, in tiles of bounded size, and only the pairs that pass ever become rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.llm.arrays import Ragged, list_lengths, running_total
+from civic_metrics.llm.frames import text_udf
 from civic_metrics.operators.joins import lookup
 
 # A tile has about this many bytes on either side. A member weighs this much besides its sketch.
@@ -32,6 +33,19 @@ def parity_sketches(sets: Ragged) -> pa.Array:
     return Ragged(np.packbits(np.bincount(places, minlength=offsets[-1]) & 1), offsets // 8).to_binary()
 
 
+def screen_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those `pairs` of the ids `left` and `right` that may be similar enough.
+
+    `sketches` has the `size` and `sketch` of each `doc_id`, which take a small part of the bytes of its text.
+    """
+    joined, sketches = pairs, sketches.select("doc_id", "size", "sketch")
+    for side in ("left", "right"):
+        joined = lookup(joined, sketches.toDF(side, f"{side}_size", f"{side}_sketch"), [side])
+    sizes = F.col("left_size"), F.col("right_size")
+    distance = F.greatest(text_udf(_distances, "long")("left_sketch", "right_sketch"), F.abs(sizes[0] - sizes[1]))
+    return joined.where(_is_close(distance, *sizes, percent)).select(pairs.columns)
+
+
 def close_pairs(members: DataFrame, percent: int) -> DataFrame:
     """`left`, `right`, their groups and their `distance`, for the members of a bucket that may be similar enough.
 
@@ -62,6 +76,23 @@ def close_pairs(members: DataFrame, percent: int) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.max("distance").alias("distance"))
 
 
+def _is_close(distance, size, other_size, percent: int):
+    """Whether sets of these sizes are similar enough if they differ in `distance` elements, for columns or arrays."""
+    return (100 + percent) * distance <= (100 - percent) * (size + other_size)
+
+
+def _fold(sketch: bytes, width: int) -> np.ndarray:
+    """Folding a sketch in halves gives the sketch of the same set in `width` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, width // 8))
+
+
+def _distances(left: pa.Array, right: pa.Array) -> pa.Array:
+    # Where two sketches are folded onto each other, the bits in which they agree cancel.
+    pairs = zip(left.to_pylist(), right.to_pylist())
+    differences = (_fold(one + other, min(len(one), len(other))) for one, other in pairs)
+    return pa.array([int(np.bitwise_count(bits).sum()) for bits in differences], pa.int64())
+
+
 def _compare_tiles(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         fields = [field.to_numpy(zero_copy_only=False) for field in batch[0].flatten().flatten()]
@@ -72,13 +103,12 @@ def _compare_tiles(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[
 
 
 def _compare(ids, groups, sizes, sketches, is_stray, is_left, is_right, percent: int) -> Iterator[np.ndarray]:
-    # Folding a sketch in halves gives the narrower sketch of the same set.
-    words = min(map(len, sketches)) // 8
-    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(one, np.uint64).reshape(-1, words)) for one in sketches])
+    width = min(map(len, sketches))
+    bits = np.stack([_fold(sketch, width) for sketch in sketches])
     for left in np.flatnonzero(is_left):
         rights = np.flatnonzero(is_right & (groups != groups[left]) & (~is_stray | (ids > ids[left])))
         distances = np.bitwise_count(bits[rights] ^ bits[left]).sum(axis=1, dtype=np.int64)
         distances = np.maximum(distances, np.abs(sizes[rights] - sizes[left]))
-        is_close = (100 + percent) * distances <= (100 - percent) * (sizes[rights] + sizes[left])
+        is_close = _is_close(distances, sizes[rights], sizes[left], percent)
         if len(close := rights[is_close]):
             yield np.stack(np.broadcast_arrays(ids[left], ids[close], groups[left], groups[close], distances[is_close]))

@@ -7,7 +7,7 @@ import pytest
 from civic_metrics.llm import near_dedup, parity_filter
 from civic_metrics.llm.arrays import Ragged
 from civic_metrics.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
-from civic_metrics.llm.parity_filter import close_pairs, parity_sketches
+from civic_metrics.llm.parity_filter import close_pairs, parity_sketches, screen_pairs
 from civic_metrics.llm.queries import near_duplicates
 from civic_metrics.llm.superminhash import SLOTS, signatures
 from civic_metrics.llm.union_find import find_roots, group_links
@@ -104,7 +104,21 @@ def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, comp
     expected = brute_force(dict(enumerate(texts)), 80)
     assert by_id(near_duplicate_groups(documents(spark, texts))) == expected
     assert 10 < sum(not kept for *_, kept in expected.values()) < 200
-    assert sum(compared) < 40 * len(texts) and sum(compared[2:]) < 3 * len(texts)
+    assert sum(compared) < 3 * len(texts)
+
+
+def test_screening_keeps_every_similar_pair_whatever_the_widths_of_its_sketches(spark):
+    chance = np.random.default_rng(0)
+    hashes = chance.integers(2**64, size=80, dtype=np.uint64)
+    sets = [hashes[chance.random(80) < 0.82] for _ in range(60)] + [hashes, hashes[:64], hashes[:1], hashes[:1]]
+    sketches = parity_sketches(Ragged.of_lengths(np.concatenate(sets), list(map(len, sets)))).to_pylist()
+    pairs = list(combinations(range(len(sets)), 2))
+    similar = {(a, b) for a, b in pairs if 5 * len({*sets[a]} & {*sets[b]}) >= 4 * len({*sets[a], *sets[b]})}
+    assert any(len(sketches[a]) != len(sketches[b]) for a, b in similar)
+    rows = [(at, len(sets[at]), sketch) for at, sketch in enumerate(sketches)]
+    known = spark.createDataFrame(rows, "doc_id long, size long, sketch binary")
+    found = set(screen_pairs(spark.createDataFrame(pairs, "left long, right long"), known, 80).collect())
+    assert similar <= found and len(found) < len(pairs) / 3
 
 
 def test_the_exact_filter_gives_every_similar_pair_across_the_groups_of_a_bucket(spark, monkeypatch):
