@@ -75,12 +75,21 @@ def similar_pairs(
         short = _character_keys(rows.where(F.length(text) <= SHORT_TEXT + slack), text, most, within)
         return short.union(_segment_keys(rows.where(F.length(text) > SHORT_TEXT - slack), text, slack, within))
 
-    met = keys(typed, typed_text, 2).join(keys(known, known_text, 0), ["_key", *within]).drop("_key").distinct()
+    met = _sharing_a_key(keys(typed, typed_text, 2), keys(known, known_text, 0), within)
     pairs = _fetch(_fetch(met, typed, typed_text, within), known, known_text, within)
     measured = _with_errors(pairs, typed_text, known_text)
     return measured.where(F.col("errors") <= most).select(typed_text, known_text, *within, "errors")
 
 
+def _sharing_a_key(probes: DataFrame, entries: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The distinct pairs of text hashes with a common key.
+
+    The planner takes exploded keys to be as small as their texts, and would gather them on the driver to broadcast
+    them. A merge join holds neither side in memory.
+    """
+    return probes.join(entries.hint("merge"), ["_key", *within]).drop("_key").distinct()
+
+
 def _fetch(pairs: DataFrame, rows: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
     """A text has many keys, so only its hash travels with them. This puts its `rows` in place of that hash."""
     identified = rows.withColumn(f"_{text}", F.xxhash64(text))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civic_metrics.functions.geo import is_usable_point
 from civic_metrics.functions.text import decomposed, or_empty
 from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.fuzzy import similar_pairs
-from civic_metrics.operators.joins import lookup
+from civic_metrics.operators.joins import lookup, union_all
 from civic_metrics.plans.migration.locations import FALLBACK_POINT
+from civic_metrics.session import measured_broadcasts
 from civic_metrics.storage import materialize, scratch_space
 
 # The scope of the entries of all provinces.
@@ -28,7 +29,7 @@ def search_places(places: DataFrame, register: DataFrame) -> DataFrame:
     Each spelling is searched for once, and spellings with the same nearest names share one look at their entries, so
     neither a much-typed place nor a name with many namesakes multiplies rows.
     """
-    with scratch_space(places.sparkSession) as keep:
+    with measured_broadcasts(places.sparkSession), scratch_space(places.sparkSession) as keep:
         asked, entries = materialize(_comparable(places), "places"), materialize(_entries(register), "place-entries")
         nearest = materialize(_nearest_names(asked.where(F.col("name") != ""), entries), "nearest-names")
         answers = materialize(_answers(nearest, entries), "place-answers")
@@ -71,13 +72,19 @@ def _entries(register: DataFrame) -> DataFrame:
 
 
 def _nearest_names(places: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per `name` that has any: the `forms` that are the fewest `edits` away."""
-    names, forms = places.select("name").distinct(), entries.select("form").distinct()
-    is_same = F.col("name") == F.col("form")
-    exact = names.join(forms, is_same, "left_semi").select("name", F.lit(0).alias("edits"), F.array("name"))
-    near = similar_pairs(materialize(names.join(forms, is_same, "left_anti"), "misspelt-names"), forms, "name", "form")
-    nearest = near.withColumn("edits", F.min("errors").over(Window.partitionBy("name"))).where("errors = edits")
-    return nearest.groupBy("name", "edits").agg(F.sort_array(F.collect_list("form")).alias("forms")).union(exact)
+    """Per `name` that has any: the `forms` that are the fewest `edits` away.
+
+    Each further edit takes many more keys and candidates, so it is allowed only to names that have no match yet.
+    """
+    names = materialize(places.select("name").distinct(), "place-names")
+    forms = materialize(entries.select("form").distinct(), "place-forms")
+    exact = names.join(forms, F.col("name") == F.col("form"), "left_semi")
+    found = [exact.select("name", F.lit(0).alias("edits"), F.array("name").alias("forms"))]
+    for edits in (1, 2):
+        names = materialize(names.join(found[-1], "name", "left_anti"), "misspelt-names")
+        near = similar_pairs(names, forms, "name", "form", edits).groupBy("name", F.col("errors").alias("edits"))
+        found.append(materialize(near.agg(F.sort_array(F.collect_list("form")).alias("forms")), "near-names"))
+    return union_all(found)
 
 
 def _answers(nearest: DataFrame, entries: DataFrame) -> DataFrame:

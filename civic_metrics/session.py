@@ -59,3 +59,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Within the block, broadcast a side of a join only once adaptive execution has measured it to be small.
+
+    The planner's own estimate starts from compressed files and ignores exploded rows, so it can be far too low.
+    """
+    estimated, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(measured, None) or spark.conf.get(estimated)
+    with temporary_settings(spark, {measured: limit, estimated: "-1"}):
+        yield

@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civic_metrics import storage
 from civic_metrics.defaults import RUN_DAY
+from civic_metrics.operators.fuzzy import similar_pairs
 from civic_metrics.operators.joins import lookup
 from civic_metrics.operators.ordering import keep_last
 from civic_metrics.plans.code_hosting import activity
+from civic_metrics.plans.migration.place_search import search_places
 from civic_metrics.query_index import all_queries
-from civic_metrics.session import temporary_settings
-from civic_metrics.sources.tables import read_table
+from civic_metrics.session import measured_broadcasts, temporary_settings
+from civic_metrics.sources.tables import SCHEMAS, read_table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -22,6 +25,28 @@ def plan_of(rows: DataFrame) -> str:
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan that each intermediate table starts with, before adaptive execution has measured anything."""
+    plans, store = [], storage._write_and_read
+
+    def note_and_store(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(storage, "_write_and_read", note_and_store)
+    return plans
+
+
+@pytest.fixture
+def places_and_register(spark):
+    """Places that are 0, 1 and 2 edits from the first entry. The names are made up for the tests."""
+    places = [(at, name, "AA") for at, name in enumerate(["Velmorana", "Velmoranx", "Vxlmoranx"])]
+    entries = [(at, str(at), name, "AA", "official", 45.0, 9.0) for at, name in enumerate(["Velmorana", "Velmorino"])]
+    typed = spark.createDataFrame(places, SCHEMAS["typed_places"])
+    return typed, spark.createDataFrame(entries, SCHEMAS["place_register"])
+
+
 def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_to_one_task(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(300_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")).alias("payload"))
@@ -93,3 +118,29 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, query):
 @pytest.mark.parametrize("query", ["identity_breakdown_cube", "province_digital_uptake", "reuser_name_matching"])
 def test_totals_and_fuzzy_matches_need_no_cross_join(spark, sample_dir, query):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(all_queries()[query](spark, sample_dir)))
+
+
+def test_the_keys_of_similar_texts_are_never_broadcast(spark):
+    texts = storage.materialize(spark.range(100).selectExpr("hex(id) AS typed"), "texts")
+    assert "SortMergeJoin [_key" in plan_of(similar_pairs(texts, texts.toDF("known"), "typed", "known"))
+
+
+def test_measured_broadcasts_spare_a_small_table_that_explodes(spark):
+    small = storage.materialize(spark.range(100, numPartitions=1), "small")
+    exploded = small.selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS id")
+
+    def is_broadcast(side: DataFrame) -> bool:
+        summary = spark.range(10**6).join(side, "id").groupBy().count()
+        summary.collect()
+        return "BroadcastExchange" in plan_of(summary)
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        with measured_broadcasts(spark):
+            assert is_broadcast(small) and not is_broadcast(exploded)
+        assert is_broadcast(exploded)
+
+
+def test_the_place_search_broadcasts_nothing_unmeasured(places_and_register, stored_plans):
+    found = search_places(*places_and_register).select("place_id", "edits", "codice_istat", "candidates")
+    assert sorted(found.collect()) == [(edits, edits, "0", 1) for edits in range(3)]
+    assert stored_plans and not any("BroadcastExchange" in plan for plan in stored_plans)
