@@ -11,6 +11,7 @@ from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.fuzzy import similar_pairs
 from civic_metrics.operators.joins import lookup, union_all
 from civic_metrics.operators.ordering import keep_first
+from civic_metrics.session import measured_broadcasts
 from civic_metrics.storage import intermediate_tables, materialize
 
 # The kinds of register entries, from the most to the least authoritative.
@@ -33,16 +34,19 @@ def locate_typed_places(typed: DataFrame, register: DataFrame) -> DataFrame:
     An entry without coordinates borrows those of its municipality, and one without a code is ignored.
 
     Each spelling is searched for once, however often it was typed, and namesakes are reduced to one row beforehand.
+    One more error is allowed only to spellings without a hit in their own scope, which no such hit could beat.
     """
     typed = _comparable(typed.select("place_id", "nome", "provincia"))
-    with intermediate_tables(typed.sparkSession, "typed-places") as save:
+    with measured_broadcasts(typed.sparkSession), intermediate_tables(typed.sparkSession, "typed-places") as save:
         known = save(_known_names(register))
         searches = save(_in_scopes(typed.where(F.col("name") != "").select("name", "province").distinct()))
         same = lookup(searches.withColumn("known_name", F.col("name")), known, ["known_name", "scope"], "inner")
-        settled = same.where(F.col("scope") == F.col("province")).select("name", "province")
-        unsettled = save(searches.join(settled, ["name", "province"], "left_anti"))
-        hits = union_all([same.withColumn("errors", F.lit(0)), _misspelt(unsettled, known)])
-        found = materialize(_best_hits(hits), "typed-places")
+        hits = [save(same.withColumn("errors", F.lit(0)))]
+        for errors in (1, 2):
+            settled = hits[-1].where(F.col("scope") == F.col("province")).select("name", "province")
+            searches = save(searches.join(settled, ["name", "province"], "left_anti"))
+            hits.append(save(_misspelt(searches, known, errors)))
+        found = materialize(_best_hits(union_all(hits)), "typed-places")
     located = lookup(typed.drop("words"), found, ["name", "province"])
     return located.drop("name", "province").fillna({"outcome": "not_found"})
 
@@ -84,10 +88,11 @@ def _known_names(register: DataFrame) -> DataFrame:
     return keep_first(names.drop("provincia"), ["known_name", "scope"], "order", **codes)
 
 
-def _misspelt(searches: DataFrame, known: DataFrame) -> DataFrame:
-    """The `searches` with each known name of their scope that is up to two `errors` away, whatever its length."""
-    pairs = similar_pairs(searches, known, "name", "known_name", within=["scope"])
-    return lookup(lookup(searches, pairs, ["name", "scope"], "inner"), known, ["known_name", "scope"], "inner")
+def _misspelt(searches: DataFrame, known: DataFrame, errors: int) -> DataFrame:
+    """The `searches` with each known name of their scope that is so many `errors` away, whatever its length."""
+    # The countrywide pairs include those of every province, so each name is keyed once, not once per scope.
+    pairs = similar_pairs(searches, known, "name", "known_name", errors).where(F.col("errors") == errors)
+    return lookup(lookup(searches, pairs, ["name"], "inner"), known, ["known_name", "scope"], "inner")
 
 
 def _best_hits(hits: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from civic_metrics.operators.joins import lookup
 from civic_metrics.operators.ordering import keep_last
 from civic_metrics.plans.code_hosting import activity
 from civic_metrics.plans.migration.place_search import search_places
+from civic_metrics.plans.migration.typed_places import locate_typed_places
 from civic_metrics.query_index import all_queries
 from civic_metrics.session import measured_broadcasts, temporary_settings
 from civic_metrics.sources.tables import SCHEMAS, read_table
@@ -144,3 +145,9 @@ def test_the_place_search_broadcasts_nothing_unmeasured(places_and_register, sto
     found = search_places(*places_and_register).select("place_id", "edits", "codice_istat", "candidates")
     assert sorted(found.collect()) == [(edits, edits, "0", 1) for edits in range(3)]
     assert stored_plans and not any("BroadcastExchange" in plan for plan in stored_plans)
+
+
+def test_locating_typed_places_broadcasts_nothing_unmeasured(places_and_register, stored_plans):
+    found = locate_typed_places(*places_and_register).select("place_id", "typing_errors", "codice_istat", "outcome")
+    assert sorted(found.collect()) == [(errors, errors, "0", "in_province") for errors in range(3)]
+    assert stored_plans and not any("BroadcastExchange" in plan for plan in stored_plans)
