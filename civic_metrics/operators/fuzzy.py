@@ -46,7 +46,7 @@ def one_edit_pairs(
     nearby_lengths = F.explode(F.sequence(F.greatest(typed_length - 1, F.lit(0)), typed_length + 1))
     probes = _gap_keys(typed.select(typed_text, *within).distinct(), typed_text, nearby_lengths, within, int(swaps))
     entries = _gap_keys(known, known_text, F.length(known_text), within, int(swaps))
-    candidates = probes.join(entries, ["_key", *within]).drop("_key").distinct()
+    candidates = _sharing_a_key(probes, entries, within)
     candidates = _fetch(_fetch(candidates, typed, typed_text, within), known, known_text, within)
     checked = compute_once(candidates, _place=_first_difference(typed_text, known_text))
     return checked.where(_is_one_edit(typed_text, known_text, F.col("_place"), swaps)).drop("_place")

@@ -15,6 +15,7 @@ from civic_metrics.operators.ordering import keep_first
 from civic_metrics.plans.migration.locations import COUNTRY, GAZETTEER
 from civic_metrics.plans.migration.records import PLAN
 from civic_metrics.plans.territory.regions import REGIONS
+from civic_metrics.session import measured_broadcasts
 from civic_metrics.storage import intermediate_tables, materialize
 
 # How a place can be found, from the most to the least certain.
@@ -49,7 +50,7 @@ def geocode(mentions: DataFrame, geo_lookup: DataFrame) -> DataFrame:
     gets the centre of its province. `method` tells which applied: one of `METHODS`, 'other_name' if the same
     name was found for a later mention only, such as a former name, or 'not_found'.
     """
-    with intermediate_tables(mentions.sparkSession, "geocoding") as save:
+    with measured_broadcasts(mentions.sparkSession), intermediate_tables(mentions.sparkSession, "geocoding") as save:
         entries = save(_gazetteer_entries(geo_lookup))
         spellings = save(lookup(_spellings(mentions), _provinces(entries), ["province"]))
         searches = spellings.withColumn("scope", F.explode(F.array_distinct(F.array("province", F.lit("")))))

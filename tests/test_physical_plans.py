@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from civic_metrics import storage
 from civic_metrics.defaults import RUN_DAY
-from civic_metrics.operators.fuzzy import similar_pairs
+from civic_metrics.operators.fuzzy import one_edit_pairs, similar_pairs
 from civic_metrics.operators.joins import lookup
 from civic_metrics.operators.ordering import keep_last
 from civic_metrics.plans.code_hosting import activity
+from civic_metrics.plans.migration.geocoding import geocode
 from civic_metrics.plans.migration.place_search import search_places
 from civic_metrics.plans.migration.typed_places import locate_typed_places
 from civic_metrics.query_index import all_queries
@@ -151,3 +152,16 @@ def test_locating_typed_places_broadcasts_nothing_unmeasured(places_and_register
     found = locate_typed_places(*places_and_register).select("place_id", "typing_errors", "codice_istat", "outcome")
     assert sorted(found.collect()) == [(errors, errors, "0", "in_province") for errors in range(3)]
     assert stored_plans and not any("BroadcastExchange" in plan for plan in stored_plans)
+
+
+def test_the_keys_of_one_edit_pairs_are_never_broadcast(spark):
+    texts = storage.materialize(spark.range(100).selectExpr("hex(id) AS typed"), "texts")
+    assert "SortMergeJoin [_key" in plan_of(one_edit_pairs(texts, texts.toDF("known"), "typed", "known"))
+
+
+def test_the_gazetteer_search_broadcasts_nothing_unmeasured(spark, places_and_register, stored_plans):
+    mentions = places_and_register[0].selectExpr("place_id AS codice_istat", "nome", "provincia", "0 AS order")
+    gazetteer = spark.createDataFrame([(1, "gazetteer", "Velmorana AA", 45.0, 9.0)], SCHEMAS["geo_lookup"])
+    found = sorted(geocode(mentions, gazetteer).collect())
+    assert [row.method for row in found] == ["same_name", "typing_error", "province_centre"]
+    assert stored_plans and not any("BroadcastExchange" in plan for plan in stored_plans)
