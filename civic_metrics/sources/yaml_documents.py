@@ -8,10 +8,13 @@ joined, and anchors are handed on to the parts that use them, so the result is t
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,6 +23,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from civic_metrics.operators.columns import compute_once
 from civic_metrics.operators.joins import union_all
 from civic_metrics.operators.rejects import REJECTED
+from civic_metrics.session import temporary_settings
 from civic_metrics.sources import yaml_markup
 from civic_metrics.sources.file_order import explode_in_order, with_file_order
 from civic_metrics.sources.landed_files import WHOLE_FILE, LandedFile, Separator
@@ -30,6 +34,9 @@ from civic_metrics.storage import materialize, scratch_space
 
 Separators = Mapping[LandedFile, Separator]
 
+# A task parses about this much YAML at a time, since its records take many times that as Python objects.
+BATCH_BYTES = 2**21
+
 _PART = ["file", "place"]
 _TEXT = ["data", "separator", "is_last"]
 _ANCHORS = "MAP<STRING, BINARY>"
@@ -73,7 +80,13 @@ def parse_in_parts(spark: SparkSession, files: Files, schema: str) -> DataFrame:
 
     Blocks are parsed as they are read. Only files whose blocks do not all stand on their own are read once more.
     """
-    list_type, heads = ArrayType(DataType.fromDDL(schema)), heads_of_large_files(spark, files)
+    # A block is one row, so Spark's usual batch would hold most of a split.
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        return _parsed_parts(spark, files, ArrayType(DataType.fromDDL(schema)))
+
+
+def _parsed_parts(spark: SparkSession, files: Files, list_type: ArrayType) -> DataFrame:
+    heads = heads_of_large_files(spark, files)
     separators = {file: yaml_markup.item_separator(heads[file]) if file in heads else WHOLE_FILE for file in files}
     simple = {file: separator for file, separator in separators.items() if separator != FLOW_SEPARATOR}
     blocks = spread_blocks(_blocks(spark, simple), list(simple))
@@ -104,15 +117,20 @@ def _parser(function: Callable, result_type: DataType) -> Callable[..., Column]:
         raise ImportError("Reading YAML needs the PyYAML package.")
     arrow_type = to_arrow_type(result_type)
 
-    @F.arrow_udf(result_type)
-    def parse_yaml_records(*columns: pa.Array) -> pa.Array:
+    def parse_slice(columns: Sequence[pa.Array], start: int, end: int) -> pa.Array:
         # Collections that a document's many short-lived nodes set off would double the time, and free nothing.
         gc.disable()
         try:
-            return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+            return pa.array(list(map(function, *(column[start:end].to_pylist() for column in columns))), arrow_type)
         finally:
             gc.enable()
 
+    @F.arrow_udf(result_type)
+    def parse_yaml_records(*columns: pa.Array) -> pa.Array:
+        windows = np.cumsum(pc.binary_length(columns[0]).fill_null(0).to_numpy(), dtype=np.int64) // BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(windows)) + 1).tolist(), len(windows)]
+        return pa.concat_arrays([parse_slice(columns, start, end) for start, end in pairwise(cuts)])
+
     return parse_yaml_records
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import math
+import weakref
 from xml.etree import ElementTree
 
 import pytest
@@ -12,7 +13,7 @@ import yaml
 
 from civic_metrics.operators.rejects import accepted, rejects
 from civic_metrics.session import temporary_settings
-from civic_metrics.sources import delimited, quoting, tables, text_files
+from civic_metrics.sources import delimited, quoting, tables, text_files, yaml_markup
 from civic_metrics.sources.delimited import read_delimited, read_text_cells
 from civic_metrics.sources.endpoints import FORUM_POSTS, FORUM_USERS
 from civic_metrics.sources.file_order import with_file_order
@@ -290,3 +291,44 @@ def test_an_unreadable_yaml_file_fails_the_folder_by_name(spark, tmp_path):
     path = write_files(tmp_path, {"good.yml": "- code: a\n", "bad.yml": "- {code: 'b\n"})
     with pytest.raises(Exception, match="No readable list of records in .*bad.yml"):
         read_yaml_records(spark, path, "code STRING").collect()
+
+
+@pytest.fixture
+def little_parsed_at_once(spark, monkeypatch):
+    """Give each file to a single task, which fails if it holds the Python objects of over 5 MB of YAML at a time."""
+
+    def watched(parse, kind: type):
+        held = []
+
+        def parse_and_count(text, *arguments, **options):
+            result = type("Watched", (kind,), {})(parse(text, *arguments, **options))
+            held.append((weakref.ref(result), len(text)))
+            if sum(size for alive, size in held if alive() is not None) > 5e6:
+                raise MemoryError("Too much parsed YAML is held at once.")
+            return result
+
+        return parse_and_count
+
+    monkeypatch.setattr(yaml_markup, "parse_part", watched(yaml_markup.parse_part, dict))
+    monkeypatch.setattr(yaml_markup, "parse_list", watched(yaml_markup.parse_list, list))
+    monkeypatch.setattr(text_files, "ONE_TASK_BYTES", 0)
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield
+
+
+@pytest.fixture
+def long_catalogue(tmp_path):
+    """A folder with one YAML list of 1,000 entries and 10 MB, whose slugs are their padded positions."""
+    entries = "".join(f"- slug: '{seq:010000}'\n" for seq in range(1, 1001))
+    return write_files(tmp_path / "delivery", {"catalogue.yml": entries})
+
+
+def test_a_long_yaml_list_is_parsed_a_little_at_a_time(spark, long_catalogue, little_parsed_at_once):
+    found = accepted(read_yaml_lists(spark, long_catalogue, "slug STRING")).selectExpr("seq", "int(record.slug)")
+    assert sorted(found.collect()) == [(seq, seq) for seq in range(1, 1001)]
+
+
+def test_a_batch_of_yaml_documents_is_parsed_a_little_at_a_time(spark, little_parsed_at_once):
+    documents = spark.range(100, numPartitions=1).selectExpr("id", "'- code: ' || lpad(id, 100000, '0') AS body")
+    found = with_records(documents, "code INT").select("id", "records.code")
+    assert found.collect() == [(number, [number]) for number in range(100)]
