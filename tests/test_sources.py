@@ -12,6 +12,7 @@ import pytest
 import yaml
 
 from civic_metrics.operators.rejects import accepted, rejects
+from civic_metrics.plans.catalogue.jobs import publish_flat_catalogue
 from civic_metrics.session import temporary_settings
 from civic_metrics.sources import delimited, quoting, tables, text_files, yaml_markup
 from civic_metrics.sources.delimited import read_delimited, read_text_cells
@@ -332,3 +333,8 @@ def test_a_batch_of_yaml_documents_is_parsed_a_little_at_a_time(spark, little_pa
     documents = spark.range(100, numPartitions=1).selectExpr("id", "'- code: ' || lpad(id, 100000, '0') AS body")
     found = with_records(documents, "code INT").select("id", "records.code")
     assert found.collect() == [(number, [number]) for number in range(100)]
+
+
+def test_a_long_catalogue_is_flattened_a_little_at_a_time(spark, long_catalogue, output_dir, little_parsed_at_once):
+    flat = publish_flat_catalogue(spark, long_catalogue, output_dir)
+    assert sorted(flat.selectExpr("int(slug)").collect()) == [(seq,) for seq in range(1, 1001)]
