@@ -12,8 +12,9 @@ import pytest
 import yaml
 
 from civic_metrics.operators.rejects import accepted, rejects
-from civic_metrics.plans.catalogue.jobs import publish_flat_catalogue
+from civic_metrics.plans.catalogue.jobs import publish_catalogue_delivery, publish_flat_catalogue
 from civic_metrics.session import temporary_settings
+from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources import delimited, quoting, tables, text_files, yaml_markup
 from civic_metrics.sources.delimited import read_delimited, read_text_cells
 from civic_metrics.sources.endpoints import FORUM_POSTS, FORUM_USERS
@@ -25,7 +26,7 @@ from civic_metrics.sources.xml_markup import scan_block
 from civic_metrics.sources.xml_rows import parse_in_stretches, read_xml_rows, with_cells
 from civic_metrics.sources.yaml_documents import parse_in_parts, read_yaml_lists, read_yaml_records, with_records
 from tests.support.by_hand import grouped
-from tests.support.tables import as_tuples, assert_same_rows, scratch_names, write_files
+from tests.support.tables import as_tuples, assert_same_rows, scratch_names, write_files, write_tables
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
 
@@ -338,3 +339,10 @@ def test_a_batch_of_yaml_documents_is_parsed_a_little_at_a_time(spark, little_pa
 def test_a_long_catalogue_is_flattened_a_little_at_a_time(spark, long_catalogue, output_dir, little_parsed_at_once):
     flat = publish_flat_catalogue(spark, long_catalogue, output_dir)
     assert sorted(flat.selectExpr("int(slug)").collect()) == [(seq,) for seq in range(1, 1001)]
+
+
+def test_a_long_delivery_is_stored_a_little_at_a_time(spark, tmp_path, long_catalogue, little_parsed_at_once):
+    store, registry = OutputFolder(spark, str(tmp_path / "store")), write_tables(tmp_path / "raw", admin_registry=[])
+    publish_catalogue_delivery(spark, long_catalogue, store.root, registry)
+    stored = store.read("software_catalogue").selectExpr("seq", "int(slug)")
+    assert sorted(stored.collect()) == [(seq, seq) for seq in range(1, 1001)]
