@@ -46,8 +46,9 @@ PAGERANK_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
-# The links that one task follows in each step.
+# The most links that one task follows in each step, and how many are worth a task while cores are idle.
 PARTITION_LINKS = 2**21
+SPREAD_LINKS = 2**15
 
 _PLACE = ["slot", "node", "lane"]
 
@@ -140,7 +141,7 @@ def _inner_scores(shares: DataFrame, save: Callable, tolerance: float) -> DataFr
     """
     inward = shares.dropna(subset="target_lanes")
     inner = inward.dropna(subset="lanes")
-    partitions = inner.count() // PARTITION_LINKS + 1
+    partitions = _partition_count(inner.count(), shares.sparkSession.sparkContext.defaultParallelism)
     slot = f"pmod(xxhash64(node, lane), {partitions * SLOTS_PER_PARTITION}) AS slot"
 
     def by_slot(rows: DataFrame) -> DataFrame:
@@ -162,6 +163,11 @@ def _inner_scores(shares: DataFrame, save: Callable, tolerance: float) -> DataFr
     return settled.where("lane = 0").selectExpr("node AS source", "score")
 
 
+def _partition_count(links: int, cores: int) -> int:
+    """Never 1: Spark does not keep a single partition that it estimates to be large, and shuffles it in every step."""
+    return max(2, min(cores, links // SPREAD_LINKS + 1), links // PARTITION_LINKS + 1)
+
+
 def _in_lanes(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (lanes)", "explode(sequence(0, lanes - 1)) AS lane")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civic_metrics import storage
 from civic_metrics.defaults import RUN_DAY
+from civic_metrics.operators import graphs
 from civic_metrics.operators.fuzzy import one_edit_pairs, similar_pairs
 from civic_metrics.operators.joins import lookup
 from civic_metrics.operators.ordering import keep_last
@@ -165,3 +166,14 @@ def test_the_gazetteer_search_broadcasts_nothing_unmeasured(spark, places_and_re
     found = sorted(geocode(mentions, gazetteer).collect())
     assert [row.method for row in found] == ["same_name", "typing_error", "province_centre"]
     assert stored_plans and not any("BroadcastExchange" in plan for plan in stored_plans)
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(3, 2), (100_000, 4)])
+def test_pagerank_steps_are_spread_and_leave_their_links_in_place(spark, stored_plans, size, tasks):
+    ring = spark.range(size).selectExpr("id AS source", f"(id + 1) % {size} AS target")
+    extremes = graphs.pagerank(ring).selectExpr("min(rank)", "max(rank)").first()
+    assert tuple(extremes) == pytest.approx((1 / size, 1 / size))
+    steps = "\n".join(plan for plan in stored_plans if "InMemoryRelation" in plan)
+    partitions = max(2, min(tasks, spark.sparkContext.defaultParallelism))
+    assert set(re.findall(r"hashpartitioning\(slot#\w+, (\d+)\)", steps)) == {str(partitions)}
+    assert "ENSURE_REQUIREMENTS" not in steps
