@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 from civic_metrics.execution import run_together
 from civic_metrics.functions.dates import to_wall_clock
@@ -91,10 +93,23 @@ def scan_blocks(spark: SparkSession, files: Files, separator: Separator) -> Data
 
     A block that `is_last` ends its file. The converse holds unless the file's last split has no separator.
     """
-    pieces = scan_text(spark, files, separator).withColumn("text", F.col("text").cast("binary"))
     if separator is WHOLE_FILE or not files:
-        return pieces.selectExpr("uri", "split", "text AS data", "ends_file AS is_last")
-    size, mark = BLOCK_BYTES, separator.encode()
+        pieces = scan_text(spark, files, separator)
+        return pieces.selectExpr("uri", "split", "binary(text) AS data", "ends_file AS is_last")
+    return map_blocks(spark, files, separator, lambda data, is_last: {"data": data}, DataType.fromDDL("data BINARY"))
+
+
+def map_blocks(
+    spark: SparkSession, files: Files, separator: Separator, convert: Callable[..., dict], fields: StructType
+) -> DataFrame:
+    """`scan_blocks`, with the `fields` that `convert(data, is_last=...)` makes of each block in place of its `data`.
+
+    The Python worker that cuts a block converts it before it goes on. A UDF after `scan_blocks` would take a second
+    worker for every task, and so about twice the memory.
+    """
+    pieces = scan_text(spark, files, separator).withColumn("text", F.col("text").cast("binary"))
+    schema = StructType([*DataType.fromDDL("uri STRING, split BIGINT"), *fields]).add("is_last", "boolean")
+    size, mark, arrow_schema = BLOCK_BYTES, (separator or "").encode(), to_arrow_schema(schema)
 
     # Nested functions travel to the executors by value, so those need no copy of this package.
     def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict | None, bytes]]:
@@ -111,18 +126,22 @@ def scan_blocks(spark: SparkSession, files: Files, separator: Separator) -> Data
         split, data = None, b""
         for next_split, next_data in joined(batches):
             if split:
-                block = {"data": [data], "is_last": [split["ends_file"] and split != next_split]}
-                yield pa.record_batch({"uri": [split["uri"]], "split": [split["split"]], **block})
+                is_last = split["ends_file"] and split != next_split
+                block = {"uri": split["uri"], "split": split["split"], "is_last": is_last}
+                yield pa.RecordBatch.from_pylist([block | convert(data, is_last=is_last)], arrow_schema)
             opens_file = next_split and next_split != split and not next_split["split"]
             split, data = next_split, next_data if opens_file else mark + next_data
 
-    return pieces.mapInArrow(as_blocks, "uri STRING, split BIGINT, data BINARY, is_last BOOLEAN")
+    return pieces.mapInArrow(as_blocks, schema)
+
+
+def have_few_splits(spark: SparkSession, files: Files) -> bool:
+    """Whether the blocks of `files` lie in too few splits to keep every core parsing."""
+    return BLOCK_BYTES < sum(file.size for file in files) < spark.sparkContext.defaultParallelism * ONE_TASK_BYTES
 
 
-def spread_blocks(blocks: DataFrame, files: Files) -> DataFrame:
-    """Shuffle blocks that lie in too few splits to keep every core parsing, each as a split of its own."""
+def spread_blocks(blocks: DataFrame) -> DataFrame:
+    """Shuffle blocks over all cores, each as a split of its own."""
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    if not BLOCK_BYTES < sum(file.size for file in files) < cores * ONE_TASK_BYTES:
-        return blocks
     in_task = F.monotonically_increasing_id() % ONE_TASK_BYTES
     return blocks.withColumn("split", F.col("split") * ONE_TASK_BYTES + in_task).repartition(cores)

@@ -28,7 +28,15 @@ from civic_metrics.sources import yaml_markup
 from civic_metrics.sources.file_order import explode_in_order, with_file_order
 from civic_metrics.sources.landed_files import WHOLE_FILE, LandedFile, Separator
 from civic_metrics.sources.stretches import cut_between_items
-from civic_metrics.sources.text_files import Files, chosen_files, heads_of_large_files, scan_blocks, spread_blocks
+from civic_metrics.sources.text_files import (
+    Files,
+    chosen_files,
+    have_few_splits,
+    heads_of_large_files,
+    map_blocks,
+    scan_blocks,
+    spread_blocks,
+)
 from civic_metrics.sources.yaml_markup import FLOW_SEPARATOR, PARSED, UNFINISHED, WAITING
 from civic_metrics.storage import materialize, scratch_space
 
@@ -89,8 +97,7 @@ def _parsed_parts(spark: SparkSession, files: Files, list_type: ArrayType) -> Da
     heads = heads_of_large_files(spark, files)
     separators = {file: yaml_markup.item_separator(heads[file]) if file in heads else WHOLE_FILE for file in files}
     simple = {file: separator for file, separator in separators.items() if separator != FLOW_SEPARATOR}
-    blocks = spread_blocks(_blocks(spark, simple), list(simple))
-    parts = with_file_order(_parse(blocks, list_type, shares=False).drop("data"), files)
+    parts = with_file_order(_parsed_blocks(spark, simple, list_type), files)
 
     stands_alone = (F.col("status") == PARSED) & (F.col("is_last") == (F.col("place") == F.col("places")))
     doubtful = parts.where(F.col("separator").isNotNull() & ~stands_alone).select("file").distinct()
@@ -112,9 +119,13 @@ def _with_text_leaves(data_type: DataType) -> DataType:
     return StringType()
 
 
-def _parser(function: Callable, result_type: DataType) -> Callable[..., Column]:
+def _require_yaml() -> None:
     if yaml_markup.yaml is None:
         raise ImportError("Reading YAML needs the PyYAML package.")
+
+
+def _parser(function: Callable, result_type: DataType) -> Callable[..., Column]:
+    _require_yaml()
     arrow_type = to_arrow_type(result_type)
 
     def parse_slice(columns: Sequence[pa.Array], start: int, end: int) -> pa.Array:
@@ -134,27 +145,44 @@ def _parser(function: Callable, result_type: DataType) -> Callable[..., Column]:
     return parse_yaml_records
 
 
+def _part_type(list_type: ArrayType) -> StructType:
+    outcome = DataType.fromDDL(f"status STRING, needs ARRAY<STRING>, defined {_ANCHORS}")
+    return outcome.add("records", _with_text_leaves(list_type))
+
+
 def _parse(parts: DataFrame, list_type: ArrayType, shares: bool = True) -> DataFrame:
     """Add what `parse_part` makes of each part, with the help of the anchors in `known`, if there is such a column."""
-    result_type = DataType.fromDDL(f"status STRING, needs ARRAY<STRING>, defined {_ANCHORS}")
-    result_type.add("records", _with_text_leaves(list_type))
-    parse = _parser(partial(yaml_markup.parse_part, list_type=list_type, shares=shares), result_type)
+    parse = _parser(partial(yaml_markup.parse_part, list_type=list_type, shares=shares), _part_type(list_type))
     known = F.col("known") if "known" in parts.columns else F.lit(None).cast(_ANCHORS)
     parsed = compute_once(parts, parsed=parse(*_TEXT, known)).select(*parts.drop("known").columns, "parsed.*")
     return parsed.withColumn("records", F.col("records").try_cast(list_type))
 
 
-def _blocks(spark: SparkSession, separators: Separators) -> DataFrame:
+def _blocks(separators: Separators, read: Callable[[Files, Separator], DataFrame]) -> DataFrame:
     def scan(separator: Separator) -> DataFrame:
-        blocks = scan_blocks(spark, [file for file, own in separators.items() if own == separator], separator)
+        blocks = read([file for file, own in separators.items() if own == separator], separator)
         return blocks.withColumn("separator", F.lit(separator).cast("string"))
 
     return union_all(map(scan, dict.fromkeys(separators.values()) or [WHOLE_FILE]))
 
 
+def _parsed_blocks(spark: SparkSession, separators: Separators, list_type: ArrayType) -> DataFrame:
+    """What `parse_part` makes of each block on its own. Whatever the files' size, a task takes one Python worker."""
+    _require_yaml()
+    if have_few_splits(spark, list(separators)):
+        blocks = spread_blocks(_blocks(separators, partial(scan_blocks, spark)))
+        return _parse(blocks, list_type, shares=False).drop("data")
+
+    def parse_as_read(files: Files, separator: Separator) -> DataFrame:
+        parse = partial(yaml_markup.parse_part, separator=separator, known=None, list_type=list_type, shares=False)
+        return map_blocks(spark, files, separator, parse, _part_type(list_type))
+
+    return _blocks(separators, parse_as_read).withColumn("records", F.col("records").try_cast(list_type))
+
+
 def _stored_parts(spark: SparkSession, separators: Separators) -> DataFrame:
     """The text of each part. Blocks of flow-style lists are cut anew, between items."""
-    blocks = with_file_order(_blocks(spark, separators), list(separators))
+    blocks = with_file_order(_blocks(separators, partial(scan_blocks, spark)), list(separators))
     is_flow = F.col("separator") == FLOW_SEPARATOR
     parts = blocks.where(~is_flow).withColumn("is_last", F.col("place") == F.col("places")).select(*_PART, *_TEXT)
     if FLOW_SEPARATOR not in separators.values():

@@ -14,13 +14,16 @@ from civic_metrics.operators import graphs
 from civic_metrics.operators.fuzzy import one_edit_pairs, similar_pairs
 from civic_metrics.operators.joins import lookup
 from civic_metrics.operators.ordering import keep_last
+from civic_metrics.plans.catalogue.jobs import publish_flat_catalogue
 from civic_metrics.plans.code_hosting import activity
 from civic_metrics.plans.migration.geocoding import geocode
 from civic_metrics.plans.migration.place_search import search_places
 from civic_metrics.plans.migration.typed_places import locate_typed_places
 from civic_metrics.query_index import all_queries
 from civic_metrics.session import measured_broadcasts, temporary_settings
+from civic_metrics.sources import text_files
 from civic_metrics.sources.tables import SCHEMAS, read_table
+from tests.support.tables import write_files
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -177,3 +180,22 @@ def test_pagerank_steps_are_spread_and_leave_their_links_in_place(spark, stored_
     partitions = max(2, min(tasks, spark.sparkContext.defaultParallelism))
     assert set(re.findall(r"hashpartitioning\(slot#\w+, (\d+)\)", steps)) == {str(partitions)}
     assert "ENSURE_REQUIREMENTS" not in steps
+
+
+@pytest.fixture
+def large_catalogue(tmp_path, monkeypatch):
+    """A folder with a YAML list of slugs 1 to 100, which counts as large enough to keep every core busy."""
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(text_files, "ONE_TASK_BYTES", 0)
+    return write_files(tmp_path / "delivery", {"catalogue.yml": "".join(f"- slug: {seq}\n" for seq in range(1, 101))})
+
+
+def most_python_steps(plans: list[str]) -> int:
+    """The most Python steps in any of `plans`. Each takes a worker process of its own for as long as a task runs."""
+    return max(len(re.findall(r"EvalPython|InArrow|InPandas", plan)) for plan in plans)
+
+
+def test_a_large_catalogue_is_flattened_by_one_worker_a_task(spark, large_catalogue, output_dir, stored_plans):
+    flat = publish_flat_catalogue(spark, large_catalogue, output_dir)
+    assert sorted(flat.selectExpr("int(slug)").collect()) == [(seq,) for seq in range(1, 101)]
+    assert most_python_steps(stored_plans) == 1

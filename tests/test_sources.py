@@ -289,6 +289,33 @@ def test_indented_flow_style_and_aliased_lists_are_parsed_in_parts(spark, tmp_pa
     assert {name for name, own in parts.items() if any(part.records is None for part in own)} == set(bad)
 
 
+def test_yaml_blocks_that_are_parsed_where_they_are_cut_give_the_result_of_a_whole_parse(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "BLOCK_BYTES", 150)
+    monkeypatch.setattr(text_files, "ONE_TASK_BYTES", 0)
+    plain = "".join(f"- code: è{number}\n" for number in range(150))
+    good = {
+        "aliased": f"- &first {{code: again}}\n{plain}- *first\n",
+        "flow": json.dumps(yaml.safe_load(plain)),
+        "indented": "---\n" + "".join(f"  {line}\r\n" for line in plain.splitlines()),
+        "plain": plain,
+        "quoted": f'{plain}- code: "{plain[:300]}"\n{plain}',
+        "short": "- code: alone",
+        "short-flow": "[{code: a}, {code: b}]",
+    }
+    bad = {"cut": f"{plain}- {{code: [\n", "mapping": "code: a\n"}
+    with temporary_settings(spark, SMALL_SPLITS):
+        found = read_yaml_lists(spark, write_files(tmp_path, good | bad), "code STRING")
+    expected = [entry["code"] for text in good.values() for entry in yaml.safe_load(text)]
+    assert sorted(accepted(found).select("seq", "record.code").collect()) == list(enumerate(expected, start=1))
+    assert sorted(rejects(found).collect()) == [(name,) for name in bad]
+
+
+def test_reading_yaml_without_its_package_says_what_is_missing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(yaml_markup, "yaml", None)
+    with pytest.raises(ImportError, match="PyYAML"):
+        read_yaml_records(spark, write_files(tmp_path, {"list.yml": "- code: a\n"}), "code STRING")
+
+
 def test_an_unreadable_yaml_file_fails_the_folder_by_name(spark, tmp_path):
     path = write_files(tmp_path, {"good.yml": "- code: a\n", "bad.yml": "- {code: 'b\n"})
     with pytest.raises(Exception, match="No readable list of records in .*bad.yml"):
