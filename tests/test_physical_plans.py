@@ -14,16 +14,17 @@ from civic_metrics.operators import graphs
 from civic_metrics.operators.fuzzy import one_edit_pairs, similar_pairs
 from civic_metrics.operators.joins import lookup
 from civic_metrics.operators.ordering import keep_last
-from civic_metrics.plans.catalogue.jobs import publish_flat_catalogue
+from civic_metrics.plans.catalogue.jobs import publish_catalogue_delivery, publish_flat_catalogue
 from civic_metrics.plans.code_hosting import activity
 from civic_metrics.plans.migration.geocoding import geocode
 from civic_metrics.plans.migration.place_search import search_places
 from civic_metrics.plans.migration.typed_places import locate_typed_places
 from civic_metrics.query_index import all_queries
 from civic_metrics.session import measured_broadcasts, temporary_settings
+from civic_metrics.sinks.output import OutputFolder
 from civic_metrics.sources import text_files
 from civic_metrics.sources.tables import SCHEMAS, read_table
-from tests.support.tables import write_files
+from tests.support.tables import write_files, write_tables
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -199,3 +200,11 @@ def test_a_large_catalogue_is_flattened_by_one_worker_a_task(spark, large_catalo
     flat = publish_flat_catalogue(spark, large_catalogue, output_dir)
     assert sorted(flat.selectExpr("int(slug)").collect()) == [(seq,) for seq in range(1, 101)]
     assert most_python_steps(stored_plans) == 1
+
+
+def test_a_large_delivery_is_stored_in_order_by_one_worker_a_task(spark, tmp_path, large_catalogue, stored_plans):
+    store, registry = OutputFolder(spark, str(tmp_path / "store")), write_tables(tmp_path / "raw", admin_registry=[])
+    publish_catalogue_delivery(spark, large_catalogue, store.root, registry)
+    stored = store.read("software_catalogue").selectExpr("seq", "int(slug)")
+    assert sorted(stored.collect()) == [(seq, seq) for seq in range(1, 101)]
+    assert most_python_steps(stored_plans) == 1
